@@ -81,19 +81,24 @@ def split_fields(line: Column, delimiter: str = COMMA) -> Column:
 
     A field that starts with a quote runs to the next quote that no backslash escapes, or to the
     end of the line. If text follows the closing quote, the field runs on to the next delimiter
-    and is taken as it stands. Lines without a quote skip the pattern matching.
+    and is taken as it stands. The three branches give the same fields, at rising cost.
     """
-    escaped = delimiter if delimiter in ",;\t" else f"\\{delimiter}"
-    field = rf'(?s){escaped}((?:"{_QUOTED_BODY}"?)?+[^{escaped}]*+)'
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
-    unquoted = F.transform(raw_fields, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, escaped, -1))
+    mark = delimiter if delimiter in ",;\t" else f"\\{delimiter}"
+    marked = F.concat(F.lit(delimiter), line)
+    opening_quote = rf'(?:"(?=[^"]*+(?:\z|"\z|"{mark})))?+'
+    without_quotes = rf'{mark}{opening_quote}((?<=")[^"]*+|(?:"[^"]*+")?+[^{mark}]*+)'
+    with_quotes = rf'(?s){mark}((?:"{_QUOTED_BODY}"?)?+[^{mark}]*+)'
+    return (
+        F.when(~line.contains('"'), F.split(line, mark, -1))
+        .when(~line.contains("\\"), F.regexp_extract_all(marked, F.lit(without_quotes), 1))
+        .otherwise(F.transform(F.regexp_extract_all(marked, F.lit(with_quotes), 1), _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:
     enclosed = rf'(?s)\A"({_QUOTED_BODY})"?\z'
     body = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
-    return F.when(field.startswith('"') & field.rlike(enclosed), body).otherwise(field)
+    return F.when(field.rlike(enclosed), body).otherwise(field)
 
 
 def field_at(fields: Column, index: int | Column) -> Column:
@@ -105,8 +110,9 @@ def field_at(fields: Column, index: int | Column) -> Column:
 def writable(values: Sequence[Column]) -> list[Column]:
     """Prepare string columns for Spark's CSV writer, which trims and quotes them.
 
-    The writer looks for a leading ``#`` before it trims, so the first value is trimmed here. It
-    would also drop a record that is a single null, which therefore becomes ``""``.
+    The writer decides on quotes before it trims. So the first value, where a leading ``#`` counts,
+    is stripped here, and callers strip values that may end in a line break. The writer would also
+    drop a record that is a single null, which therefore becomes ``""``.
     """
     first = strip(values[0])
     return [first, *values[1:]] if len(values) > 1 else [F.coalesce(first, F.lit(""))]

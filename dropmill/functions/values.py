@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dropmill.functions.text import strip
-
 # The type names of the schema registry. Any other name means string.
 DECLARED_TYPES = {"StringType": "string", "IntegerType": "int", "DoubleType": "double"}
 
@@ -15,6 +15,7 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DOUBLE = rf"\A(?:[\x00-\x20]*+{_DECIMAL}[\x00-\x20]*+|NaN|-?Inf|-?Infinity)\z"
 _PLAIN_YEAR = r"\A[0-9]{4}\z"
 _FIGURE = r"\A[\x00-\x20]*+-?[0-9]{1,15}(?:\.[0-9]{1,6})?[\x00-\x20]*+\z"
+_LARGE_DOUBLE = 1e16
 FIGURE_DECIMAL = "decimal(21,6)"
 
 
@@ -41,8 +42,17 @@ def typed(text: Column, data_type: str) -> Column:
 
 
 def printed(text: Column, data_type: str) -> Column:
-    """The one spelling in which a field of this type is published."""
-    return strip(text) if data_type == "string" else typed(text, data_type).cast("string")
+    """A field as text to publish. Every number has one spelling, and strings stay as they are."""
+    if data_type == "double":
+        return _shortest(to_double(text))
+    return to_int(text).cast("string") if data_type == "int" else text
+
+
+def _shortest(value: Column) -> Column:
+    """A double in the fewest digits. Before version 19, Java prints 2.401E21 with 17 of them."""
+    brief = F.regexp_replace(F.format_string("%.14E", value), r"(?<=\.[0-9]{1,14}?)0*E\+", "E")
+    is_large = F.abs(value).between(_LARGE_DOUBLE, sys.float_info.max)
+    return F.when(is_large & (brief.try_cast("double") == value), brief).otherwise(value.cast("string"))
 
 
 def plain_year(text: Column) -> Column:

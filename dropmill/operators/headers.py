@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.functions import paths, text, values
-from dropmill.operators.records import count_records, raw_records, read_records
+from dropmill.operators.records import count_records, fields_of_line, raw_records, read_records
 from dropmill.sources.registry import Registry
 
 # The delimiters that senders use, in the order in which they win a tie.
@@ -120,8 +120,7 @@ def read_other_delimiters(files: DataFrame) -> DataFrame:
     sniffed = with_header(files).withColumn("delimiter", delimiter_of(F.col("header")))
     content = F.when(F.col("delimiter") != "comma", F.col("content"))
     records = raw_records(sniffed.withColumn("content", content).drop("header"))
-    fields = per_delimiter(lambda mark: text.split_fields(F.col("raw_line"), mark))
-    return records.withColumn("fields", fields)
+    return records.withColumn("fields", per_delimiter(fields_of_line))
 
 
 def lacks_schema(path: Column, keyword: Column) -> Column:

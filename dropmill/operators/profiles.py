@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropmill.functions import text, values
-from dropmill.operators.records import count_records, raw_records, read_records
+from dropmill.operators.records import count_records, raw_records, read_records, typed_field
 from dropmill.sources.registry import Entry, Registry
 
 BASELINE_PERIODS = 3
@@ -17,7 +16,7 @@ def _cells(entry: Entry) -> Column:
     """A record's converted fields, each as text or as a number. Every int is an exact double."""
     cells = []
     for i, field in enumerate(entry.fields):
-        value = values.typed(text.field_at(F.col("fields"), i), field.data_type)
+        value = typed_field(i, field.data_type)
         word, number = (value, F.lit(None)) if field.data_type == "string" else (F.lit(None), value)
         cells.append(F.struct(word.cast("string").alias("word"), number.cast("double").alias("number")))
     return F.array(*cells)

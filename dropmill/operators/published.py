@@ -93,7 +93,7 @@ def upgraded_lines(lines: DataFrame, registry: Registry) -> DataFrame:
 
     def moved(entry: Entry) -> Column:
         positions = [F.get("positions", i) for i in range(max(len(entry.fields), 1))]
-        return text.pipe_line([text.field_at(F.col("fields"), index) for index in positions])
+        return text.pipe_line([text.field_at(F.col("fields"), i) for i in positions])
 
     line = F.col("line")
     records = (

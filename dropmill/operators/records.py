@@ -2,11 +2,15 @@
 
 The input is a table of whole files with ``content``, or of blocks of files. Schemas are
 declared, never inferred; fields bind by position; and no record is dropped for being malformed.
+
+Expressions that name only fixed columns are cached. Building one takes hundreds of calls into the
+JVM, which adds up over the fields of a registry and the batches of a stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +24,45 @@ _MULTILINE_RECORD = r'(?:"[^"]*+"|[^"\n]++|")++'
 _MULTILINE_OPTIONS = {"escape": '"', "multiLine": "true"}
 
 
+@cache
+def _numbered_lines(in_blocks: bool) -> Column:
+    at_start = F.col("block_no") == 0 if in_blocks else None
+    content = text.drop_byte_order_mark(F.col("content"), at_start)
+    return F.posexplode(text.filled_lines(text.decode(content))).alias("record_no", "raw_line")
+
+
+@cache
+def fields_of_line(delimiter: str) -> Column:
+    """The array of fields in ``raw_line``."""
+    return text.split_fields(F.col("raw_line"), delimiter)
+
+
+@cache
+def typed_field(index: int, data_type: str) -> Column:
+    """An element of ``fields`` under a type; null if it is missing, empty or doesn't convert."""
+    return values.typed(text.field_at(F.col("fields"), index), data_type)
+
+
+@cache
+def _printed_field(index: int, data_type: str) -> Column:
+    return values.printed(typed_field(index, "string"), data_type)
+
+
 def raw_records(files: DataFrame) -> DataFrame:
     """One row per non-blank line after the header, with ``record_no`` from 1 and ``raw_line``."""
     in_blocks = "block_no" in files.columns
-    at_start = F.col("block_no") == 0 if in_blocks else None
     before = F.col("lines_before") if in_blocks else F.lit(0).cast("bigint")
-    lines = text.filled_lines(text.decode(text.drop_byte_order_mark(F.col("content"), at_start)))
     return (
-        files.select("*", F.posexplode(lines).alias("record_no", "raw_line"))
+        files.select("*", _numbered_lines(in_blocks))
         .withColumn("record_no", before + F.col("record_no"))
-        .where(F.col("record_no") > 0)
+        .where("record_no > 0")
         .drop(*_BLOCK_COLUMNS)
     )
 
 
 def read_records(files: DataFrame, delimiter: str = text.COMMA) -> DataFrame:
     """:func:`raw_records` with the array ``fields`` of each line."""
-    return raw_records(files).withColumn("fields", text.split_fields(F.col("raw_line"), delimiter))
+    return raw_records(files).withColumn("fields", fields_of_line(delimiter))
 
 
 def count_records(content: Column) -> Column:
@@ -56,11 +82,9 @@ def bind(records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ())
     Missing and empty fields are null, extra ones are dropped, and a number that doesn't convert
     makes only its own field null.
     """
-    columns = [
-        values.typed(text.field_at(F.col("fields"), i), field.data_type).alias(field.name)
-        for i, field in enumerate(fields)
-    ]
-    return lowercase_columns(records.select(*keep, *columns))
+    columns = [typed_field(i, field.data_type) for i, field in enumerate(fields)]
+    table = records.select(*keep, *columns).toDF(*keep, *(field.name for field in fields))
+    return lowercase_columns(table)
 
 
 def apply_types(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -76,17 +100,17 @@ def apply_types(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def printed_fields(entry: Entry) -> list[Column]:
     """A record's ``fields`` as they are published under an entry: typed, then spelled out."""
-    return [
-        values.printed(text.field_at(F.col("fields"), i), field.data_type)
-        for i, field in enumerate(entry.fields or [Field("")])
-    ]
+    fields = entry.fields or [Field("")]
+    return [_printed_field(i, field.data_type) for i, field in enumerate(fields)]
 
 
+@cache
 def published_values(registry: Registry) -> Column:
     """:func:`printed_fields` as an array, for records of mixed keywords."""
     return registry.per_keyword(lambda entry: F.array(*printed_fields(entry)), "array<string>")
 
 
+@cache
 def published_line(registry: Registry) -> Column:
     """A record's line of pipe text, for records of mixed keywords."""
     return registry.per_keyword(lambda entry: text.pipe_line(printed_fields(entry)), "string")
@@ -97,11 +121,11 @@ def has_bad_number(entry: Entry) -> Column:
     result = F.lit(False)
     for i, field in enumerate(entry.fields):
         if field.data_type != "string":
-            cell = text.field_at(F.col("fields"), i)
-            result |= cell.isNotNull() & values.typed(cell, field.data_type).isNull()
+            result |= typed_field(i, "string").isNotNull() & typed_field(i, field.data_type).isNull()
     return result
 
 
+@cache
 def problem_of(registry: Registry) -> Column:
     """Why a record is malformed: ``short``, ``long`` or ``bad_number``; null if it isn't."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions.periods import is_valid_period
+from dropmill.functions.text import strip
 from dropmill.operators import routing
 from dropmill.operators.groups import keep_last
 from dropmill.operators.records import printed_fields, published_line, published_values
@@ -131,7 +132,7 @@ def convert_latest_distinct(
     registry, members = intake.registry, intake.members
     counted = (
         member_records(members, [*KEYS, "archive_path"])
-        .groupBy(*KEYS, published_values(registry).alias("values"))
+        .groupBy(*KEYS, F.transform(published_values(registry), strip).alias("values"))
         .agg(F.count("*").alias("n_copies"), F.min("archive_path").alias("first_archive_path"))
     )
     distinct, datasets, _ = concurrently(

@@ -32,7 +32,7 @@ def publish_table(
 ) -> None:
     """Publish ``columns`` of a table as ``<period>/<keyword>.csv``, in place of that file alone."""
     keys = [f"order_{i}" for i in range(len(order))]
-    line = text.pipe_line([F.col(f"`{name}`").cast("string") for name in columns])
+    line = text.pipe_line([text.strip(F.col(f"`{name}`").cast("string")) for name in columns])
     records = table.select(F.lit(True), *order, line).toDF("is_record", *keys, "line")
     names = text.pipe_line([F.lit(name.lower()) for name in columns])
     header = local_table(table.sparkSession, [(False,)], "is_record boolean").withColumn("line", names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.functions.text import writable
+from dropmill.functions.text import strip
 from dropmill.operators import encodings, observations, published
 from dropmill.operators.published import FILE
 from dropmill.plans import output_zone
@@ -22,8 +22,8 @@ def delimited_write(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     export, columns = snapshot.location("export"), observations.COLUMNS
     rows = snapshot.table("population_rows").hint("rebalance", "period")
-    table = rows.select(*writable([F.col(name) for name in columns]), "period")
-    write_delimited(table.toDF(*columns, "period"), export, ["period"])
+    table = rows.select(*(strip(F.col(name)).alias(name) for name in columns), "period")
+    write_delimited(table, export, ["period"])
     return read_folder_lines(spark, export, {"period": "period"})
 
 

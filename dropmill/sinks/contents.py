@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import paths
-from dropmill.sources.blocks import spread_files
+from dropmill.sources.blocks import reading_unit
 from dropmill.sources.zipped import FileOpener
-from dropmill.tasks import flat_map, for_each
+from dropmill.tasks import flat_map, for_each, spread_by_size
 from dropmill.workspace import checkpoint
 
 # Errors that a name causes: too long, or used both for a file and for a folder.
@@ -64,6 +64,8 @@ def write_members(members: DataFrame, root: str) -> DataFrame:
             with opener.open(location, entry_no) as stream:
                 yield (write_named(target, staging, storage.chunks(stream)),)
 
-        placed = spread_files(members).withColumn("target", _inside(root, F.col("path")))
+        spread = spread_by_size(members, F.col("size_bytes"), reading_unit(members))
+        placed = spread.sortWithinPartitions("location", "entry_no")
+        placed = placed.withColumn("target", _inside(root, F.col("path")))
         arguments = ["location", "entry_no", "target"]
         return checkpoint(flat_map(placed, write, arguments, "written boolean", placed.columns))

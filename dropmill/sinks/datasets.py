@@ -8,7 +8,7 @@ This is the default output. Every task writes its own part, so nothing is sorted
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ def values_of(entry: Entry) -> list[Column]:
     return [F.col("values")[i] for i in range(len(entry.fields))]
 
 
+@cache
 def header_of(registry: Registry) -> Column:
     """The header line for the row's ``keyword``."""
 

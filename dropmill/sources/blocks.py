@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.sources.zipped import FileOpener
-from dropmill.tasks import flat_map, spread_by_size, task_count
+from dropmill.tasks import flat_map, spread_by_weight, task_count, weight
+from dropmill.workspace import collect_small
 
 # A file of more bytes than this is too much for one task to parse.
 LARGE_FILE_BYTES = 16 << 20
@@ -60,21 +61,21 @@ def entry_no_of(files: DataFrame) -> Column:
     return F.col("entry_no") if "entry_no" in files.columns else F.lit(None).cast("int")
 
 
-def spread_files(files: DataFrame, group: str | None = None) -> DataFrame:
-    """Partition files or members by size, keeping neighbouring small members of an archive
-    together so that it is opened once for them."""
-    entry_no, size = entry_no_of(files), F.col("size_bytes")
-    unit = F.when(size < storage.CHUNK_BYTES, entry_no - entry_no % _MEMBERS_PER_UNIT)
-    spread = spread_by_size(files, size, ["location", F.coalesce(unit, entry_no)], group)
-    return spread.sortWithinPartitions("location", entry_no)
+def reading_unit(files: DataFrame) -> list[Column | str]:
+    """What one task should read together: a file, a big member, or neighbouring small members,
+    for which their archive is then opened once."""
+    entry_no = entry_no_of(files)
+    first = F.when(F.col("size_bytes") < storage.CHUNK_BYTES, entry_no - entry_no % _MEMBERS_PER_UNIT)
+    return ["location", F.coalesce(first, entry_no)]
 
 
 def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None) -> DataFrame:
     """The blocks of ``files``, each with the file's ``keep`` columns. Empty files give none.
 
     ``files`` has ``location``, ``size_bytes`` and, for archive members, ``entry_no``; it should
-    be checkpointed. Text is not shuffled, except that of large files: a compressed stream can
-    only be read from its start, so one task unpacks it and deals out the blocks.
+    be checkpointed. Files with the same value in the column ``group`` go to neighbouring tasks.
+    Text is not shuffled, except that of large files: a compressed stream can only be read from
+    its start, so one task unpacks it and deals out the blocks.
     """
     opener = FileOpener()
 
@@ -87,14 +88,18 @@ def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None)
                 yield block_no, lines.count, block
                 previous = block
 
-    def read(some: DataFrame) -> DataFrame:
-        arguments = ["location", entry_no_of(files)]
-        return flat_map(spread_files(some, group), blocks_of, arguments, _BLOCK, keep)
-
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    large_bytes = files.where(is_large).agg(F.sum("size_bytes")).first()[0]
-    if not large_bytes:
-        return read(files)
-    n_tasks = task_count(files.sparkSession, large_bytes)
-    dealt = read(files.where(is_large)).repartition(n_tasks, *keep, "block_no")
-    return read(files.where(~is_large)).unionByName(dealt)
+    size, label = F.col("size_bytes"), F.col(group) if group else F.lit("")
+    is_large, entry_no, unit = size > LARGE_FILE_BYTES, entry_no_of(files), reading_unit(files)
+    measured = collect_small(files.groupBy(is_large, label).agg(weight(size)), "groups of files")
+    small = {name: n_bytes for large, name, n_bytes in measured if not large}
+    large = {name: n_bytes for large, name, n_bytes in measured if large}
+
+    def read(some: DataFrame, weights: dict[str, int]) -> DataFrame:
+        spread = spread_by_weight(some, unit, label, weights).sortWithinPartitions("location", entry_no)
+        return flat_map(spread, blocks_of, ["location", entry_no], _BLOCK, keep)
+
+    blocks = read(files.where(~is_large), small)
+    if not large:
+        return blocks
+    n_tasks = task_count(files.sparkSession, sum(large.values()))
+    return blocks.union(read(files.where(is_large), large).repartition(n_tasks, *keep, "block_no"))

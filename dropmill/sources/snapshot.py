@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
+from dropmill.functions.paths import top_folder
 from dropmill.sinks.contents import write_contents
 from dropmill.sinks.files import publish_files
 from dropmill.sources import landing
@@ -102,9 +103,12 @@ class Snapshot:
         return location
 
     def restore_landing(self) -> str:
-        root = self.location("landing")
-        write_contents(self.spread_table("landing_files"), F.col("path"), root)
-        for name in landing.directory_names(self.table("landing_dirs")):
+        """Write the landing zone. ``landing_dirs`` decides which directories it has."""
+        root, names = self.location("landing"), landing.directory_names(self.table("landing_dirs"))
+        directory = top_folder(F.col("path"))
+        files = self.spread_table("landing_files").where(directory.isNull() | directory.isin(names))
+        write_contents(files, F.col("path"), root)
+        for name in names:
             storage.make_folder(storage.join(root, name))
         return root
 

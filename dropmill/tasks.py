@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dropmill.workspace import collect_small
-
 MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 256 << 20
 # Opening a file takes about as long as reading this many bytes of it.
@@ -83,26 +82,35 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(1, min(cores, n_bytes // MIN_TASK_BYTES), math.ceil(n_bytes / MAX_TASK_BYTES))
 
 
-def spread_by_size(
-    items: DataFrame, size: Column, unit: Sequence[Column | str], group: str | None = None
+def weight(size: Column) -> Column:
+    """The aggregate that measures the work for files of these sizes, in bytes."""
+    return F.sum(size + OPEN_COST_BYTES)
+
+
+def spread_by_weight(
+    items: DataFrame, unit: Sequence[Column | str], group: Column, weights: Mapping[str, int]
 ) -> DataFrame:
     """Partition rows that stand for files by the bytes they stand for.
 
     Adaptive execution sees only the few bytes of the rows and would hand them all to one task.
     Rows with the same ``unit`` stay together. Each value of ``group``, such as a month, gets a
-    run of tasks in proportion to its bytes, so a task writes to few output folders and a heavy
-    month still uses the whole cluster. ``items`` is read twice and should be checkpointed.
+    run of tasks in proportion to its weight, so a task writes to few output folders and a heavy
+    month still uses the whole cluster.
     """
-    label = F.col(group) if group else F.lit("")
-    weights = items.groupBy(label.alias("label")).agg(F.sum(size + OPEN_COST_BYTES))
-    starts, widths, total = [], [], 0
-    for name, weight in sorted(collect_small(weights, "groups of files")):
-        starts += [F.lit(name), F.lit(float(total))]
-        widths += [F.lit(name), F.lit(float(weight))]
-        total += weight
+    total = sum(weights.values())
     n_tasks = task_count(items.sparkSession, total)
     if n_tasks == 1:
-        return items.repartition(1)
+        return items.coalesce(1)
+    names = sorted(weights)
+    widths = [weights[name] * n_tasks / total for name in names]
+    starts = list(accumulate(widths, initial=0.0))
+    index = F.array_position(F.lit(names), group).cast("int") - 1
     fraction = F.pmod(F.xxhash64(*unit), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    position = F.create_map(*starts)[label] + F.create_map(*widths)[label] * fraction
-    return items.repartitionById(n_tasks, (position * (n_tasks / total)).cast("int"))
+    task = F.get(F.lit(starts), index) + F.get(F.lit(widths), index) * fraction
+    return items.repartitionById(n_tasks, task.cast("int"))
+
+
+def spread_by_size(items: DataFrame, size: Column, unit: Sequence[Column | str]) -> DataFrame:
+    """:func:`spread_by_weight` for one group. ``items`` is read twice and should be checkpointed."""
+    total = items.agg(weight(size)).first()[0] or 0
+    return spread_by_weight(items, unit, F.lit(""), {"": total})
