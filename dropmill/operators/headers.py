@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.functions import paths, text, values
-from dropmill.operators.records import count_records, fields_of_line, raw_records, read_records
+from dropmill.operators.records import (
+    count_records,
+    fields_of_line,
+    keep_if,
+    raw_records,
+    read_records,
+)
 from dropmill.sources.registry import Registry
 
 # The delimiters that senders use, in the order in which they win a tie.
@@ -79,9 +85,8 @@ def read_by_header(files: DataFrame, columns: Sequence[str], required: Sequence[
 
     Files whose header lacks a ``required`` name give no rows; see :func:`files_lacking`.
     """
-    placed = _with_positions(files, columns)
-    content = F.when(_has_all(columns, required), F.col("content"))
-    records = read_records(placed.withColumn("content", content).drop("header", "names"))
+    placed = _with_positions(files, columns).drop("header", "names")
+    records = read_records(placed, wanted=_has_all(columns, required))
     cells = {
         name: text.field_at(F.col("fields"), F.col("positions")[i]) for i, name in enumerate(columns)
     }
@@ -92,7 +97,7 @@ def files_lacking(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """The files whose header lacks one of the ``required`` names."""
     names = F.coalesce(folded_names(F.col("header")), F.array())
     missing = F.array_except(F.lit(list(required)), names)
-    return with_header(files).where(F.array_size(missing) > 0).drop("content")
+    return keep_if(with_header(files), F.array_size(missing) > 0).drop("content")
 
 
 def delimiter_of(header: Column) -> Column:
@@ -118,8 +123,7 @@ def per_delimiter(value: Callable[[str], Column]) -> Column:
 def read_other_delimiters(files: DataFrame) -> DataFrame:
     """The records of the files that don't use commas, split at their true ``delimiter``."""
     sniffed = with_header(files).withColumn("delimiter", delimiter_of(F.col("header")))
-    content = F.when(F.col("delimiter") != "comma", F.col("content"))
-    records = raw_records(sniffed.withColumn("content", content).drop("header"))
+    records = raw_records(sniffed.drop("header"), wanted=F.col("delimiter") != "comma")
     return records.withColumn("fields", per_delimiter(fields_of_line))
 
 

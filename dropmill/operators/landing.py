@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropmill.functions import paths
 from dropmill.functions.periods import first_day, period_of, valid_period_of
 from dropmill.sources import landing
+from dropmill.workspace import collect_small
 
 
 def _is_latest(dir_name: Column, directories: DataFrame) -> Column:
@@ -84,10 +85,12 @@ def late_archives(directories: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(table: DataFrame, column: str = "period") -> DataFrame:
-    """The rows of the greatest valid month found in a column."""
-    month = valid_period_of(F.col(column))
-    latest = table.select(column).distinct().agg(F.max(month)).first()[0]
-    if latest is None:
-        return table.limit(0)
-    # The first condition reaches the scan, which can then skip the other months' row groups.
-    return table.where(F.col(column).contains(latest) & (month == latest))
+    """The rows of the greatest valid month found in a column.
+
+    The month is looked for among the column's few distinct values. The filter is then on plain
+    values, so it reaches the scan, which can skip the other months.
+    """
+    months = table.select(column).distinct().select(column, valid_period_of(F.col(column)))
+    spellings = [row for row in collect_small(months, f"values of {column}") if row[1]]
+    latest = max((month for _, month in spellings), default=None)
+    return table.where(F.col(column).isin([value for value, month in spellings if month == latest]))

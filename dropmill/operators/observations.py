@@ -71,19 +71,27 @@ def value_history(rows: DataFrame) -> DataFrame:
 
 
 def conflicts(rows: DataFrame) -> DataFrame:
-    """The observations for which one period's deliveries give different figures."""
-    amount = F.col("amount")
+    """The observations for which one period's deliveries give different figures.
+
+    Most observations have one spelling of one value per period. A cheap aggregate over hashes
+    rules those out, and only the rest have their values parsed and counted.
+    """
+    rows, group = rows.where(has_key()), ["period", *OBSERVATION]
+    spelling, amount = F.when(F.col("value").isNotNull(), F.xxhash64("value")), F.col("amount")
+    varying = rows.groupBy(group).agg((F.min(spelling) < F.max(spelling)).alias("varies"))
     return (
-        rows.where(has_key())
+        rows.join(with_known_size(varying.where("varies").drop("varies")), group, "left_semi")
         .withColumn("amount", values.figure(F.col("value"), values.FIGURE_DECIMAL))
+        .groupBy(*group, amount, "load_id")
+        .agg(F.max(F.struct(*NEWNESS[1:])).alias("newness"))
         .where(amount.isNotNull())
-        .groupBy("period", *OBSERVATION)
+        .groupBy(group)
         .agg(
             F.count_distinct(amount).alias("n_values"),
             F.count_distinct("load_id").alias("n_loads"),
             F.min(amount).cast("double").alias("min_value"),
             F.max(amount).cast("double").alias("max_value"),
-            F.max_by(amount, F.struct(*NEWNESS[1:])).cast("double").alias("newest_value"),
+            F.max_by(amount, "newness").cast("double").alias("newest_value"),
         )
         .where(F.col("n_values") > 1)
     )

@@ -25,17 +25,17 @@ _TOKENS_PER_RECORD = 12
 
 def _masked(line: Column) -> Column:
     """A line with every digit turned into 9, so that only the length of numbers remains."""
-    return F.translate(line, "012345678", "9" * 9)
+    unchanged = F.lit(None).cast("string")
+    return F.mask(line, unchanged, unchanged, F.lit("9"), unchanged)
 
 
 def _shape(masked: Column) -> Column:
-    return F.regexp_replace(masked, r"[\p{L}�]++", "a")
+    """Masked text with every word turned into one letter."""
+    return F.regexp_replace(masked, r"[\p{L}\uFFFD]++", "a")
 
 
-def _with_enough_records(files: DataFrame, minimum: int, wanted: Column) -> DataFrame:
-    """Empty the files that aren't wanted or are too short, which then give no records."""
-    content = F.col("content")
-    return files.withColumn("content", F.when(wanted & (count_records(content) >= minimum), content))
+def _has_records(minimum: int) -> Column:
+    return count_records(F.col("content")) >= minimum
 
 
 def suggest_keywords(files: DataFrame, held_out_period: str | None) -> DataFrame:
@@ -48,9 +48,10 @@ def suggest_keywords(files: DataFrame, held_out_period: str | None) -> DataFrame
     files = files.where(keyword.isNotNull() | lacks_schema(F.col("path"), keyword))
     trains = keyword.isNotNull() & (F.col("period") != F.lit(held_out_period))
     files = files.select("file_id", keyword, trains.alias("trains"), "content")
-    records = raw_records(_with_enough_records(files, MIN_RECORDS_TO_ROUTE, F.lit(True)))
-    with_commas = F.translate("raw_line", ";\t", ",,")
-    records = records.withColumn("shapes", text.split_fields(_shape(_masked(with_commas))))
+    records = raw_records(files, wanted=_has_records(MIN_RECORDS_TO_ROUTE))
+    shape = F.regexp_replace(_shape(_masked(F.col("raw_line"))), "[;\t]", ",")
+    records = records.withColumn("shape", shape)
+    records = records.withColumn("shapes", text.split_fields(F.col("shape")))
     placed = F.transform("shapes", lambda shape, i: F.concat_ws(":", i, shape))
     width = F.concat(F.lit("width "), F.array_size("shapes"))
     tokens = F.concat("shapes", placed, F.array(width))
@@ -101,11 +102,14 @@ def map_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(columns) > MAX_MAPPED_COLUMNS:
         raise ValueError(f"at most {MAX_MAPPED_COLUMNS} columns can be mapped")
     names, expected = F.col("names"), F.lit(list(columns))
-    named = with_header(files).select("file_id", folded_names(F.col("header")).alias("names"), "content")
-    files = _with_enough_records(named, MIN_RECORDS_TO_MAP, F.array_size(names) == len(columns))
+    files = with_header(files).withColumn("names", folded_names(F.col("header")))
+    fits = (F.array_size(names) == len(columns)) & _has_records(MIN_RECORDS_TO_MAP)
     # Only a reordering of the names is carried along, as a label; other headers tell nothing.
-    files = files.withColumn("names", F.when(F.sort_array(names) == F.sort_array(expected), names))
-    records = raw_records(files).withColumn("fields", text.split_fields(_masked(F.col("raw_line"))))
+    known = F.when(F.sort_array(names) == F.sort_array(expected), names)
+    files = files.select("file_id", "content", fits.alias("fits"), known.alias("names"))
+    records = raw_records(files, wanted=F.col("fits"))
+    records = records.withColumn("masked", _masked(F.col("raw_line")))
+    records = records.withColumn("fields", text.split_fields(F.col("masked")))
     cells = F.array(*(F.coalesce(F.get("fields", i), F.lit("")) for i in range(len(columns))))
     cells = records.select("file_id", names, F.posexplode(cells).alias("index", "value"))
     tokens = F.array(F.concat(F.lit("="), "value"), _shape(F.col("value")))

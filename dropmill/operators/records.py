@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from dropmill.functions import text, values
 from dropmill.sources.registry import Entry, Field, Registry
 
+# A whole file of more bytes than this has its lines spread over several tasks.
+LARGE_CELL_BYTES = 4 << 20
+
+_BUNDLE_LINES = 5000
 _BLOCK_COLUMNS = ("content", "block_no", "lines_before")
 # One RFC 4180 record: line ends count only outside quotes.
 _MULTILINE_RECORD = r'(?:"[^"]*+"|[^"\n]++|")++'
@@ -25,10 +29,9 @@ _MULTILINE_OPTIONS = {"escape": '"', "multiLine": "true"}
 
 
 @cache
-def _numbered_lines(in_blocks: bool) -> Column:
+def _filled_lines(in_blocks: bool) -> Column:
     at_start = F.col("block_no") == 0 if in_blocks else None
-    content = text.drop_byte_order_mark(F.col("content"), at_start)
-    return F.posexplode(text.filled_lines(text.decode(content))).alias("record_no", "raw_line")
+    return text.filled_lines(text.decode(text.drop_byte_order_mark(F.col("content"), at_start)))
 
 
 @cache
@@ -48,21 +51,49 @@ def _printed_field(index: int, data_type: str) -> Column:
     return values.printed(typed_field(index, "string"), data_type)
 
 
-def raw_records(files: DataFrame) -> DataFrame:
-    """One row per non-blank line after the header, with ``record_no`` from 1 and ``raw_line``."""
-    in_blocks = "block_no" in files.columns
-    before = F.col("lines_before") if in_blocks else F.lit(0).cast("bigint")
-    return (
-        files.select("*", _numbered_lines(in_blocks))
-        .withColumn("record_no", before + F.col("record_no"))
-        .where("record_no > 0")
-        .drop(*_BLOCK_COLUMNS)
+def explode_records(files: DataFrame, lines: Column, name: str) -> DataFrame:
+    """A row for each of a whole file's ``lines`` but the header, with ``record_no`` from 1.
+
+    The lines of a large file are dealt out in bundles, so that the work on its records doesn't
+    fall to the task that read it. All other files stay where they are.
+    """
+    keep = [column for column in files.columns if column != "content"]
+    is_large = F.octet_length("content") > LARGE_CELL_BYTES
+    starts = F.sequence(F.lit(0), F.array_size("lines"), F.lit(_BUNDLE_LINES))
+    bundles = F.transform(starts, lambda start: F.slice("lines", start + 1, _BUNDLE_LINES))
+    dealt = (
+        files.where(is_large)
+        .select(*keep, lines.alias("lines"))
+        .select(*keep, F.posexplode(bundles).alias("bundle", "bundled"))
+        .hint("rebalance")
+        .select(*keep, F.posexplode("bundled"), F.col("bundle").cast("bigint") * _BUNDLE_LINES)
     )
+    staying = files.where(~is_large).select(*keep, F.posexplode(lines), F.lit(0).cast("bigint"))
+    numbered = staying.union(dealt).toDF(*keep, "record_no", name, "lines_before")
+    return _without_header(numbered)
+
+
+def _without_header(lines: DataFrame) -> DataFrame:
+    numbered = lines.withColumn("record_no", F.expr("lines_before + record_no"))
+    return numbered.where("record_no > 0").drop(*_BLOCK_COLUMNS)
+
+
+def raw_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """One row per non-blank line after the header, with ``record_no`` from 1 and ``raw_line``.
+
+    Files for which ``wanted`` doesn't hold give none. Unlike a filter, which Spark would push
+    down, the condition then doesn't compute the columns it refers to a second time.
+    """
+    in_blocks = "block_no" in files.columns
+    lines = _filled_lines(in_blocks) if wanted is None else F.when(wanted, _filled_lines(in_blocks))
+    if not in_blocks:
+        return explode_records(files, lines, "raw_line")
+    return _without_header(files.select("*", F.posexplode(lines).alias("record_no", "raw_line")))
 
 
-def read_records(files: DataFrame, delimiter: str = text.COMMA) -> DataFrame:
-    """:func:`raw_records` with the array ``fields`` of each line."""
-    return raw_records(files).withColumn("fields", fields_of_line(delimiter))
+def read_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """:func:`raw_records` with the array ``fields`` of each comma-separated line."""
+    return raw_records(files, wanted).withColumn("fields", fields_of_line(text.COMMA))
 
 
 def count_records(content: Column) -> Column:
@@ -162,10 +193,10 @@ def read_multiline(files: DataFrame, columns: Sequence[str], **options: str) ->
     Gives ``record_no`` and one string column per name. ``options`` go to Spark's CSV parser.
     """
     body = F.replace(text.file_text(F.col("content")), F.lit("\r\n"), F.lit("\n"))
-    found = F.posexplode(F.regexp_extract_all(body, F.lit(_MULTILINE_RECORD), 0))
-    records = files.select("*", found.alias("record_no", "record")).where(F.col("record_no") > 0)
+    found = F.regexp_extract_all(body, F.lit(_MULTILINE_RECORD), 0)
+    records = explode_records(files, found, "record")
     schema = ", ".join(f"cell_{i} string" for i in range(len(columns)))
     parsed = F.from_csv("record", schema, {**_MULTILINE_OPTIONS, **options})
     keep = [name for name in files.columns if name != "content"]
-    table = records.select(*keep, F.col("record_no").cast("bigint"), parsed.alias("cells"))
+    table = records.select(*keep, "record_no", parsed.alias("cells"))
     return table.select(*keep, "record_no", "cells.*").toDF(*keep, "record_no", *columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import text
 from dropmill.operators.headers import delimiter_of, per_delimiter, with_header
-from dropmill.operators.records import has_bad_number
+from dropmill.operators.records import explode_records, has_bad_number
 from dropmill.sources.registry import Entry, Registry
 
 INTACT, REPAIRED, UNREPAIRED = "intact", "repaired", "unrepaired"
@@ -72,7 +72,8 @@ def _realigned() -> Column:
     in_number = _joints(r"\A-?[0-9]{1,3}\z", r"\A[0-9]{3}(?:\.[0-9]+)?\z")
     joints = F.zip_with(in_prose, in_number, lambda prose, number: prose | number)
     explains = F.array_size(F.array_remove(joints, False)) == F.col("surplus")
-    return F.when((F.col("surplus") > 0) & (F.col("delimiter") == "comma") & explains, _merged(joints))
+    has_surplus = (F.col("surplus") > 0) & (F.col("delimiter") == "comma")
+    return F.when(has_surplus, F.when(explains, _merged(joints)))
 
 
 def _without_digit_groups(entry: Entry) -> Column:
@@ -88,16 +89,13 @@ def _without_digit_groups(entry: Entry) -> Column:
 def _read_leniently(files: DataFrame) -> DataFrame:
     body = text.with_lf(text.file_text(F.col("content")))
     header_width = per_delimiter(lambda mark: F.array_size(_tokens(F.col("header"), mark)))
-    records = F.posexplode(per_delimiter(lambda mark: _logical_records(body, mark)))
+    files = with_header(files).withColumn("delimiter", delimiter_of(F.col("header")))
+    files = files.withColumn("width", header_width).drop("header")
+    records = per_delimiter(lambda mark: _logical_records(body, mark))
     return (
-        with_header(files)
-        .withColumn("delimiter", delimiter_of(F.col("header")))
-        .withColumn("width", header_width)
-        .select("*", records.alias("record_no", "raw_text"))
-        .where(F.col("record_no") > 0)
+        explode_records(files, records, "raw_text")
         .withColumn("tokens", per_delimiter(lambda mark: _tokens(F.col("raw_text"), mark)))
         .withColumn("cells", F.transform("tokens", _value))
-        .drop("content", "header")
     )
 
 
@@ -117,7 +115,7 @@ def repair_records(files: DataFrame, registry: Registry) -> DataFrame:
     )
 
     def any_token(pattern: str) -> Column:
-        return F.col("raw_text").contains('"') & F.exists("tokens", lambda token: token.rlike(pattern))
+        return F.exists("tokens", lambda token: token.contains('"') & token.rlike(pattern))
 
     applied = {
         "line_break": F.col("raw_text").contains("\n"),
@@ -140,6 +138,5 @@ def repair_records(files: DataFrame, registry: Registry) -> DataFrame:
         .withColumns({"fields": fields, "repairs": repairs})
         .withColumn("outcome", outcome)
         .withColumn("repairs", F.when(F.col("outcome") == REPAIRED, F.col("repairs")))
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
         .drop("width", "tokens", "cells", "surplus", "realigned", "padded")
     )

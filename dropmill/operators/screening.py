@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import values
 from dropmill.operators.observations import has_key
-from dropmill.workspace import checkpoint, with_known_size
+from dropmill.workspace import checkpoint, collect_small, with_known_size
 
 SYMPTOMS = ("missing_key", "bad_year", "bad_value", "odd_area_code", "unknown_series", "off_level")
 # A value is off its level if it differs from it by this many powers of ten.
@@ -24,30 +24,41 @@ NORMAL_QUANTILE = 0.999
 MIN_THRESHOLD = 10.0
 
 
-def _usual(history: DataFrame, value: Column) -> Column:
-    """A subquery for the common values. By their share there are at most 1 / USUAL_SHARE."""
-    counts = history.groupBy(value.alias("seen")).count()
-    common = counts.where(F.col("count") >= USUAL_SHARE * history.agg(F.count("*")).scalar())
-    return common.agg(F.collect_list("seen")).scalar()
+def _measure(rows: DataFrame) -> DataFrame:
+    """One row per line of a load, with what can be told from that line alone."""
+    figure = values.figure(F.col("value"))
+    return rows.select(
+        "load_id",
+        "line_no",
+        "period",
+        "number",
+        "series",
+        (~has_key()).alias("missing_key"),
+        values.plain_year(F.col("year")).isNull().alias("bad_year"),
+        figure.isNull().alias("bad_value"),
+        F.log10(F.abs(figure)).alias("magnitude"),
+    ).distinct()
 
 
-def _symptom_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
-    figure = values.figure(F.col("value"))
-    magnitude = F.when(figure != 0, F.log10(F.abs(figure)))
-    median = F.percentile_approx(magnitude, 0.5, 100).alias("level")
-    levels = with_known_size(history.where(has_key()).groupBy("number", "series").agg(median))
-    code_length = F.length("number")
-    tests = (
-        ~has_key(),
-        values.plain_year(F.col("year")).isNull(),
-        figure.isNull(),
-        ~F.array_contains(_usual(history, code_length), code_length),
-        ~F.array_contains(_usual(history, F.col("series")), F.col("series")),
-        F.abs(magnitude - F.col("level")) >= OFF_LEVEL_POWERS,
-    )
+def _usual(history: DataFrame, value: Column, n_rows: int) -> list:
+    """The common values. By their share there are at most 1 / USUAL_SHARE of them."""
+    counts = history.groupBy(value).count().dropna()
+    common = counts.where(F.col("count") >= USUAL_SHARE * n_rows)
+    return [row[0] for row in collect_small(common, "common values")]
+
+
+def _symptom_counts(lines: DataFrame, history: DataFrame) -> DataFrame:
+    code_length, series, n_rows = F.length("number"), F.col("series"), history.count()
+    # The mean of logarithms is a level that a few values a thousandfold off hardly move.
+    levels = history.groupBy("number", "series").agg(F.avg("magnitude").alias("level"))
+    learned = {
+        "odd_area_code": ~code_length.isin(_usual(history, code_length, n_rows)),
+        "unknown_series": ~series.isin(_usual(history, series, n_rows)),
+        "off_level": F.abs(F.col("magnitude") - F.col("level")) >= OFF_LEVEL_POWERS,
+    }
     return (
-        rows.join(levels, ["number", "series"], "left")
-        .select("load_id", "period", *(test.alias(name) for name, test in zip(SYMPTOMS, tests)))
+        lines.join(with_known_size(levels), ["number", "series"], "left")
+        .withColumns(learned)
         .groupBy("load_id", "period")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in SYMPTOMS))
     )
@@ -68,8 +79,8 @@ def screen_loads(rows: DataFrame, since: str) -> DataFrame:
     ``symptom`` that weighs most and whether the load is ``held``. Without history none is.
     """
     is_earlier = F.col("period") < since
-    rows = rows.select("load_id", "line_no", "period", "number", "year", "series", "value").distinct()
-    loads = checkpoint(_symptom_counts(rows, rows.where(is_earlier)))
+    lines = with_known_size(_measure(rows))
+    loads = checkpoint(_symptom_counts(lines, lines.where(is_earlier)))
     n_earlier, *hits = loads.where(is_earlier).agg(*map(F.sum, ["n_rows", *SYMPTOMS])).first()
     surprises = [
         _surprise(F.col(name), (count + 1) / (n_earlier + 2)) if n_earlier else F.lit(0.0)

@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def with_known_size(frame: DataFrame) -> DataFrame:
-    """Store the lookup side of a join, so that Spark plans the join from its true size.
+    """Store one side of a join in the shared folder, so that Spark plans from its true size.
 
     Spark then broadcasts it if it is under the broadcast threshold. Otherwise both sides are
     plain shuffles, which is the shape in which adaptive execution can split skewed keys.
