@@ -80,8 +80,9 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.00375) -> Dat
         .select(column, (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(accumulate.alias("sketch"), F.count("*").alias("n_total"))
+        # Unlike a global aggregate, a constant key gives no row for no input, which can't be merged.
+        .groupBy(F.lit(True).alias("everything"))
         .agg(combine.alias("sketch"), F.sum("n_total").alias("n_total"))
-        .where(F.col("n_total") > 0)
         .select(F.inline(top).alias(column, "est_rows"), "n_total")
         .where(F.col("est_rows") > share * F.col("n_total"))
     )

@@ -216,7 +216,6 @@ def republish_stale(
 def convert_stale(spark: SparkSession, landing: str, registry_file: str, output: str) -> DataFrame:
     """:func:`republish_stale` by the modification times of the archives and published files."""
     registry = Registry.load(registry_file)
-    dated = landing_zone.dated_directories(landing_zone.list_directories(spark, landing))
-    archives = landing_zone.list_archives(spark, landing, landing_zone.directory_names(dated))
+    archives = landing_zone.list_all_archives(spark, landing)
     storage.make_folder(output)
     return republish_stale(archives, publish_times(spark, output), registry, output)

@@ -50,9 +50,8 @@ class Intake:
     @classmethod
     def of_all(cls, spark: SparkSession, root: str, registry: Registry) -> Intake:
         """All dated directories of a landing zone."""
-        directories = landing.list_directories(spark, root)
-        names = landing.directory_names(landing.dated_directories(directories))
-        return cls.of(landing.list_archives(spark, root, names), registry, directories)
+        archives = landing.list_all_archives(spark, root)
+        return cls.of(archives, registry, landing.list_directories(spark, root))
 
     @property
     def members(self) -> DataFrame:

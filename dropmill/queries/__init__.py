@@ -3,3 +3,34 @@
 A query that stands for a job restores the zones it needs into a working folder, runs the job
 there and returns what it reads back from storage.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dropmill.queries import (
+    archives,
+    conversions,
+    extracted,
+    landing,
+    population,
+    published,
+    registry,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query under its name, for the command line."""
+    modules = conversions, landing, archives, registry, extracted, published, population, streams
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }

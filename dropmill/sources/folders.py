@@ -30,6 +30,8 @@ def list_files(
     The result is checkpointed, so a job sees one state of a zone that senders keep writing to.
     """
     root = storage.absolute(root)
+    for name in folders or ():
+        storage.require_folder(storage.join(root, name))
     if folders is None:
         work = [("", False), *((f"{name}/", recursive) for name in storage.subfolders(root))]
     else:

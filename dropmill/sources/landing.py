@@ -74,3 +74,8 @@ def select_archives(files: DataFrame, directories: DataFrame) -> DataFrame:
 def list_archives(spark: SparkSession, root: str, dir_names: Sequence[str]) -> DataFrame:
     """Like :func:`select_archives`, for directories in storage. No other directory is listed."""
     return _as_archives(list_files(spark, root, dir_names, recursive=False))
+
+
+def list_all_archives(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`list_archives` for every dated directory."""
+    return list_archives(spark, root, directory_names(dated_directories(list_directories(spark, root))))

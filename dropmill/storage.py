@@ -70,10 +70,14 @@ def is_folder(location: str) -> bool:
     return info(location).type == fs.FileType.Directory
 
 
-def list_folder(location: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
-    """Everything in a folder, hidden and empty entries too, with paths relative to the folder."""
+def require_folder(location: str) -> None:
     if not is_folder(location):
         raise MissingFolder(f"{location} doesn't exist or isn't a folder")
+
+
+def list_folder(location: str, recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+    """Everything in a folder, hidden and empty entries too, with paths relative to the folder."""
+    require_folder(location)
     store, path = resolve(location)
     skip = len(path.rstrip("/")) + 1
     found = store.get_file_info(fs.FileSelector(path, recursive=recursive))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dropmill import storage
 from dropmill.functions.text import PIPE
 from dropmill.operators.records import printed_fields
 from dropmill.plans.intake import Intake, list_datasets, member_records
@@ -17,6 +18,7 @@ from dropmill.sources.folders import with_digests
 from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Entry, Field, Registry
 from dropmill.streaming.batches import append_batch, on_each_batch, read_batches
+from dropmill.streaming.notices import announce_archives, follow_notices
 from dropmill.workspace import concurrently
 
 SOURCE_FIELD = Field("source_archive")
@@ -60,6 +62,21 @@ def convert_arrivals(
     return on_each_batch(archives, checkpoint, process)
 
 
+def convert_new_archives(
+    spark: SparkSession, landing: str, registry: Registry, output: str, state: str
+) -> None:
+    """Run :func:`convert_arrivals` on what has landed since the last call, and return when done.
+
+    ``state`` gets the folders ``notices``, ``quarantine`` and ``checkpoint``.
+    """
+    notices, quarantine, checkpoint = (
+        storage.join(storage.absolute(state), name) for name in ("notices", "quarantine", "checkpoint")
+    )
+    announce_archives(spark, landing, notices)
+    writer = convert_arrivals(follow_notices(spark, notices), registry, output, quarantine, checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def read_traced_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`convert_arrivals` wrote, with their ``archive_path`` split off."""
     line, source = F.col("line"), F.substring_index("line", PIPE, -1)

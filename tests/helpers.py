@@ -7,18 +7,14 @@ import json
 import math
 import warnings
 import zipfile
-from collections.abc import Callable, Iterable
-from importlib import import_module
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-QUERY_MODULES = "conversions landing archives registry extracted published population streams"
+from dropmill import queries
 
-
-def query(name: str) -> Callable:
-    modules = (import_module(f"dropmill.queries.{module}") for module in QUERY_MODULES.split())
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
+QUERIES = queries.by_name()
 
 
 def make_zip(*entries: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:

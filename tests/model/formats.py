@@ -69,6 +69,11 @@ def to_double(text: str | None) -> float | None:
     return float(bare) if is_number else None
 
 
+def figure(text: str | None) -> float | None:
+    bare = (text or "").replace(",", "").strip(SPACE)
+    return float(bare) if re.fullmatch(r"-?[0-9]{1,15}(\.[0-9]{1,6})?", bare) else None
+
+
 def convert(fields: list[str], types: list[str]) -> list:
     converters = {"IntegerType": to_int, "DoubleType": to_double}
     cells = pad(fields, len(types))

@@ -9,7 +9,7 @@ import pytest
 
 from dropmill.queries import sql
 from dropmill.sources.snapshot import SCHEMAS
-from tests.helpers import assert_rows, query
+from tests.helpers import QUERIES, assert_rows
 from tests.model import archives, texts, zones
 
 STATEMENTS = sql.statements()
@@ -32,7 +32,7 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_agrees_with_sql(spark, snapshot, name):
     columns, expected = run_sql(STATEMENTS[name], snapshot)
-    result = query(name)(spark, snapshot)
+    result = QUERIES[name](spark, snapshot)
     assert expected
     assert result.columns == columns
     assert_rows(result, expected)
@@ -42,4 +42,4 @@ def test_agrees_with_sql(spark, snapshot, name):
 def test_agrees_with_brute_force(spark, snapshot, name):
     expected = list(MODELS[name](zones.load(snapshot)))
     assert expected
-    assert_rows(query(name)(spark, snapshot), expected)
+    assert_rows(QUERIES[name](spark, snapshot), expected)
