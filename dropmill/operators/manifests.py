@@ -10,7 +10,7 @@ from dropmill.functions.periods import month_number, period_from_number
 from dropmill.operators.groups import connected_components, with_group_min
 from dropmill.sources.archives import members_of
 from dropmill.sources.registry import Registry
-from dropmill.workspace import checkpoint, with_known_size
+from dropmill.workspace import checkpoint, materialize
 
 # A member swells if it unpacks to more than this size and to this multiple of its packed size.
 SWELL_BYTES = 100_000
@@ -95,7 +95,7 @@ def resend_groups(members: DataFrame) -> DataFrame:
     sizes = archives.groupBy("group_path").agg(
         F.count("*").alias("n_archives"), F.count_distinct("period").cast("int").alias("n_periods")
     )
-    joined = groups.join(with_known_size(sizes), "group_path")
+    joined = groups.join(materialize(sizes), "group_path")
     return joined.select("archive_path", "group_path", "n_archives", "n_periods")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import text, values
 from dropmill.operators.groups import keep_last
-from dropmill.workspace import with_known_size
+from dropmill.workspace import materialize
 
 KEYWORD = "Population"
 COLUMNS = ("number", "year", "series", "value", "footnotes", "source")
@@ -80,7 +80,7 @@ def conflicts(rows: DataFrame) -> DataFrame:
     spelling, amount = F.when(F.col("value").isNotNull(), F.xxhash64("value")), F.col("amount")
     varying = rows.groupBy(group).agg((F.min(spelling) < F.max(spelling)).alias("varies"))
     return (
-        rows.join(with_known_size(varying.where("varies").drop("varies")), group, "left_semi")
+        rows.join(materialize(varying.where("varies").drop("varies")), group, "left_semi")
         .withColumn("amount", values.figure(F.col("value"), values.FIGURE_DECIMAL))
         .groupBy(*group, amount, "load_id")
         .agg(F.max(F.struct(*NEWNESS[1:])).alias("newness"))
@@ -117,7 +117,7 @@ def latest_changes(rows: DataFrame) -> DataFrame:
         .when(~old["value"].eqNullSafe(new["value"]), "revised")
     )
     return (
-        rows.join(with_known_size(last_two), "number")
+        rows.join(materialize(last_two), "number")
         .where(F.col("period") >= F.col("old_period"))
         .groupBy(*OBSERVATION, "old_period", "new_period")
         .agg(newest_in("old_period").alias("old"), newest_in("new_period").alias("new"))

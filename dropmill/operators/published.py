@@ -12,7 +12,7 @@ from dropmill.functions import text
 from dropmill.operators.records import bind
 from dropmill.sinks.datasets import header_of
 from dropmill.sources.registry import Entry, Field, Registry
-from dropmill.workspace import collect_small, local_table, with_known_size
+from dropmill.workspace import collect_small, local_table, materialize
 
 FILE = ["period", "keyword"]
 
@@ -30,7 +30,7 @@ def fingerprints(lines: DataFrame, keys: Sequence[str] = tuple(FILE)) -> DataFra
 def read_published(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The records of published files under a schema, with ``period`` and ``line_no``."""
     filled = lines.where(~text.is_blank(F.col("line")))
-    headers = with_known_size(filled.groupBy(FILE).agg(F.min("line_no").alias("header_no")))
+    headers = materialize(filled.groupBy(FILE).agg(F.min("line_no").alias("header_no")))
     records = filled.join(headers, FILE).where(F.col("line_no") > F.col("header_no"))
     return bind(records.withColumn("fields", _pipe_fields()), fields, ["period", "line_no"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import values
 from dropmill.operators.observations import has_key
-from dropmill.workspace import checkpoint, collect_small, with_known_size
+from dropmill.workspace import checkpoint, collect_small, materialize
 
 SYMPTOMS = ("missing_key", "bad_year", "bad_value", "odd_area_code", "unknown_series", "off_level")
 # A value is off its level if it differs from it by this many powers of ten.
@@ -57,7 +57,7 @@ def _symptom_counts(lines: DataFrame, history: DataFrame) -> DataFrame:
         "off_level": F.abs(F.col("magnitude") - F.col("level")) >= OFF_LEVEL_POWERS,
     }
     return (
-        lines.join(with_known_size(levels), ["number", "series"], "left")
+        lines.join(materialize(levels), ["number", "series"], "left")
         .withColumns(learned)
         .groupBy("load_id", "period")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in SYMPTOMS))
@@ -79,7 +79,7 @@ def screen_loads(rows: DataFrame, since: str) -> DataFrame:
     ``symptom`` that weighs most and whether the load is ``held``. Without history none is.
     """
     is_earlier = F.col("period") < since
-    lines = with_known_size(_measure(rows))
+    lines = materialize(_measure(rows))
     loads = checkpoint(_symptom_counts(lines, lines.where(is_earlier)))
     n_earlier, *hits = loads.where(is_earlier).agg(*map(F.sum, ["n_rows", *SYMPTOMS])).first()
     surprises = [

@@ -24,7 +24,7 @@ def delimited_write(spark: SparkSession, folder: str) -> DataFrame:
     rows = snapshot.table("population_rows").hint("rebalance", "period")
     table = rows.select(*(strip(F.col(name)).alias(name) for name in columns), "period")
     write_delimited(table, export, ["period"])
-    return read_folder_lines(spark, export, {"period": "period"})
+    return read_folder_lines(spark, export, {"period": "period"}, with_blank=True)
 
 
 def lossless_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,9 +80,14 @@ def write_datasets(
     as_folders = [F.col(key).alias(folder) for key, folder in zip(keys, folders)]
     entries = {row.keyword: registry.datasets[row.keyword].require_table() for row in datasets}
 
+    def folder_of(entry: Entry, key: str) -> Column:
+        """A constant where there is only one folder, which spares the writer from sorting by it."""
+        names = {row[key] for row in datasets if row.keyword == entry.keyword}
+        return F.lit(names.pop()) if len(names) == 1 else F.col(key)
+
     def write(entry: Entry) -> None:
-        values = writable(values_of(entry))
-        table = rows_of(entry).select(*values, *keys).toDF(*entry.columns, *folders)
+        columns = *writable(values_of(entry)), *(folder_of(entry, key) for key in keys)
+        table = rows_of(entry).select(*columns).toDF(*entry.columns, *folders)
         write_delimited(table, root, folders, partitionOverwriteMode="dynamic")
 
     def write_headers(empty: list[tuple]) -> None:

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.tasks import for_each, task_count
-from dropmill.workspace import local_table
+from dropmill.workspace import collect_small, local_table
 
 FILE_SUFFIX = ".csv"
 
+# Creating a file and its folder takes about as long as writing this many bytes.
+_CREATE_COST_BYTES = 1 << 20
 _PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/part-([0-9]+)[^/]*")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNFIT_IN_NAME = re.compile(r"[%/:\x00]|^[._]")
@@ -48,13 +50,16 @@ def file_location(root: str, period: str, keyword: str) -> str:
 
 
 def _write_parts(lines: DataFrame, order: Sequence[Column | str], folder: str) -> None:
-    keys = [f"order_{i}" for i in range(len(order))]
-    lines = lines.select("period", "keyword", *order, "line")
-    # Range partitioning reads its input twice: first to sample it, then to shuffle it.
-    lines = lines.toDF("period", "keyword", *keys, "line").persist(StorageLevel.DISK_ONLY)
+    keys = ["period", "keyword", *(f"order_{i}" for i in range(len(order)))]
+    # The lines are read three times: to size the sort, to sample its ranges and to shuffle them.
+    lines = lines.select("period", "keyword", *order, "line").toDF(*keys, "line")
+    lines.persist(StorageLevel.DISK_ONLY)
     try:
-        ordered = lines.orderBy("period", "keyword", *keys).drop(*keys)
-        ordered.write.partitionBy("period", "keyword").text(folder)
+        files = lines.groupBy("period", "keyword").agg(F.sum(F.octet_length("line") + 1))
+        n_bytes = sum(size + _CREATE_COST_BYTES for *_, size in collect_small(files, "files"))
+        ordered = lines.repartitionByRange(task_count(lines.sparkSession, n_bytes), *keys)
+        writer = ordered.sortWithinPartitions(*keys).select("period", "keyword", "line").write
+        writer.option("maxRecordsPerFile", 0).partitionBy("period", "keyword").text(folder)
     finally:
         lines.unpersist()
 

@@ -1,4 +1,4 @@
-"""Reading the output zone back as numbered lines, with Spark's splittable text source."""
+"""Reading the output zone back as lines, with Spark's splittable file sources."""
 
 from __future__ import annotations
 
@@ -10,41 +10,50 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import paths
+from dropmill.functions.text import is_blank
 from dropmill.sinks.datasets import KEYS, folder_column
 from dropmill.sinks.files import FILE_SUFFIX, file_location
-from dropmill.workspace import local_table
+from dropmill.workspace import local_table, materialize
 
-# Splits are broadcast up to this many rows, at some 50 bytes each, and shuffled beyond it.
-MAX_BROADCAST_SPLITS = 1_000_000
+# The CSV source skips each file's header in a single pass. With a separator and a quote that no
+# line can hold, it gives every other line as it stands, except for blank ones.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\r", "escape": "\r"}
 
 
-def number_lines(scan: DataFrame, columns: Sequence[Column | str] = ()) -> DataFrame:
-    """``columns``, ``line_no`` from 0 within each file, and ``line`` for a scan of text files.
+def _number_lines(scan: DataFrame) -> DataFrame:
+    """``period``, ``keyword``, ``line_no`` from 0 and ``line`` for a scan of published files.
 
     A window over a file would pull all of it through one task. Instead each split numbers its
-    own lines, and only the line counts of the splits are accumulated.
+    own lines, and only the line counts of the splits are accumulated. The scan is stored first:
+    where Spark splits a file depends on the size of the cluster, which can change at any time.
     """
-    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    place = [
-        F.xxhash64(file).alias("file_hash"),
-        F.spark_partition_id().alias("task"),
-        split.alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-    ]
-    keys = ["file_hash", "task", "split"]
-    earlier = Window.partitionBy("file").orderBy("split")
+    lines = materialize(
+        scan.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("line"),
+        )
+    )
+
+    def segment(from_end: int) -> Column:
+        in_uri = F.split_part("file", F.lit("/"), F.lit(from_end))
+        return paths.percent_decoded(paths.percent_decoded(in_uri))
+
+    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
     splits = (
-        scan.select(file.alias("file"), *place)
-        .groupBy("file", *keys)
+        lines.groupBy("file", "split")
         .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
-        .withColumn("shift", F.sum("n_lines").over(earlier) - F.col("n_lines") - F.col("first_id"))
-        .select(*keys, "shift")
+        .select(
+            "file",
+            "split",
+            segment(-2).alias("period"),
+            F.regexp_replace(segment(-1), rf"\{FILE_SUFFIX}\z", "").alias("keyword"),
+            (n_before - F.col("first_id")).alias("shift"),
+        )
     )
-    if len(scan.inputFiles()) + scan.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    lines = scan.select(*columns, F.col("value").alias("line"), *place)
-    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(splits, keys).select(*lines.columns[: len(columns)], line_no, "line")
+    numbered = lines.join(materialize(splits), ["file", "split"])
+    return numbered.select(*KEYS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
 
 
 def _published_files(root: str) -> list[tuple[str, int]]:
@@ -71,32 +80,31 @@ def read_file_lines(
         return local_table(spark, [], "period string, keyword string, line_no bigint, line string")
     options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{FILE_SUFFIX}"}
     locations = [root] if only is None else [file_location(root, *file) for file in only]
-    scan = spark.read.options(**options).text([storage.literal_glob(place) for place in locations])
-
-    def segment(from_end: int) -> Column:
-        in_uri = F.split_part("_metadata.file_path", F.lit("/"), F.lit(from_end))
-        return paths.percent_decoded(paths.percent_decoded(in_uri))
-
-    keyword = F.regexp_replace(segment(-1), rf"\{FILE_SUFFIX}\z", "")
-    return number_lines(scan, [segment(-2).alias("period"), keyword.alias("keyword")])
+    return _number_lines(spark.read.options(**options).text([*map(storage.literal_glob, locations)]))
 
 
 def read_folder_lines(
-    spark: SparkSession, root: str, keys: dict[str, str], where: Column | None = None
+    spark: SparkSession,
+    root: str,
+    keys: dict[str, str],
+    where: Column | None = None,
+    with_blank: bool = False,
 ) -> DataFrame:
     """The data lines of a partitioned folder of delimited files, without each file's header.
 
     ``keys`` maps the partition columns to the names they get in the result. ``where`` is a
-    condition on the partition columns; folders that fail it aren't read.
+    condition on the partition columns; folders that fail it aren't read. Blank lines, which
+    only a value with line breaks can cause, take a second scan and are given ``with_blank``.
     """
     has_data = storage.is_folder(root) and any("=" in name for name in storage.subfolders(root))
     if not has_data:
         return local_table(spark, [], ", ".join(f"{n} string" for n in [*keys.values(), "line"]))
-    schema = ", ".join(f"{name} string" for name in ["value", *keys])
-    scan = spark.read.schema(schema).text(storage.literal_glob(root))
+    schema, folder = ", ".join(f"{name} string" for name in ["line", *keys]), storage.literal_glob(root)
+    scan = spark.read.schema(schema).options(**_WHOLE_LINES).csv(folder)
+    if with_blank:
+        scan = scan.union(spark.read.schema(schema).text(folder).where(is_blank(F.col("line"))))
     scan = scan if where is None else scan.where(where)
-    columns = [F.coalesce(folder, F.lit("")).alias(name) for folder, name in keys.items()]
-    return number_lines(scan, columns).where(F.col("line_no") > 0).drop("line_no")
+    return scan.select(*(F.coalesce(key, F.lit("")).alias(name) for key, name in keys.items()), "line")
 
 
 def read_dataset_lines(

@@ -68,13 +68,13 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(storage.literal_glob(location))
 
 
-def with_known_size(frame: DataFrame) -> DataFrame:
-    """Store one side of a join in the shared folder, so that Spark plans from its true size.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a table: compressed, read by column and of a known size.
 
-    Spark then broadcasts it if it is under the broadcast threshold. Otherwise both sides are
-    plain shuffles, which is the shape in which adaptive execution can split skewed keys.
+    As the side of a join, Spark broadcasts it only if that size is under the broadcast threshold.
+    Otherwise both sides are plain shuffles, in which adaptive execution can split skewed keys.
     """
-    return store(frame, new_folder(frame.sparkSession, "lookup"))
+    return store(frame, new_folder(frame.sparkSession, "table"))
 
 
 def collect_small(frame: DataFrame, what: str, limit: int = MAX_STEERING_ROWS) -> list[Row]:

@@ -59,7 +59,6 @@ def low_thresholds(monkeypatch):
 def test_a_large_member_keeps_its_order_in_a_file_that_many_tasks_write(
     spark, tmp_path, low_thresholds, settings
 ):
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     archive = make_zip(("Homes 1", homes(0, 9)), ("Homes 2", homes(9, 20_000)), ("Homes 3", homes(20_000, 20_009)))
     write_tree(tmp_path, {"in/2024-08/a.zip": archive, "schemas.json": DOCUMENT})
     zones = f"{tmp_path}/in", f"{tmp_path}/schemas.json", None, f"{tmp_path}/out"
@@ -67,8 +66,10 @@ def test_a_large_member_keeps_its_order_in_a_file_that_many_tasks_write(
     expected = ["area|count", *(f"é{n}|{n}" for n in range(20_009))]
     assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": "\n".join([*expected, ""]).encode()}
 
+    # The splits differ from one scan to the next, as they do when the cluster shrinks.
     settings("spark.sql.files.maxPartitionBytes", 10_000)
     lines = read_file_lines(spark, f"{tmp_path}/out").select("line_no", "line")
+    settings("spark.sql.files.maxPartitionBytes", 17_000)
     assert sorted(map(tuple, lines.collect())) == list(enumerate(expected))
 
 

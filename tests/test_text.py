@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dropmill.functions import periods, text, values
 from dropmill.operators.records import bind, lowercase_columns, read_records
 from dropmill.sources.blocks import LineCounter, cut_at_line_ends
+from dropmill.sources.published import read_folder_lines
 from dropmill.sources.registry import Field
 from dropmill.workspace import local_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, write_tree
 from tests.model import formats
 
 # Each example is a whole table of values, since every example costs a Spark job.
@@ -91,6 +92,15 @@ A,B,C
     assert_rows(table, expected)
 
 
+@few_tables
+@given(lines=table_of(st.text('|,"\\#\x00\x1a \ta\ufeff\uffff\u2028', max_size=6)))
+def test_a_folder_gives_every_line_but_the_headers(spark, tmp_path_factory, lines):
+    parts = {f"month=a b/part-{n}": "\n".join(["header", *lines, "header", ""]) for n in range(2)}
+    folder = write_tree(tmp_path_factory.mktemp("export"), parts)
+    found = read_folder_lines(spark, folder, {"month": "period"}, with_blank=True)
+    assert_rows(found, [("a b", line) for line in [*lines, "header"] * 2])
+
+
 @many_examples
 @given(chunks=st.lists(st.lists(st.sampled_from(b"ab \r\n"), min_size=1).map(bytes)))
 def test_blocks_hold_whole_lines_however_the_bytes_arrive(chunks):
