@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dropmill import queries
 from dropmill.errors import DropmillError
@@ -39,11 +40,20 @@ def _log_conversion(conversion: convert.Conversion) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the archives of the latest monthly directory."""
-    options = {name: getattr(args, name) for name in ("on_collision", "single_file", "strict")}
+    names = "on_collision", "single_file", "strict", "max_member_bytes"
+    options = {name: getattr(args, name) for name in names}
     zones = args.landing, args.registry, args.extraction, args.output
     _log_conversion(convert.convert_latest(spark, *zones, **options))
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the lines that ``convert --single-file`` would add and remove, and publish nothing."""
+    changes = convert.preview_latest(spark, args.landing, args.registry, args.output)
+    growth = F.col("n_after") - F.col("n_before")
+    added, removed = (F.sum(F.greatest(n, F.lit(0))) for n in (growth, -growth))
+    changes.groupBy("period", "keyword").agg(added.alias("added"), removed.alias("removed")).show()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert every month."""
     zones = args.landing, args.registry, args.output
@@ -124,9 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
         help="combine the members of a keyword, or keep only the last",
     )
     latest.add_argument("--strict", action="store_true", help="stop on any unusable input")
+    latest.add_argument("--max-member-bytes", type=int, help="refuse members that unpack to more")
     backfill = add("backfill", _backfill, "landing", "registry", "output")
     for command in (latest, backfill):
         command.add_argument("--single-file", action="store_true", help="write <period>/<keyword>.csv")
+    add("preview", _preview, "landing", "registry", "output")
     add("refresh", _refresh, "landing", "registry", "output")
     add("catch-up", _catch_up, "landing", "registry", "output", "state")
     unpack = add("extract", _extract, "landing", "extraction")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from dropmill.functions import text
 
 # What CSV readers and writers would alter, with the escape character itself first.
-_ESCAPED = '%\n\r\x00"\\|' + text.BYTE_ORDER_MARK + "￿"
+_ESCAPED = '%\n\r\x00"\\|' + text.BYTE_ORDER_MARK + "\uffff"
 _ESCAPES = [(char, "".join(f"%{byte:02X}" for byte in char.encode())) for char in _ESCAPED]
 
 # With the escapes above, every record is one line, so the files can be read in parallel splits.

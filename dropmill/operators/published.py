@@ -27,6 +27,21 @@ def fingerprints(lines: DataFrame, keys: Sequence[str] = tuple(FILE)) -> DataFra
     return lines.groupBy(*keys).agg(F.count("*").alias("n_lines"), line_sum)
 
 
+def line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each line that a file holds more or less often ``after``, with ``n_before`` and ``n_after``.
+
+    One aggregate over both sides does it. A join would pair up all copies of a repeated line.
+    """
+    is_after = F.col("is_after")
+    old = before.select(*FILE, "line", F.lit(False).alias("is_after"))
+    return (
+        old.union(after.select(*FILE, "line", F.lit(True)))
+        .groupBy(*FILE, "line")
+        .agg(F.count_if(~is_after).alias("n_before"), F.count_if(is_after).alias("n_after"))
+        .where(F.col("n_before") != F.col("n_after"))
+    )
+
+
 def read_published(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The records of published files under a schema, with ``period`` and ``line_no``."""
     filled = lines.where(~text.is_blank(F.col("line")))

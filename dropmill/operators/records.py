@@ -22,7 +22,7 @@ from dropmill.sources.registry import Entry, Field, Registry
 LARGE_CELL_BYTES = 4 << 20
 
 _BUNDLE_LINES = 5000
-_BLOCK_COLUMNS = ("content", "block_no", "lines_before")
+_BLOCK_COLUMNS = ("content", "block_start", "lines_before")
 # One RFC 4180 record: line ends count only outside quotes.
 _MULTILINE_RECORD = r'(?:"[^"]*+"|[^"\n]++|")++'
 _MULTILINE_OPTIONS = {"escape": '"', "multiLine": "true"}
@@ -30,7 +30,7 @@ _MULTILINE_OPTIONS = {"escape": '"', "multiLine": "true"}
 
 @cache
 def _filled_lines(in_blocks: bool) -> Column:
-    at_start = F.col("block_no") == 0 if in_blocks else None
+    at_start = F.col("block_start") == 0 if in_blocks else None
     return text.filled_lines(text.decode(text.drop_byte_order_mark(F.col("content"), at_start)))
 
 
@@ -84,7 +84,7 @@ def raw_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     Files for which ``wanted`` doesn't hold give none. Unlike a filter, which Spark would push
     down, the condition then doesn't compute the columns it refers to a second time.
     """
-    in_blocks = "block_no" in files.columns
+    in_blocks = "block_start" in files.columns
     lines = _filled_lines(in_blocks) if wanted is None else F.when(wanted, _filled_lines(in_blocks))
     if not in_blocks:
         return explode_records(files, lines, "raw_line")

@@ -14,19 +14,24 @@ from dropmill.sources.registry import Registry
 MEMBER_ORDER = ("archive_path", "entry_no")
 
 UNSAFE = "unsafe_name"
+OVERSIZED = "oversized"
 UNROUTED = "unrouted"
 METADATA = "metadata"
+# Members that are set aside for these reasons aren't converted, but they are still extracted.
+HARMLESS = [UNROUTED, METADATA]
 
 
-def classify(manifest: DataFrame, registry: Registry) -> DataFrame:
+def classify(manifest: DataFrame, registry: Registry, max_member_bytes: int | None = None) -> DataFrame:
     """Add each member's ``keyword``, and the ``reason`` for which a row is set aside.
 
-    The reason is an archive's fault, or ``unsafe_name``, ``metadata`` or ``unrouted``.
+    The reason is an archive's fault, or ``unsafe_name``, ``oversized`` (only if a limit on the
+    unpacked size is given), ``metadata`` or ``unrouted``.
     """
     member = F.col("member")
     reason = (
         F.when(F.col("entry_no").isNull(), F.col("fault"))
         .when(~paths.is_safe(member), UNSAFE)
+        .when(F.col("size_bytes") > F.lit(max_member_bytes), OVERSIZED)
         .when(paths.is_metadata(member), METADATA)
         .when(F.col("keyword").isNull(), UNROUTED)
     )
@@ -38,6 +43,11 @@ def usable(classified: DataFrame) -> DataFrame:
     return members_of(classified).where(F.col("reason").isNull())
 
 
+def extractable(classified: DataFrame) -> DataFrame:
+    """The members that may be written to storage, whether they are routed or not."""
+    return members_of(classified).where(F.col("reason").isNull() | F.col("reason").isin(HARMLESS))
+
+
 def explain_routes(files: DataFrame, registry: Registry) -> DataFrame:
     """Add the ``entry_name`` and ``keyword`` that claim each ``path``, and ``n_matches``, the
     number of entries that compete for it."""

@@ -14,6 +14,7 @@ from dropmill.functions.periods import is_valid_period
 from dropmill.functions.text import strip
 from dropmill.operators import routing
 from dropmill.operators.groups import keep_last
+from dropmill.operators.published import line_changes
 from dropmill.operators.records import printed_fields, published_line, published_values
 from dropmill.plans.extract import extract_members
 from dropmill.plans.intake import Intake, list_datasets, member_records
@@ -21,7 +22,7 @@ from dropmill.sinks.datasets import KEYS, header_lines, write_datasets
 from dropmill.sinks.files import publish_files
 from dropmill.sinks.reports import write_report
 from dropmill.sources import landing as landing_zone
-from dropmill.sources.published import publish_times
+from dropmill.sources.published import publish_times, scan_file_lines
 from dropmill.sources.registry import Entry, Registry
 from dropmill.workspace import collect_small, concurrently, local_table, store
 
@@ -68,14 +69,20 @@ def publish_as_files(members: DataFrame, registry: Registry, output: str) -> lis
 
 
 def _convert(
-    intake: Intake, members: DataFrame, extraction: str | None, output: str, single_file: bool
+    intake: Intake,
+    output: str,
+    single_file: bool,
+    extraction: str | None = None,
+    overwrite: bool = False,
 ) -> Conversion:
     def extract_and_report() -> str:
         set_aside = intake.set_aside
         if extraction is not None:
-            set_aside = set_aside.union(extract_members(intake.manifest, extraction).unwritable)
+            extracted = extract_members(intake.manifest, extraction, flat=overwrite)
+            set_aside = set_aside.union(extracted.unwritable)
         return write_report(set_aside, output)
 
+    members = keep_last(intake.members, KEYS, routing.MEMBER_ORDER) if overwrite else intake.members
     sink = publish_as_files if single_file else publish_as_datasets
     publish = partial(sink, members, intake.registry, output)
     return Conversion(*concurrently(members.sparkSession, [publish, extract_and_report]))
@@ -91,24 +98,34 @@ def convert_latest(
     on_collision: str = "union",
     single_file: bool = False,
     strict: bool = False,
+    max_member_bytes: int | None = None,
 ) -> Conversion:
     """Convert the archives of the latest monthly directory into one dataset per keyword.
 
     Members are also kept in the ``extraction`` zone, unless that is None. ``on_collision`` says
-    what becomes of several members with one keyword: ``union`` combines them, ``last`` keeps only
-    the last by archive and entry. ``single_file`` publishes ``<period>/<keyword>.csv`` in place
-    of a folder of parts. Unusable input is reported and passed over; with ``strict`` it stops
-    the run before anything is written.
+    what becomes of several members with one keyword or name. ``union`` combines them, and gives
+    each archive its own extraction folder. ``last`` keeps only the last by archive and entry, and
+    extracts to ``<period>/<member>``. ``single_file`` publishes ``<period>/<keyword>.csv`` in
+    place of a folder of parts.
+
+    Unusable input, such as a member that unpacks to more than ``max_member_bytes``, is reported
+    and passed over. With ``strict`` it stops the run before anything is written.
     """
     if on_collision not in COLLISION_RULES:
         raise ValueError(f"on_collision must be one of {COLLISION_RULES}")
-    intake = Intake.of_latest(spark, landing, Registry.load(registry_file))
+    intake = Intake.of_latest(spark, landing, Registry.load(registry_file), max_member_bytes)
     if strict:
         intake.require_clean()
-    members = intake.members
-    if on_collision == "last":
-        members = keep_last(members, KEYS, routing.MEMBER_ORDER)
-    return _convert(intake, members, extraction, output, single_file)
+    return _convert(intake, output, single_file, extraction, overwrite=on_collision == "last")
+
+
+def preview_latest(spark: SparkSession, landing: str, registry_file: str, output: str) -> DataFrame:
+    """A dry run: the lines, headers too, that converting the latest directory into single files
+    would add to the output zone or remove from it."""
+    intake = Intake.of_latest(spark, landing, Registry.load(registry_file))
+    datasets = list_datasets(intake.members)
+    before = scan_file_lines(spark, output, [(dataset.period, dataset.keyword) for dataset in datasets])
+    return line_changes(before, file_lines(intake.members, intake.registry, datasets))
 
 
 def convert_all(
@@ -116,7 +133,7 @@ def convert_all(
 ) -> Conversion:
     """Convert every month in one run. Directories of the same period are combined."""
     intake = Intake.of_all(spark, landing, Registry.load(registry_file))
-    return _convert(intake, intake.members, None, output, single_file)
+    return _convert(intake, output, single_file)
 
 
 def convert_latest_distinct(
@@ -208,7 +225,7 @@ def republish_stale(
     archives = archives.join(F.broadcast(times), "period", "left").withColumn("is_new", is_new)
     stale = collect_small(archives.where("is_new").select("period").distinct(), "periods")
     intake = Intake.of(archives.where(F.col("period").isin([row.period for row in stale])), registry)
-    _convert(intake, intake.members, None, output, single_file=True)
+    _convert(intake, output, single_file=True)
     counts = F.count("*").alias("n_members"), F.count_if("is_new").alias("n_new_members")
     return intake.members.groupBy(*KEYS).agg(*counts)
 

@@ -13,7 +13,6 @@ from dropmill.operators.groups import keep_last
 from dropmill.plans.intake import Intake
 from dropmill.sinks.contents import write_members
 from dropmill.sinks.reports import report_rows, write_report
-from dropmill.sources.archives import members_of
 from dropmill.sources.registry import Registry
 from dropmill.workspace import checkpoint
 
@@ -38,9 +37,8 @@ def extract_members(manifest: DataFrame, zone: str, flat: bool = False) -> Extra
     """
     folder = ["period"] if flat else ["period", "archive_path"]
     path = F.concat_ws("/", *folder, paths.normalized(F.col("member")))
-    safe = members_of(manifest).where(paths.is_safe(F.col("member")))
     columns = *routing.MEMBER_ORDER, "period", "member", "location", "size_bytes"
-    candidates = safe.select(path.alias("path"), *columns)
+    candidates = routing.extractable(manifest).select(path.alias("path"), *columns)
     chosen = keep_last(candidates, ["path"], routing.MEMBER_ORDER, F.count("*").alias("n_sources"))
     results = write_members(checkpoint(chosen), zone)
     unwritable = report_rows(results, F.when(~F.col("written"), UNWRITABLE), "archive_path")
@@ -49,7 +47,7 @@ def extract_members(manifest: DataFrame, zone: str, flat: bool = False) -> Extra
 
 def _extract(intake: Intake, zone: str, flat: bool) -> DataFrame:
     extraction = extract_members(intake.manifest, zone, flat)
-    passed_over = intake.set_aside.where(~F.col("reason").isin(routing.UNROUTED, routing.METADATA))
+    passed_over = intake.set_aside.where(~F.col("reason").isin(routing.HARMLESS))
     write_report(passed_over.union(extraction.unwritable), zone)
     return extraction.files
 

@@ -13,14 +13,9 @@ from dropmill.errors import UnbalancedCounts
 from dropmill.functions import paths, text
 from dropmill.operators import repairs, routing
 from dropmill.operators.groups import keep_last
-from dropmill.operators.records import (
-    keep_if,
-    problem_of,
-    published_line,
-    published_values,
-    read_records,
-)
-from dropmill.sinks.datasets import KEYS, header_lines, publish_rows
+from dropmill.operators.records import problem_of, published_line, read_records
+from dropmill.plans.mixed import publish_stored, staged_by_keyword, store_by_keyword
+from dropmill.sinks.datasets import KEYS, header_lines
 from dropmill.sinks.files import publish_files
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources.blocks import read_blocks
@@ -70,11 +65,6 @@ def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFram
     return local_table(spark, deciding, last.schema.toDDL())
 
 
-def publish_records(records: DataFrame, registry: Registry, output: str) -> None:
-    """Publish records with ``period``, ``keyword`` and ``fields`` as datasets."""
-    publish_rows(records.withColumn("values", published_values(registry)), output, registry)
-
-
 def _input_counts(files: DataFrame) -> DataFrame:
     lines = files.select(*KEYS, text.all_lines(text.file_text(F.col("content"))).alias("lines"))
     n_lines, n_blank = F.array_size("lines"), F.array_size(F.filter("lines", text.is_blank))
@@ -100,14 +90,15 @@ def convert_and_reconcile(
     Returns the counts per period and keyword, and raises if any of them don't balance.
     """
     spark = files.sparkSession
-    counted = _input_counts(files)
+    counted, is_good = _input_counts(files), F.col("problem").isNull()
     expected = collect_small(counted, "datasets")
     records = read_records(files.select("file_id", "path", *KEYS, "content"))
     records = records.withColumn("problem", problem_of(registry))
-    good = keep_if(records, F.col("problem").isNull()).withColumn("values", published_values(registry))
-    bad = keep_if(records, F.col("problem").isNotNull()).drop("fields")
-    publish = partial(publish_rows, good, output, registry, expected=expected)
-    _, rejected = concurrently(spark, [publish, partial(store, bad, quarantine)])
+    needed = {"fields": F.when(is_good, F.col("fields")), "raw_line": F.when(~is_good, F.col("raw_line"))}
+    with staged_by_keyword(records.withColumns(needed)) as stored:
+        publish = partial(publish_stored, stored.where(is_good), registry, output, expected=expected)
+        reject = partial(store, stored.where(~is_good).drop("fields"), quarantine)
+        _, rejected = concurrently(spark, [publish, reject])
 
     published = read_dataset_lines(spark, output).groupBy(*KEYS).agg(F.count("*").alias("n_published"))
     quarantined = rejected.groupBy(*KEYS).agg(F.count("*").alias("n_quarantined"))
@@ -126,6 +117,6 @@ def repair_and_publish(files: DataFrame, registry: Registry, output: str, ledger
     and returned. Its ``unrepaired`` partition is the quarantine: those records aren't published.
     """
     repaired = repairs.repair_records(files.select("file_id", *KEYS, "content"), registry)
-    records = store(repaired, ledger, ["outcome"])
-    publish_records(records.where(F.col("outcome") != repairs.UNREPAIRED), registry, output)
+    records = store_by_keyword(repaired, ledger, ["outcome"])
+    publish_stored(records.where(F.col("outcome") != repairs.UNREPAIRED), registry, output)
     return records

@@ -33,19 +33,26 @@ class Intake:
 
     @classmethod
     def of(
-        cls, archives: DataFrame, registry: Registry, directories: DataFrame | None = None
+        cls,
+        archives: DataFrame,
+        registry: Registry,
+        directories: DataFrame | None = None,
+        max_member_bytes: int | None = None,
     ) -> Intake:
-        manifest = routing.classify(inspect_archives(archives), registry)
+        manifest = routing.classify(inspect_archives(archives), registry, max_member_bytes)
         return cls(registry, checkpoint(manifest), directories)
 
     @classmethod
-    def of_latest(cls, spark: SparkSession, root: str, registry: Registry) -> Intake:
+    def of_latest(
+        cls, spark: SparkSession, root: str, registry: Registry, max_member_bytes: int | None = None
+    ) -> Intake:
         """The latest directory of a landing zone."""
         directories = landing.list_directories(spark, root)
         latest = landing.latest_directory(directories)
         if latest is None:
             raise NoDatedDirectory(f"no directory in {root} has a valid YYYY-MM in its name")
-        return cls.of(landing.list_archives(spark, root, [latest.dir_name]), registry, directories)
+        archives = landing.list_archives(spark, root, [latest.dir_name])
+        return cls.of(archives, registry, directories, max_member_bytes)
 
     @classmethod
     def of_all(cls, spark: SparkSession, root: str, registry: Registry) -> Intake:

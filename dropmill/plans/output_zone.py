@@ -61,9 +61,9 @@ def merge_parts(
     blocks = read_blocks(parts, ["period", "keyword", "path"])
     split = F.posexplode(text.all_lines(F.col("text"))).alias("index", "line")
     lines = blocks.withColumn("text", text.decode(F.col("content"))).select("*", split)
-    is_header = (F.col("block_no") == 0) & (F.col("index") == 0)
+    is_header = (F.col("block_start") == 0) & (F.col("index") == 0)
     lines = lines.where(~is_header | path.isin([first for *_, first in firsts]))
-    publish_files(lines, ["path", "block_no", "index"], output, expected=directories)
+    publish_files(lines, ["path", "block_start", "index"], output, expected=directories)
 
 
 def resume_publishing(spark: SparkSession, staging: str, output: str) -> dict[tuple[str, str], str]:

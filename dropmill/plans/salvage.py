@@ -61,7 +61,7 @@ def _unpack(stream: BinaryIO, entry: _LocalEntry) -> Iterator[bytes]:
         raise zlib.error("unknown method")
     inflater = zlib.decompressobj(-zlib.MAX_WBITS)
     stream.seek(entry.start)
-    while packed := stream.read(min(storage.CHUNK_BYTES, entry.end - stream.tell())):
+    for packed in storage.chunks(stream, entry.end - entry.start):
         if entry.method == zipfile.ZIP_STORED:
             yield packed
             continue

@@ -13,7 +13,7 @@ from dropmill.plans.intake import Intake, list_datasets
 from dropmill.sinks.datasets import values_of
 from dropmill.sinks.files import commit_files, stage_files
 from dropmill.sources.landing import select_archives
-from dropmill.sources.published import read_dataset_lines, read_file_lines
+from dropmill.sources.published import read_dataset_lines, read_file_lines, scan_file_lines
 from dropmill.sources.registry import Registry
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import concurrently, local_table
@@ -63,6 +63,14 @@ def convert_latest_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return distinct.select(*FILE, line.alias("line"), "n_copies", "first_archive_path")
 
 
+def publish_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: the lines that converting the latest directory would add to or remove from the
+    published files."""
+    snapshot = Snapshot(spark, folder)
+    restores = [snapshot.restore_landing, snapshot.restore_registry, snapshot.restore_output]
+    return convert.preview_latest(spark, *concurrently(spark, restores))
+
+
 def convert_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every month; gives each dataset's members, and its size and sum as read back."""
     snapshot = Snapshot(spark, folder)
@@ -98,7 +106,7 @@ def convert_restart(spark: SparkSession, folder: str) -> DataFrame:
         restarted = convert.convert_latest(spark, landing, registry, None, output, single_file=True)
     written = [(dataset.period, dataset.keyword, True) for dataset in restarted.datasets]
     replaced = local_table(spark, written, "period string, keyword string, replaced boolean")
-    files = fingerprints(read_file_lines(spark, output)).join(replaced, FILE, "left")
+    files = fingerprints(scan_file_lines(spark, output)).join(replaced, FILE, "left")
     return files.fillna(False).select(*FILE, "replaced", "n_lines", "line_sum")
 
 
@@ -109,7 +117,7 @@ def convert_stale_months(spark: SparkSession, folder: str) -> DataFrame:
     archives = select_archives(files, snapshot.table("landing_dirs"))
     before = snapshot.table("published_lines")
     replaced = convert.republish_stale(archives, before, snapshot.registry, output)
-    new = read_file_lines(spark, output).groupBy(FILE).agg((F.count("*") - 1).alias("n_records"))
+    new = scan_file_lines(spark, output).groupBy(FILE).agg((F.count("*") - 1).alias("n_records"))
     old = before.groupBy(FILE).agg(F.count("*").alias("old_lines"))
     return replaced.join(new, FILE).join(old, FILE, "left").fillna(0)
 

@@ -9,7 +9,7 @@ from dropmill.functions import paths
 from dropmill.operators import encodings, headers, observations, profiles, recognition, records
 from dropmill.operators.published import FILE
 from dropmill.operators.repairs import UNREPAIRED
-from dropmill.plans import extracted
+from dropmill.plans import extracted, mixed
 from dropmill.sinks.contents import write_contents
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources.blocks import read_blocks
@@ -140,7 +140,7 @@ def convert_other_delimiters(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the files that use semicolons or tabs, each with its true delimiter."""
     snapshot = Snapshot(spark, folder)
     found = headers.read_other_delimiters(snapshot.routed())
-    extracted.publish_records(found, snapshot.registry, snapshot.location("output"))
+    mixed.publish_records(found, snapshot.registry, snapshot.location("output"))
     line = records.published_line(snapshot.registry).alias("line")
     return found.select("file_id", "record_no", "keyword", "delimiter", line)
 

@@ -11,7 +11,7 @@ from dropmill.operators import encodings, observations, published
 from dropmill.operators.published import FILE
 from dropmill.plans import output_zone
 from dropmill.sinks.datasets import write_delimited
-from dropmill.sources.published import read_file_lines, read_folder_lines
+from dropmill.sources.published import read_file_lines, read_folder_lines, scan_file_lines
 from dropmill.sources.registry import string_fields
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import concurrently, local_table
@@ -63,7 +63,7 @@ def resume_staged_publish(spark: SparkSession, folder: str) -> DataFrame:
         actions = output_zone.resume_publishing(spark, staging, output)
     rows = [(*directory, action) for directory, action in actions.items()]
     staged = local_table(spark, rows, "period string, keyword string, action string")
-    files = staged.join(published.fingerprints(read_file_lines(spark, output)), FILE, "full")
+    files = staged.join(published.fingerprints(scan_file_lines(spark, output)), FILE, "full")
     return files.fillna({"action": "untouched", "n_lines": 0, "line_sum": 0})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
-from dropmill.tasks import flat_map, spread_by_size
+from dropmill.tasks import byte_ranges, flat_map
 
 # A larger archive is tested by several tasks, each taking the entries that start in its range.
 SLICE_BYTES = 64 << 20
@@ -83,11 +83,8 @@ def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
         whole = ["content", F.lit(0), F.lit(None).cast("bigint")]
         return flat_map(archives, inspect, whole, _INSPECTED, keep)
 
-    size, start = F.col("size_bytes"), F.col("start")
-    starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(size - 1, F.lit(0)), F.lit(SLICE_BYTES))
-    slices = archives.withColumn("start", F.explode(starts))
-    slices = spread_by_size(slices, F.least(size - start, F.lit(SLICE_BYTES)), ["location", start])
-    end = F.when(start + SLICE_BYTES < size, start + SLICE_BYTES)
+    start, end = F.col("start"), F.when(F.col("end") < F.col("size_bytes"), F.col("end"))
+    slices = byte_ranges(archives, SLICE_BYTES)
     rows = flat_map(slices, inspect, ["location", start, end], _INSPECTED, [*keep, "start"])
     rows = rows.withColumn("fault", F.max("fault").over(Window.partitionBy("location")))
     wanted = F.when(F.col("entry_no").isNull(), start == 0).otherwise(F.col("fault").isNull())

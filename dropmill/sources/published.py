@@ -15,47 +15,14 @@ from dropmill.sinks.datasets import KEYS, folder_column
 from dropmill.sinks.files import FILE_SUFFIX, file_location
 from dropmill.workspace import local_table, materialize
 
+# Published files, each by its period and keyword.
+Files = Sequence[tuple[str, str]]
+
 # The CSV source skips each file's header in a single pass. With a separator and a quote that no
 # line can hold, it gives every other line as it stands, except for blank ones.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\r", "escape": "\r"}
 
 
-def _number_lines(scan: DataFrame) -> DataFrame:
-    """``period``, ``keyword``, ``line_no`` from 0 and ``line`` for a scan of published files.
-
-    A window over a file would pull all of it through one task. Instead each split numbers its
-    own lines, and only the line counts of the splits are accumulated. The scan is stored first:
-    where Spark splits a file depends on the size of the cluster, which can change at any time.
-    """
-    lines = materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-
-    def segment(from_end: int) -> Column:
-        in_uri = F.split_part("file", F.lit("/"), F.lit(from_end))
-        return paths.percent_decoded(paths.percent_decoded(in_uri))
-
-    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
-        .select(
-            "file",
-            "split",
-            segment(-2).alias("period"),
-            F.regexp_replace(segment(-1), rf"\{FILE_SUFFIX}\z", "").alias("keyword"),
-            (n_before - F.col("first_id")).alias("shift"),
-        )
-    )
-    numbered = lines.join(materialize(splits), ["file", "split"])
-    return numbered.select(*KEYS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
-
-
 def _published_files(root: str) -> list[tuple[str, int]]:
     """Period and modification time, in microseconds, of each published file."""
     return [
@@ -71,16 +38,51 @@ def publish_times(spark: SparkSession, root: str) -> DataFrame:
     return local_table(spark, _published_files(root), "period string, published_at timestamp_ntz")
 
 
-def read_file_lines(
-    spark: SparkSession, root: str, only: Sequence[tuple[str, str]] | None = None
-) -> DataFrame:
-    """``period``, ``keyword``, ``line_no`` and ``line`` of every ``<period>/<keyword>.csv``, or
-    ``only`` of the files with these periods and keywords."""
-    if not (_published_files(root) if only is None else only):
-        return local_table(spark, [], "period string, keyword string, line_no bigint, line string")
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{FILE_SUFFIX}"}
-    locations = [root] if only is None else [file_location(root, *file) for file in only]
-    return _number_lines(spark.read.options(**options).text([*map(storage.literal_glob, locations)]))
+def _scan_files(spark: SparkSession, root: str, only: Files | None) -> DataFrame:
+    """Each ``line`` with its ``file``, as a URI, and the offset of the ``split`` it was read in."""
+    if only is None:
+        locations = [root] if _published_files(root) else []
+    else:
+        locations = [file_location(root, *file) for file in only]
+        locations = [location for location in locations if storage.info(location).is_file]
+    if not locations:
+        return local_table(spark, [], "file string, split bigint, line string")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{FILE_SUFFIX}")
+    scan = reader.text([storage.literal_glob(location) for location in locations])
+    return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file", "split", "line")
+
+
+def _period_and_keyword() -> list[Column]:
+    """Names are escaped twice in ``file``: once to fit a file system, and once as part of a URI."""
+    folder, name = (
+        paths.percent_decoded(paths.percent_decoded(F.split_part("file", F.lit("/"), F.lit(from_end))))
+        for from_end in (-2, -1)
+    )
+    return [folder.alias("period"), F.regexp_replace(name, rf"\{FILE_SUFFIX}\z", "").alias("keyword")]
+
+
+def scan_file_lines(spark: SparkSession, root: str, only: Files | None = None) -> DataFrame:
+    """``period``, ``keyword`` and ``line`` of every ``<period>/<keyword>.csv``, or ``only`` of
+    those files with the listed periods and keywords that exist."""
+    return _scan_files(spark, root, only).select(*_period_and_keyword(), "line")
+
+
+def read_file_lines(spark: SparkSession, root: str, only: Files | None = None) -> DataFrame:
+    """:func:`scan_file_lines` with each line's ``line_no``, from 0 within its file.
+
+    A window over a file would pull all of it through one task. Instead each split numbers its
+    own lines, and only the line counts of the splits are accumulated. The scan is stored first:
+    where Spark splits a file depends on the size of the cluster, which can change at any time.
+    """
+    lines = materialize(_scan_files(spark, root, only).withColumn("row_id", F.monotonically_increasing_id()))
+    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
+        .select("file", "split", *_period_and_keyword(), (n_before - F.col("first_id")).alias("shift"))
+    )
+    numbered = lines.join(materialize(splits), ["file", "split"])
+    return numbered.select(*KEYS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_folder_lines(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -111,9 +112,10 @@ def open_input(source: str | bytes) -> BinaryIO:
     return open(path, "rb") if is_mounted(source) else store.open_input_file(path)
 
 
-def chunks(stream: BinaryIO) -> Iterator[bytes]:
-    """The rest of a stream in pieces of bounded size."""
-    while chunk := stream.read(CHUNK_BYTES):
+def chunks(stream: BinaryIO, n_bytes: int = sys.maxsize) -> Iterator[bytes]:
+    """The next ``n_bytes`` of a stream, by default all the rest, in pieces of bounded size."""
+    while chunk := stream.read(min(CHUNK_BYTES, n_bytes)):
+        n_bytes -= len(chunk)
         yield chunk
 
 

@@ -19,7 +19,7 @@ from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Entry, Field, Registry
 from dropmill.streaming.batches import append_batch, on_each_batch, read_batches
 from dropmill.streaming.notices import announce_archives, follow_notices
-from dropmill.workspace import concurrently
+from dropmill.workspace import concurrently, materialize
 
 SOURCE_FIELD = Field("source_archive")
 BATCH_KEYS = (*KEYS, "batch")
@@ -89,7 +89,7 @@ def pass_new_content(archives: DataFrame, output: str, ledger: str, checkpoint:
     """Append each archive to ``output`` unless its bytes have been seen for its period.
 
     Each batch adds one tally per upload to ``ledger``, which is also the record of what has been
-    seen. Only tallies are shuffled, never the bytes of resent copies.
+    seen. Copies are combined into tallies before the shuffle, so a much-resent archive is no hot key.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +104,8 @@ def pass_new_content(archives: DataFrame, output: str, ledger: str, checkpoint:
         history = read_batches(spark, ledger, _TALLY_SCHEMA)
         seen = history.where(F.col("batch") < batch_id)
         fresh = history.where(F.col("batch") == batch_id).join(seen, UPLOAD, "left_anti")
-        append_batch(batch.join(fresh.select("archive_path", "sha256"), "archive_path"), output, batch_id)
+        chosen = materialize(fresh.select("archive_path", "sha256"))
+        append_batch(batch.join(chosen, "archive_path"), output, batch_id)
 
     return on_each_batch(archives, checkpoint, process)
 

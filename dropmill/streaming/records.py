@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
-from dropmill.operators.records import bind, keep_if, problem_of, published_values, read_records
+from dropmill.operators.records import bind, keep_if, problem_of, read_records
 from dropmill.plans import population
-from dropmill.sinks.datasets import folder_column, publish_rows
+from dropmill.plans.mixed import publish_records
+from dropmill.sinks.datasets import folder_column
 from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Entry, Field, Registry
 from dropmill.streaming.batches import append_batch, batch_folder, on_each_batch
@@ -75,8 +76,7 @@ def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: s
         for keyword, period in collect_small(routed.groupBy("keyword").agg(F.max("period")), "keywords"):
             live[keyword] = max(period, live.get(keyword, period))
         records = read_records(routed.where(_is_live(live, "keyword", "period")))
-        added = {"values": published_values(registry), "batch": F.lit(str(batch_id))}
-        publish_rows(records.withColumns(added), root, registry, _LIVE_KEYS)
+        publish_records(records.withColumn("batch", F.lit(str(batch_id))), registry, root, _LIVE_KEYS)
         storage.write_bytes(storage.join(root, _LIVE_FILE), json.dumps(live).encode())
 
     return on_each_batch(files, checkpoint, process)

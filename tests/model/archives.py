@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 from tests.model import formats
@@ -47,6 +48,13 @@ def convert_latest_distinct(z: Zones):
     return [(*key, len(same), min(same)[3]) for key, same in group(copies, lambda c: c[:3]).items()]
 
 
+def publish_preview(z: Zones):
+    for key, lines in _files(z.usable_latest).items():
+        before, after = Counter(z.output_zone().get(key, [])), Counter(lines)
+        changed = (line for line in before | after if before[line] != after[line])
+        yield from ((*key, line, before[line], after[line]) for line in changed)
+
+
 def convert_backfill(z: Zones):
     return [
         (*key, len(same), len(_lines(same)), formats.line_sum(_lines(same)))

@@ -321,8 +321,8 @@ def residents_per_dwelling(z: Zones):
     for row in sorted(rows, key=lambda r: (r.period, r.received_at, r.load_id, r.line_no)):
         if row.series == "Residents at mid-year" and row.number is not None:
             if re.fullmatch("[0-9]{4}", row.year or ""):
-                residents[row.number, int(row.year)] = (row.value or "").replace(",", "").strip(SPACE)
+                residents[row.number, int(row.year)] = formats.figure(row.value)
     for key, value in residents.items():
-        if re.fullmatch(r"-?[0-9]{1,15}(\.[0-9]{1,6})?", value):
+        if value is not None:
             count = dwellings.get(key)
-            yield *key, float(value), count, count and float(value) / count
+            yield *key, value, count, count and value / count

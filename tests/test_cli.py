@@ -25,6 +25,15 @@ def test_convert(run, tmp_path, caplog):
     assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": b"area|count\nb|2\n"}
 
 
+def test_preview_publishes_nothing(run, tmp_path, capsys):
+    published = {"2024-08/Homes.csv": b"area|count\na|1\ngone|0\n"}
+    write_tree(tmp_path / "out", published)
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", "h\na,1\na,1\nb,2"))})
+    assert run("preview --landing @in --registry @schemas.json --output @out") == 0
+    assert "|2024-08|Homes|2|1|" in capsys.readouterr().out.replace(" ", "")
+    assert read_tree(tmp_path / "out") == published
+
+
 def test_extract_then_convert_the_files(run, tmp_path):
     write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("sub/_Homes [1]", "h\na,01"))})
     assert run("extract --landing @in --extraction @files") == 0

@@ -158,6 +158,14 @@ def test_a_strict_run_stops_before_it_writes(spark, site, path, content, named):
     assert not os.path.exists(site.output) and not os.path.exists(site.extraction)
 
 
+def test_a_member_over_the_size_limit_is_neither_extracted_nor_converted(spark, site):
+    site.upload({"2024-08/a.zip": housing("fine,1"), "2024-08/b.zip": housing("x" * 5000)})
+    conversion = site.convert(spark, on_collision="last", single_file=True, max_member_bytes=1000)
+    assert read_tree(site.extraction) == {"2024-08/Housing.csv": b"Area,Homes\nfine,1"}
+    assert read_tree(site.output) == {"2024-08/Housing.csv": HOUSING_HEADER + b"fine|1\n"}
+    assert rows_of(read_report(spark, conversion.report)) == [("oversized", "2024-08/b.zip", 0, "Housing.csv")]
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_an_empty_latest_directory_publishes_nothing(spark, site, single_file):
     site.upload({"2024-07/a.zip": housing("july,1")})

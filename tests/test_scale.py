@@ -18,11 +18,13 @@ from dropmill.plans import convert
 from dropmill.plans.intake import Intake, member_records
 from dropmill.sinks import files
 from dropmill.sources import archives, blocks
+from dropmill.sources.folders import list_files
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.published import read_file_lines
 from dropmill.sources.registry import Registry
 from dropmill.workspace import local_table
 from tests.helpers import QUERIES, make_zip, plan_of, read_tree, registry_document, rows_of, write_tree
+from tests.model import formats
 
 DOCUMENT = registry_document(Homes="Area, Count:IntegerType")
 
@@ -30,7 +32,7 @@ DOCUMENT = registry_document(Homes="Area, Count:IntegerType")
 def homes(first: int, last: int) -> str:
     """A table with every kind of line end, and blank lines in between."""
     ends = "\r\n", "\n", "\r", "\n \n"
-    return "﻿Area,Count\n" + "".join(f"é{n},{n}{ends[n % 4]}" for n in range(first, last))
+    return "\ufeffArea,Count\n" + "".join(f"é{n},{n}{ends[n % 4]}" for n in range(first, last))
 
 
 @pytest.fixture
@@ -81,6 +83,14 @@ def test_the_records_of_one_large_member_are_parsed_by_many_tasks(spark, tmp_pat
     assert len(shares) > 1
 
 
+def test_a_large_plain_file_is_read_in_ranges(spark, tmp_path, low_thresholds):
+    content = (homes(0, 6000) + "\ufeff\n" + "long" * 10_000 + "\r\n" + homes(0, 6000)).encode()
+    found = blocks.read_blocks(list_files(spark, write_tree(tmp_path, {"Homes": content})), ["path"])
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    numbered = records.raw_records(found).select("record_no", "raw_line").collect()
+    assert sorted(map(tuple, numbered)) == list(enumerate(formats.records(content), 1))
+
+
 def test_a_large_archive_is_tested_in_slices_and_judged_as_a_whole(spark, tmp_path, low_thresholds):
     whole = make_zip(*((f"Homes {n}", homes(n, n + 200)) for n in range(20)), method=zipfile.ZIP_STORED)
     damaged = whole.replace(b"218,218", b"218,219")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from itertools import accumulate
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import periods, text, values
 from dropmill.operators.records import bind, lowercase_columns, read_records
-from dropmill.sources.blocks import LineCounter, cut_at_line_ends
+from dropmill.sources.blocks import LineCounter, cut_at_line_ends, next_line_start
 from dropmill.sources.published import read_folder_lines
 from dropmill.sources.registry import Field
 from dropmill.workspace import local_table
@@ -113,6 +116,14 @@ def test_blocks_hold_whole_lines_however_the_bytes_arrive(chunks):
     assert counter.count == len(formats.filled(content))
 
 
+@many_examples
+@given(content=st.lists(st.sampled_from(b"ab\r\n")).map(bytes))
+def test_a_range_is_moved_to_the_next_start_of_a_line(content):
+    starts = list(accumulate(map(len, content.splitlines(keepends=True)), initial=0))
+    for offset in range(len(content) + 1):
+        assert next_line_start(io.BytesIO(content), offset) == min(s for s in starts if s >= offset)
+
+
 def test_periods_in_names(spark):
     expected = {
         "2024-07": ("2024-07", "2024-07-01"),
