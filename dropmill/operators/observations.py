@@ -2,7 +2,7 @@
 
 An *observation* is a ``number`` (the area), ``year`` and ``series`` without nulls. The rows of
 all deliveries are reduced by aggregates before any window runs, so a window never sees more than
-one row per month or per four-digit year, however often an area is repeated.
+one row per observation and month, however often an area is repeated.
 """
 
 from __future__ import annotations
@@ -50,15 +50,19 @@ def row_status() -> Column:
     )
 
 
+def _newest_per_period(rows: DataFrame) -> DataFrame:
+    keyed = rows.where(has_key()).select(*OBSERVATION, *NEWNESS, "value")
+    return keep_last(keyed, [*OBSERVATION, "period"], NEWNESS[1:]).drop(*NEWNESS[1:])
+
+
 def value_history(rows: DataFrame) -> DataFrame:
     """Each version of each observation's value, with the periods it was valid from and to."""
-    keyed = rows.where(has_key()).select(*OBSERVATION, *NEWNESS, "value")
-    monthly = keep_last(keyed, [*OBSERVATION, "period"], NEWNESS[1:])
     in_time = Window.partitionBy(*OBSERVATION).orderBy("period")
     previous = F.lag(F.struct("value")).over(in_time)
     is_new = previous.isNull() | ~previous["value"].eqNullSafe(F.col("value"))
     return (
-        monthly.withColumn("is_new", is_new)
+        _newest_per_period(rows)
+        .withColumn("is_new", is_new)
         .where("is_new")
         .select(
             *OBSERVATION,
@@ -74,16 +78,17 @@ def conflicts(rows: DataFrame) -> DataFrame:
     """The observations for which one period's deliveries give different figures.
 
     Most observations have one spelling of one value per period. A cheap aggregate over hashes
-    rules those out, and only the rest have their values parsed and counted.
+    rules those out, and only the rest have their values parsed and counted, exactly. Nothing
+    after the join relies on its partitioning, so adaptive execution may split a hot observation.
     """
-    rows, group = rows.where(has_key()), ["period", *OBSERVATION]
-    spelling, amount = F.when(F.col("value").isNotNull(), F.xxhash64("value")), F.col("amount")
-    varying = rows.groupBy(group).agg((F.min(spelling) < F.max(spelling)).alias("varies"))
+    group, amount, spelling = ["period", *OBSERVATION], F.col("amount"), F.xxhash64("value")
+    rows = rows.where(has_key() & F.col("value").isNotNull()).withColumn("group_hash", F.xxhash64(*group))
+    spellings = rows.groupBy("group_hash").agg((F.min(spelling) < F.max(spelling)).alias("varies"))
     return (
-        rows.join(materialize(varying.where("varies").drop("varies")), group, "left_semi")
+        rows.join(materialize(spellings.where("varies").select("group_hash")), "group_hash", "left_semi")
         .withColumn("amount", values.figure(F.col("value"), values.FIGURE_DECIMAL))
-        .groupBy(*group, amount, "load_id")
-        .agg(F.max(F.struct(*NEWNESS[1:])).alias("newness"))
+        .groupBy(*group, amount, "received_at", "load_id")
+        .agg(F.max("line_no").alias("line_no"))
         .where(amount.isNotNull())
         .groupBy(group)
         .agg(
@@ -91,7 +96,7 @@ def conflicts(rows: DataFrame) -> DataFrame:
             F.count_distinct("load_id").alias("n_loads"),
             F.min(amount).cast("double").alias("min_value"),
             F.max(amount).cast("double").alias("max_value"),
-            F.max_by(amount, "newness").cast("double").alias("newest_value"),
+            F.max_by(amount, F.struct(*NEWNESS[1:])).cast("double").alias("newest_value"),
         )
         .where(F.col("n_values") > 1)
     )
@@ -99,28 +104,25 @@ def conflicts(rows: DataFrame) -> DataFrame:
 
 def latest_changes(rows: DataFrame) -> DataFrame:
     """What was ``added``, ``removed`` or ``revised`` between each area's last two periods."""
-    rows = rows.where(has_key())
-    periods = F.sort_array(F.collect_set("period"), asc=False)
-    last_two = (
-        rows.groupBy("number")
-        .agg(F.get(periods, 1).alias("old_period"), F.get(periods, 0).alias("new_period"))
-        .where(F.col("old_period").isNotNull())
-    )
-
-    def newest_in(period: str) -> Column:
-        return F.max(F.when(F.col("period") == F.col(period), F.struct(*NEWNESS[1:], "value")))
-
+    area, period = Window.partitionBy("number"), F.col("period")
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
         .when(~old["value"].eqNullSafe(new["value"]), "revised")
     )
+
+    def row_in(name: str) -> Column:
+        return F.max(F.when(period == F.col(name), F.struct("value")))
+
     return (
-        rows.join(materialize(last_two), "number")
-        .where(F.col("period") >= F.col("old_period"))
+        _newest_per_period(rows)
+        .withColumn("age", F.dense_rank().over(area.orderBy(period.desc())))
+        .where(F.col("age") <= 2)
+        .withColumns({"old_period": F.min(period).over(area), "new_period": F.max(period).over(area)})
+        .where(F.col("old_period") < F.col("new_period"))
         .groupBy(*OBSERVATION, "old_period", "new_period")
-        .agg(newest_in("old_period").alias("old"), newest_in("new_period").alias("new"))
+        .agg(row_in("old_period").alias("old"), row_in("new_period").alias("new"))
         .withColumns({"change": change, "old_value": old["value"], "new_value": new["value"]})
         .where(F.col("change").isNotNull())
         .drop("old", "new")

@@ -49,7 +49,8 @@ def _scan_files(spark: SparkSession, root: str, only: Files | None) -> DataFrame
         return local_table(spark, [], "file string, split bigint, line string")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{FILE_SUFFIX}")
     scan = reader.text([storage.literal_glob(location) for location in locations])
-    return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file", "split", "line")
+    placed = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return placed.toDF("file", "split", "line")
 
 
 def _period_and_keyword() -> list[Column]:

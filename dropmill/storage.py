@@ -132,7 +132,7 @@ def open_at(location: str, offset: int) -> BinaryIO:
 
 
 def move(source: str, target: str) -> None:
-    """Put a finished file or folder at ``target``, replacing a file there in one step."""
+    """Put a finished file at ``target``, replacing a file there in one step."""
     make_folder(target.rpartition("/")[0])
     store, path = resolve(source)
     if is_mounted(source):

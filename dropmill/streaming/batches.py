@@ -54,6 +54,7 @@ def replay(
     storage.make_folder(inbox)
     reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
     for name in storage.subfolders(waiting):
-        storage.move(storage.join(waiting, name), storage.join(inbox, name))
+        for file, _ in storage.list_folder(storage.join(waiting, name)):
+            storage.move(storage.join(waiting, name, file), storage.join(inbox, name, file))
         stream = reader.parquet(storage.literal_glob(inbox))
         job(stream).trigger(availableNow=True).start().awaitTermination()

@@ -240,7 +240,8 @@ def _population_rows() -> list[tuple]:
 
 
 def _documents() -> list[tuple]:
-    texts = [None, "", " ", '""', "%N", "%0A", "\\N", "a\r\nb\rc\nd", '\\"|\\', "\x00\x1a\ufeff\uffff\u2028😀", "#x"]
+    texts = [None, "", " ", '""', "%N", "%0A", "\\N", "a\r\nb\rc\nd", '\\"|\\']
+    texts += ["\x00\x1a\ufeff\uffff\u2028😀", "#x"]
     rows = [(i, text, texts[-i], text, i or None) for i, text in enumerate(texts)]
     return [*rows, (99, "long " * 300_000, None, None, None)]
 

@@ -163,7 +163,8 @@ def test_a_member_over_the_size_limit_is_neither_extracted_nor_converted(spark,
     conversion = site.convert(spark, on_collision="last", single_file=True, max_member_bytes=1000)
     assert read_tree(site.extraction) == {"2024-08/Housing.csv": b"Area,Homes\nfine,1"}
     assert read_tree(site.output) == {"2024-08/Housing.csv": HOUSING_HEADER + b"fine|1\n"}
-    assert rows_of(read_report(spark, conversion.report)) == [("oversized", "2024-08/b.zip", 0, "Housing.csv")]
+    report = read_report(spark, conversion.report)
+    assert rows_of(report) == [("oversized", "2024-08/b.zip", 0, "Housing.csv")]
 
 
 @pytest.mark.parametrize("single_file", [False, True])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -29,6 +30,11 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_agrees_with_sql(spark, snapshot, name):
     columns, expected = run_sql(STATEMENTS[name], snapshot)

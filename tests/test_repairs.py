@@ -59,7 +59,8 @@ def test_records_written_with_standard_quoting_come_back_whole(spark):
 def test_no_line_is_lost_and_plain_records_stay_as_they_are(spark, snapshot):
     files = {file.file_id: file for file in zones.load(snapshot).routed()}
     found = QUERIES["repair_broken_records"](spark, snapshot).collect()
-    lines = Counter((row.file_id, line) for row in found for line in formats.filled(b" \n" + row.raw_text.encode()))
+    pieces = ((row.file_id, line) for row in found for line in row.raw_text.split("\n"))
+    lines = Counter((no, line) for no, line in pieces if line.strip(formats.SPACE))
     assert lines == Counter((no, line) for no, file in files.items() for line in file.records)
     for row in found:
         file = files[row.file_id]

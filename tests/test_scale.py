@@ -7,16 +7,19 @@ from __future__ import annotations
 
 import random
 import re
+import uuid
 import zipfile
+from itertools import pairwise
 
 import pytest
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dropmill import storage, tasks
 from dropmill.operators import groups, records
 from dropmill.plans import convert
 from dropmill.plans.intake import Intake, member_records
-from dropmill.sinks import files
 from dropmill.sources import archives, blocks
 from dropmill.sources.folders import list_files
 from dropmill.sources.landing import list_all_archives
@@ -58,23 +61,63 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(archives, "SLICE_BYTES", 1 << 12)
 
 
+@pytest.fixture(params=["mounted", "remote"])
+def root(request, tmp_path, settings, monkeypatch) -> str:
+    """The test's folder as a location: a path, or a URI on a store that can't write in place."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    host = uuid.uuid4().hex
+    settings(f"fs.viewfs.mounttable.{host}.link./site", tmp_path.as_uri())
+    (tmp_path / "site").symlink_to(tmp_path)
+    monkeypatch.setitem(storage._stores, f"viewfs://{host}/", (fs.LocalFileSystem(), str(tmp_path)))
+    return f"viewfs://{host}/site"
+
+
 def test_a_large_member_keeps_its_order_in_a_file_that_many_tasks_write(
-    spark, tmp_path, low_thresholds, settings
+    spark, tmp_path, root, low_thresholds, settings
 ):
-    archive = make_zip(("Homes 1", homes(0, 9)), ("Homes 2", homes(9, 20_000)), ("Homes 3", homes(20_000, 20_009)))
+    bounds = [0, 9, 20_000, 20_009]
+    archive = make_zip(*(("Homes", homes(first, last)) for first, last in pairwise(bounds)))
     write_tree(tmp_path, {"in/2024-08/a.zip": archive, "schemas.json": DOCUMENT})
-    zones = f"{tmp_path}/in", f"{tmp_path}/schemas.json", None, f"{tmp_path}/out"
+    zones = (f"{root}/{name}" for name in ("in", "schemas.json", "extracted", "out"))
     convert.convert_latest(spark, *zones, single_file=True)
+    assert list(read_tree(tmp_path / "extracted").values()) == [homes(*bounds[-2:]).encode()]
     expected = ["area|count", *(f"é{n}|{n}" for n in range(20_009))]
     assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": "\n".join([*expected, ""]).encode()}
 
     # The splits differ from one scan to the next, as they do when the cluster shrinks.
     settings("spark.sql.files.maxPartitionBytes", 10_000)
-    lines = read_file_lines(spark, f"{tmp_path}/out").select("line_no", "line")
+    lines = read_file_lines(spark, f"{root}/out").select("line_no", "line")
     settings("spark.sql.files.maxPartitionBytes", 17_000)
     assert sorted(map(tuple, lines.collect())) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_tasks_that_die_halfway_neither_lose_nor_double_anything(
+    spark, tmp_path, low_thresholds, monkeypatch, single_file
+):
+    read_chunks, deaths = storage.chunks, tmp_path / "deaths"
+
+    def die_on_first_attempt(*arguments):
+        for chunk in read_chunks(*arguments):
+            yield chunk
+            if TaskContext.get().attemptNumber() == 0:
+                deaths.touch()
+                raise OSError("made-up loss of a node")
+
+    members = {f"Homes {n}": homes(n * 2000, (n + 1) * 2000) for n in range(4)}
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(*members.items()), "schemas.json": DOCUMENT})
+    monkeypatch.setattr(storage, "chunks", die_on_first_attempt)
+    zones = (f"{tmp_path}/{name}" for name in ("in", "schemas.json", "extracted", "out"))
+    convert.convert_latest(spark, *zones, single_file=single_file)
+
+    assert deaths.exists()
+    assert sorted(read_tree(tmp_path / "extracted").values()) == sorted(map(str.encode, members.values()))
+    files = [data for name, data in read_tree(tmp_path / "out").items() if name.endswith(".csv")]
+    published = [line for data in files for line in data.decode().splitlines()[1:]]
+    assert sorted(published) == sorted(f"é{n}|{n}" for n in range(8000))
+
+
 def test_the_records_of_one_large_member_are_parsed_by_many_tasks(spark, tmp_path, low_thresholds):
     landing = write_tree(tmp_path, {"2024-08/a.zip": make_zip(("Homes", homes(0, 20_000)))})
     members = Intake.of_all(spark, landing, Registry.parse(DOCUMENT)).members
@@ -111,15 +154,8 @@ def test_a_large_cell_is_numbered_like_a_small_one(spark, low_thresholds):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_files_are_also_assembled_on_a_store_that_cannot_write_in_place(spark, tmp_path, monkeypatch):
-    write_tree(tmp_path, {"a": "one\n", "b": "two\n"})
-    monkeypatch.setattr(files, "storage", type("ObjectStore", (), {**vars(storage), "is_mounted": lambda _: False}))
-    files._assemble(spark, {f"{tmp_path}/whole": [(f"{tmp_path}/a", 4), (f"{tmp_path}/b", 4)]}, str(tmp_path))
-    assert (tmp_path / "whole").read_text() == "one\ntwo\n"
-
-
 def test_a_heavy_month_gets_most_of_the_tasks(spark):
-    items = spark.range(9000).select("id", F.when(F.col("id") < 8000, "heavy").otherwise("light").alias("month"))
+    items = spark.range(9000).selectExpr("id", "if(id < 8000, 'heavy', 'light') AS month")
     weights = {"heavy": 80 * tasks.MAX_TASK_BYTES, "light": 10 * tasks.MAX_TASK_BYTES}
     spread = tasks.spread_by_weight(items, ["id"], F.col("month"), weights)
     shares = spread.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("month")).collect()

@@ -141,11 +141,12 @@ def delivery(load_id: int, period: str, number: str | None, value: str | None) -
 
 def test_a_stream_of_deliveries_updates_the_table_and_the_quarantine(spark, tmp_path, feed):
     table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    keyless = delivery(5, "2024-08", None, "1")
     feed(
         lambda stream, checkpoint: records.upsert_population(stream, table, quarantine, checkpoint),
         SCHEMAS["population_rows"],
         [delivery(1, "2024-07", "a", "kept"), delivery(2, "2024-07", "b", "replaced")],
-        [delivery(3, "2024-01", "a", "late"), delivery(4, "2024-08", "b", None), delivery(5, "2024-08", None, "1")],
+        [delivery(3, "2024-01", "a", "late"), delivery(4, "2024-08", "b", None), keyless],
     )
     current = current_table(spark, table).read().select("number", "value", "first_period")
     assert rows_of(current) == [("a", "kept", "2024-01"), ("b", None, "2024-07")]
