@@ -9,12 +9,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import queries
 from dropmill.errors import DropmillError
-from dropmill.plans import convert, extract, extracted, output_zone, typed_tables
+from dropmill.plans import convert, extract, extracted, output_zone, salvage, typed_tables
+from dropmill.plans.intake import Intake, list_datasets
+from dropmill.sources.landing import list_all_archives
 from dropmill.sources.registry import Registry
 from dropmill.streaming.archives import convert_new_archives
 
@@ -33,9 +35,16 @@ _LOCATIONS = {
 }
 
 
-def _log_conversion(conversion: convert.Conversion) -> None:
-    for dataset in conversion.datasets:
-        log.info("%s/%s: %d records from %d members", *dataset[:2], dataset.n_records, dataset.n_members)
+def _log_datasets(datasets: Sequence[Row]) -> None:
+    for period, keyword, n_members, n_records in datasets:
+        log.info("%s/%s: %d records from %d members", period, keyword, n_records, n_members)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Test and route the latest directory, and fail if any of it can't be used. Publishes nothing."""
+    intake = Intake.of_latest(spark, args.landing, Registry.load(args.registry))
+    _log_datasets(list_datasets(intake.members))
+    intake.require_clean()
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,7 +52,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     names = "on_collision", "single_file", "strict", "max_member_bytes"
     options = {name: getattr(args, name) for name in names}
     zones = args.landing, args.registry, args.extraction, args.output
-    _log_conversion(convert.convert_latest(spark, *zones, **options))
+    _log_datasets(convert.convert_latest(spark, *zones, **options).datasets)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +66,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert every month."""
     zones = args.landing, args.registry, args.output
-    _log_conversion(convert.convert_all(spark, *zones, single_file=args.single_file))
+    _log_datasets(convert.convert_all(spark, *zones, single_file=args.single_file).datasets)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +85,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d files written", job(spark, args.landing, args.extraction).count())
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the intact members of cut or damaged archives."""
+    members = salvage.salvage_archives(list_all_archives(spark, args.landing), args.output)
+    log.info("%d members recovered", members.where("written").count())
+
+
 def _convert_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish files that are already unpacked, each replacing the file of its month and keyword."""
     files = extracted.list_extracted(spark, args.extraction, args.period)
@@ -125,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return added
 
+    add("check", _check, "landing", "registry")
     latest = add("convert", _convert, "landing", "registry", "output")
     latest.add_argument("--extraction", help="also keep the unpacked members in this folder")
     latest.add_argument(
@@ -143,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, "landing", "registry", "output", "state")
     unpack = add("extract", _extract, "landing", "extraction")
     unpack.add_argument("--all-months", action="store_true", help="not only the latest directory")
+    add("salvage", _salvage, "landing", "output")
     files = add("convert-files", _convert_files, "extraction", "registry", "output")
     files.add_argument("--period", action="append", help="only this month; may be repeated")
     add("load-tables", _load_tables, "landing", "registry", "output")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from dropmill.functions.paths import ARCHIVE_SUFFIX
 from dropmill.sources import zipped
-from dropmill.sources.archives import source_of
+from dropmill.sources.archives import map_archives
 from dropmill.sources.registry import Registry
-from dropmill.tasks import flat_map
 
 _NESTED = "entry_path string, depth int, member string, size_bytes bigint, kind string"
 # A larger inner archive is read through its parent's stream, which is slower but takes no memory.
@@ -56,6 +55,6 @@ def nested_members(archives: DataFrame, registry: Registry) -> DataFrame:
     ``entry_path`` joins the entry numbers from the outside in. ``kind`` is ``archive``,
     ``broken`` or ``file``. Archives without an inner one are not unpacked at all.
     """
-    found = flat_map(archives, _walk, [source_of(archives)], _NESTED, ["archive_path"])
+    found = map_archives(archives, _walk, _NESTED)
     keyword = F.when(F.col("kind") == "file", registry.route(F.col("member")))
     return found.withColumn("keyword", keyword)

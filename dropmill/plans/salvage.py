@@ -2,88 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
-import io
-import struct
-import zipfile
-import zlib
 from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from dropmill import storage
 from dropmill.sinks.contents import write_named
-from dropmill.sources import zipped
-from dropmill.sources.archives import source_of
-from dropmill.tasks import flat_map
+from dropmill.sources import damaged, zipped
+from dropmill.sources.archives import map_archives
 from dropmill.workspace import checkpoint
 
-# A local entry header: signature, method, checksum, packed size, name length and extra length.
-_LOCAL_HEADER = "<4s4xH4xII4xHH"
-_HEADER_BYTES = struct.calcsize(_LOCAL_HEADER)
-_LOCAL_SIGNATURE = b"PK\x03\x04"
-# The start of a ZIP64 extra field: its tag and, after the unpacked size, the packed size.
-_ZIP64_SIZES = "<H2x8xQ"
-_ZIP64_TAG, _SEE_ZIP64 = 1, 0xFFFFFFFF
 _RECOVERED = "entry_no int, member string, size_bytes bigint, sha256 string, written boolean"
 
 
-class _LocalEntry(NamedTuple):
-    name: str
-    method: int
-    crc: int
-    start: int
-    end: int
-
-
-def _local_entries(stream: BinaryIO) -> Iterator[_LocalEntry]:
-    """Follow the local headers from the start, for as long as each entry is all there."""
-    size, position = stream.seek(0, io.SEEK_END), 0
-    while position + _HEADER_BYTES <= size:
-        stream.seek(position)
-        header = stream.read(_HEADER_BYTES)
-        signature, method, crc, packed, n_name, n_extra = struct.unpack(_LOCAL_HEADER, header)
-        if signature != _LOCAL_SIGNATURE:
-            return
-        name, extra = stream.read(n_name), stream.read(n_extra)
-        if packed == _SEE_ZIP64 and len(extra) >= struct.calcsize(_ZIP64_SIZES):
-            tag, large = struct.unpack_from(_ZIP64_SIZES, extra)
-            packed = large if tag == _ZIP64_TAG else packed
-        start = position + _HEADER_BYTES + n_name + n_extra
-        if (position := start + packed) > size:
-            return
-        yield _LocalEntry(name.decode("utf-8", "replace"), method, crc, start, position)
-
-
-def _unpack(stream: BinaryIO, entry: _LocalEntry) -> Iterator[bytes]:
-    if entry.method not in zipped.METHODS:
-        raise zlib.error("unknown method")
-    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
-    stream.seek(entry.start)
-    for packed in storage.chunks(stream, entry.end - entry.start):
-        if entry.method == zipfile.ZIP_STORED:
-            yield packed
-            continue
-        while not inflater.eof and (chunk := inflater.decompress(packed, storage.CHUNK_BYTES)):
-            yield chunk
-            packed = inflater.unconsumed_tail
-    if entry.method == zipfile.ZIP_DEFLATED and not inflater.eof:
-        raise zlib.error("the data ends early")
-
-
-def _verify(stream: BinaryIO, entry: _LocalEntry) -> tuple[int, str] | None:
-    """Size and SHA-256 of an entry, if it unpacks with its checksum."""
-    size, crc, digest = 0, 0, hashlib.sha256()
-    try:
-        for chunk in _unpack(stream, entry):
-            size, crc = size + len(chunk), zlib.crc32(chunk, crc)
-            digest.update(chunk)
-    except zlib.error:
-        return None
-    return (size, digest.hexdigest()) if crc == entry.crc else None
-
-
 def salvage_archives(archives: DataFrame, zone: str) -> DataFrame:
     """Recover what can be recovered from the archives that aren't readable.
 
@@ -97,14 +28,13 @@ def salvage_archives(archives: DataFrame, zone: str) -> DataFrame:
             with zipped.open_source(source) as stream:
                 if zipped.open_readable(stream) is not None:
                     return
-                for entry_no, entry in enumerate(_local_entries(stream)):
-                    if entry.name.endswith("/") or not (facts := _verify(stream, entry)):
+                for entry_no, entry in enumerate(damaged.local_entries(stream)):
+                    if entry.name.endswith("/") or not (facts := damaged.verify(stream, entry)):
                         continue
                     path = f"{archive_path}/{entry_no}/{entry.name}"
                     safe = not entry.name.startswith("/") and ".." not in path.split("/")
                     target = storage.join(zone, path)
-                    written = safe and write_named(target, staging, _unpack(stream, entry))
+                    written = safe and write_named(target, staging, damaged.unpack(stream, entry))
                     yield entry_no, entry.name, *facts, written
 
-        arguments = [source_of(archives), "archive_path"]
-        return checkpoint(flat_map(archives, salvage, arguments, _RECOVERED, ["archive_path"]))
+        return checkpoint(map_archives(archives, salvage, _RECOVERED, ["archive_path"]))

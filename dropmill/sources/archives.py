@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
-from dropmill.tasks import byte_ranges, flat_map
+from dropmill.tasks import byte_ranges, flat_map, spread_by_size
 
 # A larger archive is tested by several tasks, each taking the entries that start in its range.
 SLICE_BYTES = 64 << 20
@@ -28,7 +29,7 @@ _INSPECTED = (
 _NO_MEMBER = (None,) * 7
 
 
-def _test_entries(archive, start: int, end: int | None, digest: bool) -> Iterator[tuple]:
+def _test_entries(archive: ZipFile, start: int, end: int | None, digest: bool) -> Iterator[tuple]:
     for entry_no, entry in enumerate(archive.infolist()):
         offset = max(entry.header_offset, 0)
         if offset < start or (end is not None and offset >= end):
@@ -62,9 +63,17 @@ def _inspect(source: str | bytes, start: int, end: int | None, digest: bool) ->
         yield has_signature, None, *member
 
 
-def source_of(archives: DataFrame) -> str:
-    """The column through which a task gets at an archive: its bytes, or else its location."""
-    return "content" if "content" in archives.columns else "location"
+def map_archives(
+    archives: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, arguments: Sequence[str] = ()
+) -> DataFrame:
+    """``archive_path`` and each tuple that ``function`` yields for an archive and its ``arguments``.
+
+    The function gets an archive's ``content`` or else its ``location``.
+    """
+    if "content" in archives.columns:
+        return flat_map(archives, function, ["content", *arguments], schema, ["archive_path"])
+    spread = spread_by_size(archives, F.col("size_bytes"), ["location"])
+    return flat_map(spread, function, ["location", *arguments], schema, ["archive_path"])
 
 
 def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
@@ -79,7 +88,7 @@ def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
     """
     inspect = partial(_inspect, digest=digest)
     keep = [name for name in archives.columns if name not in ("content", "size_bytes")]
-    if source_of(archives) == "content":
+    if "content" in archives.columns:
         whole = ["content", F.lit(0), F.lit(None).cast("bigint")]
         return flat_map(archives, inspect, whole, _INSPECTED, keep)
 

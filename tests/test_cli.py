@@ -7,6 +7,8 @@ import pytest
 from dropmill.cli import main
 from tests.helpers import make_zip, read_tree, registry_document, write_tree
 
+MONTHS = "2024-07", "2024-08"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -25,6 +27,25 @@ def test_convert(run, tmp_path, caplog):
     assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": b"area|count\nb|2\n"}
 
 
+def test_check_then_salvage(run, tmp_path, caplog):
+    archive = make_zip(("Homes", "h\na,1"))
+    write_tree(tmp_path, {"in/2024-08/a.zip": archive})
+    assert run("check --landing @in --registry @schemas.json") == 0
+    assert "2024-08/Homes: 1 records from 1 members" in caplog.text
+    write_tree(tmp_path, {"in/2024-08/cut.zip": archive[:-10]})
+    assert run("check --landing @in --registry @schemas.json") == 1
+    assert run("salvage --landing @in --output @saved") == 0
+    assert read_tree(tmp_path / "saved") == {"2024-08/cut.zip/0/Homes": b"h\na,1"}
+
+
+@pytest.mark.parametrize("command", ["backfill", "refresh", "catch-up --state @state", "load-tables"])
+def test_commands_that_cover_every_month(run, tmp_path, command):
+    write_tree(tmp_path, {f"in/{month}/a.zip": make_zip(("Homes", "h\na,1")) for month in MONTHS})
+    assert run(f"{command} --landing @in --registry @schemas.json --output @out") == 0
+    written = [name for name in read_tree(tmp_path / "out") if name.endswith((".csv", ".parquet"))]
+    assert [sum(month in name for name in written) for month in MONTHS] == [1, 1]
+
+
 def test_preview_publishes_nothing(run, tmp_path, capsys):
     published = {"2024-08/Homes.csv": b"area|count\na|1\ngone|0\n"}
     write_tree(tmp_path / "out", published)
