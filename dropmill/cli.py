@@ -131,6 +131,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dropmill", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *locations: str) -> argparse.ArgumentParser:
@@ -179,8 +180,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("dropmill").config("spark.ui.enabled", args.ui).getOrCreate()
     try:
-        args.command(SparkSession.builder.appName("dropmill").getOrCreate(), args)
+        args.command(spark, args)
     except DropmillError as error:
         log.error("%s", error)
         return 1

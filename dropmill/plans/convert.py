@@ -55,6 +55,7 @@ def publish_as_datasets(
 
 def file_lines(members: DataFrame, registry: Registry, datasets: Sequence[Row]) -> DataFrame:
     """Header and records of each dataset, for one file in the order :data:`RECORD_ORDER`."""
+    registry = registry.only({dataset.keyword for dataset in datasets})
     records = member_records(members, [*KEYS, *routing.MEMBER_ORDER])
     lines = records.select(*KEYS, *RECORD_ORDER, published_line(registry).alias("line"))
     headers = header_lines(members.sparkSession, registry, datasets)

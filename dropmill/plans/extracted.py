@@ -54,6 +54,7 @@ def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFram
     routed = files.where(F.col("keyword").isNotNull())
     last = keep_last(routed.select(*KEYS, *order), KEYS, order).drop("extracted_at")
     deciding = collect_small(last, "datasets")
+    registry = registry.only({row.keyword for row in deciding})
     chosen = routed.where(F.col("file_id").isin([row.file_id for row in deciding]))
     records = read_records(chosen if "content" in files.columns else read_blocks(chosen, KEYS))
     lines = records.select(*KEYS, "record_no", published_line(registry).alias("line"))

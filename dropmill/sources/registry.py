@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -109,6 +109,10 @@ class Registry:
             first.setdefault(entry.keyword, entry)
         return first
 
+    def only(self, keywords: Collection[str]) -> Registry:
+        """The entries of some keywords. Plans on routed files then don't grow with the registry."""
+        return Registry(tuple(entry for entry in self.entries if entry.keyword in keywords))
+
     def first_match(
         self, matches: Callable[[Entry], Column], value: Callable[[Entry], Column], data_type: str
     ) -> Column:
