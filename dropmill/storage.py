@@ -164,7 +164,7 @@ def write_bytes(target: str, content: bytes) -> None:
 def scratch_folder(parent: str) -> Iterator[str]:
     """A new hidden folder in ``parent`` that is removed again, also after a failure.
 
-    Nothing else in the library removes files, and this removes only the folder it has made.
+    Apart from replacing an output, this is the only way in which the library removes anything.
     """
     folder = join(absolute(parent), f"_staging-{uuid.uuid4().hex}")
     make_folder(folder)
