@@ -1,0 +1,60 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dropmill.workspace import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for each linked node that isn't the least of its component.
+
+    The two columns of ``links`` are node numbers, and a component is named by its least node. Each
+    step is an aggregate and a join of stored tables, so no task holds a component or the neighbours
+    of a node, and the number of steps is logarithmic in practice.
+    """
+    one, other = (F.col(name) for name in links.columns)
+    ordered = links.where(one != other).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    )
+    edges = materialize(ordered.distinct())
+    while not _is_star_forest(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.withColumnRenamed("parent", "component")
+
+
+def _least_parents(edges: DataFrame, key: str) -> DataFrame:
+    return materialize(edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge from its parent to that one's least parent."""
+    moved = edges.join(_least_parents(edges, "parent"), "parent", "left")
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node, and all its other parents, under its least parent."""
+    joined = edges.join(_least_parents(edges, "node"), "node")
+    child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    ends = edges.select("node", F.lit(1).alias("up")).union(edges.select("parent", F.lit(0)))
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("n_parents"), F.count("*").alias("n_edges"))
+    return degrees.where((F.col("n_parents") > 0) & (F.col("n_edges") > 1)).count() == 0
+
+
+def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join the items of these pairs within a task. A label is the least item of its component."""
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+    return labels
