@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.components import connected_components, merge_labels
 from dropmill.llm.frames import block_of, look_up, named, per_group, private_name
 from dropmill.llm.words import as_numpy
+from dropmill.operators.groups import connected_components
 from dropmill.workspace import materialize
 
 _MAX_CODE = 127
@@ -114,8 +114,8 @@ def embedding_classes(
     found = materialize(per_group(tiles, ["length", "low", "high"], lambda t: _link_tile(t, threshold), schema))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = nodes.drop("vector").join(counts, "node", "left")
-    labelled = labelled.join(connected_components(found.select("node", "root")), "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = labelled.join(connected_components(found, "node", "root"), "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("root", "node")))
     names = materialize(labelled.groupBy("component").agg(F.min("id").alias("component_id")))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1
     results = materialize(labelled.join(names, "component").select("digest", n_links.alias("n_links"), "component_id"))
@@ -166,9 +166,19 @@ def _link_tile(tile: pa.Table, threshold: float) -> list[np.ndarray]:
         for one, other in Quantised.of(values.reshape(len(nodes), -1)).links(n_left, threshold):
             np.add.at(n_links, one, n_rows[other])
             np.add.at(n_links, other, n_rows[one])
-            labels = merge_labels(labels, one, other)
+            labels = _merge_labels(labels, one, other)
     linked = np.flatnonzero(n_links)
     # The least node as the root makes the forests of all tiles agree as far as they can.
     roots = np.full(len(nodes), np.iinfo(np.int64).max)
     np.minimum.at(roots, labels, nodes)
     return [nodes[linked], n_links[linked], roots[labels[linked]]]
+
+
+def _merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Join the items of these pairs. A label is the least item of its component."""
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+    return labels

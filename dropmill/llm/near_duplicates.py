@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.components import connected_components
 from dropmill.llm.frames import annotate, block_of, look_up, named, per_group, private_name, text_of
 from dropmill.llm.weighted_minhash import Sampler, TfIdf, fit_tf_idf
 from dropmill.llm.words import GOLDEN, as_numpy, scramble
+from dropmill.operators.groups import connected_components
 from dropmill.workspace import materialize
 
 # Sums of weights in another order differ by far less.
@@ -81,11 +81,11 @@ def _classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFr
     def verify(comparisons: DataFrame) -> DataFrame:
         tiles = _tiles(materialize(comparisons), search.block_bytes).join(texts, "node")
         keys, threshold = ["group", "left_block", "right_block"], search.threshold - _ROUNDING_MARGIN
-        return per_group(tiles, keys, lambda tile: _link_tile(tile, weights, threshold), "one bigint, other bigint")
+        return per_group(tiles, keys, lambda tile: _link_tile(tile, weights, threshold), "node bigint, root bigint")
 
-    components = connected_components(verify(_against_pivots(members)))
+    components = materialize(connected_components(verify(_against_pivots(members)), "node", "root"))
     links = components.union(verify(_across_classes(members, components)))
-    labelled = materialize(_with_component(nodes.drop("bands"), connected_components(links)))
+    labelled = materialize(_with_component(nodes.drop("bands"), connected_components(links, "node", "root")))
     classes = labelled.groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("least"), F.sum("n_rows").alias("class_size")
     )
@@ -122,10 +122,8 @@ def _sign(rows: DataFrame, weights: TfIdf, search: Search) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``bucket, node, size`` with the bucket's ``pivot``, for the buckets of two nodes or more."""
     entries = nodes.select(F.explode("bands").alias("bucket"), "node", "size", "rarity")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("bucket")
-    members = materialize(entries.join(materialize(shared), "bucket", "left_semi"))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("rarity", "node", "size")).alias("pivot"))
-    return materialize(members.drop("rarity").join(materialize(pivots), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", "rarity").alias("pivot"))
+    return materialize(entries.drop("rarity").join(materialize(buckets.where("n > 1").drop("n")), "bucket"))
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -136,23 +134,19 @@ def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFram
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
     """Each pivot on the left, and on the right every node that shares any of its buckets."""
-
-    def side(node: str, size: str, left: bool) -> DataFrame:
-        own = [F.col(node).alias("node"), F.col(node).alias("component"), F.col(size).alias("size")]
-        return partners.select(F.col("pivot.node").alias("group"), *own, F.lit(left).alias("left"))
-
-    partners = members.where(F.col("node") != F.col("pivot.node"))
-    return side("pivot.node", "pivot.size", True).union(side("node", "size", False)).distinct()
+    node, pivot = F.col("node"), F.col("pivot")
+    sides = members.select(pivot.alias("group"), node, node.alias("component"), "size", (node == pivot).alias("left"))
+    return sides.distinct()
 
 
 def _across_classes(members: DataFrame, components: DataFrame) -> DataFrame:
     """For buckets still in several classes: all on the right, and all but the largest class on the left."""
-    others = members.where(F.col("node") != F.col("pivot.node")).select("bucket", "node", "size")
+    others = members.where(F.col("node") != F.col("pivot")).select("bucket", "node", "size")
     others = materialize(_with_component(others, components))
     parts = others.groupBy("bucket", "component").agg(
         F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
