@@ -40,6 +40,7 @@ TEXT = "#text"
 # Deeper elements are read as if they lay at this depth, which keeps all their text.
 MAX_DEPTH = 120
 
+_EQUAL_TEXT_WEIGHT = 20
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({'|'.join(UNSEEN)})(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"
@@ -162,14 +163,14 @@ class _Builder:
 def match_trees(one: Node, other: Node) -> list[tuple[Node, Node]]:
     """Simple tree matching (Yang, 1991): the most pairs of nodes that keeps labels, parents and order.
 
-    Equal texts count double, so that constant text anchors the alignment.
+    Equal texts count for many nodes, so that constant text anchors the alignment.
     """
     return _match(one, other)[1] if one.label == other.label else []
 
 
 def _match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if one.tag == TEXT:
-        return 1 + (one.key == other.key), [(one, other)]
+        return _EQUAL_TEXT_WEIGHT if one.key == other.key else 1, [(one, other)]
     if len(one.children) == 1 == len(other.children) and one.children[0].label == other.children[0].label:
         weight, pairs = _match(one.children[0], other.children[0])
         return weight + 1, [(one, other), *pairs]

@@ -38,6 +38,8 @@ _MAX_CANDIDATES = 5000
 _MIN_ODDS_RATIO = 4
 _MIN_GAIN = 5.0
 _MISSPELLED_WEIGHT = 0.8
+# A text without any match passes, however many of the examples are toxic.
+_MAX_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -303,4 +305,4 @@ def _fit_curve(feature: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         predicted = _logistic(inputs @ weights)
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + penalty
         weights += np.linalg.solve(curvature, inputs.T @ (toxic - predicted) - penalty @ weights)
-    return float(weights[0]), float(weights[1])
+    return min(float(weights[0]), _MAX_BIAS), float(weights[1])
