@@ -53,11 +53,12 @@ def look_up(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     ``table`` should be stored. Spark then knows its size and broadcasts it only if it is small;
     otherwise both sides are plain shuffles, in which adaptive execution splits hot keys.
     """
-    table_key, found = private_name("key"), private_name("found")
+    own_key, table_key, found = private_name("own"), private_name("key"), private_name("found")
     first, *others = table.columns
     right = table.select(named(first).alias(table_key), F.struct(*map(named, others)).alias(found))
-    joined = frame.join(right, key.eqNullSafe(F.col(table_key)), "left")
-    return joined.withColumns({name: F.col(found)[name] for name in others}).drop(table_key, found)
+    # With the key as a column, what it is computed from needn't be shuffled.
+    joined = frame.withColumn(own_key, key).join(right, F.col(own_key).eqNullSafe(F.col(table_key)), "left")
+    return joined.withColumns({name: F.col(found)[name] for name in others}).drop(own_key, table_key, found)
 
 
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:

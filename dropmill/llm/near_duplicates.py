@@ -24,6 +24,7 @@ from dropmill.workspace import materialize
 
 # Sums of weights in another order differ by far less.
 _ROUNDING_MARGIN = 1e-12
+_SIEVE_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The text of each node that has to be compared. Joining by id as well spreads groups of copies."""
+    """The text of each node that has to be compared.
+
+    A sieve of bounded size keeps most other texts out of the shuffle, and joining by id as well
+    spreads groups of copies.
+    """
     wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "digest", "id"))
+    cell = F.pmod(F.xxhash64("digest", "id"), F.lit(_SIEVE_CELLS)).alias("cell")
+    rows = rows.select("*", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
     found = rows.join(wanted, (rows.digest == wanted.digest) & rows.id.eqNullSafe(wanted.id))
     return materialize(found.select("node", "text").dropDuplicates(["node"]))
 
