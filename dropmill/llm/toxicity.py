@@ -36,7 +36,10 @@ _STEM_LETTERS = range(4, 11)
 _MAX_TERM_LETTERS = 40
 _MAX_CANDIDATES = 5000
 _MIN_ODDS_RATIO = 4
-_MIN_GAIN = 5.0
+_MIN_GAIN = 6.0
+_NARROWNESS_BONUS = 0.02
+_DISCOUNT_SCALE = 8
+_CLEARLY = 1.25
 _MISSPELLED_WEIGHT = 0.8
 # A text without any match passes, however many of the examples are toxic.
 _MAX_BIAS = -1.0
@@ -243,6 +246,8 @@ def _select(examples: DataFrame, candidates: pa.Table, n_toxic: int, clean_words
     Words that merely occur in texts which true terms already explain are left with no gain.
     """
     spellings = candidates["term"].combine_chunks()
+    if not len(spellings):
+        return []
 
     def occurrences(texts: pa.Array, example: pa.Array, n_words: pa.Array) -> list:
         found = []
@@ -259,18 +264,23 @@ def _select(examples: DataFrame, candidates: pa.Table, n_toxic: int, clean_words
     shares, rates = as_numpy(candidates["toxic"]) / n_toxic, (as_numpy(candidates["clean"]) + 0.5) / clean_words
     strength = np.log1p((shares - 1 / n_toxic)[terms] / (rates[terms] * as_numpy(pairs["n_words"])))
 
-    chosen, unexplained, names = [], np.ones(n_toxic), spellings.to_pylist()
-    available = np.ones(len(names), bool)
-    while len(chosen) < max_terms and available.any():
-        gains = sum_by(terms, strength * unexplained[texts], len(names)) * available
+    names = spellings.to_pylist()
+    stems = np.char.endswith(np.array(names, str), _STEM_MARK)
+    letters = np.char.rstrip(np.array(names, str), _STEM_MARK)
+    # Of terms that explain about as much, the narrower one is safer on texts to come.
+    preference = 1 + _NARROWNESS_BONUS * (np.char.str_len(letters) + 2 * ~stems)
+    chosen, unexplained = [], np.ones(n_toxic)
+    while len(chosen) < max_terms and preference.any():
+        gains = sum_by(terms, strength * unexplained[texts], len(names)) * preference
         best = int(gains.argmax())
         if gains[best] < _MIN_GAIN:
             break
-        stem = names[best].endswith(_STEM_MARK)
-        chosen.append(Term(names[best].removesuffix(_STEM_MARK), stem, float(shares[best]), float(rates[best])))
-        unexplained[texts[terms == best]] *= np.exp(-strength[terms == best] / 8)
-        # A word and its stem of the same letters are one term.
-        available &= [name.removesuffix(_STEM_MARK) != chosen[-1].spelling for name in names]
+        chosen.append(Term(str(letters[best]), bool(stems[best]), float(shares[best]), float(rates[best])))
+        unexplained[texts[terms == best]] *= np.exp(-strength[terms == best] / _DISCOUNT_SCALE)
+        # A wider term has to find clearly more, and a narrower one has to be clearly more telling.
+        wider = np.char.startswith(letters[best], letters) & (shares < _CLEARLY * shares[best])
+        as_telling = shares / rates < _CLEARLY * shares[best] / rates[best]
+        preference[wider | (stems[best] & np.char.startswith(letters, letters[best]) & as_telling)] = 0
     return chosen
 
 
