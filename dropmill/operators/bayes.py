@@ -6,17 +6,16 @@ their rows are added up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.workspace import checkpoint, collect_small
+from dropmill.workspace import checkpoint, collect_small, materialize
 
-# Tokens are hashed into this many buckets, which bounds the model and so its broadcast.
 N_BUCKETS = 1 << 16
-MAX_LABELS = 256
 _SMOOTHING = 0.05
 _WEIGHT_UNIT = 1e-4
 
@@ -30,37 +29,48 @@ def count_tokens(items: DataFrame, keys: Sequence[str], tokens: Column) -> DataF
 
 @dataclass(frozen=True)
 class NaiveBayes:
+    """A token weighs a label's ``floor``, plus a gain if it was seen with that label.
+
+    Only the gains are stored, so the model grows with what was seen and not with labels times buckets.
+    """
+
     labels: list[str]
-    weights: DataFrame
+    floors: list[int]
+    gains: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, label: Column) -> NaiveBayes:
         """Learn from token counts. An item counts once per bucket, so large files don't rule."""
         examples = examples.select(label.alias("label"), "bucket")
-        totals = sorted(collect_small(examples.groupBy("label").count(), "labels", MAX_LABELS))
-
-        def weight(name: str, total: int) -> Column:
-            seen = F.count_if(F.col("label") == name) + _SMOOTHING
-            return (F.log(seen / (total + _SMOOTHING * N_BUCKETS)) / _WEIGHT_UNIT).cast("bigint")
-
-        weights = F.array(*(weight(*row) for row in totals)).cast("array<bigint>").alias("weights")
-        table = examples.groupBy("bucket").agg(weights, F.count("*").alias("support"))
-        return cls([row.label for row in totals], table.drop("support"))
+        totals = dict(sorted(collect_small(examples.groupBy("label").count(), "labels")))
+        floors = [math.log(_SMOOTHING / (total + _SMOOTHING * N_BUCKETS)) for total in totals.values()]
+        gain = (F.log(F.col("count") / _SMOOTHING + 1) / _WEIGHT_UNIT).cast("bigint").alias("gain")
+        seen = examples.groupBy("bucket", "label").count()
+        gains = seen.groupBy("bucket").agg(F.collect_list(F.struct("label", gain)).alias("gains"))
+        return cls(list(totals), [int(floor / _WEIGHT_UNIT) for floor in floors], materialize(gains))
 
     def score(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per item ``scores``, the mean log-likelihood of its tokens under each label, and
         ``familiarity``, the share of its tokens that occurred in training."""
-        n, n_tokens = F.col("count"), F.sum("count")
-        scores = [
-            F.coalesce(F.sum(n * F.col("weights")[i]), F.lit(0)) * _WEIGHT_UNIT / n_tokens
-            for i in range(len(self.labels))
-        ]
-        known = F.sum(F.when(F.col("weights").isNotNull(), n).otherwise(0))
-        return (
-            counts.join(F.broadcast(self.weights), "bucket", "left")
-            .groupBy(*keys)
-            .agg(
-                F.array(*scores).cast("array<double>").alias("scores"),
-                (known / n_tokens).alias("familiarity"),
-            )
+        n, place = F.col("count"), F.col("place")
+        matched = counts.join(self.gains, "bucket", "left")
+        matched = matched.select(*keys, n, F.posexplode_outer("gains").alias("place", "seen"))
+        per_label = matched.groupBy(*keys, F.col("seen.label").alias("label")).agg(
+            F.sum(n * F.col("seen.gain")).alias("gain"),
+            F.sum(F.when(place == 0, n).otherwise(0)).alias("n_known"),
+            F.sum(F.when(place.isNull(), n).otherwise(0)).alias("n_unknown"),
         )
+        gained = F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "gain")))
+        items = per_label.groupBy(*keys).agg(
+            F.map_from_entries(gained).alias("gained"),
+            F.sum("n_known").alias("n_known"),
+            (F.sum("n_known") + F.sum("n_unknown")).alias("n_tokens"),
+        )
+
+        def score(label: Column, floor: Column) -> Column:
+            total = floor * F.col("n_known") + F.coalesce(F.try_element_at("gained", label), F.lit(0))
+            return total * _WEIGHT_UNIT / F.col("n_tokens")
+
+        labels, floors = F.lit(self.labels).cast("array<string>"), F.lit(self.floors).cast("array<bigint>")
+        familiarity = (F.col("n_known") / F.col("n_tokens")).alias("familiarity")
+        return items.select(*keys, F.zip_with(labels, floors, score).alias("scores"), familiarity)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import permutations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,6 @@ from dropmill.tasks import flat_map
 
 MIN_RECORDS_TO_ROUTE = 3
 MIN_RECORDS_TO_MAP = 5
-# All orders of the columns are tried, which is exact and quick up to this many columns.
-MAX_MAPPED_COLUMNS = 8
 # Scores are per token. Confidence weighs them as the evidence of about one record.
 _TOKENS_PER_RECORD = 12
 
@@ -73,18 +70,42 @@ def suggest_keywords(files: DataFrame, held_out_period: str | None) -> DataFrame
     )
 
 
+def best_assignment(scores: np.ndarray) -> np.ndarray:
+    """A different column for each row of a square matrix, with the greatest sum of scores.
+
+    The Hungarian method: rows join one by one, each along the cheapest path that frees a column.
+    """
+    n = len(scores)
+    row_prices, column_prices, holders = np.zeros(n), np.zeros(n + 1), np.full(n + 1, -1)
+    for row in range(n):
+        # The extra last column holds the new row while its path is searched.
+        column, holders[n] = n, row
+        slack, previous, visited = np.full(n, np.inf), np.full(n, n), np.zeros(n + 1, bool)
+        while holders[column] >= 0:
+            visited[column] = True
+            costs = -scores[holders[column]] - row_prices[holders[column]] - column_prices[:n]
+            cheaper = ~visited[:n] & (costs < slack)
+            slack[cheaper], previous[cheaper] = costs[cheaper], column
+            column = int(np.where(visited[:n], np.inf, slack).argmin())
+            step = slack[column]
+            row_prices[holders[visited]] += step
+            column_prices[visited] -= step
+            slack -= step
+        while column != n:
+            holders[column], column = holders[previous[column]], previous[column]
+    return np.argsort(holders[:n])
+
+
 def _best_orders(scored: DataFrame, labels: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give each position of a file another column, so that the scores' sum is greatest."""
     n = len(columns)
-    orders = np.array(list(permutations(range(n))))
     label_columns = [columns.index(label) for label in labels]
 
     def assign(positions: list[dict]) -> Iterator[tuple]:
         scores = np.zeros((n, n))
         for position in positions:
             scores[position["index"], label_columns] = position["scores"]
-        best = orders[scores[np.arange(n), orders].sum(axis=1).argmax()]
-        for index, column in enumerate(best):
+        for index, column in enumerate(best_assignment(scores)):
             yield index + 1, columns[column]
 
     positions = F.collect_list(F.struct("index", "scores")).alias("positions")
@@ -99,8 +120,6 @@ def map_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     The model learns from the files whose header is ``columns`` in order, and sees values only.
     Where a header is a reordering of the names, ``true_column`` gives the answer to compare with.
     """
-    if len(columns) > MAX_MAPPED_COLUMNS:
-        raise ValueError(f"at most {MAX_MAPPED_COLUMNS} columns can be mapped")
     names, expected = F.col("names"), F.lit(list(columns))
     files = with_header(files).withColumn("names", folded_names(F.col("header")))
     fits = (F.array_size(names) == len(columns)) & _has_records(MIN_RECORDS_TO_MAP)

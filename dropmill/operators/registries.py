@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmill.functions import paths
 from dropmill.functions.values import DECLARED_TYPES
-from dropmill.sources.registry import ENTRIES_TYPE, Registry, Version
-from dropmill.workspace import collect_small, local_table
-
-MAX_KEYWORDS = 10_000
+from dropmill.sources.registry import Registry
+from dropmill.workspace import collect_small, materialize
 
 
 def registry_fields(versions: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ def _routed_counts(versions: DataFrame, files: DataFrame) -> tuple[DataFrame, Co
     files, are then matched with the versions.
     """
     claims = versions.select("version_id", F.explode("entries.keyword").alias("keyword"))
-    known = collect_small(claims.select("keyword").distinct(), "keywords", MAX_KEYWORDS)
+    known = collect_small(claims.select("keyword").distinct(), "keywords")
     keywords = F.lit(sorted(row.keyword for row in known)).cast("array<string>")
     path = F.col("path")
     files = files.where(~paths.is_metadata(path))
@@ -95,23 +91,18 @@ def vet_versions(versions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def route_changes(files: DataFrame, history: Sequence[Version], current: Registry) -> DataFrame:
+def route_changes(files: DataFrame, versions: DataFrame, current: Registry) -> DataFrame:
     """The files that the registry of their ``extracted_at`` routed or typed differently from the
     ``current`` one, with the ``change``: ``gained``, ``lost``, ``moved`` or ``retyped``.
 
-    The history has a checked size, so the as-of lookup is a search in a constant array and a
-    broadcast join, and the files are not shuffled.
+    The as-of lookup is a search among the times of saving. The versions themselves are joined.
     """
-    timeline = sorted(history, key=lambda version: (version.saved_at, version.version_id))
-    saved = F.lit([str(version.saved_at) for version in timeline]).cast("array<timestamp_ntz>")
-    eras = local_table(
-        files.sparkSession,
-        [
-            (era, version.version_id, [entry.as_tuple() for entry in version.registry.entries])
-            for era, version in enumerate(timeline, 1)
-        ],
-        f"era int, old_version_id bigint, entries {ENTRIES_TYPE}",
-    )
+    valid = versions.where(F.col("status") == "valid")
+    eras = materialize(valid.select(F.col("version_id").alias("old_version_id"), "saved_at", "entries"))
+    timeline = sorted(collect_small(eras.select("saved_at", "old_version_id"), "registry versions"))
+    saved = F.lit([str(saved_at) for saved_at, _ in timeline]).cast("array<timestamp_ntz>")
+    version_ids = F.lit([version_id for _, version_id in timeline]).cast("array<bigint>")
+    era = _count(saved, lambda time: time <= F.col("extracted_at")) - 1
     path, old, new = F.col("path"), F.col("old_keyword"), F.col("new_keyword")
     claimed = F.get(F.filter("entries", lambda entry: path.contains(entry["keyword"])), 0)
 
@@ -129,11 +120,69 @@ def route_changes(files: DataFrame, history: Sequence[Version], current: Registr
     )
     return (
         files.where(~paths.is_metadata(path))
-        .withColumn("era", _count(saved, lambda time: time <= F.col("extracted_at")))
-        .join(F.broadcast(eras), "era", "left")
+        .withColumn("old_version_id", F.get(version_ids, era))
+        .join(eras.drop("saved_at"), "old_version_id", "left")
         .withColumn("old", claimed)
         .withColumns({"old_keyword": F.col("old.keyword"), "new_keyword": current.route(path)})
         .withColumn("change", change)
         .where(F.col("change").isNotNull())
-        .drop("era", "entries", "old")
+        .drop("entries", "old")
+    )
+
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """What changed from each valid version to the next: a row per ``change`` of an entry or a field.
+
+    Entries pair up by name, and fields by name and ``occurrence``. Both sides of a step are
+    brought together by one aggregate, so an item that only one side has needs no outer join.
+    """
+    valid = materialize(versions.where(F.col("status") == "valid").select("version_id", "entries"))
+    following = F.lead("version_id").over(Window.orderBy("version_id"))
+    steps = valid.select(F.col("version_id").alias("from_version"), following.alias("to_version")).dropna()
+    ends = F.explode(F.array("from_version", "to_version")).alias("version_id")
+    entries = steps.select("*", ends).join(valid, "version_id")
+    entries = entries.select(
+        *steps.columns,
+        (F.col("version_id") == F.col("to_version")).alias("is_new"),
+        F.posexplode("entries").alias("index", "entry"),
+    ).withColumn("entry_name", F.col("entry.name"))
+    entry_key = [*steps.columns, "entry_name"]
+    paired = _both_sides(entries, entry_key, F.col("entry.keyword"), F.col("entry.fields"))
+
+    sides = F.array(*(F.struct(F.lit(s == "new").alias("is_new"), f"{s}.fields") for s in ("old", "new")))
+    fields = paired.dropna(subset=["old", "new"]).select(*entry_key, F.inline(sides))
+    fields = fields.select("*", F.posexplode("fields").alias("index", "field"))
+    name = F.col("field.name")
+    occurrence = _count(F.slice("fields", 1, F.col("index") + 1), lambda other: other["name"] == name)
+    fields = fields.withColumns({"field_name": name, "occurrence": occurrence})
+    field_key = [*entry_key, "field_name", "occurrence"]
+
+    of_fields = _both_sides(fields, field_key, F.col("field.declared_type"))
+    of_fields = of_fields.select(*field_key, _differences("field", "field_retyped"))
+    of_entries = paired.select(*entry_key, _differences("entry", "keyword_changed"))
+    return of_fields.unionByName(of_entries, allowMissingColumns=True)
+
+
+def _both_sides(items: DataFrame, key: list[str], value: Column, *carried: Column) -> DataFrame:
+    """Each item's ``old`` and ``new`` value and place, null on a side that lacks it."""
+    side = F.struct(value.alias("value"), (F.col("index") + 1).cast("string").alias("place"), *carried)
+    is_new = F.col("is_new")
+    return items.groupBy(key).agg(
+        F.max(F.when(~is_new, side)).alias("old"), F.max(F.when(is_new, side)).alias("new")
+    )
+
+
+def _differences(kind: str, revalued: str) -> Column:
+    old, new = F.col("old"), F.col("new")
+
+    def change(name: str, happened: Column, part: str) -> Column:
+        values = old[part].alias("old_value"), new[part].alias("new_value")
+        return F.when(happened, F.struct(F.lit(name).alias("change"), *values))
+
+    changes = F.array(
+        change(f"{kind}_added", old.isNull(), "value"),
+        change(f"{kind}_removed", new.isNull(), "value"),
+        change(revalued, old["value"] != new["value"], "value"),
+        change(f"{kind}_moved", old["place"] != new["place"], "place"),
     )
+    return F.inline(F.array_compact(changes))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropmill.operators import registries, routing
 from dropmill.operators.records import apply_types
-from dropmill.sources.registry import Field, Registry, parse_versions, valid_versions
+from dropmill.sources.registry import Field, parse_versions
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import checkpoint
 
@@ -31,6 +31,11 @@ def registry_validation(spark: SparkSession, folder: str) -> DataFrame:
     return registries.vet_versions(versions, snapshot.table("extracted_files"))
 
 
+def registry_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries and fields added, removed, moved or retyped from each valid version to the next."""
+    return registries.version_changes(parse_versions(Snapshot(spark, folder).table("schema_docs")))
+
+
 def keyword_route(spark: SparkSession, folder: str) -> DataFrame:
     """The schema that claims each extracted file, and how many compete for it."""
     snapshot = Snapshot(spark, folder)
@@ -41,9 +46,8 @@ def keyword_route(spark: SparkSession, folder: str) -> DataFrame:
 def route_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Files to convert again, as the registry of their day treated them differently."""
     snapshot = Snapshot(spark, folder)
-    history = list(valid_versions(snapshot.table("schema_docs")))
-    current = history[0].registry if history else Registry()
-    changes = registries.route_changes(snapshot.table("extracted_files"), history, current)
+    versions = parse_versions(snapshot.table("schema_docs"))
+    changes = registries.route_changes(snapshot.table("extracted_files"), versions, snapshot.registry)
     return changes.select("file_id", "old_version_id", "old_keyword", "new_keyword", "change")
 
 

@@ -13,26 +13,25 @@ import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.errors import InvalidRegistry, MalformedRegistry, TooLarge
+from dropmill.errors import InvalidRegistry, MalformedRegistry
 from dropmill.functions.paths import is_metadata
 from dropmill.functions.values import DECLARED_TYPES, data_type_of
 from dropmill.tasks import flat_map
 
 log = logging.getLogger(__name__)
 
-MAX_DOCUMENT_BYTES = 4 << 20
-MAX_HISTORY_BYTES = 64 << 20
 ENTRIES_TYPE = (
     "array<struct<name: string, keyword: string,"
     " fields: array<struct<name: string, declared_type: string>>>>"
 )
 _VERSIONS_PER_FETCH = 16
+# A larger document reaches the submitting process only after an executor has found it valid.
+_UNVETTED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,6 @@ class Registry:
     @classmethod
     def load(cls, location: str) -> Registry:
         """Read and validate the registry file at a location."""
-        if (storage.info(location).size or 0) > MAX_DOCUMENT_BYTES:
-            raise TooLarge(f"the registry {location} is over {MAX_DOCUMENT_BYTES} bytes")
         registry = cls.parse(storage.read_bytes(location).decode("utf-8-sig"))
         declared = {field.declared_type for entry in registry.entries for field in entry.fields}
         if unknown := sorted(declared - DECLARED_TYPES.keys()):
@@ -109,6 +106,11 @@ class Registry:
             first.setdefault(entry.keyword, entry)
         return first
 
+    @property
+    def has_blank_lines(self) -> bool:
+        """Whether a published record can be an empty line, as a null under a one-field schema is."""
+        return any(len(entry.fields) == 1 for entry in self.entries)
+
     def only(self, keywords: Collection[str]) -> Registry:
         """The entries of some keywords. Plans on routed files then don't grow with the registry."""
         return Registry(tuple(entry for entry in self.entries if entry.keyword in keywords))
@@ -134,16 +136,6 @@ class Registry:
         return self.first_match(lambda entry: F.col("keyword") == entry.keyword, value, data_type)
 
 
-@dataclass(frozen=True)
-class Version:
-    """A valid registry document from the table of saved versions."""
-
-    version_id: int
-    saved_at: datetime
-    document: str
-    registry: Registry
-
-
 def string_fields(names: Sequence[str]) -> tuple[Field, ...]:
     return tuple(Field(name) for name in names)
 
@@ -167,31 +159,24 @@ def _parse_entry(name: str, body: object) -> Entry:
     return Entry(name, _property(body, "keyword", str, name), fields)
 
 
-def valid_versions(documents: DataFrame) -> Iterator[Version]:
-    """The valid ones among saved versions, greatest ``version_id`` first.
+def document_in_force(documents: DataFrame) -> str:
+    """The valid document with the greatest ``version_id``; an empty registry without one.
 
-    They are fetched a few at a time, so finding the newest doesn't load the history.
+    Versions are tried from the newest, a few at a time, so the history is never loaded.
     """
-    oversized = F.octet_length("document") > MAX_DOCUMENT_BYTES
-    newest_first = documents.select(
-        "version_id", "saved_at", F.when(~oversized, F.col("document")).alias("document")
-    ).orderBy(F.desc("version_id"))
-    rows, loaded = newest_first.take(_VERSIONS_PER_FETCH), 0
-    while rows:
-        for version_id, saved_at, document in rows:
-            if document is None or (loaded := loaded + len(document)) > MAX_HISTORY_BYTES:
-                raise TooLarge(f"the registry outgrows its size bound at version {version_id}")
-            try:
-                yield Version(version_id, saved_at, document, Registry.parse(document))
-            except InvalidRegistry as error:
-                log.info("registry version %s is passed over: %s", version_id, error)
-        older = newest_first.where(F.col("version_id") < rows[-1].version_id)
-        rows = older.take(_VERSIONS_PER_FETCH) if len(rows) == _VERSIONS_PER_FETCH else []
-
-
-def document_in_force(documents: DataFrame) -> str:
-    """The valid document with the greatest ``version_id``; an empty registry without one."""
-    return next((version.document for version in valid_versions(documents)), "{}")
+    small = F.when(F.octet_length("document") <= _UNVETTED_BYTES, F.col("document"))
+    untried = documents.select("version_id", small).orderBy(F.desc("version_id"))
+    while rows := untried.take(_VERSIONS_PER_FETCH):
+        for version_id, document in rows:
+            if document is None:
+                version = documents.where(F.col("version_id") == version_id)
+                if parse_versions(version).first().status == "valid":
+                    return version.first().document
+            elif next(_parse_document(document))[0] == "valid":
+                return document
+            log.info("registry version %s isn't valid and is passed over", version_id)
+        untried = untried.where(F.col("version_id") < rows[-1].version_id)
+    return "{}"
 
 
 def _parse_document(document: str) -> Iterator[tuple]:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from itertools import permutations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dropmill.operators import recognition
 from dropmill.operators.observations import COLUMNS
+from dropmill.operators.bayes import NaiveBayes, count_tokens
 from dropmill.operators.screening import screen_loads
 from dropmill.plans.population import hold_suspect_loads
 from dropmill.sources.snapshot import SCHEMAS
@@ -82,6 +86,33 @@ def test_a_misleading_header_does_not_sway_the_mapping(spark):
     ]
 
 
+def test_assignment_is_the_best_of_all_orders():
+    dice = np.random.default_rng(0)
+    for size in [1, 2, 3, 4, 5, 6] * 20:
+        scores, rows = dice.integers(-4, 5, (size, size)).astype(float), np.arange(size)
+        best = recognition.best_assignment(scores)
+        assert sorted(best) == list(rows)
+        assert scores[rows, best].sum() == max(scores[rows, order].sum() for order in permutations(rows))
+
+
+def test_ten_columns_are_mapped(spark):
+    names = [f"c{n}" for n in range(10)]
+
+    def content(order) -> bytes:
+        return "\n".join([",".join(names[n] for n in order), *[",".join("9" * (n + 1) for n in order)] * 6]).encode()
+
+    files = local_table(spark, [(1, content(range(10))), (2, content(range(9, -1, -1)))], "file_id int, content binary")
+    found = recognition.map_columns(files, names).collect()
+    assert len(found) == 10 and all(row.true_column == row.predicted_column for row in found)
+
+
+def test_three_hundred_labels_are_learned(spark):
+    items = spark.range(300).selectExpr("id", "format_string('%03d', id) AS label")
+    counts = count_tokens(items, ["id", "label"], F.array("label", F.concat("label", F.lit("!")), F.lit("shared")))
+    model = NaiveBayes.fit(counts, F.col("label"))
+    assert all(np.argmax(row.scores) == row.id and row.familiarity == 1 for row in model.score(counts, ["id"]).collect())
+
+
 FAULTS = {
     "off_level": lambda row: {**row, "value": row["value"] + "000"},
     "odd_area_code": lambda row: {**row, "number": row["number"].lstrip("0")},
