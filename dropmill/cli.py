@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from dropmill import queries
 from dropmill.errors import DropmillError
+from dropmill.operators import dialects
 from dropmill.plans import convert, extract, extracted, output_zone, salvage, typed_tables
 from dropmill.plans.intake import Intake, list_datasets
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.registry import Registry
 from dropmill.streaming.archives import convert_new_archives
+from dropmill.workspace import intermediates, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +42,15 @@ def _log_datasets(datasets: Sequence[Row]) -> None:
         log.info("%s/%s: %d records from %d members", period, keyword, n_records, n_members)
 
 
+def _dialect(args: argparse.Namespace) -> dialects.Dialect:
+    return dialects.Dialect(args.encoding, args.delimiter, args.binding, args.output_delimiter)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test and route the latest directory, and fail if any of it can't be used. Publishes nothing."""
     intake = Intake.of_latest(spark, args.landing, Registry.load(args.registry))
     _log_datasets(list_datasets(intake.members))
-    intake.require_clean()
+    intake.require_clean(args.reports or shared_folder(spark))
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,11 +58,11 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     names = "on_collision", "single_file", "strict", "max_member_bytes"
     options = {name: getattr(args, name) for name in names}
     zones = args.landing, args.registry, args.extraction, args.output
-    _log_datasets(convert.convert_latest(spark, *zones, **options).datasets)
+    _log_datasets(convert.convert_latest(spark, *zones, **options, dialect=_dialect(args)).datasets)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the lines that ``convert --single-file`` would add and remove, and publish nothing."""
+    """Count the lines that ``convert`` would add and remove, and publish nothing."""
     changes = convert.preview_latest(spark, args.landing, args.registry, args.output)
     growth = F.col("n_after") - F.col("n_before")
     added, removed = (F.sum(F.greatest(n, F.lit(0))) for n in (growth, -growth))
@@ -66,11 +72,12 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert every month."""
     zones = args.landing, args.registry, args.output
-    _log_datasets(convert.convert_all(spark, *zones, single_file=args.single_file).datasets)
+    conversion = convert.convert_all(spark, *zones, single_file=args.single_file, dialect=_dialect(args))
+    _log_datasets(conversion.datasets)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert again, into single files, the months with archives newer than their files."""
+    """Convert again the months with archives that are newer than what is published of them."""
     convert.convert_stale(spark, args.landing, args.registry, args.output).show()
 
 
@@ -82,7 +89,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack the latest directory, or every archive into a folder of its own."""
     job = extract.extract_all if args.all_months else extract.extract_latest
-    log.info("%d files written", job(spark, args.landing, args.extraction).count())
+    log.info("%d files written", job(spark, args.landing, args.extraction, args.reports).count())
 
 
 def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return added
 
-    add("check", _check, "landing", "registry")
+    check = add("check", _check, "landing", "registry")
     latest = add("convert", _convert, "landing", "registry", "output")
     latest.add_argument("--extraction", help="also keep the unpacked members in this folder")
     latest.add_argument(
@@ -151,15 +158,21 @@ def build_parser() -> argparse.ArgumentParser:
         help="combine the members of a keyword, or keep only the last",
     )
     latest.add_argument("--strict", action="store_true", help="stop on any unusable input")
-    latest.add_argument("--max-member-bytes", type=int, help="refuse members that unpack to more")
+    latest.add_argument("--max-member-bytes", type=int, help="stop if a member unpacks to more")
     backfill = add("backfill", _backfill, "landing", "registry", "output")
     for command in (latest, backfill):
         command.add_argument("--single-file", action="store_true", help="write <period>/<keyword>.csv")
+        command.add_argument("--encoding", choices=dialects.ENCODINGS, default=dialects.UTF_8)
+        command.add_argument("--delimiter", default=",", help=f"of the members: a character, or {dialects.DETECT}")
+        command.add_argument("--binding", choices=dialects.BINDINGS, default="position", help="of fields to columns")
+        command.add_argument("--output-delimiter", default="|")
     add("preview", _preview, "landing", "registry", "output")
     add("refresh", _refresh, "landing", "registry", "output")
     add("catch-up", _catch_up, "landing", "registry", "output", "state")
     unpack = add("extract", _extract, "landing", "extraction")
     unpack.add_argument("--all-months", action="store_true", help="not only the latest directory")
+    for command in (check, unpack):
+        command.add_argument("--reports", help="write the report below this folder, not the shared one")
     add("salvage", _salvage, "landing", "output")
     files = add("convert-files", _convert_files, "extraction", "registry", "output")
     files.add_argument("--period", action="append", help="only this month; may be repeated")
@@ -182,7 +195,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName("dropmill").config("spark.ui.enabled", args.ui).getOrCreate()
     try:
-        args.command(spark, args)
+        with intermediates(spark):
+            args.command(spark, args)
     except DropmillError as error:
         log.error("%s", error)
         return 1

@@ -22,7 +22,15 @@ class NoDatedDirectory(DropmillError):
 
 
 class RejectedDelivery(DropmillError):
-    """An all-or-nothing conversion met input that it can't use."""
+    """An all-or-nothing conversion met input that it can't use. ``report`` is where all of it is listed."""
+
+    def __init__(self, message: str, report: str) -> None:
+        super().__init__(message)
+        self.report = report
+
+
+class WrongLayout(DropmillError):
+    """An output zone is laid out otherwise than a job would write it, so data would be there twice."""
 
 
 class UnbalancedCounts(DropmillError):

@@ -55,3 +55,8 @@ def normalized(name: Column) -> Column:
 def percent_decoded(text: Column) -> Column:
     """Undo ``%XX`` escapes. Unlike in a form, a plus sign stays a plus sign."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def uri_path(uri: Column) -> Column:
+    """The decoded path of a URI."""
+    return percent_decoded(F.regexp_replace(uri, r"\A[A-Za-z][\w+.-]*:(?://[^/]*)?", ""))

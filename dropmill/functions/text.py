@@ -83,7 +83,7 @@ def split_fields(line: Column, delimiter: str = COMMA) -> Column:
     end of the line. If text follows the closing quote, the field runs on to the next delimiter
     and is taken as it stands. The three branches give the same fields, at rising cost.
     """
-    mark = delimiter if delimiter in ",;\t" else f"\\{delimiter}"
+    mark = delimiter if delimiter in ",;\t" or delimiter.isalnum() else f"\\{delimiter}"
     marked = F.concat(F.lit(delimiter), line)
     opening_quote = rf'(?:"(?=[^"]*+(?:\z|"\z|"{mark})))?+'
     without_quotes = rf'{mark}{opening_quote}((?<=")[^"]*+|(?:"[^"]*+")?+[^{mark}]*+)'
@@ -111,17 +111,16 @@ def writable(values: Sequence[Column]) -> list[Column]:
     """Prepare string columns for Spark's CSV writer, which trims and quotes them.
 
     The writer decides on quotes before it trims. So the first value, where a leading ``#`` counts,
-    is stripped here, and callers strip values that may end in a line break. The writer would also
-    drop a record that is a single null, which therefore becomes ``""``.
+    is stripped here, and callers strip values that may end in a line break.
     """
-    first = strip(values[0])
-    return [first, *values[1:]] if len(values) > 1 else [F.coalesce(first, F.lit(""))]
+    return [strip(values[0]), *values[1:]]
 
 
-def pipe_line(values: Sequence[Column]) -> Column:
-    """String columns as one line of pipe text, exactly as the CSV writer would write them."""
+def pipe_line(values: Sequence[Column], delimiter: str = PIPE) -> Column:
+    """String columns as one line of pipe text, as the CSV writer writes them. A lone null is empty."""
     cells = [value.alias(f"cell_{i}") for i, value in enumerate(writable(values))]
-    return F.to_csv(F.struct(*cells), {"sep": PIPE})
+    line = F.to_csv(F.struct(*cells), {"sep": delimiter})
+    return line if len(values) > 1 else F.when(values[0].isNull(), "").otherwise(line)
 
 
 def line_checksum(line: Column) -> Column:

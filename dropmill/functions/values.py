@@ -15,7 +15,10 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DOUBLE = rf"\A(?:[\x00-\x20]*+{_DECIMAL}[\x00-\x20]*+|NaN|-?Inf|-?Infinity)\z"
 _PLAIN_YEAR = r"\A[0-9]{4}\z"
 _FIGURE = r"\A[\x00-\x20]*+-?[0-9]{1,15}(?:\.[0-9]{1,6})?[\x00-\x20]*+\z"
-_LARGE_DOUBLE = 1e16
+# Every decimal of up to 15 digits is a double of its own, and 17 digits tell all doubles apart.
+_SAFE_DIGITS, _MAX_DIGITS = 15, 17
+# Doubles in this range are whole numbers that two words of a decimal can hold.
+_EXACT_RANGE, _WORD = (2.0**53, 1e37), 1 << 62
 FIGURE_DECIMAL = "decimal(21,6)"
 
 
@@ -49,10 +52,35 @@ def printed(text: Column, data_type: str) -> Column:
 
 
 def _shortest(value: Column) -> Column:
-    """A double in the fewest digits. Before version 19, Java prints 2.401E21 with 17 of them."""
-    brief = F.regexp_replace(F.format_string("%.14E", value), r"(?<=\.[0-9]{1,14}?)0*E\+", "E")
-    is_large = F.abs(value).between(_LARGE_DOUBLE, sys.float_info.max)
-    return F.when(is_large & (brief.try_cast("double") == value), brief).otherwise(value.cast("string"))
+    """A double in the fewest digits that read back as it.
+
+    Before version 19, Java gives some doubles with an exponent more digits than they need. Those are
+    rounded to ever more digits until they are the same double again.
+    """
+    usual, size = value.cast("string"), F.abs(value)
+    suspect = usual.contains("E") & ((F.length(usual) > _SAFE_DIGITS) | (size < sys.float_info.min))
+    digits, exponent = _digits_and_exponent(size)
+
+    def rounded(n_digits: Column) -> Column:
+        kept = ((F.left(digits, n_digits + 1).cast("bigint") + 5).cast("decimal(19,0)") / 10).cast("bigint")
+        spelled = F.regexp_replace(kept.cast("string"), r"^(.)(.*?)0*$", "$1.$2")
+        power = exponent + F.length(kept.cast("string")) - n_digits
+        return F.concat(F.regexp_replace(spelled, r"\.$", ".0"), F.lit("E"), power.cast("string"))
+
+    spellings = F.transform(F.sequence(F.lit(1), F.lit(_MAX_DIGITS)), rounded)
+    first = F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double") == size), 0)
+    return F.coalesce(F.when(suspect, F.concat(F.when(value < 0, "-").otherwise(""), first)), usual)
+
+
+def _digits_and_exponent(size: Column) -> tuple[Column, Column]:
+    """Large whole numbers get their exact digits, as rounding twice could miss the nearest spelling."""
+    high = (size / float(_WORD)).try_cast("bigint")
+    low = (size - high * float(_WORD)).try_cast("bigint")
+    exact = (high.cast("decimal(19,0)") * F.lit(_WORD).cast("decimal(19,0)") + low).cast("string")
+    mantissa, exponent = (F.substring_index(size.cast("string"), "E", side) for side in (1, -1))
+    is_whole = size.between(*_EXACT_RANGE)
+    digits = F.when(is_whole, exact).otherwise(F.replace(mantissa, F.lit(".")))
+    return F.rpad(digits, _MAX_DIGITS + 1, "0"), F.when(is_whole, F.length(exact) - 1).otherwise(exponent.try_cast("int"))
 
 
 def plain_year(text: Column) -> Column:

@@ -104,8 +104,7 @@ def conflicts(rows: DataFrame) -> DataFrame:
 
 def latest_changes(rows: DataFrame) -> DataFrame:
     """What was ``added``, ``removed`` or ``revised`` between each area's last two periods."""
-    area, period = Window.partitionBy("number"), F.col("period")
-    old, new = F.col("old"), F.col("new")
+    period, old, new = F.col("period"), F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
@@ -115,12 +114,15 @@ def latest_changes(rows: DataFrame) -> DataFrame:
     def row_in(name: str) -> Column:
         return F.max(F.when(period == F.col(name), F.struct("value")))
 
+    # An area has few periods however many rows it has, so they are found by an aggregate.
+    periods = F.sort_array(F.collect_set(period), asc=False)
+    last_two = rows.where(has_key()).groupBy("number").agg(
+        F.get(periods, 1).alias("old_period"), F.get(periods, 0).alias("new_period")
+    )
     return (
         _newest_per_period(rows)
-        .withColumn("age", F.dense_rank().over(area.orderBy(period.desc())))
-        .where(F.col("age") <= 2)
-        .withColumns({"old_period": F.min(period).over(area), "new_period": F.max(period).over(area)})
-        .where(F.col("old_period") < F.col("new_period"))
+        .join(materialize(last_two.dropna()), "number")
+        .where(period >= F.col("old_period"))
         .groupBy(*OBSERVATION, "old_period", "new_period")
         .agg(row_in("old_period").alias("old"), row_in("new_period").alias("new"))
         .withColumns({"change": change, "old_value": old["value"], "new_value": new["value"]})

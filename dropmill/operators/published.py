@@ -91,20 +91,20 @@ def _source_positions(names: list[str], entry: Entry | None) -> list[int] | None
     return [names.index(name) if name in names else -1 for name in entry.columns]
 
 
-def upgraded_lines(lines: DataFrame, registry: Registry) -> DataFrame:
-    """The new content of the files that carry an older header: the current header, and each
-    record with its values under their current columns. ``line_no`` gives the order only."""
-    firsts = lines.groupBy(FILE).agg(F.min(F.struct("line_no", "line")).alias("first"))
-    firsts = firsts.select(*FILE, "first.*").withColumn("names", _pipe_fields())
-    outdated = local_table(
-        lines.sparkSession,
-        [
-            (period, keyword, line_no, line, positions)
-            for period, keyword, line_no, line, names in collect_small(firsts, "published files")
-            if (positions := _source_positions(names, registry.datasets.get(keyword)))
-        ],
-        "period string, keyword string, header_no bigint, header string, positions array<int>",
-    )
+def outdated_files(headers: DataFrame, registry: Registry) -> list[tuple]:
+    """Period, keyword, header and column positions of the files whose first ``line`` is an older header."""
+    return [
+        (period, keyword, line, positions)
+        for period, keyword, line, names in collect_small(headers.select(*FILE, "line", _pipe_fields()), "files")
+        if (positions := _source_positions(names, registry.datasets.get(keyword)))
+    ]
+
+
+def upgraded_lines(lines: DataFrame, files: Sequence[tuple], registry: Registry) -> DataFrame:
+    """The new content of :func:`outdated_files`: the current header, and each record with its
+    values under their current columns. ``line_no`` gives the order only."""
+    schema = "period string, keyword string, header string, positions array<int>"
+    outdated = local_table(lines.sparkSession, files, schema)
 
     def moved(entry: Entry) -> Column:
         positions = [F.get("positions", i) for i in range(max(len(entry.fields), 1))]
@@ -117,4 +117,4 @@ def upgraded_lines(lines: DataFrame, registry: Registry) -> DataFrame:
         .withColumn("fields", _pipe_fields())
         .select(*FILE, "line_no", registry.per_keyword(moved, "string").alias("line"))
     )
-    return records.union(outdated.select(*FILE, "header_no", header_of(registry)))
+    return records.union(outdated.select(*FILE, F.lit(-1), header_of(registry)))

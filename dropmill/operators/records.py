@@ -12,16 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill.functions import text, values
+from dropmill.sources.lines import read_lines
 from dropmill.sources.registry import Entry, Field, Registry
 
-# A whole file of more bytes than this has its lines spread over several tasks.
-LARGE_CELL_BYTES = 4 << 20
-
-_BUNDLE_LINES = 5000
 _BLOCK_COLUMNS = ("content", "block_start", "lines_before")
 # One RFC 4180 record: line ends count only outside quotes.
 _MULTILINE_RECORD = r'(?:"[^"]*+"|[^"\n]++|")++'
@@ -52,25 +49,9 @@ def _printed_field(index: int, data_type: str) -> Column:
 
 
 def explode_records(files: DataFrame, lines: Column, name: str) -> DataFrame:
-    """A row for each of a whole file's ``lines`` but the header, with ``record_no`` from 1.
-
-    The lines of a large file are dealt out in bundles, so that the work on its records doesn't
-    fall to the task that read it. All other files stay where they are.
-    """
-    keep = [column for column in files.columns if column != "content"]
-    is_large = F.octet_length("content") > LARGE_CELL_BYTES
-    starts = F.sequence(F.lit(0), F.array_size("lines"), F.lit(_BUNDLE_LINES))
-    bundles = F.transform(starts, lambda start: F.slice("lines", start + 1, _BUNDLE_LINES))
-    dealt = (
-        files.where(is_large)
-        .select(*keep, lines.alias("lines"))
-        .select(*keep, F.posexplode(bundles).alias("bundle", "bundled"))
-        .hint("rebalance")
-        .select(*keep, F.posexplode("bundled"), F.col("bundle").cast("bigint") * _BUNDLE_LINES)
-    )
-    staying = files.where(~is_large).select(*keep, F.posexplode(lines), F.lit(0).cast("bigint"))
-    numbered = staying.union(dealt).toDF(*keep, "record_no", name, "lines_before")
-    return _without_header(numbered)
+    """A row for each of a whole file's ``lines`` but the header, with ``record_no`` from 1."""
+    numbered = files.select("*", F.posexplode(lines).alias("record_no", name))
+    return _without_header(numbered.withColumn("lines_before", F.lit(0).cast("bigint")))
 
 
 def _without_header(lines: DataFrame) -> DataFrame:
@@ -96,6 +77,14 @@ def read_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     return raw_records(files, wanted).withColumn("fields", fields_of_line(text.COMMA))
 
 
+def read_file_records(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``file``, ``record_no``, ``raw_line`` and ``fields`` of plain comma-separated files, or of all the
+    files below folders. Spark's text source reads them, so a large file is split among tasks."""
+    lines = read_lines(spark, locations, counted=~text.is_blank(F.col("line")))
+    records = lines.toDF("file", "record_no", "raw_line").where("record_no > 0")
+    return records.withColumn("fields", fields_of_line(text.COMMA))
+
+
 def count_records(content: Column) -> Column:
     """The number of records in a whole file, without making a row of each."""
     n_lines = F.array_size(text.filled_lines(text.file_text(content)))
@@ -142,9 +131,9 @@ def published_values(registry: Registry) -> Column:
 
 
 @cache
-def published_line(registry: Registry) -> Column:
+def published_line(registry: Registry, delimiter: str = text.PIPE) -> Column:
     """A record's line of pipe text, for records of mixed keywords."""
-    return registry.per_keyword(lambda entry: text.pipe_line(printed_fields(entry)), "string")
+    return registry.per_keyword(lambda entry: text.pipe_line(printed_fields(entry), delimiter), "string")
 
 
 def has_bad_number(entry: Entry) -> Column:

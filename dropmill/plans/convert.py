@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +13,7 @@ from dropmill import storage
 from dropmill.functions.periods import is_valid_period
 from dropmill.functions.text import strip
 from dropmill.operators import routing
+from dropmill.operators.dialects import Dialect, describe_dialects, with_dialects
 from dropmill.operators.groups import keep_last
 from dropmill.operators.published import line_changes
 from dropmill.operators.records import printed_fields, published_line, published_values
@@ -20,9 +21,10 @@ from dropmill.plans.extract import extract_members
 from dropmill.plans.intake import Intake, list_datasets, member_records
 from dropmill.sinks.datasets import KEYS, header_lines, write_datasets
 from dropmill.sinks.files import publish_files
+from dropmill.sinks.layout import FILES, by_keys, folder_column, require_layout
 from dropmill.sinks.reports import write_report
 from dropmill.sources import landing as landing_zone
-from dropmill.sources.published import publish_times, scan_file_lines
+from dropmill.sources.published import publish_times, read_dataset_lines, scan_file_lines
 from dropmill.sources.registry import Entry, Registry
 from dropmill.workspace import collect_small, concurrently, local_table, store
 
@@ -30,43 +32,51 @@ RECORD_ORDER = (*routing.MEMBER_ORDER, "record_no")
 COLLISION_RULES = ("union", "last")
 STRICT_KEYS = ("dir_name", *KEYS)
 
+OnPublished = Callable[[str, str], None]
+
 
 @dataclass(frozen=True)
 class Conversion:
-    """What a run did: a row per published dataset, and the location of its report."""
+    """What a run did: a row per published dataset, and where its reports are. That of each member's
+    ``dialects`` is written only if members weren't simply read as comma text."""
 
     datasets: list[Row]
     report: str
+    dialects: str | None = None
 
 
 def publish_as_datasets(
-    members: DataFrame, registry: Registry, output: str, keys: Sequence[str] = KEYS
+    members: DataFrame, registry: Registry, output: str, keys: Sequence[str] = KEYS, dialect: Dialect = Dialect()
 ) -> list[Row]:
     """Publish members as folders of part files. Records go from archive to output unshuffled."""
 
     def rows_of(entry: Entry) -> DataFrame:
-        records = member_records(members.where(F.col("keyword") == entry.keyword), keys)
+        records = member_records(members.where(F.col("keyword") == entry.keyword), keys, dialect)
         return records.withColumn("values", F.array(*printed_fields(entry)))
 
     datasets = list_datasets(members, keys)
-    write_datasets(members.sparkSession, output, registry, datasets, rows_of, keys)
+    write_datasets(members.sparkSession, output, registry, datasets, rows_of, keys, dialect.output_delimiter)
     return datasets
 
 
-def file_lines(members: DataFrame, registry: Registry, datasets: Sequence[Row]) -> DataFrame:
+def file_lines(
+    members: DataFrame, registry: Registry, datasets: Sequence[Row], dialect: Dialect = Dialect()
+) -> DataFrame:
     """Header and records of each dataset, for one file in the order :data:`RECORD_ORDER`."""
-    registry = registry.only({dataset.keyword for dataset in datasets})
-    records = member_records(members, [*KEYS, *routing.MEMBER_ORDER])
-    lines = records.select(*KEYS, *RECORD_ORDER, published_line(registry).alias("line"))
-    headers = header_lines(members.sparkSession, registry, datasets)
+    registry, delimiter = registry.only({dataset.keyword for dataset in datasets}), dialect.output_delimiter
+    records = member_records(members, [*KEYS, *routing.MEMBER_ORDER], dialect)
+    lines = records.select(*KEYS, *RECORD_ORDER, published_line(registry, delimiter).alias("line"))
+    headers = header_lines(members.sparkSession, registry, datasets, delimiter)
     return lines.unionByName(headers, allowMissingColumns=True)
 
 
-def publish_as_files(members: DataFrame, registry: Registry, output: str) -> list[Row]:
-    """Publish members as one ordered ``<period>/<keyword>.csv`` per dataset."""
-    datasets = list_datasets(members)
-    publish_files(file_lines(members, registry, datasets), RECORD_ORDER, output)
-    return datasets
+def _require_zone(output: str, single_file: bool) -> None:
+    require_layout(output, FILES if single_file else by_keys(KEYS))
+
+
+def _holds_single_files(output: str) -> bool:
+    """Whether a zone has single files, as an empty one will, and not folders of parts."""
+    return require_layout(output, FILES, by_keys(KEYS)) == FILES
 
 
 def _convert(
@@ -75,7 +85,16 @@ def _convert(
     single_file: bool,
     extraction: str | None = None,
     overwrite: bool = False,
+    dialect: Dialect = Dialect(),
+    on_published: OnPublished | None = None,
 ) -> Conversion:
+    def publish() -> list[Row]:
+        if not single_file:
+            return publish_as_datasets(members, registry, output, dialect=dialect)
+        datasets = list_datasets(members)
+        publish_files(file_lines(members, registry, datasets, dialect), RECORD_ORDER, output, (), on_published)
+        return datasets
+
     def extract_and_report() -> str:
         set_aside = intake.set_aside
         if extraction is not None:
@@ -83,10 +102,12 @@ def _convert(
             set_aside = set_aside.union(extracted.unwritable)
         return write_report(set_aside, output)
 
+    registry, steps = intake.registry, [publish, extract_and_report]
     members = keep_last(intake.members, KEYS, routing.MEMBER_ORDER) if overwrite else intake.members
-    sink = publish_as_files if single_file else publish_as_datasets
-    publish = partial(sink, members, intake.registry, output)
-    return Conversion(*concurrently(members.sparkSession, [publish, extract_and_report]))
+    if not dialect.reads_comma_text:
+        members = with_dialects(members, registry, dialect)
+        steps.append(partial(write_report, describe_dialects(members), output))
+    return Conversion(*concurrently(members.sparkSession, steps))
 
 
 def convert_latest(
@@ -100,6 +121,8 @@ def convert_latest(
     single_file: bool = False,
     strict: bool = False,
     max_member_bytes: int | None = None,
+    dialect: Dialect = Dialect(),
+    on_published: OnPublished | None = None,
 ) -> Conversion:
     """Convert the archives of the latest monthly directory into one dataset per keyword.
 
@@ -107,34 +130,51 @@ def convert_latest(
     what becomes of several members with one keyword or name. ``union`` combines them, and gives
     each archive its own extraction folder. ``last`` keeps only the last by archive and entry, and
     extracts to ``<period>/<member>``. ``single_file`` publishes ``<period>/<keyword>.csv`` in
-    place of a folder of parts.
+    place of a folder of parts, and tells ``on_published`` of each. ``dialect`` holds the options
+    for reading and writing.
 
-    Unusable input, such as a member that unpacks to more than ``max_member_bytes``, is reported
-    and passed over. With ``strict`` it stops the run before anything is written.
+    Unusable input is reported and passed over. With ``strict`` it stops the run once the report is
+    written, and so does a member that unpacks to more than ``max_member_bytes`` in any case.
     """
     if on_collision not in COLLISION_RULES:
         raise ValueError(f"on_collision must be one of {COLLISION_RULES}")
+    _require_zone(output, single_file)
     intake = Intake.of_latest(spark, landing, Registry.load(registry_file), max_member_bytes)
     if strict:
-        intake.require_clean()
-    return _convert(intake, output, single_file, extraction, overwrite=on_collision == "last")
+        intake.require_clean(output)
+    elif max_member_bytes is not None:
+        intake.require_no_oversized(output)
+    return _convert(intake, output, single_file, extraction, on_collision == "last", dialect, on_published)
 
 
 def preview_latest(spark: SparkSession, landing: str, registry_file: str, output: str) -> DataFrame:
-    """A dry run: the lines, headers too, that converting the latest directory into single files
-    would add to the output zone or remove from it."""
+    """A dry run: the lines that converting the latest directory would add to the output zone or
+    remove from it. Headers count in single files, but not in folders of parts."""
+    single_files = _holds_single_files(output)
     intake = Intake.of_latest(spark, landing, Registry.load(registry_file))
     datasets = list_datasets(intake.members)
-    before = scan_file_lines(spark, output, [(dataset.period, dataset.keyword) for dataset in datasets])
-    return line_changes(before, file_lines(intake.members, intake.registry, datasets))
+    after = file_lines(intake.members, intake.registry, datasets)
+    if single_files:
+        return line_changes(scan_file_lines(spark, output, [(d.period, d.keyword) for d in datasets]), after)
+    period, keyword = (F.col(folder_column(key)) for key in KEYS)
+    replaced = period.isin([d.period for d in datasets]) & keyword.isin([d.keyword for d in datasets])
+    before = read_dataset_lines(spark, output, KEYS, replaced, intake.registry.has_blank_lines)
+    return line_changes(before, after.where(F.col("record_no").isNotNull()))
 
 
 def convert_all(
-    spark: SparkSession, landing: str, registry_file: str, output: str, *, single_file: bool = False
+    spark: SparkSession,
+    landing: str,
+    registry_file: str,
+    output: str,
+    *,
+    single_file: bool = False,
+    dialect: Dialect = Dialect(),
 ) -> Conversion:
     """Convert every month in one run. Directories of the same period are combined."""
+    _require_zone(output, single_file)
     intake = Intake.of_all(spark, landing, Registry.load(registry_file))
-    return _convert(intake, output, single_file)
+    return _convert(intake, output, single_file, dialect=dialect)
 
 
 def convert_latest_distinct(
@@ -217,16 +257,16 @@ def republish_stale(
     """Convert, in full, the periods with an archive that arrived after they were published.
 
     ``published`` has ``period`` and ``published_at``. Returns ``n_members`` and ``n_new_members``
-    of each file that was replaced. Archives of other periods are not opened.
+    of each dataset that was replaced, in the zone's layout. Archives of other periods are not opened.
     """
-    spark = archives.sparkSession
+    spark, single_files = archives.sparkSession, _holds_single_files(output)
     times = published.groupBy("period").agg(F.max("published_at").alias("published_at"))
     times = local_table(spark, collect_small(times, "periods"), times.schema.toDDL())
     is_new = F.coalesce(F.col("modified_at") > F.col("published_at"), F.lit(True))
     archives = archives.join(F.broadcast(times), "period", "left").withColumn("is_new", is_new)
     stale = collect_small(archives.where("is_new").select("period").distinct(), "periods")
     intake = Intake.of(archives.where(F.col("period").isin([row.period for row in stale])), registry)
-    _convert(intake, output, single_file=True)
+    _convert(intake, output, single_files)
     counts = F.count("*").alias("n_members"), F.count_if("is_new").alias("n_new_members")
     return intake.members.groupBy(*KEYS).agg(*counts)
 

@@ -14,7 +14,7 @@ from dropmill.plans.intake import Intake
 from dropmill.sinks.contents import write_members
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources.registry import Registry
-from dropmill.workspace import checkpoint
+from dropmill.workspace import checkpoint, shared_folder
 
 UNWRITABLE = "unwritable_name"
 
@@ -45,18 +45,21 @@ def extract_members(manifest: DataFrame, zone: str, flat: bool = False) -> Extra
     return Extraction(results.where("written").drop("written"), unwritable)
 
 
-def _extract(intake: Intake, zone: str, flat: bool) -> DataFrame:
+def _extract(intake: Intake, zone: str, reports: str | None, flat: bool) -> DataFrame:
     extraction = extract_members(intake.manifest, zone, flat)
     passed_over = intake.set_aside.where(~F.col("reason").isin(routing.HARMLESS))
-    write_report(passed_over.union(extraction.unwritable), zone)
+    write_report(passed_over.union(extraction.unwritable), reports or shared_folder(passed_over.sparkSession))
     return extraction.files
 
 
-def extract_latest(spark: SparkSession, landing: str, zone: str) -> DataFrame:
-    """Unpack the latest directory to ``<period>/<member>``; later members replace earlier ones."""
-    return _extract(Intake.of_latest(spark, landing, Registry()), zone, flat=True)
+def extract_latest(spark: SparkSession, landing: str, zone: str, reports: str | None = None) -> DataFrame:
+    """Unpack the latest directory to ``<period>/<member>``; later members replace earlier ones.
+
+    The zone gets nothing else. The report goes below ``reports``, by default the shared folder.
+    """
+    return _extract(Intake.of_latest(spark, landing, Registry()), zone, reports, flat=True)
 
 
-def extract_all(spark: SparkSession, landing: str, zone: str) -> DataFrame:
-    """Unpack every archive of every month into a folder of its own."""
-    return _extract(Intake.of_all(spark, landing, Registry()), zone, flat=False)
+def extract_all(spark: SparkSession, landing: str, zone: str, reports: str | None = None) -> DataFrame:
+    """Unpack every archive of every month into a folder of its own, and report likewise."""
+    return _extract(Intake.of_all(spark, landing, Registry()), zone, reports, flat=False)

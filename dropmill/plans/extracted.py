@@ -13,13 +13,14 @@ from dropmill.errors import UnbalancedCounts
 from dropmill.functions import paths, text
 from dropmill.operators import repairs, routing
 from dropmill.operators.groups import keep_last
-from dropmill.operators.records import problem_of, published_line, read_records
+from dropmill.operators.records import problem_of, published_line, read_file_records, read_records
 from dropmill.plans.mixed import publish_stored, staged_by_keyword, store_by_keyword
 from dropmill.sinks.datasets import KEYS, header_lines
 from dropmill.sinks.files import publish_files
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources.blocks import read_blocks
 from dropmill.sources.folders import list_files
+from dropmill.sources.lines import is_hidden
 from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Registry
 from dropmill.workspace import collect_small, concurrently, local_table, store
@@ -42,6 +43,19 @@ def list_extracted(spark: SparkSession, zone: str, periods: Sequence[str] | None
     )
 
 
+def _records_in_zone(files: DataFrame) -> DataFrame:
+    """The records of one file for each dataset. Only files with a hidden name pass through Python."""
+    spark, columns = files.sparkSession, [*KEYS, "record_no", "fields"]
+    listed = collect_small(files.select(*KEYS, "location"), "datasets")
+    visible = [row for row in listed if not is_hidden(row.location.rpartition("/")[2])]
+    hidden = files.where(~F.col("location").isin([row.location for row in visible]))
+    places = [(row.period, row.keyword, storage.uri_path(row.location)) for row in visible]
+    places = local_table(spark, places, "period string, keyword string, uri_path string")
+    plain = read_file_records(spark, [row.location for row in visible])
+    plain = plain.withColumn("uri_path", paths.uri_path(F.col("file"))).join(F.broadcast(places), "uri_path")
+    return plain.select(columns).union(read_records(read_blocks(hidden, KEYS)).select(columns))
+
+
 def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFrame:
     """Publish extracted files as if one by one, each replacing ``<period>/<keyword>.csv``.
 
@@ -56,7 +70,7 @@ def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFram
     deciding = collect_small(last, "datasets")
     registry = registry.only({row.keyword for row in deciding})
     chosen = routed.where(F.col("file_id").isin([row.file_id for row in deciding]))
-    records = read_records(chosen if "content" in files.columns else read_blocks(chosen, KEYS))
+    records = read_records(chosen) if "content" in files.columns else _records_in_zone(chosen)
     lines = records.select(*KEYS, "record_no", published_line(registry).alias("line"))
     lines = lines.unionByName(header_lines(spark, registry, deciding), allowMissingColumns=True)
     named = files.withColumn("path", F.concat_ws("/", "period", "path"))
@@ -101,7 +115,8 @@ def convert_and_reconcile(
         reject = partial(store, stored.where(~is_good).drop("fields"), quarantine)
         _, rejected = concurrently(spark, [publish, reject])
 
-    published = read_dataset_lines(spark, output).groupBy(*KEYS).agg(F.count("*").alias("n_published"))
+    published = read_dataset_lines(spark, output, with_blank=registry.has_blank_lines)
+    published = published.groupBy(*KEYS).agg(F.count("*").alias("n_published"))
     quarantined = rejected.groupBy(*KEYS).agg(F.count("*").alias("n_quarantined"))
     ledger = local_table(spark, expected, counted.schema.toDDL())
     ledger = ledger.join(published, list(KEYS), "left").join(quarantined, list(KEYS), "left").fillna(0)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill.errors import NoDatedDirectory, RejectedDelivery
-from dropmill.operators import routing
+from dropmill.operators import dialects, routing
+from dropmill.operators.dialects import Dialect
 from dropmill.operators.records import bind, read_records
 from dropmill.sinks.datasets import KEYS
-from dropmill.sinks.reports import report_rows
+from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources import landing
 from dropmill.sources.archives import inspect_archives
 from dropmill.sources.blocks import read_blocks
@@ -20,7 +21,6 @@ from dropmill.sources.registry import Field, Registry
 from dropmill.workspace import checkpoint, collect_small
 
 BAD_MONTH = "bad_month"
-_OFFENDERS_IN_ERROR = 10
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,20 @@ class Intake:
         records = member_records(self.members.where(F.col("keyword") == keyword), keep)
         return bind(records, fields or self.registry.datasets[keyword].fields, keep)
 
-    def require_clean(self) -> None:
-        """Fail, naming the first offenders, if anything but macOS metadata is set aside."""
-        offenders = self.set_aside.where(F.col("reason") != routing.METADATA)
-        if first := offenders.orderBy("path", "entry_no").take(_OFFENDERS_IN_ERROR):
-            named = "; ".join(f"{r.reason}: {r.path} {r.member or ''}".rstrip() for r in first)
-            raise RejectedDelivery(f"{offenders.count()} inputs can't be used, among them {named}")
+    def require_clean(self, reports: str) -> None:
+        """Fail if anything but macOS metadata is set aside, with all offenders in a report."""
+        self._require_none(F.col("reason") != routing.METADATA, reports)
+
+    def require_no_oversized(self, reports: str) -> None:
+        """Fail if a member is over the size limit, since its dataset would be published without it."""
+        self._require_none(F.col("reason") == routing.OVERSIZED, reports)
+
+    def _require_none(self, offends: Column, reports: str) -> None:
+        offenders = self.set_aside.where(offends)
+        if first := offenders.orderBy("path", "entry_no").first():
+            named = f"{first.reason}: {first.path} {first.member or ''}".rstrip()
+            report = write_report(self.set_aside, reports)
+            raise RejectedDelivery(f"{offenders.count()} inputs can't be used, first {named}. See {report}", report)
 
 
 def list_datasets(members: DataFrame, keys: Sequence[str] = KEYS) -> list[Row]:
@@ -97,6 +105,12 @@ def list_datasets(members: DataFrame, keys: Sequence[str] = KEYS) -> list[Row]:
     return sorted(collect_small(members.groupBy(*keys).agg(*totals), "datasets"))
 
 
-def member_records(members: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of members, streamed out of their archives, with the ``keep`` columns."""
-    return read_records(read_blocks(members.where(F.col("n_records") > 0), keep, group="period"))
+def member_records(members: DataFrame, keep: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """The records of members, streamed out of their archives, with the ``keep`` columns.
+
+    For any dialect but the default, members need the columns that ``with_dialects`` adds.
+    """
+    filled = members.where(F.col("n_records") > 0)
+    if dialect.reads_comma_text:
+        return read_records(read_blocks(filled, keep, group="period"))
+    return dialects.read_in_dialects(read_blocks(filled, [*keep, *dialects.COLUMNS], group="period"), dialect)

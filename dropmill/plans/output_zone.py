@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.functions import paths, text
-from dropmill.operators.published import upgraded_lines
+from dropmill.functions import text
+from dropmill.operators.published import outdated_files, upgraded_lines
 from dropmill.sinks.files import publish_files
-from dropmill.sources.blocks import read_blocks
-from dropmill.sources.folders import list_files
-from dropmill.sources.published import read_file_lines
+from dropmill.sinks.layout import FILES, require_layout
+from dropmill.sources.lines import file_part, read_lines, scan_lines
+from dropmill.sources.published import read_file_lines, read_headers
 from dropmill.sources.registry import Registry
 from dropmill.workspace import collect_small, local_table
 
@@ -50,20 +50,17 @@ def merge_parts(
     Parts are taken in name order. The first line of each is its header, and only that of the
     first non-empty part is kept. All other lines stay as they are, with LF line ends.
     """
-    path = F.col("path")
-    in_period = paths.below_top_folder(path)
-    parts = (
-        list_files(spark, staging, ["/".join(directory) for directory in directories])
-        .where(paths.below_top_folder(in_period).startswith(PART_PREFIX) & (F.col("size_bytes") > 0))
-        .withColumns({"period": paths.top_folder(path), "keyword": paths.top_folder(in_period)})
-    )
-    firsts = collect_small(parts.groupBy("period", "keyword").agg(F.min(path)), "staging directories")
-    blocks = read_blocks(parts, ["period", "keyword", "path"])
-    split = F.posexplode(text.all_lines(F.col("text"))).alias("index", "line")
-    lines = blocks.withColumn("text", text.decode(F.col("content"))).select("*", split)
-    is_header = (F.col("block_start") == 0) & (F.col("index") == 0)
-    lines = lines.where(~is_header | path.isin([first for *_, first in firsts]))
-    publish_files(lines, ["path", "block_start", "index"], output, expected=directories)
+    folders = [storage.join(staging, *directory) for directory in directories]
+    for folder in folders:
+        storage.require_folder(folder)
+    lines = read_lines(spark, folders, f"{PART_PREFIX}*")
+    lines = lines.withColumns({"period": file_part(-3), "keyword": file_part(-2), "part": file_part(-1)})
+    is_header, directory = F.col("line_no") == 0, ["period", "keyword"]
+    firsts = scan_lines(spark, folders, f"{PART_PREFIX}*").select("file").distinct()
+    firsts = firsts.groupBy(file_part(-3), file_part(-2)).agg(F.min(F.struct(file_part(-1), "file"))["file"])
+    first_files = [file for *_, file in collect_small(firsts, "staging directories")]
+    lines = lines.where(~is_header | F.col("file").isin(first_files))
+    publish_files(lines.select(*directory, "part", "line_no", "line"), ["part", "line_no"], output, directories)
 
 
 def resume_publishing(spark: SparkSession, staging: str, output: str) -> dict[tuple[str, str], str]:
@@ -92,5 +89,7 @@ def resume_publishing(spark: SparkSession, staging: str, output: str) -> dict[tu
 
 def upgrade_files(spark: SparkSession, output: str, registry: Registry) -> list[tuple[str, str]]:
     """Rewrite the published files that carry an older header; returns which ones they were."""
-    lines = upgraded_lines(read_file_lines(spark, output), registry)
-    return publish_files(lines, ["line_no"], output)
+    require_layout(output, FILES)
+    outdated = outdated_files(read_headers(spark, output), registry)
+    lines = read_file_lines(spark, output, [(period, keyword) for period, keyword, *_ in outdated])
+    return publish_files(upgraded_lines(lines, outdated, registry), ["line_no"], output)

@@ -31,7 +31,7 @@ def current_table(spark: SparkSession, location: str) -> KeyedTable:
         combined = keep_last(rows, OBSERVATION, NEWNESS, earliest)
         return combined.withColumn("first_period", F.col("earliest")).drop("earliest")
 
-    return KeyedTable(spark, location, _CURRENT_SCHEMA, combine)
+    return KeyedTable(spark, location, _CURRENT_SCHEMA, OBSERVATION, combine)
 
 
 def upsert(table: KeyedTable, rows: DataFrame, quarantine: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from dropmill import storage
 from dropmill.operators.records import bind
 from dropmill.plans.intake import Intake, list_datasets, member_records
-from dropmill.sinks.datasets import folder_column
+from dropmill.sinks.layout import folder_column
 from dropmill.sinks.files import fit_name
 from dropmill.sinks.reports import write_report
 from dropmill.sources.registry import Entry, Registry

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropmill import storage
 from dropmill.operators import figures, manifests, nesting, observations, routing
 from dropmill.plans import extract, salvage
 from dropmill.plans.intake import Intake
@@ -108,7 +107,8 @@ def archive_salvage(spark: SparkSession, folder: str) -> DataFrame:
 def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack every archive into its own folder; gives each file's size and hash as read back."""
     snapshot = Snapshot(spark, folder)
-    files = extract.extract_all(spark, snapshot.restore_landing(), snapshot.location("extracted"))
+    zones = snapshot.location("extracted"), snapshot.location("reports")
+    files = extract.extract_all(spark, snapshot.restore_landing(), *zones)
     columns = "period", "archive_path", "member", "size_bytes"
     written = files.select(*columns, F.col("target").alias("location"))
     return with_digests(written).select(*columns, "sha256")
@@ -118,8 +118,8 @@ def extract_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the latest directory into its month's folder; gives the files found there."""
     snapshot = Snapshot(spark, folder)
     zone = snapshot.location("extracted")
-    files = extract.extract_latest(spark, snapshot.restore_landing(), zone)
-    found = with_digests(list_files(spark, zone, storage.visible_subfolders(zone)))
+    files = extract.extract_latest(spark, snapshot.restore_landing(), zone, snapshot.location("reports"))
+    found = with_digests(list_files(spark, zone))
     found = found.join(files.select("path", "n_sources"), "path", "left")
     return found.select("path", "size_bytes", "sha256", "n_sources")
 

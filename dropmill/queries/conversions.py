@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropmill import storage
 from dropmill.functions.text import pipe_line
+from dropmill.operators.dialects import DETECT, Dialect
 from dropmill.operators.published import FILE, fingerprints
 from dropmill.plans import convert, typed_tables
-from dropmill.plans.intake import Intake, list_datasets
-from dropmill.sinks.datasets import values_of
-from dropmill.sinks.files import commit_files, stage_files
+from dropmill.sinks.datasets import KEYS, values_of
 from dropmill.sources.landing import select_archives
 from dropmill.sources.published import read_dataset_lines, read_file_lines, scan_file_lines
 from dropmill.sources.registry import Registry
 from dropmill.sources.snapshot import Snapshot
-from dropmill.workspace import concurrently, local_table
+from dropmill.workspace import collect_small, concurrently, local_table
+
+
+class _Stopped(Exception):
+    """Ends the first run of the restart drill."""
 
 
 def _restore(snapshot: Snapshot) -> list[str]:
@@ -24,12 +30,25 @@ def _restore(snapshot: Snapshot) -> list[str]:
     return concurrently(snapshot.spark, [snapshot.restore_landing, snapshot.restore_registry])
 
 
+def _published_lines(spark: SparkSession, registry_file: str, output: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    return read_dataset_lines(spark, output, keys, with_blank=Registry.load(registry_file).has_blank_lines)
+
+
 def convert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: every record of the latest directory, as published per keyword."""
     snapshot = Snapshot(spark, folder)
-    output = snapshot.location("output")
-    convert.convert_latest(spark, *_restore(snapshot), snapshot.location("extracted"), output)
-    return read_dataset_lines(spark, output)
+    (landing, registry), output = _restore(snapshot), snapshot.location("output")
+    convert.convert_latest(spark, landing, registry, snapshot.location("extracted"), output)
+    return _published_lines(spark, registry, output)
+
+
+def convert_mixed_dialects(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on members of any encoding, delimiter and column order, published with semicolons."""
+    snapshot = Snapshot(spark, folder)
+    (landing, registry), output = _restore(snapshot), snapshot.location("output")
+    dialect = Dialect(encoding=DETECT, delimiter=DETECT, binding="name", output_delimiter=";")
+    convert.convert_latest(spark, landing, registry, None, output, dialect=dialect)
+    return _published_lines(spark, registry, output)
 
 
 def _latest_as_files(snapshot: Snapshot, on_collision: str) -> DataFrame:
@@ -74,19 +93,19 @@ def publish_preview(spark: SparkSession, folder: str) -> DataFrame:
 def convert_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every month; gives each dataset's members, and its size and sum as read back."""
     snapshot = Snapshot(spark, folder)
-    output = snapshot.location("output")
-    conversion = convert.convert_all(spark, *_restore(snapshot), output)
+    (landing, registry), output = _restore(snapshot), snapshot.location("output")
+    conversion = convert.convert_all(spark, landing, registry, output)
     datasets = local_table(spark, conversion.datasets, "period string, keyword string, n_members bigint")
-    written = fingerprints(read_dataset_lines(spark, output)).withColumnRenamed("n_lines", "n_records")
+    written = fingerprints(_published_lines(spark, registry, output)).withColumnRenamed("n_lines", "n_records")
     return datasets.join(written, FILE, "left").fillna(0)
 
 
 def convert_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Convert each directory all or nothing; gives its verdict and the records read back."""
     snapshot = Snapshot(spark, folder)
-    output = snapshot.location("output")
-    verdicts = convert.convert_each_strictly(spark, *_restore(snapshot), output)
-    lines = read_dataset_lines(spark, output, convert.STRICT_KEYS)
+    (landing, registry), output = _restore(snapshot), snapshot.location("output")
+    verdicts = convert.convert_each_strictly(spark, landing, registry, output)
+    lines = _published_lines(spark, registry, output, convert.STRICT_KEYS)
     written = lines.groupBy("dir_name").agg(F.count("*").alias("n_records"))
     return verdicts.join(written, "dir_name", "left").fillna(0)
 
@@ -94,17 +113,21 @@ def convert_strict(spark: SparkSession, folder: str) -> DataFrame:
 def convert_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: stop the conversion after its first published file and start it again.
 
-    Gives every file of the final zone, which must equal that of one unbroken run.
+    The second run works while the first one is halted, so it meets that run's staging files as it would
+    after a crash. Gives every file of the final zone, which must equal that of one unbroken run.
     """
     snapshot = Snapshot(spark, folder)
     restores = [snapshot.restore_landing, snapshot.restore_registry, snapshot.restore_output]
     landing, registry, output = concurrently(spark, restores)
-    with storage.scratch_folder(output) as leftovers:
-        stopped = Intake.of_latest(spark, landing, Registry.load(registry))
-        lines = convert.file_lines(stopped.members, stopped.registry, list_datasets(stopped.members))
-        commit_files(stage_files(lines, convert.RECORD_ORDER, leftovers)[:1], output)
-        restarted = convert.convert_latest(spark, landing, registry, None, output, single_file=True)
-    written = [(dataset.period, dataset.keyword, True) for dataset in restarted.datasets]
+    run = partial(convert.convert_latest, spark, landing, registry, None, output, single_file=True)
+    written = []
+
+    def halt_and_restart(*_: str) -> None:
+        run(on_published=lambda *file: written.append((*file, True)))
+        raise _Stopped
+
+    with suppress(_Stopped):
+        run(on_published=halt_and_restart)
     replaced = local_table(spark, written, "period string, keyword string, replaced boolean")
     files = fingerprints(scan_file_lines(spark, output)).join(replaced, FILE, "left")
     return files.fillna(False).select(*FILE, "replaced", "n_lines", "line_sum")
@@ -113,11 +136,12 @@ def convert_restart(spark: SparkSession, folder: str) -> DataFrame:
 def convert_stale_months(spark: SparkSession, folder: str) -> DataFrame:
     """Convert again only the months that got archives after they were published, or never were."""
     snapshot = Snapshot(spark, folder)
-    files, output = concurrently(spark, [snapshot.restore_arrivals, snapshot.restore_output])
-    archives = select_archives(files, snapshot.table("landing_dirs"))
+    arrivals, output = concurrently(spark, [snapshot.restore_arrivals, snapshot.restore_output])
+    archives = select_archives(arrivals, snapshot.table("landing_dirs"))
     before = snapshot.table("published_lines")
     replaced = convert.republish_stale(archives, before, snapshot.registry, output)
-    new = scan_file_lines(spark, output).groupBy(FILE).agg((F.count("*") - 1).alias("n_records"))
+    files = [tuple(row) for row in collect_small(replaced.select(FILE), "datasets")]
+    new = scan_file_lines(spark, output, files).groupBy(FILE).agg((F.count("*") - 1).alias("n_records"))
     old = before.groupBy(FILE).agg(F.count("*").alias("old_lines"))
     return replaced.join(new, FILE).join(old, FILE, "left").fillna(0)
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill.functions import paths
-from dropmill.operators import encodings, headers, observations, profiles, recognition, records
+from dropmill.operators import encodings, headers, observations, profiles, recognition, records, references
 from dropmill.operators.published import FILE
 from dropmill.operators.repairs import UNREPAIRED
 from dropmill.plans import extracted, mixed
 from dropmill.sinks.contents import write_contents
 from dropmill.sinks.reports import report_rows, write_report
-from dropmill.sources.blocks import read_blocks
 from dropmill.sources.folders import list_files, with_digests
+from dropmill.sources.lines import file_part
 from dropmill.sources.published import read_file_lines
 from dropmill.sources.registry import Field, string_fields
 from dropmill.sources.snapshot import Snapshot
@@ -30,6 +30,8 @@ HOUSING_FIELDS = (
     Field("floor_area", "DoubleType"),
     Field("surveyed_on"),
 )
+# Where, from 1, each dataset holds the code of an area that Population should know.
+AREA_REFERENCES = {"PopulationAge": [1], "Housing": [1], "Land.Use": [1], "Migration": [1, 2]}
 REMARKS_KEYWORD = "Remarks"
 REMARKS_COLUMNS = ("number", "year", "remark")
 
@@ -40,8 +42,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     zone = snapshot.location("extracted")
     name = F.concat_ws("/", "period", "file_id")
     write_contents(snapshot.routed(HOUSING_KEYWORD), name, zone)
-    files = list_files(spark, zone).withColumn("file_id", paths.base_name(F.col("path")).cast("bigint"))
-    found = records.read_records(read_blocks(files, ["file_id"]))
+    found = records.read_file_records(spark, [zone]).withColumn("file_id", file_part(-1).cast("bigint"))
     return records.bind(found, HOUSING_FIELDS, ["file_id", "record_no"])
 
 
@@ -107,6 +108,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.select("keyword", "position", "column_name", *measures)
 
 
+def unknown_area_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The area codes that other datasets use but no Population record has, with a likely spelling."""
+    return references.unknown_codes(Snapshot(spark, folder).routed(), observations.KEYWORD, AREA_REFERENCES)
+
+
 def volume_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's records per month, flagged where they jump or collapse."""
     return profiles.volume_drift(profiles.record_volumes(Snapshot(spark, folder).routed()))
@@ -123,8 +129,11 @@ def transcode_files(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     rewritten = encodings.transcode(snapshot.routed())
     name = F.format_string("%s/%d_%s", "period", "file_id", paths.base_name(F.col("path")))
-    write_contents(rewritten, name, snapshot.location("transcoded"))
-    return with_digests(rewritten).select("file_id", "encoding", "line_ends", "size_bytes", "sha256")
+    zone = snapshot.location("transcoded")
+    write_contents(rewritten, name, zone)
+    file_id = F.substring_index(paths.base_name(F.col("path")), "_", 1).cast("bigint").alias("file_id")
+    written = with_digests(list_files(spark, zone)).select(file_id, "size_bytes", "sha256")
+    return rewritten.select("file_id", "encoding", "line_ends").join(written, "file_id")
 
 
 def convert_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_convert_archives(spark: SparkSession, folder: str) -> DataFrame:
         return archives.convert_arrivals(arrivals, snapshot.registry, output, quarantine, checkpoint)
 
     _replay(snapshot, snapshot.restore_arrivals(), ["path"], job)
-    lines = archives.read_traced_lines(spark, output)
+    lines = archives.read_traced_lines(spark, output, snapshot.registry.has_blank_lines)
     totals = fingerprints(lines, ["archive_path", "keyword", "period"])
     return totals.withColumnRenamed("n_lines", "n_records")
 
@@ -109,7 +109,7 @@ def stream_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         return records.follow_latest(files, snapshot.registry, root, checkpoint)
 
     _replay(snapshot, snapshot.table("extracted_files"), ["file_id"], job)
-    return records.read_live_lines(spark, root)
+    return records.read_live_lines(spark, root, snapshot.registry.has_blank_lines)
 
 
 def stream_population_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,39 +15,37 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions.text import PIPE, pipe_line, writable
+from dropmill.sinks.layout import by_keys, require_layout
 from dropmill.sources.registry import Entry, Registry
-from dropmill.workspace import concurrently, local_table
+from dropmill.workspace import concurrently, local_table, materialize
 
 KEYS = ("period", "keyword")
 
 
-def folder_column(key: str) -> str:
-    """The partition column for a key, named so that a dataset can have a ``period`` of its own."""
-    return f"delivery_{key}"
-
-
 def values_of(entry: Entry) -> list[Column]:
     """The elements of the ``values`` column, one per field of an entry."""
     return [F.col("values")[i] for i in range(len(entry.fields))]
 
 
 @cache
-def header_of(registry: Registry) -> Column:
+def header_of(registry: Registry, delimiter: str = PIPE) -> Column:
     """The header line for the row's ``keyword``."""
 
     def header(entry: Entry) -> Column:
-        return pipe_line([F.lit(name) for name in entry.columns or [""]])
+        return pipe_line([F.lit(name) for name in entry.columns or [""]], delimiter)
 
     return registry.per_keyword(header, "string")
 
 
-def header_lines(spark: SparkSession, registry: Registry, datasets: Sequence[Row]) -> DataFrame:
+def header_lines(
+    spark: SparkSession, registry: Registry, datasets: Sequence[Row], delimiter: str = PIPE
+) -> DataFrame:
     """``period``, ``keyword`` and the header ``line`` of each dataset."""
     for row in datasets:
         registry.datasets[row.keyword].require_table()
     keys = [(row.period, row.keyword) for row in datasets]
     table = local_table(spark, keys, "period string, keyword string")
-    return table.withColumn("line", header_of(registry))
+    return table.withColumn("line", header_of(registry, delimiter))
 
 
 def write_delimited(
@@ -62,6 +60,18 @@ def write_delimited(
     writer.partitionBy(*partition_by).csv(location)
 
 
+def _write_lone_column(table: DataFrame, root: str, folders: Sequence[str], delimiter: str) -> None:
+    """Spark's CSV writer drops a record that is a single null, so such tables are written as text."""
+    n_tasks, name = table.sparkSession.sparkContext.defaultParallelism, table.columns[0]
+    task = (F.spark_partition_id() % n_tasks).alias("task")
+    line = pipe_line([F.col("value")], delimiter).alias("line")
+    lines = materialize(table.toDF("value", *folders).select(*folders, task, F.lit(True).alias("is_record"), line))
+    headers = lines.select(*folders, "task").distinct().select("*", F.lit(False), pipe_line([F.lit(name)], delimiter))
+    parts = lines.union(headers).repartitionById(n_tasks, "task").sortWithinPartitions(*folders, "is_record")
+    writer = parts.select(*folders, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("maxRecordsPerFile", 0).partitionBy(*folders).text(root)
+
+
 def write_datasets(
     spark: SparkSession,
     root: str,
@@ -69,30 +79,34 @@ def write_datasets(
     datasets: Sequence[Row],
     rows_of: Callable[[Entry], DataFrame],
     keys: Sequence[str] = KEYS,
+    delimiter: str = PIPE,
 ) -> None:
     """Replace the listed datasets and leave all others alone.
 
-    ``datasets`` has ``keys`` and ``n_records`` for each. ``rows_of`` gives the rows of one
-    keyword: ``keys`` and the array ``values``. There is one write per keyword, however many
-    months and files it has. Spark stages it and swaps the folders only once it has succeeded.
+    ``datasets`` has ``n_records`` and the ``keys``, or just the first ones, for each. ``rows_of`` gives
+    the rows of one keyword: ``keys`` and the array ``values``. There is one write per keyword, however
+    many months and files it has. Spark stages it and swaps the folders only once it has succeeded.
     """
-    folders = [folder_column(key) for key in keys]
+    folders = require_layout(root, by_keys(keys))
     as_folders = [F.col(key).alias(folder) for key, folder in zip(keys, folders)]
     entries = {row.keyword: registry.datasets[row.keyword].require_table() for row in datasets}
 
     def folder_of(entry: Entry, key: str) -> Column:
         """A constant where there is only one folder, which spares the writer from sorting by it."""
-        names = {row[key] for row in datasets if row.keyword == entry.keyword}
+        names = {row[key] for row in datasets if row.keyword == entry.keyword and key in row}
         return F.lit(names.pop()) if len(names) == 1 else F.col(key)
 
     def write(entry: Entry) -> None:
         columns = *writable(values_of(entry)), *(folder_of(entry, key) for key in keys)
         table = rows_of(entry).select(*columns).toDF(*entry.columns, *folders)
-        write_delimited(table, root, folders, partitionOverwriteMode="dynamic")
+        if len(entry.fields) == 1:
+            _write_lone_column(table, root, folders, delimiter)
+        else:
+            write_delimited(table, root, folders, partitionOverwriteMode="dynamic", sep=delimiter)
 
     def write_headers(empty: list[tuple]) -> None:
         table = local_table(spark, empty, ", ".join(f"{key} string" for key in keys))
-        writer = table.select(header_of(registry), *as_folders).coalesce(1).write
+        writer = table.select(header_of(registry, delimiter), *as_folders).coalesce(1).write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*folders).text(root)
 

@@ -10,25 +10,22 @@ from __future__ import annotations
 import re
 import shutil
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
+from dropmill.sinks.layout import EMPTY_PARTITION, FILES, require_layout
 from dropmill.tasks import for_each, task_count
-from dropmill.workspace import collect_small, local_table
+from dropmill.workspace import local_table
 
 FILE_SUFFIX = ".csv"
 
-# Creating a file and its folder takes about as long as writing this many bytes.
-_CREATE_COST_BYTES = 1 << 20
 _PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/part-([0-9]+)[^/]*")
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNFIT_IN_NAME = re.compile(r"[%/:\x00]|^[._]")
 
 
@@ -51,17 +48,9 @@ def file_location(root: str, period: str, keyword: str) -> str:
 
 def _write_parts(lines: DataFrame, order: Sequence[Column | str], folder: str) -> None:
     keys = ["period", "keyword", *(f"order_{i}" for i in range(len(order)))]
-    # The lines are read three times: to size the sort, to sample its ranges and to shuffle them.
-    lines = lines.select("period", "keyword", *order, "line").toDF(*keys, "line")
-    lines.persist(StorageLevel.DISK_ONLY)
-    try:
-        files = lines.groupBy("period", "keyword").agg(F.sum(F.octet_length("line") + 1))
-        n_bytes = sum(size + _CREATE_COST_BYTES for *_, size in collect_small(files, "files"))
-        ordered = lines.repartitionByRange(task_count(lines.sparkSession, n_bytes), *keys)
-        writer = ordered.sortWithinPartitions(*keys).select("period", "keyword", "line").write
-        writer.option("maxRecordsPerFile", 0).partitionBy("period", "keyword").text(folder)
-    finally:
-        lines.unpersist()
+    ordered = lines.select("period", "keyword", *order, "line").toDF(*keys, "line").orderBy(keys)
+    writer = ordered.select("period", "keyword", "line").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("period", "keyword").text(folder)
 
 
 def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
@@ -69,7 +58,7 @@ def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
     found = []
     for path, entry in storage.list_folder(folder, recursive=True):
         if part := _PART.fullmatch(path):
-            key = tuple(unquote(name.replace(_EMPTY_PARTITION, "")) for name in part.group(1, 2))
+            key = tuple(unquote(name.replace(EMPTY_PARTITION, "")) for name in part.group(1, 2))
             found.append((key, int(part[3]), storage.join(folder, path), entry.size))
     parts = defaultdict(list)
     for key, _, location, size in sorted(found):
@@ -130,23 +119,23 @@ def stage_files(
     return staged
 
 
-def commit_files(staged: Iterable[StagedFile], root: str) -> None:
-    """Move staged files to their places in the output zone, each in one step."""
-    for file in staged:
-        storage.move(file.location, file_location(root, file.period, file.keyword))
-
-
 def publish_files(
     lines: DataFrame,
     order: Sequence[Column | str],
     root: str,
     expected: Iterable[tuple[str, str]] = (),
+    on_published: Callable[[str, str], None] | None = None,
 ) -> list[tuple[str, str]]:
-    """Stage and commit files, and return the period and keyword of each.
+    """Stage files and move each to its place in one step. Returns their periods and keywords.
 
     Nothing is replaced until every file is whole, and the staging folder goes in any case.
+    ``on_published`` is told the period and keyword of each file as soon as it is in place.
     """
+    require_layout(root, FILES)
     with storage.scratch_folder(root) as staging:
         staged = stage_files(lines, order, staging, expected)
-        commit_files(staged, root)
+        for period, keyword, location in staged:
+            storage.move(location, file_location(root, period, keyword))
+            if on_published is not None:
+                on_published(period, keyword)
     return [(file.period, file.keyword) for file in staged]

@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.workspace import local_table, read_table
+from dropmill.workspace import local_table
+
+# The number of a segment, and its bytes.
+Segment = tuple[int, int]
 
 _STATE_FILE = "_current.json"
-# The table is rewritten once its pending batches reach this share of its size, or this number.
+# The table is rewritten once its pending batches reach this share of its size.
 _REWRITE_SHARE = 0.5
+# More pending batches than this are combined into one.
 _MAX_PENDING = 32
 
 
 class KeyedTable:
     """Upserts on plain Parquet, for one writer at a time.
 
-    ``combine`` reduces rows to one per key. It must give the same result however often a row is
-    repeated, which makes merging a batch again harmless.
+    ``combine`` reduces rows to one per value of ``keys``. It must give the same result however often
+    a row is repeated, which makes merging a batch again harmless.
 
-    A merge writes only its own batch, and readers combine the pending batches with the table.
-    When they have grown, the result is written to the other of two folders. So the work per
-    merge follows the size of the batch, not that of the table. A small state file, replaced
-    last, says what is current; a stop at any point leaves the table as it was.
+    A merge writes only its own batch, as a segment. Readers combine the pending segments with just those
+    rows of the table that have their keys. Many small segments are combined into one, and only when they
+    are large next to the table is that rewritten, to the other of two folders. So the work follows the
+    size of the batches, not that of the table. A small state file, replaced last, says what is
+    current; a stop at any point leaves the table as it was.
     """
 
     def __init__(
@@ -34,50 +39,66 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         schema: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self._spark = spark
         self._location = storage.absolute(location)
         self._schema = schema
+        self._keys = list(keys)
         self._combine = combine
 
     def read(self) -> DataFrame:
-        side, sizes = self._state()
-        if not sizes:
+        side, segments = self._state()
+        if not segments:
             return local_table(self._spark, [], self._schema)
-        table = read_table(self._spark, self._folder(side), f"{self._schema}, segment int")
-        current = table.where(F.col("segment") < len(sizes)).drop("segment")
-        return current if len(sizes) == 1 else self._combine(current)
+        table = self._read(side, segments[:1])
+        if len(segments) == 1:
+            return table
+        # Spark broadcasts the pending keys while they are few, and the table is then not shuffled.
+        pending = self._read(side, segments[1:])
+        touched, untouched = (table.join(pending, self._keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._combine(touched.unionByName(pending)))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and update those of known ones."""
-        side, sizes = self._state()
-        segment = self._folder(side, len(sizes))
-        self._combine(rows).write.mode("overwrite").parquet(segment)
-        sizes.append(_folder_bytes(segment))
-        self._commit(side, sizes)
-        if len(sizes) > _MAX_PENDING or sum(sizes[1:]) > _REWRITE_SHARE * sizes[0]:
+        side, segments = self._state()
+        segments.append(self._write(self._combine(rows), side, segments))
+        self._commit(side, segments)
+        (_, table_bytes), *pending = segments
+        if sum(n_bytes for _, n_bytes in pending) > _REWRITE_SHARE * table_bytes:
             self._rewrite("a" if side == "b" else "b")
+        elif len(pending) > _MAX_PENDING:
+            self._commit(side, [segments[0], self._write(self._combine(self._read(side, pending)), side, segments)])
+
+    def _read(self, side: str, segments: Sequence[Segment]) -> DataFrame:
+        folders = [storage.literal_glob(self._folder(side, number)) for number, _ in segments]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, side: str, earlier: Sequence[Segment]) -> Segment:
+        number = earlier[-1][0] + 1 if earlier else 0
+        rows.write.mode("overwrite").parquet(self._folder(side, number))
+        return number, _folder_bytes(self._folder(side, number))
 
     def _rewrite(self, side: str) -> None:
         writer = self.read().withColumn("segment", F.lit(0)).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").partitionBy("segment")
-        writer.parquet(self._folder(side))
-        self._commit(side, [_folder_bytes(self._folder(side))])
+        writer.parquet(storage.join(self._location, side))
+        storage.make_folder(self._folder(side, 0))
+        self._commit(side, [(0, _folder_bytes(self._folder(side, 0)))])
 
-    def _folder(self, side: str, segment: int | None = None) -> str:
-        folder = storage.join(self._location, side)
-        return folder if segment is None else storage.join(folder, f"segment={segment}")
+    def _folder(self, side: str, segment: int) -> str:
+        return storage.join(self._location, side, f"segment={segment}")
 
-    def _state(self) -> tuple[str, list[int]]:
+    def _state(self) -> tuple[str, list[Segment]]:
         location = storage.join(self._location, _STATE_FILE)
         if not storage.info(location).is_file:
             return "a", []
         state = json.loads(storage.read_bytes(location))
-        return state["side"], state["segment_bytes"]
+        return state["side"], state["segments"]
 
-    def _commit(self, side: str, sizes: list[int]) -> None:
-        state = json.dumps({"side": side, "segment_bytes": sizes})
+    def _commit(self, side: str, segments: Sequence[Segment]) -> None:
+        state = json.dumps({"side": side, "segments": segments})
         storage.write_bytes(storage.join(self._location, _STATE_FILE), state.encode())
 
 

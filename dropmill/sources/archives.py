@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
 from dropmill.tasks import byte_ranges, flat_map, spread_by_size
+from dropmill.workspace import materialize
 
 # A larger archive is tested by several tasks, each taking the entries that start in its range.
 SLICE_BYTES = 64 << 20
@@ -94,8 +95,9 @@ def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
 
     start, end = F.col("start"), F.when(F.col("end") < F.col("size_bytes"), F.col("end"))
     slices = byte_ranges(archives, SLICE_BYTES)
-    rows = flat_map(slices, inspect, ["location", start, end], _INSPECTED, [*keep, "start"])
-    rows = rows.withColumn("fault", F.max("fault").over(Window.partitionBy("location")))
+    rows = materialize(flat_map(slices, inspect, ["location", start, end], _INSPECTED, [*keep, "start"]))
+    faults = rows.dropna(subset="fault").groupBy("location").agg(F.max("fault").alias("fault"))
+    rows = rows.drop("fault").join(faults, "location", "left").select(rows.columns)
     wanted = F.when(F.col("entry_no").isNull(), start == 0).otherwise(F.col("fault").isNull())
     return rows.where(wanted).drop("start")
 

@@ -1,4 +1,6 @@
-"""Text files and archive members as *blocks*: rows that each hold a run of whole lines.
+"""Archive members as *blocks*: rows that each hold a run of whole lines.
+
+This is for what Spark's text source can't open: members, and plain files with a hidden name.
 
 A block has the columns ``content``, ``block_start``, its offset in the file, and ``lines_before``,
 the number of non-blank lines in the file's earlier blocks. Blocks bound the size of a row whatever
@@ -8,34 +10,31 @@ the size of a file, and let the lines of one huge file be parsed by many tasks.
 from __future__ import annotations
 
 import codecs
-import re
 from collections.abc import Iterable, Iterator, Sequence
-from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.sources.zipped import FileOpener
-from dropmill.tasks import byte_ranges, flat_map, spread_by_size, spread_by_weight, task_count, weight
-from dropmill.workspace import checkpoint, collect_small
+from dropmill.tasks import flat_map, spread_by_weight, task_count, weight
+from dropmill.workspace import collect_small
 
 # A file of more bytes than this is too much for one task to parse.
 LARGE_FILE_BYTES = 16 << 20
 
 _BLOCK = "block_start bigint, lines_before bigint, content binary"
-_LINE_END = re.compile(rb"[\r\n]")
 _SPACES = bytes(byte for byte in range(0x21) if byte not in b"\r\n")
 _LINE_END_OR_TEXT = bytes(ord("\n") if byte in b"\r\n" else ord("x") for byte in range(256))
 _MEMBERS_PER_UNIT = 64
 
 
 class LineCounter:
-    """Counts non-blank lines in chunks of bytes. ``at_start`` tells whether they begin a file."""
+    """Counts the non-blank lines of a file that comes in chunks of bytes."""
 
-    def __init__(self, at_start: bool = True) -> None:
+    def __init__(self) -> None:
         self.count = 0
-        self._last = b"" if at_start else b"\n"
+        self._last = b""
 
     def update(self, chunk: bytes) -> None:
         if not self._last:
@@ -59,56 +58,15 @@ def cut_at_line_ends(chunks: Iterable[bytes]) -> Iterator[bytes]:
         yield rest
 
 
-def _blocks(chunks: Iterable[bytes], start: int = 0, lines_before: int = 0) -> Iterator[tuple]:
-    lines, previous = LineCounter(at_start=start == 0), b""
+def _blocks(chunks: Iterable[bytes]) -> Iterator[tuple]:
+    start, lines, previous = 0, LineCounter(), b""
     for block in cut_at_line_ends(chunks):
         if previous:
             lines.update(previous)
-        yield start, lines_before + lines.count, block
+        yield start, lines.count, block
         start, previous = start + len(block), block
 
 
-def next_line_start(stream: BinaryIO, offset: int) -> int:
-    """The first offset, from ``offset`` on, at which a line starts or the file ends."""
-    if offset == 0:
-        return 0
-    position = stream.seek(offset - 1)
-    for chunk in storage.chunks(stream):
-        if line_end := _LINE_END.search(chunk):
-            position = stream.seek(position + line_end.start())
-            return position + (2 if stream.read(2) == b"\r\n" else 1)
-        position += len(chunk)
-    return position
-
-
-def _measure_range(location: str, start: int, end: int) -> Iterator[tuple]:
-    """The bounds of a range, moved to the starts of lines, and its number of non-blank lines."""
-    with storage.open_input(location) as stream:
-        start, end = next_line_start(stream, start), next_line_start(stream, end)
-        lines = LineCounter(at_start=start == 0)
-        stream.seek(start)
-        for chunk in storage.chunks(stream, end - start):
-            lines.update(chunk)
-    yield start, end, lines.count
-
-
-def _blocks_of_range(location: str, start: int, end: int, lines_before: int) -> Iterator[tuple]:
-    with storage.open_input(location) as stream:
-        stream.seek(start)
-        yield from _blocks(storage.chunks(stream, end - start), start, lines_before)
-
-
-def _read_in_ranges(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The blocks of large plain files. Many tasks count their lines first, and then read them."""
-    bounds, carried = ["location", "start", "end"], list(dict.fromkeys([*keep, "location"]))
-    schema = "start bigint, end bigint, n_lines bigint"
-    measured = flat_map(byte_ranges(files, LARGE_FILE_BYTES), _measure_range, bounds, schema, carried)
-    up_to_here = F.sum("n_lines").over(Window.partitionBy("location").orderBy("start", "end"))
-    ranges = checkpoint(measured.withColumn("lines_before", up_to_here - F.col("n_lines")))
-    ranges = spread_by_size(ranges, F.col("end") - F.col("start"), bounds)
-    return flat_map(ranges, _blocks_of_range, [*bounds, "lines_before"], _BLOCK, keep)
-
-
 def entry_no_of(files: DataFrame) -> Column:
     """``entry_no`` for archive members, and null for plain files."""
     return F.col("entry_no") if "entry_no" in files.columns else F.lit(None).cast("int")
@@ -149,7 +107,5 @@ def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None)
     blocks = read(files.where(~is_large), small)
     if not large:
         return blocks
-    if "entry_no" not in files.columns:
-        return blocks.union(_read_in_ranges(files.where(is_large), keep))
     n_tasks = task_count(files.sparkSession, sum(large.values()))
     return blocks.union(read(files.where(is_large), large).repartition(n_tasks, *keep, "block_start"))

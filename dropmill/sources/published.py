@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import paths
 from dropmill.functions.text import is_blank
-from dropmill.sinks.datasets import KEYS, folder_column
+from dropmill.sinks.datasets import KEYS
 from dropmill.sinks.files import FILE_SUFFIX, file_location
-from dropmill.workspace import local_table, materialize
+from dropmill.sinks.layout import FILES, folder_column, layout_of
+from dropmill.sources.blocks import cut_at_line_ends
+from dropmill.sources.folders import list_files
+from dropmill.sources.lines import file_part, read_lines, scan_lines
+from dropmill.tasks import flat_map
+from dropmill.workspace import local_table
 
 # Published files, each by its period and keyword.
 Files = Sequence[tuple[str, str]]
@@ -34,56 +40,56 @@ def _published_files(root: str) -> list[tuple[str, int]]:
 
 
 def publish_times(spark: SparkSession, root: str) -> DataFrame:
-    """``period`` and ``published_at``, in UTC, of every ``<period>/<keyword>.csv``."""
-    return local_table(spark, _published_files(root), "period string, published_at timestamp_ntz")
+    """``period`` and ``published_at``, in UTC, of every file of a zone of single files or of datasets."""
+    if not layout_of(root):
+        return local_table(spark, _published_files(root), "period string, published_at timestamp_ntz")
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.literal_glob(root))
+    since_epoch = F.col("modificationTime") - F.timestamp_micros(F.lit(0))
+    in_utc = (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("published_at")
+    return parts.select(F.substring_index(F.split_part("path", F.lit("/"), F.lit(-3)), "=", -1).alias("period"), in_utc)
 
 
-def _scan_files(spark: SparkSession, root: str, only: Files | None) -> DataFrame:
-    """Each ``line`` with its ``file``, as a URI, and the offset of the ``split`` it was read in."""
+def _locations(root: str, only: Files | None) -> list[str]:
     if only is None:
-        locations = [root] if _published_files(root) else []
-    else:
-        locations = [file_location(root, *file) for file in only]
-        locations = [location for location in locations if storage.info(location).is_file]
-    if not locations:
-        return local_table(spark, [], "file string, split bigint, line string")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{FILE_SUFFIX}")
-    scan = reader.text([storage.literal_glob(location) for location in locations])
-    placed = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
-    return placed.toDF("file", "split", "line")
+        return [root] if layout_of(root) == FILES else []
+    locations = (file_location(root, *file) for file in only)
+    return [location for location in locations if storage.info(location).is_file]
 
 
 def _period_and_keyword() -> list[Column]:
-    """Names are escaped twice in ``file``: once to fit a file system, and once as part of a URI."""
-    folder, name = (
-        paths.percent_decoded(paths.percent_decoded(F.split_part("file", F.lit("/"), F.lit(from_end))))
-        for from_end in (-2, -1)
-    )
+    """Names were escaped to fit a file system."""
+    folder, name = (paths.percent_decoded(file_part(from_end)) for from_end in (-2, -1))
     return [folder.alias("period"), F.regexp_replace(name, rf"\{FILE_SUFFIX}\z", "").alias("keyword")]
 
 
 def scan_file_lines(spark: SparkSession, root: str, only: Files | None = None) -> DataFrame:
     """``period``, ``keyword`` and ``line`` of every ``<period>/<keyword>.csv``, or ``only`` of
     those files with the listed periods and keywords that exist."""
-    return _scan_files(spark, root, only).select(*_period_and_keyword(), "line")
+    return scan_lines(spark, _locations(root, only), f"*{FILE_SUFFIX}").select(*_period_and_keyword(), "line")
 
 
 def read_file_lines(spark: SparkSession, root: str, only: Files | None = None) -> DataFrame:
-    """:func:`scan_file_lines` with each line's ``line_no``, from 0 within its file.
+    """:func:`scan_file_lines` with each line's ``line_no``, from 0 within its file."""
+    lines = read_lines(spark, _locations(root, only), f"*{FILE_SUFFIX}")
+    return lines.select(*_period_and_keyword(), "line_no", "line")
 
-    A window over a file would pull all of it through one task. Instead each split numbers its
-    own lines, and only the line counts of the splits are accumulated. The scan is stored first:
-    where Spark splits a file depends on the size of the cluster, which can change at any time.
-    """
-    lines = materialize(_scan_files(spark, root, only).withColumn("row_id", F.monotonically_increasing_id()))
-    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
-        .select("file", "split", *_period_and_keyword(), (n_before - F.col("first_id")).alias("shift"))
+
+def read_headers(spark: SparkSession, root: str) -> DataFrame:
+    """``period``, ``keyword`` and first ``line`` of every single file. Nothing after it is read."""
+
+    def first_line(location: str) -> Iterator[tuple]:
+        with storage.open_input(location) as stream:
+            for block in islice(cut_at_line_ends(storage.chunks(stream)), 1):
+                yield (block.splitlines()[0].decode("utf-8-sig", "replace"),)
+
+    files = list_files(spark, root, storage.visible_subfolders(root), recursive=False)
+    name = paths.percent_decoded(paths.base_name(F.col("path")))
+    files = files.where(name.endswith(FILE_SUFFIX)).select(
+        paths.percent_decoded(paths.top_folder(F.col("path"))).alias("period"),
+        F.left(name, F.length(name) - len(FILE_SUFFIX)).alias("keyword"),
+        "location",
     )
-    numbered = lines.join(materialize(splits), ["file", "split"])
-    return numbered.select(*KEYS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+    return flat_map(files, first_line, ["location"], "line string", KEYS)
 
 
 def read_folder_lines(
@@ -96,8 +102,8 @@ def read_folder_lines(
     """The data lines of a partitioned folder of delimited files, without each file's header.
 
     ``keys`` maps the partition columns to the names they get in the result. ``where`` is a
-    condition on the partition columns; folders that fail it aren't read. Blank lines, which
-    only a value with line breaks can cause, take a second scan and are given ``with_blank``.
+    condition on the partition columns; folders that fail it aren't read. Blank lines, which only
+    a value with line breaks or a lone null can cause, take a second scan and are given ``with_blank``.
     """
     has_data = storage.is_folder(root) and any("=" in name for name in storage.subfolders(root))
     if not has_data:
@@ -111,7 +117,11 @@ def read_folder_lines(
 
 
 def read_dataset_lines(
-    spark: SparkSession, root: str, keys: Sequence[str] = KEYS, where: Column | None = None
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str] = KEYS,
+    where: Column | None = None,
+    with_blank: bool = False,
 ) -> DataFrame:
     """``keys`` and ``line`` of every record in a zone of datasets."""
-    return read_folder_lines(spark, root, {folder_column(key): key for key in keys}, where)
+    return read_folder_lines(spark, root, {folder_column(key): key for key in keys}, where, with_blank)

@@ -51,6 +51,12 @@ def absolute(location: str) -> str:
     return resolve(location)[1] if is_mounted(location) else location.rstrip("/")
 
 
+def uri_path(location: str) -> str:
+    """A location without its scheme and authority."""
+    remote = _REMOTE.match(location)
+    return absolute(location) if remote is None else remote[3]
+
+
 def join(folder: str, *names: str) -> str:
     """The location of ``names`` below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])

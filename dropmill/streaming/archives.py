@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
-from dropmill.functions.text import PIPE
 from dropmill.operators.records import printed_fields
 from dropmill.plans.intake import Intake, list_datasets, member_records
 from dropmill.sinks.datasets import KEYS, write_datasets
+from dropmill.sinks.layout import by_keys, require_layout
 from dropmill.sources.folders import with_digests
 from dropmill.sources.published import read_dataset_lines
-from dropmill.sources.registry import Entry, Field, Registry
+from dropmill.sources.registry import Entry, Registry
 from dropmill.streaming.batches import append_batch, on_each_batch, read_batches
 from dropmill.streaming.notices import announce_archives, follow_notices
-from dropmill.workspace import concurrently, materialize
+from dropmill.workspace import collect_small, concurrently, materialize
 
-SOURCE_FIELD = Field("source_archive")
-BATCH_KEYS = (*KEYS, "batch")
+ARCHIVE_KEYS = (*KEYS, "archive")
+SOURCES_FOLDER = "_archives"
 
 UPLOAD = ["period", "sha256"]
 _TALLY_SCHEMA = (
@@ -37,25 +36,24 @@ def convert_arrivals(
     """Append each arriving archive's records to the dataset of its period and keyword, once.
 
     ``archives`` is a stream of arrival notices with ``archive_path``, ``period``, ``location``
-    and ``size_bytes``. Each line ends in the extra column ``source_archive``, the URL-encoded
-    path. A batch has its own folder in each dataset, which a repeat of that batch replaces.
+    and ``size_bytes``. The lines are those of the batch job. An archive has its own folder in each
+    dataset, which a repeat replaces. It is named by a hash of the path, and the table ``_archives`` in
+    the zone leads back from there.
     """
-    traced = Registry(tuple(replace(e, fields=(*e.fields, SOURCE_FIELD)) for e in registry.entries))
+    require_layout(output, by_keys(ARCHIVE_KEYS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, intake = batch.sparkSession, Intake.of(batch, registry)
-        members = intake.members.withColumn("batch", F.lit(str(batch_id)))
+        members = intake.members.where(F.col("n_records") > 0).withColumn("archive", F.md5("archive_path"))
 
         def rows_of(entry: Entry) -> DataFrame:
-            own = members.where(F.col("keyword") == entry.keyword)
-            own = own.withColumn("source", F.url_encode("archive_path"))
-            fields = printed_fields(registry.datasets[entry.keyword])
-            records = member_records(own, [*BATCH_KEYS, "source"])
-            return records.withColumn("values", F.array(*fields, F.col("source")))
+            records = member_records(members.where(F.col("keyword") == entry.keyword), ARCHIVE_KEYS)
+            return records.withColumn("values", F.array(*printed_fields(entry)))
 
         def publish() -> None:
-            datasets = list_datasets(members, BATCH_KEYS)
-            write_datasets(spark, output, traced, datasets, rows_of, BATCH_KEYS)
+            sources = members.select("archive", "archive_path").distinct()
+            append_batch(sources, storage.join(output, SOURCES_FOLDER), batch_id)
+            write_datasets(spark, output, registry, list_datasets(members), rows_of, ARCHIVE_KEYS)
 
         concurrently(spark, [publish, partial(append_batch, intake.set_aside, quarantine, batch_id)])
 
@@ -72,24 +70,25 @@ def convert_new_archives(
     notices, quarantine, checkpoint = (
         storage.join(storage.absolute(state), name) for name in ("notices", "quarantine", "checkpoint")
     )
+    require_layout(output, by_keys(ARCHIVE_KEYS))
     announce_archives(spark, landing, notices)
     writer = convert_arrivals(follow_notices(spark, notices), registry, output, quarantine, checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_traced_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that :func:`convert_arrivals` wrote, with their ``archive_path`` split off."""
-    line, source = F.col("line"), F.substring_index("line", PIPE, -1)
-    record = F.left(line, F.length(line) - F.length(source) - 1)
-    lines = read_dataset_lines(spark, output, BATCH_KEYS).drop("batch")
-    return lines.withColumns({"archive_path": F.url_decode(source), "line": record})
+def read_traced_lines(spark: SparkSession, output: str, with_blank: bool = False) -> DataFrame:
+    """The lines that :func:`convert_arrivals` wrote, each with the ``archive_path`` that it came from."""
+    sources = read_batches(spark, storage.join(output, SOURCES_FOLDER), "archive string, archive_path string")
+    lines = read_dataset_lines(spark, output, ARCHIVE_KEYS, with_blank=with_blank)
+    return lines.join(sources.drop("batch").distinct(), "archive").drop("archive")
 
 
 def pass_new_content(archives: DataFrame, output: str, ledger: str, checkpoint: str) -> DataStreamWriter:
     """Append each archive to ``output`` unless its bytes have been seen for its period.
 
     Each batch adds one tally per upload to ``ledger``, which is also the record of what has been
-    seen. Copies are combined into tallies before the shuffle, so a much-resent archive is no hot key.
+    seen. It is divided by period, and a batch reads only its own. Copies are combined into tallies
+    before the shuffle, so a much-resent archive is no hot key.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -100,8 +99,9 @@ def pass_new_content(archives: DataFrame, output: str, ledger: str, checkpoint:
             F.max("modified_at").alias("last_at"),
             F.min("archive_path").alias("archive_path"),
         )
-        append_batch(tallies, ledger, batch_id)
-        history = read_batches(spark, ledger, _TALLY_SCHEMA)
+        append_batch(tallies, ledger, batch_id, ["period"])
+        periods = [period for (period,) in collect_small(batch.select("period").distinct(), "periods")]
+        history = read_batches(spark, ledger, _TALLY_SCHEMA).where(F.col("period").isin(periods))
         seen = history.where(F.col("batch") < batch_id)
         fresh = history.where(F.col("batch") == batch_id).join(seen, UPLOAD, "left_anti")
         chosen = materialize(fresh.select("archive_path", "sha256"))

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
-from dropmill.workspace import local_table, read_table
+from dropmill.workspace import intermediates, local_table, read_table
 
 
 def on_each_batch(
     stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    """Run ``process`` on each batch, and free its intermediate results when it is done."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with intermediates(batch.sparkSession):
+            process(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 
 
 def batch_folder(table: str, batch_id: int) -> str:

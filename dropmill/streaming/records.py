@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
-from dropmill.operators.records import bind, keep_if, problem_of, read_records
+from dropmill.operators.records import bind, problem_of, read_records
 from dropmill.plans import population
-from dropmill.plans.mixed import publish_records
-from dropmill.sinks.datasets import folder_column
+from dropmill.plans.mixed import publish_stored, staged_by_keyword
+from dropmill.sinks.datasets import write_delimited
+from dropmill.sinks.layout import by_keys, partition_folder, require_layout
 from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Entry, Field, Registry
 from dropmill.streaming.batches import append_batch, batch_folder, on_each_batch
-from dropmill.workspace import collect_small, concurrently
+from dropmill.workspace import collect_small, concurrently, materialize
 
-_LIVE_FILE = "_live.json"
 _LIVE_KEYS = ("keyword", "period", "batch")
 
 
@@ -37,10 +37,10 @@ def ingest_files(
     def process(batch: DataFrame, batch_id: int) -> None:
         records = read_records(batch.select("period", "file_id", "content"))
         records = records.withColumn("keyword", F.lit("")).withColumn("problem", problem)
-        place = ["period", "file_id", "record_no"]
-        good = bind(keep_if(records, F.col("problem").isNull()), fields, place)
-        bad = keep_if(records, F.col("problem").isNotNull())
-        bad = bind(bad, fields, [*place, "problem", "raw_line"])
+        records = records.withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
+        parsed = materialize(bind(records, fields, ["period", "file_id", "record_no", "problem", "raw_line"]))
+        good = parsed.where(F.col("problem").isNull()).drop("problem", "raw_line")
+        bad = parsed.where(F.col("problem").isNotNull())
         concurrently(
             batch.sparkSession,
             [
@@ -52,40 +52,43 @@ def ingest_files(
     return on_each_batch(files, checkpoint, process)
 
 
-def live_periods(root: str) -> dict[str, str]:
-    """The period that is live for each keyword."""
-    location = storage.join(root, _LIVE_FILE)
-    return json.loads(storage.read_bytes(location)) if storage.info(location).is_file else {}
-
-
-def _is_live(live: dict[str, str], keyword: str, period: str) -> Column:
-    pairs = [F.struct(F.lit(k).alias("k"), F.lit(p).alias("p")) for k, p in live.items()]
-    return F.struct(F.col(keyword).alias("k"), F.col(period).alias("p")).isin(pairs)
+def _live_period(dataset: str) -> str | None:
+    names = storage.visible_subfolders(dataset) if storage.is_folder(dataset) else []
+    return max((unquote(name.partition("=")[2]) for name in names), default=None)
 
 
 def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: str) -> DataStreamWriter:
     """Keep, per keyword, a dataset of the greatest period seen so far.
 
-    A period's files go to its own folder. ``_live.json`` names the live period of each keyword
-    and is replaced only after the data is written, so readers switch over in one step.
+    The first batch of a later period is staged, and then overwrites the keyword's whole folder, so no
+    reader ever finds two periods in it. The folder itself tells which period is live.
     """
+    require_layout(root, by_keys(_LIVE_KEYS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark, keyword, period = batch.sparkSession, F.col("keyword"), F.col("period")
         routed = batch.withColumn("keyword", registry.route(F.col("path"))).dropna(subset="keyword")
-        live = live_periods(root)
-        for keyword, period in collect_small(routed.groupBy("keyword").agg(F.max("period")), "keywords"):
-            live[keyword] = max(period, live.get(keyword, period))
-        records = read_records(routed.where(_is_live(live, "keyword", "period")))
-        publish_records(records.withColumn("batch", F.lit(str(batch_id))), registry, root, _LIVE_KEYS)
-        storage.write_bytes(storage.join(root, _LIVE_FILE), json.dumps(live).encode())
+        current, switching, wanted = [], [], F.lit(False)
+        for name, newest in collect_small(routed.groupBy(keyword).agg(F.max(period)), "keywords"):
+            dataset = storage.join(root, partition_folder("keyword", name))
+            live = _live_period(dataset)
+            if live is None or newest >= live:
+                current.append(Row(keyword=name, period=newest, batch=str(batch_id)))
+                wanted |= (keyword == name) & (period == newest)
+            if live is not None and newest > live:
+                switching.append(dataset)
+        records = read_records(routed.where(wanted)).withColumn("batch", F.lit(str(batch_id)))
+        with staged_by_keyword(records.select(*_LIVE_KEYS, "fields")) as stored:
+            for dataset in switching:
+                write_delimited(stored.select("batch", "period").limit(0), dataset, ["period"])
+            publish_stored(stored, registry, root, _LIVE_KEYS, expected=current)
 
     return on_each_batch(files, checkpoint, process)
 
 
-def read_live_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_live_lines(spark: SparkSession, root: str, with_blank: bool = False) -> DataFrame:
     """``keyword``, ``period`` and ``line`` of the live datasets."""
-    live = _is_live(live_periods(root), folder_column("keyword"), folder_column("period"))
-    return read_dataset_lines(spark, root, _LIVE_KEYS, live).drop("batch")
+    return read_dataset_lines(spark, root, _LIVE_KEYS, with_blank=with_blank).drop("batch")
 
 
 def upsert_population(rows: DataFrame, table: str, quarantine: str, checkpoint: str) -> DataStreamWriter:

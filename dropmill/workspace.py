@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_STEERING_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -43,15 +47,31 @@ def shared_folder(spark: SparkSession) -> str:
     return storage.absolute(context.getCheckpointDir())
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a ``with`` block in a folder that ends with it.
+
+    DataFrames that rest on them can't be used afterwards.
+    """
+    with storage.scratch_folder(shared_folder(spark)) as folder:
+        token = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(token)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, empty folder in the shared folder."""
-    folder = storage.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = storage.join(_job_folder.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
     storage.make_folder(folder)
     return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into the shared folder, and cut its lineage."""
+    if _job_folder.get():
+        return materialize(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -79,7 +99,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def collect_small(frame: DataFrame, what: str, limit: int = MAX_STEERING_ROWS) -> list[Row]:
     """Collect rows that steer a job, and fail instead of cutting them if there are too many."""
-    rows = frame.coalesce(1).limit(limit + 1).collect()
+    rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise TooLarge(f"more than {limit} {what}")
     return rows
@@ -95,5 +115,5 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first error."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(a)) for a in actions]
     return [future.result() for future in futures]

@@ -35,6 +35,23 @@ def convert_latest(z: Zones):
     return [(*_dataset(member), line) for member in z.usable_latest for line in member.lines]
 
 
+def convert_mixed_dialects(z: Zones):
+    for member in z.usable_latest:
+        try:
+            text = member.data.decode("utf-8-sig")
+        except UnicodeDecodeError:
+            text = member.data.decode("latin-1")
+        header, *records = [line for line in formats.lines_of(text) if line.strip(formats.SPACE)] or [""]
+        delimiter = max(",;\t", key=header.count)
+        given = [name.strip(formats.SPACE).lower() for name in formats.split(header, delimiter)]
+        names = [name.lower() for name in member.entry["names"]]
+        for record in records:
+            fields = formats.split(record, delimiter)
+            if sorted(given) == sorted(names):
+                fields = [formats.pad(fields, len(given))[given.index(name)] for name in names]
+            yield *_dataset(member), formats.pipe(formats.convert(fields, member.entry["types"]), ";")
+
+
 def convert_latest_single_file(z: Zones):
     return numbered(_files(z.usable_latest))
 

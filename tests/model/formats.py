@@ -97,17 +97,17 @@ def spell_double(value: float) -> str:
     return f"{'-' * (value < 0)}{digits[0]}.{digits[1:] or 0}E{shortest.adjusted()}"
 
 
-def pipe(values: list) -> str:
+def pipe(values: list, delimiter: str = "|") -> str:
     cells = []
     for value in values:
         if isinstance(value, str):
             value = value.strip(SPACE)
-            if not value or re.search(r'[|"\r\n]', value) or (not cells and value[0] == "#"):
+            if not value or set(value) & {delimiter, '"', "\r", "\n"} or (not cells and value[0] == "#"):
                 value = '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
         elif isinstance(value, float):
             value = spell_double(value)
         cells.append("" if value is None else str(value))
-    return "|".join(cells)
+    return delimiter.join(cells)
 
 
 def line_sum(lines: list[str]) -> int:

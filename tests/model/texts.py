@@ -7,6 +7,7 @@ import io
 import math
 import re
 from hashlib import sha256
+from itertools import pairwise
 
 from tests.model import formats
 from tests.model.archives import numbered
@@ -61,6 +62,48 @@ def registry_validation(z: Zones):
         )
 
 
+def _changes(kind, revalued, old, new):
+    """Both sides map a key to its value, in order."""
+    for key in old.keys() | new.keys():
+        if key not in old or key not in new:
+            yield key, f"{kind}_{'added' if key in new else 'removed'}", old.get(key), new.get(key)
+            continue
+        if old[key] != new[key]:
+            yield key, revalued, old[key], new[key]
+        if len(set(places := [str(list(side).index(key) + 1) for side in (old, new)])) > 1:
+            yield key, f"{kind}_moved", *places
+
+
+def registry_diff(z: Zones):
+    def fields(entry):
+        names = entry["names"]
+        return {(name, names[: i + 1].count(name)): entry["types"][i] for i, name in enumerate(names)}
+
+    for before, after in pairwise(z.valid_versions):
+        step, sides = (before.version_id, after.version_id), [{e["name"]: e for e in v.entries} for v in (before, after)]
+        keywords = ({name: entry["keyword"] for name, entry in side.items()} for side in sides)
+        for name, *change in _changes("entry", "keyword_changed", *keywords):
+            yield *step, name, None, None, *change
+        for name in sides[0].keys() & sides[1].keys():
+            for field, *change in _changes("field", "field_retyped", *(fields(side[name]) for side in sides)):
+                yield *step, name, *field, *change
+
+
+def unknown_area_codes(z: Zones):
+    def codes(keyword, position):
+        for file, _, line in _records(z.routed(keyword)):
+            if code := (pad(split(line), position)[position - 1] or "").strip(SPACE):
+                yield code, file
+
+    known = {code for code, _ in codes("Population", 1)}
+    for place in ("PopulationAge", 1), ("Housing", 1), ("Land.Use", 1), ("Migration", 1), ("Migration", 2):
+        for code, uses in group(codes(*place), lambda use: use[0]).items():
+            if code not in known:
+                periods, n_files = [file.period for _, file in uses], len({file.file_id for _, file in uses})
+                suggestion = min((other for other in known if other.lstrip("0") == code.lstrip("0")), default=None)
+                yield *place, code, len(uses), n_files, min(periods), max(periods), suggestion
+
+
 def keyword_route(z: Zones):
     for file in z.extracted:
         n_matches = sum(entry["keyword"] in file.path for entry in z.registry) if file.entry else 0

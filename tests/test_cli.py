@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dropmill.cli import main
-from tests.helpers import make_zip, read_tree, registry_document, write_tree
+from dropmill.sources.published import read_dataset_lines
+from dropmill.workspace import shared_folder
+from tests.helpers import make_zip, read_tree, registry_document, rows_of, write_tree
 
 MONTHS = "2024-07", "2024-08"
 
@@ -46,6 +50,31 @@ def test_commands_that_cover_every_month(run, tmp_path, command):
     assert [sum(month in name for name in written) for month in MONTHS] == [1, 1]
 
 
+def test_commands_share_one_place_for_each_dataset(spark, run, tmp_path, capsys, caplog):
+    zones, output = "--landing @in --registry @schemas.json --output @out", str(tmp_path / "out")
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", "h\na,1"))})
+    assert run(f"convert {zones}") == 0
+    published = read_tree(output)
+    assert run(f"refresh {zones}") == 0 == run(f"preview {zones}")
+    assert "Homes" not in capsys.readouterr().out
+    assert run(f"catch-up --state @state {zones}") == 1 == run(f"backfill --single-file {zones}")
+    assert "but this job needs single files" in caplog.text
+    assert read_tree(output) == published and not (tmp_path / "state").exists()
+
+    write_tree(tmp_path, {"in/2024-08/b.zip": make_zip(("Homes", "h\nb,2"))})
+    assert run(f"refresh {zones}") == 0
+    assert rows_of(read_dataset_lines(spark, output)) == [("2024-08", "Homes", "a|1"), ("2024-08", "Homes", "b|2")]
+
+
+def test_convert_takes_a_dialect_and_frees_its_intermediates(spark, run, tmp_path):
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", "h\né,a:1".encode("latin-1")))})
+    before = set(os.listdir(shared_folder(spark)))
+    options = "--single-file --encoding iso-8859-1 --delimiter : --output-delimiter ,"
+    assert run(f"convert --landing @in --registry @schemas.json --output @out {options}") == 0
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": 'area,count\n"é,a",1\n'.encode()}
+    assert set(os.listdir(shared_folder(spark))) == before
+
+
 def test_preview_publishes_nothing(run, tmp_path, capsys):
     published = {"2024-08/Homes.csv": b"area|count\na|1\ngone|0\n"}
     write_tree(tmp_path / "out", published)
@@ -57,9 +86,11 @@ def test_preview_publishes_nothing(run, tmp_path, capsys):
 
 def test_extract_then_convert_the_files(run, tmp_path):
     write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("sub/_Homes [1]", "h\na,01"))})
+    write_tree(tmp_path, {"files/2024-07/_sub/Homes [%20é+]": "\ufeff\n \nh\r\nb,2\r\rc,3"})
     assert run("extract --landing @in --extraction @files") == 0
     assert run("convert-files --extraction @files --registry @schemas.json --output @out") == 0
-    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": b"area|count\na|1\n"}
+    expected = {"2024-07/Homes.csv": b"area|count\nb|2\nc|3\n", "2024-08/Homes.csv": b"area|count\na|1\n"}
+    assert read_tree(tmp_path / "out") == expected
 
 
 def test_merge_parts_then_upgrade_the_header(run, tmp_path):

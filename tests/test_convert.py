@@ -10,10 +10,12 @@ from pathlib import Path
 import pytest
 
 from dropmill.errors import InvalidRegistry, MissingFolder, NoDatedDirectory, RejectedDelivery
+from dropmill.operators.dialects import DETECT, Dialect
 from dropmill.plans import convert, typed_tables
 from dropmill.sinks import files
 from dropmill.sinks.reports import read_report
 from dropmill.sources.published import read_dataset_lines
+from dropmill.storage import literal_glob
 from tests.helpers import make_zip, read_tree, registry_document, rows_of, write_tree
 
 REGISTRY = registry_document(
@@ -155,16 +157,70 @@ def test_a_strict_run_stops_before_it_writes(spark, site, path, content, named):
     site.upload({"2024-08/a.zip": housing("fine,1"), path: content})
     with pytest.raises(RejectedDelivery, match=named):
         site.convert(spark, strict=True)
-    assert not os.path.exists(site.output) and not os.path.exists(site.extraction)
+    assert read_tree(site.output) == {} and not os.path.exists(site.extraction)
 
 
-def test_a_member_over_the_size_limit_is_neither_extracted_nor_converted(spark, site):
-    site.upload({"2024-08/a.zip": housing("fine,1"), "2024-08/b.zip": housing("x" * 5000)})
-    conversion = site.convert(spark, on_collision="last", single_file=True, max_member_bytes=1000)
-    assert read_tree(site.extraction) == {"2024-08/Housing.csv": b"Area,Homes\nfine,1"}
-    assert read_tree(site.output) == {"2024-08/Housing.csv": HOUSING_HEADER + b"fine|1\n"}
-    report = read_report(spark, conversion.report)
-    assert rows_of(report) == [("oversized", "2024-08/b.zip", 0, "Housing.csv")]
+def test_a_strict_run_reports_every_offender(spark, site):
+    site.upload({f"2024-08/{n}.zip": b"" for n in range(12)})
+    with pytest.raises(RejectedDelivery, match="12 inputs") as rejection:
+        site.convert(spark, strict=True)
+    assert rejection.value.report in str(rejection.value)
+    assert read_report(spark, rejection.value.report).count() == 12
+
+
+def test_a_member_over_the_size_limit_stops_the_run_and_leaves_the_dataset(spark, site):
+    site.upload({"2024-08/a.zip": housing("fine,1")})
+    site.convert(spark, single_file=True, max_member_bytes=1000)
+    before = read_tree(site.output), read_tree(site.extraction)
+    site.upload({"2024-08/a.zip": housing("changed,2"), "2024-08/b.zip": housing("x" * 5000)})
+    with pytest.raises(RejectedDelivery) as rejection:
+        site.convert(spark, single_file=True, max_member_bytes=1000)
+    assert (read_tree(site.output), read_tree(site.extraction)) == before
+    assert rows_of(read_report(spark, rejection.value.report)) == [("oversized", "2024-08/b.zip", 0, "Housing.csv")]
+
+
+def test_members_of_other_dialects_are_converted_and_reported(spark, site):
+    members = {
+        "Housing 1": "\n HOMES ;Area\r\n7;Bézièrs, est\r\n".encode("latin-1"),
+        "Housing 2": "\ufeffa\tb\nZoë;x\t8".encode(),
+    }
+    site.upload({"2024-08/a.zip": make_zip(*members.items())})
+    conversion = site.convert(spark, single_file=True, dialect=Dialect(DETECT, DETECT, "name", ";"))
+    assert read_tree(site.output) == {"2024-08/Housing.csv": 'area;homes\nBézièrs, est;7\n"Zoë;x";8\n'.encode()}
+    assert rows_of(spark.read.json(literal_glob(conversion.dialects)).select("encoding", "delimiter", "binding")) == [
+        ("iso-8859-1", ";", "name"),
+        ("utf-8", "\t", "position"),
+    ]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_lone_null_is_an_empty_line(spark, site, single_file):
+    write_tree(site.root, {"schemas.json": registry_document(Housing="Homes:IntegerType")})
+    site.upload({"2024-08/a.zip": housing("x", "2")})
+    site.convert(spark, single_file=single_file)
+    (content,) = (data for name, data in read_tree(site.output).items() if name.endswith((".csv", ".txt")))
+    assert content == b"homes\n\n2\n"
+
+
+def test_a_stopped_run_leaves_whole_files_and_a_restart_finishes(spark, site):
+    def upload(value: int) -> None:
+        site.upload({"2024-08/a.zip": make_zip(("Housing", f"h\na,{value}"), ("Population", f"h\n{value}"))})
+
+    def stop(*_):
+        assert site.leftovers()
+        raise InterruptedError
+
+    def records() -> list[bytes]:
+        return [data.splitlines()[1] for _, data in sorted(read_tree(site.output).items())]
+
+    upload(1)
+    site.convert(spark, single_file=True)
+    upload(2)
+    with pytest.raises(InterruptedError):
+        site.convert(spark, single_file=True, on_published=stop)
+    assert records() == [b"a|2", b"1|||||"]
+    site.convert(spark, single_file=True)
+    assert records() == [b"a|2", b"2|||||"] and not site.leftovers()
 
 
 @pytest.mark.parametrize("single_file", [False, True])

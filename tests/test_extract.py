@@ -11,8 +11,8 @@ from dropmill.sources.landing import list_all_archives
 from tests.helpers import make_zip, read_tree, rows_of, write_tree
 
 
-def report_of(spark, zone: Path) -> list[tuple]:
-    (folder,) = (zone / REPORTS_FOLDER).iterdir()
+def report_of(spark, reports: Path) -> list[tuple]:
+    (folder,) = (reports / REPORTS_FOLDER).iterdir()
     return rows_of(read_report(spark, str(folder)))
 
 
@@ -31,15 +31,20 @@ def test_later_members_replace_earlier_ones_and_existing_files(spark, tmp_path):
         "2024-08/same.csv": b"b, last",
         "2024-08/sub/.hidden": b"\xff\r\n",
     }
+    everything = sorted(Path(zone).rglob("*"))
+    extract.extract_latest(spark, landing, zone)
+    assert sorted(Path(zone).rglob("*")) == everything
+    assert {path.name for path in Path(zone).iterdir()} == {"2024-07", "2024-08"}
 
 
 def test_names_that_cannot_be_written_are_reported(spark, tmp_path):
     names = "../../../../escaped.csv", f"{tmp_path}/absolute.csv", "x" * 300, "fine.csv"
     archive = make_zip(*((name, "text") for name in names))
-    extract.extract_all(spark, write_tree(tmp_path / "in", {"2024-08/a.zip": archive}), f"{tmp_path}/zone")
+    landing = write_tree(tmp_path / "in", {"2024-08/a.zip": archive})
+    extract.extract_all(spark, landing, f"{tmp_path}/zone", f"{tmp_path}/reports")
     written = {name for name in read_tree(tmp_path) if REPORTS_FOLDER not in name}
     assert written == {"in/2024-08/a.zip", "zone/2024-08/2024-08/a.zip/fine.csv"}
-    reasons = [(reason, entry_no) for reason, _, entry_no, _ in report_of(spark, tmp_path / "zone")]
+    reasons = [(reason, entry_no) for reason, _, entry_no, _ in report_of(spark, tmp_path / "reports")]
     assert reasons == [("unsafe_name", 0), ("unsafe_name", 1), ("unwritable_name", 2)]
 
 

@@ -9,6 +9,7 @@ import random
 import re
 import uuid
 import zipfile
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -17,19 +18,21 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dropmill import storage, tasks
-from dropmill.operators import groups, records
+from dropmill.operators import groups, nesting, records
+from dropmill.operators.dialects import DETECT, Dialect
 from dropmill.plans import convert
 from dropmill.plans.intake import Intake, member_records
-from dropmill.sources import archives, blocks
-from dropmill.sources.folders import list_files
+from dropmill.sources import archives, blocks, zipped
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.published import read_file_lines
-from dropmill.sources.registry import Registry
+from dropmill.sources.registry import Registry, document_in_force
+from dropmill.sources.snapshot import SCHEMAS, Snapshot
 from dropmill.workspace import local_table
 from tests.helpers import QUERIES, make_zip, plan_of, read_tree, registry_document, rows_of, write_tree
 from tests.model import formats
 
 DOCUMENT = registry_document(Homes="Area, Count:IntegerType")
+NOON = datetime(2024, 8, 1, 12)
 
 
 def homes(first: int, last: int) -> str:
@@ -57,7 +60,7 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(tasks, "MIN_TASK_BYTES", 1 << 10)
     monkeypatch.setattr(storage, "CHUNK_BYTES", 1 << 12)
     monkeypatch.setattr(blocks, "LARGE_FILE_BYTES", 1 << 14)
-    monkeypatch.setattr(records, "LARGE_CELL_BYTES", 1 << 14)
+    monkeypatch.setattr(zipped, "_IN_MEMORY_BYTES", 1 << 12)
     monkeypatch.setattr(archives, "SLICE_BYTES", 1 << 12)
 
 
@@ -126,14 +129,37 @@ def test_the_records_of_one_large_member_are_parsed_by_many_tasks(spark, tmp_pat
     assert len(shares) > 1
 
 
-def test_a_large_plain_file_is_read_in_ranges(spark, tmp_path, low_thresholds):
+def test_a_large_plain_file_is_read_in_splits_without_python(spark, tmp_path, settings, capsys):
     content = (homes(0, 6000) + "\ufeff\n" + "long" * 10_000 + "\r\n" + homes(0, 6000)).encode()
-    found = blocks.read_blocks(list_files(spark, write_tree(tmp_path, {"Homes": content})), ["path"])
+    settings("spark.sql.files.maxPartitionBytes", 10_000)
+    found = records.read_file_records(spark, [write_tree(tmp_path, {"Homes": content})])
+    assert not re.search("Python|Arrow", plan_of(found, capsys))
     assert found.select(F.spark_partition_id()).distinct().count() > 1
-    numbered = records.raw_records(found).select("record_no", "raw_line").collect()
+    numbered = found.select("record_no", "raw_line").collect()
     assert sorted(map(tuple, numbered)) == list(enumerate(formats.records(content), 1))
 
 
+def test_a_large_member_of_another_dialect_is_read_in_blocks(spark, tmp_path, low_thresholds):
+    member = ("Count;Area\n" + "".join(f"{n};a{n}\n" for n in range(9000)) + "1;é").encode("latin-1")
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", member)), "schemas.json": DOCUMENT})
+    zones = f"{tmp_path}/in", f"{tmp_path}/schemas.json", None, f"{tmp_path}/out"
+    convert.convert_latest(spark, *zones, single_file=True, dialect=Dialect(DETECT, DETECT, "name"))
+    expected = "area|count\n" + "".join(f"a{n}|{n}\n" for n in range(9000)) + "é|1\n"
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": expected.encode()}
+
+
+def test_large_inner_archives_are_read_through_their_parent(spark, handmade, monkeypatch):
+    in_memory = rows_of(QUERIES["nested_archive_members"](spark, handmade))
+    monkeypatch.setattr(nesting, "_IN_MEMORY_BYTES", 0)
+    assert rows_of(QUERIES["nested_archive_members"](spark, handmade)) == in_memory
+
+
+def test_a_huge_invalid_registry_version_is_passed_over(spark):
+    padded = DOCUMENT + " " * (5 << 20)
+    versions = [(1, NOON, "{}"), (2, NOON, padded), (3, NOON, padded + "}"), *((n, NOON, "[") for n in range(4, 40))]
+    assert document_in_force(local_table(spark, versions, SCHEMAS["schema_docs"])) == padded
+
+
 def test_a_large_archive_is_tested_in_slices_and_judged_as_a_whole(spark, tmp_path, low_thresholds):
     whole = make_zip(*((f"Homes {n}", homes(n, n + 200)) for n in range(20)), method=zipfile.ZIP_STORED)
     damaged = whole.replace(b"218,218", b"218,219")
@@ -185,6 +211,16 @@ def test_questions_about_names_read_no_content(spark, generated, capsys, name):
     assert scans and not any("content" in scan for scan in scans)
 
 
+def test_whole_files_are_scanned_once(spark, generated, capsys):
+    snapshot = Snapshot(spark, generated)
+    for result in QUERIES["union_members"](spark, generated), records.malformed_records(snapshot.routed(), snapshot.registry):
+        assert len(re.findall("ReadSchema: ", plan_of(result, capsys))) == 1
+
+
+def test_changes_have_no_window_over_an_area(spark, generated, capsys):
+    assert "Window" not in plan_of(QUERIES["population_changes"](spark, generated), capsys)
+
+
 def test_the_latest_month_is_picked_in_the_scan(spark, generated, capsys):
     plan = plan_of(QUERIES["latest_partition"](spark, generated), capsys)
     assert "EqualTo(period," in plan and "Exchange" not in plan

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dropmill.plans.population import current_table, upsert
+from dropmill.sinks import keyed_table
 from dropmill.sources.registry import Registry
 from dropmill.sources.snapshot import SCHEMAS
 from dropmill.streaming import archives, batches, monitoring, records
 from dropmill.workspace import local_table
-from tests.helpers import QUERIES, make_zip, registry_document, rows_of, write_tree
+from tests.helpers import QUERIES, make_zip, plan_of, read_tree, registry_document, rows_of, write_tree
 from tests.model import zones
 
 REGISTRY = Registry.parse(registry_document(Homes="Area, Count:IntegerType"))
@@ -82,6 +83,8 @@ def test_archives_are_converted_once_across_a_crash(spark, tmp_path, crash_after
         ("2023-01", "Homes", "late|2", "2023-01/late.zip"),
         ("2024-08", "Homes", "first|1", "2024-08/_a|b.zip"),
     ]
+    parts = [data for name, data in read_tree(output).items() if name.endswith(".csv")]
+    assert sorted(parts) == [b"area|count\nfirst|1\n", b"area|count\nlate|2\n"]
     quarantine = batches.read_batches(spark, f"{tmp_path}/state/quarantine", "reason string, path string")
     assert rows_of(quarantine) == [("no_bytes", "2024-08/empty.zip", 1)]
 
@@ -133,6 +136,8 @@ def test_the_live_dataset_only_moves_forward(spark, tmp_path, feed):
         [("2024-06", "Homes", b"h\ntoo old,3"), ("2024-08", "Homes", b"h\nlive,4")],
     )
     assert [line for *_, line in rows_of(records.read_live_lines(spark, root))] == ["live|2", "live|4"]
+    plainly_read = spark.read.csv(root, sep="|", header=True).select("area", "delivery_period")
+    assert rows_of(plainly_read) == [("live", "2024-08")] * 2
 
 
 def delivery(load_id: int, period: str, number: str | None, value: str | None) -> tuple:
@@ -153,13 +158,18 @@ def test_a_stream_of_deliveries_updates_the_table_and_the_quarantine(spark, tmp_
     assert rows_of(batches.read_batches(spark, quarantine, "load_id bigint")) == [(5, 1)]
 
 
-def test_a_small_batch_is_merged_without_rewriting_the_table(spark, tmp_path):
+def test_small_batches_are_merged_without_rewriting_or_shuffling_the_table(spark, tmp_path, monkeypatch, capsys):
     def merge(rows: list[tuple]) -> set[Path]:
         upsert(table, local_table(spark, rows, SCHEMAS["population_rows"]), f"{tmp_path}/quarantine")
         return set((tmp_path / "table").rglob("part-*"))
 
     table = current_table(spark, f"{tmp_path}/table")
-    first = merge([delivery(n, "2024-07", str(n), "old") for n in range(5000)])
+    first = merge([delivery(n, "2024-07", str(n), "old") for n in range(50_000)])
     second = merge([delivery(1, "2024-08", "1", "new")])
     assert first < second and len(second - first) == 1
-    assert rows_of(table.read().groupBy("value").count()) == [("new", 1), ("old", 4999)]
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 1), ("old", 49_999)]
+    assert "BroadcastHashJoin" in (plan := plan_of(table.read(), capsys)) and "SortMergeJoin" not in plan
+
+    monkeypatch.setattr(keyed_table, "_MAX_PENDING", 1)
+    assert first < merge([delivery(2, "2024-08", "2", "new"), delivery(3, "2024-01", "1", "late")])
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 2), ("old", 49_998)]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import io
-from itertools import accumulate
+import math
+import random
+import struct
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import periods, text, values
 from dropmill.operators.records import bind, lowercase_columns, read_records
-from dropmill.sources.blocks import LineCounter, cut_at_line_ends, next_line_start
+from dropmill.sources.blocks import LineCounter, cut_at_line_ends
 from dropmill.sources.published import read_folder_lines
 from dropmill.sources.registry import Field
 from dropmill.workspace import local_table
@@ -65,6 +66,15 @@ def test_numbers_convert_as_in_a_plain_reader(spark, cells):
         assert repr(None if printed is None else float(printed)) == repr(number)
 
 
+def test_doubles_of_every_magnitude_take_the_fewest_digits(spark):
+    dice = random.Random(0)
+    numbers = [struct.unpack("d", dice.randbytes(8))[0] for _ in range(5000)]
+    numbers += [dice.uniform(1, 10) * 10.0 ** dice.randint(-6, 25) for _ in range(5000)]
+    numbers += [5.730152316078296e17, 2e23, 2.0**-44, 5e-324, 1e-3, 1e7, -0.0]
+    printed = evaluate(spark, list(map(repr, filter(math.isfinite, numbers))), "string", lambda c: values.printed(c, "double"))
+    assert printed == [formats.spell_double(number) for number in numbers if math.isfinite(number)]
+
+
 def test_records_agree_with_the_csv_source_of_spark(spark, tmp_path):
     content = r"""A,B,C
 x,1,1.5
@@ -116,14 +126,6 @@ def test_blocks_hold_whole_lines_however_the_bytes_arrive(chunks):
     assert counter.count == len(formats.filled(content))
 
 
-@many_examples
-@given(content=st.lists(st.sampled_from(b"ab\r\n")).map(bytes))
-def test_a_range_is_moved_to_the_next_start_of_a_line(content):
-    starts = list(accumulate(map(len, content.splitlines(keepends=True)), initial=0))
-    for offset in range(len(content) + 1):
-        assert next_line_start(io.BytesIO(content), offset) == min(s for s in starts if s >= offset)
-
-
 def test_periods_in_names(spark):
     expected = {
         "2024-07": ("2024-07", "2024-07-01"),
