@@ -60,10 +60,14 @@ def drop_near_duplicates(
     documents: DataFrame, search: Search = Search(), id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`, with its columns unchanged."""
-    keepers = _classes(documents, search, id, text).where("keeper").select("digest", "class_id")
-    rows = documents.select(F.struct("*").alias("row"), named(id).alias("id"), _digest(text_of(text)).alias("own"))
-    chosen = rows.join(keepers, (rows.own == keepers.digest) & rows.id.eqNullSafe(keepers.class_id), "left_semi")
-    return chosen.dropDuplicates(["own", "id"]).select("row.*")
+
+    def key(digest: Column, own_id: Column) -> Column:
+        return F.concat_ws(":", F.hex(digest), own_id.cast("string")).alias("key")
+
+    # One key for both steps, so that the rows are shuffled once.
+    keepers = _classes(documents, search, id, text).where("keeper").select(key(F.col("digest"), F.col("class_id")))
+    rows = documents.select(F.struct("*").alias("row"), key(_digest(text_of(text)), named(id)))
+    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
 def _digest(text: Column) -> Column:
