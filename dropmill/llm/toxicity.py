@@ -169,16 +169,20 @@ class _Matcher:
         context, bounds = self._context, offsets_of(tokens.counts())
         first, end = bounds[tokens.rows[places]], bounds[tokens.rows[places] + 1]
 
-        def counter(cues: Iterable[str]):
-            at = np.flatnonzero(as_numpy(pc.is_in(tokens.vocabulary, pa.array(cues)))[tokens.ids])
-            return lambda start, stop: at.searchsorted(np.minimum(stop, end)) - at.searchsorted(np.maximum(start, first))
-
-        marks, reports, addresses = map(counter, (list(QUOTE_MARKS), REPORTING.split(), ADDRESSING.split()))
-        opened = (marks(first, places) % 2 == 1) & (marks(places - context.window, places) > 0)
-        quoted = opened & (marks(places, places + context.window + 1) > 0)
-        reported = reports(places - context.cue_window, places) > 0
-        addressed = addresses(places - context.cue_window, places + context.cue_window + 1) > 0
-        return np.select([quoted, reported, addressed], [context.quoted, context.reported, context.addressed], 1), quoted
+        def count(cues: Iterable[str], start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+            """How many tokens of each match's own text, from ``start`` up to ``stop``, are cues."""
+            at = np.flatnonzero(as_numpy(pc.is_in(tokens.vocabulary, pa.array(list(cues))))[tokens.ids])
+            return at.searchsorted(np.minimum(stop, end)) - at.searchsorted(np.maximum(start, first))
+
+        quoted = (
+            (count(QUOTE_MARKS, first, places) % 2 == 1)
+            & (count(QUOTE_MARKS, places - context.window, places) > 0)
+            & (count(QUOTE_MARKS, places, places + context.window + 1) > 0)
+        )
+        reported = count(REPORTING.split(), places - context.cue_window, places) > 0
+        addressed = count(ADDRESSING.split(), places - context.cue_window, places + context.cue_window + 1) > 0
+        scales = np.select([quoted, reported, addressed], [context.quoted, context.reported, context.addressed], 1)
+        return scales, quoted
 
 
 def _tokens(texts: pa.Array) -> Words:

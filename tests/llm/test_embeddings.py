@@ -41,8 +41,9 @@ def test_only_pairs_near_the_threshold_are_recomputed(monkeypatch):
 
 def test_tiles_equal_comparing_all_pairs(spark):
     random = np.random.default_rng(1)
-    angles = np.arange(40) * np.arccos(0.95) * (1 + random.choice([-1e-5, -1e-5, -1e-5, 1e-5], 40)).cumsum() / np.arange(1, 41)
-    chain = np.pad(np.stack([np.cos(angles[:17]), np.sin(angles[:17])], axis=1), ((0, 0), (0, 14)))
+    # Neighbours in this chain lie a hair above or below the threshold.
+    angles = np.arccos(0.95 + random.choice([1e-6, 1e-6, 1e-6, -1e-6], 17)).cumsum()
+    chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, 14)))
     crowd = random.normal(size=16) + random.normal(size=(200, 16)) * 0.22
     vectors = np.concatenate([chain, crowd, crowd[:5].repeat(20, axis=0), random.normal(size=(150, 16))])
     ids, vectors = random.permutation(len(vectors)).tolist(), vectors.astype(np.float32).tolist()

@@ -68,7 +68,8 @@ def test_query_weighs_sources_by_their_order(spark, generated, generated_table):
         sizes[document["source"]] += row.size
         taken[document["source"]] += row.taken
     names = sorted(sizes)
-    targets = clamp_and_share([sizes[n] for n in names], [(5, 2, 1)[i % 3] for i in range(len(names))], sizes.total(), 3)
+    weights = [(5, 2, 1)[place % 3] for place in range(len(names))]
+    targets = clamp_and_share([sizes[name] for name in names], weights, sizes.total(), 3)
     assert [taken[name] for name in names] == pytest.approx(targets, rel=0.05)
 
 

@@ -36,7 +36,7 @@ def test_frequencies_above_the_floor_are_exact(spark):
 
 def test_hot_buckets_lose_no_link_and_add_none(spark):
     original, passage = prose(1, 300), prose(2, 260)
-    chain = [edited(prose(3, 400), *range(0, 21 * step, 7)) for step in range(1)]
+    chain = [prose(3, 400)]
     for step in range(8):
         chain.append(edited(chain[-1], *range(step * 45, step * 45 + 35, 7)))
     # Texts that are mostly one passage share buckets without being copies, but some pairs of them are.

@@ -38,7 +38,8 @@ def test_every_stage_takes_effect(spark, generated, generated_table):
 
     words = {name: sum(len(plain.words(row.text)) for row in after[name]) for name in ("secrets", "mixing")}
     assert words["mixing"] == pytest.approx(words["secrets"], rel=0.02) and 1 < max(ids["mixing"].values()) <= 3
-    assert Counter((r.doc_id, r.decoded) for r in after["decoded"]) == Counter((r.doc_id, r.text) for r in after["mixing"])
+    decoded = Counter((row.doc_id, row.decoded) for row in after["decoded"])
+    assert decoded == Counter((row.doc_id, row.text) for row in after["mixing"])
 
 
 @pytest.fixture

@@ -46,7 +46,8 @@ def test_policies_and_ablations_need_only_the_ledger(spark, tmp_path):
     for rule, row in found.items():
         without = [tuple(name for name in names if name != rule) for names in (current.required, current.tolerated)]
         assert row.n_regained == len(kept(Policy(3, *without, current.tolerance)) - kept(current))
-    assert (found["shouting"].n_failed, found["shouting"].fails_with, found["shouting"].implies) == (2, BITS["many_symbols"], 0)
+    shouting = found["shouting"]
+    assert (shouting.n_failed, shouting.fails_with, shouting.implies) == (2, BITS["many_symbols"], 0)
 
 
 def test_query_measures_exactly_and_agrees_with_the_labels(spark, generated, generated_table):

@@ -47,7 +47,8 @@ def test_next_symbol_probabilities_add_up_to_one(model):
 
 
 def test_the_longest_state_scores(spark, model):
-    right, wrong = model.score(corpus.documents(spark, ["a x c b x d " * 9, "a x d b x c " * 9])).orderBy("doc_id").collect()
+    texts = corpus.documents(spark, ["a x c b x d " * 9, "a x d b x c " * 9])
+    right, wrong = model.score(texts).orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert wrong.score < wrong.base_score < right.score < 0
 

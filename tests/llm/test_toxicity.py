@@ -45,7 +45,7 @@ def test_exact_words_come_before_stems_and_stems_before_edits():
 def test_misspellings_are_caught_and_quotations_are_spared(spark):
     model = ToxicityModel.of_words(INSULTS)
     abuse = ["what a grobnik", "GROBNIK!!!", "such a gr0bnik", "a gro*nik", "zibbrwok,flumpet", 'a "b" grobnik "c"']
-    harmless = ['the sign read "go home grobnik" in red', "she said “grobnik”", "a grobbnnik", "nothing", '" '  * 2]
+    harmless = ['the sign read "go home grobnik" in red', "she said “grobnik”", "a grobbnnik", "nothing", '" ' * 2]
     assert min(scores(spark, model, abuse)) > 0.5 > max(scores(spark, model, harmless))
     addressed, plainly, reported = scores(spark, model, ["you big grobnik", "a big grobnik", "he said grobnik"])
     assert addressed > plainly > reported
@@ -64,7 +64,7 @@ def test_learned_lexicon_ignores_near_copies_and_spares_harmless_neighbours(spar
     assert max(scores(spark, model, [f"{filler} bystander", f"{filler} flumped flumped", filler])) < 0.5
 
 
-def test_query_is_right_on_held_out_labels(spark, generated, generated_table):
+def test_query_is_right_on_held_out_labels(spark, generated):
     folder = generated.removesuffix("sf0.01") + "sf0.1"
     found = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
     rows = found.collect()
