@@ -80,7 +80,8 @@ def _digits_and_exponent(size: Column) -> tuple[Column, Column]:
     mantissa, exponent = (F.substring_index(size.cast("string"), "E", side) for side in (1, -1))
     is_whole = size.between(*_EXACT_RANGE)
     digits = F.when(is_whole, exact).otherwise(F.replace(mantissa, F.lit(".")))
-    return F.rpad(digits, _MAX_DIGITS + 1, "0"), F.when(is_whole, F.length(exact) - 1).otherwise(exponent.try_cast("int"))
+    power = F.when(is_whole, F.length(exact) - 1).otherwise(exponent.try_cast("int"))
+    return F.rpad(digits, _MAX_DIGITS + 1, "0"), power
 
 
 def plain_year(text: Column) -> Column:

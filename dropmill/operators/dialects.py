@@ -73,7 +73,8 @@ def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> D
     header, delimiter = F.col("header"), F.lit(dialect.delimiter)
     if dialect.delimiter == DETECT:
         examined, delimiter = examined.withColumn("delimiter", delimiter_of(header)), per_delimiter(F.lit)
-    named = examined.withColumn("delimiter", delimiter).withColumn("names", F.transform(_split(header, dialect), text.fold))
+    named = examined.withColumn("delimiter", delimiter)
+    named = named.withColumn("names", F.transform(_split(header, dialect), text.fold))
 
     def positions(entry: Entry) -> Column:
         expected = F.lit(entry.columns).cast("array<string>")

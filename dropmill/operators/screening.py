@@ -2,7 +2,8 @@
 
 Earlier loads teach the level of each area's series, the series and code lengths in use, and how
 often each symptom shows in a normal row. A new load is scored by how unlikely its own symptom
-counts are at those rates, and held back if hardly any earlier load scored as high.
+counts are at those rates, and held back if hardly any load of the month before scored as high. That
+month is scored as if it were new, so its own values don't make it look more normal than it is.
 """
 
 from __future__ import annotations
@@ -47,19 +48,23 @@ def _usual(history: DataFrame, value: Column, n_rows: int) -> list:
     return [row[0] for row in collect_small(common, "common values")]
 
 
-def _symptom_counts(lines: DataFrame, history: DataFrame) -> DataFrame:
+def _symptom_counts(lines: DataFrame, history: DataFrame, trial: str | None) -> DataFrame:
     code_length, series, n_rows = F.length("number"), F.col("series"), history.count()
+    magnitude, period = F.col("magnitude"), F.col("period")
     # The mean of logarithms is a level that a few values a thousandfold off hardly move.
-    levels = history.groupBy("number", "series").agg(F.avg("magnitude").alias("level"))
+    levels = history.groupBy("number", "series").agg(
+        F.avg(magnitude).alias("level"), F.avg(F.when(period < trial, magnitude)).alias("level_before_trial")
+    )
+    level = F.when(period == trial, F.col("level_before_trial")).otherwise(F.col("level"))
     learned = {
         "odd_area_code": ~code_length.isin(_usual(history, code_length, n_rows)),
         "unknown_series": ~series.isin(_usual(history, series, n_rows)),
-        "off_level": F.abs(F.col("magnitude") - F.col("level")) >= OFF_LEVEL_POWERS,
+        "off_level": F.abs(magnitude - level) >= OFF_LEVEL_POWERS,
     }
     return (
         lines.join(materialize(levels), ["number", "series"], "left")
         .withColumns(learned)
-        .groupBy("load_id", "period")
+        .groupBy("load_id", "period", "is_normal")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in SYMPTOMS))
     )
 
@@ -72,16 +77,28 @@ def _surprise(hits: Column, rate: float) -> Column:
     return F.when(hits > n * rate, hits * F.log(hits / (n * rate)) + from_misses).otherwise(0.0)
 
 
-def screen_loads(rows: DataFrame, since: str) -> DataFrame:
+def screen_loads(
+    rows: DataFrame,
+    since: str,
+    approved: DataFrame | None = None,
+    quantile: float = NORMAL_QUANTILE,
+    min_threshold: float = MIN_THRESHOLD,
+) -> DataFrame:
     """Score the loads of the period ``since`` and later against those before it.
 
     Gives ``load_id``, ``period``, ``n_rows``, ``score``, the learned ``threshold``, the
     ``symptom`` that weighs most and whether the load is ``held``. Without history none is.
+    If ``approved`` is given, only the earlier loads with one of its ``load_id`` values count as normal.
     """
-    is_earlier = F.col("period") < since
-    lines = materialize(_measure(rows))
-    loads = checkpoint(_symptom_counts(lines, lines.where(is_earlier)))
-    n_earlier, *hits = loads.where(is_earlier).agg(*map(F.sum, ["n_rows", *SYMPTOMS])).first()
+    is_earlier, is_normal = F.col("period") < since, F.col("is_normal")
+    lines = _measure(rows).withColumn("is_normal", is_earlier)
+    if approved is not None:
+        marked = lines.join(approved.select("load_id", F.lit(True).alias("mark")).distinct(), "load_id", "left")
+        lines = marked.withColumn("is_normal", is_normal & F.col("mark").isNotNull()).drop("mark")
+    lines = materialize(lines)
+    trial = lines.where(is_normal).agg(F.max("period")).first()[0]
+    loads = checkpoint(_symptom_counts(lines, lines.where(is_normal), trial))
+    n_earlier, *hits = loads.where(is_normal).agg(*map(F.sum, ["n_rows", *SYMPTOMS])).first()
     surprises = [
         _surprise(F.col(name), (count + 1) / (n_earlier + 2)) if n_earlier else F.lit(0.0)
         for name, count in zip(SYMPTOMS, hits)
@@ -91,8 +108,9 @@ def screen_loads(rows: DataFrame, since: str) -> DataFrame:
     scored = loads.withColumns(
         {"score": worst["score"], "symptom": F.when(worst["score"] > 0, worst["name"])}
     )
-    normal = scored.where(is_earlier).agg(F.percentile_approx("score", NORMAL_QUANTILE)).first()[0]
-    threshold = max(normal or 0.0, MIN_THRESHOLD)
+    on_trial = scored.where(is_normal & (F.col("period") == trial))
+    normal = on_trial.agg(F.percentile_approx("score", quantile)).first()[0]
+    threshold = max(normal or 0.0, min_threshold)
     return scored.where(~is_earlier).select(
         "load_id",
         "period",

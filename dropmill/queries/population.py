@@ -9,11 +9,17 @@ from dropmill import storage
 from dropmill.operators import figures, observations, records, sketches
 from dropmill.operators.landing import latest_snapshot
 from dropmill.operators.observations import ACCEPTED, COLUMNS
+from dropmill.operators.screening import screen_loads
 from dropmill.plans import population
 from dropmill.queries.extracted import HOUSING_FIELDS, HOUSING_KEYWORD
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import store
 
+# A few loads that clerks passed are faulty all the same, so the highest scores among them don't count.
+REVIEWED_QUANTILE = 0.95
+# Loads that go to review are often faulty, so odds of 1 in 150 are surprise enough.
+REVIEWED_THRESHOLD = 5.0
+
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder).table("population_rows")
@@ -137,3 +143,12 @@ def learned_suspect_loads(spark: SparkSession, folder: str) -> DataFrame:
     newest = rows.agg(F.max("period")).first()[0] or ""
     zones = snapshot.location("verdicts"), snapshot.location("screened")
     return population.hold_suspect_loads(rows, newest, *zones)
+
+
+def screen_reviewed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen the newest reviewed loads by the clerks' earlier marks; gives each one's own mark beside it."""
+    snapshot = Snapshot(spark, folder)
+    rows, reviews = snapshot.table("reviewed_rows"), snapshot.table("load_reviews")
+    newest = rows.agg(F.max("period")).first()[0] or ""
+    verdicts = screen_loads(rows, newest, reviews.where("NOT faulty"), REVIEWED_QUANTILE, REVIEWED_THRESHOLD)
+    return verdicts.join(reviews, "load_id", "left")

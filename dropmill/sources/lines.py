@@ -56,7 +56,8 @@ def read_lines(
     n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("n_lines"), F.min("row").alias("first"))
     shifts = materialize(splits.select("file", "split", (n_before - F.col("first")).alias("shift")))
-    return lines.join(shifts, ["file", "split"]).select("file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+    line_no = (F.col("row") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, ["file", "split"]).select("file", line_no, "line")
 
 
 def _frozen(spark: SparkSession) -> SparkSession:

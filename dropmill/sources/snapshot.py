@@ -19,6 +19,10 @@ from dropmill.sources import landing
 from dropmill.sources.registry import Registry, document_in_force
 from dropmill.workspace import collect_small, new_folder, read_table
 
+_DELIVERED_ROWS = (
+    "load_id bigint, line_no bigint, period string, received_at timestamp_ntz, number string,"
+    " year string, series string, value string, footnotes string, source string"
+)
 SCHEMAS = {
     "landing_dirs": "dir_name string, created_at timestamp_ntz",
     "landing_files": (
@@ -32,10 +36,9 @@ SCHEMAS = {
     "published_lines": (
         "period string, keyword string, line_no bigint, published_at timestamp_ntz, line string"
     ),
-    "population_rows": (
-        "load_id bigint, line_no bigint, period string, received_at timestamp_ntz, number string,"
-        " year string, series string, value string, footnotes string, source string"
-    ),
+    "population_rows": _DELIVERED_ROWS,
+    "reviewed_rows": _DELIVERED_ROWS,
+    "load_reviews": "load_id bigint, faulty boolean",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 

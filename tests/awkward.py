@@ -264,7 +264,7 @@ def _landing_dirs() -> list[tuple]:
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a snapshot. Tables that aren't given are empty."""
-    types = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+    types = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
     for name, declaration in SCHEMAS.items():
         columns = [column.split() for column in declaration.split(",")]
         schema = pa.schema([(n, types.get(kind, pa.timestamp("us"))) for n, kind in columns])

@@ -80,7 +80,8 @@ def registry_diff(z: Zones):
         return {(name, names[: i + 1].count(name)): entry["types"][i] for i, name in enumerate(names)}
 
     for before, after in pairwise(z.valid_versions):
-        step, sides = (before.version_id, after.version_id), [{e["name"]: e for e in v.entries} for v in (before, after)]
+        step = before.version_id, after.version_id
+        sides = [{entry["name"]: entry for entry in version.entries} for version in (before, after)]
         keywords = ({name: entry["keyword"] for name, entry in side.items()} for side in sides)
         for name, *change in _changes("entry", "keyword_changed", *keywords):
             yield *step, name, None, None, *change

@@ -110,7 +110,8 @@ def test_three_hundred_labels_are_learned(spark):
     items = spark.range(300).selectExpr("id", "format_string('%03d', id) AS label")
     counts = count_tokens(items, ["id", "label"], F.array("label", F.concat("label", F.lit("!")), F.lit("shared")))
     model = NaiveBayes.fit(counts, F.col("label"))
-    assert all(np.argmax(row.scores) == row.id and row.familiarity == 1 for row in model.score(counts, ["id"]).collect())
+    scored = model.score(counts, ["id"]).collect()
+    assert all(np.argmax(row.scores) == row.id and row.familiarity == 1 for row in scored)
 
 
 FAULTS = {
@@ -149,6 +150,27 @@ def test_faulty_loads_are_held_and_normal_ones_pass(spark, deliveries, tmp_path)
     assert spark.read.parquet(f"{screened}/held=false").count() == 40 * 40
 
 
+@pytest.mark.parametrize("every", [4, 10])
+def test_partly_faulty_loads_are_held(spark, deliveries, every):
+    rows = []
+    for load_id, fault in enumerate(FAULTS.values(), 1000):
+        for line_no in range(200):
+            area = 1 + line_no % 29
+            row = {"number": f"{area:07}", "year": str(1800 + line_no), "series": "Homes", "value": str(area * 100)}
+            row = row if line_no % every else fault(row)
+            rows.append((load_id, line_no, "2024-03", datetime(2024, 4, 1), *row.values(), None, None))
+    verdicts = screen_loads(deliveries.union(local_table(spark, rows, SCHEMAS["population_rows"])), "2024-03")
+    assert {row.load_id: row.symptom for row in verdicts.where("held AND load_id >= 1000").collect()} == dict(
+        enumerate(FAULTS, 1000)
+    )
+
+
+def test_screening_agrees_with_the_clerks_on_a_month_that_it_has_not_seen(spark, generated):
+    found = QUERIES["screen_reviewed_loads"](spark, generated.removesuffix("sf0.01") + "sf0.1").dropna(subset="faulty")
+    held = dict(found.groupBy("faulty").agg(F.avg(F.col("held").cast("int"))).collect())
+    assert held[True] > 0.7 and held[False] < 0.05
+
+
 def test_without_history_no_load_is_held(deliveries):
     verdicts = screen_loads(deliveries, "2024-01").collect()
     assert len(verdicts) == 120 + len(FAULTS) and not any(row.held for row in verdicts)

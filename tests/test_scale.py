@@ -213,7 +213,8 @@ def test_questions_about_names_read_no_content(spark, generated, capsys, name):
 
 def test_whole_files_are_scanned_once(spark, generated, capsys):
     snapshot = Snapshot(spark, generated)
-    for result in QUERIES["union_members"](spark, generated), records.malformed_records(snapshot.routed(), snapshot.registry):
+    malformed = records.malformed_records(snapshot.routed(), snapshot.registry)
+    for result in QUERIES["union_members"](spark, generated), malformed:
         assert len(re.findall("ReadSchema: ", plan_of(result, capsys))) == 1
 
 

@@ -71,8 +71,9 @@ def test_doubles_of_every_magnitude_take_the_fewest_digits(spark):
     numbers = [struct.unpack("d", dice.randbytes(8))[0] for _ in range(5000)]
     numbers += [dice.uniform(1, 10) * 10.0 ** dice.randint(-6, 25) for _ in range(5000)]
     numbers += [5.730152316078296e17, 2e23, 2.0**-44, 5e-324, 1e-3, 1e7, -0.0]
-    printed = evaluate(spark, list(map(repr, filter(math.isfinite, numbers))), "string", lambda c: values.printed(c, "double"))
-    assert printed == [formats.spell_double(number) for number in numbers if math.isfinite(number)]
+    numbers = list(filter(math.isfinite, numbers))
+    printed = evaluate(spark, list(map(repr, numbers)), "string", lambda cell: values.printed(cell, "double"))
+    assert printed == list(map(formats.spell_double, numbers))
 
 
 def test_records_agree_with_the_csv_source_of_spark(spark, tmp_path):
