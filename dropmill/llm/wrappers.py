@@ -10,6 +10,7 @@ Menus, adverts and comments vary too. What the markup itself names as such carri
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _DECLARED = ("article", "main")
 _MAIN_SHARE = 0.7
 _MENU_LINK_SHARE = 0.8
+_RUN_ENDS = 8
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ class _Wrapper:
     """A seed tree with the text of each of its constant blocks, and its main slot."""
 
     def __init__(self, description: dict, rules: Rules) -> None:
-        self.seed = _from_lists(json.loads(description["seed"]))
+        self.seed = _seed_tree(description["seed"])
         nodes = list(self.seed.walk())
         in_article = {inner for node in nodes if node.tag == "article" for inner in node.walk()}
         constants, varying, constant_chars = {}, {}, 0
@@ -128,20 +130,20 @@ def _host(url: str) -> Column:
 def _read(page: str, rules: Rules) -> Node:
     tree = parse(page)
     if rules.use_markup:
-        _empty_furniture(tree, in_article=False)
+        _empty_furniture(tree, tree, in_article=False)
     return tree
 
 
-def _empty_furniture(node: Node, in_article: bool) -> tuple[int, int]:
+def _empty_furniture(node: Node, page: Node, in_article: bool) -> tuple[int, int]:
     """Leave furniture and menus as bare elements, and count the plain and linked characters that remain."""
-    if node.furniture and not _wraps_article(node):
+    if node.furniture and not _wraps_article(node, page):
         node.children = []
     plain, linked = node.plain_chars, node.link_chars
     for child in node.children:
         if child.tag == TEXT:
             plain, linked = plain + child.plain_chars, linked + child.link_chars
         else:
-            below = _empty_furniture(child, in_article or node.tag == "article")
+            below = _empty_furniture(child, page, in_article or node.tag == "article")
             plain, linked = plain + below[0], linked + below[1]
     grouping = node.tag in ("ul", "ol", "div", "table")
     if grouping and not in_article and linked > _MENU_LINK_SHARE * (plain + linked):
@@ -149,14 +151,16 @@ def _empty_furniture(node: Node, in_article: bool) -> tuple[int, int]:
     return plain, linked
 
 
-def _wraps_article(node: Node) -> bool:
+def _wraps_article(node: Node, page: Node) -> bool:
     """Some pages lie inside a form as a whole, or inside an element that is named for its sidebar."""
-    if node.tag not in ("div", "form"):
-        return False
-    return any(
-        inner.tag == "main" or (inner.tag == "article" and any(part.tag == "h1" for part in inner.walk()))
-        for inner in node.walk()
-    )
+    tags = {inner.tag for inner in node.walk()} if node.tag in ("div", "form") else set()
+    if "main" in tags or {"article", "h1"} <= tags:
+        return True
+
+    def chars(root: Node) -> int:
+        return sum(inner.plain_chars for inner in root.walk())
+
+    return {"h1", "p"} <= tags and chars(node) > _MAIN_SHARE * chars(page)
 
 
 def _to_lists(node: Node) -> list:
@@ -172,6 +176,18 @@ def _from_lists(lists: list) -> Node:
     return Node(head.partition(" ")[0], head, list(map(_from_lists, rest)))
 
 
+def _seed_tree(outline: str) -> Node:
+    """A seed needs only the ends of a long run of like elements, and alignment stays linear in the page."""
+    tree = _from_lists(json.loads(outline))
+    for node in tree.walk():
+        runs = defaultdict(list)
+        for child in node.children:
+            runs[child.label].append(child)
+        middle = {child for run in runs.values() for child in run[_RUN_ENDS:-_RUN_ENDS]}
+        node.children = [child for child in node.children if child not in middle]
+    return tree
+
+
 def _layout(tree: Node) -> int:
     """Equal for pages that nest the same elements, however many of each."""
     nestings = {f"{node.label}>{child.label}" for node in tree.walk() for child in node.children}
@@ -181,7 +197,7 @@ def _layout(tree: Node) -> int:
 def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
     """A row for each block, under the seed node that it or its nearest matched ancestor is aligned with."""
     distinct = seeds.dictionary_encode()
-    trees = [_from_lists(json.loads(seed.as_py())) for seed in distinct.dictionary]
+    trees = [_seed_tree(seed.as_py()) for seed in distinct.dictionary]
     numbers = {node: number for tree in trees for number, node in enumerate(tree.walk())}
     pages, slots, keys, chars = [], [], [], []
     for page, (outline, seed) in enumerate(zip(outlines.to_pylist(), distinct.indices.to_pylist())):

@@ -76,6 +76,12 @@ def test_furniture_goes_and_the_article_stays_whole(spark):
     assert extract(spark, pages) == [f"Title\nShared line\nOnly a link\nPoint\n{n}" for n in ("One", "Two", "Three")]
 
 
+def test_an_article_in_an_element_that_is_named_for_its_sidebar_stays(spark):
+    body = f"<div><h1>Title</h1><p>{prose(1, 12)}</p></div><div class=sidebar>Tip</div>"
+    page = f"<div class=header><h1>Site</h1><p>Motto</p></div><div class=has-sidebar>{body}</div>"
+    assert extract(spark, [("http://a.example", page)]) == [f"Title\n{prose(1, 12)}"]
+
+
 def test_copies_of_one_article_are_not_a_template(spark):
     text = prose(1, 60)
     body = "<div><p>" + text.replace("\n", "<p>") + "</div>"
@@ -97,7 +103,7 @@ def test_query_gives_the_articles_with_or_without_markup(spark, generated, gener
 
 def test_odd_rows_and_empty_tables(spark):
     long = "<p>" + corpus.LONG_TEXT.replace("\n", "</p><p>")
-    rows = [(0, None, None), (1, "http://a", ""), (2, "?", "plain"), (2, "?", "plain"), (None, "http://a", long)]
+    rows = [(0, None, None), (1, "http://a", ""), (2, "?", "plain"), (2, "?", "plain"), (None, "http://d", long)]
     rows += [(4, "http://b", "<div>" * 3000 + "deep"), (5, "http://b", "<" * 20_000), (6, "http://c", "<a " * 20_000)]
     pages = corpus.with_clashes(local_table(spark, rows, PAGES))
     found = extract_main_text(pages)
