@@ -75,7 +75,7 @@ def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFram
     lines = lines.unionByName(header_lines(spark, registry, deciding), allowMissingColumns=True)
     named = files.withColumn("path", F.concat_ws("/", "period", "path"))
     unrouted = report_rows(named, F.when(F.col("keyword").isNull(), routing.UNROUTED), "path")
-    publish = partial(publish_files, lines, ["record_no"], output)
+    publish = partial(publish_files, lines, "record_no", output)
     concurrently(spark, [publish, partial(write_report, unrouted, output)])
     return local_table(spark, deciding, last.schema.toDDL())
 

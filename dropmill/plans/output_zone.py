@@ -12,10 +12,10 @@ from dropmill.functions import text
 from dropmill.operators.published import outdated_files, upgraded_lines
 from dropmill.sinks.files import publish_files
 from dropmill.sinks.layout import FILES, require_layout
-from dropmill.sources.lines import file_part, read_lines, scan_lines
+from dropmill.sources.lines import file_part, read_lines
 from dropmill.sources.published import read_file_lines, read_headers
 from dropmill.sources.registry import Registry
-from dropmill.workspace import collect_small, local_table
+from dropmill.workspace import local_table
 
 PART_PREFIX = "part-"
 FINISHED_MARKER = "_SUCCESS"
@@ -53,14 +53,10 @@ def merge_parts(
     folders = [storage.join(staging, *directory) for directory in directories]
     for folder in folders:
         storage.require_folder(folder)
-    lines = read_lines(spark, folders, f"{PART_PREFIX}*")
-    lines = lines.withColumns({"period": file_part(-3), "keyword": file_part(-2), "part": file_part(-1)})
-    is_header, directory = F.col("line_no") == 0, ["period", "keyword"]
-    firsts = scan_lines(spark, folders, f"{PART_PREFIX}*").select("file").distinct()
-    firsts = firsts.groupBy(file_part(-3), file_part(-2)).agg(F.min(F.struct(file_part(-1), "file"))["file"])
-    first_files = [file for *_, file in collect_small(firsts, "staging directories")]
-    lines = lines.where(~is_header | F.col("file").isin(first_files))
-    publish_files(lines.select(*directory, "part", "line_no", "line"), ["part", "line_no"], output, directories)
+    lines = read_lines(spark, folders, f"{PART_PREFIX}*", through_folders=True)
+    lines = lines.where("line_no > 0 OR folder_line_no = 0")
+    lines = lines.withColumns({"period": file_part(-3), "keyword": file_part(-2)})
+    publish_files(lines, "folder_line_no", output, directories)
 
 
 def resume_publishing(spark: SparkSession, staging: str, output: str) -> dict[tuple[str, str], str]:
@@ -92,4 +88,4 @@ def upgrade_files(spark: SparkSession, output: str, registry: Registry) -> list[
     require_layout(output, FILES)
     outdated = outdated_files(read_headers(spark, output), registry)
     lines = read_file_lines(spark, output, [(period, keyword) for period, keyword, *_ in outdated])
-    return publish_files(upgraded_lines(lines, outdated, registry), ["line_no"], output)
+    return publish_files(upgraded_lines(lines, outdated, registry), "line_no", output)

@@ -1,8 +1,8 @@
 """Single files: one ordered ``<period>/<keyword>.csv``, for consumers that need exactly that.
 
-A file is not written by one task. Its lines are range-partitioned and written as sorted parts,
-the parts are copied side by side into their byte ranges of a staged file, and a rename then
-replaces the published file. Readers see the old file or the new one, never a mixture.
+A file is not written by one task. Its lines are written as sorted parts, the parts are copied side by
+side into their byte ranges of a staged file, and a rename then replaces the published file. Readers see
+the old file or the new one, never a mixture.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ from dropmill.workspace import local_table
 
 FILE_SUFFIX = ".csv"
 
-_PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/part-([0-9]+)[^/]*")
+# The name of a column that numbers each file's lines, null first, or any list of columns to sort them by.
+Order = str | Sequence[Column | str]
+
+PIECE_LINES = 500_000
+
+_PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/(?:piece=(-?[0-9]+)/)?part-([0-9]+)[^/]*")
 _UNFIT_IN_NAME = re.compile(r"[%/:\x00]|^[._]")
 
 
@@ -46,11 +51,17 @@ def file_location(root: str, period: str, keyword: str) -> str:
     return storage.join(storage.absolute(root), fit_name(period), fit_name(keyword + FILE_SUFFIX))
 
 
-def _write_parts(lines: DataFrame, order: Sequence[Column | str], folder: str) -> None:
-    keys = ["period", "keyword", *(f"order_{i}" for i in range(len(order)))]
-    ordered = lines.select("period", "keyword", *order, "line").toDF(*keys, "line").orderBy(keys)
-    writer = ordered.select("period", "keyword", "line").write
-    writer.option("maxRecordsPerFile", 0).partitionBy("period", "keyword").text(folder)
+def _write_parts(lines: DataFrame, order: Order, folder: str) -> None:
+    """Numbered lines fall into pieces by their number. Only other orders have to be sampled for ranges."""
+    folders = ["period", "keyword"]
+    if isinstance(order, str):
+        folders.append("piece")
+        pieces = lines.withColumn("piece", F.expr(f"coalesce({order}, 0) DIV {PIECE_LINES}"))
+        ordered = pieces.repartition(*folders).sortWithinPartitions(*folders, order)
+    else:
+        keys = [*folders, *(f"order_{i}" for i in range(len(order)))]
+        ordered = lines.select(*folders, *order, "line").toDF(*keys, "line").orderBy(keys)
+    ordered.select(*folders, "line").write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(folder)
 
 
 def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
@@ -59,7 +70,7 @@ def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
     for path, entry in storage.list_folder(folder, recursive=True):
         if part := _PART.fullmatch(path):
             key = tuple(unquote(name.replace(EMPTY_PARTITION, "")) for name in part.group(1, 2))
-            found.append((key, int(part[3]), storage.join(folder, path), entry.size))
+            found.append((key, (int(part[3] or 0), int(part[4])), storage.join(folder, path), entry.size))
     parts = defaultdict(list)
     for key, _, location, size in sorted(found):
         parts[key].append((location, size))
@@ -93,7 +104,7 @@ def _assemble(spark: SparkSession, files: dict[str, list[tuple[str, int]]], stag
 
 def stage_files(
     lines: DataFrame,
-    order: Sequence[Column | str],
+    order: Order,
     staging: str,
     expected: Iterable[tuple[str, str]] = (),
 ) -> list[StagedFile]:
@@ -121,7 +132,7 @@ def stage_files(
 
 def publish_files(
     lines: DataFrame,
-    order: Sequence[Column | str],
+    order: Order,
     root: str,
     expected: Iterable[tuple[str, str]] = (),
     on_published: Callable[[str, str], None] | None = None,

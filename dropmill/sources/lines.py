@@ -42,9 +42,15 @@ def scan_lines(spark: SparkSession, locations: Sequence[str], pattern: str = "*"
 
 
 def read_lines(
-    spark: SparkSession, locations: Sequence[str], pattern: str = "*", counted: Column | None = None
+    spark: SparkSession,
+    locations: Sequence[str],
+    pattern: str = "*",
+    counted: Column | None = None,
+    through_folders: bool = False,
 ) -> DataFrame:
-    """``file``, ``line`` and ``line_no``, from 0 within its file, of the ``counted`` lines of a scan.
+    """``file``, ``line_no`` from 0 within it, and ``line``, for the ``counted`` lines of :func:`scan_lines`.
+
+    ``through_folders`` adds ``folder_line_no``, which goes on through a folder's files in name order.
 
     A window over a file would pull all of it through one task. Instead a first scan counts the lines of
     each split, and only those counts are stored and added up. Both scans belong to a session whose
@@ -53,11 +59,14 @@ def read_lines(
     scan = scan_lines(_frozen(spark), locations, pattern)
     scan = scan if counted is None else scan.where(counted)
     lines = scan.withColumn("row", F.monotonically_increasing_id() % (1 << _ROW_BITS))
-    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines")
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("n_lines"), F.min("row").alias("first"))
-    shifts = materialize(splits.select("file", "split", (n_before - F.col("first")).alias("shift")))
-    line_no = (F.col("row") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file", "split"]).select("file", line_no, "line")
+    windows = {"line_no": Window.partitionBy("file").orderBy("split")}
+    if through_folders:
+        folder = F.regexp_replace("file", r"[^/]*\z", "")
+        windows["folder_line_no"] = Window.partitionBy(folder).orderBy(file_part(-1), "split")
+    shifts = {name: F.sum("n_lines").over(w) - F.col("n_lines") - F.col("first") for name, w in windows.items()}
+    numbered = lines.join(materialize(splits.withColumns(shifts)), ["file", "split"])
+    return numbered.select("file", *((F.col("row") + F.col(name)).alias(name) for name in windows), "line")
 
 
 def _frozen(spark: SparkSession) -> SparkSession:

@@ -123,7 +123,7 @@ class Snapshot:
 
     def restore_output(self) -> str:
         root = self.location("output")
-        publish_files(self.table("published_lines"), ["line_no"], root)
+        publish_files(self.table("published_lines"), "line_no", root)
         return root
 
     def restore_staging(self, root: str) -> list[tuple[str, str]]:

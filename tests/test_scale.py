@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from dropmill import storage, tasks
 from dropmill.operators import groups, nesting, records
 from dropmill.operators.dialects import DETECT, Dialect
-from dropmill.plans import convert
+from dropmill.plans import convert, output_zone
 from dropmill.plans.intake import Intake, member_records
+from dropmill.sinks import files
 from dropmill.sources import archives, blocks, zipped
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.published import read_file_lines
@@ -116,8 +117,8 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_anything(
 
     assert deaths.exists()
     assert sorted(read_tree(tmp_path / "extracted").values()) == sorted(map(str.encode, members.values()))
-    files = [data for name, data in read_tree(tmp_path / "out").items() if name.endswith(".csv")]
-    published = [line for data in files for line in data.decode().splitlines()[1:]]
+    parts = [data for name, data in read_tree(tmp_path / "out").items() if name.endswith(".csv")]
+    published = [line for data in parts for line in data.decode().splitlines()[1:]]
     assert sorted(published) == sorted(f"é{n}|{n}" for n in range(8000))
 
 
@@ -139,6 +140,17 @@ def test_a_large_plain_file_is_read_in_splits_without_python(spark, tmp_path, se
     assert sorted(map(tuple, numbered)) == list(enumerate(formats.records(content), 1))
 
 
+def test_many_parts_are_merged_in_order_in_several_pieces(spark, tmp_path, root, monkeypatch, settings):
+    monkeypatch.setattr(files, "PIECE_LINES", 700)
+    settings("spark.sql.files.maxPartitionBytes", 5000)
+    names = sorted(f"part-{n}{'é %'[n % 3]}" for n in range(12))
+    parts = {name: "h\r\n" + "".join(f"{n},{i}\r\n" for i in range(n * 150)) for n, name in enumerate(names)}
+    write_tree(tmp_path / "staged/2024-08/Homes", parts)
+    output_zone.merge_parts(spark, f"{root}/staged", [("2024-08", "Homes")], f"{root}/out")
+    expected = "h\n" + "".join(part.replace("\r", "")[2:] for part in parts.values())
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": expected.encode()}
+
+
 def test_a_large_member_of_another_dialect_is_read_in_blocks(spark, tmp_path, low_thresholds):
     member = ("Count;Area\n" + "".join(f"{n};a{n}\n" for n in range(9000)) + "1;é").encode("latin-1")
     write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", member)), "schemas.json": DOCUMENT})
