@@ -93,7 +93,7 @@ def fit_language_filters(
 
     A language contains an n-gram that makes up ``min_share`` of all its n-grams and is at least
     ``min_share_of_best`` as frequent as in any other language. The second rule keeps quotations and shared
-    boilerplate from putting every n-gram into every filter. Only the slots reach the driver.
+    boilerplate from putting every n-gram into every filter. Only the slots are collected.
     """
     labelled = documents.select(text_of(text).alias("text"), named(language).cast("string").alias("language"))
     labelled = labelled.where(F.col("language").isNotNull())
