@@ -40,7 +40,7 @@ class Intake:
         max_member_bytes: int | None = None,
     ) -> Intake:
         manifest = routing.classify(inspect_archives(archives), registry, max_member_bytes)
-        return cls(registry, checkpoint(manifest), directories)
+        return cls(registry, checkpoint(manifest) if "content" in archives.columns else manifest, directories)
 
     @classmethod
     def of_latest(

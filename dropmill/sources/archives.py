@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
 from dropmill.tasks import byte_ranges, flat_map, spread_by_size
-from dropmill.workspace import materialize
+from dropmill.workspace import checkpoint
 
 # A larger archive is tested by several tasks, each taking the entries that start in its range.
 SLICE_BYTES = 64 << 20
@@ -80,12 +80,12 @@ def map_archives(
 def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
     """Test archives and list their members. A bad archive gives a row, never an error.
 
-    Archives are given by ``content``, or by ``location`` and ``size_bytes``. Every archive has
-    one row with a null ``entry_no``, whose ``fault`` is null if it is readable: its central
-    directory parses and every entry unpacks with its checksum. Only then its members follow,
-    with ``entry_no``, ``member``, ``size_bytes``, ``packed_bytes``, ``crc32``, ``n_records``
-    (non-blank lines after the header) and, with ``digest``, ``sha256``. The archive's other
-    columns are kept on all its rows.
+    Archives are given by ``content``, or by ``location`` and ``size_bytes``; the result for those
+    is checkpointed. Every archive has one row with a null ``entry_no``, whose ``fault`` is null if it
+    is readable: its central directory parses and every entry unpacks with its checksum. Only then its
+    members follow, with ``entry_no``, ``member``, ``size_bytes``, ``packed_bytes``, ``crc32``,
+    ``n_records`` (non-blank lines after the header) and, with ``digest``, ``sha256``. The archive's
+    other columns are kept on all its rows.
     """
     inspect = partial(_inspect, digest=digest)
     keep = [name for name in archives.columns if name not in ("content", "size_bytes")]
@@ -95,11 +95,16 @@ def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
 
     start, end = F.col("start"), F.when(F.col("end") < F.col("size_bytes"), F.col("end"))
     slices = byte_ranges(archives, SLICE_BYTES)
-    rows = materialize(flat_map(slices, inspect, ["location", start, end], _INSPECTED, [*keep, "start"]))
-    faults = rows.dropna(subset="fault").groupBy("location").agg(F.max("fault").alias("fault"))
-    rows = rows.drop("fault").join(faults, "location", "left").select(rows.columns)
-    wanted = F.when(F.col("entry_no").isNull(), start == 0).otherwise(F.col("fault").isNull())
-    return rows.where(wanted).drop("start")
+    arguments, sliced = ["location", start, end], F.col("size_bytes") > SLICE_BYTES
+    rows = flat_map(slices.withColumn("sliced", sliced), inspect, arguments, _INSPECTED, [*keep, "start", "sliced"])
+    rows, fault = checkpoint(rows), F.col("fault")
+    # A fault in one slice condemns the others, which have been tested without knowing of it.
+    damaged = rows.where(F.col("sliced") & fault.isNotNull()).select("location", fault.alias("found"))
+    if not damaged.isEmpty():
+        faults = damaged.groupBy("location").agg(F.max("found").alias("found"))
+        rows = rows.join(faults, "location", "left").withColumn("fault", F.coalesce("found", fault))
+    wanted = F.when(F.col("entry_no").isNull(), start == 0).otherwise(fault.isNull())
+    return rows.where(wanted).drop("start", "sliced", "found")
 
 
 def members_of(manifest: DataFrame) -> DataFrame:

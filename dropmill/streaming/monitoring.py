@@ -23,7 +23,7 @@ _SLOTS = (
 def _totals_table(spark: SparkSession, location: str, schema: str) -> KeyedTable:
     """A table of running totals: two key columns, then a count that only ever grows."""
     *keys, count = [column.split()[0] for column in schema.split(",")[:3]]
-    return KeyedTable(spark, location, schema, lambda rows: keep_last(rows, keys, [count]))
+    return KeyedTable(spark, location, schema, keys, lambda rows: keep_last(rows, keys, [count]))
 
 
 def _keep_totals(totals: DataFrame, location: str, schema: str, checkpoint: str) -> DataStreamWriter:
