@@ -24,8 +24,8 @@ _MAX_PENDING = 32
 class KeyedTable:
     """Upserts on plain Parquet, for one writer at a time.
 
-    ``combine`` reduces rows to one per value of ``keys``. It must give the same result however often
-    a row is repeated, which makes merging a batch again harmless.
+    ``combine`` reduces rows to one per value of ``keys``, which are never null. It must give the same
+    result however often a row is repeated, which makes merging a batch again harmless.
 
     A merge writes only its own batch, as a segment. Readers combine the pending segments with just those
     rows of the table that have their keys. Many small segments are combined into one, and only when they

@@ -66,7 +66,9 @@ def read_lines(
         windows["folder_line_no"] = Window.partitionBy(folder).orderBy(file_part(-1), "split")
     shifts = {name: F.sum("n_lines").over(w) - F.col("n_lines") - F.col("first") for name, w in windows.items()}
     numbered = lines.join(materialize(splits.withColumns(shifts)), ["file", "split"])
-    return numbered.select("file", *((F.col("row") + F.col(name)).alias(name) for name in windows), "line")
+    numbered = numbered.select("file", *((F.col("row") + F.col(name)).alias(name) for name in windows), "line")
+    # A union belongs to the session of its first side, which hands the result back to the caller's.
+    return local_table(spark, [], numbered.schema.toDDL()).union(numbered)
 
 
 def _frozen(spark: SparkSession) -> SparkSession:

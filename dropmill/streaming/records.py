@@ -79,6 +79,7 @@ def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: s
                 switching.append(dataset)
         records = read_records(routed.where(wanted)).withColumn("batch", F.lit(str(batch_id)))
         with staged_by_keyword(records.select(*_LIVE_KEYS, "fields")) as stored:
+            # Overwriting a folder with no rows retires the period that it held.
             for dataset in switching:
                 write_delimited(stored.select("batch", "period").limit(0), dataset, ["period"])
             publish_stored(stored, registry, root, _LIVE_KEYS, expected=current)

@@ -94,6 +94,7 @@ def test_a_large_member_keeps_its_order_in_a_file_that_many_tasks_write(
     lines = read_file_lines(spark, f"{root}/out").select("line_no", "line")
     settings("spark.sql.files.maxPartitionBytes", 17_000)
     assert sorted(map(tuple, lines.collect())) == list(enumerate(expected))
+    assert lines.sparkSession is spark
 
 
 @pytest.mark.parametrize("single_file", [False, True])
