@@ -19,7 +19,6 @@ BLOCKS = (CONTAINERS - {"body"}) | HEADINGS | frozenset(
 UNSEEN = "iframe noembed noframes noscript script style template textarea title".split()
 CONTROLS = frozenset("audio button canvas object select svg video".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Start tags that end an open element, and the elements beyond which they don't look for it.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
