@@ -26,8 +26,8 @@ from dropmill.llm.words import offsets_of
 # How byte-level tokenizers cut a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNK_BYTES = 8 << 20
-_MAX_REMEMBERED = 400_000
+_CHUNK_BYTES = 4 << 20
+_MAX_REMEMBERED = 300_000
 _STEM = "stem"
 
 

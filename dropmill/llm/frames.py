@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 from dropmill.workspace import materialize
 
 # Array code takes about this much text at a time, or one whole text if that is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+# A batch is held several times over, outside the heap and in the worker, so it is kept small.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 ChunkFunction = Callable[..., Sequence]
 
@@ -61,6 +64,13 @@ def look_up(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in others}).drop(own_key, table_key, found)
 
 
+def bound_batches() -> None:
+    """Lower the session's size of Arrow batches, unless its owner has chosen one."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows, by the lengths in the first column, of texts or of lists."""
     length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
@@ -68,6 +78,8 @@ def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Itera
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], len(sizes)]):
         yield [column[start:stop] for column in columns]
+    # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -82,6 +94,7 @@ def per_row(
     function: ChunkFunction, inputs: Sequence[Column], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct for each row. ``function`` maps chunks of ``inputs`` to one array for each field."""
+    bound_batches()
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -109,6 +122,7 @@ def per_chunk(
     frame: DataFrame, function: ChunkFunction, schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Any number of rows for each chunk of ``frame``, such as its partial counts."""
+    bound_batches()
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import annotate, named, per_chunk, text_of
+from dropmill.llm.frames import CHUNK_BYTES, annotate, named, per_chunk, text_of
 from dropmill.llm.words import GOLDEN, Words, as_numpy, code_points, letter_table, scramble, sum_by
 from dropmill.workspace import collect_small, materialize
 
@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4, 5)
 
 _LANGUAGES_PER_WORD = 8
-_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -76,7 +75,7 @@ class LanguageFilters:
                 best[better], shares[better] = language, share.clip(0, 1)[better]
             return [names.take(best), shares.clip(0, 1)]
 
-        return annotate(documents, decide, [text_of(text)], "lang_pred string, score double", _CHUNK_BYTES)
+        return annotate(documents, decide, [text_of(text)], "lang_pred string, score double")
 
 
 def fit_language_filters(
@@ -112,7 +111,7 @@ def fit_language_filters(
             parts.append((np.full(len(counts), index), as_numpy(distinct.dictionary), counts))
         return [np.concatenate(column) for column in zip(*parts)]
 
-    partial = per_chunk(labelled, count, "language int, gram bigint, n bigint", 2 * _CHUNK_BYTES)
+    partial = per_chunk(labelled, count, "language int, gram bigint, n bigint", 2 * CHUNK_BYTES)
     counts = materialize(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     totals = materialize(counts.groupBy("language").agg(F.sum("n").alias("total")))
     shares = counts.join(totals, "language").withColumn("share", F.col("n") / F.col("total"))

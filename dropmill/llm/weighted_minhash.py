@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dropmill.llm.frames import chunks, per_chunk
+from dropmill.llm.frames import bound_batches, chunks, per_chunk
 from dropmill.llm.words import GOLDEN, Words, as_numpy, offsets_of, ranges, scramble
 
 _BUCKETS_PER_SHINGLE = 4
@@ -133,6 +133,7 @@ def _bucket_loads(texts: DataFrame, width: int, n_buckets: int) -> np.ndarray:
         if loads.any():
             yield as_rows(dict(enumerate(loads.reshape(_SLICES, -1))))
 
+    bound_batches()
     schema = "slice int, loads binary"
     partial = texts.mapInArrow(fill, schema).repartition("slice")
     sums = add_up(partial.mapInArrow(lambda batches: [as_rows(add_up(batches))], schema).toArrow().to_batches())
