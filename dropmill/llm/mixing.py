@@ -22,8 +22,9 @@ from dropmill.workspace import collect_small, local_table, materialize
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
-# The cut through a source is found among 2^16 ranges of draws first, and then within one of them.
-_DRAW_SHIFTS = (48, 0)
+# The cut through a source is found among 2^8 ranges of draws, then among 2^12 within one of them, and
+# last among the draws of that range, which are a millionth of the source.
+_DRAW_SHIFTS = (56, 44, 0)
 
 
 def word_count(text: str = "text") -> Column:
@@ -133,9 +134,8 @@ def _cuts(draws: DataFrame, gaps: DataFrame) -> DataFrame:
         running = F.sum("size").over(Window.partitionBy("source").orderBy("cut"))
         cells = cells.agg(F.sum("size").alias("size")).withColumn("gap", F.col("gap") - running + F.col("size"))
         crossing = cells.where((F.col("gap") >= 0) & (F.col("gap") < F.col("size")))
-        cuts, inside = materialize(crossing.select("source", "gap", "cut")), (
-            F.shiftright("draw", shift) == F.col("cut")
-        )
+        cuts = materialize(crossing.select("source", "gap", "cut"))
+        inside = F.shiftright("draw", shift) == F.col("cut")
     # A gap that was rounded up to the whole source has no draw that overflows it.
     whole = F.coalesce("cut", F.lit(2**63 - 1))
     return look_up(gaps, F.col("source"), cuts).withColumn("cut", whole)
