@@ -57,7 +57,9 @@ def _write_parts(lines: DataFrame, order: Order, folder: str) -> None:
     if isinstance(order, str):
         folders.append("piece")
         pieces = lines.withColumn("piece", F.expr(f"coalesce({order}, 0) DIV {PIECE_LINES}"))
-        ordered = pieces.repartition(*folders).sortWithinPartitions(*folders, order)
+        # Opening a file costs more than its bytes tell, so adaptive execution must not merge the tasks.
+        n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = pieces.repartition(n_tasks, *folders).sortWithinPartitions(*folders, order)
     else:
         keys = [*folders, *(f"order_{i}" for i in range(len(order)))]
         ordered = lines.select(*folders, *order, "line").toDF(*keys, "line").orderBy(keys)
