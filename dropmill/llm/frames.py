@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dropmill.workspace import materialize
+from dropmill.workspace import collect_small, local_table, materialize
 
 # Array code takes about this much text at a time, or one whole text if that is longer.
 CHUNK_BYTES = 2 << 20
@@ -64,6 +65,18 @@ def look_up(frame: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in others}).drop(own_key, table_key, found)
 
 
+def with_place(frame: DataFrame, order: Column, name: str) -> DataFrame:
+    """Number the rows from 0 in this order. Each task numbers its own range, and only their sizes meet."""
+    task, row, shift = private_name("task"), private_name("row"), private_name("shift")
+    ranges = frame.orderBy(order).withColumns({task: F.spark_partition_id(), row: F.monotonically_increasing_id()})
+    ranges = stored(ranges)
+    sizes = sorted(collect_small(ranges.groupBy(task).agg(F.min(row), F.count("*")), "tasks"))
+    before = accumulate((n_rows for _, _, n_rows in sizes), initial=0)
+    shifts = [(number, start - first) for (number, first, _), start in zip(sizes, before)]
+    numbered = ranges.join(local_table(frame.sparkSession, shifts, f"{task} int, {shift} bigint"), task)
+    return numbered.withColumn(name, F.col(row) + F.col(shift)).drop(task, row, shift)
+
+
 def bound_batches() -> None:
     """Lower the session's size of Arrow batches, unless its owner has chosen one."""
     settings = SparkSession.active().conf

@@ -2,12 +2,12 @@
 
 Targets come from capped water-filling. A source that is due 2.4 epochs then gives every document
 twice, and a seeded sample of its documents, worth 0.4 of its words, a third time. The sample is a
-range of a seeded hash, so applying a mix is a lookup per row and texts are never shuffled.
+range of a seeded hash, so applying a mix is a lookup per row. The sources stay a table throughout,
+and may be as many as the hosts of a crawl.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,12 +15,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import look_up, named, private_name, text_of
+from dropmill.llm.frames import look_up, named, private_name, text_of, with_place
 from dropmill.llm.words import WORD
-from dropmill.workspace import collect_small, local_table, materialize
+from dropmill.workspace import local_table, materialize
 
 Source = str | None
-Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
+Weights = Mapping[Source, float] | Sequence[float]
+
+# Decimals add up alike in any order, so reruns agree to the last digit.
+_WEIGHT_TYPE = "decimal(28, 12)"
 
 # The cut through a source is found among 2^8 ranges of draws, then among 2^12 within one of them, and
 # last among the draws of that range, which are a millionth of the source.
@@ -32,23 +35,19 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(text_of(text), F.lit(WORD)).cast("bigint")
 
 
-def water_fill(
-    sizes: Sequence[int], weights: Sequence[float], budget: Fraction, max_epochs: float
-) -> list[Fraction]:
-    """Share ``budget`` by weight, but give no source more than ``max_epochs`` times its size.
+def water_level(budget: Fraction, totals_at: Callable[[Fraction], tuple[Fraction, Fraction]]) -> Fraction:
+    """The words per unit of weight at which sources, each up to its cap, take ``budget`` together.
 
-    What a source can't take is shared again among the others. Sources without weight get nothing,
-    and if all others are full, the targets add up to less than the budget.
+    ``totals_at`` a level gives the caps of the sources that are full there, and the weight of the
+    others. Each pass clamps the full ones and shares the rest again, until no further one fills up.
+    If all fill up, they take less than the budget.
     """
-    if any(weight < 0 for weight in weights):
-        raise ValueError("weights can't be negative")
-    caps, shares = [size * Fraction(max_epochs) for size in sizes], list(map(Fraction, weights))
-    targets, open_weight = [Fraction(0)] * len(sizes), sum(shares)
-    # Sources fill up in this order, so one sweep does all the rounds of sharing again.
-    for i in sorted((i for i, share in enumerate(shares) if share), key=lambda i: caps[i] / shares[i]):
-        targets[i] = min(caps[i], budget * shares[i] / open_weight)
-        budget, open_weight = budget - targets[i], open_weight - shares[i]
-    return targets
+    level = Fraction(0)
+    while True:
+        clamped, open_weight = totals_at(level)
+        if not open_weight or (raised := (budget - clamped) / open_weight) <= level:
+            return level
+        level = raised
 
 
 @dataclass(frozen=True)
@@ -89,10 +88,10 @@ def fit_mix(
 ) -> Mix:
     """Plan a mix of ``budget`` times the corpus, from the size of each document.
 
-    ``weights`` maps sources to weights, 0 where missing, or is a function from all sources, by code
-    point and with null last, to their weights. Null is a source like any other, and a null size
-    is 0. Rows with the same id, also a null one, are sampled together. The result depends only on
-    the rows and the seed.
+    ``weights`` maps sources to weights, 0 where missing, or is a list that is dealt out to the sources
+    over and over, by code point and with null last. Weights count to twelve decimals, and a source
+    without weight gets nothing. Null is a source like any other, and a null size is 0. Rows with the
+    same id, also a null one, are sampled together. The result depends only on the rows and the seed.
     """
     draws = materialize(
         sized.select(
@@ -101,23 +100,46 @@ def fit_mix(
             F.coalesce(named(size).cast("bigint"), F.lit(0)).alias("size"),
         )
     )
-    totals = dict(collect_small(draws.groupBy("source").agg(F.sum("size")), "sources"))
-    names = sorted(totals, key=lambda name: (name is None, name))
-    sizes = [totals[name] for name in names]
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = water_fill(sizes, shares, sum(sizes) * Fraction(budget), max_epochs)
-
-    rows = []
-    for name, total, target in zip(names, sizes, targets):
-        epochs = math.floor(target / total) if total else 0
-        rows.append((name, total, float(target), epochs, round(target - epochs * total)))
-    schema = "source string, source_size bigint, target double, epochs int, gap bigint"
-    sources = local_table(sized.sparkSession, rows, schema)
+    totals = materialize(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = _with_targets(_with_weights(totals, weights), budget, max_epochs)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
+    gap = F.round(F.col("target") - epochs * F.col("source_size")).cast("bigint")
+    sources = materialize(sources.withColumns({"epochs": epochs, "gap": gap}))
     cuts = _cuts(draws, sources.where(F.col("gap") > 0).select("source", "gap"))
     sources = look_up(sources.drop("gap"), F.col("source"), cuts.select("source", "cut"))
     return Mix(materialize(look_up(sources, F.col("source"), _fillers(draws, cuts))), seed)
 
 
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
+    if not all(weight >= 0 for weight in values):
+        raise ValueError("weights can't be negative")
+    if isinstance(weights, Mapping) or not values:
+        given = local_table(sources.sparkSession, zip(weights, values), "source string, weight double")
+        weighed = look_up(sources, F.col("source"), given).fillna({"weight": 0})
+    else:
+        placed = with_place(sources, F.col("source").asc_nulls_last(), "place")
+        weighed = placed.withColumn("weight", F.get(F.lit(values), (F.col("place") % len(values)).cast("int")))
+    return materialize(weighed.select("source", "source_size", F.col("weight").cast(_WEIGHT_TYPE)))
+
+
+def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Capped water-filling, with one aggregate over the sources for each pass."""
+    size, weight = F.col("source_size"), F.col("weight")
+    cap = size * float(max_epochs)
+
+    def share(level: Fraction) -> Column:
+        return weight.cast("double") * float(level)
+
+    def totals_at(level: Fraction) -> tuple[Fraction, Fraction]:
+        full = cap <= share(level)
+        full_size, open_weight = sources.agg(F.sum(F.when(full, size)), F.sum(F.when(~full, weight))).first()
+        return (full_size or 0) * Fraction(max_epochs), Fraction(open_weight or 0)
+
+    level = water_level((sources.agg(F.sum(size)).first()[0] or 0) * Fraction(budget), totals_at)
+    return sources.select("source", size, F.least(cap, share(level)).alias("target"))
+
+
 def _draw(id: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), named(id))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +33,7 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 def source_mix(sized: DataFrame) -> mixing.Mix:
     """The mix in which sources, in order of their names, weigh 5, 2 and 1 in turn."""
-
-    def weights(sources: Sequence[str | None]) -> list[int]:
-        return [SOURCE_WEIGHTS[place % len(SOURCE_WEIGHTS)] for place in range(len(sources))]
-
-    return mixing.fit_mix(sized, weights, max_epochs=MAX_EPOCHS)
+    return mixing.fit_mix(sized, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS)
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dropmill.llm import queries
-from dropmill.llm.mixing import fit_mix, water_fill, word_count
-from dropmill.workspace import local_table
+from dropmill.llm.frames import with_place
+from dropmill.llm.mixing import fit_mix, water_level, word_count
+from dropmill.workspace import MAX_STEERING_ROWS, local_table
 from tests.helpers import rows_of
 from tests.llm import corpus, plain
 
@@ -29,14 +30,38 @@ def clamp_and_share(sizes, weights, budget, max_epochs):
 
 
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(0, 5)), min_size=1, max_size=8), st.integers(0, 9000))
-def test_one_sweep_equals_sharing_again_until_feasible(sources, budget):
-    sizes, weights = zip(*sources)
-    assert water_fill(sizes, weights, Fraction(budget), 3) == clamp_and_share(sizes, weights, Fraction(budget), 3)
+def test_the_level_equals_sharing_again_until_feasible(sources, budget):
+    def totals_at(level):
+        clamped = sum(3 * size for size, weight in sources if 3 * size <= level * weight)
+        return clamped, sum(weight for size, weight in sources if 3 * size > level * weight)
 
+    level = water_level(Fraction(budget), totals_at)
+    targets = [min(3 * size, level * weight) for size, weight in sources]
+    assert targets == clamp_and_share(*zip(*sources), Fraction(budget), 3)
 
-def test_negative_weights_are_refused():
+
+@pytest.mark.parametrize("weights", [{"web": -1}, [1, -1]])
+def test_negative_weights_are_refused(empty, weights):
     with pytest.raises(ValueError):
-        water_fill([1], [-1], Fraction(1), 3)
+        fit_mix(empty.withColumn("size", word_count()), weights)
+
+
+def test_places_go_on_through_the_ranges_of_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    placed = with_place(session.range(5000), F.col("id").desc(), "place")
+    assert sorted(map(tuple, placed.collect())) == [(id, 4999 - id) for id in range(5000)]
+
+
+def test_more_sources_than_could_be_collected(spark):
+    n_sources = MAX_STEERING_ROWS + 20
+    names = [*(f"host{id:06}" for id in range(n_sources - 3)), "\uff5a", "\U0001f600", None]
+    sizes = [1 + id * 7919 % 400 for id in range(n_sources)]
+    sized = local_table(spark, zip(range(n_sources), names, sizes), "doc_id bigint, source string, size bigint")
+    found = fit_mix(sized, [5, 2, 1]).sources.select("source", "target").toArrow().to_pydict()
+    targets = dict(zip(found["source"], found["target"]))
+    expected = clamp_and_share(sizes, [(5, 2, 1)[place % 3] for place in range(n_sources)], sum(sizes), 3)
+    assert len(targets) == n_sources and all(abs(targets[name] - t) < 1e-6 for name, t in zip(names, expected))
 
 
 def test_capped_sources_and_a_hot_one_meet_their_targets(spark):
@@ -75,7 +100,7 @@ def test_query_weighs_sources_by_their_order(spark, generated, generated_table):
 
 def test_odd_rows_and_empty_tables(odd, empty):
     sized = odd.withColumn("size", word_count())
-    mix = fit_mix(sized, lambda sources: [1] * len(sources), budget=2)
+    mix = fit_mix(sized, [1], budget=2)
     planned = mix.with_copies(odd)
     corpus.assert_keeps_input(planned, odd, ["source_size", "target", "copies"])
     assert planned.where("doc_id = 5").select("copies").distinct().count() == 1
