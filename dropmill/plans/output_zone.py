@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import text
 from dropmill.operators.published import outdated_files, upgraded_lines
-from dropmill.sinks.files import publish_files
+from dropmill.sinks.files import PIECE_KEYS, Dealt, deal_pieces, publish_files
 from dropmill.sinks.layout import FILES, require_layout
-from dropmill.sources.lines import file_part, read_lines
+from dropmill.sources.lines import read_end_to_end
 from dropmill.sources.published import read_file_lines, read_headers
 from dropmill.sources.registry import Registry
 from dropmill.workspace import local_table
@@ -20,6 +20,8 @@ from dropmill.workspace import local_table
 PART_PREFIX = "part-"
 FINISHED_MARKER = "_SUCCESS"
 RECOVERED_MARKER = "_RECOVERED"
+# One task of a merge sorts and writes the splits that start within this many bytes.
+PIECE_BYTES = 64 << 20
 
 
 def publish_table(
@@ -48,15 +50,21 @@ def merge_parts(
     """Merge the ``part-*`` files of each ``<staging>/<period>/<keyword>/`` into one file.
 
     Parts are taken in name order. The first line of each is its header, and only that of the
-    first non-empty part is kept. All other lines stay as they are, with LF line ends.
+    first non-empty part is kept. All other lines stay as they are, with LF line ends. Parts are
+    read once and shuffled once.
     """
     folders = [storage.join(staging, *directory) for directory in directories]
     for folder in folders:
         storage.require_folder(folder)
-    lines = read_lines(spark, folders, f"{PART_PREFIX}*", through_folders=True)
-    lines = lines.where("line_no > 0 OR folder_line_no = 0")
-    lines = lines.withColumns({"period": file_part(-3), "keyword": file_part(-2)})
-    publish_files(lines, "folder_line_no", output, directories)
+    if not folders:
+        return
+    lines = read_end_to_end(spark, folders, f"{PART_PREFIX}*")
+    lines = deal_pieces(lines.withColumnsRenamed({"parent": "period", "folder": "keyword"}), "position", PIECE_BYTES)
+    order, previous = ["position", "row"], F.col("previous")
+    lines = lines.withColumn("previous", F.lag("position").over(Window.partitionBy(*PIECE_KEYS).orderBy(*order)))
+    opens_part = (F.col("split") == 0) & ~previous.eqNullSafe(F.col("position"))
+    opens_file = (F.col("piece") == 0) & previous.isNull()
+    publish_files(lines.where(opens_file | ~opens_part), Dealt(order), output, directories)
 
 
 def resume_publishing(spark: SparkSession, staging: str, output: str) -> dict[tuple[str, str], str]:

@@ -11,6 +11,7 @@ import re
 import shutil
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -25,15 +26,25 @@ from dropmill.workspace import local_table
 
 FILE_SUFFIX = ".csv"
 
-# The name of a column that numbers each file's lines, null first, or any list of columns to sort them by.
-Order = str | Sequence[Column | str]
-
+# A piece is a run of a file's lines that one task sorts and writes.
+PIECE_KEYS = ("period", "keyword", "piece")
 PIECE_LINES = 500_000
 
 _PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/(?:piece=(-?[0-9]+)/)?part-([0-9]+)[^/]*")
 _UNFIT_IN_NAME = re.compile(r"[%/:\x00]|^[._]")
 
 
+@dataclass(frozen=True)
+class Dealt:
+    """The order of lines that have been through :func:`deal_pieces`: by piece, then by these columns."""
+
+    within: Sequence[str]
+
+
+# Otherwise the name of a column that numbers each file's lines, null first, or any columns to sort them by.
+Order = Dealt | str | Sequence[Column | str]
+
+
 class StagedFile(NamedTuple):
     """A whole file that waits in a staging folder to be published."""
 
@@ -51,18 +62,33 @@ def file_location(root: str, period: str, keyword: str) -> str:
     return storage.join(storage.absolute(root), fit_name(period), fit_name(keyword + FILE_SUFFIX))
 
 
+def _with_variable_keys(lines: DataFrame) -> DataFrame:
+    """Keep ``period`` and ``keyword`` from looking constant.
+
+    The optimizer takes constants out of a sort. The writer then misses them, and sorts by its folders
+    in place of the order that was asked for.
+    """
+    nothing = F.left("line", F.lit(0))
+    return lines.withColumns({key: F.concat_ws("", key, nothing) for key in ("period", "keyword")})
+
+
+def deal_pieces(lines: DataFrame, number: str, per_piece: int) -> DataFrame:
+    """Add ``piece``, one for every ``per_piece`` of a column that grows along each file, and shuffle by it."""
+    pieces = _with_variable_keys(lines).withColumn("piece", F.expr(f"coalesce({number}, 0) DIV {per_piece}"))
+    # Opening a file costs more than its bytes tell, so adaptive execution must not merge the tasks.
+    return pieces.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PIECE_KEYS)
+
+
 def _write_parts(lines: DataFrame, order: Order, folder: str) -> None:
     """Numbered lines fall into pieces by their number. Only other orders have to be sampled for ranges."""
-    folders = ["period", "keyword"]
     if isinstance(order, str):
-        folders.append("piece")
-        pieces = lines.withColumn("piece", F.expr(f"coalesce({order}, 0) DIV {PIECE_LINES}"))
-        # Opening a file costs more than its bytes tell, so adaptive execution must not merge the tasks.
-        n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = pieces.repartition(n_tasks, *folders).sortWithinPartitions(*folders, order)
+        lines, order = deal_pieces(lines, order, PIECE_LINES), Dealt([order])
+    if isinstance(order, Dealt):
+        folders, ordered = PIECE_KEYS, lines.sortWithinPartitions(*PIECE_KEYS, *order.within)
     else:
+        folders = ("period", "keyword")
         keys = [*folders, *(f"order_{i}" for i in range(len(order)))]
-        ordered = lines.select(*folders, *order, "line").toDF(*keys, "line").orderBy(keys)
+        ordered = _with_variable_keys(lines).select(*folders, *order, "line").toDF(*keys, "line").orderBy(keys)
     ordered.select(*folders, "line").write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(folder)
 
 

@@ -13,6 +13,8 @@ from dropmill.workspace import local_table, materialize
 
 # Where Spark splits files depends on this setting, which by default follows the size of the cluster.
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# By default Spark gives a task no more than 32 files, however small. Deliveries have thousands of those.
+_OPEN_COST_SETTING, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 256 << 10
 # A row's id counts the rows of its task in the low bits.
 _ROW_BITS = 33
 
@@ -35,23 +37,16 @@ def scan_lines(spark: SparkSession, locations: Sequence[str], pattern: str = "*"
     """
     if not locations:
         return local_table(spark, [], "file string, split bigint, line string")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    scan = reader.text([storage.literal_glob(location) for location in locations])
+    scan = _load(spark, "text", locations, pattern)
     placed = scan.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
     return placed.toDF("file", "split", "line")
 
 
 def read_lines(
-    spark: SparkSession,
-    locations: Sequence[str],
-    pattern: str = "*",
-    counted: Column | None = None,
-    through_folders: bool = False,
+    spark: SparkSession, locations: Sequence[str], pattern: str = "*", counted: Column | None = None
 ) -> DataFrame:
     """``file``, ``line_no`` from 0 within it, and ``line``, for the ``counted`` lines of :func:`scan_lines`.
 
-    ``through_folders`` adds ``folder_line_no``, which goes on through a folder's files in name order.
-
     A window over a file would pull all of it through one task. Instead a first scan counts the lines of
     each split, and only those counts are stored and added up. Both scans belong to a session whose
     settings are frozen, so they split alike even if the cluster shrinks in between.
@@ -60,23 +55,43 @@ def read_lines(
     scan = scan if counted is None else scan.where(counted)
     lines = scan.withColumn("row", F.monotonically_increasing_id() % (1 << _ROW_BITS))
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("n_lines"), F.min("row").alias("first"))
-    windows = {"line_no": Window.partitionBy("file").orderBy("split")}
-    if through_folders:
-        folder = F.regexp_replace("file", r"[^/]*\z", "")
-        windows["folder_line_no"] = Window.partitionBy(folder).orderBy(file_part(-1), "split")
-    shifts = {name: F.sum("n_lines").over(w) - F.col("n_lines") - F.col("first") for name, w in windows.items()}
-    numbered = lines.join(materialize(splits.withColumns(shifts)), ["file", "split"])
-    numbered = numbered.select("file", *((F.col("row") + F.col(name)).alias(name) for name in windows), "line")
+    shift = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines") - F.col("first")
+    numbered = lines.join(materialize(splits.select("file", "split", shift.alias("shift"))), ["file", "split"])
+    numbered = numbered.select("file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
     # A union belongs to the session of its first side, which hands the result back to the caller's.
     return local_table(spark, [], numbered.schema.toDDL()).union(numbered)
 
 
+def read_end_to_end(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
+    """The lines of each folder's own files as if they were laid end to end by name, in a single scan.
+
+    Gives the names of the ``folder`` and its ``parent``, and each ``line`` with its ``split``. That split
+    starts at the byte ``position`` of the folder, and ``row`` orders its lines. Positions come from the
+    listed sizes, so no file is opened for them.
+    """
+    session = _frozen(spark)
+    files = _load(session, "binaryFile", folders, pattern).select(F.col("_metadata.file_path").alias("file"), "length")
+    above = F.regexp_replace(paths.uri_path(F.col("file")), r"/[^/]*\z", "")
+    before = F.sum("length").over(Window.partitionBy(above).orderBy(file_part(-1))) - F.col("length")
+    own = files.where(above.isin([storage.uri_path(folder) for folder in folders]))
+    starts = own.select("file", file_part(-3).alias("parent"), file_part(-2).alias("folder"), before.alias("start"))
+    lines = scan_lines(session, folders, pattern).withColumn("row", F.monotonically_increasing_id())
+    position = (F.col("start") + F.col("split")).alias("position")
+    return lines.join(materialize(starts), "file").select("parent", "folder", "split", position, "row", "line")
+
+
+def _load(spark: SparkSession, source: str, locations: Sequence[str], pattern: str) -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load([storage.literal_glob(location) for location in locations])
+
+
 def _frozen(spark: SparkSession) -> SparkSession:
-    """A session with the present settings of this one, and a fixed least number of splits."""
+    """A session with the present settings of this one, a fixed least number of splits, and tasks of many files."""
     session, settings = spark.newSession(), spark.conf.getAll
     inherited = session.conf.getAll
     for name, value in settings.items():
         if inherited.get(name) != value:
             session.conf.set(name, value)
     session.conf.set(_SPLITS_SETTING, settings.get(_SPLITS_SETTING, spark.sparkContext.defaultParallelism))
+    session.conf.set(_OPEN_COST_SETTING, settings.get(_OPEN_COST_SETTING, _OPEN_COST_BYTES))
     return session

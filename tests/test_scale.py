@@ -142,7 +142,7 @@ def test_a_large_plain_file_is_read_in_splits_without_python(spark, tmp_path, se
 
 
 def test_many_parts_are_merged_in_order_in_several_pieces(spark, tmp_path, root, monkeypatch, settings):
-    monkeypatch.setattr(files, "PIECE_LINES", 700)
+    monkeypatch.setattr(output_zone, "PIECE_BYTES", 7000)
     settings("spark.sql.files.maxPartitionBytes", 5000)
     names = sorted(f"part-{n}{'é %'[n % 3]}" for n in range(12))
     parts = {name: "h\r\n" + "".join(f"{n},{i}\r\n" for i in range(n * 150)) for n, name in enumerate(names)}
@@ -152,6 +152,29 @@ def test_many_parts_are_merged_in_order_in_several_pieces(spark, tmp_path, root,
     assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": expected.encode()}
 
 
+def test_numbered_lines_are_published_in_order_in_several_pieces(spark, tmp_path, root, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_LINES", 700)
+    lines = spark.range(9000).selectExpr("'2024-08' period", "'Homes' keyword", "8999 - id n", "string(8999 - id) line")
+    files.publish_files(lines, "n", f"{root}/out")
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": "".join(f"{n}\n" for n in range(9000)).encode()}
+
+
+def test_a_merge_scans_its_parts_once_and_passes_over_subfolders(spark, tmp_path, monkeypatch, capsys):
+    plans = []
+
+    def publish(lines, *arguments):
+        plans.append(plan_of(lines, capsys))
+        files.publish_files(lines, *arguments)
+
+    monkeypatch.setattr(output_zone, "publish_files", publish)
+    parts = {"part-0": "", "part-1": "h", "part-2": "h\n\nh\n1", "part-3": "x\n2\n", "retry/part-1": "h\n9\n"}
+    write_tree(tmp_path / "staged/2024-08/Homes", parts)
+    output_zone.merge_parts(spark, f"{tmp_path}/staged", [("2024-08", "Homes")], f"{tmp_path}/out")
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": b"h\n\nh\n1\n2\n"}
+    assert plans[0].count("Format: Text") + plans[0].count(") Scan text") == 1
+    assert plans[0].count("hashpartitioning") == 1
+
+
 def test_a_large_member_of_another_dialect_is_read_in_blocks(spark, tmp_path, low_thresholds):
     member = ("Count;Area\n" + "".join(f"{n};a{n}\n" for n in range(9000)) + "1;é").encode("latin-1")
     write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", member)), "schemas.json": DOCUMENT})
