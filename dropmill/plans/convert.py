@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -139,12 +140,16 @@ def convert_latest(
     if on_collision not in COLLISION_RULES:
         raise ValueError(f"on_collision must be one of {COLLISION_RULES}")
     _require_zone(output, single_file)
-    intake = Intake.of_latest(spark, landing, Registry.load(registry_file), max_member_bytes)
-    if strict:
-        intake.require_clean(output)
-    elif max_member_bytes is not None:
-        intake.require_no_oversized(output)
-    return _convert(intake, output, single_file, extraction, on_collision == "last", dialect, on_published)
+    registry = Registry.load(registry_file)
+    # A run that may refuse its input writes no member before it has judged them all.
+    unpacks_early = extraction is not None and not strict and max_member_bytes is None
+    with storage.scratch_folder(extraction) if unpacks_early else nullcontext() as staging:
+        intake = Intake.of_latest(spark, landing, registry, max_member_bytes, staging)
+        if strict:
+            intake.require_clean(output)
+        elif max_member_bytes is not None:
+            intake.require_no_oversized(output)
+        return _convert(intake, output, single_file, extraction, on_collision == "last", dialect, on_published)
 
 
 def preview_latest(spark: SparkSession, landing: str, registry_file: str, output: str) -> DataFrame:

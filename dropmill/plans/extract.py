@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropmill import storage
 from dropmill.functions import paths
 from dropmill.operators import routing
 from dropmill.operators.groups import keep_last
@@ -37,12 +38,12 @@ def extract_members(manifest: DataFrame, zone: str, flat: bool = False) -> Extra
     """
     folder = ["period"] if flat else ["period", "archive_path"]
     path = F.concat_ws("/", *folder, paths.normalized(F.col("member")))
-    columns = *routing.MEMBER_ORDER, "period", "member", "location", "size_bytes"
+    columns = *routing.MEMBER_ORDER, "period", "member", "location", "size_bytes", "draft"
     candidates = routing.extractable(manifest).select(path.alias("path"), *columns)
     chosen = keep_last(candidates, ["path"], routing.MEMBER_ORDER, F.count("*").alias("n_sources"))
     results = write_members(checkpoint(chosen), zone)
     unwritable = report_rows(results, F.when(~F.col("written"), UNWRITABLE), "archive_path")
-    return Extraction(results.where("written").drop("written"), unwritable)
+    return Extraction(results.where("written").drop("written", "draft"), unwritable)
 
 
 def _extract(intake: Intake, zone: str, reports: str | None, flat: bool) -> DataFrame:
@@ -57,9 +58,11 @@ def extract_latest(spark: SparkSession, landing: str, zone: str, reports: str |
 
     The zone gets nothing else. The report goes below ``reports``, by default the shared folder.
     """
-    return _extract(Intake.of_latest(spark, landing, Registry()), zone, reports, flat=True)
+    with storage.scratch_folder(zone) as staging:
+        return _extract(Intake.of_latest(spark, landing, Registry(), staging=staging), zone, reports, flat=True)
 
 
 def extract_all(spark: SparkSession, landing: str, zone: str, reports: str | None = None) -> DataFrame:
     """Unpack every archive of every month into a folder of its own, and report likewise."""
-    return _extract(Intake.of_all(spark, landing, Registry()), zone, reports, flat=False)
+    with storage.scratch_folder(zone) as staging:
+        return _extract(Intake.of_all(spark, landing, Registry(), staging), zone, reports, flat=False)

@@ -38,13 +38,20 @@ class Intake:
         registry: Registry,
         directories: DataFrame | None = None,
         max_member_bytes: int | None = None,
+        staging: str | None = None,
     ) -> Intake:
-        manifest = routing.classify(inspect_archives(archives), registry, max_member_bytes)
+        """With ``staging``, members stay unpacked in that folder, from where an extraction takes them."""
+        manifest = routing.classify(inspect_archives(archives, staging=staging), registry, max_member_bytes)
         return cls(registry, checkpoint(manifest) if "content" in archives.columns else manifest, directories)
 
     @classmethod
     def of_latest(
-        cls, spark: SparkSession, root: str, registry: Registry, max_member_bytes: int | None = None
+        cls,
+        spark: SparkSession,
+        root: str,
+        registry: Registry,
+        max_member_bytes: int | None = None,
+        staging: str | None = None,
     ) -> Intake:
         """The latest directory of a landing zone."""
         directories = landing.list_directories(spark, root)
@@ -52,13 +59,13 @@ class Intake:
         if latest is None:
             raise NoDatedDirectory(f"no directory in {root} has a valid YYYY-MM in its name")
         archives = landing.list_archives(spark, root, [latest.dir_name])
-        return cls.of(archives, registry, directories, max_member_bytes)
+        return cls.of(archives, registry, directories, max_member_bytes, staging)
 
     @classmethod
-    def of_all(cls, spark: SparkSession, root: str, registry: Registry) -> Intake:
+    def of_all(cls, spark: SparkSession, root: str, registry: Registry, staging: str | None = None) -> Intake:
         """All dated directories of a landing zone."""
         archives = landing.list_all_archives(spark, root)
-        return cls.of(archives, registry, landing.list_directories(spark, root))
+        return cls.of(archives, registry, landing.list_directories(spark, root), staging=staging)
 
     @property
     def members(self) -> DataFrame:

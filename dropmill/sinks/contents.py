@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import errno
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,11 @@ def _inside(root: str, path: Column) -> Column:
     return F.when(paths.is_safe(path), F.concat(F.lit(f"{root}/"), path)).otherwise(refusal)
 
 
-def write_named(target: str, staging: str, chunks: Iterable[bytes]) -> bool:
-    """Write a file whose name a sender chose. False if the file system can't hold that name."""
+def _unless_bad_name(target: str, place: Callable[[], None]) -> bool:
     if "\x00" in target:
         return False
     try:
-        with storage.replacing(target, staging) as out:
-            out.writelines(chunks)
+        place()
     except OSError as error:
         if error.errno not in _BAD_NAME:
             raise
@@ -39,6 +37,16 @@ def write_named(target: str, staging: str, chunks: Iterable[bytes]) -> bool:
     return True
 
 
+def write_named(target: str, staging: str, chunks: Iterable[bytes]) -> bool:
+    """Write a file whose name a sender chose. False if the file system can't hold that name."""
+
+    def write() -> None:
+        with storage.replacing(target, staging) as out:
+            out.writelines(chunks)
+
+    return _unless_bad_name(target, write)
+
+
 def write_contents(files: DataFrame, path: Column, root: str) -> None:
     """Write each row's ``content`` to its ``path`` below the root, whole or not at all."""
     root = storage.absolute(root)
@@ -52,7 +60,10 @@ def write_contents(files: DataFrame, path: Column, root: str) -> None:
 
 
 def write_members(members: DataFrame, root: str) -> DataFrame:
-    """Stream each member to its ``path`` below the root, whole or not at all.
+    """Put each member at its ``path`` below the root, whole or not at all.
+
+    A member's ``draft`` is moved there. Without one, as when a lost task has moved it already, the
+    member is streamed out of its archive.
 
     Paths must be distinct, so that no two tasks race for a file. Returns the members with the
     ``target`` location and whether it was ``written``.
@@ -60,12 +71,15 @@ def write_members(members: DataFrame, root: str) -> DataFrame:
     root, opener = storage.absolute(root), FileOpener()
     with storage.scratch_folder(root) as staging:
 
-        def write(location: str, entry_no: int, target: str) -> Iterator[tuple]:
+        def write(location: str, entry_no: int, target: str, draft: str | None) -> Iterator[tuple]:
+            if draft is not None and storage.info(draft).is_file:
+                yield (_unless_bad_name(target, lambda: storage.move(draft, target)),)
+                return
             with opener.open(location, entry_no) as stream:
                 yield (write_named(target, staging, storage.chunks(stream)),)
 
         spread = spread_by_size(members, F.col("size_bytes"), reading_unit(members))
         placed = spread.sortWithinPartitions("location", "entry_no")
         placed = placed.withColumn("target", _inside(root, F.col("path")))
-        arguments = ["location", "entry_no", "target"]
+        arguments = ["location", "entry_no", "target", "draft"]
         return checkpoint(flat_map(placed, write, arguments, "written boolean", placed.columns))

@@ -9,12 +9,14 @@ from __future__ import annotations
 import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from functools import partial
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropmill import storage
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
 from dropmill.tasks import byte_ranges, flat_map, spread_by_size
@@ -25,28 +27,32 @@ SLICE_BYTES = 64 << 20
 
 _INSPECTED = (
     "has_signature boolean, fault string, entry_no int, member string, size_bytes bigint,"
-    " packed_bytes bigint, crc32 bigint, n_records bigint, sha256 string"
+    " packed_bytes bigint, crc32 bigint, n_records bigint, sha256 string, draft string"
 )
-_NO_MEMBER = (None,) * 7
+_NO_MEMBER = (None,) * 8
 
 
-def _test_entries(archive: ZipFile, start: int, end: int | None, digest: bool) -> Iterator[tuple]:
+def _test_entries(archive: ZipFile, start: int, end: int | None, digest: bool, staging: str | None) -> Iterator[tuple]:
     for entry_no, entry in enumerate(archive.infolist()):
         offset = max(entry.header_offset, 0)
         if offset < start or (end is not None and offset >= end):
             continue
         lines, sha256 = LineCounter(), hashlib.sha256()
-        for chunk in zipped.unpack(archive, entry):
-            lines.update(chunk)
-            if digest:
-                sha256.update(chunk)
+        draft, copy = storage.new_draft(staging) if staging else (None, nullcontext())
+        with copy as out:
+            for chunk in zipped.unpack(archive, entry):
+                lines.update(chunk)
+                if digest:
+                    sha256.update(chunk)
+                if staging:
+                    out.write(chunk)
         if not (name := zipped.entry_name(entry)).endswith("/"):
             sizes = entry.file_size, entry.compress_size, entry.CRC
             n_records = max(lines.count - 1, 0)
-            yield entry_no, name, *sizes, n_records, sha256.hexdigest() if digest else None
+            yield entry_no, name, *sizes, n_records, sha256.hexdigest() if digest else None, draft
 
 
-def _inspect(source: str | bytes, start: int, end: int | None, digest: bool) -> Iterator[tuple]:
+def _inspect(source: str | bytes, start: int, end: int | None, digest: bool, staging: str | None) -> Iterator[tuple]:
     fault, found = None, []
     with zipped.open_source(source) as stream:
         has_signature = stream.read(len(zipped.SIGNATURE)) == zipped.SIGNATURE
@@ -56,7 +62,7 @@ def _inspect(source: str | bytes, start: int, end: int | None, digest: bool) ->
             fault = "no_directory" if has_signature else "not_zip"
         else:
             try:
-                found = list(_test_entries(archive, start, end, digest))
+                found = list(_test_entries(archive, start, end, digest, staging))
             except zipped.DAMAGE:
                 fault = "bad_entry"
     yield has_signature, fault, *_NO_MEMBER
@@ -77,7 +83,7 @@ def map_archives(
     return flat_map(spread, function, ["location", *arguments], schema, ["archive_path"])
 
 
-def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
+def inspect_archives(archives: DataFrame, digest: bool = False, staging: str | None = None) -> DataFrame:
     """Test archives and list their members. A bad archive gives a row, never an error.
 
     Archives are given by ``content``, or by ``location`` and ``size_bytes``; the result for those
@@ -86,8 +92,11 @@ def inspect_archives(archives: DataFrame, digest: bool = False) -> DataFrame:
     members follow, with ``entry_no``, ``member``, ``size_bytes``, ``packed_bytes``, ``crc32``,
     ``n_records`` (non-blank lines after the header) and, with ``digest``, ``sha256``. The archive's
     other columns are kept on all its rows.
+
+    Testing unpacks every entry. With ``staging``, those bytes are kept in that folder, at the location
+    in ``draft``, so that extracting a member takes no second pass.
     """
-    inspect = partial(_inspect, digest=digest)
+    inspect = partial(_inspect, digest=digest, staging=staging)
     keep = [name for name in archives.columns if name not in ("content", "size_bytes")]
     if "content" in archives.columns:
         whole = ["content", F.lit(0), F.lit(None).cast("bigint")]

@@ -147,15 +147,21 @@ def move(source: str, target: str) -> None:
         store.move(path, resolve(target)[1])
 
 
-@contextmanager
-def replacing(target: str, staging: str) -> Iterator[BinaryIO]:
-    """Write a file in ``staging`` and move it to ``target`` once it is whole.
+def new_draft(staging: str) -> tuple[str, BinaryIO]:
+    """The location of a new file in ``staging``, and a stream that writes it.
 
     Each attempt has a draft of its own, so retried and speculative tasks don't collide.
     """
     draft = join(staging, uuid.uuid4().hex)
     store, path = resolve(draft)
-    with open(path, "wb") if is_mounted(draft) else store.open_output_stream(path) as stream:
+    return draft, open(path, "wb") if is_mounted(draft) else store.open_output_stream(path)
+
+
+@contextmanager
+def replacing(target: str, staging: str) -> Iterator[BinaryIO]:
+    """Write a draft in ``staging`` and move it to ``target`` once it is whole."""
+    draft, stream = new_draft(staging)
+    with stream:
         yield stream
     move(draft, target)
 

@@ -6,8 +6,10 @@ import zipfile
 from pathlib import Path
 
 from dropmill.plans import extract, salvage
+from dropmill.plans.intake import Intake
 from dropmill.sinks.reports import REPORTS_FOLDER, read_report
 from dropmill.sources.landing import list_all_archives
+from dropmill.sources.registry import Registry
 from tests.helpers import make_zip, read_tree, rows_of, write_tree
 
 
@@ -56,3 +58,20 @@ def test_intact_members_of_a_damaged_archive_are_written(spark, tmp_path):
     found = salvage.salvage_archives(list_all_archives(spark, landing), f"{tmp_path}/zone")
     assert rows_of(found.select("member", "written")) == [("../c.csv", False), ("a.csv", True)]
     assert read_tree(tmp_path / "zone") == {"2024-08/damaged.zip/0/a.csv": b"first"}
+
+
+def test_members_are_unpacked_once_and_again_only_if_their_drafts_are_gone(spark, tmp_path):
+    archive, staging = tmp_path / "in/2024-08/a.zip", tmp_path / "staging"
+    content = make_zip(("one", b"1"), ("folder/", b""), ("folder/two", b"2" * 3_000_000))
+    landing = write_tree(tmp_path / "in", {"2024-08/a.zip": content})
+    expected = {"2024-08/one": b"1", "2024-08/folder/two": b"2" * 3_000_000}
+    staging.mkdir()
+    manifest = Intake.of_all(spark, landing, Registry(), str(staging)).manifest
+
+    archive.write_bytes(b"")
+    extract.extract_members(manifest, f"{tmp_path}/first", flat=True)
+    assert read_tree(tmp_path / "first") == expected
+
+    archive.write_bytes(content)
+    extract.extract_members(manifest, f"{tmp_path}/retried", flat=True)
+    assert read_tree(tmp_path / "retried") == expected
