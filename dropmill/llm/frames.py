@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -155,9 +155,26 @@ def per_group(frame: DataFrame, keys: Sequence[str], function: ChunkFunction, sc
     def run(group):
         return pa.Table.from_batches([as_batch(function(group), arrow_schema)])
 
+    return _grouped(frame, keys).applyInArrow(run, struct)
+
+
+def per_group_pair(
+    one: DataFrame, other: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str
+) -> DataFrame:
+    """Like :func:`per_group`, for the groups of two frames that have the same keys."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(left, right):
+        return pa.Table.from_batches([as_batch(function(left, right), arrow_schema)])
+
+    return _grouped(one, keys).cogroup(_grouped(other, keys)).applyInArrow(run, struct)
+
+
+def _grouped(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     # Groups are costly for their bytes, so adaptive execution must not merge them into few tasks.
     n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, struct)
+    return frame.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def block_of(row: Column, n_blocks: Column) -> Column:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import annotate, block_of, look_up, named, per_group, private_name, text_of
-from dropmill.llm.weighted_minhash import Sampler, TfIdf, fit_tf_idf
+from dropmill.llm.frames import block_of, look_up, named, per_group, private_name, text_of
+from dropmill.llm.weighted_minhash import Sampler, Shingles, TfIdf, fit_tf_idf
 from dropmill.llm.words import GOLDEN, as_numpy, scramble
 from dropmill.operators.groups import connected_components
 from dropmill.workspace import materialize
@@ -36,7 +36,6 @@ class Search:
     shingle_words: int = 5
     bands: int = 20
     rows: int = 6
-    idf_resolution: int = 1 << 19
     block_bytes: int = 2 << 20
     seed: int = 0
 
@@ -77,7 +76,7 @@ def _digest(text: Column) -> Column:
 def _classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFrame:
     """A stored row for each distinct text: ``digest``, ``class_id``, ``class_size`` and ``keeper``."""
     rows = documents.select(named(id).alias("id"), text_of(text).alias("text"))
-    weights = fit_tf_idf(rows.select("text"), search.shingle_words, search.idf_resolution)
+    weights = fit_tf_idf(rows, search.shingle_words)
     rows = rows.withColumn("digest", _digest(F.col("text")))
     nodes = _sign(rows, weights, search)
     members = _bucket_members(nodes)
@@ -90,7 +89,7 @@ def _classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFr
 
     components = materialize(connected_components(verify(_against_pivots(members)), "node", "root"))
     links = components.union(verify(_across_classes(members, components)))
-    labelled = materialize(_with_component(nodes.drop("bands"), connected_components(links, "node", "root")))
+    labelled = materialize(_with_component(nodes.drop("bands", "frequencies"), connected_components(links, "node", "root")))
     classes = labelled.groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("least"), F.sum("n_rows").alias("class_size")
     )
@@ -108,19 +107,21 @@ def _sign(rows: DataFrame, weights: TfIdf, search: Search) -> DataFrame:
     """A numbered ``node`` for each distinct text. ``rarity``, its mean weight, is low if it is typical."""
     sampler = Sampler(search.bands * search.rows, search.seed)
 
-    def sign(texts: pa.Array) -> list:
-        shingles = weights.weigh(texts)
-        samples = sampler.sign(shingles).reshape(len(texts), search.bands, search.rows)
+    def sign(block: pa.Table, shingles: Shingles, frequencies: list[bytes]) -> list:
+        samples = sampler.sign(shingles).reshape(len(block), search.bands, search.rows)
         keys = np.broadcast_to(np.arange(search.bands, dtype=np.uint64), samples.shape[:2])
         for row in range(search.rows):
             keys = scramble(keys * GOLDEN + samples[:, :, row])
         bands = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), search.bands)
-        return [bands, shingles.totals() / np.diff(shingles.offsets)]
+        return [block["digest"].combine_chunks(), bands, shingles.totals() / np.diff(shingles.offsets), frequencies]
 
-    sized = rows.withColumn("size", F.octet_length("text") + 1)
-    signed = annotate(sized, sign, [F.col("text")], "bands array<bigint>, rarity double")
-    same_in_copies = [F.first(name).alias(name) for name in ("size", "rarity", "bands")]
-    nodes = signed.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"), *same_in_copies)
+    # Ids of any type stay out of Python. Their hash is enough to spread copies over the blocks.
+    dealt = rows.select("digest", "text", F.xxhash64("id").alias("spread"))
+    signed = weights.per_block(dealt, sign, "digest binary, bands array<bigint>, rarity double, frequencies binary")
+    counted = rows.groupBy("digest").agg(
+        F.min("id").alias("id"), F.count("*").alias("n_rows"), F.max(F.octet_length("text") + 1).alias("size")
+    )
+    nodes = counted.join(signed.dropDuplicates(["digest"]).hint("merge"), "digest")
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -132,7 +133,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The text of each node that has to be compared.
+    """The text of each node that has to be compared, with the frequencies of its shingles.
 
     A sieve of bounded size keeps most other texts out of the shuffle, and joining by id as well
     spreads groups of copies.
@@ -141,7 +142,8 @@ def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFram
     cell = F.pmod(F.xxhash64("digest", "id"), F.lit(_SIEVE_CELLS)).alias("cell")
     rows = rows.select("*", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
     found = rows.join(wanted, (rows.digest == wanted.digest) & rows.id.eqNullSafe(wanted.id))
-    return materialize(found.select("node", "text").dropDuplicates(["node"]))
+    texts = found.select("node", "text").dropDuplicates(["node"])
+    return materialize(texts.join(nodes.select("node", "frequencies").hint("merge"), "node"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -193,7 +195,7 @@ def _tiles(comparisons: DataFrame, block_bytes: int) -> DataFrame:
 
 def _link_tile(tile: pa.Table, weights: TfIdf, threshold: float) -> list[np.ndarray]:
     """Compare each left text, the typical ones first, with the right texts that it isn't yet joined to."""
-    shingles = weights.weigh(tile["text"].combine_chunks())
+    shingles = weights.weigh(tile["text"].combine_chunks(), tile["frequencies"])
     nodes, labels, left = (as_numpy(tile[name]).copy() for name in ("node", "component", "left"))
     totals, right = shingles.totals(), np.flatnonzero(~left)
     by_rarity = np.argsort(totals / np.diff(shingles.offsets), kind="stable")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from dropmill.llm.frames import bound_batches, chunks, per_chunk
+from dropmill.llm.frames import ChunkFunction, block_of, per_group, per_group_pair
 from dropmill.llm.words import GOLDEN, Words, as_numpy, offsets_of, ranges, scramble
 
-_BUCKETS_PER_SHINGLE = 4
-_SLICES = 64
+_BLOCK_BYTES = 3 << 20
+_BLOCKS_PER_SLICE = 2
+# What a row costs beside its text, so that a block of short texts is bounded too.
+_ROW_BYTES = 100
 _SAMPLED_AT_ONCE = 256
 
 
@@ -70,74 +73,74 @@ class Shingles:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A shingle weighs its count times ``1 + log10(texts / max(texts with it, floor))``."""
+    """A shingle weighs its count times ``1 + log10(texts / texts with it)``."""
 
     width: int
     n_texts: int
-    floor: int
-    frequent: np.ndarray
-    frequencies: np.ndarray
-
-    def weigh(self, texts: pa.Array) -> Shingles:
-        shingles = Shingles.of(texts, self.width)
-        places = np.searchsorted(self.frequent, shingles.hashes)
-        places[np.append(self.frequent, np.uint64(0))[places] != shingles.hashes] = len(self.frequent)
-        idf = 1 + np.log10(max(self.n_texts, self.floor) / np.append(self.frequencies, self.floor))
-        return Shingles(shingles.hashes, shingles.values * idf[places], shingles.offsets)
-
-
-def fit_tf_idf(texts: DataFrame, width: int = 5, resolution: int = 1 << 19) -> TfIdf:
-    """Count in how many of all texts each shingle occurs. ``texts`` has one column, without nulls.
-
-    The floor is one ``resolution``-th of all (text, shingle) pairs, so fewer than ``resolution``
-    shingles lie above it. A first pass adds up hash buckets, which never understate a shingle. A second
-    counts the shingles of the heavy buckets exactly. The rare majority is thus never shuffled.
-    """
-    n_buckets = _SLICES * math.ceil(_BUCKETS_PER_SHINGLE * resolution / _SLICES)
-    loads = _bucket_loads(texts, width, n_buckets)
-    floor = max(1, math.ceil(int(loads.sum()) / resolution))
-    heavy = loads > floor
-
-    def count(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes = Shingles.of(chunk, width).hashes
-        return np.unique(hashes[heavy[hashes % np.uint64(n_buckets)]].view(np.int64), return_counts=True)
-
-    totals = per_chunk(texts, count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = totals.where(F.col("n") > floor).toArrow()
-    frequent = as_numpy(found["shingle"]).view(np.uint64)
-    order = np.argsort(frequent)
-    return TfIdf(width, texts.count(), floor, frequent[order], as_numpy(found["n"])[order])
-
-
-def _bucket_loads(texts: DataFrame, width: int, n_buckets: int) -> np.ndarray:
-    """Each task fills its own buckets. They are added up in slices, a row at a time."""
-
-    def as_rows(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        packed = [loads.astype(np.min_scalar_type(loads.max())).tobytes() for loads in slices.values()]
-        columns = [pa.array(list(slices), pa.int32()), pa.array(packed, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["slice", "loads"])
-
-    def add_up(batches) -> dict[int, np.ndarray]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for index, packed in zip(batch["slice"].to_pylist(), batch["loads"].to_pylist()):
-                loads = np.frombuffer(packed, f"u{len(packed) * _SLICES // n_buckets}")
-                sums[index] = sums.get(index, 0) + loads.astype(np.uint64)
-        return sums
-
-    def fill(batches):
-        loads = np.zeros(n_buckets, np.uint64)
-        for batch in batches:
-            for (chunk,) in chunks(batch.columns):
-                np.add.at(loads, Shingles.of(chunk, width).hashes % np.uint64(n_buckets), np.uint64(1))
-        if loads.any():
-            yield as_rows(dict(enumerate(loads.reshape(_SLICES, -1))))
-
-    bound_batches()
-    schema = "slice int, loads binary"
-    partial = texts.mapInArrow(fill, schema).repartition("slice")
-    sums = add_up(partial.mapInArrow(lambda batches: [as_rows(add_up(batches))], schema).toArrow().to_batches())
-    return np.concatenate([sums[index] for index in range(_SLICES)]) if sums else np.zeros(n_buckets, np.uint64)
+    n_blocks: int
+
+    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> Shingles:
+        """Weigh texts by the ``frequencies`` that :meth:`per_block` has packed for each."""
+        return self._weighted(Shingles.of(texts, self.width), _unpack(frequencies))
+
+    def per_block(self, rows: DataFrame, function: ChunkFunction, schema: str) -> DataFrame:
+        """Apply ``function`` to blocks of rows, their weighted shingles, and each text's packed frequencies.
+
+        Frequencies are exact. Each block sends its distinct shingles, sorted, to the slices of the hash range.
+        A slice adds them up and answers in the same order, so no shingle travels twice and no task holds more
+        than a block or a slice. Rows are dealt by all their columns, which spreads groups of copies.
+        """
+        n_slices = math.ceil(self.n_blocks / _BLOCKS_PER_SLICE)
+        bounds = np.arange(1, n_slices, dtype=np.uint64) * np.uint64((2**64 - 1) // n_slices)
+
+        def ask(block: pa.Table) -> list:
+            shingles = Shingles.of(block["text"].combine_chunks(), self.width)
+            hashes, counts = np.unique(shingles.hashes, return_counts=True)
+            cuts = np.searchsorted(hashes, bounds)
+            hashes, counts = np.split(hashes, cuts), np.split(counts, cuts)
+            used = [index for index, part in enumerate(hashes) if len(part)]
+            own = [block["block"][0].as_py()] * len(used)
+            return [own, used, [hashes[i].tobytes() for i in used], [_pack(counts[i]) for i in used]]
+
+        def answer(asked: pa.Table) -> list:
+            parts = [np.frombuffer(part, np.uint64) for part in asked["hashes"].to_pylist()]
+            shingles = np.unique(np.concatenate(parts), return_inverse=True)[1]
+            totals = np.bincount(shingles, _unpack(asked["counts"]))[shingles]
+            answers = np.split(totals, np.cumsum(list(map(len, parts)))[:-1])
+            return [as_numpy(asked["block"]), as_numpy(asked["slice"]), list(map(_pack, answers))]
+
+        def apply(block: pa.Table, answers: pa.Table) -> list:
+            shingles = Shingles.of(block["text"].combine_chunks(), self.width)
+            totals = _unpack(answers.sort_by("slice")["counts"])
+            frequencies = totals[np.unique(shingles.hashes, return_inverse=True)[1]]
+            packed = list(map(_pack, np.split(frequencies, shingles.offsets[1:-1])))
+            return function(block, self._weighted(shingles, frequencies), packed)
+
+        blocks = rows.withColumn("block", block_of(F.struct(*rows.columns), F.lit(self.n_blocks)))
+        asked = per_group(blocks, ["block"], ask, "block bigint, slice bigint, hashes binary, counts binary")
+        answers = per_group(asked, ["slice"], answer, "block bigint, slice bigint, counts binary")
+        return per_group_pair(blocks, answers, ["block"], apply, schema)
+
+    def _weighted(self, shingles: Shingles, frequencies: np.ndarray) -> Shingles:
+        idf = 1 + np.log10(self.n_texts / frequencies)
+        return Shingles(shingles.hashes, shingles.values * idf, shingles.offsets)
+
+
+def fit_tf_idf(rows: DataFrame, width: int = 5, block_bytes: int = _BLOCK_BYTES) -> TfIdf:
+    """The weighting of these rows, whose ``text`` has no nulls, in blocks of about ``block_bytes``."""
+    n_texts, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
+    n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    return TfIdf(width, n_texts, n_blocks)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Most counts are 1, so they take the narrowest type, which the first byte names, and are compressed."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + zlib.compress(counts.astype(kind).tobytes(), 1)
+
+
+def _unpack(packed: pa.Array) -> np.ndarray:
+    return np.concatenate([np.frombuffer(zlib.decompress(p[1:]), f"u{p[0]}") for p in packed.to_pylist()])
 
 
 class Sampler:

@@ -25,13 +25,32 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_shingles):
     assert np.equal(*Sampler(6000).sign(pair)).mean() == pytest.approx(exact, abs=0.02)
 
 
-def test_frequencies_above_the_floor_are_exact(spark):
+@pytest.mark.parametrize("block_bytes", [1000, 1 << 20])
+def test_all_frequencies_are_exact(spark, block_bytes):
     texts = [prose(seed, 40) + f" {prose(1000 + seed % 4, 10)}" * (seed % 5 > 0) for seed in range(100)]
-    weights = fit_tf_idf(corpus.documents(spark, texts).repartition(3).select("text"), resolution=512)
-    counts = Counter(Shingles.of(pa.array(texts), 5).hashes.tolist())
-    assert weights.floor == -(-counts.total() // 512) > 1
-    expected = {shingle: n for shingle, n in counts.items() if n > weights.floor}
-    assert expected and dict(zip(weights.frequent.tolist(), weights.frequencies.tolist())) == expected
+    texts += [texts[0], texts[1], texts[1], ""]
+    rows = corpus.documents(spark, texts).repartition(3).select("doc_id", "text")
+    weights = fit_tf_idf(rows, block_bytes=block_bytes)
+
+    def listed(block, shingles, frequencies):
+        again = weights.weigh(block["text"].combine_chunks(), pa.array(frequencies))
+        lists = [[sorted(own[text][1].tolist()) for text in range(len(block))] for own in (shingles, again)]
+        return [block["doc_id"].combine_chunks(), *lists]
+
+    found = weights.per_block(rows, listed, "id bigint, signed array<double>, verified array<double>").collect()
+    for row, expected in zip(sorted(found), plain.weighted_shingles(texts), strict=True):
+        assert row.signed == row.verified == pytest.approx(sorted(expected.values()))
+
+
+def test_a_rare_shared_passage_weighs_less_also_in_a_large_corpus(spark):
+    # The first two texts stay under the threshold by their true weights, and pass it by equal ones.
+    passage = prose(1, 814)
+    texts = [f"{passage} {prose(2, 95)}", f"{passage} {prose(3, 95)}", prose(4, 300), edited(prose(4, 300), 150)]
+    texts += [prose(seed, 3000) for seed in range(10, 210)]
+    expected = plain.near_copy_classes(range(len(texts)), texts)
+    assert expected[:4] == [0, 1, 2, 2]
+    found = near_duplicate_classes(corpus.documents(spark, texts).repartition(4))
+    assert [row.class_id for row in found.select("doc_id", "class_id").orderBy("doc_id").collect()] == expected
 
 
 def test_hot_buckets_lose_no_link_and_add_none(spark):
