@@ -1,18 +1,20 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), for scoring texts.
 
-The root counts every word of the corpus, in a table that is joined and never collected. The tree grows
-one level per pass. A context is a candidate if it is frequent, and is retained if its next symbols
-diverge from what its suffix predicts. Each token is scored by its longest retained suffix state.
+The tree lies in stored tables and grows one level per pass. A context is a candidate if it is frequent,
+and is retained if its next words diverge from what its suffix predicts. Each token is scored by its
+longest retained suffix state. The least counts are fixed, so a larger corpus only makes a larger tree.
 
-Frequent words are symbols of their own. All others share one symbol, whose probability they divide
-as they do at the root. Every threshold is a share of all training tokens, so it means the same at any
-size, and it proves the bound on what is sent to tasks: ``1 / share`` items per level.
+Runs of words are known by 64-bit keys. Each state holds what it changes over its suffix, so a text's score
+is a sum over its runs, which are joined to the tree. Tasks receive the commonest runs as a shortcut.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,86 +22,90 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from dropmill.llm.frames import look_up, per_chunk, per_row, private_name, stored, text_of
-from dropmill.llm.words import Words, as_numpy, offsets_of, sum_by
-from dropmill.workspace import materialize
+from dropmill.llm.frames import look_up, per_chunk, per_group, per_row, private_name, stored, text_of
+from dropmill.llm.words import GOLDEN, Words, as_numpy, offsets_of, scramble, sum_by
+from dropmill.workspace import local_table, materialize
 
-# The token that ends each text. It is no word, and it is symbol 0.
+# The token that ends each text. It is no word.
 END = ""
 PSEUDO_COUNT = 0.1
 
 _DISCOUNT = 0.75
-_MAX_COMMON_WORD_BYTES = 64
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
+_SLICE_TOKENS = 1 << 20
+_SIEVE_BITS_PER_KEY = 32
+_MAX_SIEVE_BITS = 1 << 27
+_END_KEY = np.uint64(xxh3_64_intdigest(END.encode()))
+_SUMS = ("known", "gain", "lift", "depth")
 
 
 @dataclass(frozen=True)
 class Growth:
-    """When the tree grows. Shares are of all training tokens, and divergences are in nats."""
+    """When the tree grows. Divergences are in nats, and no context seen under three times could diverge.
+
+    ``max_shipped`` bounds the runs that tasks receive. It changes the cost of scoring, and no score.
+    """
 
     max_depth: int = 3
-    min_symbol_share: float = 1e-5
-    min_context_share: float = 2e-5
-    min_transition_share: float = 2e-7
+    min_context_count: int = 3
+    min_transition_count: int = 2
     min_divergence: float = 0.01
     min_total_divergence: float = 2.0
+    max_shipped: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class Level:
-    """The transitions out of the contexts of one depth. Each frequent one is a context of the next depth.
+    """The stored contexts of one depth and the transitions out of them, whose keys are the next depth's contexts.
 
-    ``keys`` are ``context * n_symbols + symbol``. ``lifts`` hold, for each transition, the logarithm
-    of its probability over that at the context's suffix, and ``other_lifts`` the same for all the
-    symbols that a context doesn't list. Both are 0 where a context isn't retained.
+    A transition's ``lift`` is the logarithm of its probability over that at the context's suffix, and a context's
+    ``other_lift`` the same for all the words that it doesn't list. Both count only where it is ``retained``.
     """
 
-    keys: pd.Index
-    lifts: np.ndarray
-    other_lifts: np.ndarray
-    retained: np.ndarray
-    extends: np.ndarray
+    contexts: DataFrame
+    transitions: DataFrame
 
 
 @dataclass(frozen=True)
-class Tree:
-    """What tasks need: common words by falling count, of which the first are symbols, and the levels."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_symbols: int
-    levels: tuple[Level, ...] = ()
-
-    def symbols(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each token among the common words, -1 if it has none, and its symbol."""
-        places = as_numpy(pc.index_in(tokens.vocabulary, self.words).fill_null(-1))[tokens.ids]
-        return places, np.where(places < 0, self.n_symbols - 1, np.minimum(places, self.n_symbols - 1))
-
-    def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's lift and the depth of its state, and the keys of the transitions one level deeper."""
-        lifts, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int8)
-        # The end of the text before stands for the start of a text.
-        positions, contexts = np.arange(len(symbols)), np.roll(symbols, 1).astype(np.int64)
-        for depth, level in enumerate(self.levels, 1):
-            found = level.keys.get_indexer(contexts * self.n_symbols + symbols[positions])
-            listed = found >= 0
-            lifts[positions[listed]] += level.lifts[found[listed]]
-            lifts[positions[~listed]] += level.other_lifts[contexts[~listed]]
-            depths[positions[level.retained[contexts]]] = depth
-            listed[listed] = level.extends[found[listed]]
-            positions, contexts = positions[listed] + 1, found[listed]
-        return lifts, depths, contexts * self.n_symbols + symbols[positions]
+class _Sieve:
+    """A bounded set of bits that passes all the keys of a table, and some others. It only saves shuffling."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame, n_keys: int) -> _Sieve:
+        n_bits = min(_MAX_SIEVE_BITS, 64 << (n_keys * _SIEVE_BITS_PER_KEY // 64).bit_length())
+        cells = keys.toDF("key").groupBy(F.shiftright(F.pmod("key", F.lit(n_bits)), 6).alias("cell"))
+        found = cells.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
+        bits = np.zeros(n_bits // 64, np.int64)
+        bits[as_numpy(found["cell"])] = as_numpy(found["bits"])
+        return cls(bits.view(np.uint64))
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        cells = self.bits[(keys >> np.uint64(6)) & np.uint64(len(self.bits) - 1)]
+        return ((cells >> (keys & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
+@dataclass(frozen=True)
+class _Shortcut:
+    """What tasks receive: the commonest runs with what each adds to the sums, and a sieve of all other runs."""
+
+    keys: pd.Index
+    sums: tuple[np.ndarray, ...]
+    others: _Sieve
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``vocabulary`` is the stored table of every ``word`` and its count ``n``."""
+    """A trained model. ``levels`` start at the root, and ``runs`` are those that the shortcut doesn't hold."""
 
-    vocabulary: DataFrame
     n_tokens: int
     n_types: int
-    tree: Tree
+    levels: tuple[Level, ...]
+    runs: DataFrame
+    shortcut: _Shortcut
 
     def score(self, documents: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
         """Add the log10 probability of each whole text, ``score``, and ``base_score`` by the root alone.
@@ -108,77 +114,70 @@ class SuffixTreeModel:
         ``mean_depth`` of the states used. A null or empty text is just the end, and a model that has
         seen nothing scores 0. The rows are stored once; without ``keep_text`` that leaves the text out.
         """
-        tree, row, seen = self.tree, private_name("row"), private_name("seen")
-        schema = "n_tokens bigint, n_known bigint, log_counts double, lift double, depth double, rare array<string>"
-        in_tree = per_row(lambda texts: _score_in_tree(tree, texts), [text_of(text)], schema, _CHUNK_BYTES)
-        scored = documents.withColumns({row: F.monotonically_increasing_id(), seen: in_tree})
+        shortcut, longest = self.shortcut, len(self.levels)
+        row, seen, rest = private_name("row"), private_name("seen"), private_name("rest")
+        schema = "n_tokens bigint, known double, gain double, lift double, depth double, others array<bigint>"
+        shipped = per_row(lambda texts: _score_shipped(shortcut, longest, texts), [text_of(text)], schema)
+        scored = documents.withColumns({row: F.monotonically_increasing_id(), seen: shipped})
         scored = stored(scored if keep_text else scored.drop(text))
 
-        # Words that the tasks don't know were scored as unseen. The root's table corrects that.
-        known, gain = private_name("known"), private_name("gain")
-        rare = scored.select(row, F.explode(F.col(seen).rare).alias("word")).join(self.vocabulary, "word")
-        corrections = rare.groupBy(row).agg(
-            F.count("*").alias(known), F.sum(F.log10(F.col("n") / PSEUDO_COUNT + 1)).alias(gain)
-        )
         own = F.col(seen)
-        joined = look_up(scored.withColumn(seen, own.dropFields("rare")), F.col(row), corrections)
+        others = scored.select(row, F.explode(own.others).alias("key")).join(self.runs, "key")
+        others = others.groupBy(row).agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias(rest))
+        joined = look_up(scored.withColumn(seen, own.dropFields("others")), F.col(row), materialize(others))
+        known, gain, lift, depth = (own[name] + _or_zero(F.col(rest)[name]) for name in _SUMS)
         total = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1)
-        base = own.log_counts + _or_zero(gain) + own.n_tokens * math.log10(PSEUDO_COUNT / total)
+        base = gain + own.n_tokens * math.log10(PSEUDO_COUNT / total)
         results = {
             "n_tokens": own.n_tokens,
-            "n_known": own.n_known + _or_zero(known),
+            "n_known": known.cast("bigint"),
             "base_score": base,
-            "score": base + own.lift / math.log(10),
-            "mean_depth": own.depth / own.n_tokens,
+            "score": base + lift / math.log(10),
+            "mean_depth": depth / own.n_tokens,
         }
-        return joined.withColumns(results).drop(row, seen, known, gain)
+        return joined.withColumns(results).drop(row, seen, rest)
 
 
 def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth(), text: str = "text") -> SuffixTreeModel:
     """Count all texts, lower-casing A to Z, and grow the tree. Repeated rows count each time."""
-    texts = documents.select(text_of(text))
-    partial = per_chunk(texts, _count_words, "word string, n bigint", _CHUNK_BYTES)
+    texts, spark = documents.select(text_of(text)), documents.sparkSession
+    partial = per_chunk(texts, _count_words, "word bigint, n bigint", _CHUNK_BYTES)
     vocabulary = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_types = vocabulary.agg(_or_zero(F.sum("n")), F.count("*")).first()
+    n_slices = max(math.ceil(n_tokens / _SLICE_TOKENS), spark.sparkContext.defaultParallelism)
+
+    probability = (F.col("n") + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
+    root = F.lit(0).cast("bigint")
+    words = vocabulary.withColumns({"key": F.col("word"), "context": root, "suffix_key": root, "p": probability})
+    levels = [Level(local_table(spark, [(0, 0)], "context bigint, state int"), words)]
+    for depth in range(1, growth.max_depth + 1):
+        frequent = levels[-1].transitions.where(F.col("n") >= growth.min_context_count)
+        # The end stands for the start of a text, and no context reaches beyond that.
+        frequent = frequent.where((F.col("word") != key_of(END)) | F.lit(depth == 1))
+        candidates = frequent.selectExpr("key AS context", "suffix_key AS suffix", "n AS seen")
+        if not (n_candidates := candidates.count()):
+            break
+        sieve = _Sieve.of(candidates.select("context"), n_candidates)
+        counted = _count_transitions(texts, depth, sieve, n_slices, growth.min_transition_count)
+        levels.append(_grow(levels[-1], candidates, counted, depth, growth))
+    return SuffixTreeModel(n_tokens, n_types, tuple(levels), *_divide(_runs(levels), growth.max_shipped))
+
+
+def key_of(*words: str) -> int:
+    """The key under which the tables list this run of lower-cased words."""
+    return int(reduce(_extended, (_word_keys(pa.array([word])) for word in words)).view(np.int64)[0])
 
-    def least(share: float) -> int:
-        return max(2, math.ceil(share * n_tokens))
-
-    min_count, word = least(growth.min_transition_share), F.col("word")
-    common = vocabulary.where((F.col("n") >= min_count) & (F.octet_length(word) <= _MAX_COMMON_WORD_BYTES))
-    common = common.where(word != END).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    n_ends = vocabulary.where(word == END).agg(_or_zero(F.sum("n"))).first()[0]
-    words = pa.concat_arrays([pa.array([END]), *common["word"].chunks])
-    counts = np.concatenate(([n_ends], as_numpy(common["n"]))).astype(np.int64)
-    tree = Tree(words, counts, n_symbols=int(np.sum(counts[1:] >= least(growth.min_symbol_share))) + 2)
-
-    symbol_counts = counts[: tree.n_symbols - 1]
-    root = (symbol_counts + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
-    frontier = _Frontier(
-        counts=np.append(symbol_counts, n_tokens - symbol_counts.sum()),
-        probabilities=np.append(root, 1 - root.sum()),
-        suffixes=None,
-    )
-    candidates = frontier.counts >= least(growth.min_context_share)
-    while len(tree.levels) < growth.max_depth and candidates.any():
-        keys, totals = _count_transitions(texts, tree, candidates, min_count)
-        level, frontier = _grow(tree, frontier, keys, totals, min_count, growth)
-        candidates = (totals >= least(growth.min_context_share)) & (keys % tree.n_symbols != 0)
-        tree = replace(tree, levels=(*tree.levels, replace(level, extends=candidates)))
-    return SuffixTreeModel(vocabulary, n_tokens, n_types, tree)
 
+def _or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
 
-@dataclass(frozen=True)
-class _Frontier:
-    """The deepest transitions: counts, probabilities, and where each is without its oldest symbol."""
 
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None
+def _word_keys(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, as_numpy(words.cast(pa.binary()))), np.uint64, len(words))
 
 
-def _or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return scramble(contexts * GOLDEN + words)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -189,72 +188,127 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(vocabulary, ids, np.insert(words.rows, ends, np.arange(len(texts))), len(texts))
 
 
+def _contexts(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 1 on, the positions of the tokens that have a context so deep, and its key."""
+    # The end of the text before stands for the start of a text.
+    positions, contexts = np.arange(len(words)), np.roll(words, 1)
+    while True:
+        yield positions, contexts
+        inner = words[positions] != _END_KEY
+        positions, contexts = positions[inner] + 1, _extended(contexts, words[positions])[inner]
+
+
 def _count_words(texts: pa.Array) -> list:
     tokens = _tokens(texts)
     counts = np.bincount(tokens.ids)
-    return [tokens.vocabulary.filter(counts > 0), counts[counts > 0]]
-
-
-def _count_transitions(
-    texts: DataFrame, tree: Tree, candidates: np.ndarray, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and exact counts of the frequent transitions out of the candidate contexts."""
-    symbols_only = replace(tree, words=tree.words[: tree.n_symbols - 1], counts=tree.counts[:0])
+    return [_word_keys(tokens.vocabulary.filter(counts > 0)).view(np.int64), counts[counts > 0]]
 
-    def count(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        _, _, keys = symbols_only.walk(symbols_only.symbols(_tokens(chunk))[1])
-        return np.unique(keys[candidates[keys // symbols_only.n_symbols]], return_counts=True)
 
-    totals = per_chunk(texts, count, "key bigint, n bigint", _CHUNK_BYTES).groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = totals.where(F.col("n") >= min_count).toArrow().sort_by("key")
-    return as_numpy(frequent["key"]), as_numpy(frequent["n"])
+def _count_transitions(texts: DataFrame, depth: int, sieve: _Sieve, n_slices: int, min_count: int) -> DataFrame:
+    """The exact counts of the frequent transitions out of the contexts that pass the sieve.
 
+    Partial counts travel as arrays, one for each slice of the keys, so even a hot context is spread over tasks.
+    """
 
-def _grow(
-    tree: Tree, frontier: _Frontier, keys: np.ndarray, counts: np.ndarray, min_count: int, growth: Growth
-) -> tuple[Level, _Frontier]:
-    """Smooth each context's next symbols towards its suffix, and test whether they diverge from it."""
-    contexts, symbols = np.divmod(keys, tree.n_symbols)
-    suffixes = symbols
-    if frontier.suffixes is not None:
-        suffixes = tree.levels[-1].keys.get_indexer(frontier.suffixes[contexts] * tree.n_symbols + symbols)
-    shorter, seen = frontier.probabilities[suffixes], frontier.counts[contexts]
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return sum_by(contexts, values, len(frontier.counts))
-
-    # Absolute discounting for the listed symbols. The others share what is left as at the suffix.
-    borrowed = _DISCOUNT * np.bincount(contexts)[contexts] / seen * shorter
-    own = (counts - _DISCOUNT) / seen + borrowed
-    left_over, left_at_suffix = (np.maximum(1 - per_context(p), 1e-12) for p in (own, shorter))
-    other_lifts = np.log(left_over / left_at_suffix)
+    def add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys = _extended(contexts, words)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return keys[starts], contexts[order[starts]], words[order[starts]], np.add.reduceat(counts[order], starts)
+
+    def count(chunk: pa.Array) -> list:
+        tokens = _tokens(chunk)
+        words = _word_keys(tokens.vocabulary)[tokens.ids]
+        positions, contexts = next(islice(_contexts(words), depth - 1, None))
+        passed = sieve.passes(contexts)
+        keys, *columns = add_up(contexts[passed], words[positions[passed]], np.ones(passed.sum(), np.uint64))
+        cuts = np.searchsorted(keys, np.arange(1, n_slices, dtype=np.uint64) * np.uint64((2**64 - 1) // n_slices))
+        parts = np.split(np.stack(columns), cuts, axis=1)
+        used = [index for index, part in enumerate(parts) if part.size]
+        return [used, [parts[index].tobytes() for index in used]]
+
+    def total(partial: pa.Table) -> list:
+        parts = [np.frombuffer(part, np.uint64).reshape(3, -1) for part in partial["counts"].to_pylist()]
+        columns = add_up(*np.concatenate(parts, axis=1))
+        return [column[columns[-1] >= min_count].view(np.int64) for column in columns]
+
+    partial = per_chunk(texts, count, "slice bigint, counts binary", _CHUNK_BYTES)
+    return materialize(per_group(partial, ["slice"], total, "key bigint, context bigint, word bigint, n bigint"))
+
+
+def _grow(above: Level, candidates: DataFrame, counted: DataFrame, depth: int, growth: Growth) -> Level:
+    """Smooth each context's next words towards its suffix, and test whether they diverge from it."""
+    listed = counted.groupBy("context").agg(F.count("*").alias("n_listed"))
+    at_suffix = above.transitions.selectExpr("context AS suffix", "word", "key AS suffix_key", "p AS shorter")
+    paired = counted.join(candidates.join(listed, "context"), "context")
+    paired = materialize(paired.join(at_suffix, ["suffix", "word"]))
+    n, seen, shorter, retained = map(F.col, ("n", "seen", "shorter", "retained"))
+
+    # Absolute discounting for the listed words. The others share what is left as at the suffix.
+    borrowed = _DISCOUNT * F.col("n_listed") / seen * shorter
+    own = (n - _DISCOUNT) / seen + borrowed
+    left_over, left_at_suffix = (F.greatest(1 - F.sum(p), F.lit(1e-12)) for p in (own, shorter))
+    other_lift = F.log(left_over / left_at_suffix)
 
     # Each occurrence is predicted without itself, or sparse counts alone would look like divergence.
-    without = np.log(((counts - 1 - _DISCOUNT) / (seen - 1) + borrowed) / shorter)
-    without = np.where(counts > min_count, without, other_lifts[contexts])
-    divergence = per_context(counts * without) + (frontier.counts - per_context(counts)) * other_lifts
-    retained = divergence >= np.maximum(growth.min_divergence * frontier.counts, growth.min_total_divergence)
-
-    probabilities = np.where(retained[contexts], own, shorter)
-    level = Level(pd.Index(keys), np.log(probabilities / shorter), other_lifts * retained, retained, retained[:0])
-    return level, _Frontier(counts, probabilities, suffixes)
-
-
-def _score_in_tree(tree: Tree, texts: pa.Array) -> list:
+    still_listed = n > growth.min_transition_count
+    without = F.sum(F.when(still_listed, n * F.log(((n - 1 - _DISCOUNT) / (seen - 1) + borrowed) / shorter)))
+    divergence = _or_zero(without) + (seen - _or_zero(F.sum(F.when(still_listed, n)))) * other_lift
+    diverges = divergence >= F.greatest(growth.min_divergence * seen, F.lit(growth.min_total_divergence))
+    judged = paired.groupBy("context", "suffix", "seen").agg(other_lift.alias("other_lift"), diverges.alias("retained"))
+
+    # A context's state is the depth of its longest retained suffix, itself included.
+    judged = judged.join(above.contexts.selectExpr("context AS suffix", "state AS suffix_state"), "suffix")
+    contexts = materialize(judged.withColumn("state", F.when(retained, depth).otherwise(F.col("suffix_state"))))
+    verdicts = contexts.where(retained).select("context", "other_lift", "retained")
+    p = F.when(retained, own).otherwise(shorter)
+    transitions = paired.join(verdicts, "context", "left").withColumns({"p": p, "lift": F.log(p / shorter)})
+    return Level(contexts, transitions)
+
+
+def _runs(levels: list[Level]) -> DataFrame:
+    """What each run of words, seen ``n`` times, adds to the sums of a text: as a word, context or transition."""
+    gain = F.log10(F.col("n") / PSEUDO_COUNT + 1).alias("gain")
+    parts = [levels[0].transitions.select("key", "n", F.lit(1).alias("known"), gain)]
+    for level in levels[1:]:
+        contexts, transitions = level.contexts.where("retained"), level.transitions.where("retained")
+        parts += [
+            contexts.selectExpr("context AS key", "seen AS n", "other_lift AS lift", "state - suffix_state AS depth"),
+            transitions.selectExpr("key", "n", "lift - other_lift AS lift"),
+        ]
+    runs = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    sums = (_or_zero(F.sum(name if name in runs.columns else F.lit(0))).cast("double").alias(name) for name in _SUMS)
+    return materialize(runs.groupBy("key").agg(F.max("n").alias("n"), *sums))
+
+
+def _divide(runs: DataFrame, max_shipped: int) -> tuple[DataFrame, _Shortcut]:
+    """Ship the commonest runs, in whole classes of like counts, and leave all others to be joined."""
+    rank = F.floor(4 * F.log2("n"))
+    sizes = sorted(runs.groupBy(rank).count().collect(), reverse=True)
+    n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= max_shipped))
+    common = rank.isin([own for own, _ in sizes[:n_classes]])
+    shipped, others = runs.where(common).toArrow(), runs.where(~common).drop("n")
+    sieve = _Sieve.of(others.select("key"), sum(size for _, size in sizes[n_classes:]))
+    keys = pd.Index(as_numpy(shipped["key"]).view(np.uint64))
+    return others, _Shortcut(keys, tuple(as_numpy(shipped[name]) for name in _SUMS), sieve)
+
+
+def _score_shipped(shortcut: _Shortcut, longest: int, texts: pa.Array) -> list:
+    """Each text's sums over the runs of the shortcut, and the keys of its runs that may be among the others."""
     tokens = _tokens(texts)
-    places, symbols = tree.symbols(tokens)
-    lifts, depths, _ = tree.walk(symbols)
-    counts, rare = np.append(tree.counts, 0)[places], places < 0
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return sum_by(tokens.rows, values, len(texts))
-
-    rare_offsets = offsets_of(per_text(rare).astype(np.int64)).astype(np.int32)
-    return [
-        tokens.counts(),
-        per_text(counts > 0).astype(np.int64),
-        per_text(np.log10(counts / PSEUDO_COUNT + 1)),
-        per_text(lifts),
-        per_text(depths),
-        pa.ListArray.from_arrays(rare_offsets, tokens.vocabulary.take(tokens.ids[rare])),
-    ]
+    words = _word_keys(tokens.vocabulary)[tokens.ids]
+    rows, keys = [tokens.rows], [words]
+    for positions, contexts in islice(_contexts(words), longest - 1):
+        rows.append(tokens.rows[positions])
+        keys.append(_extended(contexts, words[positions]))
+    rows, keys = np.concatenate(rows), np.concatenate(keys)
+    places = shortcut.keys.get_indexer(keys)
+    found = places >= 0
+    found_rows, places = rows[found], places[found]
+    sums = [sum_by(found_rows, values[places], len(texts)) for values in shortcut.sums]
+
+    others = np.flatnonzero(~found & shortcut.others.passes(keys))
+    others = others[np.argsort(rows[others], kind="stable")]
+    offsets = offsets_of(np.bincount(rows[others], minlength=len(texts))).astype(np.int32)
+    return [tokens.counts(), *sums, pa.ListArray.from_arrays(offsets, keys[others].view(np.int64))]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from dropmill.llm import queries
-from dropmill.llm.suffix_tree import Growth, fit_suffix_tree
+from dropmill.llm.suffix_tree import END, Growth, fit_suffix_tree, key_of
 from tests.llm import corpus, plain
 
 RESULTS = ["n_tokens", "n_known", "base_score", "score", "mean_depth"]
@@ -29,21 +29,46 @@ def model(spark):
 
 
 def test_only_contexts_that_diverge_are_retained(model):
-    tree = model.tree
-    names = [*tree.words.to_pylist()[: tree.n_symbols - 1], "rare"]
-    first, second = tree.levels[:2]
-    pairs = [(names[key // tree.n_symbols], names[key % tree.n_symbols]) for key in first.keys[second.retained]]
+    retained = {row.context for row in model.levels[2].contexts.where("retained").collect()}
+    names = [END, *"abcdx", *(f"rare{seed}" for seed in range(300))]
+    pairs = [pair for pair in itertools.product(names, "abcdx") if key_of(*pair) in retained]
     assert {("a", "x"), ("b", "x"), ("c", "x"), ("d", "x")} <= set(pairs)
     assert not [pair for pair in pairs if pair[1] in ("a", "b")]
 
 
-def test_next_symbol_probabilities_add_up_to_one(model):
-    tree = model.tree
-    listed = (tree.counts[: tree.n_symbols - 1] + 0.1) / (model.n_tokens + 0.1 * (model.n_types + 1))
-    root = np.append(listed, 1 - listed.sum())
-    for history in itertools.product(range(1, tree.n_symbols), repeat=3):
-        lifts = [tree.walk(np.array([*history, symbol, 0]))[0][3] for symbol in range(tree.n_symbols)]
-        assert np.sum(root * np.exp(lifts)) == pytest.approx(1)
+def test_next_word_probabilities_add_up_to_one_and_make_the_score(spark, model):
+    root = {row.key: row.p for row in model.levels[0].transitions.collect()}
+    lifts, other_lifts = {}, {}
+    for level in model.levels[1:]:
+        lifts |= {row.key: row.lift for row in level.transitions.where("retained").collect()}
+        other_lifts |= {row.context: row.other_lift for row in level.contexts.where("retained").collect()}
+
+    def predict(history: tuple[str, ...], word: str) -> tuple[float, int]:
+        suffixes = [history[start:] for start in range(len(history)) if key_of(*history[start:]) in other_lifts]
+        lift = sum(lifts.get(key_of(*suffix, word), other_lifts[key_of(*suffix)]) for suffix in suffixes)
+        return lift, max(map(len, suffixes), default=0)
+
+    words = [END, *"abcdx"]
+    listed = [root[key_of(word)] for word in words]
+    for history in itertools.product([*"abcdx", "rare1"], repeat=3):
+        own = [predict(history, word)[0] for word in [*words, "rare1"]]
+        assert np.sum(np.append(listed, 1 - sum(listed)) * np.exp(own)) == pytest.approx(1)
+
+    texts = [second_order_text(1000), "a x rare1 b x new c", ""]
+    for text, row in zip(texts, model.score(corpus.documents(spark, texts)).orderBy("doc_id").collect()):
+        own = (END, *text.split(), END)
+        lift, depth = np.sum([predict(own[max(i - 3, 0) : i], own[i]) for i in range(1, len(own))], axis=0)
+        assert (row.score, row.mean_depth) == pytest.approx((row.base_score + lift / np.log(10), depth / row.n_tokens))
+
+
+def test_a_rare_phrase_is_learned_in_a_large_corpus_whatever_is_shipped(spark):
+    texts = corpus.documents(spark, ["a b c d " * 2500] * 100 + ["a lone quiet heron"] * 8)
+    asked = corpus.documents(spark, ["a lone quiet heron", "a heron quiet lone"])
+    right, wrong = fit_suffix_tree(texts).score(asked).orderBy("doc_id").collect()
+    assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 10
+    joined = fit_suffix_tree(texts, Growth(max_shipped=0)).score(asked).orderBy("doc_id").collect()
+    for one, other in zip((right, wrong), joined):
+        assert [one[name] for name in RESULTS] == pytest.approx([other[name] for name in RESULTS])
 
 
 def test_the_longest_state_scores(spark, model):
@@ -67,7 +92,7 @@ def test_query_counts_exactly_and_beats_the_root_on_held_out_texts(spark, genera
 
 
 def test_odd_rows_and_words_beyond_the_common_ones(odd):
-    scored = fit_suffix_tree(odd, Growth(max_depth=2, min_transition_share=1e-3)).score(odd)
+    scored = fit_suffix_tree(odd, Growth(max_depth=2, max_shipped=1000)).score(odd)
     corpus.assert_keeps_input(scored, odd, RESULTS)
     rows, texts = scored.collect(), [row[1] for row in corpus.ODD_ROWS]
     for row, expected in zip(rows, plain.unigram_scores(texts, (row.text for row in rows))):
