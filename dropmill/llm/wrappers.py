@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -66,12 +67,17 @@ def induce_wrappers(pages: DataFrame, rules: Rules = Rules(), url: str = "url",
     aligned = outlines.join(seeds, "host").select("outline", "seed", "host")
     values = per_chunk(aligned, _observe, "host string, slot int, key bigint, chars bigint")
     values = values.groupBy("host", "slot", "key").agg(F.count("*").alias("n"), F.max("chars").alias("chars"))
-    slots = values.groupBy("host", "slot").agg(
+    values = materialize(values)
+    in_runs = values.where(F.col("slot") < 0).join(seeds.select("host", "n_pages"), "host")
+    frequent = in_runs.where(F.col("n") >= min(rules.min_share, rules.min_share_in_article) * F.col("n_pages"))
+    block = F.struct((-1 - F.col("slot")).alias("slot"), "key", "n", "chars")
+    runs = frequent.groupBy("host").agg(F.array_sort(F.collect_list(block)).alias("runs"))
+    slots = values.where(F.col("slot") >= 0).groupBy("host", "slot").agg(
         F.sum("chars").alias("chars"), F.max(F.struct("n", "chars", "key")).alias("top")
     )
     described = slots.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("slot", "chars", "top"))).alias("slots"))
-    wrapper = F.to_json(F.struct("seed", "n_pages", "slots")).alias("wrapper")
-    return materialize(seeds.join(described, "host").select("host", wrapper))
+    wrapper = F.to_json(F.struct("seed", "n_pages", "slots", "runs")).alias("wrapper")
+    return materialize(seeds.join(described, "host").join(runs, "host", "left").select("host", wrapper))
 
 
 def extract_main_text(
@@ -101,23 +107,35 @@ def extract_main_text(
 
 
 class _Wrapper:
-    """A seed tree with the text of each of its constant blocks, and its main slot."""
+    """A seed tree with the text of each of its constant blocks, those of its long runs, and its main slot."""
 
     def __init__(self, description: dict, rules: Rules) -> None:
-        self.seed = _seed_tree(description["seed"])
+        self.seed, self.runs = _seed_tree(description["seed"])
         nodes = list(self.seed.walk())
         in_article = {inner for node in nodes if node.tag == "article" for inner in node.walk()}
         constants, varying, constant_chars = {}, {}, 0
-        for slot in description["slots"]:
-            node, top = nodes[slot["slot"]], slot["top"]
+
+        def is_constant(node: Node, n_pages: int) -> bool:
             pages, share = rules.min_pages, rules.min_share
             if node in in_article:
                 pages, share = rules.min_pages_in_article, rules.min_share_in_article
+            return n_pages >= max(pages, share * description["n_pages"])
+
+        for slot in description["slots"]:
+            node, top = nodes[slot["slot"]], slot["top"]
             varying[node] = slot["chars"]
-            if node.tag == TEXT and top["n"] >= max(pages, share * description["n_pages"]):
+            if node.tag == TEXT and is_constant(node, top["n"]):
                 constants[node] = top["key"]
                 varying[node] -= top["chars"]
                 constant_chars += top["chars"]
+        self.run_constants, counted = defaultdict(set), set(constants.values())
+        for block in description.get("runs", ()):
+            if is_constant(node := nodes[block["slot"]], block["n"]):
+                self.run_constants[node].add(block["key"])
+                if block["key"] not in counted:
+                    counted.add(block["key"])
+                    varying[node] = max(varying.get(node, 0) - block["chars"], 0)
+                    constant_chars += block["chars"]
         # Where next to nothing varies, the pages are copies of one article and tell nothing apart.
         self.informative = 4 * sum(varying.values()) >= constant_chars
         self.constants, self.main = constants, _main_slot(self.seed, varying)
@@ -176,16 +194,32 @@ def _from_lists(lists: list) -> Node:
     return Node(head.partition(" ")[0], head, list(map(_from_lists, rest)))
 
 
-def _seed_tree(outline: str) -> Node:
-    """A seed needs only the ends of a long run of like elements, and alignment stays linear in the page."""
-    tree = _from_lists(json.loads(outline))
+def _seed_tree(outline: str) -> tuple[Node, dict[Node, set[str]]]:
+    """A seed with only the ends of each long run of like elements, so that alignment stays linear in the page.
+
+    Also gives the labels of those runs by their parent. Their blocks are compared by text and not by place.
+    """
+    tree, long_runs = _from_lists(json.loads(outline)), {}
     for node in tree.walk():
         runs = defaultdict(list)
         for child in node.children:
             runs[child.label].append(child)
         middle = {child for run in runs.values() for child in run[_RUN_ENDS:-_RUN_ENDS]}
         node.children = [child for child in node.children if child not in middle]
-    return tree
+        if middle:
+            long_runs[node] = {child.label for child in middle}
+    return tree, long_runs
+
+
+def _run_blocks(parent: Node, labels: set[str]) -> Iterator[Node]:
+    """The blocks in the children with these labels. An article among them has a bar of its own."""
+    pending = [child for child in parent.children if child.label in labels]
+    while pending:
+        node = pending.pop()
+        if node.tag == TEXT:
+            yield node
+        elif node.tag != "article":
+            pending += node.children
 
 
 def _layout(tree: Node) -> int:
@@ -195,9 +229,12 @@ def _layout(tree: Node) -> int:
 
 
 def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
-    """A row for each block, under the seed node that it or its nearest matched ancestor is aligned with."""
+    """A row for each block, under the seed node that it or its nearest matched ancestor is aligned with.
+
+    Each distinct text in a long run has another row, under ``-1 - slot`` of the run's parent.
+    """
     distinct = seeds.dictionary_encode()
-    trees = [_seed_tree(seed.as_py()) for seed in distinct.dictionary]
+    trees, long_runs = zip(*(_seed_tree(seed.as_py()) for seed in distinct.dictionary))
     numbers = {node: number for tree in trees for number, node in enumerate(tree.walk())}
     pages, slots, keys, chars = [], [], [], []
     for page, (outline, seed) in enumerate(zip(outlines.to_pylist(), distinct.indices.to_pylist())):
@@ -212,6 +249,13 @@ def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
                 slots.append(slot)
                 keys.append(node.key)
                 chars.append(node.plain_chars)
+        for node, partner in partners.items():
+            if labels := long_runs[seed].get(partner):
+                blocks = {block.key: block.plain_chars for block in _run_blocks(node, labels)}
+                pages += [page] * len(blocks)
+                slots += [-1 - numbers[partner]] * len(blocks)
+                keys += blocks.keys()
+                chars += blocks.values()
     return [hosts.take(pa.array(pages, pa.int64())), slots, keys, chars]
 
 
@@ -243,6 +287,9 @@ def _main_text(tree: Node, wrapper: _Wrapper | None) -> str:
     if wrapper is not None and wrapper.informative:
         pairs = match_trees(tree, wrapper.seed)
         template = {node for node, slot in pairs if wrapper.constants.get(slot) == node.key}
+        for node, slot in pairs:
+            if keys := wrapper.run_constants.get(slot):
+                template.update(block for block in _run_blocks(node, wrapper.runs[slot]) if block.key in keys)
         root = next((node for node, slot in pairs if slot is wrapper.main), None)
     if root is None or not any(node.text for node in root.walk()):
         root = _main_slot(tree, {node: node.plain_chars for node in tree.walk() if node not in template})

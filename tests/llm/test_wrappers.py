@@ -62,6 +62,15 @@ def test_the_template_is_learned_where_markup_tells_nothing(spark):
     assert found == [*("\n".join(article) for article in articles), "Written for you\nTell a friend"]
 
 
+def test_a_long_run_of_template_lines_goes_entirely(spark):
+    template = [f"House rule {n}" for n in range(40)]
+    articles = [prose(seed, 36 + 48 * (seed % 4)).split("\n") for seed in range(12)]
+    pages = [("http://a.example", "<div><p>" + "<p>".join([*lines, *template]) + "</div>") for lines in articles]
+    long = prose(50, 600)
+    pages += [("http://b.example", f"<div>Visitor {n}</div><div><p>" + long.replace("\n", "<p>")) for n in range(4)]
+    assert extract(spark, pages) == [*map("\n".join, articles), *[long] * 4]
+
+
 def test_furniture_goes_and_the_article_stays_whole(spark):
     article = (
         "<article><header><h1>Title</h1></header><p>Shared line</p><div class='shareBar'>Share</div>"
