@@ -18,12 +18,16 @@ from dropmill.llm.words import code_points, offsets_of
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _NO_ENTRY = -1
 
-State = tuple[frozenset[tuple[int, int]], int]
+# The best stem that the letters so far start with, as its edits and its index.
+Stem = tuple[int, int]
+State = tuple[frozenset[tuple[int, int]], Stem]
+
+_NO_STEM = (0, _NO_ENTRY)
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A word that matches within ``max_edits``, or a ``stem`` that matches whatever starts exactly so."""
+    """A word that matches within ``max_edits``, or a ``stem`` that matches whatever starts so, within as many."""
 
     spelling: str
     max_edits: int = 0
@@ -31,7 +35,7 @@ class Entry:
 
 
 class LexiconAutomaton:
-    """Finds each word's best entry: its exact spelling, else its longest stem, else the fewest edits."""
+    """Finds each word's best entry: its exact spelling, else its longest exact stem, else the fewest edits."""
 
     def __init__(self, entries: Sequence[Entry]) -> None:
         self._entries = entries
@@ -48,8 +52,8 @@ class LexiconAutomaton:
         self._states: list[State] = []
         self._table = np.empty((0, len(letters) + 1), np.int32)
         self._outcomes = np.empty((0, 2), np.int32)
-        self._number({}, _NO_ENTRY)
-        self._number(self._with_deletions({0: 0}), _NO_ENTRY)
+        self._number({}, _NO_STEM)
+        self._number(self._with_deletions({0: 0}), _NO_STEM)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the index of its best entry, or -1, and the edits between them."""
@@ -78,7 +82,7 @@ class LexiconAutomaton:
             path.append(self._children[path[-1]][letter])
         (self._stems if entry.stem else self._words).setdefault(path[-1], index)
         for node in path:
-            self._allowed[node] = max(self._allowed[node], 0 if entry.stem else entry.max_edits)
+            self._allowed[node] = max(self._allowed[node], entry.max_edits)
 
     def _step(self, state: int, letter: int) -> int:
         reached: dict[int, int] = {}
@@ -87,8 +91,15 @@ class LexiconAutomaton:
             self._reach(reached, node, edits + 1)
             for label, child in self._children[node].items():
                 self._reach(reached, child, edits + (label != letter))
-        exact = next((node for node, edits in reached.items() if edits == 0), None)
-        return self._number(self._with_deletions(reached), self._stems.get(exact, stem))
+        reached = self._with_deletions(reached)
+        stems = self._ended(reached, self._stems) + [stem] * (stem != _NO_STEM)
+        best = min(stems, key=lambda own: (own[0], -len(self._entries[own[1]].spelling), own[1]), default=_NO_STEM)
+        return self._number(reached, best)
+
+    def _ended(self, reached: dict[int, int], ends: dict[int, int]) -> list[tuple[int, int]]:
+        """Edits and index of the entries that end at a reached node and allow that many edits."""
+        ended = ((edits, ends[node]) for node, edits in reached.items() if node in ends)
+        return [(edits, index) for edits, index in ended if edits <= self._entries[index].max_edits]
 
     def _reach(self, reached: dict[int, int], node: int, edits: int) -> bool:
         better = edits <= self._allowed[node] and edits < reached.get(node, edits + 1)
@@ -105,7 +116,7 @@ class LexiconAutomaton:
             pending += [child for child in children if self._reach(reached, child, reached[node] + 1)]
         return reached
 
-    def _number(self, reached: dict[int, int], stem: int) -> int:
+    def _number(self, reached: dict[int, int], stem: Stem) -> int:
         state = frozenset(reached.items()), stem
         if state not in self._numbers:
             number = self._numbers[state] = len(self._states)
@@ -117,8 +128,7 @@ class LexiconAutomaton:
             self._outcomes[number] = self._outcome(reached, stem)
         return self._numbers[state]
 
-    def _outcome(self, reached: dict[int, int], stem: int) -> tuple[int, int]:
-        ended = ((edits, self._words[node]) for node, edits in reached.items() if node in self._words)
-        within = [(edits, index) for edits, index in ended if edits <= self._entries[index].max_edits]
-        edits, index = min(within, default=(0, _NO_ENTRY))
-        return (stem, 0) if stem != _NO_ENTRY and (edits or index == _NO_ENTRY) else (index, edits)
+    def _outcome(self, reached: dict[int, int], stem: Stem) -> tuple[int, int]:
+        found = self._ended(reached, self._words)
+        edits, index = stem if stem != _NO_STEM and all(stem[0] < own for own, _ in found) else min(found, default=stem)
+        return index, edits

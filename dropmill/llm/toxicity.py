@@ -71,7 +71,7 @@ class Term:
     misspelled: float = _MISSPELLED_WEIGHT
 
     def entry(self) -> Entry:
-        edits = 0 if self.stem or not self.toxic_share else (len(self.spelling) >= 5) + (len(self.spelling) >= 9)
+        edits = (len(self.spelling) >= 5) + (len(self.spelling) >= 9) if self.toxic_share else 0
         return Entry(self.spelling, edits, self.stem)
 
 

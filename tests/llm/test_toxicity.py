@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from dropmill.llm import queries
 from dropmill.llm.levenshtein import Entry, LexiconAutomaton
-from dropmill.llm.toxicity import ToxicityModel, fit_toxicity
+from dropmill.llm.toxicity import Term, ToxicityModel, fit_toxicity
 from dropmill.workspace import local_table
 from tests.llm import corpus, plain
 from tests.llm.corpus import prose
@@ -51,6 +51,13 @@ def test_misspellings_are_caught_and_quotations_are_spared(spark):
     assert addressed > plainly > reported
 
 
+def test_misspellings_inside_a_stem_are_caught(spark):
+    model = ToxicityModel((Term("grobni", stem=True), Term("grabnis", toxic_share=0.0)))
+    # Made-up misspellings and masks of a made-up insult.
+    abuse, harmless = ["such gr0bniks", "a gro*nikish act", "grbnik", "groobniks"], ["grabnis", "grubnak", "grob"]
+    assert min(scores(spark, model, abuse)) > 0.5 > max(scores(spark, model, harmless))
+
+
 def test_learned_lexicon_ignores_near_copies_and_spares_harmless_neighbours(spark):
     pick = random.Random(1)
     toxic = [f"{prose(seed, 60)} {' '.join(pick.sample(INSULTS, 2))}" for seed in range(40)]
