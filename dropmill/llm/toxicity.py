@@ -34,7 +34,6 @@ _STEM_MARK = "-"
 _MIN_TERM_LETTERS = 3
 _STEM_LETTERS = range(4, 11)
 _MAX_TERM_LETTERS = 40
-_MAX_CANDIDATES = 5000
 _MIN_ODDS_RATIO = 4
 _MIN_GAIN = 6.0
 _NARROWNESS_BONUS = 0.02
@@ -115,7 +114,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 40_000,
-    max_terms: int = 1000,
     context: Context = Context(),
     id: str = "doc_id",
     text: str = "text",
@@ -125,6 +123,7 @@ def fit_toxicity(
 
     Null labels are ignored, and an id with conflicting labels is toxic. Of near copies with the same
     label one is used. Without both toxic and clean examples the lexicon is empty and all texts pass.
+    Only the examples bound the lexicon: it grows until no word or stem explains enough of them.
     """
     examples = _examples(documents, labels, max_examples, id, text, label)
     sizes = examples.groupBy("toxic").agg(F.count("*"), F.sum("n_words")).collect()
@@ -132,7 +131,7 @@ def fit_toxicity(
     if len(sizes) < 2:
         return ToxicityModel((), context=context)
     candidates = _candidates(examples, n_toxic=sizes[True][0], n_clean=sizes[False][0])
-    terms = _select(examples, candidates, sizes[True][0], sizes[False][1] + 1, max_terms)
+    terms = _select(examples, candidates, sizes[True][0], sizes[False][1] + 1)
     terms = _with_harmless_neighbours(examples, terms)
     matcher = _Matcher(terms, context)
     evidence = per_chunk(
@@ -227,7 +226,7 @@ def _term_pairs(tokens: Words) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarra
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """The words and stems that lean most towards toxic texts, with the texts of each kind that have them."""
+    """All the words and stems that lean towards toxic texts, with the texts of each kind that have them."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> list:
         parts = []
@@ -241,10 +240,10 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
     leaning = totals.where((F.col("toxic") > 1) & (ratio >= _MIN_ODDS_RATIO))
-    return leaning.orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").limit(_MAX_CANDIDATES).toArrow()
+    return leaning.orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").toArrow()
 
 
-def _select(examples: DataFrame, candidates: pa.Table, n_toxic: int, clean_words: int, max_terms: int) -> list[Term]:
+def _select(examples: DataFrame, candidates: pa.Table, n_toxic: int, clean_words: int) -> list[Term]:
     """Take the candidate that best explains the toxic texts, discount those texts, and repeat.
 
     Words that merely occur in texts which true terms already explain are left with no gain.
@@ -274,7 +273,7 @@ def _select(examples: DataFrame, candidates: pa.Table, n_toxic: int, clean_words
     # Of terms that explain about as much, the narrower one is safer on texts to come.
     preference = 1 + _NARROWNESS_BONUS * (np.char.str_len(letters) + 2 * ~stems)
     chosen, unexplained = [], np.ones(n_toxic)
-    while len(chosen) < max_terms and preference.any():
+    while preference.any():
         gains = sum_by(terms, strength * unexplained[texts], len(names)) * preference
         best = int(gains.argmax())
         if gains[best] < _MIN_GAIN:

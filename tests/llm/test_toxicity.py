@@ -71,6 +71,17 @@ def test_learned_lexicon_ignores_near_copies_and_spares_harmless_neighbours(spar
     assert max(scores(spark, model, [f"{filler} bystander", f"{filler} flumped flumped", filler])) < 0.5
 
 
+def test_the_lexicon_takes_every_telling_term(spark):
+    pick = random.Random(2)
+    # Made-up insults, each of which is a candidate as a word and as seven stems.
+    insults = ["".join(pick.choices("bcdefghijoquvwxyz", k=10)) for _ in range(1100)]
+    toxic = [f"{prose(seed, 4)} {insult}" for seed, insult in enumerate(insults * 5)]
+    clean = [prose(seed, 20) for seed in range(10_000, 16_000)]
+    marks = local_table(spark, [(id, int(id < len(toxic))) for id in range(11_500)], "doc_id bigint, toxic int")
+    model = fit_toxicity(corpus.documents(spark, toxic + clean), marks)
+    assert min(scores(spark, model, [f"ka ta {insult} ma ra" for insult in insults])) > 0.5
+
+
 def test_query_is_right_on_held_out_labels(spark, generated):
     folder = generated.removesuffix("sf0.01") + "sf0.1"
     found = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
