@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.llm import bpe, mixing, quality, secrets
+from dropmill.llm import bpe, merkle, mixing, quality, secrets
 from dropmill.llm.embeddings import embedding_classes
 from dropmill.llm.language import fit_language_filters
 from dropmill.llm.near_duplicates import near_duplicate_classes
+from dropmill.llm.search import build_index
 from dropmill.llm.suffix_tree import fit_suffix_tree
 from dropmill.llm.toxicity import ToxicityModel, fit_toxicity
+from dropmill.llm.url_filters import ALLOW, BLOCK, UNWANTED, Rule, UrlFilter
 from dropmill.llm.wrappers import extract_main_text
 from dropmill.workspace import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SITE_RULES = (
+    Rule.site(ALLOW, "com"),
+    Rule.site(BLOCK, "example.com", "/en/"),
+    Rule.site(ALLOW, "www.example.com", "/en/"),
+    Rule.site(BLOCK, "net", "/es/"),
+    Rule.site(BLOCK, "net", "/fr/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +147,57 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, and its class."""
     classes = embedding_classes(table(spark, folder, "embeddings"), 0.95)
     return classes.select("vec_id", "n_links", "component_id", "kept")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed. The site rules judge it as it is written.
+
+    Where none of them fits, they and the patterns of unwanted pages judge its normalized form.
+    """
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    by_pattern = UrlFilter([*SITE_RULES, *UNWANTED]).judge(pages)
+    by_pattern = by_pattern.withColumnsRenamed({"rule": "pattern", "verdict": "pattern_verdict"})
+    verdict = F.when(F.col("rule").isNull(), F.col("pattern_verdict")).otherwise(F.col("verdict"))
+    judged = UrlFilter(SITE_RULES, normalize=False).judge(by_pattern).withColumn("verdict", verdict)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern", "pattern_verdict")
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the manifest, and whether its proof shows up a text that has lost its capitals.
+
+    That is tried on a third of the documents. Each of them gets a version of the tree, whose root is compared.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = merkle.leaf_digest([lowered if name == "text" else F.col(name) for name in merkle.DOCUMENT_FIELDS])
+    carried = [F.when(_in_fold(3, 0), tampered).alias("tampered")]
+    manifest = merkle.build_manifest(table(spark, folder, "documents"), carried=carried)
+
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    place, root = ["tree", "position"], F.lit(manifest.root).cast("string")
+    proven = manifest.proofs().select(
+        *place,
+        F.col("row.id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        F.when(F.col("row.tampered").isNull(), merkle.fold(F.col("digest"), F.col("proof"))).alias("refolded"),
+    )
+    versions = manifest.versions(manifest.leaves.withColumn("digest", F.col("row.tampered")))
+    versions = materialize(versions.select(*place, "root", F.size("copies").alias("n_copied_nodes")))
+    folded = F.coalesce("root", "refolded")
+    return proven.join(manifest.trees, "tree").join(versions, place, "left").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        "proof_sha256",
+        folded.alias("folded_root"),
+        (folded == root).alias("verified"),
+        F.coalesce("n_copied_nodes", F.lit(0)).alias("n_copied_nodes"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = table(spark, folder, "benchmark").select("item_id", "text")
+    index = build_index(table(spark, folder, "documents"), only_for=items)
+    return index.search(items, k=10).select("item_id", "rank", "doc_id", "score")

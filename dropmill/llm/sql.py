@@ -1,4 +1,4 @@
-"""DuckDB statements that say, independently of the Spark code, what two of the queries return."""
+"""DuckDB statements that say, independently of the Spark code, what some of the queries return."""
 
 QUALITY_LEDGER = r"""
 WITH split AS (
@@ -80,3 +80,29 @@ SELECT vec_id,
     vec_id = min(other) AS kept
 FROM reached GROUP BY vec_id
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counted AS (
+    SELECT is_item, id, term, count(*) AS tf FROM terms GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM counted WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+        25 + (75 * (sum(tf) OVER (PARTITION BY id))::BIGINT * n_documents) // n_terms AS m
+    FROM counted, corpus WHERE NOT is_item
+), scores AS (
+    SELECT asked.id AS item_id, doc_id,
+        sum(asked.tf * w * ((1000000000 * postings.tf) // (1000 * postings.tf + 8 * m)))::BIGINT AS score
+    FROM counted AS asked JOIN postings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,6 +71,11 @@ def dense_ids(keys: np.ndarray) -> np.ndarray:
     return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, as_numpy(words.cast(pa.binary()))), np.uint64, len(words))
+
+
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all words end to end, and the length of each word."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")
