@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +22,8 @@ CHUNK_BYTES = 2 << 20
 
 # A batch is held several times over, outside the heap and in the worker, so it is kept small.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_GROUPS_PER_TASK = 8
 
 ChunkFunction = Callable[..., Sequence]
 
@@ -84,6 +87,17 @@ def bound_batches() -> None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark drops a job's shuffle files as soon as its table is stored."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows, by the lengths in the first column, of texts or of lists."""
     length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
@@ -147,19 +161,21 @@ def per_chunk(
     return frame.mapInArrow(run, struct)
 
 
-def per_group(frame: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str) -> DataFrame:
-    """Any number of rows for each group. The caller has to bound the size of the groups."""
+def per_group(
+    frame: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str, n_groups: int
+) -> DataFrame:
+    """Any number of rows for each of about ``n_groups``. The caller has to bound the size of the groups."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(group):
         return pa.Table.from_batches([as_batch(function(group), arrow_schema)])
 
-    return _grouped(frame, keys).applyInArrow(run, struct)
+    return _grouped(frame, keys, n_groups).applyInArrow(run, struct)
 
 
 def per_group_pair(
-    one: DataFrame, other: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str
+    one: DataFrame, other: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str, n_groups: int
 ) -> DataFrame:
     """Like :func:`per_group`, for the groups of two frames that have the same keys."""
     struct = StructType.fromDDL(schema)
@@ -168,13 +184,18 @@ def per_group_pair(
     def run(left, right):
         return pa.Table.from_batches([as_batch(function(left, right), arrow_schema)])
 
-    return _grouped(one, keys).cogroup(_grouped(other, keys)).applyInArrow(run, struct)
+    return _grouped(one, keys, n_groups).cogroup(_grouped(other, keys, n_groups)).applyInArrow(run, struct)
 
 
-def _grouped(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _grouped(frame: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
     # Groups are costly for their bytes, so adaptive execution must not merge them into few tasks.
-    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n_tasks, *keys).groupBy(*keys)
+    return frame.toDF(*frame.columns).repartition(tasks_for(frame.sparkSession, n_groups), *keys).groupBy(*keys)
+
+
+def tasks_for(spark: SparkSession, n_groups: int) -> int:
+    """The session's number of tasks, unless most would be idle or each would get more than a few groups."""
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * n_groups)
+    return max(1, usual, -(-n_groups // _GROUPS_PER_TASK))
 
 
 def block_of(row: Column, n_blocks: Column) -> Column:

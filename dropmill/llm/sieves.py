@@ -12,13 +12,15 @@ from dropmill.llm.words import as_numpy
 
 _BITS_PER_KEY = 64
 _MAX_BITS = 1 << 27
+# Which bits of a key choose its bits in a cell, and which the cell.
+_BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12, 18), 24
 
 
 @dataclass(frozen=True)
 class Sieve:
     """Passes all its keys and some others, the more the fuller it is. So it may save work, but decides nothing.
 
-    A key sets two bits of one 64-bit cell.
+    A key sets a few bits of one 64-bit cell.
     """
 
     cells: np.ndarray
@@ -27,14 +29,16 @@ class Sieve:
     def of(cls, keys: DataFrame) -> Sieve:
         """From a table of one column, which is read twice."""
         n_cells = min(_MAX_BITS // 64, 1 << (keys.count() * _BITS_PER_KEY // 64).bit_length())
-        grouped = keys.toDF("key").groupBy(F.shiftright("key", 12).bitwiseAND(n_cells - 1).alias("cell"))
-        bits = "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))"
+        grouped = keys.toDF("key").groupBy(F.shiftright("key", _CELL_SHIFT).bitwiseAND(n_cells - 1).alias("cell"))
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
         found = grouped.agg(F.expr(f"bit_or({bits})").alias("bits")).toArrow()
         cells = np.zeros(n_cells, np.int64)
         cells[as_numpy(found["cell"])] = as_numpy(found["bits"])
         return cls(cells.view(np.uint64))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        one, low = np.uint64(1), np.uint64(63)
-        bits = (one << (keys & low)) | (one << ((keys >> np.uint64(6)) & low))
-        return self.cells[(keys >> np.uint64(12)) & np.uint64(len(self.cells) - 1)] & bits == bits
+        cells = self.cells[(keys.view(np.int64) >> _CELL_SHIFT) & (len(self.cells) - 1)]
+        passed = np.ones_like(cells)
+        for shift in _BIT_SHIFTS:
+            passed &= cells >> ((keys >> np.uint64(shift)) & np.uint64(63))
+        return passed.astype(bool)

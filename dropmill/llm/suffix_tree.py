@@ -1,51 +1,69 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), for scoring texts.
 
-The tree lies in stored tables and grows one level per pass. A context is a candidate if it is frequent,
-and is retained if its next words diverge from what its suffix predicts. Each token is scored by its
-longest retained suffix state. The least counts are fixed, so a larger corpus only makes a larger tree.
+A context is a candidate if it is frequent, and is retained if its next words diverge from what its suffix predicts.
+Each token is scored by its longest retained suffix state. The least counts are fixed, so a larger corpus only makes a
+larger tree.
 
-Runs of words are known by 64-bit keys. Each state holds what it changes over its suffix, so a text's score
-is a sum over its runs, which are joined to the tree. Tasks receive the commonest runs as a shortcut.
+After the words are counted, one shuffle brings each context together with its suffixes; see
+:mod:`dropmill.llm.contexts`. The few hot contexts near the root are grown by aggregates. Every slice then asks
+what these predict for its words, and grows the subtrees below them.
+
+Each state holds what it changes over its suffix, so a text's score is a sum over its runs of words, which are joined
+to the tree. Tasks receive the commonest runs as a shortcut.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from dropmill.llm.frames import look_up, per_chunk, per_group, per_row, private_name, stored, text_of
-from dropmill.llm.words import GOLDEN, Words, as_numpy, offsets_of, scramble, sum_by
-from dropmill.workspace import local_table, materialize
+from dropmill.llm.contexts import END_KEY, Router, contexts_of, extended, run_keys, tokens_of
+from dropmill.llm.exchange import FAN_OUT, PARCELS, Exchange, pack, received, unpack
+from dropmill.llm.frames import (
+    freeing_shuffles,
+    look_up,
+    per_chunk,
+    per_group,
+    per_group_pair,
+    per_row,
+    private_name,
+    stored,
+    text_of,
+)
+from dropmill.llm.sieves import Sieve
+from dropmill.llm.words import as_numpy, offsets_of, sum_by, word_keys
+from dropmill.workspace import intermediates, materialize, new_folder, store
 
-# The token that ends each text. It is no word.
-END = ""
 PSEUDO_COUNT = 0.1
 
 _DISCOUNT = 0.75
 _CHUNK_BYTES = 4 << 20
-_SLICE_TOKENS = 1 << 20
-_SIEVE_BITS_PER_KEY = 32
-_MAX_SIEVE_BITS = 1 << 27
-_END_KEY = np.uint64(xxh3_64_intdigest(END.encode()))
+_ALPHABET_WORDS = 1 << 20
+# A context is hot from a quarter of a slice on, and is then seen about this often in a sample of all contexts.
+_HOT_SAMPLES = 32
 _SUMS = ("known", "gain", "lift", "depth")
+_RUNS = "key bigint, n bigint, lift double, depth bigint"
+_COUNTS = "array<struct<context: bigint, key: bigint, suffix_key: bigint, n: bigint>>"
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
 class Growth:
     """When the tree grows. Divergences are in nats, and no context seen under three times could diverge.
 
-    ``max_shipped`` bounds the runs that tasks receive. It changes the cost of scoring, and no score.
+    ``max_shipped`` bounds the runs that tasks receive, and ``slice_tokens`` what a task counts at a time. They and
+    ``fan_out`` change costs, and no score.
     """
 
     max_depth: int = 3
@@ -54,56 +72,48 @@ class Growth:
     min_divergence: float = 0.01
     min_total_divergence: float = 2.0
     max_shipped: int = 1 << 20
+    slice_tokens: int = 1 << 19
+    fan_out: int = FAN_OUT
 
+    def __post_init__(self) -> None:
+        if self.max_depth < 1 or min(self.min_context_count, self.min_transition_count) < 2:
+            raise ValueError("the depth is at least 1, and the least counts are at least 2")
 
-@dataclass(frozen=True)
-class Level:
-    """The stored contexts of one depth and the transitions out of them, whose keys are the next depth's contexts.
-
-    A transition's ``lift`` is the logarithm of its probability over that at the context's suffix, and a context's
-    ``other_lift`` the same for all the words that it doesn't list. Both count only where it is ``retained``.
-    """
-
-    contexts: DataFrame
-    transitions: DataFrame
-
-
-@dataclass(frozen=True)
-class _Sieve:
-    """A bounded set of bits that passes all the keys of a table, and some others. It only saves shuffling."""
-
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, keys: DataFrame, n_keys: int) -> _Sieve:
-        n_bits = min(_MAX_SIEVE_BITS, 64 << (n_keys * _SIEVE_BITS_PER_KEY // 64).bit_length())
-        cells = keys.toDF("key").groupBy(F.shiftright(F.pmod("key", F.lit(n_bits)), 6).alias("cell"))
-        found = cells.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
-        bits = np.zeros(n_bits // 64, np.int64)
-        bits[as_numpy(found["cell"])] = as_numpy(found["bits"])
-        return cls(bits.view(np.uint64))
+    def judge(
+        self, n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, total: Callable[[Numbers], Numbers]
+    ) -> tuple[Numbers, Numbers]:
+        """Whether a context is retained, and the logarithm of how it scales the words that it doesn't list.
 
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        cells = self.bits[(keys >> np.uint64(6)) & np.uint64(len(self.bits) - 1)]
-        return ((cells >> (keys & np.uint64(63))) & np.uint64(1)).astype(bool)
+        It was ``seen`` so often and lists ``n_listed`` next words. Each came ``n`` times and has the probability
+        ``shorter`` at the suffix. ``total`` adds over a context's listed words, as an aggregate or on arrays.
+        """
+        log, sign, larger = (F.log, F.sign, F.greatest) if isinstance(n, Column) else (np.log, np.sign, np.maximum)
+        zero = 0 * seen
+        own = _smoothed(n, seen, n_listed, shorter)
+        other_lift = log(larger(1 - total(own), zero + 1e-12) / larger(1 - total(shorter), zero + 1e-12))
+        # Each occurrence is predicted without itself, or sparse counts alone would look like divergence.
+        still_listed = n * sign(n - self.min_transition_count)
+        without = total(still_listed * log(_smoothed(n, seen, n_listed, shorter, left_out=1) / shorter))
+        divergence = without + (seen - total(still_listed)) * other_lift
+        return divergence >= larger(self.min_divergence * seen, zero + self.min_total_divergence), other_lift
 
 
 @dataclass(frozen=True)
 class _Shortcut:
-    """What tasks receive: the commonest runs with what each adds to the sums, and a sieve of all other runs."""
+    """What tasks receive: the commonest runs with what each adds to the sums, and a sieve of all longer runs."""
 
     keys: pd.Index
     sums: tuple[np.ndarray, ...]
-    others: _Sieve
+    longer: Sieve
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``levels`` start at the root, and ``runs`` are those that the shortcut doesn't hold."""
+    """A trained model. ``runs`` are the words, states and transitions that the shortcut doesn't hold."""
 
     n_tokens: int
     n_types: int
-    levels: tuple[Level, ...]
+    max_depth: int
     runs: DataFrame
     shortcut: _Shortcut
 
@@ -114,18 +124,18 @@ class SuffixTreeModel:
         ``mean_depth`` of the states used. A null or empty text is just the end, and a model that has
         seen nothing scores 0. The rows are stored once; without ``keep_text`` that leaves the text out.
         """
-        shortcut, longest = self.shortcut, len(self.levels)
         row, seen, rest = private_name("row"), private_name("seen"), private_name("rest")
         schema = "n_tokens bigint, known double, gain double, lift double, depth double, others array<bigint>"
-        shipped = per_row(lambda texts: _score_shipped(shortcut, longest, texts), [text_of(text)], schema)
+        shipped = per_row(partial(_score_shipped, self.shortcut, self.max_depth), [text_of(text)], schema)
         scored = documents.withColumns({row: F.monotonically_increasing_id(), seen: shipped})
         scored = stored(scored if keep_text else scored.drop(text))
 
         own = F.col(seen)
-        others = scored.select(row, F.explode(own.others).alias("key")).join(self.runs, "key")
+        others = scored.select(row, F.explode(own.others).alias("key")).join(self.runs.hint("merge"), "key")
         others = others.groupBy(row).agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias(rest))
-        joined = look_up(scored.withColumn(seen, own.dropFields("others")), F.col(row), materialize(others))
-        known, gain, lift, depth = (own[name] + _or_zero(F.col(rest)[name]) for name in _SUMS)
+        with freeing_shuffles(documents.sparkSession):
+            joined = look_up(scored.withColumn(seen, own.dropFields("others")), F.col(row), materialize(others))
+        known, gain, lift, depth = (own[name] + F.coalesce(F.col(rest)[name], F.lit(0)) for name in _SUMS)
         total = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1)
         base = gain + own.n_tokens * math.log10(PSEUDO_COUNT / total)
         results = {
@@ -139,176 +149,183 @@ class SuffixTreeModel:
 
 
 def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth(), text: str = "text") -> SuffixTreeModel:
-    """Count all texts, lower-casing A to Z, and grow the tree. Repeated rows count each time."""
-    texts, spark = documents.select(text_of(text)), documents.sparkSession
-    partial = per_chunk(texts, _count_words, "word bigint, n bigint", _CHUNK_BYTES)
-    vocabulary = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens, n_types = vocabulary.agg(_or_zero(F.sum("n")), F.count("*")).first()
-    n_slices = max(math.ceil(n_tokens / _SLICE_TOKENS), spark.sparkContext.defaultParallelism)
-
-    probability = (F.col("n") + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
-    root = F.lit(0).cast("bigint")
-    words = vocabulary.withColumns({"key": F.col("word"), "context": root, "suffix_key": root, "p": probability})
-    levels = [Level(local_table(spark, [(0, 0)], "context bigint, state int"), words)]
-    for depth in range(1, growth.max_depth + 1):
-        frequent = levels[-1].transitions.where(F.col("n") >= growth.min_context_count)
-        # The end stands for the start of a text, and no context reaches beyond that.
-        frequent = frequent.where((F.col("word") != key_of(END)) | F.lit(depth == 1))
-        candidates = frequent.selectExpr("key AS context", "suffix_key AS suffix", "n AS seen")
-        if not (n_candidates := candidates.count()):
-            break
-        sieve = _Sieve.of(candidates.select("context"), n_candidates)
-        counted = _count_transitions(texts, depth, sieve, n_slices, growth.min_transition_count)
-        levels.append(_grow(levels[-1], candidates, counted, depth, growth))
-    return SuffixTreeModel(n_tokens, n_types, tuple(levels), *_divide(_runs(levels), growth.max_shipped))
-
-
-def key_of(*words: str) -> int:
-    """The key under which the tables list this run of lower-cased words."""
-    return int(reduce(_extended, (_word_keys(pa.array([word])) for word in words)).view(np.int64)[0])
-
-
-def _or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+    """Count all whole texts, lower-casing A to Z, and grow the tree. Repeated rows count each time.
 
-
-def _word_keys(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, as_numpy(words.cast(pa.binary()))), np.uint64, len(words))
-
-
-def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(contexts * GOLDEN + words)
-
-
-def _tokens(texts: pa.Array) -> Words:
-    """The lower-cased words of each text, followed by the end."""
-    words = Words.of(pc.ascii_lower(texts))
-    ends, vocabulary = offsets_of(words.counts())[1:], pa.concat_arrays([words.vocabulary, pa.array([END])])
-    ids = np.insert(words.ids, ends, len(words.vocabulary))
-    return Words(vocabulary, ids, np.insert(words.rows, ends, np.arange(len(texts))), len(texts))
-
-
-def _contexts(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 1 on, the positions of the tokens that have a context so deep, and its key."""
-    # The end of the text before stands for the start of a text.
-    positions, contexts = np.arange(len(words)), np.roll(words, 1)
-    while True:
-        yield positions, contexts
-        inner = words[positions] != _END_KEY
-        positions, contexts = positions[inner] + 1, _extended(contexts, words[positions])[inner]
-
-
-def _count_words(texts: pa.Array) -> list:
-    tokens = _tokens(texts)
-    counts = np.bincount(tokens.ids)
-    return [_word_keys(tokens.vocabulary.filter(counts > 0)).view(np.int64), counts[counts > 0]]
+    Only the words and the retained states stay stored.
+    """
+    texts, spark = documents.select(text_of(text)), documents.sparkSession
+    folder = new_folder(spark, "table")
+    with intermediates(spark), freeing_shuffles(spark):
+        words, router, n_tokens, n_types = _survey(texts, growth)
+        n_slices = max(math.ceil(n_tokens / growth.slice_tokens), spark.sparkContext.defaultParallelism)
+        slices = _count(texts, router, Exchange(n_slices, growth.fan_out), growth)
+
+        p = (F.col("n") + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
+        predictions = [words.select("key", p.alias("p"), F.lit(0).alias("state"))]
+        parts = [words.withColumns({"known": F.lit(1), "gain": F.log10(F.col("n") / PSEUDO_COUNT + 1)})]
+        for depth in range(1, growth.max_depth + 1):
+            counts = slices.select(F.inline(f"hot_{depth}"))
+            if counts.isEmpty():
+                break
+            predicted, runs = _grow_hot(counts, predictions[-1], depth, growth)
+            predictions.append(predicted)
+            parts.append(runs)
+
+        asked = slices.select("slice", F.explode("asked").alias("key"))
+        answers = asked.join(reduce(DataFrame.union, predictions).hint("merge"), "key")
+        grow = partial(_grow_cold, router, growth)
+        parts.append(per_group_pair(slices.select("slice", "cold"), answers, ["slice"], grow, _RUNS, n_slices))
+        runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        runs = store(runs.select("key", "n", *(F.col(name).cast("double") for name in _SUMS)).fillna(0), folder)
+    common, longer = _commonest(runs, growth.max_shipped), Sieve.of(runs.where("known = 0").select("key"))
+    # A run may be listed as a word, as a state and as a transition, always with the same count.
+    shipped = runs.where(common).drop("n").toArrow().group_by("key").aggregate([(name, "sum") for name in _SUMS])
+    sums = tuple(as_numpy(shipped[f"{name}_sum"]) for name in _SUMS)
+    shortcut = _Shortcut(pd.Index(as_numpy(shipped["key"]).view(np.uint64)), sums, longer)
+    return SuffixTreeModel(n_tokens, n_types, growth.max_depth, runs.where(~common).drop("n"), shortcut)
+
+
+def _smoothed(n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, left_out: int = 0) -> Numbers:
+    """Absolute discounting: what is taken from the listed words is shared out as at the suffix."""
+    return (n - left_out - _DISCOUNT) / (seen - left_out) + _DISCOUNT * n_listed / seen * shorter
+
+
+def _commonest(table: DataFrame, limit: int) -> Column:
+    """A test for at most ``limit`` rows with the greatest ``n``, in whole classes of like counts."""
+    rank = F.floor(4 * F.log2("n"))
+    sizes = sorted(table.groupBy(rank).count().collect(), reverse=True)
+    n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= limit))
+    return rank.isin([own for own, _ in sizes[:n_classes]])
 
 
-def _count_transitions(texts: DataFrame, depth: int, sieve: _Sieve, n_slices: int, min_count: int) -> DataFrame:
-    """The exact counts of the frequent transitions out of the contexts that pass the sieve.
+def _survey(texts: DataFrame, growth: Growth) -> tuple[DataFrame, Router, int, int]:
+    """The exact count of every word, a router, and the numbers of all tokens and of distinct ones."""
+    hot_count = growth.slice_tokens // 4
+    stride = max(hot_count // _HOT_SAMPLES, 1)
 
-    Partial counts travel as arrays, one for each slice of the keys, so even a hot context is spread over tasks.
+    def count(chunk: pa.Array) -> list:
+        tokens = tokens_of(chunk)
+        keys, counts = word_keys(tokens.vocabulary), np.bincount(tokens.ids)
+        drawn = np.flatnonzero(np.random.default_rng(len(tokens.ids)).random(len(tokens.ids)) * stride < 1)
+        before = keys[tokens.ids.take(drawn - np.arange(growth.max_depth)[:, None], mode="wrap")]
+        sampled = [run_keys(before[:depth]) for depth in range(2, growth.max_depth + 1)]
+        found, counts = np.concatenate([keys[counts > 0], *sampled]), counts[counts > 0]
+        estimates = np.pad(counts, (0, len(found) - len(counts)), constant_values=stride)
+        return [np.arange(len(found)) < len(counts), found.view(np.int64), estimates]
+
+    counts = per_chunk(texts, count, "is_word boolean, key bigint, n bigint", _CHUNK_BYTES)
+    counts = materialize(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    words = counts.where("is_word").drop("is_word")
+    n_tokens, n_types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = words.where(_commonest(words, _ALPHABET_WORDS)).toArrow().sort_by([("n", "descending")])
+    alphabet = pd.Index(as_numpy(common["key"]).view(np.uint64) if len(common) else [END_KEY])
+    shares = as_numpy(common["n"])[as_numpy(common["n"]) >= hot_count] / max(n_tokens, 1)
+    hot = Sieve.of(counts.where(~F.col("is_word") & (F.col("n") >= hot_count)).select("key"))
+    return words, Router(alphabet, shares, hot), n_tokens, n_types
+
+
+def _count(texts: DataFrame, router: Router, exchange: Exchange, growth: Growth) -> DataFrame:
+    """A stored row for each slice: its listed ``cold`` transitions, its parts of the hot counts of each depth, and
+    the keys of the hot transitions and words whose probabilities it has ``asked`` for."""
+
+    def send(chunk: pa.Array) -> list:
+        windows = router.windows(chunk, growth.max_depth)
+        places = router.places(windows)
+        order = np.argsort(places)
+        return exchange.send(places[order] * exchange.n_slices, windows.take(order, axis=1))
+
+    def count(parcels: pa.Table) -> list:
+        windows = received(parcels)
+        words, hot_depths = router.keys(windows), router.hot_depths(windows)[0]
+        own, cold, asked, hot = np.arange(windows.shape[1]), [], [], []
+        for depth in range(1, growth.max_depth + 1):
+            contexts = run_keys(words[1 : depth + 1])[own]
+            (codes, keys), context_codes = pd.factorize(extended(contexts, words[0, own])), pd.factorize(contexts)[0]
+            examples = np.empty(len(keys), np.int64)
+            examples[codes] = np.arange(len(own))
+            n, seen, at = np.bincount(codes), np.bincount(context_codes)[context_codes[examples]], own[examples]
+
+            is_hot = hot_depths[at] >= depth
+            fields = contexts[examples[is_hot]], keys[is_hot], run_keys(words[:depth, at[is_hot]]), n[is_hot]
+            rows = pa.StructArray.from_arrays([f.view(np.int64) for f in fields], ["context", "key", "suffix_key", "n"])
+            hot.append(pa.ListArray.from_arrays([0, len(rows)], rows))
+
+            listed = ~is_hot & (n >= growth.min_transition_count) & (seen >= growth.min_context_count)
+            counts = np.stack([np.full(len(n), depth), n, seen])[:, listed].astype(np.uint64)
+            cold.append(np.vstack([counts, windows[:, at[listed]] * (np.arange(len(windows)) <= depth)[:, None]]))
+            asked.append(np.unique(run_keys(words[:depth, at[listed & (hot_depths[at] == depth - 1)]])))
+            own = own[words[depth, own] != END_KEY]
+        return [as_numpy(parcels["slice"][:1]), [pack(np.hstack(cold))], [np.concatenate(asked).view(np.int64)], *hot]
+
+    hot_columns = (f"hot_{depth} {_COUNTS}" for depth in range(1, growth.max_depth + 1))
+    schema = ", ".join(["slice bigint, cold binary, asked array<bigint>", *hot_columns])
+    parcels = exchange.deliver(per_chunk(texts, send, PARCELS, _CHUNK_BYTES))
+    return materialize(per_group(parcels, ["slice"], count, schema, exchange.n_slices))
+
+
+def _grow_hot(counts: DataFrame, above: DataFrame, depth: int, growth: Growth) -> tuple[DataFrame, DataFrame]:
+    """What the hot contexts of one depth predict, in the shape of ``above``, and the runs that they add.
+
+    A prediction has a transition's ``key``, its probability ``p`` and the depth of the ``state`` that gives it.
     """
+    n, seen, n_listed, shorter, retained = map(F.col, ("n", "seen", "n_listed", "shorter", "retained"))
+    counts = materialize(counts.groupBy("context", "key", "suffix_key").agg(F.sum(n).alias("n")))
+    is_listed = n >= growth.min_transition_count
+    contexts = counts.groupBy("context").agg(F.sum(n).alias("seen"), F.count_if(is_listed).alias("n_listed"))
+    listed = counts.where(is_listed).join(above.toDF("suffix_key", "shorter", "state").hint("merge"), "suffix_key")
+    listed = materialize(listed.join(materialize(contexts.where(seen >= growth.min_context_count)), "context"))
+    verdicts = listed.groupBy("context", "seen", "state").agg(*growth.judge(n, seen, n_listed, shorter, F.sum))
+    states = materialize(verdicts.toDF("context", "seen", "state", "retained", "other_lift").where(retained))
+
+    judged = listed.join(states.drop("seen", "state"), "context", "left")
+    p = F.when(retained, _smoothed(n, seen, n_listed, shorter)).otherwise(shorter)
+    predicted = judged.select("key", p.alias("p"), F.when(retained, depth).otherwise(F.col("state")).alias("state"))
+    lift = F.log(p / shorter) - F.col("other_lift")
+    runs = judged.where(retained).select("key", n, lift.alias("lift"), F.lit(0).alias("depth"))
+    return predicted, runs.union(states.select("context", seen, "other_lift", depth - F.col("state")))
+
+
+def _grow_cold(router: Router, growth: Growth, counted: pa.Table, answers: pa.Table) -> list:
+    """The runs that the cold contexts of one slice add, like :func:`_grow_hot`."""
+    records, runs = unpack(counted["cold"]), []
+    known, p, states = (as_numpy(answers[name]) for name in ("key", "p", "state"))
+    for depth in range(1, growth.max_depth + 1):
+        own = records[:, records[0] == depth]
+        (n, seen), words = own[1:3].astype(np.int64), router.keys(own[3:])
+        keys, suffix_keys = (run_keys(words[:length]).view(np.int64) for length in (depth + 1, depth))
+        at_suffix = pd.Index(known).get_indexer(suffix_keys)
+        shorter, state = p[at_suffix], states[at_suffix]
+        contexts, first, codes, sizes = np.unique(run_keys(words[1 : depth + 1]).view(np.int64), True, True, True)
+        retained, other_lift = growth.judge(n, seen, sizes[codes], shorter, partial(_group_totals, codes))
 
-    def add_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys = _extended(contexts, words)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        return keys[starts], contexts[order[starts]], words[order[starts]], np.add.reduceat(counts[order], starts)
+        predicted = np.where(retained, _smoothed(n, seen, sizes[codes], shorter), shorter)
+        known, p = np.append(known, keys), np.append(p, predicted)
+        states = np.append(states, np.where(retained, depth, state))
+        transitions = keys, n, np.log(predicted / shorter) - other_lift, np.zeros_like(n)
+        candidates = contexts, seen[first], other_lift[first], depth - state[first]
+        runs += [[column[retained] for column in transitions], [column[retained[first]] for column in candidates]]
+    return [np.concatenate(column) for column in zip(*runs)]
 
-    def count(chunk: pa.Array) -> list:
-        tokens = _tokens(chunk)
-        words = _word_keys(tokens.vocabulary)[tokens.ids]
-        positions, contexts = next(islice(_contexts(words), depth - 1, None))
-        passed = sieve.passes(contexts)
-        keys, *columns = add_up(contexts[passed], words[positions[passed]], np.ones(passed.sum(), np.uint64))
-        cuts = np.searchsorted(keys, np.arange(1, n_slices, dtype=np.uint64) * np.uint64((2**64 - 1) // n_slices))
-        parts = np.split(np.stack(columns), cuts, axis=1)
-        used = [index for index, part in enumerate(parts) if part.size]
-        return [used, [parts[index].tobytes() for index in used]]
-
-    def total(partial: pa.Table) -> list:
-        parts = [np.frombuffer(part, np.uint64).reshape(3, -1) for part in partial["counts"].to_pylist()]
-        columns = add_up(*np.concatenate(parts, axis=1))
-        return [column[columns[-1] >= min_count].view(np.int64) for column in columns]
-
-    partial = per_chunk(texts, count, "slice bigint, counts binary", _CHUNK_BYTES)
-    return materialize(per_group(partial, ["slice"], total, "key bigint, context bigint, word bigint, n bigint"))
-
-
-def _grow(above: Level, candidates: DataFrame, counted: DataFrame, depth: int, growth: Growth) -> Level:
-    """Smooth each context's next words towards its suffix, and test whether they diverge from it."""
-    listed = counted.groupBy("context").agg(F.count("*").alias("n_listed"))
-    at_suffix = above.transitions.selectExpr("context AS suffix", "word", "key AS suffix_key", "p AS shorter")
-    paired = counted.join(candidates.join(listed, "context"), "context")
-    paired = materialize(paired.join(at_suffix, ["suffix", "word"]))
-    n, seen, shorter, retained = map(F.col, ("n", "seen", "shorter", "retained"))
-
-    # Absolute discounting for the listed words. The others share what is left as at the suffix.
-    borrowed = _DISCOUNT * F.col("n_listed") / seen * shorter
-    own = (n - _DISCOUNT) / seen + borrowed
-    left_over, left_at_suffix = (F.greatest(1 - F.sum(p), F.lit(1e-12)) for p in (own, shorter))
-    other_lift = F.log(left_over / left_at_suffix)
-
-    # Each occurrence is predicted without itself, or sparse counts alone would look like divergence.
-    still_listed = n > growth.min_transition_count
-    without = F.sum(F.when(still_listed, n * F.log(((n - 1 - _DISCOUNT) / (seen - 1) + borrowed) / shorter)))
-    divergence = _or_zero(without) + (seen - _or_zero(F.sum(F.when(still_listed, n)))) * other_lift
-    diverges = divergence >= F.greatest(growth.min_divergence * seen, F.lit(growth.min_total_divergence))
-    judged = paired.groupBy("context", "suffix", "seen").agg(other_lift.alias("other_lift"), diverges.alias("retained"))
-
-    # A context's state is the depth of its longest retained suffix, itself included.
-    judged = judged.join(above.contexts.selectExpr("context AS suffix", "state AS suffix_state"), "suffix")
-    contexts = materialize(judged.withColumn("state", F.when(retained, depth).otherwise(F.col("suffix_state"))))
-    verdicts = contexts.where(retained).select("context", "other_lift", "retained")
-    p = F.when(retained, own).otherwise(shorter)
-    transitions = paired.join(verdicts, "context", "left").withColumns({"p": p, "lift": F.log(p / shorter)})
-    return Level(contexts, transitions)
-
-
-def _runs(levels: list[Level]) -> DataFrame:
-    """What each run of words, seen ``n`` times, adds to the sums of a text: as a word, context or transition."""
-    gain = F.log10(F.col("n") / PSEUDO_COUNT + 1).alias("gain")
-    parts = [levels[0].transitions.select("key", "n", F.lit(1).alias("known"), gain)]
-    for level in levels[1:]:
-        contexts, transitions = level.contexts.where("retained"), level.transitions.where("retained")
-        parts += [
-            contexts.selectExpr("context AS key", "seen AS n", "other_lift AS lift", "state - suffix_state AS depth"),
-            transitions.selectExpr("key", "n", "lift - other_lift AS lift"),
-        ]
-    runs = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    sums = (_or_zero(F.sum(name if name in runs.columns else F.lit(0))).cast("double").alias(name) for name in _SUMS)
-    return materialize(runs.groupBy("key").agg(F.max("n").alias("n"), *sums))
-
-
-def _divide(runs: DataFrame, max_shipped: int) -> tuple[DataFrame, _Shortcut]:
-    """Ship the commonest runs, in whole classes of like counts, and leave all others to be joined."""
-    rank = F.floor(4 * F.log2("n"))
-    sizes = sorted(runs.groupBy(rank).count().collect(), reverse=True)
-    n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= max_shipped))
-    common = rank.isin([own for own, _ in sizes[:n_classes]])
-    shipped, others = runs.where(common).toArrow(), runs.where(~common).drop("n")
-    sieve = _Sieve.of(others.select("key"), sum(size for _, size in sizes[n_classes:]))
-    keys = pd.Index(as_numpy(shipped["key"]).view(np.uint64))
-    return others, _Shortcut(keys, tuple(as_numpy(shipped[name]) for name in _SUMS), sieve)
+
+def _group_totals(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, values)[groups]
 
 
-def _score_shipped(shortcut: _Shortcut, longest: int, texts: pa.Array) -> list:
+def _score_shipped(shortcut: _Shortcut, max_depth: int, texts: pa.Array) -> list:
     """Each text's sums over the runs of the shortcut, and the keys of its runs that may be among the others."""
-    tokens = _tokens(texts)
-    words = _word_keys(tokens.vocabulary)[tokens.ids]
-    rows, keys = [tokens.rows], [words]
-    for positions, contexts in islice(_contexts(words), longest - 1):
-        rows.append(tokens.rows[positions])
-        keys.append(_extended(contexts, words[positions]))
-    rows, keys = np.concatenate(rows), np.concatenate(keys)
-    places = shortcut.keys.get_indexer(keys)
-    found = places >= 0
+    tokens = tokens_of(texts)
+    vocabulary = word_keys(tokens.vocabulary)
+    rows, keys, places = [tokens.rows], [vocabulary[tokens.ids]], [shortcut.keys.get_indexer(vocabulary)[tokens.ids]]
+    for positions, runs in islice(contexts_of(keys[0]), max_depth):
+        passed = shortcut.longer.passes(runs)
+        rows.append(tokens.rows[positions[passed]])
+        keys.append(runs[passed])
+        places.append(shortcut.keys.get_indexer(keys[-1]))
+    rows, keys, places = map(np.concatenate, (rows, keys, places))
+    found, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
     found_rows, places = rows[found], places[found]
     sums = [sum_by(found_rows, values[places], len(texts)) for values in shortcut.sums]
 
-    others = np.flatnonzero(~found & shortcut.others.passes(keys))
     others = others[np.argsort(rows[others], kind="stable")]
     offsets = offsets_of(np.bincount(rows[others], minlength=len(texts))).astype(np.int32)
     return [tokens.counts(), *sums, pa.ListArray.from_arrays(offsets, keys[others].view(np.int64))]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -40,6 +41,51 @@ def unigram_scores(training: Iterable[str | None], texts: Iterable[str | None])
     ]
 
 
+class SuffixTree:
+    """Holds the whole distribution of every retained context. A context is a tuple, and None starts or ends a text."""
+
+    def __init__(self, training: Iterable[str | None], max_depth: int = 3, min_divergence: float = 0.01) -> None:
+        self.max_depth, following = max_depth, defaultdict(Counter)
+        for text in training:
+            for history, token in self._steps(text):
+                for start in range(len(history) + 1):
+                    following[history[start:]][token] += 1
+        self._counts, self.states = following.pop((), Counter()), {}
+        self._total = self._counts.total() + 0.1 * (len(self._counts) + 1)
+        for context in sorted(following, key=len):
+            seen, listed = following[context].total(), {t: n for t, n in following[context].items() if n >= 2}
+            if seen < 3 or not listed:
+                continue
+            shorter, borrowed = {t: self.probability(context[1:], t) for t in listed}, 0.75 * len(listed) / seen
+            own = {t: (n - 0.75) / seen + borrowed * shorter[t] for t, n in listed.items()}
+            scale = max(1 - sum(own.values()), 1e-12) / max(1 - sum(shorter.values()), 1e-12)
+            divergence = sum(
+                n * math.log((n - 1.75) / (seen - 1) / shorter[t] + borrowed if n > 2 else scale)
+                for t, n in following[context].items()
+            )
+            if divergence >= max(min_divergence * seen, 2):
+                self.states[context] = own, scale
+
+    def _steps(self, text: str | None) -> list[tuple[tuple, str | None]]:
+        own = (None, *tokens(text))
+        return [(own[max(place - self.max_depth, 0) : place], own[place]) for place in range(1, len(own))]
+
+    def state(self, history: tuple) -> tuple:
+        return history if history in self.states or not history else self.state(history[1:])
+
+    def probability(self, history: tuple, token: str | None) -> float:
+        if not (state := self.state(history)):
+            return (self._counts[token] + 0.1) / self._total
+        own, scale = self.states[state]
+        return own.get(token) or scale * self.probability(state[1:], token)
+
+    def score(self, text: str | None) -> tuple[float, float]:
+        """The log10 probability, and the mean depth of the states."""
+        steps = self._steps(text)
+        depth = sum(len(self.state(history)) for history, _ in steps) / len(steps)
+        return sum(math.log10(self.probability(*step)) for step in steps), depth
+
+
 def base_measurements(text: str | None) -> tuple[int, int, int, int, int]:
     own = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
@@ -112,10 +158,19 @@ def vector_classes(ids: Sequence[int], vectors: Sequence, threshold: float = 0.9
     return [(id, n_links[place], least[place], id == least[place]) for place, id in enumerate(ids)]
 
 
-def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for i, mine in enumerate(one, 1):
-        above, row = row, [i]
-        for j, theirs in enumerate(other):
-            row.append(min(above[j] + (mine != theirs), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+def edit_distance(word: str, entry: str) -> int:
+    """Swapping two neighbours is one edit, and a star in the word is any letter."""
+
+    def fits(i: int, j: int) -> bool:
+        return word[i - 1] in (entry[j - 1], "*")
+
+    @functools.cache
+    def between(i: int, j: int) -> int:
+        if not i or not j:
+            return i + j
+        options = [between(i - 1, j) + 1, between(i, j - 1) + 1, between(i - 1, j - 1) + (not fits(i, j))]
+        if i > 1 and j > 1 and fits(i, j - 1) and fits(i - 1, j):
+            options.append(between(i - 2, j - 2) + 1)
+        return min(options)
+
+    return between(len(word), len(entry))

@@ -4,10 +4,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from dropmill.llm import queries
-from dropmill.llm.suffix_tree import END, Growth, fit_suffix_tree, key_of
+from dropmill.llm import queries, suffix_tree
+from dropmill.llm.suffix_tree import Growth, fit_suffix_tree
 from tests.llm import corpus, plain
 
 RESULTS = ["n_tokens", "n_known", "base_score", "score", "mean_depth"]
@@ -22,43 +23,46 @@ def second_order_text(seed: int) -> str:
     return " ".join(words)
 
 
+TRAINING = [second_order_text(seed) + f" rare{seed}" * (seed % 2) for seed in range(300)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [second_order_text(seed) + f" rare{seed}" * (seed % 2) for seed in range(300)]
-    return fit_suffix_tree(corpus.documents(spark, texts).repartition(3), Growth(min_divergence=0.003))
+    return fit_suffix_tree(corpus.documents(spark, TRAINING).repartition(3), Growth(min_divergence=0.003))
+
+
+def assert_same_scores(rows, expected: plain.SuffixTree, texts) -> None:
+    for row, text in zip(sorted(rows), texts, strict=True):
+        assert (row.score, row.mean_depth) == pytest.approx(expected.score(text))
 
 
-def test_only_contexts_that_diverge_are_retained(model):
-    retained = {row.context for row in model.levels[2].contexts.where("retained").collect()}
-    names = [END, *"abcdx", *(f"rare{seed}" for seed in range(300))]
-    pairs = [pair for pair in itertools.product(names, "abcdx") if key_of(*pair) in retained]
+def test_only_contexts_that_diverge_are_retained_and_their_probabilities_add_up_to_one(spark, model):
+    expected = plain.SuffixTree(TRAINING, min_divergence=0.003)
+    pairs = [state for state in expected.states if len(state) == 2]
     assert {("a", "x"), ("b", "x"), ("c", "x"), ("d", "x")} <= set(pairs)
     assert not [pair for pair in pairs if pair[1] in ("a", "b")]
 
+    histories = list(itertools.product([*"abcdx", "rare1"], repeat=3))
+    tokens = {"unseen", *(token for text in TRAINING for token in plain.tokens(text))}
+    for history in histories:
+        assert sum(expected.probability(history, token) for token in tokens) == pytest.approx(1)
+    texts = [" ".join((*history, word)) for history in histories for word in [*"abcdx", "rare1", "new", ""]]
+    texts += [second_order_text(1000), ""]
+    assert_same_scores(model.score(corpus.documents(spark, texts)).collect(), expected, texts)
 
-def test_next_word_probabilities_add_up_to_one_and_make_the_score(spark, model):
-    root = {row.key: row.p for row in model.levels[0].transitions.collect()}
-    lifts, other_lifts = {}, {}
-    for level in model.levels[1:]:
-        lifts |= {row.key: row.lift for row in level.transitions.where("retained").collect()}
-        other_lifts |= {row.context: row.other_lift for row in level.contexts.where("retained").collect()}
 
-    def predict(history: tuple[str, ...], word: str) -> tuple[float, int]:
-        suffixes = [history[start:] for start in range(len(history)) if key_of(*history[start:]) in other_lifts]
-        lift = sum(lifts.get(key_of(*suffix, word), other_lifts[key_of(*suffix)]) for suffix in suffixes)
-        return lift, max(map(len, suffixes), default=0)
+def test_hot_contexts_and_relays_change_no_score(spark):
+    texts = [*TRAINING[:60], *["the same " * 200] * 20, *[""] * 300, *(corpus.prose(n % 40, 60) for n in range(140))]
+    documents = corpus.documents(spark, texts).repartition(3)
+    found = fit_suffix_tree(documents, Growth(slice_tokens=1000, fan_out=3, max_shipped=50)).score(documents)
+    assert_same_scores(found.collect(), plain.SuffixTree(texts), texts)
 
-    words = [END, *"abcdx"]
-    listed = [root[key_of(word)] for word in words]
-    for history in itertools.product([*"abcdx", "rare1"], repeat=3):
-        own = [predict(history, word)[0] for word in [*words, "rare1"]]
-        assert np.sum(np.append(listed, 1 - sum(listed)) * np.exp(own)) == pytest.approx(1)
 
-    texts = [second_order_text(1000), "a x rare1 b x new c", ""]
-    for text, row in zip(texts, model.score(corpus.documents(spark, texts)).orderBy("doc_id").collect()):
-        own = (END, *text.split(), END)
-        lift, depth = np.sum([predict(own[max(i - 3, 0) : i], own[i]) for i in range(1, len(own))], axis=0)
-        assert (row.score, row.mean_depth) == pytest.approx((row.base_score + lift / np.log(10), depth / row.n_tokens))
+def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_slices(spark):
+    texts = [corpus.prose(seed, 200) + " again" * 100 for seed in range(200)]
+    router = suffix_tree._survey(corpus.documents(spark, texts).select("text"), Growth(slice_tokens=2000))[1]
+    sizes = np.bincount((router.places(router.windows(pa.array(texts), 3)) * 30).astype(int))
+    assert sizes.max() < 3 * 2000
 
 
 def test_a_rare_phrase_is_learned_in_a_large_corpus_whatever_is_shipped(spark):
@@ -87,6 +91,8 @@ def test_query_counts_exactly_and_beats_the_root_on_held_out_texts(spark, genera
         row = found[document["doc_id"]]
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
         assert (row.held_out, row.train_tokens) == (plain.fold(row.doc_id, 10) == 0, n_train)
+    by_id = sorted(documents, key=lambda document: document["doc_id"])
+    assert_same_scores(found.values(), plain.SuffixTree(training), [document["text"] for document in by_id])
     held_out = [row for row in found.values() if row.held_out]
     assert sum(row.score for row in held_out) > 0.95 * sum(row.base_score for row in held_out)
 
