@@ -10,24 +10,27 @@ the size of a file, and let the lines of one huge file be parsed by many tasks.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.sources.zipped import FileOpener
+from dropmill.sources.zipped import NO_CODEC, FileOpener
 from dropmill.tasks import flat_map, spread_by_weight, task_count, weight
 from dropmill.workspace import collect_small
 
 # A file of more bytes than this is too much for one task to parse.
 LARGE_FILE_BYTES = 16 << 20
+BLOCK_SCHEMA = "block_start bigint, lines_before bigint, content binary"
 
-_BLOCK = "block_start bigint, lines_before bigint, content binary"
 _SPACES = bytes(byte for byte in range(0x21) if byte not in b"\r\n")
 _LINE_END_OR_TEXT = bytes(ord("\n") if byte in b"\r\n" else ord("x") for byte in range(256))
 _MEMBERS_PER_UNIT = 64
 
+# Turns the chunks of a file into its blocks.
+Cutter = Callable[..., Iterator[tuple]]
+
 
 class LineCounter:
     """Counts the non-blank lines of a file that comes in chunks of bytes."""
@@ -58,7 +61,8 @@ def cut_at_line_ends(chunks: Iterable[bytes]) -> Iterator[bytes]:
         yield rest
 
 
-def _blocks(chunks: Iterable[bytes]) -> Iterator[tuple]:
+def line_blocks(chunks: Iterable[bytes]) -> Iterator[tuple]:
+    """The blocks of one file."""
     start, lines, previous = 0, LineCounter(), b""
     for block in cut_at_line_ends(chunks):
         if previous:
@@ -80,7 +84,31 @@ def reading_unit(files: DataFrame) -> list[Column | str]:
     return ["location", F.coalesce(first, entry_no)]
 
 
-def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None) -> DataFrame:
+def address_of(files: DataFrame) -> list[Column | str]:
+    """The arguments with which a :class:`FileOpener` opens each file."""
+    return ["location", entry_no_of(files), "codec" if "codec" in files.columns else F.lit(NO_CODEC)]
+
+
+def stream_blocks(
+    files: DataFrame, keep: Sequence[str], cut: Cutter = line_blocks, cut_by: Sequence[str] = ()
+) -> DataFrame:
+    """The blocks of ``files``, read by the tasks that have these rows. ``cut`` also gets the columns ``cut_by``."""
+    opener = FileOpener()
+
+    def blocks_of(location: str, entry_no: int | None, codec: str, *options: object) -> Iterator[tuple]:
+        with opener.open(location, entry_no, codec) as stream:
+            yield from cut(storage.chunks(stream), *options)
+
+    return flat_map(files, blocks_of, [*address_of(files), *cut_by], BLOCK_SCHEMA, keep)
+
+
+def read_blocks(
+    files: DataFrame,
+    keep: Sequence[str],
+    group: str | None = None,
+    cut: Cutter = line_blocks,
+    cut_by: Sequence[str] = (),
+) -> DataFrame:
     """The blocks of ``files``, each with the file's ``keep`` columns. Empty files give none.
 
     ``files`` has ``location``, ``size_bytes`` and, for archive members, ``entry_no``; it should
@@ -88,12 +116,6 @@ def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None)
     Text is not shuffled, except that of large members: a compressed stream can only be read from
     its start, so one task unpacks it and deals out the blocks.
     """
-    opener = FileOpener()
-
-    def blocks_of(location: str, entry_no: int | None) -> Iterator[tuple]:
-        with opener.open(location, entry_no) as stream:
-            yield from _blocks(storage.chunks(stream))
-
     size, label = F.col("size_bytes"), F.col(group) if group else F.lit("")
     is_large, entry_no, unit = size > LARGE_FILE_BYTES, entry_no_of(files), reading_unit(files)
     measured = collect_small(files.groupBy(is_large, label).agg(weight(size)), "groups of files")
@@ -102,7 +124,7 @@ def read_blocks(files: DataFrame, keep: Sequence[str], group: str | None = None)
 
     def read(some: DataFrame, weights: dict[str, int]) -> DataFrame:
         spread = spread_by_weight(some, unit, label, weights).sortWithinPartitions("location", entry_no)
-        return flat_map(spread, blocks_of, ["location", entry_no], _BLOCK, keep)
+        return stream_blocks(spread, keep, cut, cut_by)
 
     blocks = read(files.where(~is_large), small)
     if not large:

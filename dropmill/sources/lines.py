@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.functions import paths
-from dropmill.workspace import local_table, materialize
+from dropmill.functions import paths, text
+from dropmill.sources.blocks import read_blocks
+from dropmill.workspace import local_table, materialize, share_folder
 
 # Where Spark splits files depends on this setting, which by default follows the size of the cluster.
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
@@ -53,13 +58,27 @@ def read_lines(
     """
     scan = scan_lines(_frozen(spark), locations, pattern)
     scan = scan if counted is None else scan.where(counted)
-    lines = scan.withColumn("row", F.monotonically_increasing_id() % (1 << _ROW_BITS))
+    lines = scan.withColumn("row", _row_in_task())
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("n_lines"), F.min("row").alias("first"))
     shift = F.sum("n_lines").over(Window.partitionBy("file").orderBy("split")) - F.col("n_lines") - F.col("first")
     numbered = lines.join(materialize(splits.select("file", "split", shift.alias("shift"))), ["file", "split"])
     numbered = numbered.select("file", (F.col("row") + F.col("shift")).alias("line_no"), "line")
-    # A union belongs to the session of its first side, which hands the result back to the caller's.
-    return local_table(spark, [], numbered.schema.toDDL()).union(numbered)
+    return in_session(spark, numbered)
+
+
+def scan_raw_lines(spark: SparkSession, locations: Sequence[str], pattern: str = "*") -> DataFrame:
+    """Like :func:`scan_lines`, but lines end only at LF and keep their bytes. Adds each file's ``file_bytes``.
+
+    ``row`` counts up along a split. Every scan of the result splits the files alike; see :func:`read_lines`.
+    """
+    scan = _load(_frozen(spark), "text", locations, pattern, lineSep="\n")
+    placed = scan.select("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size", "value")
+    return placed.toDF("file", "split", "file_bytes", "line").withColumn("row", _row_in_task())
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Hand a result back to the caller's session. A union belongs to the session of its first side."""
+    return local_table(spark, [], frame.schema.toDDL()).union(frame)
 
 
 def read_end_to_end(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
@@ -71,17 +90,39 @@ def read_end_to_end(spark: SparkSession, folders: Sequence[str], pattern: str) -
     """
     session = _frozen(spark)
     files = _load(session, "binaryFile", folders, pattern).select(F.col("_metadata.file_path").alias("file"), "length")
+    lines = scan_lines(session, folders, pattern).withColumn("row", F.monotonically_increasing_id())
+    if hidden := list(_hidden_files(folders, pattern)):
+        hidden = local_table(session, hidden, "file string, size_bytes bigint, location string")
+        files, lines = files.union(hidden.drop("location")), lines.union(_lines_of_blocks(hidden))
     above = F.regexp_replace(paths.uri_path(F.col("file")), r"/[^/]*\z", "")
     before = F.sum("length").over(Window.partitionBy(above).orderBy(file_part(-1))) - F.col("length")
     own = files.where(above.isin([storage.uri_path(folder) for folder in folders]))
     starts = own.select("file", file_part(-3).alias("parent"), file_part(-2).alias("folder"), before.alias("start"))
-    lines = scan_lines(session, folders, pattern).withColumn("row", F.monotonically_increasing_id())
     position = (F.col("start") + F.col("split")).alias("position")
     return lines.join(materialize(starts), "file").select("parent", "folder", "split", position, "row", "line")
 
 
-def _load(spark: SparkSession, source: str, locations: Sequence[str], pattern: str) -> DataFrame:
-    reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def _hidden_files(folders: Sequence[str], pattern: str) -> Iterator[tuple[str, int, str]]:
+    """URI path, size and location of the folders' own files that fit ``pattern`` but that Spark passes over."""
+    for folder in map(storage.absolute, folders):
+        for name, entry in storage.list_folder(folder):
+            if entry.is_file and is_hidden(name) and fnmatchcase(name, pattern):
+                yield quote(storage.join(storage.uri_path(folder), name)), entry.size, storage.join(folder, name)
+
+
+def _lines_of_blocks(files: DataFrame) -> DataFrame:
+    start = F.col("block_start")
+    lines = text.all_lines(text.decode(text.drop_byte_order_mark(F.col("content"), start == 0)))
+    found = read_blocks(files, ["file"]).select("file", start.alias("split"), F.posexplode(lines).alias("row", "line"))
+    return found.select("file", "split", "line", "row")
+
+
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
+def _load(spark: SparkSession, source: str, locations: Sequence[str], pattern: str, **options: str) -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
     return reader.load([storage.literal_glob(location) for location in locations])
 
 
@@ -91,7 +132,10 @@ def _frozen(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in settings.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # A builder can leave settings of the application in a session, where they are refused.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    share_folder(spark, session)
     session.conf.set(_SPLITS_SETTING, settings.get(_SPLITS_SETTING, spark.sparkContext.defaultParallelism))
     session.conf.set(_OPEN_COST_SETTING, settings.get(_OPEN_COST_SETTING, _OPEN_COST_BYTES))
     return session

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import io
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import BinaryIO
 
 from dropmill import storage
@@ -26,7 +28,9 @@ DAMAGE = (
 )
 SIGNATURE = b"PK"
 METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+NO_CODEC = "none"
 
+_DECOMPRESSORS = {NO_CODEC: nullcontext, "gzip": gzip.open, "bzip2": bz2.open}
 _UTF8_NAME_FLAG = 0x800
 _IN_MEMORY_BYTES = 16 << 20
 
@@ -80,9 +84,10 @@ def open_readable(stream: BinaryIO) -> zipfile.ZipFile | None:
     return archive if archive is not None and is_intact(archive) else None
 
 
-def is_intact(archive: zipfile.ZipFile) -> bool:
+def is_intact(archive: zipfile.ZipFile, entries: Sequence[zipfile.ZipInfo] | None = None) -> bool:
+    """Whether these entries, by default all, unpack with their checksums."""
     try:
-        for entry in archive.infolist():
+        for entry in archive.infolist() if entries is None else entries:
             for _ in unpack(archive, entry):
                 pass
     except DAMAGE:
@@ -90,6 +95,11 @@ def is_intact(archive: zipfile.ZipFile) -> bool:
     return True
 
 
+def is_bad_stream(error: Exception) -> bool:
+    """Whether a decompressor refused its bytes. Both of them may say so with an OSError."""
+    return isinstance(error, (gzip.BadGzipFile, *DAMAGE)) or str(error) == "Invalid data stream"
+
+
 class FileOpener:
     """Opens plain files and archive members for the rows of one task.
 
@@ -101,12 +111,12 @@ class FileOpener:
         self._archive: zipfile.ZipFile | None = None
 
     @contextmanager
-    def open(self, location: str, entry_no: int | None) -> Iterator[BinaryIO]:
+    def open(self, location: str, entry_no: int | None, codec: str = NO_CODEC) -> Iterator[BinaryIO]:
         if entry_no is None:
             with storage.open_input(location) as stream:
                 yield stream
             return
         if location != self._location:
             self._archive, self._location = zipfile.ZipFile(open_source(location)), location
-        with self._archive.open(self._archive.infolist()[entry_no]) as stream:
+        with self._archive.open(self._archive.infolist()[entry_no]) as member, _DECOMPRESSORS[codec](member) as stream:
             yield stream

@@ -22,6 +22,7 @@ from dropmill.errors import DropmillError, TooLarge
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_INHERITED_SETTING = "spark.dropmill.inheritedCheckpointDir"
 # Lists of months, datasets and directories steer the jobs. They never come near this length.
 MAX_STEERING_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    configured = _configured_folder(spark)
     current = context.getCheckpointDir()
     if configured:
         if current is None or storage.resolve(configured)[1] not in current:
@@ -47,6 +48,16 @@ def shared_folder(spark: SparkSession) -> str:
     return storage.absolute(context.getCheckpointDir())
 
 
+def share_folder(spark: SparkSession, other: SparkSession) -> None:
+    """Let another session use this one's shared folder. The setting itself can't be changed in a session."""
+    if configured := _configured_folder(spark):
+        other.conf.set(_INHERITED_SETTING, configured)
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(_INHERITED_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
+
+
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate results of a ``with`` block in a folder that ends with it.

@@ -178,6 +178,7 @@ def _staged_files() -> list[tuple]:
             "part-2": "other header\n\n",
             "part-3 [é].csv": "\nc\n",
             "part-4": "only a header",
+            "part-30 %._COPYING_": "h\r\nunder a name\r\n\r\nthat Spark hides",
             ".part-2.crc": "x\ny\n",
             "_temporary/0/part-5": "h\nlost\n",
             "_SUCCESS": "",
@@ -284,6 +285,8 @@ def write_snapshot(folder: Path) -> str:
             "staged_files": _staged_files(),
             "published_lines": _published_lines(),
             "population_rows": _population_rows(),
+            "reviewed_rows": _population_rows(),
+            "load_reviews": [(2, True), (99, True), (1, False), (5, None), (77, True)],
             "documents": _documents(),
         },
     )

@@ -43,3 +43,17 @@ def handmade(tmp_path_factory) -> str:
 @pytest.fixture(params=["generated", "handmade"])
 def snapshot(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Sets session options for the length of a test."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -42,20 +42,6 @@ def homes(first: int, last: int) -> str:
     return "\ufeffArea,Count\n" + "".join(f"é{n},{n}{ends[n % 4]}" for n in range(first, last))
 
 
-@pytest.fixture
-def settings(spark):
-    """Sets session options for the length of a test."""
-    changed = []
-
-    def change(name: str, value: object) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def low_thresholds(monkeypatch):
     monkeypatch.setattr(tasks, "MIN_TASK_BYTES", 1 << 10)
