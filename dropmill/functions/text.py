@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 COMMA = ","
 PIPE = "|"
+QUOTE = '"'
+BACKSLASH = "\\"
 BYTE_ORDER_MARK = "\ufeff"
 WHITE_SPACE = "".join(map(chr, range(0x21)))
 
@@ -116,10 +118,10 @@ def writable(values: Sequence[Column]) -> list[Column]:
     return [strip(values[0]), *values[1:]]
 
 
-def pipe_line(values: Sequence[Column], delimiter: str = PIPE) -> Column:
+def pipe_line(values: Sequence[Column], sep: str = PIPE, quote: str = QUOTE, escape: str = BACKSLASH) -> Column:
     """String columns as one line of pipe text, as the CSV writer writes them. A lone null is empty."""
     cells = [value.alias(f"cell_{i}") for i, value in enumerate(writable(values))]
-    line = F.to_csv(F.struct(*cells), {"sep": delimiter})
+    line = F.to_csv(F.struct(*cells), {"sep": sep, "quote": quote, "escape": escape})
     return line if len(values) > 1 else F.when(values[0].isNull(), "").otherwise(line)
 
 

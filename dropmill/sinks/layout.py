@@ -9,8 +9,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dropmill import storage
 from dropmill.errors import WrongLayout
+from dropmill.functions.paths import percent_decoded
 
 Layout = tuple[str, ...]
 
@@ -33,6 +37,12 @@ def partition_folder(key: str, value: str) -> str:
     return f"{folder_column(key)}={escaped or EMPTY_PARTITION}"
 
 
+def folder_value(folder: Column) -> Column:
+    """The value in the name of a partition's folder."""
+    value = F.substring_index(folder, "=", -1)
+    return F.when(value == EMPTY_PARTITION, "").otherwise(percent_decoded(value))
+
+
 def by_keys(keys: Sequence[str]) -> Layout:
     return tuple(map(folder_column, keys))
 
@@ -62,5 +72,18 @@ def require_layout(root: str, *wanted: Layout) -> Layout:
     return wanted[0] if found is None else found
 
 
+def require_own_folder(root: str, layout: Layout, source: str | None = None) -> None:
+    """Stop a job that replaces all of ``root`` unless that is new or its own earlier output, apart from ``source``."""
+    if source is not None:
+        one, other = sorted(f"{storage.absolute(location)}/" for location in (root, source))
+        if other.startswith(one):
+            raise WrongLayout(f"the output {root} must lie apart from the input {source}")
+    entries = storage.list_folder(root) if storage.is_folder(root) else []
+    if foreign := sorted(name for name, _ in entries if not name.startswith(("_", ".", f"{layout[0]}="))):
+        raise WrongLayout(f"{root} holds {foreign[0]}, but this job needs a folder of its own")
+    if any("=" in name for name, _ in entries):
+        require_layout(root, layout)
+
+
 def _describe(layout: Layout) -> str:
     return "/".join(f"{level}=..." for level in layout) + "/ folders" if layout else "single files"

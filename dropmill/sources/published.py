@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import paths
+from dropmill.functions.quoting import Quoting
 from dropmill.functions.text import is_blank
 from dropmill.sinks.datasets import KEYS
 from dropmill.sinks.files import FILE_SUFFIX, file_location
-from dropmill.sinks.layout import FILES, folder_column, layout_of
+from dropmill.sinks.layout import FILES, folder_column, folder_value, layout_of
 from dropmill.sources.blocks import cut_at_line_ends
 from dropmill.sources.folders import list_files
 from dropmill.sources.lines import file_part, read_lines, scan_lines
+from dropmill.sources.multiline import scan_records
 from dropmill.tasks import flat_map
 from dropmill.workspace import local_table
 
@@ -125,3 +127,10 @@ def read_dataset_lines(
 ) -> DataFrame:
     """``keys`` and ``line`` of every record in a zone of datasets."""
     return read_folder_lines(spark, root, {folder_column(key): key for key in keys}, where, with_blank)
+
+
+def read_dataset_records(spark: SparkSession, root: str, quoting: Quoting) -> DataFrame:
+    """``period``, ``keyword`` and the whole text of every ``record`` in a zone whose values hold line breaks."""
+    records = scan_records(spark, [root], quoting, "part-*").where("record_no > 0")
+    keys = (folder_value(file_part(place)).alias(key) for place, key in enumerate(KEYS, -len(KEYS) - 1))
+    return records.select(*keys, "record")

@@ -51,6 +51,32 @@ def split(line: str, delimiter: str = ",") -> list[str]:
         start = end + 1
 
 
+def quoted_records(text: str, quote: str = '"', escape: str = '"', delimiter: str = ",") -> list[tuple[str, list]]:
+    """The raw text and the fields of each record, where an LF inside quotes ends none."""
+    found, fields, first, start = [], [], 0, 0
+    while start < len(text) or fields:
+        end, value = start, None
+        if text[start : start + 1] == quote:
+            end, inside = start + 1, []
+            while end < len(text):
+                if text[end] == escape and text[end + 1 : end + 2] in (quote, escape):
+                    end += 1
+                elif text[end] == quote:
+                    break
+                inside.append(text[end])
+                end += 1
+            if text[end + 1 : end + 2] in ("", delimiter, "\n"):
+                value = "".join(inside)
+        while end < len(text) and text[end] not in (delimiter, "\n"):
+            end += 1
+        fields.append(text[start:end] or None if value is None else value)
+        start = end + 1
+        if text[end : end + 1] != delimiter:
+            found.append((text[first:end], fields))
+            fields, first = [], start
+    return found
+
+
 def pad(fields: list[str], width: int) -> list[str | None]:
     return [field or None for field in (fields + [""] * width)[:width]]
 
@@ -97,13 +123,14 @@ def spell_double(value: float) -> str:
     return f"{'-' * (value < 0)}{digits[0]}.{digits[1:] or 0}E{shortest.adjusted()}"
 
 
-def pipe(values: list, delimiter: str = "|") -> str:
+def pipe(values: list, delimiter: str = "|", doubled: bool = False) -> str:
     cells = []
     for value in values:
         if isinstance(value, str):
             value = value.strip(SPACE)
             if not value or set(value) & {delimiter, '"', "\r", "\n"} or (not cells and value[0] == "#"):
-                value = '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+                escaped = value.replace('"', '""') if doubled else value.replace("\\", "\\\\").replace('"', '\\"')
+                value = f'"{escaped}"'
         elif isinstance(value, float):
             value = spell_double(value)
         cells.append("" if value is None else str(value))
