@@ -1,4 +1,4 @@
-"""Members that differ in encoding, delimiter and column order.
+"""Members that differ in encoding, delimiter, quoting and column order.
 
 A member's dialect is settled once, on its row of the manifest, and then travels with its blocks.
 """
@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions import text
+from dropmill.functions.quoting import Quoting
 from dropmill.operators.headers import DELIMITERS, delimiter_of, per_delimiter
-from dropmill.operators.records import raw_records
-from dropmill.sources.blocks import cut_at_line_ends, reading_unit
+from dropmill.operators.records import explode_block_records, raw_records
+from dropmill.sources.blocks import address_of, cut_at_line_ends, read_blocks, reading_unit
 from dropmill.sources.registry import Entry, Registry
 from dropmill.sources.zipped import FileOpener
 from dropmill.tasks import flat_map, spread_by_size
@@ -27,7 +30,7 @@ DETECT = "detect"
 UTF_8, LATIN_1 = "utf-8", "iso-8859-1"
 ENCODINGS = (UTF_8, LATIN_1, DETECT)
 BINDINGS = ("position", "name")
-COLUMNS = ("encoding", "delimiter", "positions")
+COLUMNS = ("encoding", "delimiter", "escape", "positions")
 
 _TEXT = re.compile(rb"[^\x00-\x20]")
 
@@ -39,42 +42,71 @@ class Dialect:
     A detected ``encoding`` is UTF-8 if all of the member is valid as such, else ISO-8859-1. A detected
     ``delimiter`` is the most frequent of comma, semicolon and tab in the header. Under the ``binding``
     ``name``, a header that is a reordering of the schema's names says which field is which.
+
+    An ``escape`` that is the ``quote`` itself means that quotes are doubled. That is detected for members in
+    which an ASCII letter precedes two quotes; the others use the backslash. With ``multi_line``, line ends
+    inside quotes belong to the value and become LF, and a quote that is never closed runs to the member's end.
     """
 
     encoding: str = UTF_8
     delimiter: str = text.COMMA
     binding: str = "position"
     output_delimiter: str = text.PIPE
+    quote: str = text.QUOTE
+    escape: str = text.BACKSLASH
+    multi_line: bool = False
+    output_quote: str = text.QUOTE
+    output_escape: str = text.BACKSLASH
 
     def __post_init__(self) -> None:
         if self.encoding not in ENCODINGS or self.binding not in BINDINGS:
             raise ValueError(f"the encoding must be one of {ENCODINGS}, and the binding one of {BINDINGS}")
-        marks = [self.output_delimiter] + [self.delimiter] * (self.delimiter != DETECT)
-        if any(len(mark) != 1 or mark in '"\\\r\n' for mark in marks):
-            raise ValueError("a delimiter is one character, but no quote, backslash or line end")
+        if any(quoting.delimiter in (text.QUOTE, text.BACKSLASH) for quoting in (self.output, *self.quotings)):
+            raise ValueError("a delimiter is no quote or backslash")
 
     @property
     def reads_comma_text(self) -> bool:
-        return (self.encoding, self.delimiter, self.binding) == (UTF_8, text.COMMA, "position")
+        reading = self.encoding, self.quotings, self.binding, self.multi_line
+        return reading == (UTF_8, [Quoting()], "position", False)
+
+    @property
+    def quotings(self) -> list[Quoting]:
+        """Those that a member may turn out to have."""
+        delimiters = DELIMITERS.values() if self.delimiter == DETECT else [self.delimiter]
+        escapes = [text.BACKSLASH, self.quote] if self.escape == DETECT else [self.escape]
+        return [Quoting(delimiter, self.quote, escape) for delimiter, escape in product(delimiters, escapes)]
+
+    @property
+    def output(self) -> Quoting:
+        return Quoting(self.output_delimiter, self.output_quote, self.output_escape)
 
 
 def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> DataFrame:
-    """Add each routed member's ``encoding`` and ``delimiter``, and if it binds by name, ``positions``:
-    where each field of its schema stands. Members are streamed, and only as far as needed."""
+    """Add each routed member's ``encoding``, ``delimiter`` and ``escape``, and if it binds by name, ``positions``:
+    where each field of its schema stands. Members are streamed, and only as far as needed. Where records
+    may span lines, ``n_records`` is counted again."""
     opener = FileOpener()
 
-    def examine(location: str, entry_no: int) -> Iterator[tuple]:
-        with opener.open(location, entry_no) as stream:
-            yield _examine(cut_at_line_ends(storage.chunks(stream)), dialect.encoding)
+    def examine(*address: object) -> Iterator[tuple]:
+        with opener.open(*address) as stream:
+            yield _examine(cut_at_line_ends(storage.chunks(stream)), dialect)
+
+    def count(encoding: str, delimiter: str, escape: str, *address: object) -> Iterator[tuple]:
+        with opener.open(*address) as stream:
+            runs = _runs_of_records(storage.chunks(stream), encoding, Quoting(delimiter, dialect.quote, escape))
+            yield (max(sum(n_records for _, n_records in runs) - 1, 0),)
 
     spread = spread_by_size(members, F.col("size_bytes"), reading_unit(members))
-    schema, arguments = "encoding string, header string", ["location", "entry_no"]
-    examined = flat_map(spread.sortWithinPartitions(*arguments), examine, arguments, schema, members.columns)
+    spread, schema = spread.sortWithinPartitions("location", "entry_no"), "encoding string, escape string, header string"
+    examined = flat_map(spread, examine, address_of(members), schema, members.columns)
     header, delimiter = F.col("header"), F.lit(dialect.delimiter)
     if dialect.delimiter == DETECT:
         examined, delimiter = examined.withColumn("delimiter", delimiter_of(header)), per_delimiter(F.lit)
     named = examined.withColumn("delimiter", delimiter)
-    named = named.withColumn("names", F.transform(_split(header, dialect), text.fold))
+    if dialect.multi_line:
+        keep = [name for name in named.columns if name != "n_records"]
+        named = flat_map(named, count, [*COLUMNS[:3], *address_of(members)], "n_records bigint", keep)
+    named = named.withColumn("names", F.transform(_per_quoting(dialect, partial(_split, header)), text.fold))
 
     def positions(entry: Entry) -> Column:
         expected = F.lit(entry.columns).cast("array<string>")
@@ -86,39 +118,81 @@ def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> D
 
 
 def describe_dialects(members: DataFrame) -> DataFrame:
-    """Report rows with the ``encoding``, ``delimiter`` and ``binding`` of each member."""
+    """Report rows with the ``encoding``, ``delimiter``, ``escape`` and ``binding`` of each member."""
     binding = F.when(F.col("positions").isNull(), "position").otherwise("name").alias("binding")
-    return members.select(F.col("archive_path").alias("path"), "entry_no", "member", *COLUMNS[:2], binding)
-
-
-def read_in_dialects(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    """The records of blocks that carry their member's dialect, with ``fields`` in the schema's order."""
-    content, fields = F.col("content"), F.col("fields")
-    recoded = F.when(F.col("encoding") == LATIN_1, F.decode(content, LATIN_1).cast("binary")).otherwise(content)
-    records = raw_records(blocks.withColumn("content", recoded))
-    records = records.withColumn("fields", _split(F.col("raw_line"), dialect))
+    return members.select(F.col("archive_path").alias("path"), "entry_no", "member", *COLUMNS[:3], binding)
+
+
+def read_in_dialects(members: DataFrame, keep: Iterable[str], dialect: Dialect) -> DataFrame:
+    """The records of members that have been through :func:`with_dialects`, with ``fields`` in the schema's order."""
+    content, fields, keep = F.col("content"), F.col("fields"), [*keep, *COLUMNS]
+    if dialect.multi_line:
+        blocks = read_blocks(members, keep, "period", partial(_record_blocks, quote=dialect.quote), COLUMNS[:3])
+        found = _per_quoting(dialect, lambda q: F.regexp_extract_all(text.decode(content), F.lit(q.record_pattern), 0))
+        records = explode_block_records(blocks, F.filter(found, lambda record: ~text.is_blank(record)))
+    else:
+        recoded = F.when(F.col("encoding") == LATIN_1, F.decode(content, LATIN_1).cast("binary")).otherwise(content)
+        records = raw_records(read_blocks(members, keep, "period").withColumn("content", recoded))
+    records = records.withColumn("fields", _per_quoting(dialect, partial(_split, F.col("raw_line"))))
     reordered = F.transform("positions", lambda position: F.get(fields, position))
     return records.withColumn("fields", F.coalesce(reordered, fields)).drop(*COLUMNS)
 
 
-def _split(line: Column, dialect: Dialect) -> Column:
-    marks = DELIMITERS.values() if dialect.delimiter == DETECT else [dialect.delimiter]
-    return F.coalesce(*(F.when(F.col("delimiter") == mark, text.split_fields(line, mark)) for mark in marks))
-
-
-def _examine(blocks: Iterator[bytes], encoding: str) -> tuple[str, str]:
-    """A member's encoding and header. Blocks end with a line, so no character is divided."""
-    header, mark = None, codecs.BOM_UTF8
+def _per_quoting(dialect: Dialect, value: Callable[[Quoting], Column]) -> Column:
+    """``value`` under the quoting that the row's ``delimiter`` and ``escape`` name."""
+    delimiter, escape = F.col("delimiter"), F.col("escape")
+    return F.coalesce(*(F.when((delimiter == q.delimiter) & (escape == q.escape), value(q)) for q in dialect.quotings))
+
+
+def _split(line: Column, quoting: Quoting) -> Column:
+    is_usual = (quoting.quote, quoting.escape) == (text.QUOTE, text.BACKSLASH)
+    return text.split_fields(line, quoting.delimiter) if is_usual else quoting.split(line)
+
+
+def _runs_of_records(chunks: Iterable[bytes], encoding: str, quoting: Quoting) -> Iterator[tuple[str, int]]:
+    """A member's text with LF line ends, in runs of whole records, and how many of each run aren't blank."""
+    pattern, pending, mark = re.compile(quoting.record_pattern), "", codecs.BOM_UTF8 * (encoding == UTF_8)
+    retry_at = 0
+    for block in cut_at_line_ends(chunks):
+        pending += block.removeprefix(mark).decode(encoding, "replace").replace("\r\n", "\n").replace("\r", "\n")
+        mark = b""
+        if len(pending) < retry_at:
+            continue
+        records = pattern.findall(pending)
+        # Blocks end with a line, so a record that takes in this line end is still open.
+        rest = records.pop() if records and records[-1].endswith("\n") else ""
+        if len(rest) < len(pending):
+            yield pending[: len(pending) - len(rest)], sum(bool(own.strip(text.WHITE_SPACE)) for own in records)
+        # Waiting until it has doubled keeps the work linear in a very long record.
+        pending, retry_at = rest, 2 * len(rest)
+    if pending:
+        yield pending, sum(bool(own.strip(text.WHITE_SPACE)) for own in pattern.findall(pending))
+
+
+def _record_blocks(chunks: Iterable[bytes], encoding: str, delimiter: str, escape: str, quote: str) -> Iterator[tuple]:
+    """Blocks in UTF-8 whose ``lines_before`` counts records."""
+    start = n_before = 0
+    for run, n_records in _runs_of_records(chunks, encoding, Quoting(delimiter, quote, escape)):
+        yield start, n_before, run.encode()
+        start, n_before = start + len(run), n_before + n_records
+
+
+def _examine(blocks: Iterator[bytes], dialect: Dialect) -> tuple[str, str, str]:
+    """A member's encoding, escape and header. Blocks end with a line, so no character is divided."""
+    header, mark, encoding, escape = None, codecs.BOM_UTF8, dialect.encoding, dialect.escape
+    doubled = re.compile(b"[A-Za-z]" + re.escape(dialect.quote.encode() * 2))
     for block in blocks:
         if header is None:
             header = next(filter(_TEXT.search, block.removeprefix(mark).splitlines()), None)
             mark = b""
         if encoding == DETECT and not _is_utf8(block):
             encoding = LATIN_1
-        if header is not None and encoding != DETECT:
+        if escape == DETECT and doubled.search(block):
+            escape = dialect.quote
+        if header is not None and DETECT not in (encoding, escape):
             break
-    encoding = UTF_8 if encoding == DETECT else encoding
-    return encoding, (header or b"").decode(encoding, "replace")
+    encoding, escape = UTF_8 if encoding == DETECT else encoding, text.BACKSLASH if escape == DETECT else escape
+    return encoding, escape, (header or b"").decode(encoding, "replace")
 
 
 def _is_utf8(block: bytes) -> bool:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill.functions import text, values
+from dropmill.functions.quoting import PIPE_TEXT, Quoting
 from dropmill.sources.lines import read_lines
 from dropmill.sources.registry import Entry, Field, Registry
 
@@ -67,9 +68,12 @@ def raw_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     """
     in_blocks = "block_start" in files.columns
     lines = _filled_lines(in_blocks) if wanted is None else F.when(wanted, _filled_lines(in_blocks))
-    if not in_blocks:
-        return explode_records(files, lines, "raw_line")
-    return _without_header(files.select("*", F.posexplode(lines).alias("record_no", "raw_line")))
+    return explode_block_records(files, lines) if in_blocks else explode_records(files, lines, "raw_line")
+
+
+def explode_block_records(blocks: DataFrame, lines: Column) -> DataFrame:
+    """A ``raw_line`` for each of a block's ``lines`` but its file's header, with ``record_no`` from 1."""
+    return _without_header(blocks.select("*", F.posexplode(lines).alias("record_no", "raw_line")))
 
 
 def read_records(files: DataFrame, wanted: Column | None = None) -> DataFrame:
@@ -118,10 +122,13 @@ def apply_types(table: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return table.select(*map(convert, table.columns))
 
 
-def printed_fields(entry: Entry) -> list[Column]:
-    """A record's ``fields`` as they are published under an entry: typed, then spelled out."""
-    fields = entry.fields or [Field("")]
-    return [_printed_field(i, field.data_type) for i, field in enumerate(fields)]
+def printed_fields(entry: Entry, multi_line: bool = False) -> list[Column]:
+    """A record's ``fields`` as they are published under an entry: typed, then spelled out.
+
+    Those of a ``multi_line`` record are stripped, or the writer would quote one for a line break that it then trims.
+    """
+    printed = [_printed_field(i, field.data_type) for i, field in enumerate(entry.fields or [Field("")])]
+    return list(map(text.strip, printed)) if multi_line else printed
 
 
 @cache
@@ -131,9 +138,10 @@ def published_values(registry: Registry) -> Column:
 
 
 @cache
-def published_line(registry: Registry, delimiter: str = text.PIPE) -> Column:
+def published_line(registry: Registry, quoting: Quoting = PIPE_TEXT, multi_line: bool = False) -> Column:
     """A record's line of pipe text, for records of mixed keywords."""
-    return registry.per_keyword(lambda entry: text.pipe_line(printed_fields(entry), delimiter), "string")
+    options = quoting.writer_options
+    return registry.per_keyword(lambda entry: text.pipe_line(printed_fields(entry, multi_line), **options), "string")
 
 
 def has_bad_number(entry: Entry) -> Column:

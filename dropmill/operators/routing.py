@@ -7,18 +7,42 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import paths
 from dropmill.operators.groups import keep_last
+from dropmill.operators.keywords import first_claims
 from dropmill.sources.archives import members_of
+from dropmill.sources.compressed import BAD_COMPRESSION, OVERSIZED
 from dropmill.sources.registry import Registry
+from dropmill.workspace import local_table, materialize
 
 # Members are processed in this order, so the last of them is the one that overwrites the others.
 MEMBER_ORDER = ("archive_path", "entry_no")
 
 UNSAFE = "unsafe_name"
-OVERSIZED = "oversized"
 UNROUTED = "unrouted"
 METADATA = "metadata"
 # Members that are set aside for these reasons aren't converted, but they are still extracted.
-HARMLESS = [UNROUTED, METADATA]
+HARMLESS = [UNROUTED, METADATA, BAD_COMPRESSION]
+# Up to this many keywords are tried in turn by an expression, which takes no shuffle.
+MAX_INLINE_KEYWORDS = 200
+
+
+def with_routes(files: DataFrame, name: str, registry: Registry) -> DataFrame:
+    """Add the ``keyword`` that claims the column ``name``, or null. A large registry is joined through an index."""
+    if len(registry.datasets) <= MAX_INLINE_KEYWORDS:
+        return files.withColumn("keyword", registry.route(F.col(name)))
+    entries = local_table(files.sparkSession, enumerate(registry.datasets), "priority int, keyword string")
+    names = files.where(~paths.is_metadata(F.col(name))).select(F.col(name).alias("name"))
+    routes = materialize(first_claims(names, entries).select(F.col("name").alias(name), "keyword"))
+    return files.drop("keyword").join(routes, name, "left")
+
+
+def routes_by_version(files: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each file once for every valid version that routes its ``path``, with ``version_id``, the ``entry_name`` and
+    ``keyword`` that claim it, and ``n_matches``. The entries stay a table, of any size."""
+    listed = versions.where("status = 'valid'").select("version_id", F.posexplode("entries").alias("priority", "entry"))
+    entries = materialize(listed.selectExpr("version_id", "priority", "entry.keyword", "entry.name AS entry_name"))
+    names = files.where(~paths.is_metadata(F.col("path"))).select(F.col("path").alias("name"))
+    claims = first_claims(names, entries, ["version_id"]).withColumnRenamed("name", "path")
+    return files.join(materialize(claims), "path")
 
 
 def classify(manifest: DataFrame, registry: Registry, max_member_bytes: int | None = None) -> DataFrame:
@@ -35,7 +59,7 @@ def classify(manifest: DataFrame, registry: Registry, max_member_bytes: int | No
         .when(paths.is_metadata(member), METADATA)
         .when(F.col("keyword").isNull(), UNROUTED)
     )
-    return manifest.withColumn("keyword", registry.route(member)).withColumn("reason", reason)
+    return with_routes(manifest, "member", registry).withColumn("reason", reason)
 
 
 def usable(classified: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.functions.periods import is_valid_period
-from dropmill.functions.text import strip
+from dropmill.functions.text import line_checksum, strip
 from dropmill.operators import routing
 from dropmill.operators.dialects import Dialect, describe_dialects, with_dialects
 from dropmill.operators.groups import keep_last
@@ -23,6 +23,7 @@ from dropmill.plans.intake import Intake, list_datasets, member_records
 from dropmill.sinks.datasets import KEYS, header_lines, write_datasets
 from dropmill.sinks.files import publish_files
 from dropmill.sinks.layout import FILES, by_keys, folder_column, require_layout
+from dropmill.sinks.metrics import KeywordMetrics, Meter, write_metrics
 from dropmill.sinks.reports import write_report
 from dropmill.sources import landing as landing_zone
 from dropmill.sources.published import publish_times, read_dataset_lines, scan_file_lines
@@ -38,36 +39,43 @@ OnPublished = Callable[[str, str], None]
 
 @dataclass(frozen=True)
 class Conversion:
-    """What a run did: a row per published dataset, and where its reports are. That of each member's
-    ``dialects`` is written only if members weren't simply read as comma text."""
+    """What a run did: a row per published dataset, the ``metrics`` of each keyword, the converted ``members``, and
+    where its reports are. That of each member's ``dialects`` is written only if they weren't simply comma text."""
 
     datasets: list[Row]
+    metrics: list[KeywordMetrics]
+    members: DataFrame
     report: str
     dialects: str | None = None
 
 
 def publish_as_datasets(
     members: DataFrame, registry: Registry, output: str, keys: Sequence[str] = KEYS, dialect: Dialect = Dialect()
-) -> list[Row]:
-    """Publish members as folders of part files. Records go from archive to output unshuffled."""
+) -> tuple[list[Row], list[KeywordMetrics]]:
+    """Publish members as folders of part files. Records go from archive to output unshuffled.
+
+    Gives the datasets and the metrics. A count that differs from the manifest's fails the run, after the write.
+    """
 
     def rows_of(entry: Entry) -> DataFrame:
         records = member_records(members.where(F.col("keyword") == entry.keyword), keys, dialect)
-        return records.withColumn("values", F.array(*printed_fields(entry)))
+        return records.withColumn("values", F.array(*printed_fields(entry, dialect.multi_line)))
 
     datasets = list_datasets(members, keys)
-    write_datasets(members.sparkSession, output, registry, datasets, rows_of, keys, dialect.output_delimiter)
-    return datasets
+    meter = Meter(datasets)
+    write_datasets(members.sparkSession, output, registry, datasets, rows_of, keys, dialect.output, meter)
+    return datasets, meter.require_balance()
 
 
 def file_lines(
     members: DataFrame, registry: Registry, datasets: Sequence[Row], dialect: Dialect = Dialect()
 ) -> DataFrame:
     """Header and records of each dataset, for one file in the order :data:`RECORD_ORDER`."""
-    registry, delimiter = registry.only({dataset.keyword for dataset in datasets}), dialect.output_delimiter
+    registry = registry.only({dataset.keyword for dataset in datasets})
     records = member_records(members, [*KEYS, *routing.MEMBER_ORDER], dialect)
-    lines = records.select(*KEYS, *RECORD_ORDER, published_line(registry, delimiter).alias("line"))
-    headers = header_lines(members.sparkSession, registry, datasets, delimiter)
+    line = published_line(registry, dialect.output, dialect.multi_line)
+    lines = records.select(*KEYS, *RECORD_ORDER, line.alias("line"))
+    headers = header_lines(members.sparkSession, registry, datasets, dialect.output)
     return lines.unionByName(headers, allowMissingColumns=True)
 
 
@@ -89,12 +97,13 @@ def _convert(
     dialect: Dialect = Dialect(),
     on_published: OnPublished | None = None,
 ) -> Conversion:
-    def publish() -> list[Row]:
+    def publish() -> tuple[list[Row], list[KeywordMetrics]]:
         if not single_file:
             return publish_as_datasets(members, registry, output, dialect=dialect)
         datasets = list_datasets(members)
-        publish_files(file_lines(members, registry, datasets, dialect), RECORD_ORDER, output, (), on_published)
-        return datasets
+        meter = Meter(datasets)
+        publish_files(file_lines(members, registry, datasets, dialect), RECORD_ORDER, output, (), on_published, meter)
+        return datasets, meter.require_balance()
 
     def extract_and_report() -> str:
         set_aside = intake.set_aside
@@ -106,9 +115,21 @@ def _convert(
     registry, steps = intake.registry, [publish, extract_and_report]
     members = keep_last(intake.members, KEYS, routing.MEMBER_ORDER) if overwrite else intake.members
     if not dialect.reads_comma_text:
+        if len(registry.datasets) > routing.MAX_INLINE_KEYWORDS:
+            registry = registry.only({dataset.keyword for dataset in list_datasets(members)})
         members = with_dialects(members, registry, dialect)
         steps.append(partial(write_report, describe_dialects(members), output))
-    return Conversion(*concurrently(members.sparkSession, steps))
+    (datasets, metrics), *reports = concurrently(members.sparkSession, steps)
+    write_metrics(metrics, reports[0])
+    return Conversion(datasets, metrics, members, *reports)
+
+
+def member_fingerprints(members: DataFrame, registry: Registry) -> DataFrame:
+    """Members of comma text with ``line_sum``, the sum of the checksums of the lines that they publish."""
+    order = list(routing.MEMBER_ORDER)
+    records = member_records(members, [*order, "keyword"])
+    sums = records.groupBy(order).agg(F.sum(line_checksum(published_line(registry))).alias("line_sum"))
+    return members.join(sums, order, "left").fillna(0, "line_sum")
 
 
 def convert_latest(
@@ -123,6 +144,7 @@ def convert_latest(
     strict: bool = False,
     max_member_bytes: int | None = None,
     dialect: Dialect = Dialect(),
+    decompress: bool = False,
     on_published: OnPublished | None = None,
 ) -> Conversion:
     """Convert the archives of the latest monthly directory into one dataset per keyword.
@@ -132,10 +154,12 @@ def convert_latest(
     each archive its own extraction folder. ``last`` keeps only the last by archive and entry, and
     extracts to ``<period>/<member>``. ``single_file`` publishes ``<period>/<keyword>.csv`` in
     place of a folder of parts, and tells ``on_published`` of each. ``dialect`` holds the options
-    for reading and writing.
+    for reading and writing. With ``decompress``, members named ``*.gz`` or ``*.bz2`` are read through
+    that codec; they are extracted as they were sent.
 
     Unusable input is reported and passed over. With ``strict`` it stops the run once the report is
-    written, and so does a member that unpacks to more than ``max_member_bytes`` in any case.
+    written, and so does a member that unpacks to more than ``max_member_bytes`` in any case. The run
+    also fails if it writes another number of records than testing the archives has found.
     """
     if on_collision not in COLLISION_RULES:
         raise ValueError(f"on_collision must be one of {COLLISION_RULES}")
@@ -145,6 +169,7 @@ def convert_latest(
     unpacks_early = extraction is not None and not strict and max_member_bytes is None
     with storage.scratch_folder(extraction) if unpacks_early else nullcontext() as staging:
         intake = Intake.of_latest(spark, landing, registry, max_member_bytes, staging)
+        intake = intake.decompressing(max_member_bytes) if decompress else intake
         if strict:
             intake.require_clean(output)
         elif max_member_bytes is not None:
@@ -175,11 +200,12 @@ def convert_all(
     *,
     single_file: bool = False,
     dialect: Dialect = Dialect(),
+    decompress: bool = False,
 ) -> Conversion:
     """Convert every month in one run. Directories of the same period are combined."""
     _require_zone(output, single_file)
     intake = Intake.of_all(spark, landing, Registry.load(registry_file))
-    return _convert(intake, output, single_file, dialect=dialect)
+    return _convert(intake.decompressing() if decompress else intake, output, single_file, dialect=dialect)
 
 
 def convert_latest_distinct(

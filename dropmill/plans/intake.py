@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill.errors import NoDatedDirectory, RejectedDelivery
 from dropmill.operators import dialects, routing
+from dropmill.operators.containment import find_containers
 from dropmill.operators.dialects import Dialect
-from dropmill.operators.records import bind, read_records
+from dropmill.operators.records import bind, published_line, read_records
 from dropmill.sinks.datasets import KEYS
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources import landing
 from dropmill.sources.archives import inspect_archives
 from dropmill.sources.blocks import read_blocks
+from dropmill.sources.compressed import with_codecs
 from dropmill.sources.registry import Field, Registry
 from dropmill.workspace import checkpoint, collect_small
 
@@ -67,6 +69,10 @@ class Intake:
         archives = landing.list_all_archives(spark, root)
         return cls.of(archives, registry, landing.list_directories(spark, root), staging=staging)
 
+    def decompressing(self, max_member_bytes: int | None = None) -> Intake:
+        """This intake with members decompressed by their suffix. Those that fail are set aside."""
+        return replace(self, manifest=with_codecs(self.manifest, max_member_bytes))
+
     @property
     def members(self) -> DataFrame:
         """The members to convert: safe and routed, in readable archives."""
@@ -120,4 +126,23 @@ def member_records(members: DataFrame, keep: Sequence[str], dialect: Dialect = D
     filled = members.where(F.col("n_records") > 0)
     if dialect.reads_comma_text:
         return read_records(read_blocks(filled, keep, group="period"))
-    return dialects.read_in_dialects(read_blocks(filled, [*keep, *dialects.COLUMNS], group="period"), dialect)
+    return dialects.read_in_dialects(filled, keep, dialect)
+
+
+def contained_resends(intake: Intake, min_percent: int = 80) -> DataFrame:
+    """The members that would mostly be counted twice, as after an edited or extended resend.
+
+    A *container* is another member of the keyword with ``min_percent`` of a member's ``n_lines`` distinct published
+    lines. Gives ``n_containers`` and the one that shares the most, then the first by archive and entry.
+    """
+    member = [*routing.MEMBER_ORDER, "keyword"]
+    line = F.struct("keyword", published_line(intake.registry).alias("line"))
+    lines = member_records(intake.members, member).select(F.struct(*member).alias("owner"), line.alias("element"))
+    return find_containers(lines, min_percent).select(
+        "owner.*",
+        F.col("n_elements").alias("n_lines"),
+        "n_containers",
+        F.col("container.archive_path").alias("container_path"),
+        F.col("container.entry_no").alias("container_entry_no"),
+        "n_shared",
+    )

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
+from dropmill.functions.quoting import PIPE_TEXT, Quoting
 from dropmill.functions.text import PIPE, pipe_line, writable
 from dropmill.sinks.layout import by_keys, require_layout
+from dropmill.sinks.metrics import Meter
 from dropmill.sources.registry import Entry, Registry
 from dropmill.workspace import concurrently, local_table, materialize
 
@@ -28,24 +30,24 @@ def values_of(entry: Entry) -> list[Column]:
 
 
 @cache
-def header_of(registry: Registry, delimiter: str = PIPE) -> Column:
+def header_of(registry: Registry, quoting: Quoting = PIPE_TEXT) -> Column:
     """The header line for the row's ``keyword``."""
 
     def header(entry: Entry) -> Column:
-        return pipe_line([F.lit(name) for name in entry.columns or [""]], delimiter)
+        return pipe_line([F.lit(name) for name in entry.columns or [""]], **quoting.writer_options)
 
     return registry.per_keyword(header, "string")
 
 
 def header_lines(
-    spark: SparkSession, registry: Registry, datasets: Sequence[Row], delimiter: str = PIPE
+    spark: SparkSession, registry: Registry, datasets: Sequence[Row], quoting: Quoting = PIPE_TEXT
 ) -> DataFrame:
     """``period``, ``keyword`` and the header ``line`` of each dataset."""
     for row in datasets:
         registry.datasets[row.keyword].require_table()
     keys = [(row.period, row.keyword) for row in datasets]
     table = local_table(spark, keys, "period string, keyword string")
-    return table.withColumn("line", header_of(registry, delimiter))
+    return table.withColumn("line", header_of(registry, quoting))
 
 
 def write_delimited(
@@ -60,13 +62,14 @@ def write_delimited(
     writer.partitionBy(*partition_by).csv(location)
 
 
-def _write_lone_column(table: DataFrame, root: str, folders: Sequence[str], delimiter: str) -> None:
+def _write_lone_column(table: DataFrame, root: str, folders: Sequence[str], quoting: Quoting) -> None:
     """Spark's CSV writer drops a record that is a single null, so such tables are written as text."""
     n_tasks, name = table.sparkSession.sparkContext.defaultParallelism, table.columns[0]
     task = (F.spark_partition_id() % n_tasks).alias("task")
-    line = pipe_line([F.col("value")], delimiter).alias("line")
+    line = pipe_line([F.col("value")], **quoting.writer_options).alias("line")
+    header = pipe_line([F.lit(name)], **quoting.writer_options)
     lines = materialize(table.toDF("value", *folders).select(*folders, task, F.lit(True).alias("is_record"), line))
-    headers = lines.select(*folders, "task").distinct().select("*", F.lit(False), pipe_line([F.lit(name)], delimiter))
+    headers = lines.select(*folders, "task").distinct().select("*", F.lit(False), header)
     parts = lines.union(headers).repartitionById(n_tasks, "task").sortWithinPartitions(*folders, "is_record")
     writer = parts.select(*folders, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.option("maxRecordsPerFile", 0).partitionBy(*folders).text(root)
@@ -79,13 +82,15 @@ def write_datasets(
     datasets: Sequence[Row],
     rows_of: Callable[[Entry], DataFrame],
     keys: Sequence[str] = KEYS,
-    delimiter: str = PIPE,
+    quoting: Quoting = PIPE_TEXT,
+    meter: Meter | None = None,
 ) -> None:
     """Replace the listed datasets and leave all others alone.
 
     ``datasets`` has ``n_records`` and the ``keys``, or just the first ones, for each. ``rows_of`` gives
     the rows of one keyword: ``keys`` and the array ``values``. There is one write per keyword, however
     many months and files it has. Spark stages it and swaps the folders only once it has succeeded.
+    A ``meter`` counts what each write is given.
     """
     folders = require_layout(root, by_keys(keys))
     as_folders = [F.col(key).alias(folder) for key, folder in zip(keys, folders)]
@@ -99,14 +104,15 @@ def write_datasets(
     def write(entry: Entry) -> None:
         columns = *writable(values_of(entry)), *(folder_of(entry, key) for key in keys)
         table = rows_of(entry).select(*columns).toDF(*entry.columns, *folders)
+        table = table if meter is None else meter.watch_table(table, entry)
         if len(entry.fields) == 1:
-            _write_lone_column(table, root, folders, delimiter)
+            _write_lone_column(table, root, folders, quoting)
         else:
-            write_delimited(table, root, folders, partitionOverwriteMode="dynamic", sep=delimiter)
+            write_delimited(table, root, folders, partitionOverwriteMode="dynamic", **quoting.writer_options)
 
     def write_headers(empty: list[tuple]) -> None:
         table = local_table(spark, empty, ", ".join(f"{key} string" for key in keys))
-        writer = table.select(header_of(registry, delimiter), *as_folders).coalesce(1).write
+        writer = table.select(header_of(registry.only(entries), quoting), *as_folders).coalesce(1).write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*folders).text(root)
 

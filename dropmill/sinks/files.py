@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.sinks.layout import EMPTY_PARTITION, FILES, require_layout
+from dropmill.sinks.metrics import Meter
 from dropmill.tasks import for_each, task_count
 from dropmill.workspace import local_table
 
@@ -31,6 +32,7 @@ PIECE_KEYS = ("period", "keyword", "piece")
 PIECE_LINES = 500_000
 
 _PART = re.compile(r"period=([^/]*)/keyword=([^/]*)/(?:piece=(-?[0-9]+)/)?part-([0-9]+)[^/]*")
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _UNFIT_IN_NAME = re.compile(r"[%/:\x00]|^[._]")
 
 
@@ -79,17 +81,21 @@ def deal_pieces(lines: DataFrame, number: str, per_piece: int) -> DataFrame:
     return pieces.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PIECE_KEYS)
 
 
-def _write_parts(lines: DataFrame, order: Order, folder: str) -> None:
+def _write_parts(lines: DataFrame, order: Order, folder: str, meter: Meter | None) -> None:
     """Numbered lines fall into pieces by their number. Only other orders have to be sampled for ranges."""
     if isinstance(order, str):
         lines, order = deal_pieces(lines, order, PIECE_LINES), Dealt([order])
     if isinstance(order, Dealt):
-        folders, ordered = PIECE_KEYS, lines.sortWithinPartitions(*PIECE_KEYS, *order.within)
+        folders, keys = PIECE_KEYS, [*PIECE_KEYS, *order.within]
     else:
         folders = ("period", "keyword")
         keys = [*folders, *(f"order_{i}" for i in range(len(order)))]
-        ordered = _with_variable_keys(lines).select(*folders, *order, "line").toDF(*keys, "line").orderBy(keys)
+        keyed = _with_variable_keys(lines).select(*folders, *order, "line").toDF(*keys, "line")
+        lines = keyed.repartitionByRange(*keys)
+    ordered = (lines if meter is None else meter.watch_lines(lines)).sortWithinPartitions(keys)
     ordered.select(*folders, "line").write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(folder)
+    if meter is not None:
+        meter.require_balance()
 
 
 def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
@@ -105,6 +111,23 @@ def _list_parts(folder: str) -> dict[tuple[str, str], list[tuple[str, int]]]:
     return parts
 
 
+def _joined_by_store(spark: SparkSession, target: str, parts: Sequence[str]) -> bool:
+    """Have the store join parts into a file, if it can. HDFS does that by relinking blocks, and moves no byte."""
+    context = spark.sparkContext
+    path_of = context._jvm.org.apache.hadoop.fs.Path
+    store = path_of(target).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.hasPathCapability(path_of(target), _CONCAT_CAPABILITY):
+        return False
+    # The parts must lie in the folder of a file that exists already.
+    neighbours = context._gateway.new_array(path_of, len(parts))
+    for number, part in enumerate(parts):
+        storage.move(part, f"{target}.{number}")
+        neighbours[number] = path_of(f"{target}.{number}")
+    storage.write_bytes(target, b"")
+    store.concat(path_of(target), neighbours)
+    return True
+
+
 def _assemble(spark: SparkSession, files: dict[str, list[tuple[str, int]]], staging: str) -> None:
     """Concatenate parts into files, given by their staged locations."""
     pieces = []
@@ -113,9 +136,11 @@ def _assemble(spark: SparkSession, files: dict[str, list[tuple[str, int]]], stag
         if storage.is_mounted(target):
             offsets = accumulate(sizes, initial=0)
             pieces += [(target, offset, [part]) for offset, part in zip(offsets, locations)]
-        else:
+        elif not _joined_by_store(spark, target, locations):
             # Object stores can't write into a file, so there one task streams its bytes.
             pieces.append((target, None, list(locations)))
+    if not pieces:
+        return
 
     def copy(target: str, offset: int | None, sources: list[str]) -> None:
         whole = offset is None
@@ -135,13 +160,14 @@ def stage_files(
     order: Order,
     staging: str,
     expected: Iterable[tuple[str, str]] = (),
+    meter: Meter | None = None,
 ) -> list[StagedFile]:
     """Write the ``line`` values of each ``period`` and ``keyword`` as one file, in ``order``.
 
     ``expected`` lists files that are made even if they get no lines.
     """
     folder = storage.join(staging, "parts")
-    _write_parts(lines, order, folder)
+    _write_parts(lines, order, folder, meter)
     parts = _list_parts(folder)
     staged, divided = [], {}
     for number, key in enumerate(sorted({*parts, *expected})):
@@ -164,15 +190,17 @@ def publish_files(
     root: str,
     expected: Iterable[tuple[str, str]] = (),
     on_published: Callable[[str, str], None] | None = None,
+    meter: Meter | None = None,
 ) -> list[tuple[str, str]]:
     """Stage files and move each to its place in one step. Returns their periods and keywords.
 
     Nothing is replaced until every file is whole, and the staging folder goes in any case.
-    ``on_published`` is told the period and keyword of each file as soon as it is in place.
+    ``on_published`` is told the period and keyword of each file as soon as it is in place. A ``meter`` that
+    finds lines missing stops the job before that.
     """
     require_layout(root, FILES)
     with storage.scratch_folder(root) as staging:
-        staged = stage_files(lines, order, staging, expected)
+        staged = stage_files(lines, order, staging, expected, meter)
         for period, keyword, location in staged:
             storage.move(location, file_location(root, period, keyword))
             if on_published is not None:
