@@ -13,7 +13,7 @@ from dropmill.operators.groups import keep_last
 from dropmill.operators.observations import ACCEPTED, NEWNESS, OBSERVATION
 from dropmill.operators.screening import screen_loads
 from dropmill.sinks.keyed_table import KeyedTable
-from dropmill.workspace import concurrently, read_table, store
+from dropmill.workspace import concurrently, materialize, read_table, store
 
 _PAYLOAD = ("value", "footnotes", "source")
 _CURRENT_SCHEMA = (
@@ -40,10 +40,32 @@ def upsert(table: KeyedTable, rows: DataFrame, quarantine: str) -> None:
     A stored row gives way only to a newer one, so batches may come late, in any order, or twice.
     ``quarantine`` is this batch's own folder and is replaced.
     """
-    columns = *OBSERVATION, *NEWNESS, *_PAYLOAD, F.col("period").alias("first_period")
-    keyed = rows.where(observations.has_key()).select(*columns)
     reject = partial(store, rows.where(~observations.has_key()), quarantine)
-    concurrently(rows.sparkSession, [partial(table.merge, keyed), reject])
+    concurrently(rows.sparkSession, [partial(table.merge, _keyed(rows)), reject])
+
+
+def withdraw_loads(table: KeyedTable, history: DataFrame, loads: DataFrame) -> DataFrame:
+    """Take the loads with these ``load_id`` values back out of the table, as if they had never arrived.
+
+    ``history`` has all the rows that were merged, and ``loads`` every load withdrawn so far. Only observations that
+    these loads have delivered are worked out again, and withdrawing them a second time changes nothing. Returns a
+    stored ledger: each observation that the table had, its ``old_load_id``, the ``action`` that was taken (``kept``,
+    ``restored`` or ``deleted``), and its row as it is stored now.
+    """
+    key, withdrawn = list(OBSERVATION), materialize(loads.select("load_id").distinct())
+    before = materialize(table.read().select(*key, F.col("load_id").alias("old_load_id")))
+    touched = materialize(_keyed(history).join(withdrawn, "load_id", "left_semi").select(key).distinct())
+    if not touched.isEmpty():
+        remaining = _keyed(history).join(withdrawn, "load_id", "left_anti")
+        table.replace(touched, remaining.join(touched, key, "left_semi"))
+    load_id = F.col("load_id")
+    action = F.when(load_id.isNull(), "deleted").when(load_id == F.col("old_load_id"), "kept").otherwise("restored")
+    return materialize(before.join(table.read(), key, "left").withColumn("action", action))
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    columns = *OBSERVATION, *NEWNESS, *_PAYLOAD, F.col("period").alias("first_period")
+    return rows.where(observations.has_key()).select(*columns)
 
 
 def validate(rows: DataFrame, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:

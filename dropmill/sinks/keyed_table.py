@@ -67,10 +67,18 @@ class KeyedTable:
         self._commit(side, segments)
         (_, table_bytes), *pending = segments
         if sum(n_bytes for _, n_bytes in pending) > _REWRITE_SHARE * table_bytes:
-            self._rewrite("a" if side == "b" else "b")
+            self._rewrite(self.read())
         elif len(pending) > _MAX_PENDING:
             self._commit(side, [segments[0], self._write(self._combine(self._read(side, pending)), side, segments)])
 
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows with these ``keys`` and put ``rows``, which have no other keys, in their place.
+
+        Unlike a merge, this can bring back an older row. The table is rewritten, and switched over in one step.
+        """
+        untouched = self.read().join(keys, self._keys, "left_anti")
+        self._rewrite(untouched.unionByName(self._combine(rows)))
+
     def _read(self, side: str, segments: Sequence[Segment]) -> DataFrame:
         folders = [storage.literal_glob(self._folder(side, number)) for number, _ in segments]
         return self._spark.read.schema(self._schema).parquet(*folders)
@@ -80,8 +88,9 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._folder(side, number))
         return number, _folder_bytes(self._folder(side, number))
 
-    def _rewrite(self, side: str) -> None:
-        writer = self.read().withColumn("segment", F.lit(0)).write.mode("overwrite")
+    def _rewrite(self, rows: DataFrame) -> None:
+        side = "a" if self._state()[0] == "b" else "b"
+        writer = rows.withColumn("segment", F.lit(0)).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "static").partitionBy("segment")
         writer.parquet(storage.join(self._location, side))
         storage.make_folder(self._folder(side, 0))
