@@ -8,15 +8,33 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import queries
 from dropmill.errors import DropmillError
+from dropmill.functions.quoting import RFC_4180, Quoting
+from dropmill.functions.text import BACKSLASH, QUOTE
 from dropmill.operators import dialects
-from dropmill.plans import convert, extract, extracted, output_zone, salvage, typed_tables
-from dropmill.plans.intake import Intake, list_datasets
+from dropmill.operators.dependencies import dataset_rules
+from dropmill.plans import (
+    compaction,
+    convert,
+    extract,
+    extracted,
+    output_zone,
+    population,
+    salvage,
+    splitting,
+    typed_tables,
+)
+from dropmill.plans.intake import Intake, contained_resends, list_datasets
+from dropmill.plans.landing_tables import LandingTables
+from dropmill.sinks.indexed import FILE_ROWS, IndexedExport
+from dropmill.sources.archive_source import VERIFY_MODES
+from dropmill.sources.blocks import read_blocks
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.registry import Registry
 from dropmill.streaming.archives import convert_new_archives
@@ -34,6 +52,12 @@ _LOCATIONS = {
     "staging": "the folder that holds <period>/<keyword>/part-*",
     "state": "the folder in which progress is kept between runs",
     "snapshot": "the folder that holds the snapshot's Parquet tables",
+    "parts": "a folder of staging directories, or a zone of datasets",
+    "file": "a delimited file with a header",
+    "table": "the folder of a stored table",
+    "export": "the folder of an indexed export",
+    "history": "a Parquet table of all the rows that were merged",
+    "reviews": "a Parquet table with load_id and faulty",
 }
 
 
@@ -43,7 +67,14 @@ def _log_datasets(datasets: Sequence[Row]) -> None:
 
 
 def _dialect(args: argparse.Namespace) -> dialects.Dialect:
-    return dialects.Dialect(args.encoding, args.delimiter, args.binding, args.output_delimiter)
+    return dialects.Dialect(**{field.name: getattr(args, field.name) for field in fields(dialects.Dialect)})
+
+
+def _show_or_save(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=60)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -55,7 +86,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the archives of the latest monthly directory."""
-    names = "on_collision", "single_file", "strict", "max_member_bytes"
+    names = "on_collision", "single_file", "strict", "max_member_bytes", "decompress"
     options = {name: getattr(args, name) for name in names}
     zones = args.landing, args.registry, args.extraction, args.output
     _log_datasets(convert.convert_latest(spark, *zones, **options, dialect=_dialect(args)).datasets)
@@ -72,8 +103,8 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert every month."""
     zones = args.landing, args.registry, args.output
-    conversion = convert.convert_all(spark, *zones, single_file=args.single_file, dialect=_dialect(args))
-    _log_datasets(conversion.datasets)
+    options = {"single_file": args.single_file, "dialect": _dialect(args), "decompress": args.decompress}
+    _log_datasets(convert.convert_all(spark, *zones, **options).datasets)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,13 +158,57 @@ def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
         log.info("%s/%s: rewritten", *file)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack the small parts of staging directories or of a zone of datasets into files of a target size."""
+    index = compaction.compact_parts(spark, args.parts, args.output, args.target_bytes)
+    log.info("%d parts packed into %d files", *index.agg(F.count("*"), F.count_distinct("out_file")).first())
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut a large delimited file between records into pieces that each have the header."""
+    quoting = Quoting(args.delimiter, args.quote, args.escape)
+    pieces = splitting.split_file(spark, args.file, args.output, args.piece_bytes, quoting)
+    log.info("%d pieces written", pieces.count())
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a table as delimited files with an index of the ranges of some columns."""
+    IndexedExport.write(spark.read.parquet(args.table), args.export, args.columns, args.file_rows)
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a range of an indexed column from an export, opening only the files that can hold it."""
+    _show_or_save(IndexedExport.open(spark, args.export).read({args.column: (args.low, args.high)}), args)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the loads that are marked faulty back out of the table of current observations."""
+    history, faulty = spark.read.parquet(args.history), spark.read.parquet(args.reviews).where("faulty")
+    ledger = population.withdraw_loads(population.current_table(spark, args.table), history, faulty)
+    _show_or_save(ledger.where("action != 'kept'"), args)
+
+
+def _resends(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the members of any month whose records are mostly contained in another member."""
+    intake = Intake.of_all(spark, args.landing, Registry.load(args.registry))
+    _show_or_save(contained_resends(intake, args.percent), args)
+
+
+def _keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find each dataset's minimal keys and column dependencies in the archives of all months."""
+    intake = Intake.of_all(spark, args.landing, Registry.load(args.registry))
+    _show_or_save(dataset_rules(read_blocks(intake.members, ["keyword"]), intake.registry, args.percent), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on {members}, {records} or {<keyword>}, straight from the archives that its filters leave."""
+    tables = LandingTables(spark, args.landing, Registry.load(args.registry), args.verify)
+    _show_or_save(tables.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a snapshot, and show its first rows or save all of them."""
-    result = queries.by_name()[args.name](spark, args.snapshot)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _show_or_save(queries.by_name()[args.name](spark, args.snapshot), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,7 +240,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--encoding", choices=dialects.ENCODINGS, default=dialects.UTF_8)
         command.add_argument("--delimiter", default=",", help=f"of the members: a character, or {dialects.DETECT}")
         command.add_argument("--binding", choices=dialects.BINDINGS, default="position", help="of fields to columns")
+        command.add_argument("--quote", default=QUOTE)
+        command.add_argument("--escape", default=BACKSLASH, help=f"the quote itself if doubled, or {dialects.DETECT}")
+        command.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
+        command.add_argument("--decompress", action="store_true", help="read members named *.gz or *.bz2 as such")
         command.add_argument("--output-delimiter", default="|")
+        command.add_argument("--output-quote", default=QUOTE)
+        command.add_argument("--output-escape", default=BACKSLASH)
     add("preview", _preview, "landing", "registry", "output")
     add("refresh", _refresh, "landing", "registry", "output")
     add("catch-up", _catch_up, "landing", "registry", "output", "state")
@@ -182,9 +263,31 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("keyword")
     add("recover", _recover, "staging", "output")
     add("upgrade", _upgrade, "registry", "output")
+    compact = add("compact", _compact, "parts", "output")
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    split = add("split", _split, "file", "output")
+    split.add_argument("--piece-bytes", type=int, required=True)
+    for name in ("delimiter", "quote", "escape"):
+        split.add_argument(f"--{name}", default=getattr(RFC_4180, name))
+    export = add("export", _export, "table", "export")
+    export.add_argument("columns", nargs="+", metavar="COLUMN", help="a column to index")
+    export.add_argument("--file-rows", type=int, default=FILE_ROWS)
+    fetch = add("fetch", _fetch, "export")
+    fetch.add_argument("column")
+    fetch.add_argument("--low", help="the least wanted value")
+    fetch.add_argument("--high", help="the greatest wanted value")
+    withdraw = add("withdraw", _withdraw, "table", "history", "reviews")
+    resends = add("resends", _resends, "landing", "registry")
+    resends.add_argument("--percent", type=int, default=80, help="of a member's lines that another must have")
+    keys = add("keys", _keys, "landing", "registry")
+    keys.add_argument("--percent", type=int, default=5, help="of the records that may break a rule")
+    sql = add("sql", _sql, "landing", "registry")
+    sql.add_argument("statement")
+    sql.add_argument("--verify", choices=VERIFY_MODES, default="archive", help="what must be intact to give rows")
     query = add("query", _query, "snapshot")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME")
-    query.add_argument("--save", help="write the result to this new folder, as Parquet")
+    for command in (fetch, withdraw, resends, keys, sql, query):
+        command.add_argument("--save", help="write the result to this new folder, as Parquet")
     return parser
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dropmill.operators import figures, manifests, nesting, observations, routing
 from dropmill.plans import extract, salvage
-from dropmill.plans.intake import Intake
+from dropmill.plans.intake import Intake, contained_resends
+from dropmill.plans.landing_tables import LandingTables
 from dropmill.sinks.reports import report_rows, write_report
 from dropmill.sources import landing
 from dropmill.sources.archives import inspect_archives, members_of
@@ -23,6 +24,12 @@ RESIDENTS_BY_YEAR = """
     WHERE series = :series AND year RLIKE r'\\A[0-9]{{4}}\\z'
     GROUP BY period, year
 """
+RECORDS_BY_MEMBER = """
+    SELECT period, archive_path, entry_no, member, count(*) AS n_records, count(DISTINCT fields[0]) AS n_areas
+    FROM {records}
+    WHERE keyword = :keyword
+    GROUP BY period, archive_path, entry_no, member
+"""
 
 
 def _manifest(snapshot: Snapshot, *columns: str, digest: bool = False) -> DataFrame:
@@ -130,3 +137,18 @@ def query_archives_in_place(spark: SparkSession, folder: str) -> DataFrame:
     intake = Intake.of_all(spark, snapshot.restore_landing(), snapshot.registry)
     population = intake.table(observations.KEYWORD, string_fields(observations.COLUMNS))
     return spark.sql(RESIDENTS_BY_YEAR, {"series": figures.RESIDENTS}, population=population)
+
+
+def archive_source_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and areas of each Population member, by SQL whose filter keeps other members from being read."""
+    snapshot = Snapshot(spark, folder)
+    tables = LandingTables(spark, snapshot.restore_landing(), snapshot.registry)
+    return tables.sql(RECORDS_BY_MEMBER, keyword=observations.KEYWORD)
+
+
+def contained_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of whose distinct lines another member of the keyword has 80% or more, with the best of those."""
+    snapshot = Snapshot(spark, folder)
+    found = contained_resends(Intake.of_all(spark, snapshot.restore_landing(), snapshot.registry))
+    counts, best = ["n_lines", "n_containers"], ["container_path", "container_entry_no", "n_shared"]
+    return found.select("archive_path", "entry_no", "keyword", *counts, *best)

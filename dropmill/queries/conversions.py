@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropmill.functions.text import pipe_line
+from dropmill.functions.text import QUOTE, pipe_line
 from dropmill.operators.dialects import DETECT, Dialect
 from dropmill.operators.published import FILE, fingerprints
 from dropmill.plans import convert, typed_tables
 from dropmill.sinks.datasets import KEYS, values_of
 from dropmill.sources.landing import select_archives
-from dropmill.sources.published import read_dataset_lines, read_file_lines, scan_file_lines
+from dropmill.sources.published import read_dataset_lines, read_dataset_records, read_file_lines, scan_file_lines
 from dropmill.sources.registry import Registry
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import collect_small, concurrently, local_table
@@ -51,6 +51,24 @@ def convert_mixed_dialects(spark: SparkSession, folder: str) -> DataFrame:
     return _published_lines(spark, registry, output)
 
 
+def convert_quoted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on values with line breaks and either kind of escape, published with doubled quotes."""
+    snapshot = Snapshot(spark, folder)
+    (landing, registry), output = _restore(snapshot), snapshot.location("output")
+    dialect = Dialect(escape=DETECT, multi_line=True, output_escape=QUOTE)
+    convert.convert_latest(spark, landing, registry, None, output, dialect=dialect)
+    return read_dataset_records(spark, output, dialect.output)
+
+
+def conversion_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every month; gives the records and the nulls of each column, as counted by the writing pass."""
+    snapshot = Snapshot(spark, folder)
+    conversion = convert.convert_all(spark, *_restore(snapshot), snapshot.location("output"))
+    rows = [(*own[:3], *column) for own in conversion.metrics for column in own.n_nulls.items()]
+    schema = "keyword string, n_expected bigint, n_written bigint, column_name string, n_nulls bigint"
+    return local_table(spark, rows, schema)
+
+
 def _latest_as_files(snapshot: Snapshot, on_collision: str) -> DataFrame:
     spark, output = snapshot.spark, snapshot.location("output")
     landing, registry = _restore(snapshot)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropmill.functions import paths
 from dropmill.operators import encodings, headers, observations, profiles, recognition, records, references
+from dropmill.operators.dependencies import dataset_rules
 from dropmill.operators.published import FILE
 from dropmill.operators.repairs import UNREPAIRED
 from dropmill.plans import extracted, mixed
@@ -108,6 +109,12 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.select("keyword", "position", "column_name", *measures)
 
 
+def dataset_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's minimal keys and column dependencies that at most 5% of its records break."""
+    snapshot = Snapshot(spark, folder)
+    return dataset_rules(snapshot.routed(), snapshot.registry)
+
+
 def unknown_area_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The area codes that other datasets use but no Population record has, with a likely spelling."""
     return references.unknown_codes(Snapshot(spark, folder).routed(), observations.KEYWORD, AREA_REFERENCES)

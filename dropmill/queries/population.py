@@ -46,6 +46,15 @@ def population_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*COLUMNS, "period", "load_id")
 
 
+def withdraw_faulty_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the reviewed rows, then take the loads marked faulty out again; gives what became of each observation."""
+    snapshot = Snapshot(spark, folder)
+    rows, table = snapshot.table("reviewed_rows"), population.current_table(spark, snapshot.location("current"))
+    population.upsert(table, rows, snapshot.location("quarantine"))
+    ledger = population.withdraw_loads(table, rows, snapshot.table("load_reviews").where("faulty"))
+    return ledger.select(*observations.OBSERVATION, "action", "old_load_id", "load_id", "period", "value")
+
+
 def population_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store each observation's revisions, with the months in which each value was in force."""
     snapshot = Snapshot(spark, folder)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.functions.text import strip
+from dropmill.functions.text import line_checksum, strip
 from dropmill.operators import encodings, observations, published
 from dropmill.operators.published import FILE
-from dropmill.plans import output_zone
+from dropmill.plans import compaction, output_zone
 from dropmill.sinks.datasets import write_delimited
+from dropmill.sinks.indexed import IndexedExport, Ranges
 from dropmill.sources.published import read_file_lines, read_folder_lines, scan_file_lines
 from dropmill.sources.registry import string_fields
 from dropmill.sources.snapshot import Snapshot
 from dropmill.workspace import concurrently, local_table
 
+COMPACTED_BYTES = 128 << 10
+REQUESTS = {"areas": {"number": ("0000010", "0000059")}, "years": {"year": ("2006", "2007")}}
+
 
 def delimited_write(spark: SparkSession, folder: str) -> DataFrame:
     """Export the Population rows as pipe text, one folder per month; gives the lines read back."""
@@ -36,6 +42,20 @@ def lossless_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encodings.unescape_text(reader.csv(storage.literal_glob(export)))
 
 
+def indexed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the Population rows with an index, and answer a request by area and one by year from few files."""
+    snapshot = Snapshot(spark, folder)
+    IndexedExport.write(snapshot.table("population_rows"), snapshot.location("export"), ["number", "year"])
+    export = IndexedExport.open(spark, snapshot.location("export"))
+
+    def answer(request: str, ranges: Ranges) -> DataFrame:
+        opened = export.files(ranges).agg(F.sum("n_rows")).scalar().alias("rows_opened")
+        columns = "load_id", "line_no", "number", "year", "series", "value"
+        return export.read(ranges).select(F.lit(request).alias("request"), *columns, opened)
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(answer, *request) for request in REQUESTS.items()]))
+
+
 def publish_period(spark: SparkSession, folder: str) -> DataFrame:
     """Republish the newest month of Population into an existing zone; gives the whole zone."""
     snapshot = Snapshot(spark, folder)
@@ -54,6 +74,16 @@ def merge_parts(spark: SparkSession, folder: str) -> DataFrame:
     return read_file_lines(spark, output)
 
 
+def compact_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack each staging directory's parts into files of 128 KiB; gives each part's file and its lines as read back."""
+    snapshot = Snapshot(spark, folder)
+    staging, output = snapshot.location("staging"), snapshot.location("compacted")
+    snapshot.restore_staging(staging)
+    compaction.compact_parts(spark, staging, output, COMPACTED_BYTES)
+    parts = compaction.trace_lines(spark, output).groupBy(*compaction.PART_KEYS, "out_file", "out_bytes")
+    return parts.agg(F.count("*").alias("n_lines"), F.sum(line_checksum(F.col("line"))).alias("line_sum"))
+
+
 def resume_staged_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Recover after a crash; gives what became of each file, and its size and sum afterwards."""
     snapshot = Snapshot(spark, folder)

@@ -43,6 +43,14 @@ def keyword_route(spark: SparkSession, folder: str) -> DataFrame:
     return routes.select("file_id", "path", "entry_name", "keyword", "n_matches")
 
 
+def route_all_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The entry that claims each extracted file under every valid registry version, through an index of keywords."""
+    snapshot = Snapshot(spark, folder)
+    files = snapshot.table("extracted_files").select("file_id", "path")
+    routes = routing.routes_by_version(files, parse_versions(snapshot.table("schema_docs")))
+    return routes.select("file_id", "version_id", "entry_name", "keyword", "n_matches")
+
+
 def route_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Files to convert again, as the registry of their day treated them differently."""
     snapshot = Snapshot(spark, folder)

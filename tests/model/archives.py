@@ -52,6 +52,38 @@ def convert_mixed_dialects(z: Zones):
             yield *_dataset(member), formats.pipe(formats.convert(fields, member.entry["types"]), ";")
 
 
+def convert_quoted_records(z: Zones):
+    for member in z.usable_latest:
+        text = re.sub(r"\r\n?", "\n", formats.decode(member.data))
+        records = formats.quoted_records(text, escape='"' if re.search('[A-Za-z]""', text) else "\\")
+        for fields in [fields for raw, fields in records if raw.strip(formats.SPACE)][1:]:
+            yield *_dataset(member), formats.pipe(formats.convert(fields, member.entry["types"]), doubled=True)
+
+
+def conversion_metrics(z: Zones):
+    for keyword, members in group(z.usable, lambda member: member.keyword).items():
+        entry, lines = members[0].entry, [line for member in members for line in formats.records(member.data)]
+        rows = [formats.convert(formats.split(line), entry["types"]) for line in lines]
+        for name, values in zip(entry["names"], zip(*rows)):
+            yield keyword, len(rows), len(rows), name.lower(), values.count(None)
+
+
+def archive_source_scan(z: Zones):
+    for member in z.usable:
+        if member.keyword == "Population" and member.lines:
+            areas = {formats.split(line)[0] for line in formats.records(member.data)}
+            yield member.period, member.path, member.no, member.name, len(member.lines), len(areas)
+
+
+def contained_members(z: Zones):
+    for keyword, members in group(z.usable, lambda member: member.keyword).items():
+        sets = {(member.path, member.no): set(member.lines) for member in members if member.lines}
+        for own, lines in sets.items():
+            shared = ((len(lines & theirs), other) for other, theirs in sets.items() if other != own)
+            if found := [(-n, other) for n, other in shared if 5 * n >= 4 * len(lines)]:
+                yield *own, keyword, len(lines), len(found), *min(found)[1], -min(found)[0]
+
+
 def convert_latest_single_file(z: Zones):
     return numbered(_files(z.usable_latest))
 

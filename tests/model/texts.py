@@ -6,8 +6,10 @@ import csv
 import io
 import math
 import re
+from collections import Counter
 from hashlib import sha256
-from itertools import pairwise
+from itertools import combinations, pairwise
+from operator import itemgetter
 
 from tests.model import formats
 from tests.model.archives import numbered
@@ -370,3 +372,32 @@ def residents_per_dwelling(z: Zones):
         if value is not None:
             count = dwellings.get(key)
             yield *key, value, count, count and value / count
+
+
+def route_all_versions(z: Zones):
+    for file in z.extracted:
+        for version in z.valid_versions:
+            if entry := formats.route(file.path, version.entries):
+                n_matches = sum(other["keyword"] in file.path for other in version.entries)
+                yield file.file_id, version.version_id, entry["name"], entry["keyword"], n_matches
+
+
+def all_minimal_rules(records: set[tuple], names: list[str], max_percent: int = 5):
+    """Tries every set of columns with every dependent."""
+    for place, dependent in enumerate([*names, "(record)"]):
+        holding, others = [], [other for other in range(len(names)) if other != place]
+        for columns in (own for size in range(1, len(names) + 1) for own in combinations(others, size)):
+            agreeing = group(records, itemgetter(*columns)).values()
+            n = sum(len(same) - max(Counter((*own, own)[place] for own in same).values()) for same in agreeing)
+            if 100 * n <= max_percent * len(records) and not any(smaller < set(columns) for smaller in holding):
+                holding.append(set(columns))
+                yield "|".join(names[column] for column in columns), dependent, len(records), n
+
+
+def dataset_keys(z: Zones):
+    for keyword, files in group(z.routed(), lambda file: file.keyword).items():
+        entry = z.entry(keyword)
+        rows = (formats.convert(split(line), entry["types"]) for file in files for line in file.records)
+        if records := {tuple(repr(value + 0.0) if type(value) is float else value for value in row) for row in rows}:
+            names = [name.lower() for name in entry["names"]]
+            yield from ((keyword, *rule) for rule in all_minimal_rules(records, names))

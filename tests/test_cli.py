@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -122,3 +123,33 @@ def test_a_second_recovery_leaves_a_newer_file_alone(run, tmp_path):
 def test_query(spark, run, tmp_path, handmade):
     assert run(f"query volume_drift --snapshot {handmade} --save @drift") == 0
     assert "flag" in spark.read.parquet(f"{tmp_path}/drift").columns
+
+
+def test_convert_takes_quoting_and_compression(run, tmp_path):
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes.gz", gzip.compress(b'h\n"a""\nb",1\n')))})
+    options = '--decompress --multi-line --escape " --output-escape " --single-file'
+    assert run(f"convert --landing @in --registry @schemas.json --output @out {options}") == 0
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": b'area|count\n"a""\nb"|1\n'}
+    assert run("split --file @out/2024-08/Homes.csv --output @pieces --piece-bytes 5 --delimiter |") == 0
+    assert [path.parent.name for path in tmp_path.glob("pieces/*/*.txt")] == ["piece_no=2"]
+
+
+def test_catch_up_then_compact(run, tmp_path, caplog):
+    write_tree(tmp_path, {f"in/2024-08/{n}.zip": make_zip(("Homes", f"h\na,{n}")) for n in range(3)})
+    assert run("catch-up --landing @in --registry @schemas.json --output @out --state @state") == 0
+    assert run("compact --parts @out --output @compacted") == 0
+    assert "3 parts packed into 1 files" in caplog.text
+
+
+def test_questions_to_the_archives_and_an_export_of_the_answer(spark, run, tmp_path):
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", "h\na,1\na,2\nb,10"))})
+    zones = f"--landing {tmp_path}/in --registry {tmp_path}/schemas.json"
+    assert main(["sql", "SELECT area, count FROM {Homes}", *zones.split(), "--save", f"{tmp_path}/homes"]) == 0
+    assert run("export --table @homes --export @export count") == 0
+    assert run("fetch --export @export count --low 2 --save @fetched") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fetched")) == [("a", 2), ("b", 10)]
+    assert run(f"keys {zones} --save @keys") == 0
+    assert {row[1:3] for row in rows_of(spark.read.parquet(f"{tmp_path}/keys"))} == {
+        ("count", "(record)"),
+        ("count", "area"),
+    }
