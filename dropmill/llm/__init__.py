@@ -3,6 +3,8 @@
 They all follow the same conventions:
 
 * A null text is an empty text, and bytes that aren't UTF-8 read as U+FFFD.
+* Texts of any length are read whole. A very long one is a chunk of its own in its task.
+* Ties are broken by the data, as each operator states, and never by the order in which tasks run.
 * An operator that judges rows returns every input row once, with its results as further columns.
   Repeated rows get equal results, and an empty table gives an empty result with the same columns.
 * An input column with the name of a result column is replaced. All others pass through untouched.

@@ -11,9 +11,11 @@ only the siblings on the way from its block to the root. So neither a group nor
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
+from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -168,6 +170,44 @@ def build_manifest(
     return Manifest(leaves.drop("width"), materialize(described), root and root.top, blocks, FAN_OUT**block_height)
 
 
+def audit(
+    rows: DataFrame, found: Mapping[str, str], fields: Sequence[str] = DOCUMENT_FIELDS, **options: object
+) -> DataFrame:
+    """Record rows in a manifest, and test against it what was found in their place later.
+
+    ``found`` names, for some ``fields``, the column with the later value. Gives each row's ``id``, ``leaf``,
+    ``subroot``, ``root`` and ``proof_sha256``, the digest of its siblings from the leaf up. ``folded_root`` is the root
+    of the row's version if it has changed, with ``n_copied_nodes``, and otherwise that of its proof. ``verified``
+    says whether that is ``root``. ``options`` and the odd cases are those of :func:`build_manifest`.
+    """
+    recorded, later = [named(name) for name in fields], [named(found.get(name, name)) for name in fields]
+    is_same = reduce(and_, (one.eqNullSafe(other) for one, other in zip(recorded, later)))
+    manifest = build_manifest(rows, fields, carried=[F.when(~is_same, leaf_digest(later)).alias("changed")], **options)
+
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    place, root, changed = ["tree", "position"], F.lit(manifest.root).cast("string"), F.col("row.changed")
+    proven = manifest.proofs().select(
+        *place,
+        "row.id",
+        F.col("digest").alias("leaf"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        F.when(changed.isNull(), fold(F.col("digest"), F.col("proof"))).alias("refolded"),
+    )
+    versions = manifest.versions(manifest.leaves.withColumn("digest", changed))
+    versions = materialize(versions.select(*place, "root", F.size("copies").alias("n_copied_nodes")))
+    folded = F.coalesce("root", "refolded")
+    return proven.join(manifest.trees, "tree").join(versions, place, "left").select(
+        "id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        "proof_sha256",
+        folded.alias("folded_root"),
+        (folded == root).alias("verified"),
+        F.coalesce("n_copied_nodes", F.lit(0)).alias("n_copied_nodes"),
+    )
+
+
 def _parent(digest: Column, step: Column) -> Column:
     return F.sha2(F.concat(step.before, digest, step.after), 256)
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
-from dropmill.llm import bpe, merkle, mixing, quality, secrets
+from dropmill.llm import bpe, mixing, quality, secrets
 from dropmill.llm.embeddings import embedding_classes
 from dropmill.llm.language import fit_language_filters
 from dropmill.llm.near_duplicates import near_duplicate_classes
@@ -88,6 +87,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select("doc_id", *measurements, base_failed, "kept", "failure_bits", "policy_version")
 
 
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those that the present policy would keep without it."""
+    return quality.ablations(quality.write_ledger(table(spark, folder, "documents")))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and the matches that say so."""
     documents = table(spark, folder, "documents")
@@ -162,40 +166,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern", "pattern_verdict")
 
 
-def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in the manifest, and whether its proof shows up a text that has lost its capitals.
-
-    That is tried on a third of the documents. Each of them gets a version of the tree, whose root is compared.
-    """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    tampered = merkle.leaf_digest([lowered if name == "text" else F.col(name) for name in merkle.DOCUMENT_FIELDS])
-    carried = [F.when(_in_fold(3, 0), tampered).alias("tampered")]
-    manifest = merkle.build_manifest(table(spark, folder, "documents"), carried=carried)
-
-    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
-    place, root = ["tree", "position"], F.lit(manifest.root).cast("string")
-    proven = manifest.proofs().select(
-        *place,
-        F.col("row.id").alias("doc_id"),
-        F.col("digest").alias("leaf"),
-        F.sha2(siblings, 256).alias("proof_sha256"),
-        F.when(F.col("row.tampered").isNull(), merkle.fold(F.col("digest"), F.col("proof"))).alias("refolded"),
-    )
-    versions = manifest.versions(manifest.leaves.withColumn("digest", F.col("row.tampered")))
-    versions = materialize(versions.select(*place, "root", F.size("copies").alias("n_copied_nodes")))
-    folded = F.coalesce("root", "refolded")
-    return proven.join(manifest.trees, "tree").join(versions, place, "left").select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        root.alias("root"),
-        "proof_sha256",
-        folded.alias("folded_root"),
-        (folded == root).alias("verified"),
-        F.coalesce("n_copied_nodes", F.lit(0)).alias("n_copied_nodes"),
-    )
-
-
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by BM25."""
     items = table(spark, folder, "benchmark").select("item_id", "text")

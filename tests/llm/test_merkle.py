@@ -1,15 +1,15 @@
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from dropmill.llm import queries
-from dropmill.llm.merkle import DOCUMENT_FIELDS, Node, build_manifest, fold
+from dropmill.llm.merkle import DOCUMENT_FIELDS, Node, audit, build_manifest, fold
 from dropmill.workspace import local_table
 from tests.helpers import assert_rows
-from tests.llm import corpus, plain
+from tests.llm import corpus
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -46,19 +46,16 @@ def root_with(leaves: list[list[str]], tree: int, position: int, leaf: str) -> s
     return climb([climb(own)[0] for own in changed])[0]
 
 
-def audit(documents: list[dict]):
+def rebuild_for_each(documents: list[dict], later: Callable[[dict], dict]):
     trees = forest(documents)
     leaves = [list(map(leaf_of, tree)) for tree in trees]
     subroots = [climb(own)[0] for own in leaves]
     for tree, members in enumerate(trees):
         root, upper = climb(subroots, tree)
         for position, document in enumerate(members):
-            id, text, leaf = document["doc_id"], document["text"], leaves[tree][position]
-            if id is not None and plain.fold(id, 3) == 0 and text is not None:
-                document = {**document, "text": text.encode().lower().decode()}
             proof = digest(*climb(leaves[tree], position)[1], *upper)
-            folded = root_with(leaves, tree, position, leaf_of(document))
-            yield id, leaf, subroots[tree], root, proof, folded, folded == root
+            folded = root_with(leaves, tree, position, leaf_of(document | later(document)))
+            yield document["doc_id"], leaves[tree][position], subroots[tree], root, proof, folded, folded == root
 
 
 def in_groups(sizes: list[int]) -> list[tuple]:
@@ -96,15 +93,11 @@ def test_blocks_of_any_height_give_the_same_roots_proofs_and_versions(spark, siz
     assert_rows(versions.drop("copies"), [(*edit, root_with(leaves, *edit)) for edit in edits])
 
 
-def test_query_equals_building_every_version_anew(spark, generated, generated_table):
-    found = queries.manifest_audit(spark, generated)
-    assert_rows(found.drop("n_copied_nodes"), audit(generated_table("documents")))
-
-
-def test_odd_rows(spark, odd, tmp_path):
-    odd.write.parquet(str(tmp_path / "documents.parquet"))
-    found = queries.manifest_audit(spark, str(tmp_path))
-    assert_rows(found.drop("n_copied_nodes"), audit([dict(zip(COLUMNS, row)) for row in corpus.ODD_ROWS]))
+def test_an_audit_of_odd_rows_equals_building_every_version_anew(odd):
+    found = audit(odd.withColumn("moved to", F.when(F.col("source") != "s1", "s2")), {"source": "moved to"})
+    documents = [dict(zip(COLUMNS, row)) for row in corpus.ODD_ROWS]
+    expected = rebuild_for_each(documents, lambda own: {"source": None if own["source"] in (None, "s1") else "s2"})
+    assert_rows(found.drop("n_copied_nodes"), expected)
 
 
 def test_empty_table(empty):
