@@ -1,7 +1,8 @@
 """From raw documents to token ids: remove abuse, near copies and secrets, mix the sources, and encode.
 
 Each stage takes a session, the documents that the stage before it left, and the snapshot's folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever those are called. Every stage reads texts of any
+length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
