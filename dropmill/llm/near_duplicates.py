@@ -10,21 +10,24 @@ bucket is capped, and no pairs are emitted but links that join two classes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import block_of, look_up, named, per_group, private_name, text_of
+from dropmill.llm.frames import block_of, freeing_shuffles, look_up, named, per_group, private_name, text_of
 from dropmill.llm.weighted_minhash import Sampler, Shingles, TfIdf, fit_tf_idf
 from dropmill.llm.words import GOLDEN, as_numpy, scramble
 from dropmill.operators.groups import connected_components
-from dropmill.workspace import materialize
+from dropmill.workspace import intermediates, materialize, new_folder, store
 
 # Sums of weights in another order differ by far less.
 _ROUNDING_MARGIN = 1e-12
 _SIEVE_CELLS = 1 << 22
+# The most texts in a block, however short they are. A pivot is cheap to repeat, so its blocks are small.
+_PIVOT_BLOCK_ROWS, _BLOCK_ROWS = 128, 512
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,13 @@ def _digest(text: Column) -> Column:
 
 def _classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFrame:
     """A stored row for each distinct text: ``digest``, ``class_id``, ``class_size`` and ``keeper``."""
+    spark = documents.sparkSession
+    folder = new_folder(spark, "table")
+    with intermediates(spark), freeing_shuffles(spark):
+        return store(_find_classes(documents, search, id, text), folder)
+
+
+def _find_classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFrame:
     rows = documents.select(named(id).alias("id"), text_of(text).alias("text"))
     weights = fit_tf_idf(rows, search.shingle_words)
     rows = rows.withColumn("digest", _digest(F.col("text")))
@@ -82,24 +92,24 @@ def _classes(documents: DataFrame, search: Search, id: str, text: str) -> DataFr
     members = _bucket_members(nodes)
     texts = _texts_of(members, nodes, rows)
 
-    def verify(comparisons: DataFrame) -> DataFrame:
-        tiles = _tiles(materialize(comparisons), search.block_bytes).join(texts, "node")
-        keys, threshold = ["group", "left_block", "right_block"], search.threshold - _ROUNDING_MARGIN
-        return per_group(tiles, keys, lambda tile: _link_tile(tile, weights, threshold), "node bigint, root bigint")
+    def verify(comparisons: DataFrame, block_rows: int) -> DataFrame:
+        tiles, work = _tiles(materialize(comparisons), search.block_bytes, block_rows)
+        link = partial(_link_tile, weights=weights, threshold=search.threshold - _ROUNDING_MARGIN)
+        keys = ["group", "left_block", "right_block"]
+        return per_group(tiles.join(texts, "node"), keys, link, "node bigint, root bigint", work)
 
-    components = materialize(connected_components(verify(_against_pivots(members)), "node", "root"))
-    links = components.union(verify(_across_classes(members, components)))
-    labelled = materialize(_with_component(nodes.drop("bands", "frequencies"), connected_components(links, "node", "root")))
+    components = materialize(connected_components(verify(_against_pivots(members), _PIVOT_BLOCK_ROWS), "node", "root"))
+    links = components.union(verify(_across_classes(members, components), _BLOCK_ROWS))
+    components = connected_components(links, "node", "root")
+    labelled = materialize(_with_component(nodes.drop("bands", "frequencies"), components))
     classes = labelled.groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("least"), F.sum("n_rows").alias("class_size")
     )
-    return materialize(
-        labelled.join(materialize(classes), "component").select(
-            "digest",
-            F.col("least.id").alias("class_id"),
-            "class_size",
-            (F.col("least.digest") == F.col("digest")).alias("keeper"),
-        )
+    return labelled.join(materialize(classes), "component").select(
+        "digest",
+        F.col("least.id").alias("class_id"),
+        "class_size",
+        (F.col("least.digest") == F.col("digest")).alias("keeper"),
     )
 
 
@@ -175,22 +185,30 @@ def _across_classes(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.select("group", "node", "component", "size", F.explode(sides).alias("left")).distinct()
 
 
-def _tiles(comparisons: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut both sides of each group into blocks, and repeat each node for the blocks of the other side."""
+def _tiles(comparisons: DataFrame, block_bytes: int, block_rows: int) -> tuple[DataFrame, int]:
+    """Cut both sides of each group into blocks, and repeat each node for the blocks of the other side.
+
+    Also gives the number of full blocks that all tiles together amount to.
+    """
     left, size = F.col("left"), F.col("size")
     # A text above the block size counts as one block, so that there are never more blocks than texts.
-    capped = F.least(size, F.lit(block_bytes))
+    capped = F.greatest(F.least(size, F.lit(block_bytes)), F.lit(block_bytes // block_rows))
+    fills = [(F.sum(F.when(side, capped)) / block_bytes) for side in (left, ~left)]
     blocks = comparisons.groupBy("group").agg(
-        F.ceil(F.sum(F.when(left, capped)) / block_bytes).alias("n_left"),
-        F.ceil(F.sum(F.when(~left, capped)) / block_bytes).alias("n_right"),
+        F.ceil(fills[0]).alias("n_left"),
+        F.ceil(fills[1]).alias("n_right"),
+        (fills[0] * F.ceil(fills[1]) + fills[1] * F.ceil(fills[0])).alias("work"),
     )
+    blocks = materialize(blocks)
+    n_full_blocks = blocks.agg(F.ceil(F.sum("work"))).first()[0] or 0
 
     def blocks_on(own_side: Column, n_blocks: str) -> Column:
         own = F.array(block_of(F.col("node"), F.col(n_blocks)))
         return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
 
-    dealt = comparisons.join(materialize(blocks), "group").withColumn("left_block", blocks_on(left, "n_left"))
-    return dealt.withColumn("right_block", blocks_on(~left, "n_right")).drop("size", "n_left", "n_right")
+    dealt = comparisons.join(blocks, "group").withColumn("left_block", blocks_on(left, "n_left"))
+    dealt = dealt.withColumn("right_block", blocks_on(~left, "n_right"))
+    return dealt.drop("size", "n_left", "n_right", "work"), n_full_blocks
 
 
 def _link_tile(tile: pa.Table, weights: TfIdf, threshold: float) -> list[np.ndarray]:

@@ -11,13 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from dropmill.llm.exchange import FAN_OUT, PARCELS, Exchange, received
 from dropmill.llm.frames import ChunkFunction, block_of, per_group, per_group_pair
-from dropmill.llm.words import GOLDEN, Words, as_numpy, offsets_of, ranges, scramble
+from dropmill.llm.words import GOLDEN, Words, dense_ids, offsets_of, ranges, scramble, word_keys
 
 _BLOCK_BYTES = 3 << 20
-_BLOCKS_PER_SLICE = 2
 # What a row costs beside its text, so that a block of short texts is bounded too.
 _ROW_BYTES = 100
 _SAMPLED_AT_ONCE = 256
@@ -35,9 +34,7 @@ class Shingles:
     def of(cls, texts: pa.Array, width: int) -> Shingles:
         """Counts of the lower-cased windows of ``width`` words. A shorter text is one shingle, also if empty."""
         words = Words.of(pc.utf8_lower(texts))
-        spellings = as_numpy(words.vocabulary.cast(pa.binary()))
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        n_words = words.counts()
+        word_hashes, n_words = word_keys(words.vocabulary), words.counts()
         padded = np.zeros(len(words.ids) + width * (len(texts) + 1), np.uint64)
         padded[np.arange(len(words.ids)) + width * words.rows.astype(np.int64)] = word_hashes[words.ids]
         windows = padded[:-width].copy()
@@ -78,6 +75,7 @@ class TfIdf:
     width: int
     n_texts: int
     n_blocks: int
+    fan_out: int = FAN_OUT
 
     def weigh(self, texts: pa.Array, frequencies: pa.Array) -> Shingles:
         """Weigh texts by the ``frequencies`` that :meth:`per_block` has packed for each."""
@@ -86,40 +84,39 @@ class TfIdf:
     def per_block(self, rows: DataFrame, function: ChunkFunction, schema: str) -> DataFrame:
         """Apply ``function`` to blocks of rows, their weighted shingles, and each text's packed frequencies.
 
-        Frequencies are exact. Each block sends its distinct shingles, sorted, to the slices of the hash range.
-        A slice adds them up and answers in the same order, so no shingle travels twice and no task holds more
-        than a block or a slice. Rows are dealt by all their columns, which spreads groups of copies.
+        Frequencies are exact. Each block sends its distinct shingles to the slices of the hash range. A slice adds
+        them up, and answers only for those that other blocks have too, by their place in the block. So no shingle
+        travels twice, and no task holds more than a block or a slice. Rows are dealt by all their columns, which
+        spreads groups of copies.
         """
-        n_slices = math.ceil(self.n_blocks / _BLOCKS_PER_SLICE)
-        bounds = np.arange(1, n_slices, dtype=np.uint64) * np.uint64((2**64 - 1) // n_slices)
+        exchange = Exchange(self.n_blocks, self.fan_out)
 
         def ask(block: pa.Table) -> list:
             shingles = Shingles.of(block["text"].combine_chunks(), self.width)
             hashes, counts = np.unique(shingles.hashes, return_counts=True)
-            cuts = np.searchsorted(hashes, bounds)
-            hashes, counts = np.split(hashes, cuts), np.split(counts, cuts)
-            used = [index for index, part in enumerate(hashes) if len(part)]
-            own = [block["block"][0].as_py()] * len(used)
-            return [own, used, [hashes[i].tobytes() for i in used], [_pack(counts[i]) for i in used]]
-
-        def answer(asked: pa.Table) -> list:
-            parts = [np.frombuffer(part, np.uint64) for part in asked["hashes"].to_pylist()]
-            shingles = np.unique(np.concatenate(parts), return_inverse=True)[1]
-            totals = np.bincount(shingles, _unpack(asked["counts"]))[shingles]
-            answers = np.split(totals, np.cumsum(list(map(len, parts)))[:-1])
-            return [as_numpy(asked["block"]), as_numpy(asked["slice"]), list(map(_pack, answers))]
+            numbers = np.stack([np.full(len(hashes), block["slice"][0].as_py()), np.arange(len(hashes)), counts])
+            slices = (hashes >> np.uint64(32)) * np.uint64(self.n_blocks) >> np.uint64(32)
+            return exchange.send(slices, np.vstack([numbers.astype(np.uint64), hashes]))
+
+        def answer(parcels: pa.Table) -> list:
+            blocks, places, counts, hashes = received(parcels)
+            shingles = dense_ids(hashes)
+            totals = np.bincount(shingles, counts).astype(np.uint64)[shingles]
+            shared = totals > counts
+            return exchange.send(blocks[shared], np.stack([places[shared], totals[shared]]))
 
         def apply(block: pa.Table, answers: pa.Table) -> list:
             shingles = Shingles.of(block["text"].combine_chunks(), self.width)
-            totals = _unpack(answers.sort_by("slice")["counts"])
-            frequencies = totals[np.unique(shingles.hashes, return_inverse=True)[1]]
-            packed = list(map(_pack, np.split(frequencies, shingles.offsets[1:-1])))
-            return function(block, self._weighted(shingles, frequencies), packed)
-
-        blocks = rows.withColumn("block", block_of(F.struct(*rows.columns), F.lit(self.n_blocks)))
-        asked = per_group(blocks, ["block"], ask, "block bigint, slice bigint, hashes binary, counts binary")
-        answers = per_group(asked, ["slice"], answer, "block bigint, slice bigint, counts binary")
-        return per_group_pair(blocks, answers, ["block"], apply, schema)
+            _, places, totals = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+            if len(answers):
+                totals.put(*received(answers).astype(np.int64))
+            packed = list(map(_pack, np.split(totals[places], shingles.offsets[1:-1])))
+            return function(block, self._weighted(shingles, totals[places]), packed)
+
+        blocks = rows.withColumn("slice", block_of(F.struct(*rows.columns), F.lit(self.n_blocks)))
+        asked = exchange.deliver(per_group(blocks, ["slice"], ask, PARCELS, self.n_blocks))
+        answers = exchange.deliver(per_group(asked, ["slice"], answer, PARCELS, self.n_blocks))
+        return per_group_pair(blocks, answers, ["slice"], apply, schema, self.n_blocks)
 
     def _weighted(self, shingles: Shingles, frequencies: np.ndarray) -> Shingles:
         idf = 1 + np.log10(self.n_texts / frequencies)

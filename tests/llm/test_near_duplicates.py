@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def test_all_frequencies_are_exact(spark, block_bytes):
     texts = [prose(seed, 40) + f" {prose(1000 + seed % 4, 10)}" * (seed % 5 > 0) for seed in range(100)]
     texts += [texts[0], texts[1], texts[1], ""]
     rows = corpus.documents(spark, texts).repartition(3).select("doc_id", "text")
-    weights = fit_tf_idf(rows, block_bytes=block_bytes)
+    weights = replace(fit_tf_idf(rows, block_bytes=block_bytes), fan_out=8)
 
     def listed(block, shingles, frequencies):
         again = weights.weigh(block["text"].combine_chunks(), pa.array(frequencies))
