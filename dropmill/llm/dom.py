@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
@@ -18,6 +18,8 @@ BLOCKS = (CONTAINERS - {"body"}) | HEADINGS | frozenset(
 )
 UNSEEN = "iframe noembed noframes noscript script style template textarea title".split()
 CONTROLS = frozenset("audio button canvas object select svg video".split())
+DECLARED = ("article", "main")
+PHRASES = frozenset("a b em font i ins label small span strong".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Start tags that end an open element, and the elements beyond which they don't look for it.
 IMPLIED_ENDS = {
@@ -28,18 +30,25 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Words in a class, id or role by which pages say that an element isn't their article.
+# Words in a class, id or role by which pages say that an element isn't their article, and words that may stand
+# beside them in one name without changing that.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies copyright dialog footer login masthead menu modal nav navbar"
     " navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+PLACING_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global item left links list main page panel post"
+    " posts primary reader right secondary section site slot top unit user wrap wrapper".split()
+)
 TEXT = "#text"
 # Deeper elements are read as if they lay at this depth, which keeps all their text.
 MAX_DEPTH = 120
 
-_EQUAL_TEXT_WEIGHT = 20
+EQUAL_TEXT_WEIGHT, EQUAL_NAME_WEIGHT = 20, 10
+
+_MENU_LINK_SHARE = 0.8
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({'|'.join(UNSEEN)})(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"
@@ -54,33 +63,44 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element, labelled with its tag and the words that name it, or a block of text.
+    """An element with the words that ``name`` it, or a block of text.
 
     ``furniture`` is an element that the markup itself sets apart from the article. A block has a ``key``
-    that is equal for equal texts, and counts its characters outside links and in them.
+    that is equal for equal texts, and counts its ``chars`` outside links.
     """
 
     tag: str
-    label: str
-    children: list[Node] = field(default_factory=list)
+    name: str = ""
     furniture: bool = False
+    children: list[Node] = field(default_factory=list)
     text: str = ""
     key: int = 0
-    plain_chars: int = 0
-    link_chars: int = 0
+    chars: int = 0
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it, in page order."""
+    @property
+    def label(self) -> tuple[str, str]:
+        return self.tag, self.name
+
+    def walk(self, enters: Callable[[Node], bool] | None = None) -> Iterator[Node]:
+        """This node and all below it, in page order, but only through the nodes that it ``enters``."""
         pending = [self]
         while pending:
             node = pending.pop()
-            yield node
-            pending += node.children[::-1]
+            if enters is None or enters(node):
+                yield node
+                pending += node.children[::-1]
+
+
+def key_of(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def parse(page: str) -> Node:
-    """Read any text as HTML, as forgivingly as a browser. Inline elements dissolve into their block."""
-    builder, parts = _Builder(), _MARKUP.split(page)
+def parse(page: str, use_markup: bool = True) -> Node:
+    """Read any text as HTML, as forgivingly as a browser. Inline elements dissolve into their block.
+
+    With ``use_markup``, furniture is marked, and the text of inline elements that are furniture is left out.
+    """
+    builder, parts = _Builder(use_markup), _MARKUP.split(page)
     for place in range(0, len(parts) - 1, 5):
         text, _, closing, tag, attributes = parts[place : place + 5]
         if text:
@@ -91,31 +111,53 @@ def parse(page: str) -> Node:
             builder.start(tag.lower(), attributes)
     builder.add_text(parts[-1])
     builder.end_block()
+    if use_markup:
+        _mark_menus(builder.open[0])
     return builder.open[0]
 
 
+def _mark_menus(node: Node) -> tuple[int, int]:
+    """Mark groups of little but links, except in an article or after a title. Gives all characters and plain ones."""
+    total, plain = len(node.text), node.chars
+    is_prose = node.tag == "article"
+    for child in node.children:
+        is_prose = is_prose or child.tag == "h1"
+        below = [(len(own.text), own.chars) for own in child.walk()] if is_prose else [_mark_menus(child)]
+        total, plain = total + sum(n for n, _ in below), plain + sum(n for _, n in below)
+    if node.tag in ("ul", "ol", "div", "table") and not is_prose and total - plain > _MENU_LINK_SHARE * total:
+        node.furniture = True
+    return (0, 0) if node.furniture else (total, plain)
+
+
 class _Builder:
-    def __init__(self) -> None:
-        self.open = [Node("body", "body")]
+    def __init__(self, use_markup: bool) -> None:
+        self.open = [Node("body")]
+        self._use_markup = use_markup
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        # The open inline elements from one that is furniture on.
+        self._muted: list[str] = []
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
-        if self._in_link:
-            self._link_chars += len(text)
+        if not self._muted:
+            self._pieces.append(html.unescape(text))
+            self._link_chars += len(text) * self._in_link
 
     def end_block(self) -> None:
+        self._muted = []
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                key, linked = xxh3_64_intdigest(text.encode()) >> 1, min(self._link_chars, len(text))
-                self.open[-1].children.append(Node(TEXT, TEXT, [], False, text, key, len(text) - linked, linked))
+                # A title is often a link to its own page.
+                linked = 0 if self.open[-1].tag == "h1" else min(self._link_chars, len(text))
+                self.open[-1].children.append(Node(TEXT, text=text, key=key_of(text), chars=len(text) - linked))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = True
+        if tag in PHRASES:
+            self._in_link |= tag == "a"
+            if tag in self._muted or (attributes and not self._muted and self._element(tag, attributes).furniture):
+                self._muted.append(tag)
         elif tag in BLOCKS or (tag in CONTROLS and not attributes.endswith("/")):
             self.end_block()
             current = self.open[-1].tag
@@ -131,8 +173,10 @@ class _Builder:
             self.end_block()
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
+        if tag in PHRASES:
+            self._in_link &= tag != "a"
+            if tag in self._muted:
+                self._muted.pop()
         elif tag in BLOCKS or tag in CONTROLS:
             self.end_block()
             self._in_link = False
@@ -147,39 +191,49 @@ class _Builder:
                 return
 
     def _element(self, tag: str, attributes: str) -> Node:
-        words, hidden = [], False
-        if attributes:
-            names = " ".join(map("".join, _NAMING.findall(attributes)))
-            words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
-            hidden = _HIDING.search(attributes) is not None
-        header = tag == "header" or "header" in words
-        page_header = header and not any(node.tag in ("article", "main") for node in self.open)
-        named_so = tag not in ("article", "main") or not {"comment", "related"}.isdisjoint(words)
-        furniture = tag in FURNITURE or tag in CONTROLS or page_header or hidden
-        return Node(tag, " ".join([tag, *words]), [], furniture or (named_so and not FURNITURE_WORDS.isdisjoint(words)))
+        names = " ".join(map("".join, _NAMING.findall(attributes))).split() if attributes else []
+        names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+        furniture = self._use_markup and self._is_furniture(tag, names, attributes)
+        return Node(tag, " ".join(sorted(set().union(*names))), furniture)
+
+    def _is_furniture(self, tag: str, names: list[set[str]], attributes: str) -> bool:
+        """A name counts only as a whole: ``site-footer`` does, but ``no-sidebar`` and ``binary-search`` don't."""
+        if tag in FURNITURE or tag in CONTROLS or (attributes and _HIDING.search(attributes)):
+            return True
+        cues = [telling for name in names if (telling := name - PLACING_WORDS)]
+        if tag == "header" or ({"header"} in cues and tag == "div"):
+            return not any(node.tag in DECLARED for node in self.open)
+        if tag in HEADINGS:
+            return False
+        return any(cue <= ({"comment", "related"} if tag in DECLARED else FURNITURE_WORDS) for cue in cues)
 
 
 def match_trees(one: Node, other: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching (Yang, 1991): the most pairs of nodes that keeps labels, parents and order.
+    """Simple tree matching (Yang, 1991): the heaviest set of pairs of nodes that keeps tags, parents and order.
 
-    Equal texts count for many nodes, so that constant text anchors the alignment.
+    Furniture matches only furniture. Equal texts and equal names count for many nodes, and so anchor the alignment.
     """
-    return _match(one, other)[1] if one.label == other.label else []
+    return _match(one, other)[1] if _alike(one, other) else []
+
+
+def _alike(one: Node, other: Node) -> bool:
+    return one.tag == other.tag and one.furniture == other.furniture
 
 
 def _match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if one.tag == TEXT:
-        return _EQUAL_TEXT_WEIGHT if one.key == other.key else 1, [(one, other)]
-    if len(one.children) == 1 == len(other.children) and one.children[0].label == other.children[0].label:
+        return EQUAL_TEXT_WEIGHT if one.key == other.key else 1, [(one, other)]
+    own = EQUAL_NAME_WEIGHT if one.name and one.name == other.name else 1
+    if len(one.children) == 1 == len(other.children) and _alike(one.children[0], other.children[0]):
         weight, pairs = _match(one.children[0], other.children[0])
-        return weight + 1, [(one, other), *pairs]
+        return weight + own, [(one, other), *pairs]
     # A cell is the best weight for two prefixes of the children, and the chain of matches that gives it.
     above = [(0, None)] * (len(other.children) + 1)
     for mine in one.children:
         row = [(0, None)]
         for column, theirs in enumerate(other.children):
             best = above[column + 1] if above[column + 1][0] >= row[column][0] else row[column]
-            if mine.label == theirs.label:
+            if _alike(mine, theirs):
                 weight, pairs = _match(mine, theirs)
                 if above[column][0] + weight > best[0]:
                     best = above[column][0] + weight, (pairs, above[column][1])
@@ -189,4 +243,4 @@ def _match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     while chain:
         matched += chain[0]
         chain = chain[1]
-    return weight + 1, matched
+    return weight + own, matched

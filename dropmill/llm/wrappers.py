@@ -1,15 +1,17 @@
 """Main-text extraction by wrapper induction: the pages of a host tell which parts of them are template.
 
-Every distinct page is aligned with one seed page of its host. A block that has the same text in most of
-them is template. The others are slots, and the element that holds most of the text that is new from page
-to page is the main slot. Alignments are counted by aggregates, so a host of any size is never in one task.
+Every distinct page is aligned, whole, with one seed page of its host. A block that has the same text in most of
+them is template. The others are slots, and the element that holds the text which is new from page to page is the main
+slot. Alignments are counted by aggregates, so a host of any size is never in one task.
 
-Menus, adverts and comments vary too. What the markup itself names as such carries no weight and is left out.
+Menus, adverts and comments vary too. Where the markup names an element as such, that weighs against it, and it is
+left out unless it turns out to hold the host's main varying text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,16 +19,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from dropmill.llm.dom import CONTAINERS, TEXT, Node, match_trees, parse
+from dropmill.llm.dom import HEADINGS, TEXT, Node, key_of, match_trees, parse
 from dropmill.llm.frames import annotate, look_up, named, per_chunk, private_name, text_of
+from dropmill.llm.slots import Slots, counters
 from dropmill.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_DECLARED = ("article", "main")
-_MAIN_SHARE = 0.7
-_MENU_LINK_SHARE = 0.8
 _RUN_ENDS = 8
 
 
@@ -34,29 +33,36 @@ _RUN_ENDS = 8
 class Rules:
     """A text is constant from so many pages on, and that share of its host's pages.
 
-    Inside an ``<article>`` the bar is higher, as a few articles may well share a line. Without
-    ``use_markup``, nothing is taken for furniture by its tag, class or links.
+    Inside an ``<article>`` the bar is higher, as a few articles may well share a line. That share also holds
+    for any other element that opens with a varying title. Without ``use_markup``, nothing is taken for furniture
+    by its tag, class or links.
     """
 
     min_pages: int = 2
     min_share: float = 0.6
+    min_pages_under_title: int = 3
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.9
     use_markup: bool = True
 
 
 def induce_wrappers(pages: DataFrame, rules: Rules = Rules(), url: str = "url", html: str = "html") -> DataFrame:
-    """A stored row for each ``host``, with its ``wrapper``. Pages with equal texts count once."""
+    """A stored row for each ``host``, with its ``wrapper``.
+
+    Pages that differ only in furniture and counters are copies of one article, and count once. The seed is the
+    shortest page of the commonest layout; ties go by the pages' outlines, so every run picks the same one.
+    """
 
     def outline(htmls: pa.Array) -> list:
-        trees = [_read(page.as_py(), rules) for page in htmls]
-        return [[json.dumps(_to_lists(tree), separators=(",", ":")) for tree in trees], list(map(_layout, trees))]
+        trees = [parse(page.as_py(), rules.use_markup) for page in htmls]
+        outlines = [json.dumps(_to_lists(tree), separators=(",", ":")) for tree in trees]
+        return [outlines, list(map(_layout, trees)), list(map(_content_key, trees))]
 
     hosted = pages.select(_host(url).alias("host"), text_of(html).alias("html")).where(F.col("host").isNotNull())
-    outlines = annotate(hosted, outline, [F.col("html")], "outline string, layout bigint").drop("html")
-    outlines = materialize(outlines.distinct())
+    outlines = annotate(hosted, outline, [F.col("html")], "outline string, layout bigint, content bigint")
+    distinct = outlines.groupBy("host", "content").agg(F.min(F.struct("outline", "layout")).alias("page"))
+    outlines = materialize(distinct.select("host", "page.*"))
 
-    # The seed is the shortest page of the commonest layout: all the template, and little else to align.
     shortest = F.min(F.struct(F.length("outline"), "outline"))["outline"]
     layouts = outlines.groupBy("host", "layout").agg(F.count("*").alias("n"), shortest.alias("seed"))
     seeds = layouts.groupBy("host").agg(
@@ -91,110 +97,77 @@ def extract_main_text(
 
     Character references are decoded and white space in a block becomes one space. A null or empty page
     gives an empty text. A page without a host, or unlike its host's seed, is its own wrapper, as is the only
-    page of a host. ``wrappers`` are induced from ``pages`` unless given, say from an earlier crawl.
+    page of a host. Where no element stands out as the main slot, all varying text is kept. ``wrappers`` are
+    induced from ``pages`` unless given, say from an earlier crawl.
     """
     wrappers = induce_wrappers(pages, rules, url, html) if wrappers is None else wrappers
     found = private_name("wrapper")
 
     def extract(htmls: pa.Array, descriptions: pa.Array) -> list[list[str]]:
         distinct = descriptions.dictionary_encode()
-        compiled = [_Wrapper(json.loads(description.as_py()), rules) for description in distinct.dictionary]
+        described = (json.loads(description.as_py()) for description in distinct.dictionary)
+        compiled = [_Wrapper(own, rules) if own["n_pages"] > 1 else None for own in described]
         own = (None if index is None else compiled[index] for index in distinct.indices.to_pylist())
-        return [[_main_text(_read(page.as_py(), rules), wrapper) for page, wrapper in zip(htmls, own)]]
+        return [[_main_text(parse(page.as_py(), rules.use_markup), wrapper) for page, wrapper in zip(htmls, own)]]
 
     wrapped = look_up(pages, _host(url), wrappers.select("host", F.col("wrapper").alias(found)))
     return annotate(wrapped, extract, [text_of(html), F.col(found)], "text string").drop(found)
 
 
 class _Wrapper:
-    """A seed tree with the text of each of its constant blocks, those of its long runs, and its main slot."""
+    """A seed tree with the text of each of its constant blocks, those of its long runs, and its slots."""
 
     def __init__(self, description: dict, rules: Rules) -> None:
         self.seed, self.runs = _seed_tree(description["seed"])
         nodes = list(self.seed.walk())
         in_article = {inner for node in nodes if node.tag == "article" for inner in node.walk()}
-        constants, varying, constant_chars = {}, {}, 0
+        changing = {nodes[slot["slot"]] for slot in description["slots"] if slot["chars"] > slot["top"]["chars"]}
+        titles = {node for node in nodes if node.tag == "h1" and not changing.isdisjoint(node.children)}
+        under_title = {inner for node in nodes[1:] if titles.intersection(node.children[:1]) for inner in node.walk()}
+        self.constants, varying = {}, {}
 
         def is_constant(node: Node, n_pages: int) -> bool:
             pages, share = rules.min_pages, rules.min_share
             if node in in_article:
                 pages, share = rules.min_pages_in_article, rules.min_share_in_article
+            elif node in under_title:
+                pages, share = rules.min_pages_under_title, rules.min_share_in_article
             return n_pages >= max(pages, share * description["n_pages"])
 
         for slot in description["slots"]:
             node, top = nodes[slot["slot"]], slot["top"]
             varying[node] = slot["chars"]
             if node.tag == TEXT and is_constant(node, top["n"]):
-                constants[node] = top["key"]
+                self.constants[node] = top["key"]
                 varying[node] -= top["chars"]
-                constant_chars += top["chars"]
-        self.run_constants, counted = defaultdict(set), set(constants.values())
+        self.run_constants, counted = defaultdict(set), set(self.constants.values())
         for block in description.get("runs", ()):
             if is_constant(node := nodes[block["slot"]], block["n"]):
                 self.run_constants[node].add(block["key"])
                 if block["key"] not in counted:
                     counted.add(block["key"])
                     varying[node] = max(varying.get(node, 0) - block["chars"], 0)
-                    constant_chars += block["chars"]
-        # Where next to nothing varies, the pages are copies of one article and tell nothing apart.
-        self.informative = 4 * sum(varying.values()) >= constant_chars
-        self.constants, self.main = constants, _main_slot(self.seed, varying)
+        self.slots = Slots(self.seed, varying, compared=True)
 
 
 def _host(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(named(url).cast("string"), _HOST, 1)), F.lit(""))
 
 
-def _read(page: str, rules: Rules) -> Node:
-    tree = parse(page)
-    if rules.use_markup:
-        _empty_furniture(tree, tree, in_article=False)
-    return tree
-
-
-def _empty_furniture(node: Node, page: Node, in_article: bool) -> tuple[int, int]:
-    """Leave furniture and menus as bare elements, and count the plain and linked characters that remain."""
-    if node.furniture and not _wraps_article(node, page):
-        node.children = []
-    plain, linked = node.plain_chars, node.link_chars
-    for child in node.children:
-        if child.tag == TEXT:
-            plain, linked = plain + child.plain_chars, linked + child.link_chars
-        else:
-            below = _empty_furniture(child, page, in_article or node.tag == "article")
-            plain, linked = plain + below[0], linked + below[1]
-    grouping = node.tag in ("ul", "ol", "div", "table")
-    if grouping and not in_article and linked > _MENU_LINK_SHARE * (plain + linked):
-        node.children, plain, linked = [], 0, 0
-    return plain, linked
-
-
-def _wraps_article(node: Node, page: Node) -> bool:
-    """Some pages lie inside a form as a whole, or inside an element that is named for its sidebar."""
-    tags = {inner.tag for inner in node.walk()} if node.tag in ("div", "form") else set()
-    if "main" in tags or {"article", "h1"} <= tags:
-        return True
-
-    def chars(root: Node) -> int:
-        return sum(inner.plain_chars for inner in root.walk())
-
-    return {"h1", "p"} <= tags and chars(node) > _MAIN_SHARE * chars(page)
-
-
 def _to_lists(node: Node) -> list:
     if node.tag == TEXT:
-        return [node.key, node.plain_chars]
-    return [node.label, *map(_to_lists, node.children)]
+        return [node.key, node.chars]
+    return [node.tag, node.name, int(node.furniture), *map(_to_lists, node.children)]
 
 
 def _from_lists(lists: list) -> Node:
-    head, *rest = lists
-    if isinstance(head, int):
-        return Node(TEXT, TEXT, key=head, plain_chars=rest[0])
-    return Node(head.partition(" ")[0], head, list(map(_from_lists, rest)))
+    if isinstance(lists[0], int):
+        return Node(TEXT, key=lists[0], chars=lists[1])
+    tag, name, furniture, *children = lists
+    return Node(tag, name, bool(furniture), list(map(_from_lists, children)))
 
 
-def _seed_tree(outline: str) -> tuple[Node, dict[Node, set[str]]]:
+def _seed_tree(outline: str) -> tuple[Node, dict[Node, set[tuple]]]:
     """A seed with only the ends of each long run of like elements, so that alignment stays linear in the page.
 
     Also gives the labels of those runs by their parent. Their blocks are compared by text and not by place.
@@ -211,21 +184,33 @@ def _seed_tree(outline: str) -> tuple[Node, dict[Node, set[str]]]:
     return tree, long_runs
 
 
-def _run_blocks(parent: Node, labels: set[str]) -> Iterator[Node]:
+def _run_blocks(parent: Node, labels: set[tuple]) -> Iterator[Node]:
     """The blocks in the children with these labels. An article among them has a bar of its own."""
-    pending = [child for child in parent.children if child.label in labels]
-    while pending:
-        node = pending.pop()
-        if node.tag == TEXT:
-            yield node
-        elif node.tag != "article":
-            pending += node.children
+    runs = (child.walk(lambda node: node.tag != "article") for child in parent.children if child.label in labels)
+    return (node for run in runs for node in run if node.tag == TEXT)
 
 
 def _layout(tree: Node) -> int:
     """Equal for pages that nest the same elements, however many of each."""
-    nestings = {f"{node.label}>{child.label}" for node in tree.walk() for child in node.children}
-    return xxh3_64_intdigest("\n".join(sorted(nestings)).encode()) >> 1
+    return key_of(repr(sorted({(node.label, child.label) for node in tree.walk() for child in node.children})))
+
+
+def _own_slots(tree: Node, template: set[Node]) -> Slots:
+    """The slots of a page that no other is compared with. All text may then be new, except for counters."""
+    fixed = template | counters(tree)
+    return Slots(tree, {node: node.chars for node in tree.walk() if node not in fixed}, compared=False)
+
+
+def _content_key(tree: Node) -> int:
+    """Equal for copies of one article. Furniture counts only where it might turn out to hold the article."""
+    own, counting = _own_slots(tree, set()), counters(tree)
+
+    def matters(node: Node) -> bool:
+        is_aside = node.furniture and own.is_announced and node not in own.spared
+        return not is_aside or any(inner.tag in HEADINGS for inner in node.walk())
+
+    blocks = (node for node in tree.walk(matters) if node.text)
+    return key_of("\n".join(re.sub(r"\d+", "", node.text) if node in counting else node.text for node in blocks))
 
 
 def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
@@ -248,10 +233,10 @@ def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
                 pages.append(page)
                 slots.append(slot)
                 keys.append(node.key)
-                chars.append(node.plain_chars)
+                chars.append(node.chars)
         for node, partner in partners.items():
             if labels := long_runs[seed].get(partner):
-                blocks = {block.key: block.plain_chars for block in _run_blocks(node, labels)}
+                blocks = {block.key: block.chars for block in _run_blocks(node, labels)}
                 pages += [page] * len(blocks)
                 slots += [-1 - numbers[partner]] * len(blocks)
                 keys += blocks.keys()
@@ -259,38 +244,21 @@ def _observe(outlines: pa.Array, seeds: pa.Array, hosts: pa.Array) -> list:
     return [hosts.take(pa.array(pages, pa.int64())), slots, keys, chars]
 
 
-def _main_slot(root: Node, varying: dict[Node, int]) -> Node:
-    """Go down to the one declared article, or else for as long as one container has most of the new text."""
-    masses, declared, titles = {}, {}, {}
-    for node in reversed(list(root.walk())):
-        masses[node] = varying.get(node, 0) + sum(masses[child] for child in node.children)
-        declared[node] = (node.tag in _DECLARED and not node.furniture) or any(declared[c] for c in node.children)
-        titles[node] = (node.tag == "h1" and masses[node] > 0) or any(titles[child] for child in node.children)
-    node = root
-    while node.tag != "article":
-        inner = [child for child in node.children if declared[child]]
-        if len(inner) == 1:
-            node = inner[0]
-            continue
-        best = max(inner or node.children, key=masses.get, default=None)
-        if best is None or best.tag not in CONTAINERS - {"section"} or masses[best] <= _MAIN_SHARE * masses[node]:
-            break
-        beside = [child for child in node.children if child is not best and masses[child]]
-        if not inner and any(titles[child] or child.tag in (TEXT, "p") for child in beside):
-            break
-        node = best
-    return node
+def _main_text(tree: Node, wrapper: _Wrapper | None) -> str:
+    template = set()
 
+    def text_below(root: Node, spared: set[Node]) -> str:
+        blocks = root.walk(lambda node: not node.furniture or node in spared)
+        return "\n".join(node.text for node in blocks if node.text and node not in template)
 
-def _main_text(tree: Node, wrapper: _Wrapper | None) -> str:
-    root, template = None, set()
-    if wrapper is not None and wrapper.informative:
+    if wrapper is not None:
         pairs = match_trees(tree, wrapper.seed)
-        template = {node for node, slot in pairs if wrapper.constants.get(slot) == node.key}
+        template.update(node for node, slot in pairs if wrapper.constants.get(slot) == node.key)
         for node, slot in pairs:
             if keys := wrapper.run_constants.get(slot):
                 template.update(block for block in _run_blocks(node, wrapper.runs[slot]) if block.key in keys)
-        root = next((node for node, slot in pairs if slot is wrapper.main), None)
-    if root is None or not any(node.text for node in root.walk()):
-        root = _main_slot(tree, {node: node.plain_chars for node in tree.walk() if node not in template})
-    return "\n".join(node.text for node in root.walk() if node.text and node not in template)
+        root = next((node for node, slot in pairs if slot is wrapper.slots.main), None)
+        if root and (text := text_below(root, {node for node, slot in pairs if slot in wrapper.slots.spared})):
+            return text
+    own = _own_slots(tree, template)
+    return text_below(own.main, own.spared)

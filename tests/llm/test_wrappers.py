@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import combinations, product
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dropmill.llm import queries
-from dropmill.llm.dom import match_trees, parse
+from dropmill.llm.dom import EQUAL_NAME_WEIGHT, EQUAL_TEXT_WEIGHT, Node, match_trees, parse
 from dropmill.llm.wrappers import Rules, extract_main_text
 from dropmill.workspace import local_table
 from tests.llm import corpus
@@ -49,6 +51,58 @@ def test_matching_keeps_order_and_is_anchored_by_equal_text():
     assert [(one.text, other.text) for one, other in pairs if one.text] == [("same", "same")]
 
 
+def pair_weight(one: Node, other: Node) -> int:
+    if one.text:
+        return EQUAL_TEXT_WEIGHT if one.text == other.text else 1
+    return EQUAL_NAME_WEIGHT if one.name and one.name == other.name else 1
+
+
+def heaviest_matching(one: Node, other: Node) -> int:
+    """Tries every way to pair some children of one node, in order, with as many of the other."""
+    if (one.tag, one.furniture) != (other.tag, other.furniture):
+        return 0
+    sizes = range(len(one.children) + 1)
+    ways = (way for n in sizes for way in product(combinations(one.children, n), combinations(other.children, n)))
+    return pair_weight(one, other) + max(sum(map(heaviest_matching, *way)) for way in ways)
+
+
+SMALL_PAGES = st.lists(st.sampled_from(["<div>", "<div id=x>", "</div>", "<p>", "<nav>", "a<br>", "b<br>"]), max_size=7)
+
+
+@settings(deadline=None)
+@given(SMALL_PAGES, SMALL_PAGES)
+def test_matching_is_the_heaviest_that_keeps_parents_and_order(pieces, others):
+    one, other = parse("".join(pieces)), parse("".join(others))
+    pairs = dict(match_trees(one, other))
+    assert sum(pair_weight(*pair) for pair in pairs.items()) == heaviest_matching(one, other)
+    assert [pairs[node] for node in one.walk() if node in pairs] == [n for n in other.walk() if n in pairs.values()]
+    assert all(pairs[child] in pairs[node].children for node in one.walk() for child in node.children if child in pairs)
+
+
+LAYOUTS = [
+    '<div class="post category-social"><h1>{0}</h1><p>{1}</p><p>{2}</p></div>',
+    '<h1>{0}</h1><div class="post category-social"><p>{1}</p><p>{2}</p></div>',
+    '<div class="content no-sidebar"><h2>{0}</h2><p>{1}</p><p>{2}</p></div>',
+    '<article><h1>{0}</h1><section id="binary-search"><p>{1}</p></section><p>{2}</p></article>',
+    "<div><h2>{0}</h2><div>{1}</div><div><p>{2}</p></div></div>",
+    "<div class=title>{0}</div><div class=lead>{1}</div><div><p>{2}</p></div>",
+    "<div class=widget><h2>{0}</h2><p>{1}</p><p>{2}</p></div><div class=ad>Buy {0}</div>",
+    "<div><header><h1>{0}</h1></header><p>{1}</p><p>{2}</p></div><div class=comments>{2} {2}</div>",
+    '<div><h1>{0}<span hidden>no</span></h1><p>{1} <span class="ad">Buy <span>{0}</span> now</span><p>{2}</div>',
+]
+
+
+def test_articles_stay_whole_in_any_layout_beside_a_template_of_any_size(spark):
+    pages, articles = [], []
+    for host, (layout, n_pages, n_template) in enumerate(product(LAYOUTS, (2, 4, 12), (1, 2000))):
+        for seed in range(n_pages):
+            article = [" ".join(prose(seed + start, n).split()) for start, n in ((0, 3), (20, 6), (40, 40))]
+            page = f"<div>Welcome</div>{layout.format(*article)}<div><p>{prose(99, n_template)}</p></div>"
+            pages.append((f"http://host{host}.example/{seed}", page))
+            articles.append("\n".join(article))
+    assert extract(spark, pages) == articles
+
+
 def test_the_template_is_learned_where_markup_tells_nothing(spark):
     def page(seed: int) -> tuple[str, list[str]]:
         article = [f"Title {seed}", *prose(seed, 24 + 12 * (seed % 4)).split("\n")]
@@ -108,6 +162,9 @@ def test_query_gives_the_articles_with_or_without_markup(spark, generated, gener
     assert {row.page_id: row.text for row in rows} == expected and all(row.n_chars == len(row.text) for row in rows)
     unaided = extract_main_text(queries.table(spark, generated, "pages"), rules=Rules(use_markup=False))
     assert {row.page_id: row.text for row in unaided.collect()} == expected
+    as_div = F.regexp_replace("html", "article>", "div>")
+    undeclared = queries.table(spark, generated, "pages").withColumn("html", as_div)
+    assert {row.page_id: row.text for row in extract_main_text(undeclared).collect()} == expected
 
 
 def test_odd_rows_and_empty_tables(spark):
