@@ -22,8 +22,11 @@ from dropmill.workspace import collect_small, materialize
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4, 5)
+MAX_FILTER_BYTES = 32 << 20
 
 _LANGUAGES_PER_WORD = 8
+_SLOTS_PER_GRAM = 12
+_MIN_SLOT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -81,18 +84,20 @@ class LanguageFilters:
 def fit_language_filters(
     documents: DataFrame,
     *,
-    slot_bits: int = 22,
+    slot_bits: int | None = None,
     n_probes: int = 3,
-    min_share: float = 1e-6,
     min_share_of_best: float = 0.3,
     text: str = "text",
     language: str = "lang",
 ) -> LanguageFilters:
     """Count the n-grams of all documents that have a language, and fill filters of ``2^slot_bits`` slots.
 
-    A language contains an n-gram that makes up ``min_share`` of all its n-grams and is at least
-    ``min_share_of_best`` as frequent as in any other language. The second rule keeps quotations and shared
-    boilerplate from putting every n-gram into every filter. Only the slots are collected.
+    A language contains every n-gram that it has, however rarely, unless another language uses it so much more that
+    its share of all n-grams is under ``min_share_of_best`` of the share there. That keeps quotations and shared
+    boilerplate from putting every n-gram into every filter.
+
+    By default the filters are sized for the language with the most n-grams, up to :data:`MAX_FILTER_BYTES`. Beyond
+    that no n-gram is lost either: false positives rise, and are corrected for. Only the slots are collected.
     """
     labelled = documents.select(text_of(text).alias("text"), named(language).cast("string").alias("language"))
     labelled = labelled.where(F.col("language").isNotNull())
@@ -115,19 +120,28 @@ def fit_language_filters(
     counts = materialize(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     totals = materialize(counts.groupBy("language").agg(F.sum("n").alias("total")))
     shares = counts.join(totals, "language").withColumn("share", F.col("n") / F.col("total"))
-    shares = shares.where(F.col("share") >= min_share)
     contained = shares.join(shares.groupBy("gram").agg(F.max("share").alias("best")), "gram")
-    contained = contained.where(F.col("share") >= min_share_of_best * F.col("best"))
-
-    size, gram = (1 << slot_bits) - 1, F.col("gram")
-    start, stride = F.shiftrightunsigned(gram, 32), gram.bitwiseOR(1).bitwiseAND(size)
-    probes = F.array(*((start + probe * stride).bitwiseAND(size) for probe in range(n_probes)))
-    word, bit = F.floor(F.col("language") / _LANGUAGES_PER_WORD), F.col("language") % _LANGUAGES_PER_WORD
-    bits = contained.select(F.explode(probes).alias("slot"), word.alias("word"), F.pow(2, bit).cast("int").alias("bit"))
-    filled = bits.groupBy("slot", "word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    slots = np.zeros((size + 1, -(-len(languages) // _LANGUAGES_PER_WORD)), np.uint8)
-    slots[as_numpy(filled["slot"]), as_numpy(filled["word"])] = as_numpy(filled["bits"])
-    return LanguageFilters(languages, slots, n_probes)
+    contained = materialize(contained.where(F.col("share") >= min_share_of_best * F.col("best")).select(counts.columns))
+
+    n_words = -(-len(languages) // _LANGUAGES_PER_WORD)
+    if slot_bits is None:
+        most = contained.groupBy("language").count().agg(F.max("count")).first()[0] or 0
+        wanted = max((most * _SLOTS_PER_GRAM).bit_length(), _MIN_SLOT_BITS)
+        slot_bits = min(wanted, (MAX_FILTER_BYTES // max(n_words, 1)).bit_length() - 1)
+    return LanguageFilters(languages, _fill_slots(contained, 1 << slot_bits, n_words, n_probes), n_probes)
+
+
+def _fill_slots(contained: DataFrame, n_slots: int, n_words: int, n_probes: int) -> np.ndarray:
+    """Set each n-gram's bits. They are combined into cells of 64 before they leave the executors."""
+    gram, last = F.col("gram"), n_slots - 1
+    start, stride = F.shiftrightunsigned(gram, 32), gram.bitwiseOR(1).bitwiseAND(last)
+    slots = ((start + probe * stride).bitwiseAND(last) for probe in range(n_probes))
+    places = F.array(*(slot * n_words * _LANGUAGES_PER_WORD + F.col("language") for slot in slots))
+    grouped = contained.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
+    filled = grouped.agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
+    cells = np.zeros(n_slots * n_words // 8, "<i8")
+    cells[as_numpy(filled["cell"])] = as_numpy(filled["bits"])
+    return cells.view(np.uint8).reshape(n_slots, n_words)
 
 
 def _grams(words: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -35,6 +37,33 @@ def test_correction_undoes_an_overfull_filter(spark):
     assert accuracy(overfull.identify(unseen)) == 1 and foreign.score < 0.05
 
 
+def grams(text: str) -> list[str]:
+    runs = [f" {run} " for run in re.findall(r"[^\W\d_]+", text.lower())]
+    found = (run[start : start + n] for run in runs for n in range(1, 6) for start in range(len(run) - n + 1))
+    return [gram for gram in found if gram != " "]
+
+
+def test_filters_agree_with_exact_sets_of_n_grams(spark):
+    training = [(f"{prose(seed, 80, lang)} {prose(seed, 3)}", lang) for seed in range(9) for lang in corpus.SYLLABLES]
+    counts = {lang: Counter(g for text, own in training if own == lang for g in grams(text)) for _, lang in training}
+    shares = {lang: {gram: n / own.total() for gram, n in own.items()} for lang, own in counts.items()}
+
+    def contains(lang: str, gram: str) -> bool:
+        return gram in shares[lang] and shares[lang][gram] >= 0.3 * max(own.get(gram, 0) for own in shares.values())
+
+    texts = [f"{prose(n, 40, 'cc')}, {prose(n, 10 * n, 'bb').upper()} x1y {prose(n, 7)}" for n in range(12)]
+    found = fit_language_filters(labelled(spark, training)).identify(corpus.documents(spark, texts))
+    for text, row in zip(texts, sorted(found.collect()), strict=True):
+        share, lang = max((np.mean([contains(lang, gram) for gram in grams(text)]), lang) for lang in shares)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(share, abs=0.005))
+
+
+def test_more_text_unlearns_no_rare_word(spark):
+    training = [("xyzzy", "aa"), (prose(0, 200) * 3000, "aa"), *[(prose(1, 50, "cc"), "cc")] * 3]
+    row = fit_language_filters(labelled(spark, training)).identify(corpus.documents(spark, ["xyzzy"])).first()
+    assert (row.lang_pred, row.score) == ("aa", 1)
+
+
 def test_more_languages_than_bits_in_a_byte(spark):
     def text(seed: int, lang: int) -> str:
         return prose(seed, 30).translate({ord(letter): 0x4E00 + 32 * lang + i for i, letter in enumerate("katmrplns")})
