@@ -3,6 +3,9 @@
 The Levenshtein automata of all entries share one trie. A state of their intersection with it is the set
 of trie nodes that the letters read so far can reach, each with its least number of edits. States are
 made when a word first needs them and kept in a table, through which all words step together.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours. A masking character in a word stands for any one
+letter, and takes no edit.
 """
 
 from __future__ import annotations
@@ -15,12 +18,16 @@ import pyarrow as pa
 
 from dropmill.llm.words import code_points, offsets_of
 
+MASKS = "*@$!"
+
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _NO_ENTRY = -1
 
 # The best stem that the letters so far start with, as its edits and its index.
 Stem = tuple[int, int]
-State = tuple[frozenset[tuple[int, int]], Stem]
+# Half of a swap: the letter that has to come next, and the node that is then reached, with its edits.
+Swap = tuple[int, int, int]
+State = tuple[frozenset[tuple[int, int]], frozenset[Swap], Stem]
 
 _NO_STEM = (0, _NO_ENTRY)
 
@@ -39,10 +46,11 @@ class LexiconAutomaton:
 
     def __init__(self, entries: Sequence[Entry]) -> None:
         self._entries = entries
-        letters = sorted({ord(letter) for entry in entries for letter in entry.spelling})
+        letters = sorted({ord(letter) for entry in entries for letter in entry.spelling}.union(map(ord, MASKS)))
         # Letters that no entry has all behave alike, as letter 0.
-        self._letters = np.zeros(max(letters, default=0) + 2, np.int32)
+        self._letters = np.zeros(max(letters) + 2, np.int32)
         self._letters[letters] = np.arange(1, len(letters) + 1)
+        self._masks = set(self._letters[list(map(ord, MASKS))].tolist())
         self._children: list[dict[int, int]] = [{}]
         self._allowed, self._words, self._stems = [0], {}, {}
         for index, entry in enumerate(entries):
@@ -52,8 +60,8 @@ class LexiconAutomaton:
         self._states: list[State] = []
         self._table = np.empty((0, len(letters) + 1), np.int32)
         self._outcomes = np.empty((0, 2), np.int32)
-        self._number({}, _NO_STEM)
-        self._number(self._with_deletions({0: 0}), _NO_STEM)
+        self._number({}, set(), _NO_STEM)
+        self._number(self._with_deletions({0: 0}), set(), _NO_STEM)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the index of its best entry, or -1, and the edits between them."""
@@ -86,15 +94,20 @@ class LexiconAutomaton:
 
     def _step(self, state: int, letter: int) -> int:
         reached: dict[int, int] = {}
-        nodes, stem = self._states[state]
+        (nodes, half_done, stem), swaps, is_mask = self._states[state], set(), letter in self._masks
+        for label, node, edits in half_done:
+            if is_mask or label == letter:
+                self._reach(reached, node, edits)
         for node, edits in nodes:
             self._reach(reached, node, edits + 1)
             for label, child in self._children[node].items():
-                self._reach(reached, child, edits + (label != letter))
+                self._reach(reached, child, edits + (label != letter and not is_mask))
+                ahead = (after for own, after in self._children[child].items() if is_mask or own == letter)
+                swaps.update((label, after, edits + 1) for after in ahead if edits < self._allowed[after])
         reached = self._with_deletions(reached)
         stems = self._ended(reached, self._stems) + [stem] * (stem != _NO_STEM)
         best = min(stems, key=lambda own: (own[0], -len(self._entries[own[1]].spelling), own[1]), default=_NO_STEM)
-        return self._number(reached, best)
+        return self._number(reached, swaps, best)
 
     def _ended(self, reached: dict[int, int], ends: dict[int, int]) -> list[tuple[int, int]]:
         """Edits and index of the entries that end at a reached node and allow that many edits."""
@@ -116,8 +129,8 @@ class LexiconAutomaton:
             pending += [child for child in children if self._reach(reached, child, reached[node] + 1)]
         return reached
 
-    def _number(self, reached: dict[int, int], stem: Stem) -> int:
-        state = frozenset(reached.items()), stem
+    def _number(self, reached: dict[int, int], swaps: set[Swap], stem: Stem) -> int:
+        state = frozenset(reached.items()), frozenset(swaps), stem
         if state not in self._numbers:
             number = self._numbers[state] = len(self._states)
             self._states.append(state)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.llm.frames import annotate, named, per_chunk, text_of
-from dropmill.llm.levenshtein import Entry, LexiconAutomaton
+from dropmill.llm.levenshtein import MASKS, Entry, LexiconAutomaton
 from dropmill.llm.weighted_minhash import Shingles
 from dropmill.llm.words import Words, as_numpy, dense_ids, offsets_of, sum_by
 from dropmill.workspace import materialize
@@ -29,7 +29,7 @@ ADDRESSING = "you your yours yourself dich dein deine bist toi vous tu tú usted
 QUOTE_MARKS = '"“”„«»'
 
 # Punctuation becomes a token of its own, except for a single masking character inside a word.
-_PUNCTUATION = r"[^\pL\pM\pN\s*@$!]|\B[*@$!]+|[*@$!]+\B"
+_PUNCTUATION = rf"[^\pL\pM\pN\s{MASKS}]|\B[{MASKS}]+|[{MASKS}]+\B"
 _STEM_MARK = "-"
 _MIN_TERM_LETTERS = 3
 _STEM_LETTERS = range(4, 11)
@@ -123,7 +123,8 @@ def fit_toxicity(
 
     Null labels are ignored, and an id with conflicting labels is toxic. Of near copies with the same
     label one is used. Without both toxic and clean examples the lexicon is empty and all texts pass.
-    Only the examples bound the lexicon: it grows until no word or stem explains enough of them.
+    Only the examples bound the lexicon: it grows until no word or stem explains enough of them. Of terms
+    with equal gains, the one that leans more towards abuse is taken, and then the first by code point.
     """
     examples = _examples(documents, labels, max_examples, id, text, label)
     sizes = examples.groupBy("toxic").agg(F.count("*"), F.sum("n_words")).collect()
@@ -154,7 +155,7 @@ class _Matcher:
     def evidence(self, texts: pa.Array, toxic: np.ndarray | None = None, n_toxic: int = 0) -> list[np.ndarray]:
         """Each text's evidence and counts of matches. A ``toxic`` example doesn't vouch for its own terms."""
         tokens = _tokens(texts)
-        terms, edits = self._automaton.match(tokens.vocabulary)
+        terms, edits = _match(self._automaton, tokens)
         places = np.flatnonzero((self._shares[terms] > 0)[tokens.ids])
         rows, terms, edits = tokens.rows[places], terms[tokens.ids[places]], edits[tokens.ids[places]]
         shares = self._shares[terms] - (0 if toxic is None else toxic[rows] / n_toxic)
@@ -188,6 +189,15 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION, r" \0 "))
 
 
+def _match(automaton: LexiconAutomaton, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's term and edits. A masked word matches terms of any length, but still counts as misspelled."""
+    terms, edits = automaton.match(tokens.vocabulary)
+    matched = np.flatnonzero(terms >= 0)
+    masked = as_numpy(pc.match_substring_regex(tokens.vocabulary.take(matched), f"[{MASKS}]"))
+    edits[matched] = np.maximum(edits[matched], masked)
+    return terms, edits
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
@@ -297,7 +307,7 @@ def _with_harmless_neighbours(examples: DataFrame, terms: list[Term]) -> tuple[T
 
     def near(texts: pa.Array) -> list:
         tokens = _tokens(texts)
-        entries, edits = automaton.match(tokens.vocabulary)
+        entries, edits = _match(automaton, tokens)
         places, counts = np.flatnonzero(edits), np.bincount(tokens.ids, minlength=len(edits))
         return [tokens.vocabulary.take(places), entries[places], counts[places]]
 

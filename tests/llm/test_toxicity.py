@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,7 +28,7 @@ def scores(spark, model: ToxicityModel, texts: list[str]) -> list[float]:
 @settings(deadline=None)
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2), max_size=6),
-    st.lists(st.text("abéz", max_size=9), min_size=1, max_size=30),
+    st.lists(st.text("abéz*", max_size=9), min_size=1, max_size=30),
 )
 def test_automaton_finds_the_nearest_entry(lexicon, words):
     entries = [Entry(*item) for item in lexicon.items()]
@@ -51,6 +53,35 @@ def test_misspellings_are_caught_and_quotations_are_spared(spark):
     assert addressed > plainly > reported
 
 
+def test_masks_count_in_terms_of_any_length_and_a_swap_is_one_edit(spark):
+    model = ToxicityModel.of_words(["zorp", "blork"])
+    abuse, harmless = ["z*rp", "zo@p", "bolrk", "bl*kr"], ["zrop", "z*p"]
+    assert min(scores(spark, model, abuse)) > 0.5 > max(scores(spark, model, harmless))
+
+
+def plain_score(model: ToxicityModel, words: list[str]) -> float:
+    evidence = 0
+    for place, word in enumerate(words):
+        distances = ((plain.edit_distance(word, term.spelling), i, term) for i, term in enumerate(model.terms))
+        allowed = [own for own in distances if own[0] <= (len(own[2].spelling) >= 5) + (len(own[2].spelling) >= 9)]
+        if allowed:
+            (edits, _, term), before, after = min(allowed), words[:place], words[place:]
+            scale = 0.5 if "said" in before[-3:] else 1.5 if "you" in before[-3:] + after[:4] else 1
+            if before.count('"') % 2 and '"' in before[-8:] and '"' in after[:9]:
+                scale = 0.15
+            scale *= term.misspelled ** max(edits, "*" in word)
+            evidence += math.log1p(term.toxic_share / (term.clean_rate * len(words))) * scale
+    return 1 / (1 + math.exp(-model.bias - model.slope * math.log1p(evidence)))
+
+
+def test_scores_equal_weighing_each_word_in_turn(spark):
+    pick = random.Random(3)
+    model = ToxicityModel((Term("zorp", False, 0.3, 1e-3), Term("grobnik", False, 0.02, 1e-4, 0.5)), -3, 1.5)
+    words = ["zorp", "z*rp", "zarp", "grobnik", "gorbnik", "grbnk", '"', '"', "said", "you", *["and"] * 12]
+    texts = [pick.choices(words, k=pick.randint(0, 40)) for _ in range(300)]
+    assert scores(spark, model, list(map(" ".join, texts))) == pytest.approx([plain_score(model, own) for own in texts])
+
+
 def test_misspellings_inside_a_stem_are_caught(spark):
     model = ToxicityModel((Term("grobni", stem=True), Term("grabnis", toxic_share=0.0)))
     # Made-up misspellings and masks of a made-up insult.
