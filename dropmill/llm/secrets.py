@@ -50,7 +50,14 @@ MARK = "[SECRET]"
 
 # What people write where a secret is to be filled in.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx"
-_MIN_DISTINCT_CHARS = 5
+# Words that say of a value near them that it is a credential.
+_CUE = r"(?i)auth|bearer|credential|key|passw|pwd|secret|token"
+_CUE_WINDOW = 40
+# Names and calls in source code: words between separators, with at most a short number at their end.
+_IDENTIFIER = r"\A(?:[A-Za-z]*+[0-9]{0,4}+[_./-])++[A-Za-z]*+[0-9]{0,4}+\z"
+_MIN_BITS_PER_CHAR = 2.5
+# Letters alone look random only if they change their case this often.
+_MIN_CASE_CHANGES_PER_CHAR = 0.2
 # Random tokens switch between digits, capitals and small letters far more often than names or paths.
 _MIN_RUNS_PER_CHAR = 0.35
 
@@ -69,7 +76,9 @@ def find_secrets(
 
     A finding has ``kind``, ``start`` and ``end`` in code points with the end exclusive, ``n_owners``,
     ``n_repositories`` and a ``verdict``. A value is an example from ``example_owners`` owners and
-    ``example_repositories`` repositories on; otherwise it is live or a placeholder by its looks.
+    ``example_repositories`` repositories on; otherwise it is live or a placeholder by its looks. Live values
+    mix kinds of characters and have a high entropy. Bare hexadecimal, which checksums are too, also needs a word
+    such as ``key`` shortly before it.
     All null owners count as one, as do null repositories, so repeated rows change no verdict. A null
     text has no findings. The scan is stored once; without ``keep_text`` that leaves the text out.
     """
@@ -151,36 +160,55 @@ def _matches(text: Column, place: int, kind: Kind) -> Column:
     """A match ends where the lengths of all matches and gaps up to it add up to."""
     pattern = F.lit(kind.pattern)
 
-    def describe(value: Column, end: Column) -> Column:
+    def describe(value: Column, located: Column) -> Column:
+        end = located.end
         return F.struct(
             F.lit(kind.name).alias("kind"),
             F.lit(place).alias("place"),
             (end - F.length(value)).alias("start"),
             end.alias("end"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
-            _plausible(value, kind).alias("plausible"),
+            _plausible(value, located.before, kind).alias("plausible"),
         )
 
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
+    def described(values: Column, gaps: Column) -> Column:
         steps = F.zip_with(gaps, F.regexp_extract_all(text, pattern, 0), lambda a, b: F.length(a) + F.length(b))
-        ends = F.when(F.size(values) > 0, _running(steps, lambda a, b: a + b)).otherwise(F.array())
-        return F.zip_with(values, ends, describe)
+        before = F.transform(gaps, lambda gap: F.right(gap, F.lit(_CUE_WINDOW)))
+        ends = _running(steps, lambda a, b: a + b)
+        located = F.zip_with(ends, before, lambda end, words: F.struct(end.alias("end"), words.alias("before")))
+        return F.zip_with(values, located, describe)
+
+    def with_places(values: Column) -> Column:
+        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
+        return F.when(F.size(values) > 0, _let(gaps, lambda own: described(values, own))).otherwise(F.array())
 
-    matches = _let(F.regexp_extract_all(text, pattern, 1), located)
+    matches = _let(F.regexp_extract_all(text, pattern, 1), with_places)
     long_enough = F.filter(matches, lambda match: match.end - match.start >= kind.min_length)
     return long_enough if kind.base else F.filter(long_enough, lambda match: match.plausible)
 
 
-def _plausible(value: Column, kind: Kind) -> Column:
-    """Whether a value looks like a real credential."""
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARS
-    plausible = varied & ~value.rlike(_PLACEHOLDER)
+def _plausible(value: Column, before: Column, kind: Kind) -> Column:
+    """Whether a value, after the text ``before`` it, looks like a real credential."""
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     if kind.name == "random":
-        mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
         runs = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+"))
-        return mixed & (runs >= _MIN_RUNS_PER_CHAR * F.length(value)) & plausible
-    return plausible
+        looks = mixed & value.rlike("[a-z]") & value.rlike("[A-Z]") & (runs >= _MIN_RUNS_PER_CHAR * F.length(value))
+    elif kind.name == "assign":
+        erratic = F.regexp_count(value, F.lit("[a-z][A-Z]")) >= _MIN_CASE_CHANGES_PER_CHAR * F.length(value)
+        looks = erratic | (mixed & ~value.rlike(_IDENTIFIER))
+    else:
+        looks = mixed & before.rlike(_CUE) if kind.name == "hex" else F.lit(True)
+    return looks & ~value.rlike(_PLACEHOLDER) & (_entropy(value) >= _MIN_BITS_PER_CHAR)
+
+
+def _entropy(value: Column) -> Column:
+    """The bits per character, by the frequencies of a value's own characters."""
+
+    def add(bits: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(value, character)) / F.length(value)
+        return bits - _let(share, lambda own: own * F.log2(own))
+
+    return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add)
 
 
 def _replace(text: Column, spans: Column, mark: str) -> Column:

@@ -22,6 +22,11 @@ def stages(spark, documents, folder) -> dict[str, list]:
     return found
 
 
+def has_credential(text: str) -> bool:
+    """A long number also fits the pattern of hexadecimal, but is no credential."""
+    return any(not text[start:end].isdigit() for _, start, end in plain.base_secrets(text))
+
+
 def test_every_stage_takes_effect(spark, generated, generated_table):
     after = stages(spark, queries.table(spark, generated, "documents"), generated)
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
@@ -33,8 +38,8 @@ def test_every_stage_takes_effect(spark, generated, generated_table):
 
     before = {row.doc_id: row.text for row in after["near_duplicates"]}
     for row in after["secrets"]:
-        assert (row.text != before[row.doc_id]) == bool(plain.base_secrets(before[row.doc_id]))
-        assert not plain.base_secrets(row.text) and row.n_chars == len(row.text)
+        assert (row.text != before[row.doc_id]) == has_credential(before[row.doc_id])
+        assert not has_credential(row.text) and row.n_chars == len(row.text)
 
     words = {name: sum(len(plain.words(row.text)) for row in after[name]) for name in ("secrets", "mixing")}
     assert words["mixing"] == pytest.approx(words["secrets"], rel=0.02) and 1 < max(ids["mixing"].values()) <= 3
