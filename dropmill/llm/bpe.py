@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import math
+import sys
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +23,16 @@ from pyspark.sql import functions as F
 
 from dropmill import storage
 from dropmill.llm.frames import annotate, named, text_of
-from dropmill.llm.words import offsets_of
+from dropmill.llm.words import code_points, offsets_of
 
 # How byte-level tokenizers cut a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Their letters and numbers are those of Unicode 16.0. These are the ones that it added to 15.1, which Python 3.13 has.
+UNICODE_16_ADDITIONS = (
+    "1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E"
+    " 11390-113B5 113B7 113D1 113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D 16130-16139"
+    " 16D40-16D6C 16D70-16D79 18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA"
+)
 
 _CHUNK_BYTES = 4 << 20
 _MAX_REMEMBERED = 300_000
@@ -179,20 +187,44 @@ class TrieEncoder:
         return False
 
 
+class WordCutter:
+    """Cuts by :data:`WORD_PATTERN`. What has become a letter or number only since Unicode 16.0 is a symbol here."""
+
+    def __init__(self) -> None:
+        spans = ([int(end, 16) for end in span.split("-")] for span in UNICODE_16_ADDITIONS.split())
+        added = {point for span in spans for point in range(span[0], span[-1] + 1)}
+        present = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+        newer = [ord(own) for own in present if unicodedata.category(own) == "Cn" and ord(own) not in added]
+        self._as_symbols = dict.fromkeys(newer, "#")
+        self._words = regex.compile(WORD_PATTERN)
+
+    def has_newer(self, texts: pa.Array) -> bool:
+        return bool(np.isin(code_points(texts)[0], list(self._as_symbols), kind="table").any())
+
+    def cut(self, text: str, has_newer: bool = True) -> list[str]:
+        if not has_newer:
+            return self._words.findall(text)
+        return [text[slice(*word.span())] for word in self._words.finditer(text.translate(self._as_symbols))]
+
+
 class _TextEncoder:
     """Cuts texts into words and encodes each distinct word of a chunk once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._words = regex.compile(WORD_PATTERN)
+        self._cutter = WordCutter()
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
         self._trie: TrieEncoder | None = None
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         self._trie = self._trie or TrieEncoder(self._vocabulary)
-        pieces = pa.array((self._cut(text.as_py()) for text in texts), pa.list_(pa.string()))
-        distinct = pieces.flatten().dictionary_encode()
+        # The careful way of cutting is slower, and only the distinct words are searched for a need of it.
+        for careful in (False, True):
+            pieces = pa.array((self._cut(text.as_py(), careful) for text in texts), pa.list_(pa.string()))
+            distinct = pieces.flatten().dictionary_encode()
+            if not self._cutter.has_newer(distinct.dictionary):
+                break
         encodings = self._trie.encode(distinct.dictionary.cast(pa.binary()).to_pylist())
         for token, id in self._vocabulary.special.items():
             if (place := distinct.dictionary.index(token).as_py()) >= 0:
@@ -200,10 +232,10 @@ class _TextEncoder:
         per_piece = pa.array(encodings, pa.list_(pa.int32())).take(distinct.indices)
         return [pa.ListArray.from_arrays(per_piece.offsets.take(pieces.offsets), per_piece.values)]
 
-    def _cut(self, text: str) -> list[str]:
+    def _cut(self, text: str, careful: bool) -> list[str]:
         pieces = []
         for place, part in enumerate(self._special.split(text)):
-            pieces += [part] if place % 2 else self._words.findall(part)
+            pieces += [part] if place % 2 else self._cutter.cut(part, careful)
         return pieces
 
 

@@ -2,17 +2,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from dropmill.llm import bpe, queries
 from dropmill.workspace import local_table
 from tests.llm import corpus
 
 TRICKY = [
+    "a\u0558's here",
     "it's they'LL we're 'tis",
     "a  b   \n\n c\t\td   e\x1c\x85f ",
     "<|endoftext|> x<|endoftext|><|endoftext|> <|endoftext",
@@ -78,3 +80,10 @@ def test_query_gives_the_digests_of_the_library(spark, generated, generated_tabl
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_words_are_cut_as_by_the_library_for_every_code_point():
+    cutter, theirs = bpe.WordCutter(), pre_tokenizers.ByteLevel(add_prefix_space=False)
+    for start in (*range(0, 0xD800, 0x800), *range(0xE000, sys.maxunicode, 0x800)):
+        text = "".join(f"a{chr(point)}1" for point in range(start, start + 0x800))
+        assert cutter.cut(text) == [text[slice(*span)] for _, span in theirs.pre_tokenize_str(text)]
