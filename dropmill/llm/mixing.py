@@ -91,7 +91,8 @@ def fit_mix(
     ``weights`` maps sources to weights, 0 where missing, or is a list that is dealt out to the sources
     over and over, by code point and with null last. Weights count to twelve decimals, and a source
     without weight gets nothing. Null is a source like any other, and a null size is 0. Rows with the
-    same id, also a null one, are sampled together. The result depends only on the rows and the seed.
+    same id, also a null one, are sampled together. Of documents that fill a source's last gap equally
+    well, the one drawn first is taken. The result depends only on the rows and the seed.
     """
     draws = materialize(
         sized.select(
