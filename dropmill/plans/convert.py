@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,15 @@ def file_lines(
     return lines.unionByName(headers, allowMissingColumns=True)
 
 
+def _publish_as_files(
+    members: DataFrame, registry: Registry, output: str, dialect: Dialect, on_published: OnPublished | None
+) -> tuple[list[Row], list[KeywordMetrics]]:
+    datasets = list_datasets(members)
+    meter = Meter(datasets)
+    publish_files(file_lines(members, registry, datasets, dialect), RECORD_ORDER, output, (), on_published, meter)
+    return datasets, meter.require_balance()
+
+
 def _require_zone(output: str, single_file: bool) -> None:
     require_layout(output, FILES if single_file else by_keys(KEYS))
 
@@ -97,23 +107,29 @@ def _convert(
     dialect: Dialect = Dialect(),
     on_published: OnPublished | None = None,
 ) -> Conversion:
+    """Publish and extract side by side. Large members are read from the drafts that testing them has left, so they
+    are unpacked once, and only then moved. Small ones are read faster from their archive than from a file each."""
+
     def publish() -> tuple[list[Row], list[KeywordMetrics]]:
-        if not single_file:
-            return publish_as_datasets(members, registry, output, dialect=dialect)
-        datasets = list_datasets(members)
-        meter = Meter(datasets)
-        publish_files(file_lines(members, registry, datasets, dialect), RECORD_ORDER, output, (), on_published, meter)
-        return datasets, meter.require_balance()
+        try:
+            if not single_file:
+                return publish_as_datasets(members, registry, output, dialect=dialect)
+            return _publish_as_files(members, registry, output, dialect, on_published)
+        finally:
+            drafts_are_free.set()
 
     def extract_and_report() -> str:
         set_aside = intake.set_aside
         if extraction is not None:
+            if not members.dropna(subset="unpacked").isEmpty():
+                drafts_are_free.wait()
             extracted = extract_members(intake.manifest, extraction, flat=overwrite)
             set_aside = set_aside.union(extracted.unwritable)
         return write_report(set_aside, output)
 
-    registry, steps = intake.registry, [publish, extract_and_report]
+    registry, steps, drafts_are_free = intake.registry, [publish, extract_and_report], Event()
     members = keep_last(intake.members, KEYS, routing.MEMBER_ORDER) if overwrite else intake.members
+    members = members.withColumn("unpacked", F.when(F.col("size_bytes") >= storage.CHUNK_BYTES, F.col("draft")))
     if not dialect.reads_comma_text:
         if len(registry.datasets) > routing.MAX_INLINE_KEYWORDS:
             registry = registry.only({dataset.keyword for dataset in list_datasets(members)})
@@ -121,7 +137,7 @@ def _convert(
         steps.append(partial(write_report, describe_dialects(members), output))
     (datasets, metrics), *reports = concurrently(members.sparkSession, steps)
     write_metrics(metrics, reports[0])
-    return Conversion(datasets, metrics, members, *reports)
+    return Conversion(datasets, metrics, members.drop("unpacked"), *reports)
 
 
 def member_fingerprints(members: DataFrame, registry: Registry) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dropmill import storage
 from dropmill.sources import zipped
 from dropmill.sources.blocks import LineCounter
-from dropmill.tasks import byte_ranges, flat_map, spread_by_size
+from dropmill.tasks import byte_ranges, flat_map, spread_by_size, spread_by_weight, weight
 from dropmill.workspace import checkpoint
 
 # A larger archive is tested by several tasks, each taking the entries that start in its range.
@@ -29,6 +29,8 @@ _INSPECTED = (
     "has_signature boolean, fault string, entry_no int, member string, size_bytes bigint,"
     " packed_bytes bigint, crc32 bigint, n_records bigint, sha256 string, draft string"
 )
+# Making the files for the members of even a small archive takes about as long as reading this many bytes.
+_DRAFTS_COST_BYTES = 32 << 10
 _NO_MEMBER = (None,) * 8
 
 
@@ -103,13 +105,15 @@ def inspect_archives(archives: DataFrame, digest: bool = False, staging: str | N
         return flat_map(archives, inspect, whole, _INSPECTED, keep)
 
     start, end = F.col("start"), F.when(F.col("end") < F.col("size_bytes"), F.col("end"))
-    slices = byte_ranges(archives, SLICE_BYTES)
     arguments, sliced = ["location", start, end], F.col("size_bytes") > SLICE_BYTES
+    slices, work = byte_ranges(archives, SLICE_BYTES), F.col("end") - start + (_DRAFTS_COST_BYTES if staging else 0)
+    total, any_sliced = slices.agg(weight(work), F.bool_or(sliced)).first()
+    slices = spread_by_weight(slices, ["location", start], F.lit(""), {"": total or 0})
     rows = flat_map(slices.withColumn("sliced", sliced), inspect, arguments, _INSPECTED, [*keep, "start", "sliced"])
     rows, fault = checkpoint(rows), F.col("fault")
     # A fault in one slice condemns the others, which have been tested without knowing of it.
     damaged = rows.where(F.col("sliced") & fault.isNotNull()).select("location", fault.alias("found"))
-    if not damaged.isEmpty():
+    if any_sliced and not damaged.isEmpty():
         faults = damaged.groupBy("location").agg(F.max("found").alias("found"))
         rows = rows.join(faults, "location", "left").withColumn("fault", F.coalesce("found", fault))
     wanted = F.when(F.col("entry_no").isNull(), start == 0).otherwise(fault.isNull())

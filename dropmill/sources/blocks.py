@@ -85,8 +85,13 @@ def reading_unit(files: DataFrame) -> list[Column | str]:
 
 
 def address_of(files: DataFrame) -> list[Column | str]:
-    """The arguments with which a :class:`FileOpener` opens each file."""
-    return ["location", entry_no_of(files), "codec" if "codec" in files.columns else F.lit(NO_CODEC)]
+    """The arguments with which a :class:`FileOpener` opens each file.
+
+    A member is read from the file that its column ``unpacked`` names, if there is one, and not from its archive.
+    """
+    unpacked = F.col("unpacked") if "unpacked" in files.columns else F.lit(None)
+    codec = "codec" if "codec" in files.columns else F.lit(NO_CODEC)
+    return [F.coalesce(unpacked, "location"), F.when(unpacked.isNull(), entry_no_of(files)), codec]
 
 
 def stream_blocks(

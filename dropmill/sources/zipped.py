@@ -113,7 +113,7 @@ class FileOpener:
     @contextmanager
     def open(self, location: str, entry_no: int | None, codec: str = NO_CODEC) -> Iterator[BinaryIO]:
         if entry_no is None:
-            with storage.open_input(location) as stream:
+            with storage.open_input(location) as file, _DECOMPRESSORS[codec](file) as stream:
                 yield stream
             return
         if location != self._location:

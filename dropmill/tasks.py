@@ -117,12 +117,11 @@ def spread_by_size(items: DataFrame, size: Column, unit: Sequence[Column | str])
 
 
 def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """A row with ``start`` and ``end`` for every ``range_bytes`` of each file, spread over tasks.
+    """A row with ``start`` and ``end`` for every ``range_bytes`` of each file.
 
     ``files`` has ``location`` and ``size_bytes``. An empty file gets one empty range.
     """
     size, start = F.col("size_bytes"), F.col("start")
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest(size - 1, F.lit(0)), F.lit(range_bytes))
     ranges = files.withColumn("start", F.explode(starts))
-    ranges = ranges.withColumn("end", F.least(start + range_bytes, size))
-    return spread_by_size(ranges, F.col("end") - start, ["location", start])
+    return ranges.withColumn("end", F.least(start + range_bytes, size))

@@ -55,6 +55,18 @@ def test_an_archive_that_is_replaced_during_a_run_fails_it(run, tmp_path, monkey
     assert not (tmp_path / "out" / "2024-01").exists()
 
 
+def test_a_large_member_is_unpacked_only_once(run, tmp_path, monkeypatch):
+    list_datasets, member = convert.list_datasets, "h\n" + "a" * storage.CHUNK_BYTES + ",1\n"
+
+    def list_then_spoil(*arguments):
+        storage.write_bytes(f"{tmp_path}/landing/2024-01/a.zip", b"")
+        return list_datasets(*arguments)
+
+    monkeypatch.setattr(convert, "list_datasets", list_then_spoil)
+    assert run(("Housing.csv", member)).metrics[0].n_written == 1
+    assert list(read_tree(tmp_path / "extracted").values()) == [member.encode()]
+
+
 def test_members_are_decompressed_once_by_their_suffix(spark, run, tmp_path):
     packed = gzip.compress(b"h\na,1\n") + gzip.compress(b"b,2\n")
     good = [("Housing.csv.gz", packed), ("Housing.bz2", bz2.compress(b"h\r\nc,3")), ("Housing.GZ", "h\nd,4\n")]
