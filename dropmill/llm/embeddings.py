@@ -4,25 +4,32 @@ A unit vector is ``scale * code`` up to an error of known length. The product of
 gives their cosine to within ``e1 + e2 + e1 * e2``, and settles almost every pair. Only pairs that it
 leaves open are computed in double precision.
 
-Equal vectors are merged first. The others are dealt into blocks, and each pair of blocks is one tile
-of bounded size. A tile returns link counts and a spanning forest, never its pairs, so its output is
-linear even where all vectors are alike. The products themselves are quadratic in the distinct vectors.
+Equal vectors are merged first. The others are dealt into blocks, each of which is quantised once and stored as a
+file. A *tile* is a pair of blocks. Tasks are dealt only the numbers of their tiles and read the codes from those
+files, so a vector is shuffled the same few times however many tiles it is in. A tile returns link counts and a spanning
+forest, never its pairs, so its output is linear even where all vectors are alike. The products themselves are
+quadratic in the distinct vectors.
 """
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import block_of, look_up, named, per_group, private_name
+from dropmill import storage
+from dropmill.llm.frames import block_of, look_up, named, per_group, private_name, tasks_for
 from dropmill.llm.words import as_numpy
 from dropmill.operators.groups import connected_components
-from dropmill.workspace import materialize
+from dropmill.workspace import materialize, shared_folder
 
 _MAX_CODE = 127
 _MAX_BLOCK_VECTORS = 8192
@@ -109,9 +116,7 @@ def embedding_classes(
     distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("n_rows"), F.first("vector").alias("vector"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    schema = "node bigint, n_links bigint, root bigint"
-    tiles = _tiles(nodes, block_values)
-    found = materialize(per_group(tiles, ["length", "low", "high"], lambda t: _link_tile(t, threshold), schema))
+    found = _link_blocks(nodes, threshold, block_values)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = nodes.drop("vector").join(counts, "node", "left")
     labelled = labelled.join(connected_components(found, "node", "root"), "node", "left")
@@ -137,41 +142,70 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _tiles(nodes: DataFrame, block_values: int) -> DataFrame:
-    """Each vector once for every tile, ``low`` by ``high``, in which its block takes part."""
+def _link_blocks(nodes: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """A stored row for each tile and linked ``node`` in it, with its ``n_links`` and its ``root`` there."""
+    spark = nodes.sparkSession
     sized = nodes.select("node", "n_rows", "vector", F.size("vector").alias("length"))
     per_block = F.least(F.lit(_MAX_BLOCK_VECTORS), F.ceil(block_values / F.col("length")))
-    blocks = materialize(sized.groupBy("length").agg(F.ceil(F.count("*") / per_block).alias("n_blocks")))
-    dealt = sized.join(blocks, "length").withColumn("block", block_of(F.col("node"), F.col("n_blocks")))
-    paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    return paired.select(
-        "length",
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        "block",
-        "node",
-        "n_rows",
-        "vector",
-    )
-
-
-def _link_tile(tile: pa.Table, threshold: float) -> list[np.ndarray]:
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    nodes, n_rows, blocks = (as_numpy(tile[name]) for name in ("node", "n_rows", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    n_left = int(np.sum(blocks == low))
-    n_links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    if low == high or n_left < len(nodes):
-        values = as_numpy(tile["vector"].combine_chunks().flatten().cast(pa.float64()))
-        for one, other in Quantised.of(values.reshape(len(nodes), -1)).links(n_left, threshold):
-            np.add.at(n_links, one, n_rows[other])
-            np.add.at(n_links, other, n_rows[one])
-            labels = _merge_labels(labels, one, other)
+    # Few vectors are still cut into enough blocks to give every task a tile.
+    n_busy = math.ceil(math.sqrt(2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_blocks = F.greatest(F.count("*") / per_block, F.least(F.count("*") / _STRIP_ROWS, F.lit(n_busy)))
+    lengths = materialize(sized.groupBy("length").agg(F.ceil(n_blocks).alias("n_blocks")))
+    totals = lengths.selectExpr("sum(n_blocks)", "sum(n_blocks * (n_blocks + 1) DIV 2)").first()
+    dealt = sized.join(lengths, "length").withColumn("block", block_of(F.col("node"), F.col("n_blocks")))
+
+    with storage.scratch_folder(shared_folder(spark)) as folder:
+        save, schema = partial(_save_block, folder), "length int, block bigint, n_blocks bigint"
+        blocks = materialize(per_group(dealt, ["length", "block"], save, schema, totals[0] or 0))
+        tiles = blocks.select("length", "block", F.explode(F.sequence("block", F.col("n_blocks") - 1)))
+        tiles = tiles.repartition(tasks_for(spark, totals[1] or 0), *tiles.columns)
+        link = partial(_link_tiles, folder, threshold)
+        return materialize(tiles.mapInArrow(link, "node bigint, n_links bigint, root bigint"))
+
+
+def _save_block(folder: str, block: pa.Table) -> list[list]:
+    length, number, n_blocks = (block[name][0].as_py() for name in ("length", "block", "n_blocks"))
+    values = as_numpy(block["vector"].combine_chunks().flatten().cast(pa.float64()))
+    buffer, quantised = io.BytesIO(), Quantised.of(values.reshape(len(block), length))
+    np.savez(buffer, nodes=as_numpy(block["node"]), n_rows=as_numpy(block["n_rows"]), **vars(quantised))
+    with storage.replacing(storage.join(folder, f"{length}-{number}.npz"), folder) as out:
+        out.write(buffer.getvalue())
+    return [[length], [number], [n_blocks]]
+
+
+class _Tile(Quantised):
+    """One or two stored blocks end to end. An array is read when it is first needed, which for the vectors
+    themselves is only if the codes leave a pair open."""
+
+    def __init__(self, blocks: list[np.lib.npyio.NpzFile]) -> None:
+        vars(self)["_blocks"] = blocks
+
+    def __getattr__(self, name: str) -> np.ndarray:
+        return vars(self).setdefault(name, np.concatenate([block[name] for block in self._blocks]))
+
+
+def _link_tiles(folder: str, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for length, *numbers in (row.values() for batch in batches for row in batch.to_pylist()):
+        locations = [storage.join(folder, f"{length}-{number}.npz") for number in dict.fromkeys(numbers)]
+        # A block that was dealt no vector has no file.
+        if storage.info(locations[-1]).is_file:
+            with ExitStack() as streams:
+                blocks = [np.load(streams.enter_context(storage.open_input(own))) for own in locations]
+                found = _link_tile(_Tile(blocks), len(blocks[0]["nodes"]), threshold)
+            yield pa.record_batch(found, ["node", "n_links", "root"])
+
+
+def _link_tile(tile: _Tile, n_left: int, threshold: float) -> list[np.ndarray]:
+    n_links, labels = np.zeros(len(tile.nodes), np.int64), np.arange(len(tile.nodes))
+    for one, other in tile.links(n_left, threshold):
+        np.add.at(n_links, one, tile.n_rows[other])
+        np.add.at(n_links, other, tile.n_rows[one])
+        labels = _merge_labels(labels, one, other)
     linked = np.flatnonzero(n_links)
     # The least node as the root makes the forests of all tiles agree as far as they can.
-    roots = np.full(len(nodes), np.iinfo(np.int64).max)
-    np.minimum.at(roots, labels, nodes)
-    return [nodes[linked], n_links[linked], roots[labels[linked]]]
+    roots = np.full(len(labels), np.iinfo(np.int64).max)
+    np.minimum.at(roots, labels, tile.nodes)
+    return [tile.nodes[linked], n_links[linked], roots[labels[linked]]]
 
 
 def _merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
