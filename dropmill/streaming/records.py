@@ -57,11 +57,23 @@ def _live_period(dataset: str) -> str | None:
     return max((unquote(name.partition("=")[2]) for name in names), default=None)
 
 
+def _switch(records: DataFrame, registry: Registry, root: str, datasets: Sequence[Row]) -> None:
+    with storage.scratch_folder(root) as staging:
+        publish_stored(records, registry, staging, _LIVE_KEYS, expected=datasets)
+        for folder in (partition_folder("keyword", dataset.keyword) for dataset in datasets):
+            # Overwriting a folder with no rows retires the period that it held.
+            write_delimited(records.select("batch", "period").limit(0), storage.join(root, folder), ["period"])
+            for path, entry in storage.list_folder(storage.join(staging, folder), recursive=True):
+                if entry.is_file:
+                    storage.move(storage.join(staging, folder, path), storage.join(root, folder, path))
+
+
 def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: str) -> DataStreamWriter:
     """Keep, per keyword, a dataset of the greatest period seen so far.
 
-    The first batch of a later period is staged, and then overwrites the keyword's whole folder, so no
-    reader ever finds two periods in it. The folder itself tells which period is live.
+    The first batch of a later period is written beside the dataset, and only then takes the place of the
+    keyword's whole folder. So no reader ever finds two periods in it, and a write that fails leaves the old
+    period live. The folder itself tells which one that is.
     """
     require_layout(root, by_keys(_LIVE_KEYS))
 
@@ -70,19 +82,18 @@ def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: s
         routed = batch.withColumn("keyword", registry.route(F.col("path"))).dropna(subset="keyword")
         current, switching, wanted = [], [], F.lit(False)
         for name, newest in collect_small(routed.groupBy(keyword).agg(F.max(period)), "keywords"):
-            dataset = storage.join(root, partition_folder("keyword", name))
-            live = _live_period(dataset)
+            live = _live_period(storage.join(root, partition_folder("keyword", name)))
             if live is None or newest >= live:
                 current.append(Row(keyword=name, period=newest, batch=str(batch_id)))
                 wanted |= (keyword == name) & (period == newest)
             if live is not None and newest > live:
-                switching.append(dataset)
+                switching.append(name)
         records = read_records(routed.where(wanted)).withColumn("batch", F.lit(str(batch_id)))
         with staged_by_keyword(records.select(*_LIVE_KEYS, "fields")) as stored:
-            # Overwriting a folder with no rows retires the period that it held.
-            for dataset in switching:
-                write_delimited(stored.select("batch", "period").limit(0), dataset, ["period"])
-            publish_stored(stored, registry, root, _LIVE_KEYS, expected=current)
+            growing = [row for row in current if row.keyword not in switching]
+            publish_stored(stored.where(~keyword.isin(switching)), registry, root, _LIVE_KEYS, expected=growing)
+            if switching:
+                _switch(stored.where(keyword.isin(switching)), registry, root, [r for r in current if r not in growing])
 
     return on_each_batch(files, checkpoint, process)
 
