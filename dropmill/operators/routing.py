@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,19 @@ def with_routes(files: DataFrame, name: str, registry: Registry) -> DataFrame:
     """Add the ``keyword`` that claims the column ``name``, or null. A large registry is joined through an index."""
     if len(registry.datasets) <= MAX_INLINE_KEYWORDS:
         return files.withColumn("keyword", registry.route(F.col(name)))
-    entries = local_table(files.sparkSession, enumerate(registry.datasets), "priority int, keyword string")
-    names = files.where(~paths.is_metadata(F.col(name))).select(F.col(name).alias("name"))
-    routes = materialize(first_claims(names, entries).select(F.col("name").alias(name), "keyword"))
-    return files.drop("keyword").join(routes, name, "left")
+    return _with_claims(files, name, registry, ["keyword"])
+
+
+def _with_claims(files: DataFrame, name: str, registry: Registry, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of the claim on each ``name``: any of ``keyword``, ``entry_name`` and ``n_matches``."""
+    rows = ((priority, entry.keyword, entry.name) for priority, entry in enumerate(registry.entries))
+    entries = materialize(local_table(files.sparkSession, rows, "priority int, keyword string, entry_name string"))
+    claims = first_claims(_routable_names(files, name), entries).select(F.col("name").alias(name), *columns)
+    return files.drop(*columns).join(materialize(claims), name, "left")
+
+
+def _routable_names(files: DataFrame, name: str) -> DataFrame:
+    return files.where(~paths.is_metadata(F.col(name))).select(F.col(name).alias("name"))
 
 
 def routes_by_version(files: DataFrame, versions: DataFrame) -> DataFrame:
@@ -40,8 +51,7 @@ def routes_by_version(files: DataFrame, versions: DataFrame) -> DataFrame:
     ``keyword`` that claim it, and ``n_matches``. The entries stay a table, of any size."""
     listed = versions.where("status = 'valid'").select("version_id", F.posexplode("entries").alias("priority", "entry"))
     entries = materialize(listed.selectExpr("version_id", "priority", "entry.keyword", "entry.name AS entry_name"))
-    names = files.where(~paths.is_metadata(F.col("path"))).select(F.col("path").alias("name"))
-    claims = first_claims(names, entries, ["version_id"]).withColumnRenamed("name", "path")
+    claims = first_claims(_routable_names(files, "path"), entries, ["version_id"]).withColumnRenamed("name", "path")
     return files.join(materialize(claims), "path")
 
 
@@ -75,6 +85,9 @@ def extractable(classified: DataFrame) -> DataFrame:
 def explain_routes(files: DataFrame, registry: Registry) -> DataFrame:
     """Add the ``entry_name`` and ``keyword`` that claim each ``path``, and ``n_matches``, the
     number of entries that compete for it."""
+    if len(registry.entries) > MAX_INLINE_KEYWORDS:
+        claimed = _with_claims(files, "path", registry, ["keyword", "entry_name", "n_matches"])
+        return claimed.withColumn("n_matches", F.coalesce(F.col("n_matches").cast("int"), F.lit(0)))
     path = F.col("path")
     hits = (path.contains(entry.keyword).cast("int") for entry in registry.entries)
     n_matches = F.when(paths.is_metadata(path), 0).otherwise(sum(hits, F.lit(0)))

@@ -64,7 +64,7 @@ def convert_files(files: DataFrame, registry: Registry, output: str) -> DataFram
     would survive, so only that one is read. Returns the ``file_id`` behind each published file.
     """
     spark, order = files.sparkSession, ["extracted_at", "file_id"]
-    files = files.withColumn("keyword", registry.route(F.col("path")))
+    files = routing.with_routes(files, "path", registry)
     routed = files.where(F.col("keyword").isNotNull())
     last = keep_last(routed.select(*KEYS, *order), KEYS, order).drop("extracted_at")
     deciding = collect_small(last, "datasets")

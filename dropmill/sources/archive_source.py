@@ -12,6 +12,7 @@ import operator
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dropmill import storage
+from dropmill.errors import TooLarge
 from dropmill.functions.paths import ARCHIVE_SUFFIX, METADATA_PREFIX
 from dropmill.functions.periods import PERIOD_PATTERN
 from dropmill.sources import zipped
@@ -33,6 +35,8 @@ MEMBER_SCHEMA = (
     " size_bytes bigint, crc32 bigint"
 )
 VERIFY_MODES = ("archive", "member")
+# The process that plans a query holds the paths of its archives, as it does for Spark's own file sources.
+MAX_PLANNED_ARCHIVES = 2_000_000
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 256
@@ -101,7 +105,9 @@ class ArchiveReader(DataSourceReader):
 
     def partitions(self) -> list[Slices]:
         """Runs of archives of about equal bytes. Directories and archives that a filter rules out have no part."""
-        archives = list(self._archives())
+        archives = list(islice(self._archives(), MAX_PLANNED_ARCHIVES + 1))
+        if len(archives) > MAX_PLANNED_ARCHIVES:
+            raise TooLarge(f"more than {MAX_PLANNED_ARCHIVES} archives in one scan; ask for fewer periods at a time")
         total = sum(size for _, size in archives)
         task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // self._n_tasks))
         tasks, filled = [Slices([])], 0

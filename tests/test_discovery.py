@@ -7,14 +7,13 @@ import random
 import pytest
 
 from dropmill.errors import TooLarge
-from dropmill.operators import containment, dependencies
+from dropmill.operators import containment, dependencies, routing
 from dropmill.operators.keywords import find_keywords
-from dropmill.operators.routing import with_routes
 from dropmill.plans import convert
 from dropmill.sources.registry import Entry, Registry
 from dropmill.workspace import local_table
-from tests.helpers import assert_rows, make_zip, plan_of, read_tree, registry_document, write_tree
-from tests.model.texts import all_minimal_rules
+from tests.helpers import QUERIES, assert_rows, make_zip, plan_of, read_tree, registry_document, write_tree
+from tests.model import texts, zones
 
 
 def compare_all(sets: dict[int, set], percent: int):
@@ -59,13 +58,14 @@ def test_rules_equal_trying_every_set_of_columns(spark):
     given = [(keyword, row) for keyword, own in tables.items() for row in own] * 2
     records = local_table(spark, given, "keyword string, values array<string>")
     found = dependencies.minimal_rules(records, dict.fromkeys([*tables, "unused"], names))
-    assert_rows(found, [(keyword, *rule) for keyword, own in tables.items() for rule in all_minimal_rules(own, names)])
+    assert_rows(found, [(name, *rule) for name, own in tables.items() for rule in texts.all_minimal_rules(own, names)])
 
 
 def test_a_search_that_would_explode_stops(spark):
     names = [f"c{n}" for n in range(400)]
+    records = local_table(spark, [("wide", names)], "keyword string, values array<string>")
     with pytest.raises(TooLarge):
-        dependencies.minimal_rules(local_table(spark, [("k", names)], "keyword string, values array<string>"), {"k": names})
+        dependencies.minimal_rules(records, {"wide": names})
 
 
 def test_ten_thousand_keywords_route_as_when_each_is_tried(spark, capsys):
@@ -79,11 +79,17 @@ def test_ten_thousand_keywords_route_as_when_each_is_tried(spark, capsys):
     def route(name: str | None) -> str | None:
         return None if name is None or "MACOSX" in name else next(own for own in keywords if own in name)
 
-    assert_rows(with_routes(files, "name", registry), [(name, route(name)) for name in names])
+    assert_rows(routing.with_routes(files, "name", registry), [(name, route(name)) for name in names])
     tables = (local_table(spark, [(own,) for own in keywords[-n:]], "keyword string") for n in (10, 10_000))
     assert len({plan_of(find_keywords(files, table), capsys).count("\n") for table in tables}) == 1
 
 
+@pytest.mark.parametrize("name", ["keyword_route", "convert_file"])
+def test_the_index_gives_what_the_expression_gives(spark, handmade, monkeypatch, name):
+    monkeypatch.setattr(routing, "MAX_INLINE_KEYWORDS", 0)
+    assert_rows(QUERIES[name](spark, handmade), getattr(texts, name)(zones.load(handmade)))
+
+
 def test_the_main_job_takes_a_large_registry(spark, tmp_path):
     write_tree(tmp_path, {"schemas.json": registry_document(**{f"Feed{n:05}": "A, B" for n in range(10_000)})})
     archive = make_zip(("Feed09999.csv", "h\n1,2\n"), ("x_Feed00007_Feed00003", "h\n3,4\n"), ("Feed.csv", "h\n5\n"))
