@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_SHARES = 64
+from dropmill.workspace import materialize
+
+# Fixed, so that the same items are packed alike on a cluster of any size.
+_SHARES = 1024
+_LINES_PER_RANGE = 256
 
 
 def pack(
@@ -16,18 +20,17 @@ def pack(
     """Add the name of a ``bin`` within each item's group, and for each measure ``<measure>_before`` in that bin.
 
     The first of the ``measures`` is an item's size, at least 1. A bin also takes the group's ``overhead`` once. An
-    item that fills over half a bin gets one to itself, and only such a bin may exceed ``capacity``. The others are
+    item that fills over half a bin is ``alone`` in one, and only such a bin may exceed ``capacity``. The others are
     laid end to end and cut at a stride that leaves room for the largest of them. That stride is over half the
     capacity, and nearly all of it when the items are small.
 
     The running total is taken in shares of a group, of which only the totals meet in one task.
     """
     size = F.col(measures[0])
-    n_shares = max(_MIN_SHARES, items.sparkSession.sparkContext.defaultParallelism)
     alone = 2 * (size + overhead) > capacity
     # Items that stay alone are only counted, which gives each the next number.
     items = items.withColumns(
-        {"alone": alone, "width": F.when(alone, 1).otherwise(size), "share": F.pmod(F.xxhash64(id), F.lit(n_shares))}
+        {"alone": alone, "width": F.when(alone, 1).otherwise(size), "share": F.pmod(F.xxhash64(id), F.lit(_SHARES))}
     )
     line, share, width = [*group, "alone"], [*group, "alone", "share"], F.col("width")
     shares = items.groupBy(*share).agg(F.sum(width).alias("total"), F.max(width).alias("widest"))
@@ -41,7 +44,19 @@ def pack(
     number = F.call_function("div", position, stride).cast("string")
     binned = items.join(shares, share).withColumn("bin", F.concat_ws("-", F.when(F.col("alone"), "single"), number))
     totals = {f"{name}_before": _before(F.col(name), [*group, "bin"], id) for name in measures}
-    return binned.withColumns(totals).drop("alone", "width", "share", "start", "widest")
+    return binned.withColumns(totals).drop("width", "share", "start", "widest")
+
+
+def with_owners(lines: DataFrame, owners: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Join each ``line_no`` of a ``file`` to the row of ``owners`` whose ``n_lines`` from ``first_line`` include it.
+
+    Lines meet only the owners that touch their range of numbers, not all those of their file.
+    """
+    line_no, first, last = F.col("line_no"), F.col("first_line"), F.expr("first_line + n_lines - 1")
+    touched = F.sequence(F.floor(first / _LINES_PER_RANGE), F.floor(last / _LINES_PER_RANGE))
+    ranges = owners.withColumn("range", F.explode(touched))
+    joined = lines.withColumn("range", F.floor(line_no / _LINES_PER_RANGE)).join(materialize(ranges), [*file, "range"])
+    return joined.where(line_no.between(first, last)).drop("range")
 
 
 def _before(value: Column, keys: Sequence[str], order: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dropmill import storage
 from dropmill.errors import UnbalancedCounts
 from dropmill.functions import paths, text
-from dropmill.operators.packing import pack
+from dropmill.operators.packing import pack, with_owners
 from dropmill.plans.output_zone import PART_PREFIX
 from dropmill.sinks.datasets import KEYS
 from dropmill.sinks.layout import by_keys, folder_value, layout_of, require_own_folder
@@ -34,14 +34,13 @@ _INDEX = (
     "period string, keyword string, file_name string, out_file string, out_bytes bigint,"
     " first_line bigint, n_lines bigint, first_byte bigint, n_bytes bigint"
 )
-_LINES_PER_RANGE = 256
 
 
 def list_parts(spark: SparkSession, root: str) -> DataFrame:
     """``period``, ``keyword``, ``file_name`` below these, ``location`` and ``size_bytes`` of a zone's parts.
 
     In staging directories, ``<period>/<keyword>/``, they are the names that start with ``part-``. In a zone of
-    datasets they may lie deeper, such as in the folder of the archive that they came from.
+    datasets they may lie deeper, such as in the folders that a stream has appended.
     """
     path, in_datasets = F.col("path"), (layout_of(root) or ())[:2] == by_keys(KEYS)
     files = list_files(spark, root, storage.visible_subfolders(root))
@@ -77,15 +76,10 @@ def compact_parts(spark: SparkSession, source: str, output: str, target_bytes: i
 
 def trace_lines(spark: SparkSession, output: str) -> DataFrame:
     """Every data ``line`` of a compacted zone with its ``out_file``, its part, and its ``part_line_no`` from 1."""
-    first, n_lines, line_no = F.col("first_line"), F.col("n_lines"), F.col("line_no")
-    # Lines meet only the parts that touch their range of line numbers, not all parts of their file.
-    ranges = F.sequence(F.floor(first / _LINES_PER_RANGE), F.floor((first + n_lines - 1) / _LINES_PER_RANGE))
-    index = read_table(spark, storage.join(output, INDEX_FOLDER), _INDEX).withColumn("range", F.explode(ranges))
     out_file = F.concat_ws("/", *map(file_part, range(-len(FILE_KEYS) - 1, 0)))
-    lines = read_lines(spark, [output], f"{PART_PREFIX}*.txt")
-    lines = lines.withColumns({"out_file": out_file, "range": F.floor(line_no / _LINES_PER_RANGE)})
-    traced = lines.join(materialize(index), ["out_file", "range"]).where(line_no.between(first, first + n_lines - 1))
-    return traced.select(*PART_KEYS, "out_file", "out_bytes", (line_no - first + 1).alias("part_line_no"), "line")
+    lines = read_lines(spark, [output], f"{PART_PREFIX}*.txt").withColumn("out_file", out_file)
+    traced = with_owners(lines, read_table(spark, storage.join(output, INDEX_FOLDER), _INDEX), ["out_file"])
+    return traced.selectExpr(*PART_KEYS, "out_file", "out_bytes", "line_no - first_line + 1 AS part_line_no", "line")
 
 
 def _segment(place: int) -> Column:

@@ -68,9 +68,10 @@ def _write_lone_column(table: DataFrame, root: str, folders: Sequence[str], quot
     task = (F.spark_partition_id() % n_tasks).alias("task")
     line = pipe_line([F.col("value")], **quoting.writer_options).alias("line")
     header = pipe_line([F.lit(name)], **quoting.writer_options)
-    lines = materialize(table.toDF("value", *folders).select(*folders, task, F.lit(True).alias("is_record"), line))
-    headers = lines.select(*folders, "task").distinct().select("*", F.lit(False), header)
-    parts = lines.union(headers).repartitionById(n_tasks, "task").sortWithinPartitions(*folders, "is_record")
+    row = F.monotonically_increasing_id().alias("row")
+    lines = materialize(table.toDF("value", *folders).select(*folders, task, row, line))
+    headers = lines.select(*folders, "task").distinct().select("*", F.lit(-1), header)
+    parts = lines.union(headers).repartitionById(n_tasks, "task").sortWithinPartitions(*folders, "row")
     writer = parts.select(*folders, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.option("maxRecordsPerFile", 0).partitionBy(*folders).text(root)
 
@@ -84,13 +85,15 @@ def write_datasets(
     keys: Sequence[str] = KEYS,
     quoting: Quoting = PIPE_TEXT,
     meter: Meter | None = None,
+    order: str | None = None,
 ) -> None:
     """Replace the listed datasets and leave all others alone.
 
     ``datasets`` has ``n_records`` and the ``keys``, or just the first ones, for each. ``rows_of`` gives
     the rows of one keyword: ``keys`` and the array ``values``. There is one write per keyword, however
     many months and files it has. Spark stages it and swaps the folders only once it has succeeded.
-    A ``meter`` counts what each write is given.
+    A ``meter`` counts what each write is given. With an ``order``, each task writes one part for each folder,
+    sorted by that column.
     """
     folders = require_layout(root, by_keys(keys))
     as_folders = [F.col(key).alias(folder) for key, folder in zip(keys, folders)]
@@ -99,16 +102,18 @@ def write_datasets(
     def folder_of(entry: Entry, key: str) -> Column:
         """A constant where there is only one folder, which spares the writer from sorting by it."""
         names = {row[key] for row in datasets if row.keyword == entry.keyword and key in row}
-        return F.lit(names.pop()) if len(names) == 1 else F.col(key)
+        return F.lit(names.pop()) if len(names) == 1 and order is None else F.col(key)
 
     def write(entry: Entry) -> None:
         columns = *writable(values_of(entry)), *(folder_of(entry, key) for key in keys)
-        table = rows_of(entry).select(*columns).toDF(*entry.columns, *folders)
+        rows = rows_of(entry) if order is None else rows_of(entry).sortWithinPartitions(*keys, order)
+        table = rows.select(*columns).toDF(*entry.columns, *folders)
         table = table if meter is None else meter.watch_table(table, entry)
         if len(entry.fields) == 1:
             _write_lone_column(table, root, folders, quoting)
         else:
-            write_delimited(table, root, folders, partitionOverwriteMode="dynamic", **quoting.writer_options)
+            options = quoting.writer_options | ({} if order is None else {"maxRecordsPerFile": 0})
+            write_delimited(table, root, folders, partitionOverwriteMode="dynamic", **options)
 
     def write_headers(empty: list[tuple]) -> None:
         table = local_table(spark, empty, ", ".join(f"{key} string" for key in keys))

@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
-from dropmill.operators.records import printed_fields
-from dropmill.plans.intake import Intake, list_datasets, member_records
+from dropmill.operators.packing import pack, with_owners
+from dropmill.operators.records import printed_fields, read_records
+from dropmill.operators.routing import MEMBER_ORDER
+from dropmill.plans.intake import Intake, list_datasets
 from dropmill.sinks.datasets import KEYS, write_datasets
-from dropmill.sinks.layout import by_keys, require_layout
+from dropmill.sinks.layout import by_keys, folder_value, require_layout
+from dropmill.sources.blocks import LARGE_FILE_BYTES, read_blocks, stream_blocks
 from dropmill.sources.folders import with_digests
-from dropmill.sources.published import read_dataset_lines
+from dropmill.sources.lines import file_part, read_lines
 from dropmill.sources.registry import Entry, Registry
 from dropmill.streaming.batches import append_batch, on_each_batch, read_batches
 from dropmill.streaming.notices import announce_archives, follow_notices
+from dropmill.tasks import spread_by_size
 from dropmill.workspace import collect_small, concurrently, materialize
 
-ARCHIVE_KEYS = (*KEYS, "archive")
+BUNDLE_KEYS = (*KEYS, "bundle")
+# Just the members that are too large for one task then have a bundle to themselves.
+BUNDLE_BYTES = 2 * LARGE_FILE_BYTES
 SOURCES_FOLDER = "_archives"
+_SOURCES_SCHEMA = (
+    "period string, keyword string, bundle string, archive_path string, entry_no int, first_line bigint, n_lines bigint"
+)
 
 UPLOAD = ["period", "sha256"]
 _TALLY_SCHEMA = (
@@ -36,30 +45,47 @@ def convert_arrivals(
     """Append each arriving archive's records to the dataset of its period and keyword, once.
 
     ``archives`` is a stream of arrival notices with ``archive_path``, ``period``, ``location``
-    and ``size_bytes``. The lines are those of the batch job. An archive has its own folder in each
-    dataset, which a repeat replaces. It is named by a hash of the path, and the table ``_archives`` in
-    the zone leads back from there.
+    and ``size_bytes``. The lines are those of the batch job. A batch packs each dataset's members into
+    *bundles*: folders with one file of up to :data:`BUNDLE_BYTES`, or with the parts of one large member. A batch
+    that is repeated replaces its own bundles. The table ``_archives`` in the zone says whose lines lie where.
     """
-    require_layout(output, by_keys(ARCHIVE_KEYS))
+    require_layout(output, by_keys(BUNDLE_KEYS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, intake = batch.sparkSession, Intake.of(batch, registry)
-        members = intake.members.where(F.col("n_records") > 0).withColumn("archive", F.md5("archive_path"))
-
-        def rows_of(entry: Entry) -> DataFrame:
-            records = member_records(members.where(F.col("keyword") == entry.keyword), ARCHIVE_KEYS)
-            return records.withColumn("values", F.array(*printed_fields(entry)))
 
         def publish() -> None:
-            sources = members.select("archive", "archive_path").distinct()
+            members = _bundled(intake.members, batch_id)
+            sources = members.select(*(column.split()[0] for column in _SOURCES_SCHEMA.split(",")))
             append_batch(sources, storage.join(output, SOURCES_FOLDER), batch_id)
-            write_datasets(spark, output, registry, list_datasets(members), rows_of, ARCHIVE_KEYS)
+            rows_of = partial(_bundle_rows, members)
+            write_datasets(spark, output, registry, list_datasets(members), rows_of, BUNDLE_KEYS, order="line_no")
 
         concurrently(spark, [publish, partial(append_batch, intake.set_aside, quarantine, batch_id)])
 
     return on_each_batch(archives, checkpoint, process)
 
 
+def _bundled(members: DataFrame, batch_id: int) -> DataFrame:
+    filled = members.where(F.col("n_records") > 0).withColumn("origin", F.struct(*MEMBER_ORDER))
+    packed = pack(filled, KEYS, "origin", ["size_bytes", "n_records"], F.lit(0), BUNDLE_BYTES)
+    places = {
+        "bundle": F.concat_ws("-", F.lit(f"batch-{batch_id}"), "bin"),
+        "first_line": F.col("n_records_before") + 1,
+        "n_lines": F.col("n_records"),
+    }
+    return materialize(packed.withColumns(places))
+
+
+def _bundle_rows(members: DataFrame, entry: Entry) -> DataFrame:
+    """The task that writes a bundle reads its members itself, so their records aren't shuffled."""
+    own, keep = members.where(F.col("keyword") == entry.keyword), [*BUNDLE_KEYS, "first_line"]
+    small = stream_blocks(spread_by_size(own.where("NOT alone"), F.col("size_bytes"), BUNDLE_KEYS), keep)
+    records = read_records(small.union(read_blocks(own.where("alone"), keep)))
+    line_no = F.col("first_line") + F.col("record_no") - 1
+    return records.withColumns({"line_no": line_no, "values": F.array(*printed_fields(entry))})
+
+
 def convert_new_archives(
     spark: SparkSession, landing: str, registry: Registry, output: str, state: str
 ) -> None:
@@ -70,17 +96,18 @@ def convert_new_archives(
     notices, quarantine, checkpoint = (
         storage.join(storage.absolute(state), name) for name in ("notices", "quarantine", "checkpoint")
     )
-    require_layout(output, by_keys(ARCHIVE_KEYS))
+    require_layout(output, by_keys(BUNDLE_KEYS))
     announce_archives(spark, landing, notices)
     writer = convert_arrivals(follow_notices(spark, notices), registry, output, quarantine, checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_traced_lines(spark: SparkSession, output: str, with_blank: bool = False) -> DataFrame:
+def read_traced_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that :func:`convert_arrivals` wrote, each with the ``archive_path`` that it came from."""
-    sources = read_batches(spark, storage.join(output, SOURCES_FOLDER), "archive string, archive_path string")
-    lines = read_dataset_lines(spark, output, ARCHIVE_KEYS, with_blank=with_blank)
-    return lines.join(sources.drop("batch").distinct(), "archive").drop("archive")
+    sources = read_batches(spark, storage.join(output, SOURCES_FOLDER), _SOURCES_SCHEMA)
+    lines = read_lines(spark, [output] if storage.is_folder(output) else [], "part-*")
+    keys = {key: folder_value(file_part(place)) for place, key in enumerate(BUNDLE_KEYS, -len(BUNDLE_KEYS) - 1)}
+    return with_owners(lines.withColumns(keys), sources, BUNDLE_KEYS).select(*KEYS, "line", "archive_path")
 
 
 def pass_new_content(archives: DataFrame, output: str, ledger: str, checkpoint: str) -> DataStreamWriter:

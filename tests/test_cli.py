@@ -135,10 +135,11 @@ def test_convert_takes_quoting_and_compression(run, tmp_path):
 
 
 def test_catch_up_then_compact(run, tmp_path, caplog):
-    write_tree(tmp_path, {f"in/2024-08/{n}.zip": make_zip(("Homes", f"h\na,{n}")) for n in range(3)})
-    assert run("catch-up --landing @in --registry @schemas.json --output @out --state @state") == 0
+    for n in range(2):
+        write_tree(tmp_path, {f"in/2024-08/{n}.zip": make_zip(("Homes", f"h\na,{n}"))})
+        assert run("catch-up --landing @in --registry @schemas.json --output @out --state @state") == 0
     assert run("compact --parts @out --output @compacted") == 0
-    assert "3 parts packed into 1 files" in caplog.text
+    assert "2 parts packed into 1 files" in caplog.text
 
 
 def test_questions_to_the_archives_and_an_export_of_the_answer(spark, run, tmp_path):

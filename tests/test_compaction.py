@@ -35,12 +35,12 @@ def test_query_keeps_every_line_within_the_bounds(spark, snapshot):
     check_query(spark, snapshot)
 
 
-def test_folders_per_archive_become_sized_files_whose_index_leads_back(spark, tmp_path):
+def test_appended_folders_become_sized_files_whose_index_leads_back(spark, tmp_path):
     pick, dataset = random.Random(0), "delivery_period=2024-01/delivery_keyword=a%3Db"
     sizes = [*pick.choices(range(1, 8), k=200), 60, 100, 400]
-    data = {f"delivery_archive={n}/part-0.csv": f"é {n:05}|x\n" * size for n, size in enumerate(sizes)}
+    data = {f"delivery_bundle={n}/part-0.csv": f"é {n:05}|x\n" * size for n, size in enumerate(sizes)}
     files = {f"{dataset}/{name}": f"h|i\n{own}".replace("\n", "\r\n").strip() for name, own in data.items()}
-    source = write_tree(tmp_path / "zone", {**files, f"{dataset}/delivery_archive=0/.part-0.csv.crc": "x\ny"})
+    source = write_tree(tmp_path / "zone", {**files, f"{dataset}/delivery_bundle=0/.part-0.csv.crc": "x\ny"})
     output = write_tree(tmp_path / "out", {f"{dataset}/delivery_file=old/part-0.txt": "h|i\nof an earlier run\n"})
     index = compact_parts(spark, source, output, target_bytes=1000).collect()
 

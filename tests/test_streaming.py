@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from dropmill.plans.population import current_table, upsert
 from dropmill.sinks import keyed_table
@@ -89,6 +90,21 @@ def test_archives_are_converted_once_across_a_crash(spark, tmp_path, crash_after
     assert rows_of(quarantine) == [("no_bytes", "2024-08/empty.zip", 1)]
 
 
+def test_a_batch_writes_few_files_whose_lines_lead_back_to_their_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "BUNDLE_BYTES", 600)
+    registry = Registry.parse(registry_document(Homes="Area, Count", Rain="Day"))
+    sizes = {f"2024-08/{n}.zip": 200 if n == 7 else 1 + n % 3 for n in range(40)}
+    records = {path: [f"{path},{n}" for n in range(size)] for path, size in sizes.items()}
+    texts = {path: "\n".join(["header", *own]) for path, own in records.items()}
+    landing = {path: make_zip(("Homes", text), ("Rain", f"h\n,\n{path}")) for path, text in texts.items()}
+    output = f"{tmp_path}/out"
+    archives.convert_new_archives(spark, write_tree(tmp_path / "in", landing), registry, output, f"{tmp_path}/state")
+    expected = [("Homes", line.replace(",", "|"), path) for path, own in records.items() for line in own]
+    expected += [("Rain", line, path) for path in records for line in ("", path)]
+    assert sorted(rows_of(archives.read_traced_lines(spark, output).drop("period"))) == sorted(expected)
+    assert len(list((tmp_path / "out").glob("*/*/*/part-*"))) <= 8
+
+
 def test_an_upload_is_passed_on_once_across_a_crash(spark, tmp_path, feed):
     output, ledger = f"{tmp_path}/out", f"{tmp_path}/ledger"
     feed(
@@ -140,6 +156,25 @@ def test_the_live_dataset_only_moves_forward(spark, tmp_path, feed):
     assert rows_of(plainly_read) == [("live", "2024-08")] * 2
 
 
+def test_a_failed_switch_leaves_the_old_period_live(spark, tmp_path, feed, monkeypatch):
+    root, publish = f"{tmp_path}/live", records.publish_stored
+
+    def fail_in_august(*arguments, expected):
+        if any(dataset.period == "2024-08" for dataset in expected):
+            raise OSError("made-up crash of the store")
+        publish(*arguments, expected=expected)
+
+    monkeypatch.setattr(records, "publish_stored", fail_in_august)
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        feed(
+            lambda stream, checkpoint: records.follow_latest(stream, REGISTRY, root, checkpoint),
+            "period string, path string, content binary",
+            [("2024-07", "Homes", b"h\nlive,1")],
+            [("2024-08", "Homes", b"h\nlost,2")],
+        )
+    assert rows_of(records.read_live_lines(spark, root)) == [("Homes", "2024-07", "live|1")]
+
+
 def delivery(load_id: int, period: str, number: str | None, value: str | None) -> tuple:
     return load_id, 0, period, NOON, number, "2020", "Homes", value, None, None
 
