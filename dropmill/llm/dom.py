@@ -31,12 +31,12 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 # Words in a class, id or role by which pages say that an element isn't their article, and words that may stand
-# beside them in one name without changing that.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog footer login masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup"
-    " social sponsor sponsored subscribe toolbar widget".split()
+# beside them in one name without changing that. Within a line of text, only the words for adverts count.
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
+    " copyright dialog footer login masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " related replies search share sharing sidebar signup social subscribe toolbar widget".split()
 )
 PLACING_WORDS = frozenset(
     "area articles bar block bottom box buttons container form global item left links list main page panel post"
@@ -205,7 +205,8 @@ class _Builder:
             return not any(node.tag in DECLARED for node in self.open)
         if tag in HEADINGS:
             return False
-        return any(cue <= ({"comment", "related"} if tag in DECLARED else FURNITURE_WORDS) for cue in cues)
+        words = {"comment", "related"} if tag in DECLARED else ADVERT_WORDS if tag in PHRASES else FURNITURE_WORDS
+        return any(cue <= words for cue in cues)
 
 
 def match_trees(one: Node, other: Node) -> list[tuple[Node, Node]]:

@@ -29,9 +29,9 @@ class Slots:
 
     def __init__(self, root: Node, varying: dict[Node, int], compared: bool) -> None:
         self.spared: set[Node] = set()
-        self._varying, self._nodes = varying, list(root.walk())[::-1]
+        self._varying, self._compared, self._nodes = varying, compared, list(root.walk())[::-1]
         self._measure()
-        while overruled := self._overruled(root, compared):
+        while overruled := self._overruled(root):
             self.spared.add(overruled)
             self._measure()
         self.main, self.is_announced = root, self._declared[root] or self._title[root] != _NO_HEADING
@@ -52,7 +52,7 @@ class Slots:
             self._mass[node], self._declared[node] = mass, declared
             self._title[node] = node.tag if node.tag in HEADINGS and mass else title
 
-    def _overruled(self, root: Node, compared: bool) -> Node | None:
+    def _overruled(self, root: Node) -> Node | None:
         """An element that the markup calls furniture, but that the article or its title lies in."""
         if self._declared[root]:
             return None
@@ -63,7 +63,7 @@ class Slots:
             has_title = self._title[node] < self._title[root]
             if self._declared[node] and (has_title or any(inner.tag == "main" for inner in node.walk())):
                 return node
-            if compared and has_title and "header" in f"{node.tag} {node.name}":
+            if self._compared and has_title and "header" in f"{node.tag} {node.name}":
                 return node
         in_headings = sum(self._mass[node] for node in counted if node.tag in HEADINGS)
         odds = _ODDS_AGAINST_TITLED if is_titled and self._mass[root] > in_headings else _ODDS
@@ -84,8 +84,9 @@ class Slots:
         if heaviest is None:
             return None
         declared = [child for child in children if self._declared[child]]
+        rival_title = self._title[declared[0]] if len(declared) == 1 else _NO_HEADING
         dominates = mass[heaviest] > _MAIN_SHARE * mass[node]
-        if dominates and (mass[heaviest] == mass[node] or self._opening(heaviest) != _NO_HEADING):
+        if dominates and (mass[heaviest] == mass[node] or self._opening(heaviest) < rival_title):
             best = heaviest
         elif len(declared) == 1:
             best = declared[0]
@@ -93,7 +94,10 @@ class Slots:
             return None
         place, opening = children.index(best), self._opening(best)
         earlier = min((self._title[own] for own in children[:place]), default=_NO_HEADING)
-        title_is_outside = earlier < opening or (earlier == opening != _NO_HEADING and best not in declared)
+        title_is_outside = earlier != _NO_HEADING and earlier <= opening
+        if best in declared and opening != _NO_HEADING:
+            # On a lone page, a heading before the article may as well be the site's.
+            title_is_outside = self._compared and earlier < opening
         if best.tag not in CONTAINERS or title_is_outside:
             return None
         beside = [child for child in children if child is not best and mass[child]]

@@ -80,7 +80,8 @@ def test_thousands_of_patterns_and_patterns_longer_than_a_word():
 
 
 def test_many_stars_take_no_backtracking():
-    assert WildcardAutomaton(["**a" * 40 + "**b"]).first_match(pa.array(["a" * 5000, "a" * 40 + "b"])).tolist() == [-1, 0]
+    automaton = WildcardAutomaton(["**a" * 40 + "**b"])
+    assert automaton.first_match(pa.array(["a" * 5000, "a" * 40 + "b"])).tolist() == [-1, 0]
 
 
 def test_masks_have_a_checked_size(monkeypatch):
@@ -107,9 +108,9 @@ def test_disguises_are_undone(spark):
 
 def test_query_follows_the_site_rules(spark, generated_table, tmp_path, capsys):
     urls = [page["url"] for page in generated_table("pages")]
-    urls += [None, "", "a.com/x", "x://", "http://a.com", "http://com/", "http://.com/", "http://a.com?/", "a://b://c.com/"]
+    urls += [None, "", "a.com/x", "x://", "http://a.com", "http://com/", "http://.com/", "http://a.com?/"]
     urls += ["HTTP://WWW.Example.COM/en/x#y", "http://m.www.example.com/en/", "http://wwww.example.com/en/\n"]
-    urls += ["http://İ.net/ES/", "http://a.org/b.net/es/", "http://example.com:80/en/"]
+    urls += ["a://b://c.com/", "http://İ.net/ES/", "http://a.org/b.net/es/", "http://example.com:80/en/"]
     pages(spark, urls).write.parquet(str(tmp_path / "pages.parquet"))
     found = queries.url_verdicts(spark, str(tmp_path))
     assert "Exchange" not in plan_of(found, capsys)

@@ -89,6 +89,7 @@ LAYOUTS = [
     "<div class=widget><h2>{0}</h2><p>{1}</p><p>{2}</p></div><div class=ad>Buy {0}</div>",
     "<div><header><h1>{0}</h1></header><p>{1}</p><p>{2}</p></div><div class=comments>{2} {2}</div>",
     '<div><h1>{0}<span hidden>no</span></h1><p>{1} <span class="ad">Buy <span>{0}</span> now</span><p>{2}</div>',
+    "<article><h1>{0}</h1><pre><span class=comment>{1}</span></pre>{2}</article><div><h3>On {0}</h3>{2}{2}{2}{2}</div>",
 ]
 
 
