@@ -97,15 +97,15 @@ def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> D
             yield (max(sum(n_records for _, n_records in runs) - 1, 0),)
 
     spread = spread_by_size(members, F.col("size_bytes"), reading_unit(members))
-    spread, schema = spread.sortWithinPartitions("location", "entry_no"), "encoding string, escape string, header string"
-    examined = flat_map(spread, examine, address_of(members), schema, members.columns)
+    schema, address = "encoding string, escape string, header string", address_of(members)
+    examined = flat_map(spread.sortWithinPartitions("location", "entry_no"), examine, address, schema, members.columns)
     header, delimiter = F.col("header"), F.lit(dialect.delimiter)
     if dialect.delimiter == DETECT:
         examined, delimiter = examined.withColumn("delimiter", delimiter_of(header)), per_delimiter(F.lit)
     named = examined.withColumn("delimiter", delimiter)
     if dialect.multi_line:
         keep = [name for name in named.columns if name != "n_records"]
-        named = flat_map(named, count, [*COLUMNS[:3], *address_of(members)], "n_records bigint", keep)
+        named = flat_map(named, count, [*COLUMNS[:3], *address], "n_records bigint", keep)
     named = named.withColumn("names", F.transform(_per_quoting(dialect, partial(_split, header)), text.fold))
 
     def positions(entry: Entry) -> Column:

@@ -73,7 +73,8 @@ def test_only_readable_archives_give_rows_and_no_filter_outlives_its_query(spark
 def test_a_table_that_is_used_twice_keeps_both_filters(spark, landing):
     both = "WITH m AS (SELECT * FROM {members}) SELECT member FROM m WHERE keyword IS NULL UNION ALL "
     both += "SELECT member FROM m WHERE period = '2024-02'"
-    assert_rows(LandingTables(spark, landing, REGISTRY).sql(both), [("notes",), ("Housing 2.csv",), ("../Housing.csv",)])
+    found = LandingTables(spark, landing, REGISTRY).sql(both)
+    assert_rows(found, [("notes",), ("Housing 2.csv",), ("../Housing.csv",)])
 
 
 def members_of(reader: ArchiveReader, *filters) -> list[list[str]]:
