@@ -51,6 +51,7 @@ _CHUNK_BYTES = 4 << 20
 _ALPHABET_WORDS = 1 << 20
 # A context is hot from a quarter of a slice on, and is then seen about this often in a sample of all contexts.
 _HOT_SAMPLES = 32
+_PART_RUNS, _MAX_PARTS = 1 << 21, 8
 _SUMS = ("known", "gain", "lift", "depth")
 _RUNS = "key bigint, n bigint, lift double, depth bigint"
 _COUNTS = "array<struct<context: bigint, key: bigint, suffix_key: bigint, n: bigint>>"
@@ -109,13 +110,17 @@ class _Shortcut:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``runs`` are the words, states and transitions that the shortcut doesn't hold."""
+    """A trained model. ``runs`` are the words, states and transitions that the shortcut doesn't hold.
+
+    They are joined in ``n_parts``, one after the other, so that only a part of that shuffle is on disk at a time.
+    """
 
     n_tokens: int
     n_types: int
     max_depth: int
     runs: DataFrame
     shortcut: _Shortcut
+    n_parts: int
 
     def score(self, documents: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
         """Add the log10 probability of each whole text, ``score``, and ``base_score`` by the root alone.
@@ -125,16 +130,23 @@ class SuffixTreeModel:
         seen nothing scores 0. The rows are stored once; without ``keep_text`` that leaves the text out.
         """
         row, seen, rest = private_name("row"), private_name("seen"), private_name("rest")
-        schema = "n_tokens bigint, known double, gain double, lift double, depth double, others array<bigint>"
-        shipped = per_row(partial(_score_shipped, self.shortcut, self.max_depth), [text_of(text)], schema)
+        parts = [f"others_{part}" for part in range(self.n_parts)]
+        fields = ["n_tokens bigint", *(f"{name} double" for name in _SUMS), *(f"{p} array<bigint>" for p in parts)]
+        by_shortcut = partial(_score_shipped, self.shortcut, self.max_depth, self.n_parts)
+        shipped = per_row(by_shortcut, [text_of(text)], ", ".join(fields))
         scored = documents.withColumns({row: F.monotonically_increasing_id(), seen: shipped})
-        scored = stored(scored if keep_text else scored.drop(text))
+        scored, own = stored(scored if keep_text else scored.drop(text)), F.col(seen)
+        sums = [F.sum(name).alias(name) for name in _SUMS]
+
+        def join_part(part: int) -> DataFrame:
+            runs = self.runs.where(F.pmod("key", F.lit(self.n_parts)) == part).hint("merge")
+            asked = scored.select(row, F.explode(own[parts[part]]).alias("key"))
+            return materialize(asked.join(runs, "key").groupBy(row).agg(*sums))
 
-        own = F.col(seen)
-        others = scored.select(row, F.explode(own.others).alias("key")).join(self.runs.hint("merge"), "key")
-        others = others.groupBy(row).agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias(rest))
         with freeing_shuffles(documents.sparkSession):
-            joined = look_up(scored.withColumn(seen, own.dropFields("others")), F.col(row), materialize(others))
+            others = reduce(DataFrame.union, map(join_part, range(self.n_parts)))
+            others = materialize(others.groupBy(row).agg(F.struct(*sums).alias(rest)))
+        joined = look_up(scored.withColumn(seen, own.dropFields(*parts)), F.col(row), others)
         known, gain, lift, depth = (own[name] + F.coalesce(F.col(rest)[name], F.lit(0)) for name in _SUMS)
         total = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1)
         base = gain + own.n_tokens * math.log10(PSEUDO_COUNT / total)
@@ -177,12 +189,13 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth(), text: str =
         parts.append(per_group_pair(slices.select("slice", "cold"), answers, ["slice"], grow, _RUNS, n_slices))
         runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         runs = store(runs.select("key", "n", *(F.col(name).cast("double") for name in _SUMS)).fillna(0), folder)
-    common, longer = _commonest(runs, growth.max_shipped), Sieve.of(runs.where("known = 0").select("key"))
+        common, longer = _commonest(runs, growth.max_shipped), Sieve.of(runs.where("known = 0").select("key"))
     # A run may be listed as a word, as a state and as a transition, always with the same count.
     shipped = runs.where(common).drop("n").toArrow().group_by("key").aggregate([(name, "sum") for name in _SUMS])
     sums = tuple(as_numpy(shipped[f"{name}_sum"]) for name in _SUMS)
     shortcut = _Shortcut(pd.Index(as_numpy(shipped["key"]).view(np.uint64)), sums, longer)
-    return SuffixTreeModel(n_tokens, n_types, growth.max_depth, runs.where(~common).drop("n"), shortcut)
+    n_parts = min(runs.count() // _PART_RUNS + 1, _MAX_PARTS)
+    return SuffixTreeModel(n_tokens, n_types, growth.max_depth, runs.where(~common).drop("n"), shortcut, n_parts)
 
 
 def _smoothed(n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, left_out: int = 0) -> Numbers:
@@ -191,8 +204,8 @@ def _smoothed(n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, le
 
 
 def _commonest(table: DataFrame, limit: int) -> Column:
-    """A test for at most ``limit`` rows with the greatest ``n``, in whole classes of like counts."""
-    rank = F.floor(4 * F.log2("n"))
+    """A test for at most ``limit`` rows with the greatest ``n``, in whole classes of like counts and keys."""
+    rank = 16 * F.floor(4 * F.log2("n")) + F.pmod("key", F.lit(16))
     sizes = sorted(table.groupBy(rank).count().collect(), reverse=True)
     n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= limit))
     return rank.isin([own for own, _ in sizes[:n_classes]])
@@ -311,8 +324,8 @@ def _group_totals(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(groups, values)[groups]
 
 
-def _score_shipped(shortcut: _Shortcut, max_depth: int, texts: pa.Array) -> list:
-    """Each text's sums over the runs of the shortcut, and the keys of its runs that may be among the others."""
+def _score_shipped(shortcut: _Shortcut, max_depth: int, n_parts: int, texts: pa.Array) -> list:
+    """Each text's sums over the runs of the shortcut, and the keys of its runs that may be in each other part."""
     tokens = tokens_of(texts)
     vocabulary = word_keys(tokens.vocabulary)
     rows, keys, places = [tokens.rows], [vocabulary[tokens.ids]], [shortcut.keys.get_indexer(vocabulary)[tokens.ids]]
@@ -327,5 +340,10 @@ def _score_shipped(shortcut: _Shortcut, max_depth: int, texts: pa.Array) -> list
     sums = [sum_by(found_rows, values[places], len(texts)) for values in shortcut.sums]
 
     others = others[np.argsort(rows[others], kind="stable")]
-    offsets = offsets_of(np.bincount(rows[others], minlength=len(texts))).astype(np.int32)
-    return [tokens.counts(), *sums, pa.ListArray.from_arrays(offsets, keys[others].view(np.int64))]
+    rows, keys, lists = rows[others], keys[others].view(np.int64), []
+    parts = keys % n_parts
+    for part in range(n_parts):
+        own = np.flatnonzero(parts == part)
+        offsets = offsets_of(np.bincount(rows[own], minlength=len(texts))).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, keys[own]))
+    return [tokens.counts(), *sums, *lists]

@@ -51,7 +51,8 @@ def test_only_contexts_that_diverge_are_retained_and_their_probabilities_add_up_
     assert_same_scores(model.score(corpus.documents(spark, texts)).collect(), expected, texts)
 
 
-def test_hot_contexts_and_relays_change_no_score(spark):
+def test_hot_contexts_relays_and_parts_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_PART_RUNS", 1500)
     texts = [*TRAINING[:60], *["the same " * 200] * 20, *[""] * 300, *(corpus.prose(n % 40, 60) for n in range(140))]
     documents = corpus.documents(spark, texts).repartition(3)
     found = fit_suffix_tree(documents, Growth(slice_tokens=1000, fan_out=3, max_shipped=50)).score(documents)
