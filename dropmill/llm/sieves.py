@@ -5,13 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropmill.llm.frames import per_group
 from dropmill.llm.words import as_numpy
 
 _BITS_PER_KEY = 64
 _MAX_BITS = 1 << 27
+# Cells are collected in dense pages, which takes no more bytes than the sieve has.
+_PAGE_CELLS = 1 << 17
 # Which bits of a key choose its bits in a cell, and which the cell.
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12, 18), 24
 
@@ -29,12 +33,20 @@ class Sieve:
     def of(cls, keys: DataFrame) -> Sieve:
         """From a table of one column, which is read twice."""
         n_cells = min(_MAX_BITS // 64, 1 << (keys.count() * _BITS_PER_KEY // 64).bit_length())
+        per_page = min(n_cells, _PAGE_CELLS)
+
+        def fill(page: pa.Table) -> list:
+            cells = np.zeros(per_page, "<i8")
+            cells[as_numpy(page["cell"]) % per_page] = as_numpy(page["bits"])
+            return [as_numpy(page["page"][:1]), [cells.tobytes()]]
+
         grouped = keys.toDF("key").groupBy(F.shiftright("key", _CELL_SHIFT).bitwiseAND(n_cells - 1).alias("cell"))
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SHIFTS)
-        found = grouped.agg(F.expr(f"bit_or({bits})").alias("bits")).toArrow()
-        cells = np.zeros(n_cells, np.int64)
-        cells[as_numpy(found["cell"])] = as_numpy(found["bits"])
-        return cls(cells.view(np.uint64))
+        found = grouped.agg(F.expr(f"bit_or({bits})").alias("bits")).withColumn("page", F.expr(f"cell DIV {per_page}"))
+        pages = np.zeros((n_cells // per_page, per_page), np.uint64)
+        for page, cells in per_group(found, ["page"], fill, "page bigint, cells binary", len(pages)).collect():
+            pages[page] = np.frombuffer(cells, "<u8")
+        return cls(pages.ravel())
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         cells = self.cells[(keys.view(np.int64) >> _CELL_SHIFT) & (len(self.cells) - 1)]

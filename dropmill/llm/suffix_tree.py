@@ -101,10 +101,15 @@ class Growth:
 
 @dataclass(frozen=True)
 class _Shortcut:
-    """What tasks receive: the commonest runs with what each adds to the sums, and a sieve of all longer runs."""
+    """What tasks receive: the commonest runs with what each adds to the sums, and a sieve of all longer runs.
+
+    Words come first, and only they have ``gains``.
+    """
 
     keys: pd.Index
-    sums: tuple[np.ndarray, ...]
+    gains: np.ndarray
+    lifts: np.ndarray
+    depths: np.ndarray
     longer: Sieve
 
 
@@ -189,11 +194,9 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth(), text: str =
         parts.append(per_group_pair(slices.select("slice", "cold"), answers, ["slice"], grow, _RUNS, n_slices))
         runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         runs = store(runs.select("key", "n", *(F.col(name).cast("double") for name in _SUMS)).fillna(0), folder)
-        common, longer = _commonest(runs, growth.max_shipped), Sieve.of(runs.where("known = 0").select("key"))
-    # A run may be listed as a word, as a state and as a transition, always with the same count.
-    shipped = runs.where(common).drop("n").toArrow().group_by("key").aggregate([(name, "sum") for name in _SUMS])
-    sums = tuple(as_numpy(shipped[f"{name}_sum"]) for name in _SUMS)
-    shortcut = _Shortcut(pd.Index(as_numpy(shipped["key"]).view(np.uint64)), sums, longer)
+        common = _commonest(runs, growth.max_shipped)
+        shortcut = _shortcut(runs.where(common), Sieve.of(runs.where("known = 0").select("key")))
+    pa.default_memory_pool().release_unused()
     n_parts = min(runs.count() // _PART_RUNS + 1, _MAX_PARTS)
     return SuffixTreeModel(n_tokens, n_types, growth.max_depth, runs.where(~common).drop("n"), shortcut, n_parts)
 
@@ -204,13 +207,26 @@ def _smoothed(n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, le
 
 
 def _commonest(table: DataFrame, limit: int) -> Column:
-    """A test for at most ``limit`` rows with the greatest ``n``, in whole classes of like counts and keys."""
+    """A test for at most ``limit`` rows with the greatest ``n``, in whole classes of like counts and keys.
+
+    All rows of a run have the same count, so they pass or fail together.
+    """
     rank = 16 * F.floor(4 * F.log2("n")) + F.pmod("key", F.lit(16))
     sizes = sorted(table.groupBy(rank).count().collect(), reverse=True)
     n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= limit))
     return rank.isin([own for own, _ in sizes[:n_classes]])
 
 
+def _shortcut(runs: DataFrame, longer: Sieve) -> _Shortcut:
+    # A run may be listed as a word, as a state and as a transition.
+    merged = materialize(runs.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS)))
+    columns = "key", "lift", F.col("depth").cast("smallint")
+    words = merged.where("known > 0").select(*columns, "gain").toArrow()
+    both = pa.concat_tables([words.drop_columns("gain"), merged.where("known = 0").select(*columns).toArrow()])
+    keys, lifts, depths = map(as_numpy, both.columns)
+    return _Shortcut(pd.Index(keys.view(np.uint64)), as_numpy(words["gain"]), lifts, depths, longer)
+
+
 def _survey(texts: DataFrame, growth: Growth) -> tuple[DataFrame, Router, int, int]:
     """The exact count of every word, a router, and the numbers of all tokens and of distinct ones."""
     hot_count = growth.slice_tokens // 4
@@ -337,7 +353,9 @@ def _score_shipped(shortcut: _Shortcut, max_depth: int, n_parts: int, texts: pa.
     rows, keys, places = map(np.concatenate, (rows, keys, places))
     found, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
     found_rows, places = rows[found], places[found]
-    sums = [sum_by(found_rows, values[places], len(texts)) for values in shortcut.sums]
+    is_word = places < len(shortcut.gains)
+    sums = [sum_by(found_rows[is_word], values, len(texts)) for values in (None, shortcut.gains[places[is_word]])]
+    sums += [sum_by(found_rows, values[places], len(texts)) for values in (shortcut.lifts, shortcut.depths)]
 
     others = others[np.argsort(rows[others], kind="stable")]
     rows, keys, lists = rows[others], keys[others].view(np.int64), []
