@@ -49,7 +49,8 @@ PSEUDO_COUNT = 0.1
 _DISCOUNT = 0.75
 _CHUNK_BYTES = 4 << 20
 _ALPHABET_WORDS = 1 << 20
-# A context is hot from a quarter of a slice on, and is then seen about this often in a sample of all contexts.
+_EVEN_SLICES, _MIN_SLICE_TOKENS = 256, 1 << 16
+# A context is hot from a quarter of a slice on, and is then seen at least about this often in a sample of all contexts.
 _HOT_SAMPLES = 32
 _PART_RUNS, _MAX_PARTS = 1 << 21, 8
 _SUMS = ("known", "gain", "lift", "depth")
@@ -80,6 +81,10 @@ class Growth:
         if self.max_depth < 1 or min(self.min_context_count, self.min_transition_count) < 2:
             raise ValueError("the depth is at least 1, and the least counts are at least 2")
 
+    def slice_size(self, n_tokens: int) -> int:
+        """Slices are smaller than their bound while that is needed to load a cluster evenly."""
+        return min(self.slice_tokens, max(n_tokens // _EVEN_SLICES, _MIN_SLICE_TOKENS))
+
     def judge(
         self, n: Numbers, seen: Numbers, n_listed: Numbers, shorter: Numbers, total: Callable[[Numbers], Numbers]
     ) -> tuple[Numbers, Numbers]:
@@ -174,7 +179,7 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth(), text: str =
     folder = new_folder(spark, "table")
     with intermediates(spark), freeing_shuffles(spark):
         words, router, n_tokens, n_types = _survey(texts, growth)
-        n_slices = max(math.ceil(n_tokens / growth.slice_tokens), spark.sparkContext.defaultParallelism)
+        n_slices = max(math.ceil(n_tokens / growth.slice_size(n_tokens)), spark.sparkContext.defaultParallelism)
         slices = _count(texts, router, Exchange(n_slices, growth.fan_out), growth)
 
         p = (F.col("n") + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
@@ -229,8 +234,7 @@ def _shortcut(runs: DataFrame, longer: Sieve) -> _Shortcut:
 
 def _survey(texts: DataFrame, growth: Growth) -> tuple[DataFrame, Router, int, int]:
     """The exact count of every word, a router, and the numbers of all tokens and of distinct ones."""
-    hot_count = growth.slice_tokens // 4
-    stride = max(hot_count // _HOT_SAMPLES, 1)
+    stride = max(growth.slice_size(0) // 4 // _HOT_SAMPLES, 1)
 
     def count(chunk: pa.Array) -> list:
         tokens = tokens_of(chunk)
@@ -246,6 +250,7 @@ def _survey(texts: DataFrame, growth: Growth) -> tuple[DataFrame, Router, int, i
     counts = materialize(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
     words = counts.where("is_word").drop("is_word")
     n_tokens, n_types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    hot_count = growth.slice_size(n_tokens) // 4
     common = words.where(_commonest(words, _ALPHABET_WORDS)).toArrow().sort_by([("n", "descending")])
     alphabet = pd.Index(as_numpy(common["key"]).view(np.uint64) if len(common) else [END_KEY])
     shares = as_numpy(common["n"])[as_numpy(common["n"]) >= hot_count] / max(n_tokens, 1)
