@@ -37,6 +37,7 @@ from dropmill.llm.frames import (
     per_group_pair,
     per_row,
     private_name,
+    setting,
     stored,
     text_of,
 )
@@ -53,6 +54,8 @@ _EVEN_SLICES, _MIN_SLICE_TOKENS = 256, 1 << 16
 # A context is hot from a quarter of a slice on, and is then seen at least about this often in a sample of all contexts.
 _HOT_SAMPLES = 32
 _PART_RUNS, _MAX_PARTS = 1 << 21, 8
+# Where every partition of the runs proves to be this small, Spark joins them without sorting the tokens.
+_HASH_JOIN_SETTING, _HASH_JOIN_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"
 _SUMS = ("known", "gain", "lift", "depth")
 _RUNS = "key bigint, n bigint, lift double, depth bigint"
 _COUNTS = "array<struct<context: bigint, key: bigint, suffix_key: bigint, n: bigint>>"
@@ -149,11 +152,12 @@ class SuffixTreeModel:
         sums = [F.sum(name).alias(name) for name in _SUMS]
 
         def join_part(part: int) -> DataFrame:
-            runs = self.runs.where(F.pmod("key", F.lit(self.n_parts)) == part).hint("merge")
+            runs = self.runs.where(F.pmod("key", F.lit(self.n_parts)) == part)
             asked = scored.select(row, F.explode(own[parts[part]]).alias("key"))
             return materialize(asked.join(runs, "key").groupBy(row).agg(*sums))
 
-        with freeing_shuffles(documents.sparkSession):
+        spark = documents.sparkSession
+        with freeing_shuffles(spark), setting(spark, _HASH_JOIN_SETTING, _HASH_JOIN_BYTES):
             others = reduce(DataFrame.union, map(join_part, range(self.n_parts)))
             others = materialize(others.groupBy(row).agg(F.struct(*sums).alias(rest)))
         joined = look_up(scored.withColumn(seen, own.dropFields(*parts)), F.col(row), others)
