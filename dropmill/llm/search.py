@@ -6,7 +6,8 @@ share a maximum score: the sum of the most that each of these terms adds to any
 evaluated by descending maximum, until the next one can't reach the last of the best scores found so far.
 
 Queries meet the segments in blocks of bounded size. Neither texts nor postings are shuffled by term, so a word
-that every document has is no hot key.
+that every document has is no hot key. Segments hold no statistic of the corpus, so an index grows by adding
+segments, and still ranks exactly as one that was built in one go.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dropmill import storage
 from dropmill.llm.frames import (
     as_batch,
     block_of,
@@ -31,16 +33,22 @@ from dropmill.llm.frames import (
     per_chunk,
     private_name,
     stored,
+    tasks_for,
     text_of,
 )
 from dropmill.llm.sieves import Sieve
 from dropmill.llm.words import Words, as_numpy, offsets_of, ranges, word_keys
 from dropmill.workspace import materialize
 
+# The items' terms are broadcast up to this size. Beyond it they are copied to each lane of a few segments.
+MAX_BROADCAST_BYTES = 32 << 20
+
 # A term is a run of ASCII letters, digits and any characters beyond ASCII. Only A to Z are lower-cased.
 _TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _ITEM_TERMS = "item bigint, term string, key bigint, repeats bigint"
 _SEGMENT_POSTINGS = 1 << 20
+_LANE_SEGMENTS = 8
+_ASKED_TERM_BYTES = 48
 _MASK_BITS = 32
 _SCORED_AT_ONCE = 1 << 20
 _SALTS = 64
@@ -63,11 +71,32 @@ class Bm25:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Stored ``segments``, the number N of documents with a term, and the number L of all their terms."""
+    """Stored ``segments``, the number N of documents with a term, and the number L of all their terms.
+
+    An index that was built only for some items isn't ``whole``.
+    """
 
     segments: DataFrame
     n_documents: int
     n_terms: int
+    whole: bool = True
+
+    @classmethod
+    def of(cls, segments: DataFrame, whole: bool = True) -> SearchIndex:
+        lengths = segments.select(F.explode("lengths").alias("n"))
+        n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
+        return cls(segments, n_documents, n_terms or 0, whole)
+
+    @classmethod
+    def read(cls, spark: SparkSession, *locations: str) -> SearchIndex:
+        """One index over all that were written to these locations, such as one for each delivery of documents."""
+        return cls.of(spark.read.parquet(*map(storage.literal_glob, locations)))
+
+    def write(self, location: str) -> None:
+        """Keep the index in a new folder. One that isn't whole is refused, as it would misjudge later items."""
+        if not self.whole:
+            raise ValueError("an index that was built only for some items can't be kept")
+        self.segments.write.parquet(location)
 
     def search(
         self, items: DataFrame, k: int = 10, bm25: Bm25 = Bm25(), text: str = "text", block_terms: int = 1 << 14
@@ -82,7 +111,7 @@ class SearchIndex:
             raise ValueError("k must be at least 1")
         key, hit = private_name("item"), private_name("hit")
         items = stored(items.withColumn(key, F.monotonically_increasing_id()))
-        blocks, n_blocks = self._query_blocks(items.select(text_of(text), key), block_terms)
+        meetings = self._meetings(self._weighted_terms(items.select(text_of(text), key)), block_terms)
         n_documents, n_terms = self.n_documents, self.n_terms
         id_type = self.segments.schema["ids"].dataType.elementType
         struct = StructType.fromDDL("item bigint, score bigint").add("doc_id", id_type)
@@ -96,8 +125,7 @@ class SearchIndex:
                     yield as_batch(_search_segment(own, dampings, k), schema)
 
         bound_batches()
-        paired = self.segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        found = paired.join(blocks, "block").mapInArrow(run, struct)
+        found = meetings.mapInArrow(run, struct)
         # Every segment names its best, so they are thinned out in shares before an item's meet in one task.
         order = F.desc("score"), F.asc_nulls_last("doc_id")
         for keys in (["item", block_of(F.col("doc_id"), F.lit(_SALTS))], ["item"]):
@@ -107,17 +135,30 @@ class SearchIndex:
         joined = items.join(found.select(F.col("item").alias(key), F.struct(*results).alias(hit)), key)
         return joined.withColumns({name: F.col(hit)[name] for name in results}).drop(key, hit)
 
-    def _query_blocks(self, items: DataFrame, block_terms: int) -> tuple[DataFrame, int]:
-        """A stored row for each ``block`` of whole items, with the weight of each of their terms."""
+    def _weighted_terms(self, items: DataFrame) -> DataFrame:
+        """A stored row for each ``item`` and ``term`` of it that adds to a score, with its ``weight``."""
         asked = per_chunk(items, _item_terms, _ITEM_TERMS)
         listed = self.segments.select(F.inline(F.arrays_zip("terms", "counts"))).toDF("term", "df")
         frequencies = materialize(listed.groupBy("term").agg(F.sum("df").alias("df")))
         weight = F.floor(1000 * F.log((2 * self.n_documents + 2) / (2 * F.col("df") + 1))) * F.col("repeats")
         weighted = asked.join(frequencies, "term").select("item", "term", weight.alias("weight"))
-        weighted = materialize(weighted.where("weight > 0"))
-        n_blocks = max(1, -(-weighted.count() // block_terms))
-        blocks = weighted.groupBy(block_of(F.col("item"), F.lit(n_blocks)).cast("int").alias("block"))
-        return materialize(blocks.agg(F.sort_array(F.collect_list(F.struct(*weighted))).alias("asked"))), n_blocks
+        return materialize(weighted.where("weight > 0"))
+
+    def _meetings(self, weighted: DataFrame, block_terms: int) -> DataFrame:
+        """Each segment with the terms ``asked`` by each block of whole items. No task gets a block's every segment."""
+        n_asked, n_bytes = weighted.agg(F.count("*"), F.sum(F.octet_length("term") + _ASKED_TERM_BYTES)).first()
+        n_blocks = max(1, -(-n_asked // block_terms))
+        grouped = weighted.groupBy(block_of(F.col("item"), F.lit(n_blocks)).alias("block"))
+        blocks = materialize(grouped.agg(F.sort_array(F.collect_list(F.struct(*weighted))).alias("asked")))
+        if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+            return self.segments.withColumn("block", _each_below(n_blocks)).join(F.broadcast(blocks), "block")
+
+        n_lanes = max(1, -(-self.segments.count() // _LANE_SEGMENTS))
+        n_tasks = tasks_for(blocks.sparkSession, n_lanes)
+        lanes = self.segments.withColumn("lane", block_of(F.col("ids"), F.lit(n_lanes))).repartition(n_tasks, "lane")
+        copies = blocks.withColumn("lane", _each_below(n_lanes)).repartition(n_tasks, "lane")
+        # A merge join holds the rows of its right side's key, which are few here, and streams the left.
+        return copies.join(lanes.hint("merge"), "lane")
 
 
 def build_index(
@@ -152,10 +193,7 @@ def build_index(
             yield as_batch([[column] for column in _segment_row(segment)], schema)
 
     bound_batches()
-    segments = materialize(rows.mapInArrow(run, struct))
-    lengths = segments.select(F.explode("lengths").alias("n"))
-    n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
-    return SearchIndex(segments, n_documents, n_terms or 0)
+    return SearchIndex.of(materialize(rows.mapInArrow(run, struct)), whole=only_for is None)
 
 
 class Segment:
@@ -227,6 +265,10 @@ class _Postings:
         return cls(ids, words.counts(), words.vocabulary.filter(wanted), *np.divmod(pairs, len(texts)), repeats)
 
 
+def _each_below(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+
+
 def _item_terms(texts: pa.Array, items: pa.Array) -> list:
     found = _Postings.of(texts, items, None)
     keys = word_keys(found.vocabulary).view(np.int64)

@@ -8,14 +8,15 @@ import duckdb
 import numpy as np
 import pytest
 
-from dropmill.llm import queries, sql
-from dropmill.llm.search import Segment, build_index
+from dropmill.llm import queries, search, sql
+from dropmill.llm.search import SearchIndex, Segment, build_index
 from dropmill.workspace import local_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
 ITEMS = "item_id bigint, text string"
+DOCUMENTS = "doc_id bigint, text string"
 RESULT = ["item_id", "rank", "doc_id", "score"]
 
 
@@ -76,11 +77,33 @@ def test_small_segments_and_blocks_equal_scoring_every_document(spark, whole):
     texts = [prose(seed % 150, 5 + seed % 150) + " all" for seed in range(200)] + ["ka-TA_ma, all É é İ 12"] * 40
     documents = [(id * 37 % 241, text) for id, text in enumerate(texts)]
     items = [*((seed, prose(seed, 1 + 9 * seed)) for seed in range(20)), (20, "KA ka ka É"), (21, "all"), (22, "nope")]
-    asked, given = local_table(spark, items, ITEMS), local_table(spark, documents, "doc_id bigint, text string")
+    asked, given = local_table(spark, items, ITEMS), local_table(spark, documents, DOCUMENTS)
     index = build_index(given.repartition(3), None if whole else asked, segment_documents=32)
     assert_rows(index.search(asked, block_terms=300).select(RESULT), score_all(documents, items))
 
 
+def test_items_too_large_to_broadcast_meet_the_segments_in_lanes(spark, monkeypatch, settings, capsys):
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents, items = [(id, prose(id, 30)) for id in range(200)], [(seed, prose(seed, 20)) for seed in range(12)]
+    index = build_index(local_table(spark, documents, DOCUMENTS), segment_documents=5)
+    found = index.search(local_table(spark, items, ITEMS), block_terms=60).select(RESULT)
+    plan = plan_of(found, capsys)
+    assert "hashpartitioning(lane" in plan and "hashpartitioning(block" not in plan and "Broadcast" not in plan
+    assert_rows(found, score_all(documents, items))
+
+
+def test_indexes_of_two_deliveries_rank_as_one_of_all_documents(spark, tmp_path):
+    documents = [(id, prose(id % 45, 5 + id)) for id in range(60)]
+    items = [(seed, prose(seed, 12)) for seed in range(8)]
+    asked, locations = local_table(spark, items, ITEMS), [f"{tmp_path}/[{n}]" for n in range(3)]
+    for location, delivery in zip(locations, (documents[40:], [], documents[:40])):
+        build_index(local_table(spark, delivery, DOCUMENTS)).write(location)
+    assert_rows(SearchIndex.read(spark, *locations).search(asked).select(RESULT), score_all(documents, items))
+    with pytest.raises(ValueError, match="only for some items"):
+        build_index(local_table(spark, documents, DOCUMENTS), asked).write(f"{tmp_path}/partial")
+
+
 def test_query_agrees_with_sql(spark, generated):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
