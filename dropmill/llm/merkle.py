@@ -19,22 +19,30 @@ from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropmill import storage
+from dropmill.errors import DropmillError
 from dropmill.llm.frames import block_of, look_up, named, per_row, with_place
-from dropmill.workspace import materialize
+from dropmill.workspace import local_table, materialize
 
 FAN_OUT = 8
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _TOP_TREE = -1
 _CHUNK_NODES = 2048
+_DIGEST_CHARS = 64
+_PARTS = ("blocks", "trees", "head")
 # A step towards the root: the digests of a node's siblings before and after it, each end to end.
 _PROOF = "array<struct<before: string, after: string>>"
 Step = tuple[str, str]
 
 
+class ForgedManifest(DropmillError):
+    """A stored manifest doesn't hold exactly the leaves that the trusted root stands for."""
+
+
 class Node(NamedTuple):
     """An immutable node, with a digest in hexadecimal."""
 
@@ -85,6 +93,57 @@ class Manifest:
     blocks: DataFrame
     block_size: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, location: str) -> Manifest:
+        """What :meth:`write` has kept. It is taken on trust until :meth:`require_root` has passed."""
+        blocks, trees, head = (spark.read.parquet(storage.literal_glob(storage.join(location, p))) for p in _PARTS)
+        root, block_size = head.first()
+        return cls(blocks.select("tree", F.inline("members")), trees, root, blocks, block_size)
+
+    def write(self, location: str) -> None:
+        """Keep the manifest in a new folder. The root is written last, so an unfinished one can't be read."""
+        head = local_table(self.blocks.sparkSession, [(self.root, self.block_size)], "root string, block_size bigint")
+        for part, table in zip(_PARTS, (self.blocks, self.trees, head)):
+            table.write.parquet(storage.join(location, part))
+
+    def require_root(self, root: str | None) -> None:
+        """Fail unless the leaves' digests are just those behind a ``root`` that was kept somewhere safe.
+
+        Every leaf must lead to the root by its proof. That shows changed and added leaves, but not lost or repeated
+        ones. For those, each node on the way must be reached from all of its children, and each leaf only once.
+        """
+        steps = self.proofs().select("digest", "proof", fold(F.col("digest"), F.col("proof")).alias("root"))
+        way = F.transform("proof", lambda step: F.array(F.length(step.before), F.length(step.after)))
+        sound = F.col("root").eqNullSafe(F.lit(root)) & (F.length("digest") == _DIGEST_CHARS)
+        nodes = materialize(steps.groupBy(way.alias("way")).agg((F.every(sound) & (F.count("*") == 1)).alias("sound")))
+        for depth in range(nodes.agg(F.max(F.size("way"))).first()[0] or 0, 0, -1):
+            lowest = F.size("way") == depth
+            n_children = F.max(F.col("way")[0][0] + F.col("way")[0][1]) / _DIGEST_CHARS + 1
+            parents = nodes.where(lowest).groupBy(F.slice("way", 2, depth).alias("upper"))
+            parents = parents.agg(F.every("sound") & (F.count("*") == n_children))
+            nodes = materialize(nodes.where(~lowest).union(parents))
+        n_tops, n_sound = nodes.agg(F.count("*"), F.count_if("sound")).first()
+        if not n_tops == n_sound == (root is not None):
+            raise ForgedManifest(f"the stored leaves aren't those of the root {root}")
+
+    def differences(self, rows: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, id: str = "doc_id") -> DataFrame:
+        """Each ``id`` whose present ``rows`` aren't the recorded ones, as ``added``, ``missing`` or ``changed``.
+
+        Beside that ``status``, ``n_lost`` counts its leaves that no row has any more, and ``n_new`` its rows without
+        a leaf. Repeated rows count each time, and null is an id like any other. Only digests are shuffled.
+        """
+        recorded = self.leaves.select("row.id", "digest", F.lit(True).alias("is_leaf"))
+        present = rows.select(named(id), leaf_digest([named(name) for name in fields]), F.lit(False))
+        counts = F.count_if("is_leaf").alias("before"), F.count_if(~F.col("is_leaf")).alias("now")
+        surplus = F.col("now") - F.col("before")
+        status = F.when(F.sum("before") == 0, "added").when(F.sum("now") == 0, "missing").otherwise("changed")
+        by_id = recorded.union(present).groupBy("id", "digest").agg(*counts).groupBy("id")
+        return by_id.agg(
+            status.alias("status"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("n_lost"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("n_new"),
+        ).where("n_lost + n_new > 0")
+
     def proofs(self) -> DataFrame:
         """``leaves`` with the ``proof`` of each: its steps up to the root, for :func:`fold`. Nothing is shuffled."""
         return _members_with_proofs(self.blocks)

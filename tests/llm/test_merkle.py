@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from dropmill.llm.merkle import DOCUMENT_FIELDS, Node, audit, build_manifest, fold
+from dropmill.llm.merkle import DOCUMENT_FIELDS, ForgedManifest, Manifest, Node, audit, build_manifest, fold
 from dropmill.workspace import local_table
 from tests.helpers import assert_rows
 from tests.llm import corpus
@@ -103,3 +105,57 @@ def test_an_audit_of_odd_rows_equals_building_every_version_anew(odd):
 def test_empty_table(empty):
     manifest = build_manifest(empty)
     assert manifest.root is None and manifest.proofs().isEmpty() and manifest.versions(manifest.leaves).isEmpty()
+
+
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+RECORDED = [(id, f"text {id}", "en" if id < 70 else None, "web", 6) for id in [*range(71), 5]]
+
+
+@pytest.fixture(scope="module")
+def kept(spark, tmp_path_factory) -> Manifest:
+    location = f"{tmp_path_factory.mktemp('manifests')}/[first]"
+    manifest = build_manifest(local_table(spark, RECORDED, SCHEMA), block_height=1)
+    manifest.write(location)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        manifest.write(location)
+    return Manifest.read(spark, location)
+
+
+def test_a_kept_manifest_has_the_same_root_and_versions(spark, kept):
+    leaves = [list(map(leaf_of, tree)) for tree in forest([dict(zip(COLUMNS, row)) for row in RECORDED])]
+    assert kept.root == climb([climb(own)[0] for own in leaves])[0]
+    kept.require_root(kept.root)
+    edits = local_table(spark, [(1, 66, digest("new"))], "tree bigint, position bigint, digest string")
+    assert_rows(kept.versions(edits).select("root"), [(root_with(leaves, 1, 66, digest("new")),)])
+
+
+@pytest.mark.parametrize("forgery", ["lost", "repeated", "swapped", "changed", "emptied"])
+def test_a_forged_manifest_is_refused(kept, forgery):
+    # The damage to the blocks is made up for the test.
+    one, another = (F.expr(f"tree = 1 AND block = {block}") for block in (3, 4))
+    changed = F.transform("members", lambda member: member.withField("digest", F.sha2(member.digest, 256)))
+    blocks = {
+        "lost": kept.blocks.where(~one),
+        "repeated": kept.blocks.union(kept.blocks.where(one)),
+        "swapped": kept.blocks.where(~one).union(kept.blocks.where(another)),
+        "changed": kept.blocks.withColumn("members", F.when(one, changed).otherwise(F.col("members"))),
+        "emptied": kept.blocks.limit(0),
+    }
+    with pytest.raises(ForgedManifest):
+        replace(kept, blocks=blocks[forgery]).require_root(kept.root)
+
+
+def test_differences_name_the_rows_that_are_not_as_recorded(spark, kept):
+    present = [*RECORDED[1:7], (7, None, "en", "web", 6), *RECORDED[8:71], RECORDED[9], (None, "", None, None, None)]
+    expected = [(0, "missing", 1, 0), (5, "changed", 1, 0), (7, "changed", 1, 1), (9, "changed", 0, 1)]
+    found = kept.differences(corpus.with_clashes(local_table(spark, present, SCHEMA)))
+    assert_rows(found, [*expected, (None, "added", 0, 1)])
+    assert kept.differences(local_table(spark, RECORDED, SCHEMA)).isEmpty()
+    assert kept.differences(local_table(spark, [], SCHEMA)).where("status = 'missing'").count() == 71
+
+
+def test_the_manifest_of_no_rows_can_be_kept(spark, empty, tmp_path):
+    build_manifest(empty).write(str(tmp_path))
+    manifest = Manifest.read(spark, str(tmp_path))
+    manifest.require_root(None)
+    assert manifest.root is None and manifest.differences(empty).isEmpty()
