@@ -33,6 +33,10 @@ class WrongLayout(DropmillError):
     """An output zone is laid out otherwise than a job would write it, so data would be there twice."""
 
 
+class ReplacedArchive(DropmillError):
+    """A member is no longer the one that was tested, because its archive was replaced during the run."""
+
+
 class UnbalancedCounts(DropmillError):
     """The lines that a conversion wrote don't add up to the lines it read."""
 

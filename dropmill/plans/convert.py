@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropmill import storage
+from dropmill.errors import ReplacedArchive
 from dropmill.functions.periods import is_valid_period
 from dropmill.functions.text import line_checksum, strip
 from dropmill.operators import routing
@@ -29,6 +30,7 @@ from dropmill.sinks.reports import write_report
 from dropmill.sources import landing as landing_zone
 from dropmill.sources.published import publish_times, read_dataset_lines, scan_file_lines
 from dropmill.sources.registry import Entry, Registry
+from dropmill.tasks import raising_from_tasks
 from dropmill.workspace import collect_small, concurrently, local_table, store
 
 RECORD_ORDER = (*routing.MEMBER_ORDER, "record_no")
@@ -55,7 +57,8 @@ def publish_as_datasets(
 ) -> tuple[list[Row], list[KeywordMetrics]]:
     """Publish members as folders of part files. Records go from archive to output unshuffled.
 
-    Gives the datasets and the metrics. A count that differs from the manifest's fails the run, after the write.
+    Gives the datasets and the metrics. A member that has changed since it was tested fails its keyword's write, so
+    the earlier dataset stays. Any other count that differs from the manifest's fails the run, after the write.
     """
 
     def rows_of(entry: Entry) -> DataFrame:
@@ -98,6 +101,7 @@ def _holds_single_files(output: str) -> bool:
     return require_layout(output, FILES, by_keys(KEYS)) == FILES
 
 
+@raising_from_tasks(ReplacedArchive)
 def _convert(
     intake: Intake,
     output: str,
@@ -175,7 +179,8 @@ def convert_latest(
 
     Unusable input is reported and passed over. With ``strict`` it stops the run once the report is
     written, and so does a member that unpacks to more than ``max_member_bytes`` in any case. The run
-    also fails if it writes another number of records than testing the archives has found.
+    also fails if a member changes after it was tested, or if it writes another number of records than
+    testing the archives has found.
     """
     if on_collision not in COLLISION_RULES:
         raise ValueError(f"on_collision must be one of {COLLISION_RULES}")

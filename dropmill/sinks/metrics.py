@@ -33,9 +33,9 @@ class KeywordMetrics(NamedTuple):
 class Meter:
     """Counts what one run writes, and holds that against the ``n_records`` of its datasets.
 
-    The two counts come from different code on different passes, so a member that is replaced in between, or lines
-    that a reader loses, show as a difference. Rows must be watched in the stage that writes them: Spark counts
-    its tasks once each, but would count an earlier stage again whenever a lost executor makes it run again.
+    The two counts come from different code on different passes, so lines that a reader loses show as a difference.
+    Rows must be watched in the stage that writes them: Spark counts its tasks once each, but would count an earlier
+    stage again whenever a lost executor makes it run again.
     """
 
     def __init__(self, datasets: Iterable[Row]) -> None:

@@ -88,23 +88,26 @@ def address_of(files: DataFrame) -> list[Column | str]:
     """The arguments with which a :class:`FileOpener` opens each file.
 
     A member is read from the file that its column ``unpacked`` names, if there is one, and not from its archive.
+    In its archive, it must still have its ``crc32``.
     """
     unpacked = F.col("unpacked") if "unpacked" in files.columns else F.lit(None)
     codec = "codec" if "codec" in files.columns else F.lit(NO_CODEC)
-    return [F.coalesce(unpacked, "location"), F.when(unpacked.isNull(), entry_no_of(files)), codec]
+    crc32 = "crc32" if "crc32" in files.columns else F.lit(None).cast("bigint")
+    return [F.coalesce(unpacked, "location"), F.when(unpacked.isNull(), entry_no_of(files)), codec, crc32]
 
 
 def stream_blocks(
     files: DataFrame, keep: Sequence[str], cut: Cutter = line_blocks, cut_by: Sequence[str] = ()
 ) -> DataFrame:
     """The blocks of ``files``, read by the tasks that have these rows. ``cut`` also gets the columns ``cut_by``."""
-    opener = FileOpener()
+    opener, address = FileOpener(), address_of(files)
+    n_address = len(address)
 
-    def blocks_of(location: str, entry_no: int | None, codec: str, *options: object) -> Iterator[tuple]:
-        with opener.open(location, entry_no, codec) as stream:
-            yield from cut(storage.chunks(stream), *options)
+    def blocks_of(*arguments: object) -> Iterator[tuple]:
+        with opener.open(*arguments[:n_address]) as stream:
+            yield from cut(storage.chunks(stream), *arguments[n_address:])
 
-    return flat_map(files, blocks_of, [*address_of(files), *cut_by], BLOCK_SCHEMA, keep)
+    return flat_map(files, blocks_of, [*address, *cut_by], BLOCK_SCHEMA, keep)
 
 
 def read_blocks(

@@ -13,6 +13,7 @@ from contextlib import contextmanager, nullcontext
 from typing import BinaryIO
 
 from dropmill import storage
+from dropmill.errors import ReplacedArchive
 
 # What the standard library raises for bad bytes. An OSError is trouble with the storage, not
 # with the archive: it must fail the task, so that Spark tries again.
@@ -111,12 +112,18 @@ class FileOpener:
         self._archive: zipfile.ZipFile | None = None
 
     @contextmanager
-    def open(self, location: str, entry_no: int | None, codec: str = NO_CODEC) -> Iterator[BinaryIO]:
+    def open(
+        self, location: str, entry_no: int | None, codec: str = NO_CODEC, crc32: int | None = None
+    ) -> Iterator[BinaryIO]:
+        """Given the ``crc32`` that a member had when it was tested, any other in its place is refused."""
         if entry_no is None:
             with storage.open_input(location) as file, _DECOMPRESSORS[codec](file) as stream:
                 yield stream
             return
         if location != self._location:
             self._archive, self._location = zipfile.ZipFile(open_source(location)), location
-        with self._archive.open(self._archive.infolist()[entry_no]) as member, _DECOMPRESSORS[codec](member) as stream:
+        entries = self._archive.infolist()
+        if entry_no >= len(entries) or crc32 not in (None, entries[entry_no].CRC):
+            raise ReplacedArchive(f"entry {entry_no} of {location} has changed since it was tested; run the job again")
+        with self._archive.open(entries[entry_no]) as member, _DECOMPRESSORS[codec](member) as stream:
             yield stream

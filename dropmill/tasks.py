@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,6 +80,17 @@ def for_each(
     flat_map(frame, act, arguments, "done boolean").write.format("noop").mode("append").save()
 
 
+@contextmanager
+def raising_from_tasks(kind: type[Exception]) -> Iterator[None]:
+    """If a job fails because a task has raised ``kind``, raise that in place of Spark's report of it."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if raised := re.search(rf"\b{kind.__name__}: (.*)", str(error)):
+            raise kind(raised[1]) from error
+        raise
+
+
 def task_count(spark: SparkSession, n_bytes: int) -> int:
     """Enough tasks to use every core, but none so small that starting it outweighs its work."""
     cores = spark.sparkContext.defaultParallelism

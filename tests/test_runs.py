@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dropmill import storage
-from dropmill.errors import RejectedDelivery, UnbalancedCounts
+from dropmill.errors import RejectedDelivery, ReplacedArchive, UnbalancedCounts
 from dropmill.plans import convert, population
 from dropmill.sinks import files
 from dropmill.sinks.metrics import METRICS_FILE
@@ -42,17 +42,29 @@ def test_the_writing_pass_counts_records_and_nulls(run):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_archive_that_is_replaced_during_a_run_fails_it(run, tmp_path, monkeypatch, single_file):
-    list_datasets = convert.list_datasets
+def test_a_record_that_the_reader_loses_fails_the_run(run, tmp_path, monkeypatch, single_file):
+    member_records = convert.member_records
+    monkeypatch.setattr(convert, "member_records", lambda *given: member_records(*given).where("record_no = 1"))
+    with pytest.raises(UnbalancedCounts, match="1 records were written, not the 2"):
+        run(("Housing.csv", "h\na,1\nb,2\n"), single_file=single_file)
+    assert not (tmp_path / "out" / "2024-01").exists()
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_an_archive_that_is_replaced_during_a_run_leaves_the_earlier_output(run, tmp_path, monkeypatch, single_file):
+    run(("Housing.csv", "h\nearlier,0\n"), single_file=single_file)
+    earlier, list_datasets = read_tree(tmp_path / "out"), convert.list_datasets
+    replacements = [make_zip(("Housing.csv", "h\na,1\n")), make_zip(("Rain.csv", "h\nas\nmany\n")), make_zip()]
 
     def list_then_replace(*arguments):
-        storage.write_bytes(f"{tmp_path}/landing/2024-01/a.zip", make_zip(("Housing.csv", "h\na,1\n")))
+        storage.write_bytes(f"{tmp_path}/landing/2024-01/a.zip", replacements.pop())
         return list_datasets(*arguments)
 
     monkeypatch.setattr(convert, "list_datasets", list_then_replace)
-    with pytest.raises(UnbalancedCounts, match="1 records were written, not the 2"):
-        run(("Housing.csv", "h\na,1\nb,2\n"), single_file=single_file)
-    assert not (tmp_path / "out" / "2024-01").exists()
+    while replacements:
+        with pytest.raises(ReplacedArchive, match="entry 0 of .*2024-01/a.zip has changed"):
+            run(("Housing.csv", "h\na,1\nb,2\n"), single_file=single_file)
+        assert earlier and read_tree(tmp_path / "out") == earlier
 
 
 def test_a_large_member_is_unpacked_only_once(run, tmp_path, monkeypatch):
