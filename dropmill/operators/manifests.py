@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropmill.functions import paths
 from dropmill.functions.periods import month_number, period_from_number
 from dropmill.operators.groups import connected_components, with_group_min
+from dropmill.operators.routing import with_routes
 from dropmill.sources.archives import members_of
 from dropmill.sources.registry import Registry
 from dropmill.workspace import checkpoint, materialize
@@ -46,9 +47,9 @@ def dangerous_members(manifest: DataFrame) -> DataFrame:
 
 def storage_totals(manifest: DataFrame, registry: Registry) -> DataFrame:
     """Members, archives and bytes by period and keyword, with subtotals under ``(all)``."""
-    keyword = F.coalesce(registry.route(F.col("member")), F.lit(UNROUTED))
+    keyword = F.coalesce("keyword", F.lit(UNROUTED))
     per_archive = (
-        members_of(manifest)
+        with_routes(members_of(manifest), "member", registry)
         .groupBy("period", keyword.alias("keyword"), "archive_path")
         .agg(
             F.count("*").alias("n_members"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.functions.paths import ARCHIVE_SUFFIX
+from dropmill.operators.routing import with_routes
 from dropmill.sources import zipped
 from dropmill.sources.archives import map_archives
 from dropmill.sources.registry import Registry
@@ -55,6 +56,5 @@ def nested_members(archives: DataFrame, registry: Registry) -> DataFrame:
     ``entry_path`` joins the entry numbers from the outside in. ``kind`` is ``archive``,
     ``broken`` or ``file``. Archives without an inner one are not unpacked at all.
     """
-    found = map_archives(archives, _walk, _NESTED)
-    keyword = F.when(F.col("kind") == "file", registry.route(F.col("member")))
-    return found.withColumn("keyword", keyword)
+    found = with_routes(map_archives(archives, _walk, _NESTED), "member", registry)
+    return found.withColumn("keyword", F.when(F.col("kind") == "file", F.col("keyword")))

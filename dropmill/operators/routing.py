@@ -39,7 +39,8 @@ def _with_claims(files: DataFrame, name: str, registry: Registry, columns: Seque
     rows = ((priority, entry.keyword, entry.name) for priority, entry in enumerate(registry.entries))
     entries = materialize(local_table(files.sparkSession, rows, "priority int, keyword string, entry_name string"))
     claims = first_claims(_routable_names(files, name), entries).select(F.col("name").alias(name), *columns)
-    return files.drop(*columns).join(materialize(claims), name, "left")
+    others = files.drop(*columns)
+    return others.join(materialize(claims), name, "left").select(*others.columns, *columns)
 
 
 def _routable_names(files: DataFrame, name: str) -> DataFrame:
@@ -98,6 +99,8 @@ def explain_routes(files: DataFrame, registry: Registry) -> DataFrame:
 
 def unrouted_members(manifest: DataFrame, registry: Registry) -> DataFrame:
     """The members that match no schema, with the keyword they would match in another case."""
+    if len(registry.datasets) > MAX_INLINE_KEYWORDS:
+        return _unrouted_by_index(manifest, registry)
     member = F.col("member")
     hint = registry.first_match(
         lambda entry: F.lower(member).contains(entry.keyword.lower()),
@@ -108,6 +111,17 @@ def unrouted_members(manifest: DataFrame, registry: Registry) -> DataFrame:
     return members_of(manifest).where(unmatched).withColumn("hint", hint)
 
 
+def _unrouted_by_index(manifest: DataFrame, registry: Registry) -> DataFrame:
+    """Hints are the claims of the lower-cased keywords on the lower-cased names that are left over."""
+    members = materialize(members_of(manifest).where(~paths.is_metadata(F.col("member"))))
+    unmatched = _with_claims(members, "member", registry, ["n_matches"]).where("n_matches IS NULL")
+    unmatched = unmatched.drop("n_matches").withColumn("name", F.lower("member"))
+    rows = ((priority, keyword.lower(), keyword) for priority, keyword in enumerate(registry.datasets))
+    entries = materialize(local_table(manifest.sparkSession, rows, "priority int, keyword string, hint string"))
+    hints = materialize(first_claims(unmatched, entries).select("name", "hint"))
+    return unmatched.join(hints, "name", "left").select(*members.columns, "hint")
+
+
 def last_writers(members: DataFrame) -> DataFrame:
     """The member of each directory and keyword that survives if each overwrites the one before,
     with ``n_members`` in its group, its own ``n_kept`` records and the ``n_lost`` of the rest."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dropmill import storage
 from dropmill.operators.records import bind, problem_of, read_records
+from dropmill.operators.routing import with_routes
 from dropmill.plans import population
 from dropmill.plans.mixed import publish_stored, staged_by_keyword
 from dropmill.sinks.datasets import write_delimited
@@ -79,7 +80,7 @@ def follow_latest(files: DataFrame, registry: Registry, root: str, checkpoint: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, keyword, period = batch.sparkSession, F.col("keyword"), F.col("period")
-        routed = batch.withColumn("keyword", registry.route(F.col("path"))).dropna(subset="keyword")
+        routed = with_routes(batch, "path", registry).dropna(subset="keyword")
         current, switching, wanted = [], [], F.lit(False)
         for name, newest in collect_small(routed.groupBy(keyword).agg(F.max(period)), "keywords"):
             live = _live_period(storage.join(root, partition_folder("keyword", name)))

@@ -13,7 +13,7 @@ from dropmill.plans import convert
 from dropmill.sources.registry import Entry, Registry
 from dropmill.workspace import local_table
 from tests.helpers import QUERIES, assert_rows, make_zip, plan_of, read_tree, registry_document, write_tree
-from tests.model import texts, zones
+from tests.model import archives, texts, zones
 
 
 def compare_all(sets: dict[int, set], percent: int):
@@ -84,10 +84,21 @@ def test_ten_thousand_keywords_route_as_when_each_is_tried(spark, capsys):
     assert len({plan_of(find_keywords(files, table), capsys).count("\n") for table in tables}) == 1
 
 
-@pytest.mark.parametrize("name", ["keyword_route", "convert_file"])
-def test_the_index_gives_what_the_expression_gives(spark, handmade, monkeypatch, name):
+@pytest.mark.parametrize(
+    "model",
+    [
+        texts.keyword_route,
+        texts.convert_file,
+        texts.stream_latest_snapshot,
+        archives.unrouted_members,
+        archives.storage_rollup,
+        archives.nested_archive_members,
+    ],
+)
+def test_the_index_gives_what_the_expression_gives(spark, handmade, monkeypatch, model):
     monkeypatch.setattr(routing, "MAX_INLINE_KEYWORDS", 0)
-    assert_rows(QUERIES[name](spark, handmade), getattr(texts, name)(zones.load(handmade)))
+    monkeypatch.delattr(Registry, "route")
+    assert_rows(QUERIES[model.__name__](spark, handmade), model(zones.load(handmade)))
 
 
 def test_the_main_job_takes_a_large_registry(spark, tmp_path):
