@@ -2,6 +2,7 @@
 
 A file's header says how many fields its sender meant a record to have. A repair is accepted only
 if it yields exactly that many, its numbers convert, and no other reading explains the damage.
+Where several commas could have been part of a value, every choice of them is tried.
 """
 
 from __future__ import annotations
@@ -9,23 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.functions import text
+from dropmill.functions import text, values
 from dropmill.operators.headers import delimiter_of, per_delimiter, with_header
-from dropmill.operators.records import explode_records, has_bad_number
+from dropmill.operators.records import explode_records
 from dropmill.sources.registry import Entry, Registry
 
 INTACT, REPAIRED, UNREPAIRED = "intact", "repaired", "unrepaired"
+SHORT, LONG, AMBIGUOUS = "short", "long", "ambiguous"
+# A record that leaves a choice among more commas than this counts as ambiguous.
+MAX_DOUBTFUL_COMMAS = 10
 
 # A properly closed quoted field, which may hold line breaks and quotes escaped in either way.
 _QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
+_QUOTED_IN_LINE = r'"(?:[^"\\\n]++|\\[^\n]|"")*+"'
 _WHOLE_QUOTED = rf"(?s)\A{_QUOTED}\z"
 _STRAY_QUOTE = r'\A"([^"]*+)\z|\A([^"]*[^"0-9])"\z'
 _DOUBLED_QUOTE = r'(?s)\A"(?:[^"\\]++|\\.)*+"".'
 _GROUPED_NUMBER = r"\A-?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?\z"
 
 
-def _field_pattern(mark: str) -> str:
-    return rf"(?>{_QUOTED}(?=[{mark}\n]|\z)|[^{mark}\n]*+)"
+def _field_pattern(mark: str, quoted: str = _QUOTED) -> str:
+    return rf"(?>{quoted}(?=[{mark}\n]|\z)|[^{mark}\n]*+)"
 
 
 def _tokens(record: Column, mark: str) -> Column:
@@ -35,13 +40,14 @@ def _tokens(record: Column, mark: str) -> Column:
 
 
 def _logical_records(body: Column, mark: str) -> Column:
-    """Lines, with those taken together that make a record of the header's width as a whole."""
-    field = _field_pattern(mark)
-    pattern = F.concat(
-        F.lit(f"(?s){field}(?:{mark}{field}){{"),
-        (F.col("width") - 1).cast("string"),
-        F.lit(r"}(?=\n|\z)|[^\n]++"),
-    )
+    """Lines, with those taken together that make a record of the header's width as a whole.
+
+    They may make a wider one if the first is too short by itself. Its rest could otherwise pass for a record.
+    """
+    field, in_line = _field_pattern(mark), _field_pattern(mark, _QUOTED_IN_LINE)
+    exact = rf"{field}(?:{mark}{field}){{%1$d}}(?=\n|\z)"
+    wider = rf"(?!{in_line}(?:{mark}{in_line}){{%1$d}}){field}(?:{mark}{field}){{%1$d,}}+(?=\n|\z)"
+    pattern = F.format_string(rf"(?s){exact}|{wider}|[^\n]++", F.coalesce(F.col("width") - 1, F.lit(0)))
     return F.filter(F.regexp_extract_all(body, pattern, 0), lambda record: ~text.is_blank(record))
 
 
@@ -55,35 +61,50 @@ def _value(token: Column) -> Column:
     )
 
 
-def _joints(left: str, right: str) -> Column:
-    """For each field, whether it looks like the continuation of the field before it."""
+def _joints() -> Column:
+    """The places of the cells that look like the continuation of the cell before, in prose or in a number."""
     cells = F.col("cells")
-    return F.transform(cells, lambda cell, i: (i > 0) & F.get(cells, i - 1).rlike(left) & cell.rlike(right))
 
+    def continues(i: Column) -> Column:
+        left, right = F.get(cells, i - 1), F.get(cells, i)
+        in_prose = left.rlike(r"\p{L}\z") & right.rlike(r"\A [^ ](?:.*[^ ])?\z")
+        return in_prose | left.rlike(r"\A-?[0-9]{1,3}\z") & right.rlike(r"\A[0-9]{3}(?:\.[0-9]+)?\z")
 
-def _merged(joints: Column) -> Column:
-    pieces = F.zip_with("cells", joints, lambda cell, j: F.concat(F.when(j, ",").otherwise("\n"), cell))
-    return F.split(F.substr(F.array_join(pieces, ""), F.lit(2)), "\n", -1)
+    has_surplus = (F.col("surplus") > 0) & (F.col("delimiter") == "comma")
+    return F.when(has_surplus, F.filter(F.sequence(F.lit(1), F.array_size(cells) - 1), continues))
 
 
-def _realigned() -> Column:
-    """The fields of a record with too many, if unquoted commas account for all of the surplus."""
-    in_prose = _joints(r"\p{L}\z", r"\A [^ ](?:.*[^ ])?\z")
-    in_number = _joints(r"\A-?[0-9]{1,3}\z", r"\A[0-9]{3}(?:\.[0-9]+)?\z")
-    joints = F.zip_with(in_prose, in_number, lambda prose, number: prose | number)
-    explains = F.array_size(F.array_remove(joints, False)) == F.col("surplus")
-    has_surplus = (F.col("surplus") > 0) & (F.col("delimiter") == "comma")
-    return F.when(has_surplus, F.when(explains, _merged(joints)))
+def _choices() -> Column:
+    """Every set of just so many ``joints`` that they account for the surplus."""
+    n_joints, surplus = F.array_size("joints"), F.col("surplus")
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, array_size(joints)) - 1"))
+    fitting = F.filter(masks, lambda mask: F.bit_count(mask) == surplus)
+    subsets = F.transform(fitting, lambda mask: F.filter("joints", lambda _, bit: F.bit_get(mask, bit) == 1))
+    return F.when(n_joints == surplus, F.array("joints")).when(n_joints.between(surplus, MAX_DOUBTFUL_COMMAS), subsets)
+
 
+def _reading(joints: Column) -> Column:
+    """The fields that the cells make if they are joined in these places. Numbers lose their digit groups."""
+    pieces = F.transform("cells", lambda c, i: F.concat(F.when(F.array_contains(joints, i), ",").otherwise("\n"), c))
 
-def _without_digit_groups(entry: Entry) -> Column:
-    numeric = [i for i, field in enumerate(entry.fields) if field.data_type != "string"]
+    def plain(field: Column, i: Column) -> Column:
+        grouped = (F.get("types", i) != "string") & field.rlike(_GROUPED_NUMBER)
+        return F.when(grouped, F.replace(field, F.lit(","))).otherwise(field)
 
-    def plain(cell: Column, i: Column) -> Column:
-        grouped = i.isin(numeric) & cell.rlike(_GROUPED_NUMBER)
-        return F.when(grouped, F.replace(cell, F.lit(","))).otherwise(cell)
+    return F.transform(F.split(F.substr(F.array_join(pieces, ""), F.lit(2)), "\n", -1), plain)
 
-    return F.transform("realigned", plain)
+
+def _numbers_convert(fields: Column) -> Column:
+    def converts(field: Column, i: Column) -> Column:
+        data_type = F.when(field != "", F.get("types", i))
+        as_int = F.when(data_type == "int", values.to_int(field).isNotNull())
+        return as_int.when(data_type == "double", values.to_double(field).isNotNull()).otherwise(True)
+
+    return F.array_min(F.transform(fields, converts))
+
+
+def _types(entry: Entry) -> Column:
+    return F.lit([field.data_type for field in entry.fields]).cast("array<string>")
 
 
 def _read_leniently(files: DataFrame) -> DataFrame:
@@ -103,16 +124,15 @@ def repair_records(files: DataFrame, registry: Registry) -> DataFrame:
     """Every record of routed files, after repair: ``record_no``, ``raw_text``, ``fields``,
     the ``repairs`` made, and the ``outcome``: ``intact``, ``repaired`` or ``unrepaired``.
 
-    Line breaks inside a value become a space, so that each record is published as one line.
+    Line breaks inside a value become a space, so that each record is published as one line. The ``reason`` for
+    which a record stays unrepaired is ``short``, ``long`` or, if it can be read in several ways, ``ambiguous``.
     """
     surplus, width, realigned = F.col("surplus"), F.col("width"), F.col("realigned")
     only_empty_surplus = (surplus > 0) & (F.array_join(F.slice("cells", width + 1, surplus), "") == "")
-    padded = F.col("padded")
-    fields = (
-        F.when(realigned.isNotNull() & ~padded, registry.per_keyword(_without_digit_groups, "array<string>"))
-        .when(realigned.isNull() & padded, F.slice("cells", 1, width))
-        .otherwise(F.col("cells"))
-    )
+    n_readings = F.coalesce(F.array_size("readings"), F.lit(0)) + only_empty_surplus.cast("int")
+    untried = F.array_size("joints") > F.greatest(surplus, F.lit(MAX_DOUBTFUL_COMMAS))
+    padded, ambiguous = F.col("padded"), F.col("ambiguous")
+    fields = F.coalesce(realigned, F.when(padded, F.slice("cells", 1, width)), "cells")
 
     def any_token(pattern: str) -> Column:
         return F.exists("tokens", lambda token: token.contains('"') & token.rlike(pattern))
@@ -121,22 +141,22 @@ def repair_records(files: DataFrame, registry: Registry) -> DataFrame:
         "line_break": F.col("raw_text").contains("\n"),
         "doubled_quote": any_token(_DOUBLED_QUOTE),
         "stray_quote": any_token(_STRAY_QUOTE),
-        "unquoted_comma": realigned.isNotNull() & ~padded,
-        "trailing_delimiter": realigned.isNull() & padded,
+        "unquoted_comma": realigned.isNotNull(),
+        "trailing_delimiter": padded,
     }
     repairs = F.concat_ws(",", *(F.when(done, name) for name, done in applied.items()))
-    doubtful = realigned.isNotNull() & registry.per_keyword(has_bad_number, "boolean")
-    outcome = (
-        F.when((F.array_size("fields") != width) | doubtful, UNREPAIRED)
-        .when(F.col("repairs") != "", REPAIRED)
-        .otherwise(INTACT)
-    )
+    reason = F.when(surplus < 0, SHORT).when(ambiguous, AMBIGUOUS).when(F.array_size("fields") > width, LONG)
+    outcome = F.when(F.col("reason").isNotNull(), UNREPAIRED).when(F.col("repairs") != "", REPAIRED).otherwise(INTACT)
     return (
         _read_leniently(files)
-        .withColumn("surplus", F.array_size("cells") - width)
-        .withColumns({"realigned": _realigned(), "padded": only_empty_surplus})
+        .withColumns({"surplus": F.array_size("cells") - width, "types": registry.per_keyword(_types, "array<string>")})
+        .withColumn("joints", _joints())
+        .withColumn("readings", F.filter(F.transform(_choices(), _reading), _numbers_convert))
+        .withColumn("ambiguous", (n_readings > 1) | F.coalesce(untried, F.lit(False)))
+        .withColumns({"realigned": F.when(~ambiguous, F.get("readings", 0)), "padded": ~ambiguous & only_empty_surplus})
         .withColumns({"fields": fields, "repairs": repairs})
+        .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .withColumn("repairs", F.when(F.col("outcome") == REPAIRED, F.col("repairs")))
-        .drop("width", "tokens", "cells", "surplus", "realigned", "padded")
+        .drop("width", "tokens", "cells", "surplus", "types", "joints", "readings", "ambiguous", "realigned", "padded")
     )

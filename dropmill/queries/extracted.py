@@ -10,6 +10,7 @@ from dropmill.operators import encodings, headers, observations, profiles, recog
 from dropmill.operators.dependencies import dataset_rules
 from dropmill.operators.published import FILE
 from dropmill.operators.repairs import UNREPAIRED
+from dropmill.operators.routing import with_routes
 from dropmill.plans import extracted, mixed
 from dropmill.sinks.contents import write_contents
 from dropmill.sinks.reports import report_rows, write_report
@@ -168,14 +169,25 @@ def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.convert_and_reconcile(snapshot.routed(), snapshot.registry, *zones)
 
 
-def repair_broken_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejoin and realign broken records, then publish; gives every record's fate and line."""
-    snapshot = Snapshot(spark, folder)
+def _repair(snapshot: Snapshot, files: DataFrame, *more: str) -> DataFrame:
     zones = snapshot.location("output"), snapshot.location("ledger")
-    ledger = extracted.repair_and_publish(snapshot.routed(), snapshot.registry, *zones)
+    ledger = extracted.repair_and_publish(files, snapshot.registry, *zones)
     line = F.when(F.col("outcome") != UNREPAIRED, records.published_line(snapshot.registry))
     columns = "file_id", "record_no", "period", "keyword", "outcome", "repairs", "raw_text"
-    return ledger.select(*columns, line.alias("line"))
+    return ledger.select(*columns, line.alias("line"), *more)
+
+
+def repair_broken_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejoin and realign broken records, then publish; gives every record's fate and line."""
+    snapshot = Snapshot(spark, folder)
+    return _repair(snapshot, snapshot.routed())
+
+
+def repair_edited_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair and publish the files that senders edited by hand, with the reason for each record that is held back."""
+    snapshot = Snapshot(spark, folder)
+    files = with_routes(snapshot.spread_table("edited_files"), "path", snapshot.registry)
+    return _repair(snapshot, files.dropna(subset="keyword"), "reason")
 
 
 def learned_route(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ SCHEMAS = {
     "extracted_files": (
         "file_id bigint, period string, path string, extracted_at timestamp_ntz, content binary"
     ),
+    "edited_files": "file_id bigint, period string, path string, content binary",
     "staged_files": "period string, keyword string, file_name string, content string",
     "published_lines": (
         "period string, keyword string, line_no bigint, published_at timestamp_ntz, line string"

@@ -282,6 +282,7 @@ def write_snapshot(folder: Path) -> str:
             "landing_files": _landing_files(),
             "schema_docs": _schema_docs(),
             "extracted_files": _extracted_files(),
+            "edited_files": [(*file[:3], file[-1]) for file in _extracted_files()],
             "staged_files": _staged_files(),
             "published_lines": _published_lines(),
             "population_rows": _population_rows(),

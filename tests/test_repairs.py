@@ -7,7 +7,7 @@ import io
 import random
 from collections import Counter
 
-from dropmill.operators.repairs import INTACT, REPAIRED, UNREPAIRED, repair_records
+from dropmill.operators.repairs import AMBIGUOUS, INTACT, LONG, REPAIRED, SHORT, UNREPAIRED, repair_records
 from dropmill.plans.extracted import repair_and_publish
 from dropmill.sources.published import read_dataset_lines
 from dropmill.sources.registry import Registry
@@ -16,6 +16,7 @@ from tests.helpers import QUERIES, registry_document, rows_of
 from tests.model import formats, zones
 
 REGISTRY = Registry.parse(registry_document(Homes="Area, Name, Count:IntegerType"))
+WIDER = Registry.parse(registry_document(Homes="Area, Note, Count:IntegerType, Size:DoubleType, Source"))
 CASES = [
     ("1,plain,5", INTACT, None, "1|plain|5"),
     ('2,"quoted, \\"escaped\\"",5', INTACT, None, '2|"quoted, \\"escaped\\""|5'),
@@ -67,3 +68,47 @@ def test_no_line_is_lost_and_plain_records_stay_as_they_are(spark, snapshot):
         assert (row.line is None) == (row.outcome == UNREPAIRED)
         if row.outcome == INTACT and not {";", "\t"} & set(file.header):
             assert row.line == formats.pipe(formats.convert(formats.split(row.raw_text), file.entry["types"]))
+
+
+def test_types_decide_between_readings_and_doubt_holds_a_record_back(spark):
+    cases = {
+        "a,ward, spring,333,347,s": (["a", "ward, spring", "333", "347", "s"], None),
+        "a,x,1,204,999.5,desk, east": (None, AMBIGUOUS),
+        "a,x,7,4,804.5,desk, east": (["a", "x", "7", "4804.5", "desk, east"], None),
+        "a,x,30,894,194,s": (None, AMBIGUOUS),
+        "a,x,1,204,5,": (None, AMBIGUOUS),
+        "a,x,1,204.5,s,": (["a", "x", "1", "204.5", "s"], None),
+        "a,x,1,535.5,2,s": (None, LONG),
+        "a,x," + "111," * 40 + "s": (None, AMBIGUOUS),
+        "a,x" + ", y" * 40 + ",1,2,s": (["a", "x" + ", y" * 40, "1", "2", "s"], None),
+        "a,x": (None, SHORT),
+    }
+    found = repair_records(file_of(spark, "\n".join(["A,B,C,D,E", *cases])), WIDER).collect()
+    assert {row.raw_text: (row.fields if row.outcome == REPAIRED else None, row.reason) for row in found} == cases
+
+
+def test_planted_damage_is_undone_or_held_back_but_never_misread(spark):
+    dice, records, lines = random.Random(5), [], ["Area,Note,Count,Size,Source"]
+    for no in range(3000):
+        note, source = dice.choice(["", "late", "late, ward"]), dice.choice(["office 3", "desk, east"])
+        count, size = dice.randrange(10 ** dice.randint(1, 7)), dice.randrange(10 ** dice.randint(1, 6))
+        records.append([f"{no:07}", note, str(count), f"{size}.5", source])
+        cells = [f'"{cell}"' if "," in cell else cell for cell in records[-1]]
+        edits = [(1, note), (4, source), (2, f"{count:,}"), (3, f"{size:,}.5"), (0, f'"{no:07}')]
+        for place, edited in dice.sample([*edits, (1, cells[1].replace(" ", "\r\n"))], 2):
+            cells[place] = edited
+        lines.append(",".join(cells))
+    found = repair_records(file_of(spark, "\n".join(lines)), WIDER).orderBy("record_no").collect()
+    kept = [(row.fields, meant) for row, meant in zip(found, records, strict=True) if row.outcome != UNREPAIRED]
+    assert all(fields == meant for fields, meant in kept) and len(kept) > 0.9 * len(records)
+    assert {row.reason for row in found} == {None, AMBIGUOUS}
+
+
+def test_every_line_of_the_edited_files_is_published_or_held_back(spark, snapshot):
+    model = zones.load(snapshot)
+    files = [file for file in model.table("edited_files") if formats.route(file.path, model.registry)]
+    found = QUERIES["repair_edited_files"](spark, snapshot).collect()
+    pieces = ((row.file_id, line) for row in found for line in row.raw_text.split("\n"))
+    lines = Counter((no, line) for no, line in pieces if line.strip(formats.SPACE))
+    assert lines and lines == Counter((file.file_id, line) for file in files for line in formats.records(file.content))
+    assert all((row.line is None) == (row.outcome == UNREPAIRED) == (row.reason is not None) for row in found)
