@@ -109,7 +109,10 @@ def language_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document has secrets. A document stands for a repository, and its source owns it."""
+    """Where each document has secrets. A document stands for a repository, and its source owns it.
+
+    The span of an assignment is the whole match, from its name to the end of its value.
+    """
     documents = table(spark, folder, "documents").select("doc_id", "source", "text")
 
     def having(field: str, *values: str) -> Column:
@@ -121,7 +124,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
 
-    return secrets.find_secrets(documents, keep_text=False).select(
+    return secrets.find_secrets(documents, keep_text=False, whole_matches=True).select(
         "doc_id",
         *(count("kind", kind) for kind in secrets.BASE_KINDS),
         F.sha2(listed(having("kind", *secrets.BASE_KINDS)), 256).alias("base_sha256"),

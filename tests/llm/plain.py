@@ -96,9 +96,9 @@ def base_measurements(text: str | None) -> tuple[int, int, int, int, int]:
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(0 if whole_matches else group), place, kind, match.end(group))
         for place, (kind, pattern, group, least) in enumerate(SECRET_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
