@@ -114,7 +114,7 @@ def _find_classes(documents: DataFrame, search: Search, id: str, text: str) -> D
 
 
 def _sign(rows: DataFrame, weights: TfIdf, search: Search) -> DataFrame:
-    """A numbered ``node`` for each distinct text. ``rarity``, its mean weight, is low if it is typical."""
+    """A numbered ``node`` for each distinct text. Its ``rarity`` is low if it is typical."""
     sampler = Sampler(search.bands * search.rows, search.seed)
 
     def sign(block: pa.Table, shingles: Shingles, frequencies: list[bytes]) -> list:
@@ -123,7 +123,7 @@ def _sign(rows: DataFrame, weights: TfIdf, search: Search) -> DataFrame:
         for row in range(search.rows):
             keys = scramble(keys * GOLDEN + samples[:, :, row])
         bands = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), search.bands)
-        return [block["digest"].combine_chunks(), bands, shingles.totals() / np.diff(shingles.offsets), frequencies]
+        return [block["digest"].combine_chunks(), bands, shingles.rarities, frequencies]
 
     # Ids of any type stay out of Python. Their hash is enough to spread copies over the blocks.
     dealt = rows.select("digest", "text", F.xxhash64("id").alias("spread"))
@@ -216,7 +216,7 @@ def _link_tile(tile: pa.Table, weights: TfIdf, threshold: float) -> list[np.ndar
     shingles = weights.weigh(tile["text"].combine_chunks(), tile["frequencies"])
     nodes, labels, left = (as_numpy(tile[name]).copy() for name in ("node", "component", "left"))
     totals, right = shingles.totals(), np.flatnonzero(~left)
-    by_rarity = np.argsort(totals / np.diff(shingles.offsets), kind="stable")
+    by_rarity = np.argsort(shingles.rarities, kind="stable")
     links = [np.empty((2, 0), np.int64)]
     for text in by_rarity[left[by_rarity]]:
         # The similarity can't exceed the ratio of the total weights.

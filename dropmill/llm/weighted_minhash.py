@@ -24,11 +24,15 @@ _SAMPLED_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Shingles:
-    """The distinct shingles of each text as sorted hashes, end to end, with a number for each."""
+    """The distinct shingles of each text as sorted hashes, end to end, with a number for each.
+
+    Once they are weighted, ``rarities`` has a number for each text that is low if it is typical of its copies.
+    """
 
     hashes: np.ndarray
     values: np.ndarray
     offsets: np.ndarray
+    rarities: np.ndarray | None = None
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Shingles:
@@ -70,7 +74,12 @@ class Shingles:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A shingle weighs its count times ``1 + log10(texts / texts with it)``."""
+    """A shingle weighs its count times ``1 + log10(texts / texts with it)``.
+
+    Copies make their own shingles frequent, so an edit would weigh the more, the more copies a text has. Therefore
+    no shingle counts as rarer than the median one of its text, less the text itself. Passages that are more common
+    than the bulk of a text still weigh less.
+    """
 
     width: int
     n_texts: int
@@ -119,8 +128,15 @@ class TfIdf:
         return per_group_pair(blocks, answers, ["slice"], apply, schema, self.n_blocks)
 
     def _weighted(self, shingles: Shingles, frequencies: np.ndarray) -> Shingles:
+        starts, lengths = shingles.offsets[:-1], np.diff(shingles.offsets)
         idf = 1 + np.log10(self.n_texts / frequencies)
-        return Shingles(shingles.hashes, shingles.values * idf, shingles.offsets)
+        rarities = np.add.reduceat(shingles.values * idf, starts) / lengths
+        # A median of 2 or less changes nothing.
+        for text in np.flatnonzero(2 * np.add.reduceat(frequencies > 2, starts, dtype=np.int64) > lengths):
+            own, middle = slice(starts[text], starts[text] + lengths[text]), (lengths[text] - 1) // 2
+            n_copies = int(np.partition(frequencies[own], middle)[middle]) - 1
+            idf[own] = np.minimum(idf[own], 1 + np.log10(self.n_texts / n_copies))
+        return Shingles(shingles.hashes, shingles.values * idf, shingles.offsets, rarities)
 
 
 def fit_tf_idf(rows: DataFrame, width: int = 5, block_bytes: int = _BLOCK_BYTES) -> TfIdf:

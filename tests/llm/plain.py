@@ -6,6 +6,7 @@ import functools
 import itertools
 import math
 import re
+import statistics
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -124,7 +125,12 @@ def weighted_shingles(texts: Sequence[str | None]) -> list[dict[tuple, float]]:
 
     counted = list(map(count, texts))
     frequency = Counter(shingle for own in counted for shingle in own)
-    return [{s: n * (1 + math.log10(len(texts) / frequency[s])) for s, n in own.items()} for own in counted]
+
+    def weigh(own: Counter) -> dict:
+        least = statistics.median_low(frequency[s] for s in own) - 1
+        return {s: n * (1 + math.log10(len(texts) / max(frequency[s], least))) for s, n in own.items()}
+
+    return list(map(weigh, counted))
 
 
 def weighted_jaccard(one: dict, other: dict) -> float:

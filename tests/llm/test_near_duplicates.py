@@ -72,6 +72,20 @@ def test_hot_buckets_lose_no_link_and_add_none(spark):
     assert list(map(tuple, rows)) == [(least, sizes[least], least == id) for id, least in enumerate(expected)]
 
 
+def test_a_near_copy_is_found_however_many_copies_its_original_has(spark):
+    # Each near copy has words of its own in four places, which leaves it 276 of 316 shingles in common.
+    def near_copy(original: str, number: int) -> str:
+        words = original.split()
+        for place in range(10 + number % 50, 280, 70):
+            words[place] = f"edit{number}"
+        return " ".join(words)
+
+    few, many, other = prose(1, 300), prose(2, 300), prose(3, 300)
+    texts = [few, near_copy(few, 0), other, *[many] * 200, *(near_copy(many, number) for number in range(100))]
+    found = near_duplicate_classes(corpus.documents(spark, texts).repartition(4))
+    assert [row.class_id for row in found.orderBy("doc_id").collect()] == [0, 0, 2, *[3] * 300]
+
+
 def test_query_equals_comparing_all_pairs(spark, generated, generated_table):
     ids, texts = zip(*((d["doc_id"], d["text"]) for d in generated_table("documents")))
     found = {row.doc_id: row.class_id for row in queries.near_duplicates(spark, generated).collect()}
