@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 
 import numpy as np
@@ -22,7 +21,6 @@ CHUNK_BYTES = 2 << 20
 
 # A batch is held several times over, outside the heap and in the worker, so it is kept small.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _GROUPS_PER_TASK = 8
 
 ChunkFunction = Callable[..., Sequence]
@@ -87,22 +85,6 @@ def bound_batches() -> None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark drops a job's shuffle files as soon as its table is stored."""
-    return setting(spark, _CLEANUP_SETTING, True)
-
-
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows, by the lengths in the first column, of texts or of lists."""
     length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropmill.llm.frames import block_of, freeing_shuffles, look_up, named, per_group, private_name, text_of
+from dropmill.llm.frames import block_of, look_up, named, per_group, private_name, text_of
 from dropmill.llm.weighted_minhash import Sampler, Shingles, TfIdf, fit_tf_idf
 from dropmill.llm.words import GOLDEN, as_numpy, scramble
 from dropmill.operators.groups import connected_components
-from dropmill.workspace import intermediates, materialize, new_folder, store
+from dropmill.workspace import freeing_shuffles, intermediates, materialize, new_folder, store
 
 # Sums of weights in another order differ by far less.
 _ROUNDING_MARGIN = 1e-12

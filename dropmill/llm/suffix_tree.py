@@ -29,21 +29,10 @@ from pyspark.sql import functions as F
 
 from dropmill.llm.contexts import END_KEY, Router, contexts_of, extended, run_keys, tokens_of
 from dropmill.llm.exchange import FAN_OUT, PARCELS, Exchange, pack, received, unpack
-from dropmill.llm.frames import (
-    freeing_shuffles,
-    look_up,
-    per_chunk,
-    per_group,
-    per_group_pair,
-    per_row,
-    private_name,
-    setting,
-    stored,
-    text_of,
-)
+from dropmill.llm.frames import look_up, per_chunk, per_group, per_group_pair, per_row, private_name, stored, text_of
 from dropmill.llm.sieves import Sieve
 from dropmill.llm.words import as_numpy, offsets_of, sum_by, word_keys
-from dropmill.workspace import intermediates, materialize, new_folder, store
+from dropmill.workspace import freeing_shuffles, intermediates, materialize, new_folder, setting, store
 
 PSEUDO_COUNT = 0.1
 

@@ -2,26 +2,49 @@
 
 A *rule* says that a set of columns determines another column, or the whole record. Its violations are the fewest
 records to remove for it to be true. Each level tries sets of one more column, for all datasets in the same jobs, and
-only with the dependents that no subset determines. A record that is alone with its values for a set is alone for
-every larger one, so it isn't carried further. Records are only ever counted by aggregates, so a value that most of
-them have is reduced before any shuffle.
+only with the dependents that no subset determines.
+
+Records are shuffled once for each column, whatever the number of sets, and stored as *slices* of bounded size in which
+numbers stand for the values. A value with too many records for a slice is *hot*. Records that agree on a set meet in a
+slice of its first column whose value isn't hot, so a level only scans the slices and adds up their violations. Records
+that are hot in all of a set are divided, and their slices give a lower bound. Where that doesn't refute a rule,
+aggregates count them exactly, which reduce a hot value before any shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropmill.errors import TooLarge
 from dropmill.operators.records import read_records, typed_field
 from dropmill.sources.registry import Entry, Registry
-from dropmill.workspace import MAX_STEERING_ROWS, collect_small, intermediates, local_table, materialize
+from dropmill.tasks import flat_map
+from dropmill.workspace import (
+    MAX_STEERING_ROWS,
+    collect_small,
+    freeing_shuffles,
+    intermediates,
+    local_table,
+    materialize,
+)
 
 WHOLE_RECORD = "(record)"
-
+# The usual size of a slice. A value is hot from a quarter of that on.
+SLICE_RECORDS = 100_000
+# A job shuffles each record once at most, unless that makes fewer rows than this.
+JOB_ROWS = 500_000
+
+_SLICES_PER_TASK = 2
+_SLICE = "keyword string, pivot int, width int, n_rows int, cells binary"
+_COUNTED = "set array<int>, dependent int, n_exact bigint, n_at_least bigint, n_divided bigint"
 _RECORD = -1
 _RULES = "keyword string, determinant string, dependent string, n_records bigint, n_violations bigint"
 
@@ -29,6 +52,8 @@ _RULES = "keyword string, determinant string, dependent string, n_records bigint
 ColumnSet = tuple[str, tuple[int, ...]]
 # For each set, the dependents that are still open.
 Candidates = dict[ColumnSet, set[int]]
+# A keyword, a set of its columns and a dependent.
+Rule = tuple[str, tuple[int, ...], int]
 
 
 def dataset_rules(files: DataFrame, registry: Registry, max_percent: int = 5) -> DataFrame:
@@ -54,20 +79,24 @@ def minimal_rules(records: DataFrame, columns: Mapping[str, Sequence[str]], max_
     The sets can grow exponentially with a schema's width; a level of too many rules stops the search.
     """
     spark, found = records.sparkSession, []
-    with intermediates(spark):
+    with intermediates(spark), freeing_shuffles(spark):
         records = materialize(records.select("keyword", "values").distinct())
         sizes = dict(collect_small(records.groupBy("keyword").count(), "keywords"))
         widths = {keyword: len(columns[keyword]) for keyword in sizes}
         candidates = {(keyword, ()): {_RECORD, *range(width)} for keyword, width in widths.items()}
-        crowded = records.withColumn("set", F.array().cast("array<int>"))
+        allowed = {keyword: max_percent * size // 100 for keyword, size in sizes.items()}
+        records, slices = _with_hot(records), None
         while candidates := dict(_extended(candidates, widths)):
-            crowded = _crowded(crowded, candidates)
-            violations = _violations(crowded)
+            if sum(map(len, candidates.values())) > MAX_STEERING_ROWS:
+                raise TooLarge(f"more than {MAX_STEERING_ROWS} rules on one level of the search")
+            if slices is None:
+                slices = _slices(records, sizes, max(widths.values()))
+            violations = _violations(records, slices, candidates, allowed, max(sum(sizes.values()), JOB_ROWS))
             for (keyword, positions), dependents in candidates.items():
                 names = [*columns[keyword], WHOLE_RECORD]
                 for dependent in sorted(dependents):
                     n_violations = violations.get((keyword, positions, dependent), 0)
-                    if 100 * n_violations <= max_percent * sizes[keyword]:
+                    if n_violations <= allowed[keyword]:
                         determinant = "|".join(names[position] for position in positions)
                         found.append((keyword, determinant, names[dependent], sizes[keyword], n_violations))
                         dependents.remove(dependent)
@@ -83,28 +112,124 @@ def _extended(level: Candidates, widths: Mapping[str, int]) -> Iterator[tuple[Co
                 yield (keyword, (*positions, last)), dependents
 
 
-def _crowded(shorter: DataFrame, candidates: Candidates) -> DataFrame:
-    """Each record once for every candidate ``set`` on which it agrees with another record."""
-    if sum(map(len, candidates.values())) > MAX_STEERING_ROWS:
-        raise TooLarge(f"more than {MAX_STEERING_ROWS} rules on one level of the search")
-    rows = [(keyword, own[:-1], own, sorted(dependents)) for (keyword, own), dependents in candidates.items()]
-    schema = "keyword string, set array<int>, longer array<int>, dependents array<int>"
-    sets = F.broadcast(local_table(shorter.sparkSession, rows, schema))
-    entries = shorter.select("keyword", "set", "values").join(sets, ["keyword", "set"])
-    agreed = F.transform("longer", lambda position: F.col("values")[position]).alias("agreed")
-    entries = entries.select("keyword", F.col("longer").alias("set"), agreed, "values", "dependents")
-    group = ["keyword", "set", "agreed"]
-    groups = materialize(entries.groupBy(group).count().where("count > 1").select(group))
-    return materialize(entries.join(groups, group))
+def _with_hot(records: DataFrame) -> DataFrame:
+    """Add whether each value is ``hot``. That goes by a hash, as it changes costs and never a count."""
+    hashes = F.transform("values", lambda value, position: F.xxhash64("keyword", position, value))
+    counts = records.select(F.explode(hashes).alias("hash")).groupBy("hash").count()
+    hot = [row.hash for row in collect_small(counts.where(4 * F.col("count") >= SLICE_RECORDS), "hot values")]
+    return records.withColumn("hot", F.transform(hashes, lambda own: own.isin(hot)))
 
 
-def _violations(crowded: DataFrame) -> dict[tuple, int]:
-    """Of the records that agree on a set, all but those with the commonest value of the dependent must go."""
+def _slices(records: DataFrame, sizes: Mapping[str, int], width: int) -> DataFrame:
+    """Stored slices for each ``pivot``: the position of a column, by whose values the records are dealt unless hot.
+
+    The position after a keyword's last column deals all records that have a hot value, evenly.
+    """
+    spark, pivot, values = records.sparkSession, F.col("pivot"), F.col("values")
+    n_slices = {keyword: math.ceil(size / SLICE_RECORDS) for keyword, size in sizes.items()}
+    counted = records.join(F.broadcast(local_table(spark, n_slices.items(), "keyword string, n bigint")), "keyword")
+    is_rest = pivot == F.size(values)
+    belongs = F.when(is_rest, F.array_contains("hot", True)).otherwise(~F.get("hot", pivot))
+    dealer = F.when(is_rest, F.xxhash64(values)).otherwise(F.xxhash64(F.get(values, pivot)))
+    keys = ["keyword", "pivot", "slice"]
+
+    def store_slices(pivots: range) -> DataFrame:
+        own = counted.withColumn("pivot", F.explode(F.lit(list(pivots)))).where(belongs)
+        dealt = own.select("keyword", pivot, F.pmod(dealer, F.col("n")).alias("slice"), values, "hot")
+        n_groups = len(pivots) * sum(n_slices.values())
+        n_tasks = max(min(n_groups, spark.sparkContext.defaultParallelism), n_groups // _SLICES_PER_TASK)
+        return materialize(dealt.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(_encode, _SLICE))
+
+    pivots, per_job = range(width + 1), max(JOB_ROWS // sum(sizes.values()), 1)
+    return reduce(DataFrame.union, [store_slices(pivots[first : first + per_job]) for first in pivots[::per_job]])
+
+
+def _encode(group: pa.Table) -> pa.Table:
+    """A cell is twice the number of its value within the column, plus one if hot. Like bytes are put together."""
+    values, hot = (group[name].combine_chunks().flatten() for name in ("values", "hot"))
+    places = np.arange(len(values)).reshape(len(group), -1).T
+    codes = np.stack([_dense(values.take(own)) for own in places])
+    cells = (2 * codes + hot.to_numpy(zero_copy_only=False)[places]).astype("<u4", order="C")
+    packed = pa.compress(cells.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    first = group.select(["keyword", "pivot"]).slice(0, 1)
+    shape = [pa.array([n], pa.int32()) for n in cells.shape]
+    return pa.table([*first.columns, *shape, pa.array([packed])], [*first.column_names, "width", "n_rows", "cells"])
+
+
+def _decode(packed: bytes, width: int, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the values and whether they are hot, with a row for each column."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * width * n_rows, "zstd", asbytes=True), np.uint8)
+    cells = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<u4").reshape(width, n_rows).astype(np.int64)
+    return cells >> 1, (cells & 1).astype(bool)
+
+
+def _dense(values: pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal exactly where the values are, nulls included."""
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def _paired(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _dense(pa.array(one * (other.max() + 1) + other))
+
+
+def _n_staying(groups: np.ndarray, dependent: np.ndarray) -> int:
+    """Of the records that agree on a set, only those with the commonest value of the dependent can stay."""
+    pairs, most = _paired(groups, dependent), np.zeros(groups.max() + 1, np.int64)
+    np.maximum.at(most, groups, np.bincount(pairs)[pairs])
+    return int(most.sum())
+
+
+def _violations(
+    records: DataFrame, slices: DataFrame, candidates: Candidates, allowed: Mapping[str, int], job_rows: int
+) -> dict[Rule, int]:
+    """The violations of each rule, or a lower bound if already that is more than ``allowed``."""
+
+    def count(keyword: str, pivot: int, width: int, n_rows: int, packed: bytes) -> Iterator[tuple]:
+        codes, hot = _decode(packed, width, n_rows)
+        for (own_keyword, positions), dependents in candidates.items():
+            if own_keyword != keyword or pivot not in (*positions, width):
+                continue
+            own = np.flatnonzero(hot[[position for position in positions if position < pivot]].all(axis=0))
+            if not len(own):
+                continue
+            groups = reduce(_paired, (codes[position, own] for position in positions))
+            # A record that is alone in its group breaks no rule.
+            sizes = np.bincount(groups)
+            crowded, n_divided = sizes[groups] > 1, len(own)
+            own, groups = own[crowded], groups[crowded]
+            for dependent in dependents:
+                # Records are distinct, so only one of a group can stay under a key.
+                is_key = dependent == _RECORD or not len(own)
+                n = len(own) - (int(np.sum(sizes > 1)) if is_key else _n_staying(groups, codes[dependent, own]))
+                yield list(positions), dependent, *((0, n, n_divided) if pivot == width else (n, 0, 0))
+
+    wanted = slices.where(F.col("keyword").isin(list({keyword for keyword, _ in candidates})))
+    counted = flat_map(wanted, count, ["keyword", "pivot", "width", "n_rows", "cells"], _COUNTED, ["keyword"])
+    totals = counted.groupBy("keyword", "set", "dependent").sum("n_exact", "n_at_least", "n_divided")
+    violations, jobs, room = {}, [], 0
+    for keyword, positions, dependent, n_exact, n_at_least, n_divided in collect_small(totals, "rules"):
+        rule = keyword, tuple(positions), dependent
+        violations[rule] = n_exact
+        if n_exact + n_at_least > allowed[keyword]:
+            violations[rule] += n_at_least
+        elif n_divided:
+            if n_divided > room:
+                jobs, room = [*jobs, []], job_rows
+            jobs[-1].append(rule)
+            room -= n_divided
+    for rules in jobs:
+        for keyword, positions, dependent, n in _hot_violations(records, rules):
+            violations[keyword, tuple(positions), dependent] += n
+    return violations
+
+
+def _hot_violations(records: DataFrame, rules: Sequence[Rule]) -> list[tuple]:
+    """Each rule with its violations among the records that are hot in all of its set."""
     dependent = F.col("dependent")
-    rules = crowded.withColumn("dependent", F.explode("dependents"))
-    counts = rules.groupBy("keyword", "set", dependent, "agreed", F.get("values", dependent)).count()
-    # Records are distinct, so only one of them can stay under a key.
+    listed = local_table(records.sparkSession, rules, "keyword string, set array<int>, dependent int")
+    entries = records.join(F.broadcast(listed), "keyword").where(F.forall("set", lambda own: F.get("hot", own)))
+    agreed = F.transform("set", lambda position: F.get("values", position)).alias("agreed")
+    counts = entries.groupBy("keyword", "set", dependent, agreed, F.get("values", dependent)).count()
     staying = F.when(dependent == _RECORD, 1).otherwise(F.max("count"))
     groups = counts.groupBy("keyword", "set", dependent, "agreed").agg((F.sum("count") - staying).alias("n"))
-    totals = collect_small(groups.groupBy("keyword", "set", dependent).agg(F.sum("n")), "rules")
-    return {(keyword, tuple(positions), dependent): n for keyword, positions, dependent, n in totals}
+    return collect_small(groups.groupBy("keyword", "set", dependent).agg(F.sum("n")), "rules")

@@ -61,6 +61,34 @@ def test_rules_equal_trying_every_set_of_columns(spark):
     assert_rows(found, [(name, *rule) for name, own in tables.items() for rule in texts.all_minimal_rules(own, names)])
 
 
+def test_rules_are_exact_with_hot_values_and_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "SLICE_RECORDS", 120)
+    monkeypatch.setattr(dependencies, "JOB_ROWS", 2000)
+    pick, names = random.Random(3), list("abcd")
+    areas = [None if n % 4 == 0 else pick.randrange(150) for n in range(600)]
+    rows = [(area, n % 3, (area or 0) % 5 + 9 * (n % 31 == 0), n // 2) for n, area in enumerate(areas)]
+    own = {tuple(None if value is None else str(value) for value in row) for row in rows}
+    records = local_table(spark, [("skewed", row) for row in own], "keyword string, values array<string>")
+    expected = [("skewed", *rule) for rule in texts.all_minimal_rules(own, names)]
+    assert any(rule[1:3] == ("a", "c") and rule[-1] > 0 for rule in expected)
+    assert_rows(dependencies.minimal_rules(records, {"skewed": names}), expected)
+
+
+def test_what_a_search_stores_does_not_grow_with_the_sets_of_columns(spark, monkeypatch):
+    n_stored, materialize = [], dependencies.materialize
+
+    def counting(frame):
+        table = materialize(frame)
+        n_stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(dependencies, "materialize", counting)
+    names, cube = list("abcde"), [[str(n >> shift & 3) for shift in range(0, 10, 2)] for n in range(1024)]
+    records = local_table(spark, [("cube", row) for row in cube], "keyword string, values array<string>")
+    assert_rows(dependencies.minimal_rules(records, {"cube": names}), [("cube", "a|b|c|d|e", "(record)", 1024, 0)])
+    assert sum(n_stored) < 2 * len(cube)
+
+
 def test_a_search_that_would_explode_stops(spark):
     names = [f"c{n}" for n in range(400)]
     records = local_table(spark, [("wide", names)], "keyword string, values array<string>")
