@@ -53,12 +53,9 @@ def merge_parts(
     first non-empty part is kept. All other lines stay as they are, with LF line ends. Parts are
     read once and shuffled once.
     """
-    folders = [storage.join(staging, *directory) for directory in directories]
-    for folder in folders:
-        storage.require_folder(folder)
-    if not folders:
+    if not directories:
         return
-    lines = read_end_to_end(spark, folders, f"{PART_PREFIX}*")
+    lines = read_end_to_end(spark, staging, list(dict.fromkeys(map(tuple, directories))), PART_PREFIX)
     lines = deal_pieces(lines.withColumnsRenamed({"parent": "period", "folder": "keyword"}), "position", PIECE_BYTES)
     order, previous = ["position", "row"], F.col("previous")
     lines = lines.withColumn("previous", F.lag("position").over(Window.partitionBy(*PIECE_KEYS).orderBy(*order)))

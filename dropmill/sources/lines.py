@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from contextlib import suppress
-from fnmatch import fnmatchcase
-from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +13,11 @@ from pyspark.sql import functions as F
 from dropmill import storage
 from dropmill.functions import paths, text
 from dropmill.sources.blocks import read_blocks
-from dropmill.workspace import local_table, materialize, share_folder
+from dropmill.sources.folders import list_files
+from dropmill.workspace import MAX_STEERING_ROWS, collect_small, local_table, materialize, share_folder
+
+# More files than this, of at most this size, are read faster as blocks than by the text source.
+MANY_FILES, SMALL_FILE_BYTES = 500, 16 << 20
 
 # Where Spark splits files depends on this setting, which by default follows the size of the cluster.
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
@@ -22,11 +25,14 @@ _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _OPEN_COST_SETTING, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 256 << 10
 # A row's id counts the rows of its task in the low bits.
 _ROW_BITS = 33
+_HIDDEN = r"^[_.]|\._COPYING_$"
+# The text source unpacks files with these suffixes.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd)$"
 
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's file sources pass over a file of this name."""
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+    return re.search(_HIDDEN, name) is not None
 
 
 def file_part(from_end: int) -> Column:
@@ -81,40 +87,54 @@ def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return local_table(spark, [], frame.schema.toDDL()).union(frame)
 
 
-def read_end_to_end(spark: SparkSession, folders: Sequence[str], pattern: str) -> DataFrame:
-    """The lines of each folder's own files as if they were laid end to end by name, in a single scan.
+def read_end_to_end(spark: SparkSession, root: str, folders: Sequence[tuple[str, str]], prefix: str) -> DataFrame:
+    """The lines of each ``<root>/<parent>/<folder>/<prefix>*``, as if a folder's files were laid end to end by name.
 
     Gives the names of the ``folder`` and its ``parent``, and each ``line`` with its ``split``. That split
     starts at the byte ``position`` of the folder, and ``row`` orders its lines. Positions come from the
-    listed sizes, so no file is opened for them.
+    listed sizes, so no file is opened for them, and each is read once.
+
+    Spark's text source lists and plans every file in the submitting process, and is slow to open one. So where
+    small files are many, tasks read them as blocks, and the text source gets only the others.
     """
-    session = _frozen(spark)
-    files = _load(session, "binaryFile", folders, pattern).select(F.col("_metadata.file_path").alias("file"), "length")
-    lines = scan_lines(session, folders, pattern).withColumn("row", F.monotonically_increasing_id())
-    if hidden := list(_hidden_files(folders, pattern)):
-        hidden = local_table(session, hidden, "file string, size_bytes bigint, location string")
-        files, lines = files.union(hidden.drop("location")), lines.union(_lines_of_blocks(hidden))
-    above = F.regexp_replace(paths.uri_path(F.col("file")), r"/[^/]*\z", "")
-    before = F.sum("length").over(Window.partitionBy(above).orderBy(file_part(-1))) - F.col("length")
-    own = files.where(above.isin([storage.uri_path(folder) for folder in folders]))
-    starts = own.select("file", file_part(-3).alias("parent"), file_part(-2).alias("folder"), before.alias("start"))
-    position = (F.col("start") + F.col("split")).alias("position")
-    return lines.join(materialize(starts), "file").select("parent", "folder", "split", position, "row", "line")
+    session, size, name = _frozen(spark), F.col("size_bytes"), F.col("name")
+    listed = list_files(session, root, ["/".join(folder) for folder in folders], recursive=False)
+    names = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
+    files = listed.select(*names, "location", size).toDF("parent", "folder", "name", "location", "size_bytes")
+    start = F.sum(size).over(Window.partitionBy("parent", "folder").orderBy(name)) - size
+    files = materialize(files.where(name.startswith(prefix) & (size > 0)).withColumn("start", start))
+
+    hidden = name.rlike(_HIDDEN)
+    small = hidden | ((size <= SMALL_FILE_BYTES) & ~name.rlike(_COMPRESSED))
+    n_hidden, n_small, n_others = files.agg(F.count_if(hidden), F.count_if(small), F.count_if(~small)).first()
+    if n_small <= MANY_FILES or n_others > MAX_STEERING_ROWS:
+        lines = _lines_of_splits(files, root, [storage.join(root, *folder) for folder in folders], prefix)
+        return lines.union(_lines_of_blocks(files.where(hidden))) if n_hidden else lines
+    lines = _lines_of_blocks(files.where(small))
+    others = [row.location for row in collect_small(files.where(~small).select("location"), "large files")]
+    return lines.union(_lines_of_splits(files, root, others, prefix)) if others else lines
+
+
+def _lines_of_splits(files: DataFrame, root: str, locations: Sequence[str], prefix: str) -> DataFrame:
+    """The lines that the text source finds at these locations, if they are of the listed ``files``."""
+    session, pattern = files.sparkSession, f"{storage.literal_glob(prefix)}*"
+    seen = _load(session, "binaryFile", locations, pattern).select(F.col("_metadata.file_path").alias("file"))
+    path = F.concat_ws("/", F.lit(storage.uri_path(root).rstrip("/")), "parent", "folder", "name")
+    starts = seen.join(files, paths.uri_path(F.col("file")) == path).select("file", "parent", "folder", "start")
+    lines = scan_lines(session, locations, pattern).withColumn("row", F.monotonically_increasing_id())
+    return _placed(lines.join(materialize(starts), "file"))
 
 
-def _hidden_files(folders: Sequence[str], pattern: str) -> Iterator[tuple[str, int, str]]:
-    """URI path, size and location of the folders' own files that fit ``pattern`` but that Spark passes over."""
-    for folder in map(storage.absolute, folders):
-        for name, entry in storage.list_folder(folder):
-            if entry.is_file and is_hidden(name) and fnmatchcase(name, pattern):
-                yield quote(storage.join(storage.uri_path(folder), name)), entry.size, storage.join(folder, name)
+def _lines_of_blocks(files: DataFrame) -> DataFrame:
+    split, keep = F.col("block_start"), ["parent", "folder", "start"]
+    lines = text.all_lines(text.decode(text.drop_byte_order_mark(F.col("content"), split == 0)))
+    blocks = read_blocks(files, keep)
+    return _placed(blocks.select(*keep, split.alias("split"), F.posexplode(lines).alias("row", "line")))
 
 
-def _lines_of_blocks(files: DataFrame) -> DataFrame:
-    start = F.col("block_start")
-    lines = text.all_lines(text.decode(text.drop_byte_order_mark(F.col("content"), start == 0)))
-    found = read_blocks(files, ["file"]).select("file", start.alias("split"), F.posexplode(lines).alias("row", "line"))
-    return found.select("file", "split", "line", "row")
+def _placed(lines: DataFrame) -> DataFrame:
+    position = (F.col("start") + F.col("split")).alias("position")
+    return lines.select("parent", "folder", "split", position, "row", "line")
 
 
 def _row_in_task() -> Column:

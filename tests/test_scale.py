@@ -24,6 +24,7 @@ from dropmill.plans import convert, output_zone
 from dropmill.plans.intake import Intake, member_records
 from dropmill.sinks import files
 from dropmill.sources import archives, blocks, zipped
+from dropmill.sources import lines as line_sources
 from dropmill.sources.landing import list_all_archives
 from dropmill.sources.published import read_file_lines
 from dropmill.sources.registry import Registry, document_in_force
@@ -161,6 +162,25 @@ def test_a_merge_scans_its_parts_once_and_passes_over_subfolders(spark, tmp_path
     assert plans[0].count("hashpartitioning") == 1
 
 
+def test_thousands_of_small_parts_are_not_left_to_the_text_source(spark, tmp_path, root, monkeypatch):
+    scanned, scan_lines = [], line_sources.scan_lines
+
+    def scan(session, locations, pattern):
+        scanned.extend(location.rpartition("/")[2] for location in locations)
+        return scan_lines(session, locations, pattern)
+
+    monkeypatch.setattr(line_sources, "scan_lines", scan)
+    monkeypatch.setattr(line_sources, "SMALL_FILE_BYTES", 1000, raising=False)
+    shapes = ["", "\ufeff", "h", "\ufeffh\r\n{0}\r\n", "h\n\n{0}é\rh\n", "h\n{0}"]
+    parts = {f"part-{n:04d}{'é %'[n % 3]}": shapes[n % 6].format(n) for n in range(2000)}
+    parts |= {"part-0700 [large]": "h\n" + "long\n" * 500, "part-0800._COPYING_": "h\nhidden\n"}
+    write_tree(tmp_path / "staged/2024-08/Homes", parts | {"retry/part-1": "h\n9\n", "_SUCCESS": "", "other": "h\nx"})
+    output_zone.resume_publishing(spark, f"{root}/staged", f"{root}/out")
+    kept = [line for name in sorted(parts) for line in parts[name].removeprefix("\ufeff").splitlines()[1:]]
+    assert read_tree(tmp_path / "out") == {"2024-08/Homes.csv": "\n".join(["h", *kept, ""]).encode()}
+    assert scanned == ["part-0700 [large]"]
+
+
 def test_a_large_member_of_another_dialect_is_read_in_blocks(spark, tmp_path, low_thresholds):
     member = ("Count;Area\n" + "".join(f"{n};a{n}\n" for n in range(9000)) + "1;é").encode("latin-1")
     write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(("Homes", member)), "schemas.json": DOCUMENT})
