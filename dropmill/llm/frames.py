@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dropmill.tasks import bound_batches
 from dropmill.workspace import collect_small, local_table, materialize
 
 # Array code takes about this much text at a time, or one whole text if that is longer.
 CHUNK_BYTES = 2 << 20
 
-# A batch is held several times over, outside the heap and in the worker, so it is kept small.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _GROUPS_PER_TASK = 8
 
 ChunkFunction = Callable[..., Sequence]
@@ -78,13 +77,6 @@ def with_place(frame: DataFrame, order: Column, name: str) -> DataFrame:
     return numbered.withColumn(name, F.col(row) + F.col(shift)).drop(task, row, shift)
 
 
-def bound_batches() -> None:
-    """Lower the session's size of Arrow batches, unless its owner has chosen one."""
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def chunks(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows, by the lengths in the first column, of texts or of lists."""
     length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length

@@ -24,20 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dropmill import storage
-from dropmill.llm.frames import (
-    as_batch,
-    block_of,
-    bound_batches,
-    chunks,
-    named,
-    per_chunk,
-    private_name,
-    stored,
-    tasks_for,
-    text_of,
-)
+from dropmill.llm.frames import as_batch, block_of, chunks, named, per_chunk, private_name, stored, tasks_for, text_of
 from dropmill.llm.sieves import Sieve
 from dropmill.llm.words import Words, as_numpy, offsets_of, ranges, word_keys
+from dropmill.tasks import bound_batches
 from dropmill.workspace import materialize
 
 # The items' terms are broadcast up to this size. Beyond it they are copied to each lane of a few segments.

@@ -86,26 +86,30 @@ def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> D
     where each field of its schema stands. Members are streamed, and only as far as needed. Where records
     may span lines, ``n_records`` is counted again."""
     opener = FileOpener()
+    # A count for every possible delimiter spares a second Python worker for each task, after the header is judged.
+    delimiters = list(dict.fromkeys(quoting.delimiter for quoting in dialect.quotings)) if dialect.multi_line else []
 
-    def examine(*address: object) -> Iterator[tuple]:
+    def count(address: tuple, encoding: str, quoting: Quoting) -> int:
         with opener.open(*address) as stream:
-            yield _examine(cut_at_line_ends(storage.chunks(stream)), dialect)
+            return max(sum(n for _, n in _runs_of_records(storage.chunks(stream), encoding, quoting)) - 1, 0)
 
-    def count(encoding: str, delimiter: str, escape: str, *address: object) -> Iterator[tuple]:
+    def examine(*address: object) -> Iterator[tuple]:
         with opener.open(*address) as stream:
-            runs = _runs_of_records(storage.chunks(stream), encoding, Quoting(delimiter, dialect.quote, escape))
-            yield (max(sum(n_records for _, n_records in runs) - 1, 0),)
+            encoding, escape, header = _examine(cut_at_line_ends(storage.chunks(stream)), dialect)
+        possible = [own == delimiters[0] or own in header for own in delimiters]
+        quotings = (Quoting(own, dialect.quote, escape) for own in delimiters)
+        yield encoding, escape, header, [count(address, encoding, q) if p else None for q, p in zip(quotings, possible)]
 
     spread = spread_by_size(members, F.col("size_bytes"), reading_unit(members))
-    schema, address = "encoding string, escape string, header string", address_of(members)
+    schema, address = "encoding string, escape string, header string, counts array<bigint>", address_of(members)
     examined = flat_map(spread.sortWithinPartitions("location", "entry_no"), examine, address, schema, members.columns)
     header, delimiter = F.col("header"), F.lit(dialect.delimiter)
     if dialect.delimiter == DETECT:
         examined, delimiter = examined.withColumn("delimiter", delimiter_of(header)), per_delimiter(F.lit)
     named = examined.withColumn("delimiter", delimiter)
     if dialect.multi_line:
-        keep = [name for name in named.columns if name != "n_records"]
-        named = flat_map(named, count, [*COLUMNS[:3], *address], "n_records bigint", keep)
+        place = F.array_position(F.lit(delimiters), F.col("delimiter")).cast("int")
+        named = named.drop("n_records").withColumn("n_records", F.element_at("counts", place))
     named = named.withColumn("names", F.transform(_per_quoting(dialect, partial(_split, header)), text.fold))
 
     def positions(entry: Entry) -> Column:
@@ -114,7 +118,7 @@ def with_dialects(members: DataFrame, registry: Registry, dialect: Dialect) -> D
         return F.when(F.sort_array("names") == F.sort_array(expected), places)
 
     by_name = F.when(F.lit(dialect.binding == "name"), registry.per_keyword(positions, "array<int>"))
-    return checkpoint(named.withColumn("positions", by_name).drop("header", "names"))
+    return checkpoint(named.withColumn("positions", by_name).drop("header", "names", "counts"))
 
 
 def describe_dialects(members: DataFrame) -> DataFrame:

@@ -21,11 +21,27 @@ MAX_TASK_BYTES = 256 << 20
 # Opening a file takes about as long as reading this many bytes of it.
 OPEN_COST_BYTES = 8 << 10
 
-_BATCH_BYTES = 16 << 20
+# A batch is held several times over, outside the heap and in the worker, so it is kept small.
+_BATCH_SETTING, _INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_BYTES = 2 << 20
+_CONVERTED_ROWS = 256
 _ROW_BYTES = 256
 _HASH_RANGE = 1 << 30
 
 
+def bound_batches(spark: SparkSession | None = None) -> None:
+    """Lower the session's size of Arrow batches, unless its owner has chosen one."""
+    settings = (spark or SparkSession.active()).conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _INPUT_BATCH_BYTES)
+
+
+def _rows_of(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """Rows as Python values, of which only a few exist at a time."""
+    for first in range(0, len(columns[0]), _CONVERTED_ROWS):
+        yield from zip(*(column.slice(first, _CONVERTED_ROWS).to_pylist() for column in columns))
+
+
 def flat_map(
     frame: DataFrame,
     function: Callable[..., Iterable[tuple]],
@@ -35,9 +51,10 @@ def flat_map(
 ) -> DataFrame:
     """Call ``function`` on each row's ``arguments``, and make a row of each tuple it yields.
 
-    The result has the ``keep`` columns followed by those of ``schema``. Output leaves the worker
-    in bounded Arrow batches, however much one input row expands.
+    The result has the ``keep`` columns followed by those of ``schema``. Input reaches the worker
+    and output leaves it in bounded Arrow batches, however much one input row expands.
     """
+    bound_batches(frame.sparkSession)
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     names = [*keep, *added.names]
@@ -51,8 +68,7 @@ def flat_map(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, rows, size = [], [], 0
-            inputs = zip(*(column.to_pylist() for column in batch.columns[n_kept:]))
-            for origin, values in enumerate(inputs):
+            for origin, values in enumerate(_rows_of(batch.columns[n_kept:])):
                 for row in function(*values):
                     origins.append(origin)
                     rows.append(row)
@@ -62,6 +78,8 @@ def flat_map(
                         origins, rows, size = [], [], 0
             if rows:
                 yield as_batch(batch, origins, rows)
+            # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     inputs = frame.select(*keep, *arguments)
     inputs = inputs.toDF(*keep, *(f"argument_{i}" for i in range(len(arguments))))

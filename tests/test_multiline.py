@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pytest
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from dropmill import storage
 from dropmill.errors import DropmillError, TooLarge, WrongLayout
 from dropmill.functions.quoting import RFC_4180, Quoting
+from dropmill.operators import dialects
 from dropmill.operators.dialects import DETECT, Dialect
 from dropmill.plans import convert
 from dropmill.plans.splitting import read_pieces, split_file
 from dropmill.sources import multiline
 from dropmill.sources.lines import file_part
+from dropmill.tasks import flat_map
 from dropmill.workspace import local_table
-from tests.helpers import assert_rows, make_zip, read_tree, registry_document, write_tree
+from tests.helpers import assert_rows, make_zip, plan_of, read_tree, registry_document, write_tree
 from tests.model import formats
 
 
@@ -115,3 +118,34 @@ def test_members_with_line_breaks_are_cut_only_between_records(spark, tmp_path,
     lines = ["n|note", *(f"{n}|'it\\'s\n\n" + f"line\\\\ {'é' * n}".strip() + "'" for n in range(60))]
     lines.append("|'" + "\n".join(["never closed;"] * 40) + "'")
     assert read_tree(tmp_path / "out") == {"2024-01/Notes.csv": "\n".join([*lines, ""]).encode()}
+
+
+def test_members_are_examined_and_counted_by_one_worker_for_each_task(spark, tmp_path, monkeypatch, capsys):
+    plans, checkpoint = [], dialects.checkpoint
+
+    def watched(frame):
+        plans.append(plan_of(frame, capsys))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(dialects, "checkpoint", watched)
+    members = ("Homes 1", 'Area;Note\na,b;"x\ny"\nc;d\n'), ("Homes 2", 'Area,Note\na;"x\ny"\nc,d\n')
+    document = registry_document(Homes="Area, Note")
+    write_tree(tmp_path, {"in/2024-08/a.zip": make_zip(*members), "schemas.json": document})
+    zones = f"{tmp_path}/in", f"{tmp_path}/schemas.json", None, f"{tmp_path}/out"
+    done = convert.convert_latest(spark, *zones, dialect=Dialect(delimiter=DETECT, multi_line=True))
+    assert_rows(done.members.select("member", "n_records"), [("Homes 1", 2), ("Homes 2", 3)])
+    assert plans[0].count("- MapInArrow") == 1
+
+
+def test_a_worker_holds_a_bounded_part_of_its_input(spark):
+    def held(content: bytes) -> list[tuple]:
+        if content.startswith(b"0 "):
+            tracemalloc.start()
+        if not content.startswith(b"1499 "):
+            return []
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return [(peak,)]
+
+    files = spark.range(0, 1500, 1, 1).selectExpr("binary(rpad(string(id), 100000, ' ')) content")
+    assert 0 < flat_map(files, held, ["content"], "n_bytes bigint").first().n_bytes < 40 << 20
