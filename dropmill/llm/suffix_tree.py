@@ -212,7 +212,11 @@ def _commonest(table: DataFrame, limit: int) -> Column:
     rank = 16 * F.floor(4 * F.log2("n")) + F.pmod("key", F.lit(16))
     sizes = sorted(table.groupBy(rank).count().collect(), reverse=True)
     n_classes = int(np.sum(np.cumsum([size for _, size in sizes]) <= limit))
-    return rank.isin([own for own, _ in sizes[:n_classes]])
+    if not n_classes:
+        return F.lit(False)
+    # Every scan of the runs makes this test, and the count alone settles it for most of them without a logarithm.
+    least = sizes[n_classes - 1][0]
+    return (F.col("n") >= math.floor(2 ** (least // 16 / 4))) & (rank >= least)
 
 
 def _shortcut(runs: DataFrame, longer: Sieve) -> _Shortcut:

@@ -9,6 +9,7 @@ import pytest
 
 from dropmill.llm import queries, suffix_tree
 from dropmill.llm.suffix_tree import Growth, fit_suffix_tree
+from tests.helpers import plan_of
 from tests.llm import corpus, plain
 
 RESULTS = ["n_tokens", "n_known", "base_score", "score", "mean_depth"]
@@ -110,3 +111,14 @@ def test_empty_tables(odd, empty):
     model = fit_suffix_tree(empty)
     assert model.score(empty).count() == 0
     assert {(row.n_known, row.score) for row in model.score(odd).collect()} == {(0, 0.0)}
+
+
+def test_the_commonest_runs_are_told_by_a_count_that_the_scan_can_test(spark, tmp_path, capsys):
+    spark.range(3000).selectExpr("id key", "3000 DIV (id + 1) n").write.parquet(f"{tmp_path}/runs")
+    runs = spark.read.parquet(f"{tmp_path}/runs")
+    common = suffix_tree._commonest(runs, 100)
+    assert "GreaterThanOrEqual(n," in plan_of(runs.where(common), capsys)
+    chosen, others = ([row.n for row in runs.where(test).collect()] for test in (common, ~common))
+    assert 90 < len(chosen) <= 100 and len(chosen) + len(others) == 3000
+    assert max(others) < 2**0.25 * min(chosen)
+    assert runs.where(suffix_tree._commonest(runs, 0)).isEmpty()
